@@ -16,6 +16,11 @@ ELEMENT_FIELDS = "pos int, end int, selectors array<string>, href string, lines
 
 # The elements that HTML defines as having no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# The elements that HTML defines as ending an open paragraph.
+BLOCK_TAGS = frozenset(
+    "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table ul".split()
+)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(

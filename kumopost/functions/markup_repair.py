@@ -6,17 +6,13 @@ ends inside a block is split around that block's start. Content misplaced in tab
 
 from dataclasses import dataclass, field
 
-from kumopost.functions.markup import VOID_TAGS, split_markup
+from kumopost.functions.markup import BLOCK_TAGS, VOID_TAGS, split_markup
 
-# The standard's tag classes: formatting that is reopened, blocks that end a paragraph, the cells
-# that formatting doesn't reach into, and the other structural tags.
+# The standard's tag classes: formatting that is reopened, the cells that formatting doesn't reach
+# into, and all tags that give a page its structure.
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
-_BLOCKS = frozenset(
-    "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table ul".split()
-)
 _CELLS = frozenset("caption object td template th".split())
-_STRUCTURE = _BLOCKS | _CELLS | frozenset("body head html tbody tfoot thead title tr".split())
+_STRUCTURE = BLOCK_TAGS | _CELLS | frozenset("body head html tbody tfoot thead title tr".split())
 _MAX_EQUAL_FORMATS = 3
 _MAX_SPLITS = 8
 
@@ -50,7 +46,7 @@ class _Page:
                 self.mended = True
 
     def start(self, tag: str, source: str) -> None:
-        if tag in _BLOCKS:
+        if tag in BLOCK_TAGS:
             if tag == "li":
                 self.close("li", _STRUCTURE - {"address", "div", "p"})
             self.close("p", _CELLS)

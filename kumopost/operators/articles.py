@@ -24,12 +24,12 @@ from kumopost.operators.rows import exploded
 from kumopost.rules import QUIZ_RULES, QuizRules
 
 
-def text_of(element: str) -> str:
-    """An element's decoded and trimmed text, to which line breaks add nothing."""
-    return trimmed(f"array_join({element}.lines, '')")
+def text_of(lines: str) -> str:
+    """The trimmed text of an element's lines. Line breaks add nothing to it."""
+    return trimmed(f"array_join({lines}, '')")
 
 
-def first_element(selectors: Iterable[str]) -> str:
+def _first(selectors: Iterable[str]) -> str:
     """The first element in document order that matches any selector. The list is no order of preference."""
     return f"get(filter(elements, e -> arrays_overlap(e.selectors, {literal_array(selectors)})), 0)"
 
@@ -48,19 +48,19 @@ def read_articles(pages: DataFrame, rules: QuizRules = QUIZ_RULES, with_html: bo
         with_elements(pages, selectors, with_html)
         .selectExpr(
             "*",
-            f"nvl({text_of(first_element(rules.title_selectors))}, '') AS heading",
-            f"{first_element(rules.body_selectors)} AS container",
+            f"nvl({text_of(_first(rules.title_selectors) + '.lines')}, '') AS heading",
+            f"{_first(rules.body_selectors)} AS container",
         )
         .selectExpr("*", "heading = '' AS title_fallback", "nvl(container.empty, true) AS body_fallback")
-        .selectExpr("*", f"IF(body_fallback, {first_element(['body'])}, container) AS body")
+        .selectExpr("*", f"IF(body_fallback, {_first(['body'])}, container) AS body")
         .selectExpr(
             *page,
-            f"IF(title_fallback, nvl({text_of(first_element(['title']))}, ''), heading) AS title",
+            f"IF(title_fallback, nvl({text_of(_first(['title']) + '.lines')}, ''), heading) AS title",
             "title_fallback",
             "body_fallback",
-            f"{text_of('body')} AS body_text",
+            f"{text_of('body.lines')} AS body_text",
             "body.html AS body_html",
-            f"transform({bold}, e -> struct({text_of('e')} AS text, e.lines AS lines, e.html AS inner_html)) AS blocks",
+            f"transform({bold}, e -> struct({text_of('e.lines')} AS text, e.lines AS lines, e.html AS inner_html)) AS blocks",
         )
     )
 

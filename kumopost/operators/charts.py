@@ -20,6 +20,8 @@ CHART_BARS = 60
 
 # Bounds the pivots that are collected and sent to every task, and the table of cell sizes.
 _MAX_CELLS = 4096
+# A smaller cell costs more to set up than to search.
+_MIN_CELL_CHARTS = 128
 # Charts of each side that meet in one task: about 30 MB.
 _TILE_CHARTS = 65_536
 
@@ -40,7 +42,7 @@ def scaled_charts(bars: DataFrame, length: int = CHART_BARS) -> DataFrame:
 
 
 def nearest_charts(
-    codes: DataFrame, charts: DataFrame, count: int = 5, reach: float = 0.4, tile_charts: int = _TILE_CHARTS
+    codes: DataFrame, charts: DataFrame, count: int = 5, reach: float = 0.5, tile_charts: int = _TILE_CHARTS
 ) -> DataFrame:
     """For each of the codes that has a chart, the `count` most similar `other_code`s and their correlation.
 
@@ -87,7 +89,8 @@ def nearest_charts(
 
 def _pivots(charts: DataFrame) -> np.ndarray:
     """A repeatable sample of the distinct charts, so that cells are smallest where charts are densest."""
-    n_cells = min(_MAX_CELLS, math.ceil(math.sqrt(charts.count())))
+    n_charts = charts.count()
+    n_cells = math.ceil(min(_MAX_CELLS, math.sqrt(n_charts), n_charts / _MIN_CELL_CHARTS))
     sample = charts.select("chart").distinct().orderBy(F.xxhash64("chart")).limit(n_cells)
     return np.array([chart for (chart,) in sample.collect()])
 

@@ -20,7 +20,7 @@ from kumopost.sources.workspace import materialized
 
 def unsent(links: DataFrame, ledger: DataFrame) -> DataFrame:
     """The links whose exact url is not in the ledger."""
-    return lookup(links, ledger.select("url"), "url", "left_anti")
+    return lookup(links, ledger.select("url"), "url", "left_anti").select(*links.columns)
 
 
 def linked_articles(links: DataFrame, pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:

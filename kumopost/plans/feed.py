@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kumopost.operators import bars
 from kumopost.operators.screen import with_listing_counts
+from kumopost.plans.inputs import all_bars
 from kumopost.rules import DEFAULT_AS_OF, MARKETS, SCREEN_RULES, ScreenRules
 from kumopost.sources.bar_files import accepted_bars, checked_lines, rejected_symbols
 from kumopost.sources.outputs import output_table
@@ -14,11 +15,6 @@ from kumopost.sources.tables import read_lookback, read_table, read_universe
 from kumopost.sources.workspace import cached, output_folder
 
 
-def all_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current bar of every code and day."""
-    return bars.current_bars(read_table(spark, data_dir, "bars"))
-
-
 def bars_lookback_scan(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, rules: ScreenRules = SCREEN_RULES
 ) -> DataFrame:

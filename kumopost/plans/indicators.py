@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kumopost.operators import indicators, market
 from kumopost.operators.bars import BAR_KEY
-from kumopost.plans.feed import all_bars
+from kumopost.plans.inputs import all_bars
 from kumopost.rules import SCREEN_RULES, ScreenRules
 from kumopost.sources.tables import read_universe
 

@@ -1,5 +1,6 @@
-"""Jobs that learn from everything before a cutoff, save the model, and score everything from the cutoff on.
+"""Jobs that learn from the data.
 
+Those with a `cutoff` learn from everything before it, save the model, and score everything from it on.
 With `refit=False` they score with the model that an earlier run saved in the same `out_dir`.
 """
 
@@ -9,10 +10,12 @@ from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kumopost.models import segments, signals
+from kumopost.models import segments, selectors, signals
 from kumopost.models.registry import load_model, save_model
-from kumopost.plans.feed import all_bars
-from kumopost.rules import SCREEN_RULES, ScreenRules
+from kumopost.operators.articles import pair_rows, with_pairs, with_segment_kinds, with_segments
+from kumopost.plans.inputs import all_bars
+from kumopost.plans.pages import current_pages
+from kumopost.rules import QUIZ_RULES, SCREEN_RULES, QuizRules, ScreenRules
 from kumopost.sources.tables import read_table
 from kumopost.sources.workspace import materialized, output_folder
 
@@ -68,6 +71,24 @@ def segment_classifier(
     return predicted.select("label_id", "label", "predicted")
 
 
+def learned_site_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's title, body and answer selectors, learned from its own pages so that a redesign needs no code change."""
+    return _learn_selectors(spark, data_dir)[1]
+
+
+def learned_selector_answers(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """Every page's headline and quiz pairs, read with its site's learned selectors instead of the fixed ones."""
+    pages = selectors.read_with_selectors(*_learn_selectors(spark, data_dir))
+    return pair_rows(with_pairs(with_segment_kinds(with_segments(pages, rules), rules)), "url", "headline")
+
+
+def _learn_selectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The elements of all current pages, and the selectors learned from them."""
+    model = segments.fit_segment_kinds(read_table(spark, data_dir, "segment_labels"))
+    elements = materialized(selectors.page_elements(current_pages(spark, data_dir)))
+    return elements, selectors.learn_selectors(elements, model)
+
+
 def _scored(cases: DataFrame, cutoff: date, refit: bool, out_dir: str | None, name: str) -> DataFrame:
     spark = cases.sparkSession
     folder = output_folder(spark, out_dir)

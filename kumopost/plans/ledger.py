@@ -5,23 +5,19 @@ from pyspark.sql import functions as F
 
 from kumopost.operators import delivery
 from kumopost.operators.rows import latest_per_key
+from kumopost.plans.inputs import offered_articles
 from kumopost.sources.ledger_files import ledger_documents, ledger_entries, write_documents
 from kumopost.sources.outputs import output_table
 from kumopost.sources.tables import read_ledger, read_table
 from kumopost.sources.workspace import materialized, output_folder
 
 
-def sent_articles(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """The urls in the given ledger or in the one stored in `out_dir`."""
-    return read_ledger(spark, data_dir).union(output_table(spark, out_dir, "ledger").read()).select("url")
-
-
 def ledger_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Record the delivered quiz articles in the stored `ledger`; the last write wins.
 
     Returns what it then holds, and whether each entry was `inserted`, `updated` or `kept`.
     """
-    return _merge(spark, data_dir, out_dir, delivery.ledger_writes(_quiz_offers(spark, data_dir)))
+    return _merge(spark, data_dir, out_dir, delivery.ledger_writes(offered_articles(spark, data_dir)))
 
 
 def ledger_import(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -57,16 +53,12 @@ def delivery_acks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quiz articles that were offered but never got through, with their retry history."""
-    return delivery.undelivered(_quiz_offers(spark, data_dir), read_ledger(spark, data_dir))
+    return delivery.undelivered(offered_articles(spark, data_dir), read_ledger(spark, data_dir))
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where ledger and delivery record disagree: lost writes, entries without proof, and articles sent twice."""
-    return delivery.reconcile(read_ledger(spark, data_dir), _quiz_offers(spark, data_dir))
-
-
-def _quiz_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery.quiz_offers(read_table(spark, data_dir, "outbox_log"), read_table(spark, data_dir, "receipts"))
+    return delivery.reconcile(read_ledger(spark, data_dir), offered_articles(spark, data_dir))
 
 
 def _merge(spark: SparkSession, data_dir: str, out_dir: str | None, incoming: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from kumopost.operators import consensus, links, quiz
 from kumopost.operators.delivery import offers_per_article
 from kumopost.operators.digests import message_id, quiz_messages
 from kumopost.operators.joins import lookup
-from kumopost.plans.ledger import ledger_upsert, sent_articles
+from kumopost.plans.inputs import sent_articles
+from kumopost.plans.ledger import ledger_upsert
 from kumopost.plans.pages import current_pages
 from kumopost.rules import QUIZ_RULES, QuizRules
 from kumopost.sources.outputs import output_table

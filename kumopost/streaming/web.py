@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kumopost.operators.articles import pair_rows, read_quizzes
-from kumopost.operators.delivery import quiz_offers
 from kumopost.operators.digests import quiz_messages
 from kumopost.operators.joins import lookup
 from kumopost.operators.links import first_links
 from kumopost.operators.pages import daily_fetch_counts, successful
 from kumopost.operators.quiz import follow_links, unsent
+from kumopost.plans.inputs import offered_articles
 from kumopost.plans.ledger import ledger_upsert
 from kumopost.plans.pages import current_pages
 from kumopost.rules import QUIZ_RULES, QuizRules
 from kumopost.sources.outputs import output_table
-from kumopost.sources.tables import read_ledger, read_table, stream_table
+from kumopost.sources.tables import read_ledger, stream_table
 from kumopost.sources.workspace import cached, output_folder
 from kumopost.streaming.runner import catch_up
 
@@ -38,8 +38,7 @@ def stream_new_articles(
     outbox = output_table(spark, folder, "quiz_stream_outbox")
     ledger_upsert(spark, data_dir, out_dir=folder)
     pages, ledger = current_pages(spark, data_dir), read_ledger(spark, data_dir)
-    offers = quiz_offers(read_table(spark, data_dir, "outbox_log"), read_table(spark, data_dir, "receipts"))
-    first_deliveries = offers.groupBy("url").agg(F.min("delivered_at").alias("delivered_at"))
+    first_deliveries = offered_articles(spark, data_dir).groupBy("url").agg(F.min("delivered_at").alias("delivered_at"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         links = lookup(unsent(first_links(batch, pages, rules), ledger), first_deliveries, "url", "left")
