@@ -5,7 +5,7 @@ from datetime import date
 
 LOCAL_UTC_OFFSET_HOURS = 9
 
-_ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ISO_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}"
 _DATE_LABEL = "[0-9]{1,2}월 [0-9]{1,2}일"
 
@@ -17,12 +17,12 @@ def date_literals(days: Iterable[date]) -> str:
 
 def parse_date(text: str) -> str:
     """The day that the text names as exactly YYYY-MM-DD; null for any other form and for impossible days."""
-    return rf"IF({text} RLIKE r'\A{_ISO_DATE}\z', try_cast({text} AS date), NULL)"
+    return rf"IF({text} RLIKE r'\A{ISO_DATE}\z', try_cast({text} AS date), NULL)"
 
 
 def parse_instant(text: str) -> str:
     """The instant that the text names as exactly YYYY-MM-DDTHH:MM:SS.sssZ, else null."""
-    return rf"IF({text} RLIKE r'\A{_ISO_DATE}T{_ISO_TIME}Z\z', try_cast({text} AS timestamp_ltz), NULL)"
+    return rf"IF({text} RLIKE r'\A{ISO_DATE}T{_ISO_TIME}Z\z', try_cast({text} AS timestamp_ltz), NULL)"
 
 
 def day_of(instant: str, utc_offset_hours: int = 0) -> str:

@@ -65,28 +65,27 @@ def _attribute(attributes: str, wanted: str) -> str | None:
     return None
 
 
-def _selectors(tag: str, attributes: str) -> list[str]:
-    if "class" not in attributes.lower():
-        return [tag]
+def _class_selectors(tag: str, attributes: str) -> list[str]:
     classes = dict.fromkeys(re.findall(r"[^\t\n\f\r ]+", _attribute(attributes, "class") or ""))
-    return [tag, *(f"{prefix}.{name}" for name in classes for prefix in ("", tag))]
+    return [f"{prefix}.{name}" for name in classes for prefix in ("", tag)]
 
 
 def _element_ends(names: list[str]) -> dict[int, int]:
     """For the number of each start tag, that of the tag at which its element ends."""
-    ends, opened, n_open = {}, [], Counter()
+    ends, opened, n_open, page_end = {}, [], dict.fromkeys(names, 0), len(names)
     for pos, name in enumerate(names):
-        if name in VOID_TAGS:
-            ends[pos] = pos
-        elif name.startswith("/"):
-            tag = name[1:]
-            closed = None
-            while closed != tag and n_open[tag]:
+        if not name:
+            continue
+        if name[0] == "/":
+            tag, closed = name[1:], None
+            while closed != tag and n_open.get(tag):
                 start = opened.pop()
                 ends[start], closed = pos, names[start]
                 n_open[closed] -= 1
-        elif name:
-            ends[pos] = len(names)
+        elif name in VOID_TAGS:
+            ends[pos] = pos
+        else:
+            ends[pos] = page_end
             opened.append(pos)
             n_open[name] += 1
     return ends
@@ -100,14 +99,15 @@ def find_elements(html: str, wanted: frozenset[str], with_html: bool = False) ->
     raw_texts, sources, names, attributes = split_markup(html)
     ends = _element_ends(names)
     texts = [_decode_text(text) if "&" in text else text for text in raw_texts]
-    chosen = [] if "body" in names or wanted.isdisjoint(("body", "*")) else [(-1, len(names), ["body"], None)]
+    everything = "*" in wanted
+    chosen = [(-1, len(names), ["body"], None)] if (everything or "body" in wanted) and "body" not in names else []
     for pos, end in ends.items():
-        tag = names[pos]
-        if tag == "br" and not _ATTRIBUTE.search(attributes[pos]):
+        tag, own = names[pos], attributes[pos]
+        if tag == "br" and not _ATTRIBUTE.search(own):
             texts[pos + 1] = _BREAK + texts[pos + 1]
-        selectors = _selectors(tag, attributes[pos])
-        if "*" in wanted or not wanted.isdisjoint(selectors):
-            chosen.append((pos, end, selectors, _attribute(attributes[pos], "href") if tag == "a" else None))
+        by_class = _class_selectors(tag, own) if own and "class" in own.lower() else ()
+        if everything or tag in wanted or (by_class and not wanted.isdisjoint(by_class)):
+            chosen.append((pos, end, [tag, *by_class], _attribute(own, "href") if tag == "a" else None))
 
     elements = []
     for pos, end, selectors, href in chosen:

@@ -15,6 +15,8 @@ _CELLS = frozenset("caption object td template th".split())
 _STRUCTURE = BLOCK_TAGS | _CELLS | frozenset("body head html tbody tfoot thead title tr".split())
 _MAX_EQUAL_FORMATS = 3
 _MAX_SPLITS = 8
+# Browsers stop nesting at this depth, each in its own way.
+_MAX_DEPTH = 512
 
 
 @dataclass(eq=False)
@@ -38,12 +40,13 @@ class _Page:
             self.opened.append(content)
 
     def reopen_formats(self) -> None:
-        active = self.formats[-1]
-        for index, element in enumerate(active):
-            if element not in self.opened:
-                active[index] = _Element(element.tag, element.source)
-                self.add(active[index])
-                self.mended = True
+        active, cut_short = self.formats[-1], []
+        while active and active[-1] not in self.opened:
+            cut_short.append(active.pop())
+        for element in reversed(cut_short):
+            active.append(_Element(element.tag, element.source))
+            self.add(active[-1])
+            self.mended = True
 
     def start(self, tag: str, source: str) -> None:
         if tag in BLOCK_TAGS:
@@ -120,11 +123,13 @@ class _Page:
 
 
 def repaired(html: str) -> str | None:
-    """The page with every element properly nested and closed; null if its formatting needed no mending."""
+    """The page with every element properly nested and closed; None if it needs no mending or nests too deeply."""
     texts, sources, names, _ = split_markup(html)
     page = _Page()
     page.add(texts[0].replace("<", "&lt;"))
     for name, source, text in zip(names, sources, texts[1:]):
+        if len(page.opened) > _MAX_DEPTH:
+            return None
         if name.startswith("/"):
             page.end(name[1:])
         elif name:

@@ -33,7 +33,7 @@ class SweepGrid:
 
     thresholds: tuple[int, ...] = (250_000, 500_000, 1_000_000, 2_000_000)
     averages: tuple[tuple[int, int], ...] = ((3, 10), (5, 20), (10, 40))
-    cross_bars: tuple[int, ...] = (3, 6, 10)
+    cross_windows: tuple[int, ...] = (3, 6, 10)
     displacements: tuple[int, ...] = (25, 26)
 
 
@@ -114,7 +114,7 @@ def parameter_sweep(
     """
     crosses = ", ".join(
         f"struct({fast} AS fast_bars, {slow} AS slow_bars, "
-        f"{cross_measure(replace(rules, fast_bars=fast, slow_bars=slow, cross_bars=max(grid.cross_bars)))})"
+        f"{cross_measure(replace(rules, fast_bars=fast, slow_bars=slow, cross_bars=max(grid.cross_windows)))})"
         for fast, slow in grid.averages
     )
     clouds = ", ".join(
@@ -122,7 +122,7 @@ def parameter_sweep(
         for shift in grid.displacements
     )
     thresholds = f"explode(array({', '.join(f'{threshold}L' for threshold in grid.thresholds)})) AS threshold"
-    windows = f"explode(array({', '.join(map(str, grid.cross_bars))})) AS cross_bars"
+    windows = f"explode(array({', '.join(map(str, grid.cross_windows))})) AS cross_bars"
     measures = [*bar_measures(rules), cross_measure(rules), *cloud_measures(rules)]
     measured = aggregate_lookback(bars, [*measures, f"array({crosses}) AS crosses", f"array({clouds}) AS clouds"])
     settings = ["threshold", "fast_bars", "slow_bars", "cross_bars", "displacement"]
@@ -198,7 +198,7 @@ def _bars_seen(run_codes: DataFrame, versions: DataFrame, rules: ScreenRules) ->
     periods = f"sequence({period('trade_date')}, {period(f'trade_date + {rules.lookback_days}')})"
     return (
         versions.selectExpr("*", f"explode({periods}) AS period")
-        .join(runs.hint("shuffle_hash"), ["code", "period"])
+        .join(runs, ["code", "period"])
         .where(f"trade_date BETWEEN as_of - {rules.lookback_days} AND as_of")
         .where("fetched_at <= run_ts AND (superseded_at IS NULL OR superseded_at > run_ts)")
     )

@@ -15,6 +15,9 @@ BAR_KEY = ("code", "trade_date")
 PRICES = ("high", "low", "close")
 BAR_VALUES = (*PRICES, "volume")
 
+# Split-adjusted prices are rounded to whole won, so their ratios to the old ones differ a little.
+_SPLIT_TOLERANCE = 0.05
+
 
 def finite_prices(bars: DataFrame) -> DataFrame:
     """Turn NaN and infinite prices into null. Spark would order NaN above every number."""
@@ -71,6 +74,23 @@ def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def restatements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per code that the incoming bars restate: how many closes and volumes differ, and the `price_factor`.
+
+    The factor is given only if most closes changed and all by nearly the same ratio, as in a share split.
+    """
+    new = incoming.selectExpr(*BAR_KEY, "close AS new_close", "volume AS new_volume")
+    ratio = "IF(close > 0 AND new_close > 0 AND new_close != close, new_close / close, NULL)"
+    uniform = f"2 * count({ratio}) > count(*) AND max({ratio}) < {1 + _SPLIT_TOLERANCE} * min({ratio})"
+    totals = (
+        "count(*) AS n_common",
+        "count_if(NOT new_close <=> close) AS n_closes",
+        "count_if(NOT new_volume <=> volume) AS n_volumes",
+        f"IF({uniform}, avg({ratio}), NULL) AS price_factor",
+    )
+    return stored.join(new, list(BAR_KEY)).groupBy("code").agg(*map(F.expr, totals)).where("n_closes + n_volumes > 0")
+
+
 def history_gaps(feed: DataFrame) -> DataFrame:
     """The runs of trading days that a symbol lacks between its own first and last bar."""
     days = feed.select(*BAR_KEY).distinct().join(numbered_days(feed, "trade_date"), "trade_date")

@@ -71,7 +71,8 @@ def nearest_charts(
         return pa.array(found, pa.list_(pa.int64()))
 
     # Of many equal charts any `count` are as good as the others, and one more may be the searching code itself.
-    distinct_enough = _top(charts, "chart", "code", count + 1)
+    # Two hashes, 96 bits in all, stand in for the chart because arrays are slow to sort.
+    distinct_enough = _top(charts, "xxhash64(chart), hash(chart)", "code", count + 1)
     candidates = materialized(distinct_enough.withColumn("cell", own_cell("chart")))
     queries = materialized(charts.join(codes, "code", "left_semi").withColumn("cell", own_cell("chart")))
     floors = (

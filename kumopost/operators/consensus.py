@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.operators.articles import pair_rows
-from kumopost.operators.joins import lookup
+from kumopost.operators.joins import lookup, lookup_ids
 from kumopost.operators.links import first_links
 from kumopost.operators.quiz import linked_articles
 from kumopost.rules import QUIZ_RULES, QuizRules
@@ -44,20 +44,33 @@ def site_trust(site_claims: DataFrame, iterations: int = 10) -> DataFrame:
     Every site starts at 1 and all are updated together. Quizzes that only one site reports say
     nothing about agreement and are left out.
     """
-    stated = materialized(site_claims)
-    shared = stated.groupBy(*_QUIZ).agg(F.expr("min(base_url) < max(base_url) AS shared")).where("shared")
-    kept = materialized(lookup(stated, shared, _QUIZ, "left_semi"))
-    sites = kept.groupBy("base_url").agg(F.count("*").alias("n_claims"), F.lit(1.0).alias("trust"))
+    numbered = _numbered_shared_claims(site_claims)
+    votes = numbered.select("site_id", "quiz_id", "answer_id")
+    n_sites, n_answers = votes.select(F.count_distinct("site_id"), F.count_distinct("answer_id")).first()
+    weighted = votes.withColumn("trust", F.lit(1.0))
+    trust = weighted.select("site_id", "trust").distinct()
     for _ in range(iterations):
-        answers = lookup(kept, sites, "base_url").groupBy(*_QUIZ, "answer").agg(F.sum("trust").alias("behind"))
-        quizzes = answers.groupBy(*_QUIZ).agg(F.sum("behind").alias("total"))
-        support = lookup(answers, quizzes, _QUIZ).selectExpr(*_QUIZ, "answer", "behind / total AS support")
-        sites = materialized(
-            lookup(kept, support, [*_QUIZ, "answer"])
-            .groupBy("base_url")
-            .agg(F.count("*").alias("n_claims"), F.avg("support").alias("trust"))
-        )
-    return sites
+        answers = weighted.groupBy("answer_id").agg(F.sum("trust").alias("behind"))
+        quizzes = weighted.groupBy("quiz_id").agg(F.sum("trust").alias("total"))
+        supported = lookup_ids(lookup_ids(votes, answers, "answer_id", n_answers), quizzes, "quiz_id", n_answers)
+        trust = materialized(supported.groupBy("site_id").agg(F.expr("avg(behind / total) AS trust")))
+        weighted = lookup_ids(votes, trust, "site_id", n_sites)
+    sites = numbered.groupBy("site_id", "base_url").agg(F.count("*").alias("n_claims"))
+    return sites.join(trust, "site_id").drop("site_id")
+
+
+def _numbered_shared_claims(site_claims: DataFrame) -> DataFrame:
+    """The claims on quizzes that several sites report, with ids in place of the texts that iterating would shuffle."""
+    stated = materialized(site_claims.withColumn("id", F.monotonically_increasing_id()))
+    quizzes = (
+        stated.groupBy(*_QUIZ)
+        .agg(F.min("id").alias("quiz_id"), F.expr("min(base_url) < max(base_url) AS shared"))
+        .where("shared")
+    )
+    answers = stated.groupBy(*_QUIZ, "answer").agg(F.min("id").alias("answer_id"))
+    sites = stated.groupBy("base_url").agg(F.min("id").alias("site_id"))
+    numbered = lookup(lookup(lookup(stated, quizzes, _QUIZ), answers, [*_QUIZ, "answer"]), sites, "base_url")
+    return materialized(numbered.select("base_url", "site_id", "quiz_id", "answer_id"))
 
 
 def frequent_titles(pairs: DataFrame, min_share: float = 0.005) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kumopost.functions.dates import LOCAL_UTC_OFFSET_HOURS, wall_clock
 from kumopost.functions.text import filled, literal
 from kumopost.operators.joins import lookup
-from kumopost.operators.rows import joined_in_order
+from kumopost.operators.rows import joined_in_order, numbered_in_order
 from kumopost.rules import QUIZ_RULES, QuizRules
 
 # The wording of the screen's alert: criteria, then the matches or a no-match line, then the run time.
@@ -27,17 +27,37 @@ QUIZ_MESSAGE = "🎯 **{title}**\n🔗 {url}\n\n📅 **{date_label} {keyword}**\
 QUIZ_PAIR = "**{ordinal}. {title}**\n└ {answer}\n\n"
 QUIZ_NO_PAIRS = "❌ 정답을 찾을 수 없습니다.\n"
 
+_LINE_ORDER = ("code", "name")
+_CODE_RANGE = "left(code, 4)"
 
-def screen_digests(runs: DataFrame, matches: DataFrame) -> DataFrame:
-    """Add `n_matches` and `content` to each run, from the matches of its `as_of` sorted by code and name."""
+
+def _match_lines(matches: DataFrame) -> DataFrame:
     line = filled(SCREEN_MATCH_LINE, close="format_number(close, 0)")
-    lines = matches.selectExpr("as_of", "code", "nvl(name, '') AS name", f"{line} AS text")
-    lists = joined_in_order(lines, "as_of", F.expr("left(code, 3)"), ["code", "name"], "\n")
-    body = f"IF(n_rows IS NULL, {literal(SCREEN_NO_MATCHES)}, {filled(SCREEN_MATCHES, n_matches='n_rows', lines='text')})"
+    return matches.selectExpr("as_of", "code", "nvl(name, '') AS name", f"{line} AS text")
+
+
+def _with_screen_message(runs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each run with the lists of its `as_of`, if any, and with `n_matches` and `content`."""
+    listed = filled(SCREEN_MATCHES, n_matches="n_rows", lines="text")
+    body = f"IF(n_rows IS NULL, {literal(SCREEN_NO_MATCHES)}, {listed})"
     content = filled(SCREEN_MESSAGE, body=body, time=wall_clock("run_ts", LOCAL_UTC_OFFSET_HOURS))
-    return lookup(runs, lists, "as_of", "left").selectExpr(
-        *runs.columns, "nvl(n_rows, 0) AS n_matches", f"{content} AS content"
+    return lookup(runs, lists, "as_of", "left").selectExpr("*", "nvl(n_rows, 0) AS n_matches", f"{content} AS content")
+
+
+def screen_digests(runs: DataFrame, matches: DataFrame) -> DataFrame:
+    """Add `n_matches` and `content` to each run, from the matches of its `as_of` sorted by code and name."""
+    lists = joined_in_order(_match_lines(matches), "as_of", F.expr(_CODE_RANGE), _LINE_ORDER, "\n")
+    return _with_screen_message(runs, lists).select(*runs.columns, "n_matches", "content")
+
+
+def paged_screen_digests(runs: DataFrame, matches: DataFrame, lines_per_page: int) -> DataFrame:
+    """Like `screen_digests`, but with one message per `page` of the list, so that none grows with the market."""
+    lists = (
+        numbered_in_order(_match_lines(matches), "as_of", F.expr(_CODE_RANGE), _LINE_ORDER)
+        .groupBy("as_of", "n_rows", F.expr(f"row_no DIV {lines_per_page} + 1 AS page"))
+        .agg(F.array_join(F.expr("sort_array(collect_list(struct(row_no, text))).text"), "\n").alias("text"))
     )
+    return _with_screen_message(runs, lists).selectExpr(*runs.columns, "nvl(page, 1) AS page", "n_matches", "content")
 
 
 def with_answer_list(quizzes: DataFrame) -> DataFrame:

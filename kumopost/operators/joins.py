@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About 50 MB as a hash table of two numbers per row.
+_MAX_BROADCAST_ROWS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, in which one key may be very common, to a table that has few rows per key.
@@ -17,3 +20,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = [on] if isinstance(on, str) else list(on)
     left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
+def lookup_ids(rows: DataFrame, table: DataFrame, on: str, n_table_rows: int) -> DataFrame:
+    """`lookup` in a table of a few numeric columns whose row count is known.
+
+    A small one is broadcast from the start, which also spares the shuffle of the rows.
+    """
+    return rows.join(F.broadcast(table), on) if n_table_rows <= _MAX_BROADCAST_ROWS else lookup(rows, table, on)

@@ -82,7 +82,7 @@ def page_history(snapshots: DataFrame) -> DataFrame:
     digests = successful(snapshots).selectExpr(*FETCH_KEY, "unhex(sha2(html, 256)) AS digest").distinct()
     versions = spells(digests, "url", "fetched_at", "digest").withColumnRenamed("first_at", "fetched_at")
     bodies = successful(snapshots).groupBy(*FETCH_KEY).agg(F.first("html").alias("html"))
-    return bodies.join(versions.hint("shuffle_hash"), FETCH_KEY).selectExpr(
+    return bodies.join(versions.hint("merge"), FETCH_KEY).selectExpr(
         "url",
         "int(spell_no) AS version_no",
         "fetched_at AS valid_from",

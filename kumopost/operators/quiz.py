@@ -40,7 +40,7 @@ def new_messages(requests: DataFrame, pages: DataFrame, ledger: DataFrame, rules
         .groupBy("url")
         .agg(F.min("request_id").alias("request_id"), F.min_by("date_label", "request_id").alias("date_label"))
     )
-    wanted = pages.select("url", "html").join(winners.join(ledger, "url", "left_anti").hint("shuffle_hash"), "url")
+    wanted = pages.select("url", "html").join(winners.join(ledger, "url", "left_anti").hint("merge"), "url")
     return with_quiz_message(with_answer_list(read_quizzes(wanted, rules)), rules)
 
 

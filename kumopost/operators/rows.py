@@ -21,6 +21,11 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *e
     return rows.groupBy(*key).agg(*values, *extra)
 
 
+def distinct_union(rows: DataFrame, more: DataFrame) -> DataFrame:
+    """The rows of both, once each."""
+    return rows.unionByName(more).distinct()
+
+
 def exploded(rows: DataFrame, array: str, *keep: str) -> DataFrame:
     """One row per item of an array, as `pos` and `item` beside the columns to keep.
 
@@ -45,6 +50,26 @@ def joined_in_order(rows: DataFrame, key: str, chunk: Column, order: Sequence[st
     return chunks.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), joined("chunk"))
 
 
+def numbered_in_order(rows: DataFrame, key: str, chunk: Column, order: Sequence[str]) -> DataFrame:
+    """Add `row_no`, counting each key's rows from 0 in `order`, and `n_rows` of the key. Reads the rows twice.
+
+    `chunk` is a coarser form of the same order. Chunks are numbered in parallel and then shifted.
+    """
+    chunked = rows.withColumn("chunk", chunk)
+    offsets = (
+        chunked.groupBy(key, "chunk")
+        .count()
+        .selectExpr(
+            key,
+            "chunk",
+            f"sum(count) OVER (PARTITION BY {key} ORDER BY chunk) - count AS offset",
+            f"sum(count) OVER (PARTITION BY {key}) AS n_rows",
+        )
+    )
+    in_chunk = f"row_number() OVER (PARTITION BY {key}, chunk ORDER BY {', '.join(order)}) - 1"
+    return chunked.join(offsets, [key, "chunk"]).selectExpr(*rows.columns, f"offset + {in_chunk} AS row_no", "n_rows")
+
+
 def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Each key's exact `median` of a positive column; keys without a value give no row.
 

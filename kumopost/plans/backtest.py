@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kumopost.operators import backtest
 from kumopost.operators.backtest import SWEEP_GRID, SweepGrid
 from kumopost.operators.bars import current_bars
-from kumopost.operators.digests import screen_digests, screen_messages
+from kumopost.operators.digests import paged_screen_digests, screen_digests, screen_messages
 from kumopost.operators.measures import measure_days
 from kumopost.operators.screen import passing, under_listings
 from kumopost.plans.feed import bars_lookback_scan
@@ -55,6 +55,15 @@ def screen_digest(
     return digests
 
 
+def screen_digest_pages(
+    spark: SparkSession, data_dir: str, *, lines_per_page: int = 30, rules: ScreenRules = SCREEN_RULES
+) -> DataFrame:
+    """Every run's alert cut into numbered messages of a bounded number of matches, as webhooks limit their length."""
+    runs = read_table(spark, data_dir, "screen_runs")
+    matches = materialized(_named_matches(spark, data_dir, _days_of(runs), rules))
+    return paged_screen_digests(runs, matches, lines_per_page).drop("run_ts")
+
+
 def screen_point_in_time(spark: SparkSession, data_dir: str, *, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
     """Replay each run on the data it could have seen, to show what late bars and corrections made or unmade."""
     runs = read_table(spark, data_dir, "screen_runs")
@@ -123,4 +132,4 @@ def _matches(spark: SparkSession, data_dir: str, days: Sequence[date], rules: Sc
 
 def _named_matches(spark: SparkSession, data_dir: str, days: Sequence[date], rules: ScreenRules) -> DataFrame:
     measures = measure_days(current_bars(_feed(spark, data_dir, days, rules)), rules, days)
-    return under_listings(passing(measures, rules), read_universe(spark, data_dir))
+    return under_listings(passing(measures, rules).select("as_of", "code", "close"), read_universe(spark, data_dir))

@@ -1,4 +1,7 @@
-"""Keeping the market data in shape: listings, the raw bar feed and the provider's downloads."""
+"""Keeping the market data in shape: listings, the raw bar feed and the provider's downloads.
+
+Jobs that take `files` can read loose `<code>.csv` downloads in place of the `bar_files` table.
+"""
 
 from datetime import date
 
@@ -6,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kumopost.operators import bars
+from kumopost.operators.rows import distinct_union
 from kumopost.operators.screen import with_listing_counts
 from kumopost.plans.inputs import all_bars
 from kumopost.rules import DEFAULT_AS_OF, MARKETS, SCREEN_RULES, ScreenRules
-from kumopost.sources.bar_files import accepted_bars, checked_lines, rejected_symbols
+from kumopost.sources.bar_files import accepted_bars, checked_files, rejected_symbols
 from kumopost.sources.outputs import output_table
-from kumopost.sources.tables import read_lookback, read_table, read_universe
+from kumopost.sources.tables import read_downloads, read_lookback, read_table, read_universe
 from kumopost.sources.workspace import cached, output_folder
 
 
@@ -38,32 +42,42 @@ def current_bars(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     return output_table(spark, output_folder(spark, out_dir), "bars").replace_all(compacted)
 
 
-def symbol_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_quarantine(spark: SparkSession, data_dir: str, *, files: str | None = None) -> DataFrame:
     """The symbols whose latest download can't be read, with the file and the reason."""
-    return rejected_symbols(checked_lines(read_table(spark, data_dir, "bar_files")))
+    return rejected_symbols(checked_files(read_downloads(spark, data_dir, files)))
 
 
-def bar_file_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def bar_file_ingest(spark: SparkSession, data_dir: str, *, files: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Load the latest downloads into `downloaded_bars`, and note the unreadable ones in `quarantine`.
 
     Returns all downloaded bars. Loading the same files again adds nothing to either table.
     """
     folder = output_folder(spark, out_dir)
-    with cached(checked_lines(read_table(spark, data_dir, "bar_files"))) as lines:
-        output_table(spark, folder, "quarantine").merge(rejected_symbols(lines), lambda old, new: old.union(new).distinct())
-        return output_table(spark, folder, "downloaded_bars").merge(accepted_bars(lines), bars.latest_of_both)
+    with cached(checked_files(read_downloads(spark, data_dir, files))) as checked:
+        output_table(spark, folder, "quarantine").merge(rejected_symbols(checked), distinct_union)
+        return output_table(spark, folder, "downloaded_bars").merge(accepted_bars(checked), bars.latest_of_both)
 
 
-def bars_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def bars_upsert(spark: SparkSession, data_dir: str, *, files: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Merge the latest downloads into the stored `bars` table, which starts from the feed if it is new.
 
     Returns what the table then holds, and whether each bar was `inserted`, `updated` or `kept`.
     """
-    incoming = accepted_bars(checked_lines(read_table(spark, data_dir, "bar_files")))
+    incoming = accepted_bars(checked_files(read_downloads(spark, data_dir, files)))
     table = output_table(spark, output_folder(spark, out_dir), "bars")
     return table.merge(incoming, bars.merge_bars, initial=all_bars(spark, data_dir)).fillna({"action": "kept"})
 
 
+def download_restatements(spark: SparkSession, data_dir: str, *, files: str | None = None) -> DataFrame:
+    """The symbols whose latest download disagrees with the feed, and whether that looks like a share split.
+
+    A download covers only recent months. After a split the older history must be fetched again, or
+    the step in price makes false crosses and clouds.
+    """
+    incoming = accepted_bars(checked_files(read_downloads(spark, data_dir, files)))
+    return bars.restatements(all_bars(spark, data_dir), incoming)
+
+
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading days missing inside each symbol's history, which stretch its windows and need fetching again."""
     return bars.history_gaps(read_table(spark, data_dir, "bars"))

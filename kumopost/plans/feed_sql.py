@@ -88,6 +88,19 @@ UNION ALL
 SELECT *, 'kept' FROM stored ANTI JOIN taken USING (code, trade_date)
 """
 
+DOWNLOAD_RESTATEMENTS = f"""
+WITH compared AS (
+    SELECT code, count(*) AS n_common, count(*) FILTER (i.close IS DISTINCT FROM s.close) AS n_closes,
+           count(*) FILTER (i.volume IS DISTINCT FROM s.volume) AS n_volumes,
+           list(i.close / s.close) FILTER (i.close != s.close AND least(i.close, s.close) > 0) AS ratios
+    FROM ({ALL_BARS}) s JOIN ({BAR_FILE_INGEST}) i USING (code, trade_date) GROUP BY code
+)
+SELECT * EXCLUDE (ratios),
+       if(len(ratios) > n_common / 2 AND list_max(ratios) / list_min(ratios) < 1.05, list_avg(ratios), NULL)
+           AS price_factor
+FROM compared WHERE n_closes > 0 OR n_volumes > 0
+"""
+
 BAR_GAPS = """
 WITH steps AS (
     SELECT code, trade_date AS since, lead(trade_date) OVER (PARTITION BY code ORDER BY trade_date) AS until

@@ -49,6 +49,15 @@ def quiz_digest_resume(
     )
 
 
+def outbox_sink(
+    spark: SparkSession, data_dir: str, *, run_id: int = 0, rules: QuizRules = QUIZ_RULES, out_dir: str | None = None
+) -> DataFrame:
+    """Run the quiz job and return its messages as a sender finds them in the outbox: ids, key and JSON payload."""
+    folder = output_folder(spark, out_dir)
+    quiz_digest(spark, data_dir, run_id=run_id, rules=rules, out_dir=folder)
+    return output_table(spark, folder, "quiz_outbox").read([str(run_id)])
+
+
 def resolve_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's target date, the label that headlines are matched on, and whether its date was invalid."""
     dated = links.with_target_dates(_requests(spark, data_dir))

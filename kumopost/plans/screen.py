@@ -10,9 +10,9 @@ from kumopost.operators.digests import screen_digests, screen_messages
 from kumopost.operators.rows import latest_per_key
 from kumopost.plans.feed import bars_lookback_scan
 from kumopost.rules import DEFAULT_ALERT_AS_OF, DEFAULT_ALERT_RUN_TS, DEFAULT_AS_OF, SCREEN_RULES, ScreenRules
-from kumopost.sources.bar_files import accepted_bars, checked_lines, rejected_symbols
+from kumopost.sources.bar_files import accepted_bars, checked_files, rejected_symbols
 from kumopost.sources.outputs import output_table
-from kumopost.sources.tables import read_table, read_universe, require_columns
+from kumopost.sources.tables import read_downloads, read_universe, require_columns
 from kumopost.sources.workspace import cached, output_folder
 
 
@@ -42,6 +42,7 @@ def stock_screen_alert(
     as_of: date = DEFAULT_ALERT_AS_OF,
     run_ts: datetime = DEFAULT_ALERT_RUN_TS,
     run_id: int = 0,
+    files: str | None = None,
     rules: ScreenRules = SCREEN_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -57,9 +58,9 @@ def stock_screen_alert(
     def store(name: str, rows: DataFrame) -> DataFrame:
         return output_table(spark, folder, name).replace(rows, [str(run_id)])
 
-    with cached(checked_lines(read_table(spark, data_dir, "bar_files"))) as lines:
-        rejected = store("run_quarantine", rejected_symbols(lines).select(this_run, "*"))
-        bars = accepted_bars(lines).where(F.col("trade_date").between(as_of - timedelta(rules.lookback_days), as_of))
+    with cached(checked_files(read_downloads(spark, data_dir, files))) as checked:
+        rejected = store("run_quarantine", rejected_symbols(checked).select(this_run, "*"))
+        bars = accepted_bars(checked).where(F.col("trade_date").between(as_of - timedelta(rules.lookback_days), as_of))
         found = screen.screen_matches(bars, read_universe(spark, data_dir), rules)
         matches = store("run_matches", found.select(this_run, this_day, "*"))
 

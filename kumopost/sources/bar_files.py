@@ -1,76 +1,76 @@
-"""The provider's per-symbol CSV downloads: validate each as a whole, then keep its bars or set it aside."""
+"""The provider's per-symbol CSV downloads: validate each as a whole, then keep its bars or set it aside.
+
+Spark's CSV reader would accept what these rules reject, and can't follow a header that differs by file.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kumopost.functions.dates import parse_date
-from kumopost.operators.bars import BAR_KEY, BAR_VALUES, finite_prices
+from kumopost.functions.dates import ISO_DATE
+from kumopost.functions.text import literal
+from kumopost.operators.bars import finite_prices
 from kumopost.operators.rows import latest_per_key
 
-_PRICE = "[0-9]+([.][0-9]+)?"
-# The numeric columns: name in the header, form of a readable value, and type.
-_NUMBERS = {
+_PRICE = "(?:[0-9]+(?:[.][0-9]+)?|NaN|)"
+# The columns of a bar: name in the header, form of a readable field, and type.
+_COLUMNS = {
+    "trade_date": ("Date", f"({ISO_DATE})", "date"),
     "high": ("High", _PRICE, "double"),
     "low": ("Low", _PRICE, "double"),
     "close": ("Close", _PRICE, "double"),
-    "volume": ("Volume", "[0-9]{1,18}", "bigint"),
+    "volume": ("Volume", "(?:[0-9]{1,18}|NaN|)", "bigint"),
 }
-_HEADINGS = {"trade_date": "Date"} | {column: heading for column, (heading, _, _) in _NUMBERS.items()}
 
 
-def checked_lines(bar_files: DataFrame) -> DataFrame:
-    """The typed lines of each code's latest file, each with the `reason` for rejecting that file, if any.
+def _readable_line() -> str:
+    """The SQL for a pattern that matches the readable lines under a file's header, and captures their date."""
+    skip_fields = r"(?:[^,\n]*+,){%d}+"
+    fields = "".join(f"(?={skip_fields}{form}(?:,|$))" for _, form, _ in _COLUMNS.values())
+    pattern = rf"(?dm)^{fields}{skip_fields}[^,\n]*+$"
+    return f"format_string({literal(pattern)}, {', '.join(f'{name}_at' for name in _COLUMNS)}, size(header) - 1)"
+
 
-    Every file also gives one row where `is_bar` is false: its header, or a stand-in if it is empty.
-    Choosing the latest file is the only shuffle, as a file's lines stay in its task.
+def checked_files(bar_files: DataFrame) -> DataFrame:
+    """Each code's latest file with its data `lines`, where its columns are, and any `reason` to reject it.
+
+    One pass of one pattern checks a whole file, so choosing the latest file is the only shuffle.
     """
-    files = (
+    headings = {name: heading for name, (heading, _, _) in _COLUMNS.items()}
+    named_once = (f"size(header) - size(array_remove(header, '{heading}')) = 1" for heading in headings.values())
+    all_lines = r"array_remove(split(regexp_replace(body, r'\A\x{FEFF}|\r(?=\n)', ''), '\n'), '')"
+    return (
         latest_per_key(bar_files, ["code"], ["fetched_at", "file_id"])
-        .selectExpr("* EXCEPT (body)", r"array_remove(split(regexp_replace(body, r'\A\x{FEFF}', ''), r'\r?\n'), '') AS lines")
-        .selectExpr("*", "split(get(lines, 0), ',') AS header")
-    )
-    named_once = (f"size(header) - size(array_remove(header, '{name}')) = 1" for name in _HEADINGS.values())
-    fields = (
-        files.selectExpr(
-            "* EXCEPT (header)",
-            "size(header) AS n_columns",
-            f"IF(header IS NULL, NULL, {' AND '.join(named_once)}) AS has_columns",
-            *(f"int(array_position(header, '{name}')) - 1 AS {column}_at" for column, name in _HEADINGS.items()),
+        .selectExpr("* EXCEPT (body)", f"{all_lines} AS all_lines")
+        .selectExpr(
+            "* EXCEPT (all_lines)",
+            "split(get(all_lines, 0), ',') AS header",
+            "slice(all_lines, 2, size(all_lines)) AS lines",
         )
-        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
-        .selectExpr("*", "(line_no > 0) IS TRUE AS is_bar", "split(line, ',') AS fields")
-        .selectExpr("*", *(f"get(fields, {column}_at) AS {column}" for column in _HEADINGS))
-        .withColumn("trade_date", F.expr(parse_date("trade_date")))
-    )
-    readable = (rf"{column} RLIKE r'\A({form}|NaN|)\z'" for column, (_, form, _) in _NUMBERS.items())
-    lines = fields.selectExpr(
-        *BAR_KEY,
-        *(f"try_cast({column} AS {kind}) AS {column}" for column, (_, _, kind) in _NUMBERS.items()),
-        "fetched_at",
-        "file_id",
-        "is_bar",
-        "has_columns",
-        f"size(fields) = n_columns AND trade_date IS NOT NULL AND {' AND '.join(readable)} AS is_readable",
-    )
-    whole_file = "OVER (PARTITION BY code)"
-    return (
-        finite_prices(lines)
-        .selectExpr("*", "trade_date = lag(trade_date) OVER (PARTITION BY code ORDER BY trade_date) AS is_repeat")
         .selectExpr(
-            "* EXCEPT (has_columns, is_readable, is_repeat)",
-            f"""CASE WHEN has_columns IS NULL THEN 'empty'
-                     WHEN NOT has_columns THEN 'missing_column'
-                     WHEN bool_or(is_bar AND NOT is_readable) {whole_file} THEN 'bad_row'
-                     WHEN bool_or(is_repeat) {whole_file} THEN 'repeated_date' END AS reason""",
+            "*",
+            f"{' AND '.join(named_once)} AS has_columns",
+            *(f"int(array_position(header, '{heading}')) - 1 AS {name}_at" for name, heading in headings.items()),
+        )
+        .selectExpr("*", rf"IF(has_columns, regexp_extract_all(array_join(lines, '\n'), {_readable_line()}), NULL) AS dates")
+        .selectExpr(
+            "* EXCEPT (header, has_columns, dates)",
+            """CASE WHEN header IS NULL THEN 'empty'
+                    WHEN NOT has_columns THEN 'missing_column'
+                    WHEN size(array_compact(try_cast(dates AS array<date>))) < size(lines) THEN 'bad_row'
+                    WHEN size(array_distinct(dates)) < size(lines) THEN 'repeated_date' END AS reason""",
         )
     )
 
 
-def accepted_bars(lines: DataFrame) -> DataFrame:
-    """The bars of the files that passed `checked_lines`."""
-    return lines.where("is_bar AND reason IS NULL").select(*BAR_KEY, *BAR_VALUES, "fetched_at")
+def accepted_bars(files: DataFrame) -> DataFrame:
+    """The bars of the files that passed `checked_files`.
+
+    Here and below an explode does the filtering, as the optimizer would repeat the checks inside a filter.
+    """
+    fields = files.selectExpr("*", "explode(IF(reason IS NULL, lines, NULL)) AS line").selectExpr("*", "split(line, ',') AS fields")
+    values = (f"try_cast(get(fields, {name}_at) AS {kind}) AS {name}" for name, (_, _, kind) in _COLUMNS.items())
+    return finite_prices(fields.selectExpr("code", *values, "fetched_at"))
 
 
-def rejected_symbols(lines: DataFrame) -> DataFrame:
-    """Code, file and reason of the files that failed `checked_lines`."""
-    return lines.where("NOT is_bar AND reason IS NOT NULL").select("code", "file_id", "reason")
+def rejected_symbols(files: DataFrame) -> DataFrame:
+    """Code, file and reason of the files that failed `checked_files`."""
+    return files.selectExpr("code", "file_id", "explode(array_compact(array(reason))) AS reason")

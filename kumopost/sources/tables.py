@@ -44,7 +44,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default the source skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source wants a folder or a glob. Braces make the name a glob, so that a single file works too.
@@ -59,6 +60,32 @@ def require_columns(spark: SparkSession, data_dir: str, table: str) -> None:
         raise ValueError(f"{table_path(data_dir, table)} lacks the columns {sorted(missing)}")
 
 
+def read_whole_files(spark: SparkSession, files: str) -> DataFrame:
+    """Loose UTF-8 files, from a folder or glob, as `file_id`, `stem`, `modified_at` and `body`.
+
+    The id is a hash of the path, so a file keeps it from run to run.
+    """
+    return spark.read.text(str(files), wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "substring_index(_metadata.file_name, '.', 1) AS stem",
+        "_metadata.file_modification_time AS modified_at",
+        "value AS body",
+    )
+
+
+def read_downloads(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """The provider's downloads: the `bar_files` table, or else loose `files` named `<code>.csv`."""
+    if files is None:
+        return read_table(spark, data_dir, "bar_files")
+    return read_whole_files(spark, files).toDF("file_id", "code", "fetched_at", "body")
+
+
+def read_sender_files(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """`file_id` and `body` of the senders' JSON state: the `ledger_files` table, or else loose `files`."""
+    found = read_table(spark, data_dir, "ledger_files") if files is None else read_whole_files(spark, files)
+    return found.select("file_id", "body")
+
+
 def read_universe(spark: SparkSession, data_dir: str, markets: tuple[str, ...] = MARKETS) -> DataFrame:
     """The listings of the given markets, one after the other. Repeated rows stay, and codes stay text."""
     return read_table(spark, data_dir, "listings").where(F.col("market").isin(*markets))

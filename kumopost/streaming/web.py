@@ -9,6 +9,7 @@ from kumopost.operators.joins import lookup
 from kumopost.operators.links import first_links
 from kumopost.operators.pages import daily_fetch_counts, successful
 from kumopost.operators.quiz import follow_links, unsent
+from kumopost.operators.rows import distinct_union
 from kumopost.plans.inputs import offered_articles
 from kumopost.plans.ledger import ledger_upsert
 from kumopost.plans.pages import current_pages
@@ -97,7 +98,7 @@ def stream_fetch_health(
     fetches, health = output_table(spark, folder, "fetches"), output_table(spark, folder, "fetch_health")
 
     def process(batch: DataFrame, _: int) -> None:
-        fetches.merge(batch, lambda old, new: old.unionByName(new).distinct())
+        fetches.merge(batch, distinct_union)
         health.replace(daily_fetch_counts(fetches.read(fetches.partitions_of(batch))))
 
     stream = stream_table(spark, data_dir, "snapshots", files_per_batch).drop("html")

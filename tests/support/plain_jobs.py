@@ -181,6 +181,11 @@ class PlainJobs:
                 page, content = self.pages[url], self.content(request)
                 yield url, request["request_id"], request["label"], page.title, len(page.pairs), content, _message_id(url)
 
+    def outbox_sink(self):
+        for url, _, label, _, _, content, message_id in self.quiz_digest():
+            payload = json.dumps({"content": content}, ensure_ascii=False, separators=(",", ":"))
+            yield 0, message_id, "quiz", url, label, payload
+
     def quiz_digest_resume(self):
         deliveries, n_offers = self.deliveries(), Counter(self.offers().values())
         for url, request_id, label, _, _, content, _ in self.quiz_digest():
