@@ -33,7 +33,7 @@ def day_of(instant: str, utc_offset_hours: int = 0) -> str:
 def wall_clock(instant: str, utc_offset_hours: int = 0, separator: str = " ") -> str:
     """An instant as YYYY-MM-DD HH:MM:SS at a fixed offset from UTC, fractions cut."""
     second = f"pmod(unix_seconds({instant}) + {utc_offset_hours * 3600}, 86400)"
-    fields = (f"lpad(string({field}), 2, '0')" for field in (f"{second} DIV 3600", f"{second} DIV 60 % 60", f"{second} % 60"))
+    fields = (f"lpad(string({second} DIV {unit} % 60), 2, '0')" for unit in (3600, 60, 1))
     return f"concat(string({day_of(instant, utc_offset_hours)}), '{separator}', concat_ws(':', {', '.join(fields)}))"
 
 

@@ -5,14 +5,15 @@ empty, any other unclosed element ends with its parent or the page, and stray en
 """
 
 import re
-from collections import Counter
 from html import unescape
 from html.entities import html5
 from itertools import chain
 
 # `pos` and `end` number the tags of the page, so an element holds those with a `pos` between its own two.
 # `lines` is its decoded text, cut at every `br` that has no attributes.
-ELEMENT_FIELDS = "pos int, end int, selectors array<string>, href string, lines array<string>, empty boolean, html string"
+ELEMENT_FIELDS = (
+    "pos int, end int, selectors array<string>, href string, lines array<string>, empty boolean, html string"
+)
 
 # The elements that HTML defines as having no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,7 +55,7 @@ def _decode_text(text: str) -> str:
 
 def _decode_value(value: str) -> str:
     """Unlike in text, a name must be complete to count, which keeps `?a=1&copy=2` intact."""
-    return _ENTITY.sub(lambda entity: unescape(entity[0]) if "#" in entity[1] else html5.get(entity[1], entity[0]), value)
+    return _ENTITY.sub(lambda found: unescape(found[0]) if "#" in found[1] else html5.get(found[1], found[0]), value)
 
 
 def _attribute(attributes: str, wanted: str) -> str | None:

@@ -34,7 +34,8 @@ def fit_segment_kinds(labels: DataFrame) -> NaiveBayesModel:
     kinds = literal_array(KINDS)
     usable = labels.where(F.col("text").isNotNull() & F.col("label").isin(*KINDS)).select("text", "label")
     examples = usable.union(labels.sparkSession.sql(f"SELECT '', explode({kinds})"))
-    return NaiveBayes(smoothing=0.5).fit(_with_features(examples.selectExpr("text", f"array_position({kinds}, label) - 1 AS label")))
+    numbered = examples.selectExpr("text", f"array_position({kinds}, label) - 1 AS label")
+    return NaiveBayes(smoothing=0.5).fit(_with_features(numbered))
 
 
 def with_predicted_kind(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:

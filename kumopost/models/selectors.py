@@ -1,9 +1,10 @@
 """Learn where each site puts an article's title, body and answers, from its own pages.
 
 Each page supplies its own evidence. Its answers are the lines that the segment classifier takes for
-an answer right after a quiz title. Its title is the element that repeats most of the page's `title`. Its body is the smallest
-element around both an answer and most of the text outside links. A selector is trusted as far as it
-picks these elements across a site, so a site that changed its layout keeps the selectors of both.
+an answer right after a quiz title. Its title is the element that repeats most of the page's `title`.
+Its body is the smallest element around both an answer and most of the text outside links. A selector
+is trusted as far as it picks these elements across a site, so a site that changed its layout keeps
+the selectors of both.
 """
 
 from pyspark.ml.classification import NaiveBayesModel
@@ -11,43 +12,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.functions.markup import BLOCK_TAGS
-from kumopost.functions.text import literal_array, trimmed
+from kumopost.functions.text import literal, trimmed
 from kumopost.functions.web import site_of
 from kumopost.models.segments import with_predicted_kind
-from kumopost.operators.articles import text_of
+from kumopost.operators.articles import first_text, text_of
 from kumopost.operators.joins import lookup
 from kumopost.operators.pages import with_elements
 from kumopost.operators.rows import exploded
 
+# Windows over the elements of one page.
 _PAGE = "OVER (PARTITION BY url)"
 _IN_ORDER = "OVER (PARTITION BY url ORDER BY pos)"
 _BEFORE = "OVER (PARTITION BY url ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of every page, with the page's `url`, `site` and `fetched_at`."""
-    elements = exploded(with_elements(pages.select("url", "fetched_at", "html"), ["*"]), "elements", "url", "fetched_at")
-    return elements.selectExpr(
-        "url", f"{site_of('url')} AS site", "fetched_at", "item.pos", "item.end", "item.selectors", "item.lines"
+    """One row per element of every page, with its length in `n_chars` and whether it `is_title`."""
+    parsed = with_elements(pages.select("url", "fetched_at", "html"), ["*"])
+    titled = parsed.selectExpr("*", f"{site_of('url')} AS site", f"{first_text(['title'])} AS page_title")
+    is_title = "2 * length(text) > length(page_title) AND contains(page_title, text)"
+    return (
+        exploded(titled, "elements", "url", "site", "fetched_at", "page_title")
+        .selectExpr("* EXCEPT (pos, item)", "item.pos", "item.end", "item.selectors", "item.lines")
+        .selectExpr("*", "selectors[0] AS tag", f"{text_of('lines')} AS text")
+        .selectExpr(
+            "* EXCEPT (page_title, text)",
+            "length(text) AS n_chars",
+            f"(tag NOT IN ('title', 'head', 'a') AND {is_title}) IS TRUE AS is_title",
+        )
     )
 
 
 def _answer_holders(elements: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """`url` and `pos` of the innermost element around each line that is an answer and follows a quiz title."""
-    is_block = f"array_contains({literal_array(sorted(BLOCK_TAGS | {'body'}))}, selectors[0])"
+    """`url` and `pos` of the innermost element around each line that is an answer and follows a quiz title.
+
+    Lines are those of the paragraphs, the outermost elements without a block inside. Each is classified once.
+    """
+    is_block = f"tag IN ({', '.join(map(literal, sorted(BLOCK_TAGS)))}, 'body')"
     lines = (
         elements.selectExpr("*", f"lead(IF({is_block}, pos, NULL)) IGNORE NULLS {_IN_ORDER} AS next_block")
         .where("next_block IS NULL OR next_block > end")
-        .selectExpr("*", f"pos > nvl(max(end) {_BEFORE}, -2) AS is_paragraph")
+        .selectExpr("*", f"(pos < max(end) {_BEFORE}) IS NOT TRUE AS is_paragraph")
         .selectExpr("*", f"max(IF(is_paragraph, pos, NULL)) {_IN_ORDER} AS paragraph")
         .selectExpr("url", "pos", "paragraph", "posexplode(lines) AS (line_no, line)")
         .groupBy("url", "paragraph", F.expr(f"{trimmed('line')} AS text"))
-        .agg(F.max("pos").alias("pos"), F.expr("min(struct(pos, line_no)) AS outermost"))
-        .where("outermost.pos = paragraph AND text != ''")
+        .agg(F.max("pos").alias("pos"), F.min("pos").alias("outermost"), F.max("line_no").alias("line_no"))
+        .where("outermost = paragraph AND text != ''")
     )
     return (
         with_predicted_kind(model, lines)
-        .selectExpr("*", "lag(predicted) OVER (PARTITION BY url ORDER BY outermost) AS previous")
+        .selectExpr("*", "lag(predicted) OVER (PARTITION BY url ORDER BY paragraph, line_no) AS previous")
         .where("previous = 'title' AND predicted = 'answer'")
         .select("url", "pos")
         .distinct()
@@ -55,34 +69,24 @@ def _answer_holders(elements: DataFrame, model: NaiveBayesModel) -> DataFrame:
 
 
 def _with_roles(elements: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """The elements of the pages that hold an answer, with the flags `is_title`, `is_body` and `is_answer`."""
-    holders = _answer_holders(elements, model).withColumn("is_answer", F.lit(True))
-    holds_article = "pos < first_answer AND first_answer < end AND 2 * length(text) > prose"
+    """The elements of the pages that hold an answer, with the flags `is_body` and `is_answer`."""
+    holders = _answer_holders(elements, model).withColumn("holds_answer", F.lit(True))
+    holds_article = "pos < first_answer AND first_answer < end AND 2 * n_chars > n_prose"
     return (
         elements.join(holders, ["url", "pos"], "left")
-        .fillna({"is_answer": False})
-        .selectExpr("* EXCEPT (lines)", "selectors[0] AS tag", f"{text_of('lines')} AS text")
         .selectExpr(
             "*",
-            f"min_by(text, IF(tag = 'title', pos, NULL)) {_PAGE} AS page_title",
-            f"min(IF(is_answer, pos, NULL)) {_PAGE} AS first_answer",
-            f"max(IF(tag = 'body', length(text), 0)) {_PAGE} - sum(IF(tag = 'a', length(text), 0)) {_PAGE} AS prose",
+            f"min(IF(holds_answer, pos, NULL)) {_PAGE} AS first_answer",
+            f"max(IF(tag = 'body', n_chars, 0)) {_PAGE} - sum(IF(tag = 'a', n_chars, 0)) {_PAGE} AS n_prose",
         )
         .where("first_answer IS NOT NULL")
-        .selectExpr(
-            "*",
-            """(tag NOT IN ('title', 'head', 'a') AND contains(page_title, text)
-                AND 2 * length(text) > length(page_title)) IS TRUE AS is_title""",
-            f"max(IF({holds_article}, struct(pos, end), NULL)) {_PAGE} AS body",
-        )
-        .selectExpr(
-            "* EXCEPT (is_answer)", "pos <=> body.pos AS is_body", "(is_answer AND pos < body.end) IS TRUE AS is_answer"
-        )
+        .selectExpr("*", f"max(IF({holds_article}, struct(pos, end), NULL)) {_PAGE} AS body")
+        .selectExpr("*", "pos <=> body.pos AS is_body", "(holds_answer AND pos < body.end) IS TRUE AS is_answer")
     )
 
 
 def learn_selectors(elements: DataFrame, model: NaiveBayesModel, min_precision: float = 0.5) -> DataFrame:
-    """Per `site` and `role`, the selectors that are right on at least `min_precision` of the pages they match.
+    """Per `site` and `role`, the selectors that are right on more than `min_precision` of the pages they match.
 
     A title or body selector is right if its first match is that element; an answer selector if any
     match holds an answer. An element proposes only its most specific selectors.
@@ -92,7 +96,11 @@ def learn_selectors(elements: DataFrame, model: NaiveBayesModel, min_precision:
         "min_by(is_body AND specific, pos) AS body",
         "bool_or(is_answer AND specific) AS answer",
     )
-    record = ("count_if(hit) AS n_pages", "count_if(hit) / count(*) AS precision", "max(IF(hit, fetched_at, NULL)) AS last_seen_at")
+    record = (
+        "count_if(hit) AS n_pages",
+        "count_if(hit) / count(*) AS precision",
+        "max(IF(hit, fetched_at, NULL)) AS last_seen_at",
+    )
     return (
         _with_roles(elements, model)
         .selectExpr("*", "explode(selectors) AS selector")
@@ -103,7 +111,7 @@ def learn_selectors(elements: DataFrame, model: NaiveBayesModel, min_precision:
         .unpivot(["site", "fetched_at", "selector"], ["title", "body", "answer"], "role", "hit")
         .groupBy("site", "role", "selector")
         .agg(*map(F.expr, record))
-        .where(F.col("precision") >= min_precision)
+        .where(F.col("precision") > min_precision)
     )
 
 
@@ -113,19 +121,16 @@ def read_with_selectors(elements: DataFrame, selectors: DataFrame) -> DataFrame:
     The plain `title`, `body` and `strong` elements rank last, and so serve where nothing was learned.
     """
     plain_role = "CASE selector WHEN 'title' THEN 'title' WHEN 'body' THEN 'body' WHEN 'strong' THEN 'answer' END"
-    matches = (
-        lookup(elements.selectExpr("*", "explode(selectors) AS selector"), selectors, ["site", "selector"], "left")
-        .withColumn("role", F.expr(f"nvl(role, {plain_role})"))
-        .where("role IS NOT NULL")
-    )
 
     def best(value: str, role: str) -> str:
         return f"max_by({value}, IF(role = '{role}', struct(precision, n_pages, -pos), NULL)) {_PAGE}"
 
-    block = f"struct(pos, {text_of('lines')} AS text, lines)"
     return (
-        matches.selectExpr("*", f"{best(text_of('lines'), 'title')} AS headline", f"{best('struct(pos, end)', 'body')} AS body")
+        lookup(elements.selectExpr("*", "explode(selectors) AS selector"), selectors, ["site", "selector"], "left")
+        .withColumns({"role": F.expr(f"nvl(role, {plain_role})"), "text": F.expr(text_of("lines"))})
+        .where("role IS NOT NULL")
+        .selectExpr("*", f"{best('text', 'title')} AS headline", f"{best('struct(pos, end)', 'body')} AS body")
         .where("role = 'answer' AND pos > body.pos AND pos < body.end")
         .groupBy("url", "headline")
-        .agg(F.expr(f"sort_array(collect_set({block})) AS blocks"))
+        .agg(F.expr("sort_array(collect_set(struct(pos, text, lines))) AS blocks"))
     )

@@ -31,7 +31,9 @@ def _momentum(bars_back: int) -> str:
 
 
 def _with_volume_levels(bars: DataFrame) -> DataFrame:
-    return bars.selectExpr("*", f"avg(volume) {trailing(LEVEL_BARS)} AS level", f"avg(volume) {trailing(5)} AS recent_level")
+    return bars.selectExpr(
+        "*", f"avg(volume) {trailing(LEVEL_BARS)} AS level", f"avg(volume) {trailing(5)} AS recent_level"
+    )
 
 
 def cross_cases(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
@@ -95,7 +97,9 @@ def fit_outcomes(cases: DataFrame, cutoff: date) -> LogisticRegressionModel:
     settled = cases.where(F.col("outcome").isNotNull() & (F.col("known_on") < cutoff)).select("features", "outcome")
     (width,) = cases.select(F.size("features")).first() or (1,)
     prior = cases.sparkSession.sql(f"SELECT array_repeat(0d, {width}), explode(array(false, true))")
-    examples = settled.union(prior).select(array_to_vector(F.col("features")).alias("features"), F.expr("double(outcome) AS label"))
+    examples = settled.union(prior).select(
+        array_to_vector(F.col("features")).alias("features"), F.expr("double(outcome) AS label")
+    )
     return LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-4).fit(examples)
 
 

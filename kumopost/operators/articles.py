@@ -34,6 +34,11 @@ def _first(selectors: Iterable[str]) -> str:
     return f"get(filter(elements, e -> arrays_overlap(e.selectors, {literal_array(selectors)})), 0)"
 
 
+def first_text(selectors: Iterable[str]) -> str:
+    """The text of the first of a page's `elements` that matches a selector; empty if none does."""
+    return f"nvl({text_of(_first(selectors) + '.lines')}, '')"
+
+
 def read_articles(pages: DataFrame, rules: QuizRules = QUIZ_RULES, with_html: bool = False) -> DataFrame:
     """Replace `html` with `title`, `body_text`, `body_html`, their fallback flags and the body's bold `blocks`.
 
@@ -44,23 +49,24 @@ def read_articles(pages: DataFrame, rules: QuizRules = QUIZ_RULES, with_html: bo
     selectors = ["title", "body", *rules.title_selectors, *rules.body_selectors, *rules.bold_selectors]
     bold = f"""filter(elements, e -> e.pos > body.pos AND e.pos < body.end
                                      AND arrays_overlap(e.selectors, {literal_array(rules.bold_selectors)}))"""
+    block = f"struct({text_of('e.lines')} AS text, e.lines AS lines, e.html AS inner_html)"
     return (
         with_elements(pages, selectors, with_html)
         .selectExpr(
             "*",
-            f"nvl({text_of(_first(rules.title_selectors) + '.lines')}, '') AS heading",
+            f"{first_text(rules.title_selectors)} AS heading",
             f"{_first(rules.body_selectors)} AS container",
         )
         .selectExpr("*", "heading = '' AS title_fallback", "nvl(container.empty, true) AS body_fallback")
         .selectExpr("*", f"IF(body_fallback, {_first(['body'])}, container) AS body")
         .selectExpr(
             *page,
-            f"IF(title_fallback, nvl({text_of(_first(['title']) + '.lines')}, ''), heading) AS title",
+            f"IF(title_fallback, {first_text(['title'])}, heading) AS title",
             "title_fallback",
             "body_fallback",
             f"{text_of('body.lines')} AS body_text",
             "body.html AS body_html",
-            f"transform({bold}, e -> struct({text_of('e.lines')} AS text, e.lines AS lines, e.html AS inner_html)) AS blocks",
+            f"transform({bold}, e -> {block}) AS blocks",
         )
     )
 
@@ -100,8 +106,10 @@ def with_pairs(articles: DataFrame) -> DataFrame:
     pair = "IF(s.kind = 'title' AND next.kind = 'answer', struct(s.text AS title, next.answer AS answer), NULL)"
     return (
         articles.selectExpr("*", "filter(segments, s -> s.kind = 'title' OR s.answer != '') AS usable")
-        .selectExpr("*", f"array_compact(zip_with(usable, slice(usable, 2, size(usable)), (s, next) -> {pair})) AS pairs")
-        .selectExpr("* EXCEPT (usable)", "size(array_remove(usable.kind, 'title')) - size(pairs) AS n_lost_answers")
+        .selectExpr("*", "slice(usable, 2, size(usable)) AS following")
+        .selectExpr("*", f"array_compact(zip_with(usable, following, (s, next) -> {pair})) AS pairs")
+        .selectExpr("*", "size(array_remove(usable.kind, 'title')) - size(pairs) AS n_lost_answers")
+        .drop("usable", "following")
     )
 
 

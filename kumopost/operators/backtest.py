@@ -52,7 +52,8 @@ def funnel(bars: DataFrame, listings: DataFrame, days: Sequence[date], rules: Sc
     members = listings.select("market", "code").distinct()
     tests = list(tests_of(rules).values())
     counts = (f"count_if({' AND '.join(tests[: step + 1])}) AS {name}" for step, name in enumerate(_FUNNEL_COUNTS))
-    survivors = measure_days(bars, rules, days).join(members, "code").groupBy("as_of", "market").agg(*map(F.expr, counts))
+    measures = measure_days(bars, rules, days).join(members, "code")
+    survivors = measures.groupBy("as_of", "market").agg(*map(F.expr, counts))
     return (
         members.groupBy("market")
         .agg(F.count("*").alias("n_listed"))
@@ -100,7 +101,12 @@ def forward_returns(
         )
     )
     key = ["as_of", "horizon"]
-    totals = ("count(*) AS n_matches", "count(ratio) AS n_measured", "count_if(gained) AS n_gains", "avg(ratio) AS mean_ratio")
+    totals = (
+        "count(*) AS n_matches",
+        "count(ratio) AS n_measured",
+        "count_if(gained) AS n_gains",
+        "avg(ratio) AS mean_ratio",
+    )
     medians = exact_median(ratios, key, "ratio").withColumnRenamed("median", "median_ratio")
     return ratios.groupBy(*key).agg(*map(F.expr, totals)).join(medians, key, "left")
 

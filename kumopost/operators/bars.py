@@ -40,7 +40,8 @@ def versions_seen_by(feed: DataFrame, runs: DataFrame) -> DataFrame:
     Of the polls of one bar between two runs on one day only the last can ever be seen, so the others
     are reduced away before the shuffle.
     """
-    run_times = runs.groupBy(F.expr(day_of("run_ts")).alias("fetch_day")).agg(F.collect_set("run_ts").alias("run_times"))
+    run_days = runs.selectExpr(f"{day_of('run_ts')} AS fetch_day", "run_ts")
+    run_times = run_days.groupBy("fetch_day").agg(F.collect_set("run_ts").alias("run_times"))
     slots = (
         lookup(feed.withColumn("fetch_day", F.expr(day_of("fetched_at"))), run_times, "fetch_day", "left")
         .withColumn("next_run", F.expr("array_min(filter(run_times, run_ts -> run_ts >= fetched_at))"))

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -31,11 +31,16 @@ def scaled_charts(bars: DataFrame, length: int = CHART_BARS) -> DataFrame:
 
     A code with fewer bars, a missing close or a flat price has none.
     """
-    shape = ("sort_array(collect_list(struct(trade_date, close))).close AS closes", "avg(close) AS mean", "stddev_pop(close) AS deviation")
+    shape = (
+        "sort_array(collect_list(struct(trade_date, close))).close AS closes",
+        "avg(close) AS mean",
+        "stddev_pop(close) AS deviation",
+        f"count(close) = {length} AND min(close) < max(close) AS usable",
+    )
     return (
         tail_bars(bars, length)
         .groupBy("code")
-        .agg(*map(F.expr, shape), F.expr(f"count(close) = {length} AND min(close) < max(close) AS usable"))
+        .agg(*map(F.expr, shape))
         .where("usable")
         .selectExpr("code", "transform(closes, close -> (close - mean) / deviation) AS chart")
     )
@@ -105,13 +110,15 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, count: int, tile_ch
     """Each query's best candidates in the cells that it is listed under. A crowded cell is cut into tiles."""
     sizes = queries.selectExpr("cell", "true AS is_query").union(candidates.selectExpr("cell", "false"))
     shards = F.broadcast(
-        sizes.groupBy("cell").agg(
+        sizes.groupBy("cell")
+        .agg(
             F.expr(f"ceil(count_if(is_query) / {tile_charts}) AS n_rows"),
             F.expr(f"ceil(count_if(NOT is_query) / {tile_charts}) AS n_columns"),
-        ).where("n_rows > 0 AND n_columns > 0")
+        )
+        .where("n_rows > 0 AND n_columns > 0")
     )
 
-    def tiled(side: DataFrame, own: str, other: str):
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         placed = side.join(shards, "cell").selectExpr(
             "cell AS tile_cell",
             f"pmod(xxhash64(code), n_{own}s) AS tile_{own}",

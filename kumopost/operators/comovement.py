@@ -26,9 +26,9 @@ def return_series(bars: DataFrame) -> DataFrame:
 
     A return exists only between two positive closes, so the lists may be empty.
     """
-    previous = f"lag(close) {BY_DATE}"
     return (
-        bars.selectExpr("code", "unix_date(trade_date) AS day", f"IF(close > 0 AND {previous} > 0, close / {previous} - 1, NULL) AS value")
+        bars.selectExpr("code", "unix_date(trade_date) AS day", "close", f"lag(close) {BY_DATE} AS previous")
+        .selectExpr("*", "IF(close > 0 AND previous > 0, close / previous - 1, NULL) AS value")
         .groupBy("code")
         .agg(F.expr("collect_list(IF(value IS NULL, NULL, struct(day, value))) AS returns"))
         .selectExpr("code", "returns.day AS days", "returns.value AS values")
@@ -57,8 +57,9 @@ def correlation_groups(
         return pa.table({"node": tile["code"].take(linked), "other": tile["code"].take(roots[linked])})
 
     edges = (
-        comparable.selectExpr("*", f"pmod(xxhash64(code), {n_blocks}) AS block", f"explode(sequence(0, {n_blocks - 1})) AS partner")
-        .selectExpr("* EXCEPT (partner)", "least(block, partner) AS first_block", "greatest(block, partner) AS second_block")
+        comparable.selectExpr("*", f"pmod(xxhash64(code), {n_blocks}) AS block")
+        .selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS partner")
+        .selectExpr("*", "least(block, partner) AS first_block", "greatest(block, partner) AS second_block")
         .groupBy("first_block", "second_block")
         .applyInArrow(spanning_forest, "node string, other string")
     )

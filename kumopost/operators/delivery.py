@@ -29,7 +29,8 @@ def offer_outcomes(outbox_log: DataFrame, receipts: DataFrame) -> DataFrame:
     return (
         outbox_log.dropDuplicates(OFFER_KEY)
         .join(attempts, OFFER_KEY, "left")
-        .selectExpr(*outbox_log.columns, f"{DELIVERED_AT} AS delivered_at", "nvl(n_attempts, 0) AS n_attempts", "last_attempt")
+        .selectExpr(*outbox_log.columns, f"{DELIVERED_AT} AS delivered_at", "n_attempts", "last_attempt")
+        .fillna({"n_attempts": 0})
     )
 
 
@@ -55,6 +56,20 @@ def ledger_writes(offers: DataFrame) -> DataFrame:
     return last.selectExpr("url", "date_label", "delivered_at AS processed_at")
 
 
+def closing_times(settled: DataFrame, recorded: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per `url`, the time `closed_at` from which it must not be offered again.
+
+    That is its first delivery, by the offers or by a `recorded` ledger that outlives their receipts.
+    The urls of a `settled` ledger, and recorded ones without a time, have always been closed.
+    """
+    times = (
+        settled.selectExpr("url", "NULL AS time")
+        .union(recorded.select("url", "processed_at"))
+        .union(delivered(offers).select("url", "delivered_at"))
+    )
+    return times.groupBy("url").agg(F.expr("min(nvl(time, TIMESTAMP '0001-01-01T00:00:00Z')) AS closed_at"))
+
+
 def undelivered(offers: DataFrame, ledger: DataFrame) -> DataFrame:
     """The offered articles that are neither delivered nor in the ledger, with their retry history."""
     history = (

@@ -28,7 +28,6 @@ QUIZ_PAIR = "**{ordinal}. {title}**\n└ {answer}\n\n"
 QUIZ_NO_PAIRS = "❌ 정답을 찾을 수 없습니다.\n"
 
 _LINE_ORDER = ("code", "name")
-_CODE_RANGE = "left(code, 4)"
 
 
 def _match_lines(matches: DataFrame) -> DataFrame:
@@ -46,14 +45,14 @@ def _with_screen_message(runs: DataFrame, lists: DataFrame) -> DataFrame:
 
 def screen_digests(runs: DataFrame, matches: DataFrame) -> DataFrame:
     """Add `n_matches` and `content` to each run, from the matches of its `as_of` sorted by code and name."""
-    lists = joined_in_order(_match_lines(matches), "as_of", F.expr(_CODE_RANGE), _LINE_ORDER, "\n")
+    lists = joined_in_order(_match_lines(matches), "as_of", F.expr("left(code, 4)"), _LINE_ORDER, "\n")
     return _with_screen_message(runs, lists).select(*runs.columns, "n_matches", "content")
 
 
 def paged_screen_digests(runs: DataFrame, matches: DataFrame, lines_per_page: int) -> DataFrame:
     """Like `screen_digests`, but with one message per `page` of the list, so that none grows with the market."""
     lists = (
-        numbered_in_order(_match_lines(matches), "as_of", F.expr(_CODE_RANGE), _LINE_ORDER)
+        numbered_in_order(_match_lines(matches), "as_of", _LINE_ORDER)
         .groupBy("as_of", "n_rows", F.expr(f"row_no DIV {lines_per_page} + 1 AS page"))
         .agg(F.array_join(F.expr("sort_array(collect_list(struct(row_no, text))).text"), "\n").alias("text"))
     )

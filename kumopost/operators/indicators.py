@@ -87,7 +87,9 @@ def with_indicators(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataF
 
 def cloud_spells(clouds: DataFrame) -> DataFrame:
     """Each symbol's unbroken runs of bearish, bullish or flat cloud, with the bars spent below it."""
-    regime = f"CASE WHEN {BEARISH} THEN 'bearish' WHEN cloud1 > cloud2 THEN 'bullish' WHEN cloud1 = cloud2 THEN 'flat' END"
+    regime = f"""CASE WHEN {BEARISH} THEN 'bearish'
+                      WHEN cloud1 > cloud2 THEN 'bullish'
+                      WHEN cloud1 = cloud2 THEN 'flat' END"""
     return (
         clouds.selectExpr("*", f"{regime} AS regime")
         .selectExpr("*", f"regime <=> lag(regime) {BY_DATE} AS continues")

@@ -29,7 +29,8 @@ def anchors(pages: DataFrame) -> DataFrame:
     """One row per anchor, with `pos`, trimmed `text` and `href` in place of the page's `html`."""
     page = [name for name in pages.columns if name != "html"]
     text = trimmed("array_join(item.lines, '')")
-    return exploded(with_elements(pages, ["a"]), "elements", *page).selectExpr(*page, "pos", f"{text} AS text", "item.href")
+    elements = exploded(with_elements(pages, ["a"]), "elements", *page)
+    return elements.selectExpr(*page, "pos", f"{text} AS text", "item.href")
 
 
 def quiz_anchors(page_anchors: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
@@ -52,7 +53,8 @@ def dated_quiz_anchors(page_anchors: DataFrame, rules: QuizRules = QUIZ_RULES) -
 
 def search_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """The `html` of each `index_url` that the requests use and that has a page."""
-    return pages.selectExpr("url AS index_url", "html").join(requests.select("index_url").distinct(), "index_url", "left_semi")
+    used = requests.select("index_url").distinct()
+    return pages.selectExpr("url AS index_url", "html").join(used, "index_url", "left_semi")
 
 
 def first_links_on(requests: DataFrame, index_pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
@@ -78,9 +80,12 @@ def first_links(requests: DataFrame, pages: DataFrame, rules: QuizRules = QUIZ_R
 
 def link_targets(page_anchors: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each link's absolute `target`, and whether its latest fetch was `ok`, `failed` or never made."""
-    links = page_anchors.where("href != ''").selectExpr("url", "pos", f"{absolute_url(site_of('url'), 'href')} AS target")
+    target = absolute_url(site_of("url"), "href")
+    links = page_anchors.where("href != ''").selectExpr("url", "pos", f"{target} AS target")
     states = latest_fetches(snapshots).selectExpr("url AS target", f"IF({SUCCEEDED}, 'ok', 'failed') AS target_state")
-    return lookup(links, states, "target", "left").selectExpr(*links.columns, "nvl(target_state, 'unfetched') AS target_state")
+    return lookup(links, states, "target", "left").selectExpr(
+        *links.columns, "nvl(target_state, 'unfetched') AS target_state"
+    )
 
 
 def page_targets(pages: DataFrame) -> DataFrame:
@@ -98,7 +103,8 @@ def missing_articles(links: DataFrame, snapshots: DataFrame, ledger: DataFrame)
         .join(ledger, "url", "left_anti")
         .join(fetches, "url", "left")
         .where(f"NOT {SUCCEEDED}")
-        .selectExpr("url", "n_requests", "first_requested_at", "nvl(n_fetches, 0) AS n_fetches", "status AS last_status")
+        .selectExpr("url", "n_requests", "first_requested_at", "n_fetches", "status AS last_status")
+        .fillna({"n_fetches": 0})
     )
 
 
@@ -107,7 +113,9 @@ def daily_quiz_link_counts(snapshots: DataFrame, rules: QuizRules = QUIZ_RULES)
 
     Polls that found the same html are parsed once. The running total merges one sketch per calendar day.
     """
-    pages = successful(snapshots).selectExpr(f"{site_of('url')} AS site", f"{day_of('fetched_at')} AS fetch_day", "html")
+    pages = successful(snapshots).selectExpr(
+        f"{site_of('url')} AS site", f"{day_of('fetched_at')} AS fetch_day", "html"
+    )
     return (
         quiz_anchors(anchors(pages.distinct()), rules)
         .groupBy("fetch_day")

@@ -38,10 +38,13 @@ def current_pages(snapshots: DataFrame, *extra: Column) -> DataFrame:
     return successful(latest_fetches(snapshots, *extra))
 
 
+def _distinct_pages(snapshots: DataFrame) -> DataFrame:
+    return successful(snapshots).select(*FETCH_KEY, "html").dropDuplicates(FETCH_KEY)
+
+
 def pages_at(snapshots: DataFrame, fetches: DataFrame) -> DataFrame:
     """The pages of the given `url` and `fetched_at` pairs, once each, where that fetch succeeded."""
-    pages = successful(snapshots).groupBy(*FETCH_KEY).agg(F.first("html").alias("html"))
-    return pages.join(fetches.select(*FETCH_KEY).distinct(), FETCH_KEY, "left_semi")
+    return _distinct_pages(snapshots).join(fetches.select(*FETCH_KEY).distinct(), FETCH_KEY, "left_semi")
 
 
 def with_elements(pages: DataFrame, selectors: Iterable[str], with_html: bool = False) -> DataFrame:
@@ -79,10 +82,9 @@ def page_history(snapshots: DataFrame) -> DataFrame:
 
     Only digests go through the ordered steps; the html is joined back once per version.
     """
-    digests = successful(snapshots).selectExpr(*FETCH_KEY, "unhex(sha2(html, 256)) AS digest").distinct()
+    digests = successful(snapshots).selectExpr(*FETCH_KEY, "unhex(sha2(html, 256)) AS digest")
     versions = spells(digests, "url", "fetched_at", "digest").withColumnRenamed("first_at", "fetched_at")
-    bodies = successful(snapshots).groupBy(*FETCH_KEY).agg(F.first("html").alias("html"))
-    return bodies.join(versions.hint("merge"), FETCH_KEY).selectExpr(
+    return _distinct_pages(snapshots).join(versions.hint("merge"), FETCH_KEY).selectExpr(
         "url",
         "int(spell_no) AS version_no",
         "fetched_at AS valid_from",
@@ -95,7 +97,7 @@ def page_history(snapshots: DataFrame) -> DataFrame:
 
 def outages(snapshots: DataFrame, requests: DataFrame) -> DataFrame:
     """Each url's runs of failed fetches, and how many requests for it as a search page fell into them."""
-    fetches = snapshots.selectExpr(*FETCH_KEY, f"{SUCCEEDED} AS succeeded").distinct()
+    fetches = snapshots.selectExpr(*FETCH_KEY, f"{SUCCEEDED} AS succeeded")
     failed = materialized(
         spells(fetches, "url", "fetched_at", "succeeded")
         .where("NOT succeeded")
@@ -103,11 +105,11 @@ def outages(snapshots: DataFrame, requests: DataFrame) -> DataFrame:
     )
     # A request fell into an outage if the latest change before it is that outage's start.
     changes = failed.selectExpr("url", "explode(array_compact(array(started_at, recovered_at))) AS changed_at")
-    asked = requests.selectExpr("index_url AS url", "requested_at")
+    asked = requests.groupBy(F.col("index_url").alias("url"), "requested_at").count()
     counts = (
         with_latest_event_time(asked, "url", "requested_at", changes, "changed_at")
         .groupBy("url", F.col("changed_at").alias("started_at"))
-        .agg(F.count("*").alias("n_requests"))
+        .agg(F.sum("count").alias("n_requests"))
     )
     return failed.join(counts, ["url", "started_at"], "left").fillna({"n_requests": 0})
 

@@ -71,18 +71,19 @@ def with_outcomes(requests: DataFrame, pages: DataFrame, ledger: DataFrame, rule
 def replay_requests(requests: DataFrame, snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Each request's article as the pages stood at `requested_at`, and whether that run would have sent it."""
 
-    def with_fetch(rows: DataFrame) -> DataFrame:
-        return materialized(with_latest_event_time(rows, "url", "requested_at", snapshots, "fetched_at"))
+    def with_page_time(rows: DataFrame) -> DataFrame:
+        """The rows whose `url` had a page when they were requested, with its `fetched_at`."""
+        fetched = with_latest_event_time(rows, "url", "requested_at", snapshots, "fetched_at")
+        return materialized(lookup(fetched, successful(snapshots).select(*FETCH_KEY).distinct(), FETCH_KEY))
 
     as_index = {"url": "index_url", "fetched_at": "index_fetched_at"}
-    searches = with_fetch(requests.withColumnRenamed("index_url", "url"))
+    searches = with_page_time(requests.withColumnRenamed("index_url", "url"))
     index_pages = pages_at(snapshots, searches).withColumnsRenamed(as_index)
     links = first_links_on(searches.withColumnsRenamed(as_index), index_pages, rules)
-    visits = with_fetch(links.select("request_id", "requested_at", "index_fetched_at", "url"))
-    articles = with_answer_list(read_quizzes(pages_at(snapshots, visits), rules)).select(*FETCH_KEY, "n_pairs")
-    found = materialized(lookup(visits, articles, FETCH_KEY))
-    senders = found.groupBy("url").agg(F.expr("min(struct(requested_at, request_id)).request_id AS sender_id"))
-    return lookup(found, senders, "url").selectExpr(
+    visits = with_page_time(materialized(links.select("request_id", "requested_at", "index_fetched_at", "url")))
+    articles = with_answer_list(read_quizzes(pages_at(snapshots, visits), rules))
+    senders = visits.groupBy("url").agg(F.expr("min(struct(requested_at, request_id)).request_id AS sender_id"))
+    return lookup(lookup(visits, articles, FETCH_KEY), senders, "url").selectExpr(
         "request_id",
         "url",
         "index_fetched_at",
@@ -97,7 +98,10 @@ def changes_after_send(ledger: DataFrame, snapshots: DataFrame, rules: QuizRules
     compared = (
         lookup(successful(snapshots).select(*FETCH_KEY), ledger, "url")
         .groupBy("url")
-        .agg(F.expr("max(IF(fetched_at <= processed_at, fetched_at, NULL)) AS sent_at"), F.max("fetched_at").alias("final_at"))
+        .agg(
+            F.expr("max(IF(fetched_at <= processed_at, fetched_at, NULL)) AS sent_at"),
+            F.max("fetched_at").alias("final_at"),
+        )
         .where("sent_at < final_at")
         .selectExpr("url", "explode(array(sent_at, final_at)) AS fetched_at")
     )
@@ -105,7 +109,8 @@ def changes_after_send(ledger: DataFrame, snapshots: DataFrame, rules: QuizRules
         read_quizzes(pages_at(snapshots, compared), rules)
         .groupBy("url")
         .agg(F.min_by("pairs", "fetched_at").alias("sent"), F.max_by("pairs", "fetched_at").alias("final"))
-        .selectExpr("url", "stack(2, 'added', array_except(final, sent), 'removed', array_except(sent, final)) AS (change, pairs)")
+        .selectExpr("url", "array_except(final, sent) AS added", "array_except(sent, final) AS removed")
+        .unpivot("url", ["added", "removed"], "change", "pairs")
         .selectExpr("url", "inline(pairs)", "change")
     )
 

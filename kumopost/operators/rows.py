@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kumopost.operators.joins import lookup
+from kumopost.sources.workspace import materialized
 
 _MEDIAN_BINS_PER_DOUBLING = 4096
 
@@ -50,24 +51,29 @@ def joined_in_order(rows: DataFrame, key: str, chunk: Column, order: Sequence[st
     return chunks.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), joined("chunk"))
 
 
-def numbered_in_order(rows: DataFrame, key: str, chunk: Column, order: Sequence[str]) -> DataFrame:
-    """Add `row_no`, counting each key's rows from 0 in `order`, and `n_rows` of the key. Reads the rows twice.
+def numbered_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add `row_no`, counting each key's rows from 0 in `order`, and `n_rows` of the key.
 
-    `chunk` is a coarser form of the same order. Chunks are numbered in parallel and then shifted.
+    A global sort spreads a large key over many tasks, even if its rows are copies. Each task numbers
+    its own rows, and only their counts are added up by key.
     """
-    chunked = rows.withColumn("chunk", chunk)
+    distinct = materialized(rows.withColumn("copy", F.monotonically_increasing_id()))
+    placed = materialized(
+        distinct.orderBy(key, *order, "copy").selectExpr(
+            *rows.columns, "spark_partition_id() AS task", "monotonically_increasing_id() AS place"
+        )
+    )
     offsets = (
-        chunked.groupBy(key, "chunk")
-        .count()
+        placed.groupBy(key, "task")
+        .agg(F.count("*").alias("n"), F.min("place").alias("first_place"))
         .selectExpr(
             key,
-            "chunk",
-            f"sum(count) OVER (PARTITION BY {key} ORDER BY chunk) - count AS offset",
-            f"sum(count) OVER (PARTITION BY {key}) AS n_rows",
+            "task",
+            f"sum(n) OVER (PARTITION BY {key} ORDER BY task) - n - first_place AS offset",
+            f"sum(n) OVER (PARTITION BY {key}) AS n_rows",
         )
     )
-    in_chunk = f"row_number() OVER (PARTITION BY {key}, chunk ORDER BY {', '.join(order)}) - 1"
-    return chunked.join(offsets, [key, "chunk"]).selectExpr(*rows.columns, f"offset + {in_chunk} AS row_no", "n_rows")
+    return lookup(placed, offsets, [key, "task"]).selectExpr(*rows.columns, "place + offset AS row_no", "n_rows")
 
 
 def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
@@ -80,7 +86,7 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
         rows.where(F.col(value).isNotNull())
         .groupBy(*key, value)
         .agg(F.count("*").alias("n"))
-        .withColumn("bin", F.expr(f"floor(log2(greatest(least({value}, 1e300), 1e-300)) * {_MEDIAN_BINS_PER_DOUBLING})"))
+        .withColumn("bin", F.expr(f"floor(nvl(log2(least({value}, 1e300)), -2000) * {_MEDIAN_BINS_PER_DOUBLING})"))
     )
     group = Window.partitionBy(*key)
     total = F.sum("n").over(group)

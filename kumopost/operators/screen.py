@@ -61,7 +61,7 @@ def matching_symbols(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> Data
 
 def screen_matches(bars: DataFrame, listings: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
     """Name, code and last close of every listing whose symbol matches."""
-    return under_listings(matching_symbols(bars, rules).select("code", "close"), listings).select("name", "code", "close")
+    return under_listings(matching_symbols(bars, rules), listings).select("name", "code", "close")
 
 
 def bars_passing(bars: DataFrame, rules: ScreenRules, *names: str) -> DataFrame:

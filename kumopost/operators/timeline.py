@@ -1,29 +1,42 @@
 """Order-dependent operators over event logs in which one key may hold much of the log.
 
-A window over the whole key would put such a key in one task. These work on one key and hour at a
-time, and link the hours through a summary that has only one row for each.
+A window over the whole key would put such a key in one task. These cut time into slices that each
+hold an equal share of the log, however bursty it is. They work on one key and slice at a time, and
+link the slices through a summary that has a single row for each.
 """
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.operators.joins import lookup
+from kumopost.session import shuffle_tasks
 
-_SLICE_SECONDS = 3600
+_SLICES_PER_TASK = 32
+# Bounds the quantile sketch and the list of slice borders that is sent with every task.
+_MAX_SLICES = 16_384
 
 
-def _slice_of(time: str) -> str:
-    return f"floor(unix_seconds({time}) / {_SLICE_SECONDS}) AS slice"
+def with_time_slices(rows: DataFrame, time: str) -> DataFrame:
+    """Add `slice`, which rises with time. Finding the borders takes one extra pass over the time column."""
+    n_slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), _MAX_SLICES)
+    timed = rows.selectExpr("*", f"double(unix_micros({time})) AS micros")
+    borders = timed.approxQuantile("micros", [n / n_slices for n in range(1, n_slices)], 0.5 / n_slices)
+    splits = sorted({-math.inf, 0.0, *borders, math.inf})
+    return Bucketizer(splits=splits, inputCol="micros", outputCol="slice").transform(timed).drop("micros")
 
 
 def spells(events: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Each key's longest runs of consecutive events with one non-null `value`. Key and time must be unique.
+    """Each key's longest runs of consecutive events with one non-null `value`. Copies of an event count once.
 
     Gives `spell_no` from 1, `value`, `first_at`, `last_at`, `n_events`, and `next_at` of the next spell.
     """
     in_slice = f"OVER (PARTITION BY {key}, slice ORDER BY {time})"
     pieces = (
-        events.selectExpr(key, time, value, _slice_of(time))
+        with_time_slices(events.select(key, time, value), time)
+        .distinct()
         .selectExpr("*", f"{value} <=> lag({value}) {in_slice} AS same", f"lead({time}) {in_slice} AS next_at")
         .selectExpr("*", f"count_if(NOT same) {in_slice} AS piece_no")
         .groupBy(key, "slice", "piece_no", value)
@@ -60,18 +73,16 @@ def spells(events: DataFrame, key: str, time: str, value: str) -> DataFrame:
     )
 
 
-def with_latest_event_time(
-    rows: DataFrame, key: str, time: str, events: DataFrame, event_time: str
-) -> DataFrame:
+def with_latest_event_time(rows: DataFrame, key: str, time: str, events: DataFrame, event_time: str) -> DataFrame:
     """An as-of join: add `event_time`, that of the key's latest event at or before `time`.
 
     Rows that precede all their key's events are dropped. Only key and times pass through the sort;
-    the caller joins whatever else it needs on the exact time.
+    the caller joins whatever else it needs on the exact time. Both inputs are read more than once.
     """
+    asks = rows.selectExpr(key, f"{time} AS at", "true AS asked", "false AS happened")
     marks = (
-        rows.selectExpr(key, f"{time} AS at", "true AS asked", "false AS happened")
-        .union(events.selectExpr(key, event_time, "false", "true"))
-        .groupBy(key, F.expr(_slice_of("at")), "at")
+        with_time_slices(asks.union(events.selectExpr(key, event_time, "false", "true")), "at")
+        .groupBy(key, "slice", "at")
         .agg(F.expr("bool_or(asked) AS asked"), F.expr("max(IF(happened, at, NULL)) AS event_at"))
     )
     earlier = f"OVER (PARTITION BY {key} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -60,7 +60,7 @@ def screen_digest_pages(
 ) -> DataFrame:
     """Every run's alert cut into numbered messages of a bounded number of matches, as webhooks limit their length."""
     runs = read_table(spark, data_dir, "screen_runs")
-    matches = materialized(_named_matches(spark, data_dir, _days_of(runs), rules))
+    matches = _named_matches(spark, data_dir, _days_of(runs), rules)
     return paged_screen_digests(runs, matches, lines_per_page).drop("run_ts")
 
 

@@ -43,7 +43,7 @@ FROM past FULL JOIN present USING (screen_run_id, code)
 SCREEN_FUNNEL = f"""
 WITH steps AS (
     SELECT as_of, code,
-           list_position([enough_history, quiet, spiked, recent_cross, bearish, below_cloud, false], false) - 1 AS passed
+           [enough_history, quiet, spiked, recent_cross, bearish, below_cloud, false].list_position(false) - 1 AS passed
     FROM ({verdicts_on(_RUN_DAYS)})
 )
 SELECT as_of, market, count(*) AS n_listed, count(*) FILTER (passed >= 1) AS n_history,

@@ -14,7 +14,12 @@ from kumopost.sources.tables import read_universe
 
 
 def similar_charts(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, count: int = 5, rules: ScreenRules = SCREEN_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    count: int = 5,
+    rules: ScreenRules = SCREEN_RULES,
 ) -> DataFrame:
     """For each match, the stocks whose recent chart looks most alike: candidates that the strict tests missed."""
     bars = bars_lookback_scan(spark, data_dir, as_of=as_of, rules=rules)
@@ -36,7 +41,12 @@ def comoving_match_groups(
 
 
 def symbol_clusters(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, n_clusters: int = 8, rules: ScreenRules = SCREEN_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    n_clusters: int = 8,
+    rules: ScreenRules = SCREEN_RULES,
 ) -> DataFrame:
     """Sort all symbols into typical chart shapes, to see which patterns there are besides the one screened for."""
     return chart_clusters(scaled_charts(bars_lookback_scan(spark, data_dir, as_of=as_of, rules=rules)), n_clusters)

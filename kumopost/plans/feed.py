@@ -38,7 +38,8 @@ def market_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_bars(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Compact the feed's polls, corrections and repeats into the stored `bars` table, one bar per code and day."""
-    compacted = bars.current_bars(read_table(spark, data_dir, "bars"), F.count_distinct("fetched_at").alias("n_versions"))
+    feed = read_table(spark, data_dir, "bars")
+    compacted = bars.current_bars(feed, F.count_distinct("fetched_at").alias("n_versions"))
     return output_table(spark, output_folder(spark, out_dir), "bars").replace_all(compacted)
 
 
@@ -47,7 +48,9 @@ def symbol_quarantine(spark: SparkSession, data_dir: str, *, files: str | None =
     return rejected_symbols(checked_files(read_downloads(spark, data_dir, files)))
 
 
-def bar_file_ingest(spark: SparkSession, data_dir: str, *, files: str | None = None, out_dir: str | None = None) -> DataFrame:
+def bar_file_ingest(
+    spark: SparkSession, data_dir: str, *, files: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Load the latest downloads into `downloaded_bars`, and note the unreadable ones in `quarantine`.
 
     Returns all downloaded bars. Loading the same files again adds nothing to either table.
@@ -58,7 +61,9 @@ def bar_file_ingest(spark: SparkSession, data_dir: str, *, files: str | None = N
         return output_table(spark, folder, "downloaded_bars").merge(accepted_bars(checked), bars.latest_of_both)
 
 
-def bars_upsert(spark: SparkSession, data_dir: str, *, files: str | None = None, out_dir: str | None = None) -> DataFrame:
+def bars_upsert(
+    spark: SparkSession, data_dir: str, *, files: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Merge the latest downloads into the stored `bars` table, which starts from the feed if it is new.
 
     Returns what the table then holds, and whether each bar was `inserted`, `updated` or `kept`.

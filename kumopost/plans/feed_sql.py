@@ -34,7 +34,8 @@ JOIN (SELECT code, trade_date, count(DISTINCT fetched_at) AS n_versions FROM bar
 _DOWNLOADS = r"""
 WITH files AS (
     SELECT code, file_id, fetched_at,
-           [line FOR line IN regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') IF line != ''] AS lines,
+           regexp_replace(body, '^\x{FEFF}', '') AS text,
+           [line FOR line IN regexp_split_to_array(text, '\r?\n') IF line != ''] AS lines,
            string_split(lines[1], ',') AS header
     FROM bar_files
     QUALIFY row_number() OVER (PARTITION BY code ORDER BY fetched_at DESC, file_id DESC) = 1

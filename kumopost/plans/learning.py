@@ -72,7 +72,7 @@ def segment_classifier(
 
 
 def learned_site_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's title, body and answer selectors, learned from its own pages so that a redesign needs no code change."""
+    """Each site's title, body and answer selectors, learned from its pages so that a redesign needs no new code."""
     return _learn_selectors(spark, data_dir)[1]
 
 

@@ -23,13 +23,17 @@ def ledger_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
     return _merge(spark, data_dir, out_dir, delivery.ledger_writes(offered_articles(spark, data_dir)))
 
 
-def ledger_import(spark: SparkSession, data_dir: str, *, files: str | None = None, out_dir: str | None = None) -> DataFrame:
+def ledger_import(
+    spark: SparkSession, data_dir: str, *, files: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """The entries of the senders' JSON files, stored as `ledger_entries`. An unreadable file counts as empty."""
     entries = ledger_entries(read_sender_files(spark, data_dir, files))
     return output_table(spark, output_folder(spark, out_dir), "ledger_entries").replace_all(entries)
 
 
-def ledger_consolidate(spark: SparkSession, data_dir: str, *, files: str | None = None, out_dir: str | None = None) -> DataFrame:
+def ledger_consolidate(
+    spark: SparkSession, data_dir: str, *, files: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Merge all senders' JSON files into the stored `ledger`, so that nothing any of them sent is sent again.
 
     `file_id` is the file whose entry won, if one did, and `n_files` counts the files that hold the url.
@@ -37,7 +41,11 @@ def ledger_consolidate(spark: SparkSession, data_dir: str, *, files: str | None
     entries = ledger_entries(read_sender_files(spark, data_dir, files))
     latest = latest_per_key(entries, ["url"], ["processed_at", "file_id"], F.count("*").alias("n_files"))
     return _merge(spark, data_dir, out_dir, latest).selectExpr(
-        "url", "date_label", "processed_at", "IF(action = 'kept', NULL, file_id) AS file_id", "nvl(n_files, 0) AS n_files"
+        "url",
+        "date_label",
+        "processed_at",
+        "IF(action = 'kept', NULL, file_id) AS file_id",
+        "nvl(n_files, 0) AS n_files",
     )
 
 

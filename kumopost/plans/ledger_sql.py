@@ -34,7 +34,8 @@ WITH members AS (
     SELECT *, {SITE} AS site,
            '  ' || to_json(url) || E': {{\n    "date": ' || coalesce(to_json(date_label), 'null')
            || E',\n    "timestamp": '
-           || coalesce(strftime(timezone('UTC', processed_at), '"%Y-%m-%dT%H:%M:%S.%gZ"'), 'null') || E'\n  }}' AS member
+           || coalesce(strftime(timezone('UTC', processed_at), '"%Y-%m-%dT%H:%M:%S.%gZ"'), 'null')
+           || E'\n  }}' AS member
     FROM ledger
 )
 SELECT site, count(*) AS n_entries,

@@ -31,7 +31,8 @@ def quiz_digest(
     """
     folder = output_folder(spark, out_dir)
     requests = _requests(spark, data_dir) if requests is None else requests
-    messages = quiz.new_messages(requests, current_pages(spark, data_dir), sent_articles(spark, data_dir, folder), rules)
+    sent = sent_articles(spark, data_dir, folder)
+    messages = quiz.new_messages(requests, current_pages(spark, data_dir), sent, rules)
     digests = materialized(messages.select("url", "request_id", "date_label", "title", "n_pairs", "content"))
     output_table(spark, folder, "quiz_outbox").replace(quiz_messages(digests, run_id), [str(run_id)])
     return digests.selectExpr("*", f"{message_id('quiz', 'url')} AS message_id")
@@ -84,7 +85,8 @@ def unprocessed_anti_join(spark: SparkSession, data_dir: str, *, rules: QuizRule
 
 def request_articles(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """The article that each request's chosen link leads to, sent or not."""
-    return _articles(spark, data_dir, rules).select("request_id", "url", "date_label", "fetched_at", "title", "body_text")
+    articles = _articles(spark, data_dir, rules)
+    return articles.select("request_id", "url", "date_label", "fetched_at", "title", "body_text")
 
 
 def answer_digest(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:

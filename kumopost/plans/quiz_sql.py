@@ -5,8 +5,8 @@ SELECT request_id, coalesce(asked, run_date) AS target_date,
        month(target_date) || '월 ' || day(target_date) || '일' AS date_label,
        coalesce(date_arg, '') != '' AND asked IS NULL AS date_invalid
 FROM (
-    SELECT *, if(regexp_full_match(date_arg, '\d{4}-\d\d-\d\d') AND date_arg >= '0001', try_cast(date_arg AS DATE), NULL)
-              AS asked
+    SELECT *, regexp_full_match(date_arg, '\d{4}-\d\d-\d\d') AND date_arg >= '0001' AS well_formed,
+           if(well_formed, try_cast(date_arg AS DATE), NULL) AS asked
     FROM requests
 )
 """

@@ -37,6 +37,7 @@ def checked_files(bar_files: DataFrame) -> DataFrame:
     headings = {name: heading for name, (heading, _, _) in _COLUMNS.items()}
     named_once = (f"size(header) - size(array_remove(header, '{heading}')) = 1" for heading in headings.values())
     all_lines = r"array_remove(split(regexp_replace(body, r'\A\x{FEFF}|\r(?=\n)', ''), '\n'), '')"
+    readable_dates = rf"regexp_extract_all(array_join(lines, '\n'), {_readable_line()})"
     return (
         latest_per_key(bar_files, ["code"], ["fetched_at", "file_id"])
         .selectExpr("* EXCEPT (body)", f"{all_lines} AS all_lines")
@@ -50,7 +51,7 @@ def checked_files(bar_files: DataFrame) -> DataFrame:
             f"{' AND '.join(named_once)} AS has_columns",
             *(f"int(array_position(header, '{heading}')) - 1 AS {name}_at" for name, heading in headings.items()),
         )
-        .selectExpr("*", rf"IF(has_columns, regexp_extract_all(array_join(lines, '\n'), {_readable_line()}), NULL) AS dates")
+        .selectExpr("*", f"IF(has_columns, {readable_dates}, NULL) AS dates")
         .selectExpr(
             "* EXCEPT (header, has_columns, dates)",
             """CASE WHEN header IS NULL THEN 'empty'
@@ -66,7 +67,8 @@ def accepted_bars(files: DataFrame) -> DataFrame:
 
     Here and below an explode does the filtering, as the optimizer would repeat the checks inside a filter.
     """
-    fields = files.selectExpr("*", "explode(IF(reason IS NULL, lines, NULL)) AS line").selectExpr("*", "split(line, ',') AS fields")
+    lines = files.selectExpr("*", "explode(IF(reason IS NULL, lines, NULL)) AS line")
+    fields = lines.selectExpr("*", "split(line, ',') AS fields")
     values = (f"try_cast(get(fields, {name}_at) AS {kind}) AS {name}" for name, (_, _, kind) in _COLUMNS.items())
     return finite_prices(fields.selectExpr("code", *values, "fetched_at"))
 

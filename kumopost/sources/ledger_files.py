@@ -7,10 +7,12 @@ from kumopost.functions.dates import day_of, format_instant, parse_instant
 from kumopost.functions.text import filled, json_string
 from kumopost.functions.web import site_of
 from kumopost.operators.rows import joined_in_order, latest_per_key
-from kumopost.sources.store import Versions, shuffle_tasks
+from kumopost.session import shuffle_tasks
+from kumopost.sources.store import Versions
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_MARKED_ENTRY = "`~date` string, `~timestamp` string"
 _MEMBER = '  {url}: {{\n    "date": {date},\n    "timestamp": {timestamp}\n  }}'
 
 
@@ -28,7 +30,7 @@ def ledger_entries(files: DataFrame) -> DataFrame:
     members = (
         files.select("file_id", parsed.alias("doc"))
         .selectExpr("file_id", f"posexplode(IF({whole}, get(doc.objects, 0), NULL))")
-        .selectExpr("*", "from_json(IF(startswith(value, '{'), value, NULL), '`~date` string, `~timestamp` string') AS entry")
+        .selectExpr("*", f"from_json(IF(startswith(value, '{{'), value, NULL), '{_MARKED_ENTRY}') AS entry")
         .selectExpr(
             "file_id",
             "substr(key, 2) AS url",
@@ -59,7 +61,8 @@ def write_documents(documents: DataFrame, folder: str) -> None:
     name = "concat(left(regexp_replace(site, '[^0-9A-Za-z.]+', '-'), 80), '-', md5(site))"
     # The text writer ends every row with a separator. Making that the closing brace leaves no final newline.
     files = documents.selectExpr(f"{name} AS site", "left(body, length(body) - 1)")
-    writer = files.repartition(shuffle_tasks(documents.sparkSession), "site").write.partitionBy("site").option("lineSep", "}")
+    spread = files.repartition(shuffle_tasks(documents.sparkSession), "site")
+    writer = spread.write.partitionBy("site").option("lineSep", "}")
     versions = Versions(documents.sparkSession, folder)
     versions.publish({"documents": versions.stage(writer.text)})
 

@@ -13,6 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kumopost.session import shuffle_tasks
 from kumopost.sources.files import Files
 from kumopost.sources.tables import empty_table
 from kumopost.sources.workspace import cached
@@ -20,11 +21,6 @@ from kumopost.sources.workspace import cached
 _PARTITIONS_PER_TASK = 4
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 class Versions:
     """The published states of a folder, each a mapping from names to the subfolders that hold them."""
 

@@ -19,7 +19,9 @@ def stream_delivery_status(
     """
     folder = output_folder(spark, out_dir)
     status = output_table(spark, folder, "delivery_status")
-    offers = stream_table(spark, data_dir, "outbox_log", files_per_batch).selectExpr(*OFFER_KEY, "job", "false AS attempted")
+    offers = stream_table(spark, data_dir, "outbox_log", files_per_batch).selectExpr(
+        *OFFER_KEY, "job", "false AS attempted"
+    )
     receipts = stream_table(spark, data_dir, "receipts", files_per_batch).selectExpr(
         *OFFER_KEY, "true AS attempted", *(f"{time} AS {name}" for name, time in ACCEPTANCE_TIMES.items())
     )
@@ -32,7 +34,8 @@ def stream_delivery_status(
 
 
 def _updated_status(stored: DataFrame, events: DataFrame) -> DataFrame:
-    facts = ["max(job) AS job", "bool_or(attempted) AS attempted", *(f"min({name}) AS {name}" for name in ACCEPTANCE_TIMES)]
+    accepted = (f"min({name}) AS {name}" for name in ACCEPTANCE_TIMES)
+    facts = ["max(job) AS job", "bool_or(attempted) AS attempted", *accepted]
     state = f"CASE WHEN {DELIVERED_AT} IS NOT NULL THEN 'delivered' WHEN attempted THEN 'failed' ELSE 'waiting' END"
     return (
         stored.select(*events.columns)

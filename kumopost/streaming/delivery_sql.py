@@ -4,7 +4,7 @@ from kumopost.plans.ledger_sql import ATTEMPTS
 
 STREAM_DELIVERY_STATUS = f"""
 SELECT run_id, message_id, job,
-       CASE WHEN bool_or(accepted) THEN 'delivered' WHEN count(attempted_at) > 0 THEN 'failed' ELSE 'waiting' END AS state,
+       if(bool_or(accepted), 'delivered', if(count(attempted_at) > 0, 'failed', 'waiting')) AS state,
        min(attempted_at) FILTER (accepted) AS delivered_at
 FROM ({ATTEMPTS}) GROUP BY ALL
 """

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kumopost.operators.articles import pair_rows, read_quizzes
+from kumopost.operators.delivery import closing_times
 from kumopost.operators.digests import quiz_messages
 from kumopost.operators.joins import lookup
 from kumopost.operators.links import first_links
 from kumopost.operators.pages import daily_fetch_counts, successful
-from kumopost.operators.quiz import follow_links, unsent
+from kumopost.operators.quiz import follow_links
 from kumopost.operators.rows import distinct_union
 from kumopost.plans.inputs import offered_articles
 from kumopost.plans.ledger import ledger_upsert
@@ -37,18 +38,19 @@ def stream_new_articles(
     """
     folder = output_folder(spark, out_dir)
     outbox = output_table(spark, folder, "quiz_stream_outbox")
-    ledger_upsert(spark, data_dir, out_dir=folder)
-    pages, ledger = current_pages(spark, data_dir), read_ledger(spark, data_dir)
-    first_deliveries = offered_articles(spark, data_dir).groupBy("url").agg(F.min("delivered_at").alias("delivered_at"))
+    recorded = ledger_upsert(spark, data_dir, out_dir=folder)
+    closed = closing_times(read_ledger(spark, data_dir), recorded, offered_articles(spark, data_dir))
+    pages = current_pages(spark, data_dir).select("url", "html")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        links = lookup(unsent(first_links(batch, pages, rules), ledger), first_deliveries, "url", "left")
-        due = links.where("delivered_at IS NULL OR delivered_at > requested_at")
+        links = lookup(first_links(batch, pages, rules), closed, "url", "left")
+        due = links.where("closed_at IS NULL OR closed_at > requested_at")
         with cached(due.select("request_id", "date_label", "url")) as chosen:
             messages = quiz_messages(follow_links(chosen, pages, rules), "request_id")
             outbox.replace(messages.selectExpr(f"{batch_id}L AS batch_id", "*"), [str(batch_id)])
 
-    catch_up(stream_table(spark, data_dir, "requests", files_per_batch), process, folder, "new_articles")
+    with cached(pages), cached(closed):
+        catch_up(stream_table(spark, data_dir, "requests", files_per_batch), process, folder, "new_articles")
     return outbox.read().selectExpr(
         "run_id AS request_id",
         "msg_key AS url",
@@ -71,7 +73,7 @@ def stream_new_answers(
     answers = output_table(spark, folder, "answers")
 
     def process(batch: DataFrame, _: int) -> None:
-        fetches = successful(batch).selectExpr("url", "html", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at")
+        fetches = successful(batch).selectExpr("*", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at")
         quizzes = read_quizzes(_seen_span(fetches, ["url", "html"]), rules)
         pairs = pair_rows(quizzes, "url", "first_seen_at", "last_seen_at").drop("ordinal")
         answers.merge(pairs, lambda old, new: _seen_span(old.unionByName(new), _ANSWER_KEY), moving_key=_ANSWER_KEY)

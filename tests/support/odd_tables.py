@@ -15,6 +15,13 @@ _ODD_PRICES = (None, math.nan, math.inf, -math.inf, 0.0)
 _STATUSES = (200, 200, 200, 200, 200, 200, 204, 299, 199, 300, 403, 429, 500, None)
 _SITES = ("https://a.example", "https://b.example", "http://c.example", "https://한.example")
 _QUIZ_DAYS = (date(2024, 11, 5), date(2024, 12, 5), date(2025, 1, 5), date(2025, 1, 15), date(2025, 2, 5))
+_LABELS = ("title", "answer", "?", None)
+_BODIES = (
+    "<article>{}</article>",
+    "<div class='wide content'></b>{}</div>",
+    "<div class=text></div>{}",
+    "<div class=Content>{}",
+)
 
 BOLD_TEXTS = (
     "가나다 쿠폰", "라마바 적금", "A&amp;B 특가", "🎁a", "AB", "", " ", "■ 안내", "zq뉴스 제보", "별콩 앱",
@@ -40,7 +47,7 @@ def write_odd_tables(data_dir, seed: int = 7) -> str:
         requests=_requests(random),
         snapshots=_snapshots(random, articles),
         segment_labels=[
-            (number, random.choice((*BOLD_TEXTS, None)), random.choice(("title", "answer", "?", None)), _instant(random))
+            (number, random.choice((*BOLD_TEXTS, None)), random.choice(_LABELS), _instant(random))
             for number in range(80)
         ],
         ledger=[
@@ -95,11 +102,13 @@ def _bars(random: Random) -> list:
 def _listings(random: Random, codes: list[str]) -> list:
     markets = ("KOSPI", "KOSPI", "KOSDAQ", "KOSDAQ", "KOSDAQ", "KONEX", "kospi", "KOSPI ")
     names = ("가나", " padded ", "", None, "😀", "\uff21", "{name}")
-    return _with_repeats(random, [(random.choice(markets), code, random.choice(names)) for code in [*codes, "none"] * 2])
+    rows = [(random.choice(markets), code, random.choice(names)) for code in [*codes, "none"] * 2]
+    return _with_repeats(random, rows)
 
 
 def _screen_runs(random: Random) -> list:
-    days = [DEFAULT_AS_OF + timedelta(offset) for offset in (-400, -140, -9, -4, -3, -2, -1, 0, 0, 0, 1, 2, 4, 6, 20, 200)]
+    offsets = (-400, -140, -9, -4, -3, -2, -1, 0, 0, 0, 1, 2, 4, 6, 20, 200)
+    days = [DEFAULT_AS_OF + timedelta(offset) for offset in offsets]
     return [(number * 3, day, at(day, random.choice((3, 3.1, 7, 9, 200)))) for number, day in enumerate(days)]
 
 
@@ -148,21 +157,22 @@ def _requests(random: Random) -> list:
 
 def _anchor(random: Random, url: str) -> str:
     day = date.fromisoformat(url[-10:])
-    href = random.choice((url, url, "/" + url.split("/", 3)[3], "/" + url.split("/", 3)[3], "#top", "")).replace("&", "&amp;")
+    path = "/" + url.split("/", 3)[3]
+    href = random.choice((url, url, path, path, "#top", "")).replace("&", "&amp;")
     text = random.choice(("{} 별콩 행운퀴즈 정답", " <em>별콩</em> 행운퀴즈 정답 ({})\n", "{} 별콩 행운퀴즈 정답", "{} 날씨"))
     start = random.choice(('<a href="{}">', "<A class=x HREF='{}'>", '<a title="a>b" href="{}">', '<a data-href="{}">'))
-    return f"<li>{start.format(href)}{text.format(f'{day.month}월 {day.day}일')}{random.choice(('</a>', '</A >', ''))}</li>"
+    end = random.choice(("</a>", "</A >", ""))
+    return f"<li>{start.format(href)}{text.format(f'{day.month}월 {day.day}일')}{end}</li>"
 
 
 def _article(random: Random, articles: list[str]) -> str:
     heading = random.choice(("<h1> 제목 &amp; </h1>", "<p class='a title'>머리</p><h1>둘째</h1>", "<h1>&nbsp;</h1>", ""))
+    texts = ["가나다 쿠폰", f"정답: {random.choice('aab가😀')}", *random.sample(BOLD_TEXTS, 7)]
     blocks = "".join(
         random.choice(("<p><strong>{}</strong></p>", "<STRONG>{}</STRONG>", "<div><strong>{}</div>")).format(text)
-        for text in ["가나다 쿠폰", f"정답: {random.choice('aab가😀')}", *random.sample(BOLD_TEXTS, 7)][: random.choice((0, 9, 9, 9))]
-    )
-    body = random.choice(
-        ("<article>{}</article>", "<div class='wide content'></b>{}</div>", "<div class=text></div>{}", "<div class=Content>{}")
+        for text in texts[: random.choice((0, 9, 9, 9))]
     )
+    body = random.choice(_BODIES)
     links = "".join(_anchor(random, url) for url in random.sample(articles, 2))
     page = f"{heading}{body.format(blocks)}<ul>{links}</ul><strong>어제 정답 - 0</strong>"
     return random.choice(("<title>창</title><body>{}</body>", "<!DOCTYPE html><title> 창 </title>{}", "{}")).format(page)
@@ -193,12 +203,13 @@ def _ledger_files(random: Random, articles: list[str]) -> list:
         )
         return usual if random.random() < 0.6 else random.choice(odd)
 
-    shapes = ("{%s}",) * 6 + (" {%s}\n", "{%s,}", "{%s", "[{%s}]", "{%s}{}", "{%s},{}", "{%s} x", "{%s,'a':1}", '{%s,"a":NaN}')
-    bodies = [
-        shape % ",\n".join(json.dumps(url).replace("/r", "\\/r") + ": " + entry() for url in random.choices(articles[:25], k=8))
-        for shape in shapes
-    ]
-    return [(number, _SITES[0], _instant(random), body) for number, body in enumerate([*bodies, None, "", "null", "{}"])]
+    def members() -> str:
+        keys = (json.dumps(url).replace("/r", "\\/r") for url in random.choices(articles[:25], k=8))
+        return ",\n".join(f"{key}: {entry()}" for key in keys)
+
+    broken = ("{%s,}", "{%s", "[{%s}]", "{%s}{}", "{%s},{}", "{%s} x", "{%s,'a':1}", '{%s,"a":NaN}')
+    bodies = [shape % members() for shape in (*["{%s}"] * 6, " {%s}\n", *broken)] + [None, "", "null", "{}"]
+    return [(number, _SITES[0], _instant(random), body) for number, body in enumerate(bodies)]
 
 
 def _deliveries(random: Random, articles: list[str]) -> tuple[list, list]:

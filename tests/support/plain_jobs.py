@@ -113,7 +113,8 @@ class PlainJobs:
         for url, pos, _, href in self.extract_anchors():
             if href:
                 target = absolute(site_of(url), href)
-                yield url, pos, target, "ok" if target in self.pages else "failed" if target in self.fetches else "unfetched"
+                state = "ok" if target in self.pages else "failed" if target in self.fetches else "unfetched"
+                yield url, pos, target, state
 
     def extract_articles(self):
         for url, page in self.pages.items():
@@ -168,7 +169,8 @@ class PlainJobs:
     def request_articles(self):
         for request in self.reaching:
             url, page = request["url"], self.pages[request["url"]]
-            yield request["request_id"], url, request["label"], self.latest(url)["fetched_at"], page.title, page.body.text()
+            fetched_at = self.latest(url)["fetched_at"]
+            yield request["request_id"], url, request["label"], fetched_at, page.title, page.body.text()
 
     def answer_digest(self):
         for request in self.reaching:
@@ -179,7 +181,8 @@ class PlainJobs:
         for url, request in {request["url"]: request for request in reversed(self.reaching)}.items():
             if url not in self.ledger:
                 page, content = self.pages[url], self.content(request)
-                yield url, request["request_id"], request["label"], page.title, len(page.pairs), content, _message_id(url)
+                article = page.title, len(page.pairs), content
+                yield url, request["request_id"], request["label"], *article, _message_id(url)
 
     def outbox_sink(self):
         for url, _, label, _, _, content, message_id in self.quiz_digest():

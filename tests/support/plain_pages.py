@@ -11,7 +11,7 @@ _VOID = {"br", "hr", "img", "input", "link", "meta"}
 class Node:
     def __init__(self, tag, attributes=()):
         self.tag = tag
-        self.attributes = dict(reversed(attributes))
+        self.attributes = {name: value or "" for name, value in reversed(attributes)}
         self.children = []
 
     def descendants(self):
@@ -22,7 +22,7 @@ class Node:
 
     def find(self, tag, *classes):
         nodes = (node for node in self.descendants() if isinstance(node, Node))
-        return [n for n in nodes if n.tag == tag or set(classes) & set((n.attributes.get("class") or "").split())]
+        return [n for n in nodes if n.tag == tag or set(classes) & set(n.attributes.get("class", "").split())]
 
     def lines(self):
         lines = [""]
@@ -74,9 +74,7 @@ class Page:
         builder.feed(html)
         builder.close()
         self.root = root = builder.path[0]
-        self.anchors = [
-            (node.text(), node.attributes["href"] or "" if "href" in node.attributes else None) for node in root.find("a")
-        ]
+        self.anchors = [(node.text(), node.attributes.get("href")) for node in root.find("a")]
         heading = "".join(node.text() for node in root.find("h1", "title", "article-title", "headline")[:1])
         self.title = heading or "".join(node.text() for node in root.find("title")[:1])
         self.title_fallback = not heading

@@ -22,7 +22,8 @@ def test_rules_are_options(spark, small_spike_dir, tmp_path):
 def test_lists_are_options_and_a_result_can_be_saved(spark, small_spike_dir, tmp_path):
     grid = "--thresholds 500000 600000 --averages 5,20 --cross-windows 6 --displacements 25".split()
     main(["screen_parameter_sweep", small_spike_dir, f"--as-of={AS_OF}", f"--save={tmp_path}/sweep", *grid])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/sweep"), [(500_000, 5, 20, 6, 25, 1, 0), (600_000, 5, 20, 6, 25, 0, 0)])
+    saved = spark.read.parquet(f"{tmp_path}/sweep")
+    assert_same_rows(saved, [(500_000, 5, 20, 6, 25, 1, 0), (600_000, 5, 20, 6, 25, 0, 0)])
 
 
 def test_a_run_must_name_its_day(capsys):

@@ -22,7 +22,8 @@ def area_under_roc(outcomes, scores):
 
 
 def plain_charts(data_dir):
-    lookbacks = run_sql(data_dir, f"SELECT code, list(close ORDER BY trade_date) FROM ({BARS_LOOKBACK_SCAN}) GROUP BY code")
+    query = f"SELECT code, list(close ORDER BY trade_date) FROM ({BARS_LOOKBACK_SCAN}) GROUP BY code"
+    lookbacks = run_sql(data_dir, query)
     closes = {code: np.array(values[-60:], float) for code, values in tuples(lookbacks) if len(values) >= 60}
     return {code: (values - values.mean()) / values.std() for code, values in closes.items() if np.ptp(values) > 0}
 
@@ -57,9 +58,10 @@ def test_similar_charts_are_mostly_the_true_neighbours(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     scaled, rows = plain_charts(data_dir), charts.similar_charts(spark, data_dir).collect()
     matches = {code for _, code, _ in tuples(run_sql(data_dir, STOCK_SCREEN))} & scaled.keys()
-    fifth_best = {code: sorted(scaled[code] @ scaled[other] / 60 for other in scaled if other != code)[-5] for code in matches}
+    true = {code: {other: scaled[code] @ scaled[other] / 60 for other in scaled if other != code} for code in matches}
+    fifth_best = {code: sorted(others.values())[-5] for code, others in true.items()}
     assert sorted(code for code, other in {row[:2] for row in rows} if code != other) == sorted([*matches] * 5)
-    assert [row.similarity for row in rows] == pytest.approx([scaled[code] @ scaled[other] / 60 for code, other, _ in rows])
+    assert [row.similarity for row in rows] == pytest.approx([true[code][other] for code, other, _ in rows])
     assert np.mean([row.similarity >= fifth_best[row.code] - 1e-9 for row in rows]) >= 0.9
 
 
@@ -89,9 +91,11 @@ def test_clusters_are_about_as_tight_as_the_best_of_ten_runs(spark, large_dir):
 
 def test_cross_model_ranks_later_crosses_better_than_chance(spark, large_dir):
     result = learning.cross_outcome_model(spark, large_dir)
-    outcomes = f"""SELECT code, trade_date, lead(close, 20) OVER (PARTITION BY code ORDER BY trade_date) > close AS gained
-                   FROM ({ALL_BARS})"""
-    cases = f"FROM ({outcomes}) SEMI JOIN ({GOLDEN_CROSS_EVENTS}) USING (code, trade_date) WHERE trade_date >= '2024-10-01'"
+    cases = f"""
+        SELECT code, trade_date, later > close
+        FROM (SELECT *, lead(close, 20) OVER (PARTITION BY code ORDER BY trade_date) AS later FROM ({ALL_BARS}))
+        SEMI JOIN ({GOLDEN_CROSS_EVENTS}) USING (code, trade_date) WHERE trade_date >= '2024-10-01'
+    """
     assert_same_rows(result.drop("p_gain"), run_sql(large_dir, cases))
     known = result.where("gained IS NOT NULL").toPandas()
     assert area_under_roc(known.gained, known.p_gain) >= 0.55

@@ -18,12 +18,14 @@ DAY = date(2025, 1, 5)
 
 
 def test_import_accepts_exactly_what_a_strict_parser_accepts(spark):
-    sound = r'{"a\/\"": {"date": "\uac00", "timestamp": "2025-01-05T01:02:03.456Z"}, "b": [1.5, null], "b": {"date": "~"}}'
+    sound = r'{"a\/\"": {"date": "가", "timestamp": "2025-01-05T01:02:03.456Z"}, '
+    sound += '"b": [1.5, null], "b": {"date": "~"}}'
     random = Random(1)
     bodies = [sound, '{}],"x":[1', '{},{"end":""}]}', "{} // note", '{"a": 01}', '{"a": Infinity}', '\ufeff{"a": 1}']
     for _ in range(3000):
         start = random.randrange(len(sound) + 1)
-        bodies.append(sound[:start] + random.choice(["", *'{}[]",:\\\'1 \n']) + sound[start + random.choice((0, 1, 1, 9)) :])
+        inserted, n_removed = random.choice(["", *"{}[]\",:\\'1 \n"]), random.choice((0, 1, 1, 9))
+        bodies.append(sound[:start] + inserted + sound[start + n_removed :])
     entries = ledger_entries(spark.createDataFrame(list(enumerate(bodies)), "file_id bigint, body string"))
     assert_same_rows(entries, [(number, *entry) for number, body in enumerate(bodies) for entry in file_entries(body)])
 
@@ -31,7 +33,11 @@ def test_import_accepts_exactly_what_a_strict_parser_accepts(spark):
 def test_export_writes_what_a_plain_serialiser_writes_and_imports_again(spark, tmp_path):
     awkward = "https://s.example/" + "".join(map(chr, range(0x20))) + '"\\\x7f\u2028😀'
     before_1970 = datetime(1969, 12, 31, 23, 59, 59, 999_999, timezone.utc)
-    entries = [(awkward, "1월 5일", at(DAY, 1)), ("https://s.example/z", None, None), ("https://s.example/y", "", before_1970)]
+    entries = [
+        (awkward, "1월 5일", at(DAY, 1)),
+        ("https://s.example/z", None, None),
+        ("https://s.example/y", "", before_1970),
+    ]
     documents = ledger.ledger_export(spark, write_tables(tmp_path / "in", ledger=entries), out_dir=tmp_path)
     expected = {
         "https://s.example/z": {"date": None, "timestamp": None},
@@ -56,7 +62,7 @@ def test_a_second_export_replaces_the_documents(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize("job", [ledger.ledger_upsert, ledger.ledger_consolidate])
 def test_merging_the_same_input_again_changes_no_entry(spark, odd_dir, tmp_path, job):
-    first, second = (job(spark, odd_dir, out_dir=tmp_path).select("url", "date_label", "processed_at") for _ in range(2))
+    first, second = (job(spark, odd_dir, out_dir=tmp_path)["url", "date_label", "processed_at"] for _ in range(2))
     assert_same_rows(second, first)
     assert_same_rows(output_table(spark, tmp_path, "ledger").read(), first)
 
@@ -68,7 +74,8 @@ def test_an_entry_delivered_again_in_a_later_month_is_stored_once(spark, tmp_pat
     add_file(data_dir, "outbox_log", [(1, "m", "quiz", "u", "new", later)])
     add_file(data_dir, "receipts", [(1, "m", 200, later)])
     assert_same_rows(
-        ledger.ledger_upsert(spark, data_dir, out_dir=tmp_path), [("u", "new", later, "updated"), ("v", "old", None, "kept")]
+        ledger.ledger_upsert(spark, data_dir, out_dir=tmp_path),
+        [("u", "new", later, "updated"), ("v", "old", None, "kept")],
     )
 
 

@@ -11,8 +11,9 @@ from kumopost.functions.markup_repair import repaired
 from tests.support.plain_pages import Page
 
 PIECES = (
-    "<strong>", "</strong>", "<STRONG class='q'>", "<b>", "</b>", "<p>", "</p>", "<div>", "</div>", '<a href="/x?a=1&amp;b">',
-    "</a>", "<li>", "<td>", "</td>", "<span>", "</span>", "<br>", "<br/>", '<br id="x">', "<img alt='<b>'>",
+    "<strong>", "</strong>", "<STRONG class='q'>", "<b>", "</b>", "<p>", "</p>", "<div>", "</div>",
+    '<a href="/x?a=1&amp;b">', "</a>", "<li>", "<td>", "</td>", "<span>", "</span>",
+    "<br>", "<br/>", '<br id="x">', "<img alt='<b>'>",
     "<!-- <strong> -->", "<script>'</b>'</script>", "가", " ", "&amp;", "&#160;", "1 < 2",
 )
 soup = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
@@ -58,7 +59,9 @@ def test_elements_agree_with_a_plain_tree(html):
     assert [Page(inner).root.lines() for *_, inner in elements] == [node.lines() for node in nodes]
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<div></b>", "<script ", "&#" + "9" * 50, "</", "<span></i>"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<!--", "<div></b>", "<script ", "&#" + "9" * 50, "</", "<span></i>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     find_elements(piece * 40_000, frozenset(["body"]))

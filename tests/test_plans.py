@@ -3,6 +3,7 @@
 import pytest
 
 from kumopost.operators.joins import lookup
+from kumopost.operators.timeline import with_time_slices
 from kumopost.plans import backtest, feed, indicators, pages, quiz, screen
 
 
@@ -78,3 +79,9 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, settings, ho
 
     assert is_split(lookup(rows, table, "k", how))
     assert not is_split(rows.join(table, "k", how))
+
+
+def test_a_burst_of_one_key_is_cut_into_many_slices(spark):
+    burst = spark.range(30_000).selectExpr("timestamp_micros(IF(id % 3 = 0, id, id * 1000000000)) AS t")
+    (largest,) = with_time_slices(burst, "t").groupBy("slice").count().groupBy().max("count").first()
+    assert largest < 1500

@@ -70,24 +70,20 @@ def test_a_flat_price_never_crosses(spark, tmp_path):
     assert indicators.golden_cross_events(spark, write_tables(tmp_path, bars=flat)).isEmpty()
 
 
-@pytest.mark.parametrize(
-    "rules",
-    [
-        SCREEN_RULES,
-        ScreenRules(lookback_days=30, min_bars=5, volume_bars=7, conversion_bars=4, base_bars=3, span2_bars=17, displacement=6),
-    ],
+SHORT_RULES = ScreenRules(
+    lookback_days=30, min_bars=5, volume_bars=7, conversion_bars=4, base_bars=3, span2_bars=17, displacement=6
 )
+
+
+@pytest.mark.parametrize("rules", [SCREEN_RULES, SHORT_RULES])
 def test_many_days_are_measured_like_each_alone(spark, odd_dir, rules):
     days = [DEFAULT_AS_OF + timedelta(offset) for offset in (-110, 1, 18)]
     columns = ["code", "n_bars", "avg_volume", "spiked", "recent_cross", "last_date", "close", "cloud1", "cloud2"]
     together = with_verdicts(measure_days(all_bars(spark, odd_dir), rules, days), rules).select("as_of", *columns)
-    alone = [
-        (day, *row)
-        for day in days
-        for row in tuples(
-            with_verdicts(measure_lookback(feed.bars_lookback_scan(spark, odd_dir, as_of=day, rules=rules), rules), rules)[columns]
-        )
-    ]
+    alone = []
+    for day in days:
+        measures = measure_lookback(feed.bars_lookback_scan(spark, odd_dir, as_of=day, rules=rules), rules)
+        alone += [(day, *row) for row in tuples(with_verdicts(measures, rules).select(*columns))]
     assert_same_rows(together, alone)
 
 
@@ -159,7 +155,8 @@ def test_rewriting_one_digest_leaves_the_others(spark, tmp_path):
     backtest.screen_digest(spark, data_dir, run_ids=[2], out_dir=tmp_path)
     outbox = output_table(spark, tmp_path, "screen_outbox").read()
     assert_same_rows(
-        outbox.select("run_id", "msg_key", F.col("payload").contains("(A)")), [(1, str(AS_OF), False), (2, str(AS_OF), True)]
+        outbox.select("run_id", "msg_key", F.col("payload").contains("(A)")),
+        [(1, str(AS_OF), False), (2, str(AS_OF), True)],
     )
 
 
