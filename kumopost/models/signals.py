@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kumopost.operators.indicators import BY_DATE, SO_FAR, trailing, with_golden_crosses, with_moving_averages
+from kumopost.operators.indicators import BY_DATE, SO_FAR, trailing, with_indicators
 from kumopost.rules import SCREEN_RULES, ScreenRules
 
 GAIN_HORIZON = 20
@@ -21,32 +21,29 @@ LEVEL_BARS = 20
 _PENALTY = 1e-3
 
 
-def _log_ratio(numerator: str, denominator: str, limit: float) -> str:
-    """A feature that is 0 when its inputs are equal or unknown, and that a bad price can't blow up."""
-    return f"greatest(least(nvl(ln(try_divide({numerator}, {denominator})), 0), {limit}), -{limit})"
+def _bounded(value: str, limit: float) -> str:
+    """A feature that is 0 when it is unknown, and that one bad bar can't blow up."""
+    return f"greatest(least(nvl({value}, 0), {limit}), -{limit})"
 
 
 def _momentum(bars_back: int) -> str:
-    return _log_ratio("close", f"lag(close, {bars_back}) {BY_DATE}", 0.5)
+    return _bounded(f"ln(close) - ln(lag(close, {bars_back}) {BY_DATE})", 0.5)
 
 
-def _with_volume_levels(bars: DataFrame) -> DataFrame:
-    return bars.selectExpr(
-        "*", f"avg(volume) {trailing(LEVEL_BARS)} AS level", f"avg(volume) {trailing(5)} AS recent_level"
-    )
+def _activity(count: int) -> str:
+    """How far the volume of the last bars lies above the symbol's usual one, in logs so that spikes don't dominate."""
+    return _bounded(f"avg(log_volume) {trailing(count)} - avg(log_volume) {SO_FAR}", 2)
+
+
+def _with_log_volume(bars: DataFrame) -> DataFrame:
+    return bars.selectExpr("*", "ln(volume) AS log_volume")
 
 
 def cross_cases(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
     """Every golden cross. Its outcome is whether the close `GAIN_HORIZON` bars later is higher."""
-    features = (
-        *(_momentum(bars_back) for bars_back in (5, 20, 40, 60)),
-        _log_ratio("volume", "level", 2),
-        _log_ratio("recent_level", "level", 2),
-        _log_ratio("level", f"avg(volume) {SO_FAR}", 2),
-        _log_ratio("level", str(rules.volume_threshold), 6),
-    )
+    features = (*map(_momentum, (5, 30, 60)), *map(_activity, (1, 5, 20)))
     return (
-        with_golden_crosses(with_moving_averages(_with_volume_levels(bars), rules))
+        with_indicators(_with_log_volume(bars), rules)
         .selectExpr(
             "code",
             "trade_date",
@@ -63,23 +60,22 @@ def cross_cases(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataFrame
 def spike_cases(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
     """Every quiet bar. Its outcome is whether one of the next `SPIKE_HORIZON` volumes reaches the threshold."""
     threshold = rules.volume_threshold
+    level = f"avg(volume) {trailing(LEVEL_BARS)}"
     ahead = f"OVER (PARTITION BY code ORDER BY trade_date ROWS BETWEEN 1 FOLLOWING AND {SPIKE_HORIZON} FOLLOWING)"
     features = (
-        _log_ratio("level + 1", str(threshold), 6),
-        f"level / {threshold}",
+        _bounded(f"ln(({level} + 1) / {threshold})", 6),
+        f"{level} / {threshold}",
         f"volume / {threshold}",
-        _log_ratio("volume", "level", 2),
-        _log_ratio("recent_level", "level", 2),
-        _log_ratio(f"exp(avg(log_volume) {SO_FAR})", "level", 2),
         f"sqrt(avg(int(volume >= {threshold})) {SO_FAR})",
-        _momentum(20),
+        *map(_activity, (1, 5, 20)),
+        _bounded(f"avg(log_volume) {SO_FAR} - ln({threshold})", 6),
     )
     return (
-        _with_volume_levels(bars.selectExpr("*", "ln(volume) AS log_volume"))
+        _with_log_volume(bars)
         .selectExpr(
             "code",
             "trade_date",
-            f"volume < {threshold} AND level < {threshold} AS is_quiet",
+            f"volume < {threshold} AND {level} < {threshold} AS is_quiet",
             f"array({', '.join(features)}) AS features",
             f"IF(count(volume) {ahead} = {SPIKE_HORIZON}, max(volume) {ahead} >= {threshold}, NULL) AS outcome",
             f"lead(trade_date, {SPIKE_HORIZON}) {BY_DATE} AS known_on",

@@ -15,7 +15,7 @@ _QUIZ = ["target_date", "title"]
 
 def claims(requests: DataFrame, pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """The distinct `base_url`, `target_date`, `title` and `answer` that the requests' articles state."""
-    links = materialized(first_links(requests, pages, rules).select("base_url", "target_date", "url").distinct())
+    links = first_links(requests, pages, rules).select("base_url", "target_date", "url").distinct()
     stated = lookup(links, linked_articles(links, pages, rules).select("url", "pairs"), "url")
     return pair_rows(stated, "base_url", "target_date").drop("ordinal").distinct()
 

@@ -27,6 +27,8 @@ QUIZ_MESSAGE = "🎯 **{title}**\n🔗 {url}\n\n📅 **{date_label} {keyword}**\
 QUIZ_PAIR = "**{ordinal}. {title}**\n└ {answer}\n\n"
 QUIZ_NO_PAIRS = "❌ 정답을 찾을 수 없습니다.\n"
 
+PAYLOAD = "to_json(struct(content)) AS payload"
+
 _LINE_ORDER = ("code", "name")
 
 
@@ -72,18 +74,18 @@ def with_quiz_message(articles: DataFrame, rules: QuizRules = QUIZ_RULES) -> Dat
 
 
 def message_id(job: str, key: str) -> str:
-    """The SQL for a message's id. It depends only on job and key, so a sender can recognise a repeated offer."""
-    return f"sha2(concat({literal(job)}, ':', string({key})), 256)"
+    """The SQL for `message_id`. It depends only on job and key, so a sender can recognise a repeated offer."""
+    return f"sha2(concat({literal(job)}, ':', string({key})), 256) AS message_id"
 
 
 def _as_messages(digests: DataFrame, job: str, run_id: str, key: str, date_label: str) -> DataFrame:
     return digests.selectExpr(
         f"bigint({run_id}) AS run_id",
-        f"{message_id(job, key)} AS message_id",
+        message_id(job, key),
         f"{literal(job)} AS job",
         f"string({key}) AS msg_key",
         f"string({date_label}) AS date_label",
-        "to_json(struct(content)) AS payload",
+        PAYLOAD,
     )
 
 

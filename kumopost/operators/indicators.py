@@ -15,42 +15,29 @@ SO_FAR = "OVER (PARTITION BY code ORDER BY trade_date ROWS UNBOUNDED PRECEDING)"
 BEARISH = "cloud1 < cloud2"
 BELOW_CLOUD = "close < cloud1 AND close < cloud2"
 
+_CROSS = f"(ma_fast > ma_slow AND lag(ma_fast <= ma_slow) {BY_DATE}) IS TRUE AS is_cross"
+
 
 def trailing(count: int) -> str:
     """The window clause for a bar and the `count - 1` before it."""
     return f"OVER (PARTITION BY code ORDER BY trade_date ROWS {count - 1} PRECEDING)"
 
 
-def with_moving_averages(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
-    """Add `ma_fast` and `ma_slow`, the simple means of close.
-
-    Each is one sum and one division, so equal means of whole-number prices tie exactly.
-    """
-
-    def mean(count: int) -> str:
-        return f"IF(count(close) {trailing(count)} = {count}, sum(close) {trailing(count)} / {count}, NULL)"
-
-    return bars.selectExpr("*", f"{mean(rules.fast_bars)} AS ma_fast", f"{mean(rules.slow_bars)} AS ma_slow")
+def _averages(rules: ScreenRules) -> list[str]:
+    """Each mean is one sum and one division, so equal means of whole-number prices tie exactly."""
+    return [
+        f"IF(count(close) {trailing(count)} = {count}, sum(close) {trailing(count)} / {count}, NULL) AS {name}"
+        for name, count in (("ma_fast", rules.fast_bars), ("ma_slow", rules.slow_bars))
+    ]
 
 
-def with_golden_crosses(averages: DataFrame) -> DataFrame:
-    """Add `is_cross`: the fast mean is above the slow one, and was at or below it one bar earlier."""
-    return averages.selectExpr("*", f"(ma_fast > ma_slow AND lag(ma_fast <= ma_slow) {BY_DATE}) IS TRUE AS is_cross")
-
-
-def golden_crosses(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
-    """Only the bars on which a golden cross falls, with both means."""
-    return with_golden_crosses(with_moving_averages(bars, rules)).where("is_cross").drop("is_cross")
-
-
-def with_ichimoku_lines(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
-    """Add `conversion_line`, `base_line`, `span1` and `span2`, not yet displaced.
+def _ichimoku(rules: ScreenRules) -> tuple[list[str], list[str]]:
+    """The sliding extremes `peak` and `trough`, and the four lines that are built from them in a second step.
 
     Spark rescans a sliding frame for each row. So only the shortest period slides, and the longer
     ones are covered by lagged copies of it. NaN marks an incomplete frame, as `greatest` skips nulls.
     """
     step = min(rules.conversion_bars, rules.base_bars, rules.span2_bars)
-    frame = trailing(step)
 
     def midpoint(count: int) -> str:
         offsets = [*range(step, count - step, step), count - step]
@@ -58,20 +45,33 @@ def with_ichimoku_lines(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> D
         troughs = ", ".join(f"lag(trough, {offset}) {BY_DATE}" for offset in offsets)
         return f"nanvl((greatest(peak, {peaks}) + least(trough, {troughs})) / 2, NULL)"
 
-    return (
-        bars.selectExpr(
-            "*",
-            f"IF(count(high + low) {frame} = {step}, max(high) {frame}, double('nan')) AS peak",
-            f"min(low) {frame} AS trough",
-        )
-        .selectExpr(
-            "* EXCEPT (peak, trough)",
-            f"{midpoint(rules.conversion_bars)} AS conversion_line",
-            f"{midpoint(rules.base_bars)} AS base_line",
-            f"{midpoint(rules.span2_bars)} AS span2",
-        )
-        .selectExpr("*", "(conversion_line + base_line) / 2 AS span1")
-    )
+    extremes = [
+        f"IF(count(high + low) {trailing(step)} = {step}, max(high) {trailing(step)}, double('nan')) AS peak",
+        f"min(low) {trailing(step)} AS trough",
+    ]
+    lines = [
+        f"{midpoint(rules.conversion_bars)} AS conversion_line",
+        f"{midpoint(rules.base_bars)} AS base_line",
+        f"({midpoint(rules.conversion_bars)} + {midpoint(rules.base_bars)}) / 2 AS span1",
+        f"{midpoint(rules.span2_bars)} AS span2",
+    ]
+    return extremes, lines
+
+
+def with_moving_averages(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
+    """Add `ma_fast` and `ma_slow`, the simple means of close."""
+    return bars.selectExpr("*", *_averages(rules))
+
+
+def golden_crosses(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
+    """The bars on which the fast mean is above the slow one, having been at or below it one bar earlier."""
+    return with_moving_averages(bars, rules).selectExpr("*", _CROSS).where("is_cross").drop("is_cross")
+
+
+def with_ichimoku_lines(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
+    """Add `conversion_line`, `base_line`, `span1` and `span2`, not yet displaced."""
+    extremes, lines = _ichimoku(rules)
+    return bars.selectExpr("*", *extremes).selectExpr(*bars.columns, *lines)
 
 
 def with_displaced_cloud(lines: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
@@ -80,9 +80,10 @@ def with_displaced_cloud(lines: DataFrame, rules: ScreenRules = SCREEN_RULES) ->
 
 
 def with_indicators(bars: DataFrame, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
-    """Add all of the above. The optimizer drops those that the caller doesn't select."""
-    crosses = with_golden_crosses(with_moving_averages(bars, rules))
-    return with_displaced_cloud(with_ichimoku_lines(crosses, rules), rules)
+    """Add all of the above and `is_cross`, in fewer passes than a chain of them. Unused ones are optimised away."""
+    extremes, lines = _ichimoku(rules)
+    sliding = bars.selectExpr("*", *_averages(rules), *extremes)
+    return with_displaced_cloud(sliding.selectExpr("* EXCEPT (peak, trough)", _CROSS, *lines), rules)
 
 
 def cloud_spells(clouds: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     also sorts faster than long urls do. A table that turns out small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides, or their hashes differ")
     left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 

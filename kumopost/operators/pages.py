@@ -33,9 +33,10 @@ def successful(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(SUCCEEDED).fillna({"html": ""})
 
 
-def current_pages(snapshots: DataFrame, *extra: Column) -> DataFrame:
+def current_pages(snapshots: DataFrame) -> DataFrame:
     """The page that each url serves now. A url whose latest fetch failed has none."""
-    return successful(latest_fetches(snapshots, *extra))
+    # The filter drops nothing. It gives every use of the pages in a job the same subplan, and so one shared shuffle.
+    return successful(latest_fetches(snapshots)).where("url IS NOT NULL AND fetched_at IS NOT NULL")
 
 
 def _distinct_pages(snapshots: DataFrame) -> DataFrame:

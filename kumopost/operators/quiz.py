@@ -29,7 +29,7 @@ def linked_articles(links: DataFrame, pages: DataFrame, rules: QuizRules = QUIZ_
 
 
 def follow_links(links: DataFrame, pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """The links that lead to a page, each with that article and the message for it. Reads `links` twice."""
+    """The links that lead to a page, each with that article and the message for it."""
     return with_quiz_message(lookup(links, linked_articles(links, pages, rules), "url"), rules)
 
 
@@ -46,7 +46,7 @@ def new_messages(requests: DataFrame, pages: DataFrame, ledger: DataFrame, rules
 
 def with_outcomes(requests: DataFrame, pages: DataFrame, ledger: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Add the `outcome` of each request: the step of the quiz job at which it ends."""
-    links = materialized(first_links(requests, pages, rules).select("request_id", "url"))
+    links = first_links(requests, pages, rules).select("request_id", "url")
     quizzes = linked_articles(links, pages.join(ledger, "url", "left_anti"), rules)
     articles = (
         links.groupBy("url")
@@ -117,7 +117,8 @@ def changes_after_send(ledger: DataFrame, snapshots: DataFrame, rules: QuizRules
 
 def extraction_yield(requests: DataFrame, snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Per site and month of first fetch, how often its requested articles fell back or lost answers."""
-    pages = current_pages(snapshots, F.expr(f"trunc({day_of('min(fetched_at)')}, 'month') AS month_start"))
+    pages = current_pages(snapshots)
+    months = snapshots.groupBy("url").agg(F.expr(f"trunc({day_of('min(fetched_at)')}, 'month') AS month_start"))
     counts = (
         "count(*) AS n_articles",
         "count_if(title_fallback) AS n_title_fallback",
@@ -126,5 +127,5 @@ def extraction_yield(requests: DataFrame, snapshots: DataFrame, rules: QuizRules
         "sum(n_pairs) AS n_pairs",
         "sum(n_lost_answers) AS n_lost_answers",
     )
-    articles = linked_articles(first_links(requests, pages, rules), pages, rules)
+    articles = linked_articles(first_links(requests, pages, rules), pages.join(months, "url", "left"), rules)
     return articles.groupBy(F.expr(f"{site_of('url')} AS site"), "month_start").agg(*map(F.expr, counts))

@@ -16,7 +16,7 @@ from kumopost.session import shuffle_tasks
 
 _SLICES_PER_TASK = 32
 # Bounds the quantile sketch and the list of slice borders that is sent with every task.
-_MAX_SLICES = 16_384
+_MAX_SLICES = 1024
 
 
 def with_time_slices(rows: DataFrame, time: str) -> DataFrame:

@@ -35,7 +35,7 @@ def quiz_digest(
     messages = quiz.new_messages(requests, current_pages(spark, data_dir), sent, rules)
     digests = materialized(messages.select("url", "request_id", "date_label", "title", "n_pairs", "content"))
     output_table(spark, folder, "quiz_outbox").replace(quiz_messages(digests, run_id), [str(run_id)])
-    return digests.selectExpr("*", f"{message_id('quiz', 'url')} AS message_id")
+    return digests.selectExpr("*", message_id("quiz", "url"))
 
 
 def quiz_digest_resume(
@@ -153,8 +153,8 @@ def _links(spark: SparkSession, data_dir: str, rules: QuizRules) -> DataFrame:
 
 
 def _articles(spark: SparkSession, data_dir: str, rules: QuizRules) -> DataFrame:
-    chosen = materialized(_links(spark, data_dir, rules).select("request_id", "date_label", "url"))
-    return quiz.follow_links(chosen, current_pages(spark, data_dir), rules)
+    pages = current_pages(spark, data_dir)
+    return quiz.follow_links(links.first_links(_requests(spark, data_dir), pages, rules), pages, rules)
 
 
 def _claims(spark: SparkSession, data_dir: str, rules: QuizRules) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kumopost.operators import measures, screen
-from kumopost.operators.digests import screen_digests, screen_messages
+from kumopost.operators.digests import PAYLOAD, message_id, screen_digests, screen_messages
 from kumopost.operators.rows import latest_per_key
 from kumopost.plans.feed import bars_lookback_scan
 from kumopost.rules import DEFAULT_ALERT_AS_OF, DEFAULT_ALERT_RUN_TS, DEFAULT_AS_OF, SCREEN_RULES, ScreenRules
 from kumopost.sources.bar_files import accepted_bars, checked_files, rejected_symbols
 from kumopost.sources.outputs import output_table
 from kumopost.sources.tables import read_downloads, read_universe, require_columns
-from kumopost.sources.workspace import cached, output_folder
+from kumopost.sources.workspace import cached, materialized, output_folder
 
 
 def stock_screen(
@@ -65,15 +65,9 @@ def stock_screen_alert(
         matches = store("run_matches", found.select(this_run, this_day, "*"))
 
     run = rejected.agg(this_day, F.lit(run_ts).alias("run_ts"), F.count("*").alias("n_rejected"))
-    digest = screen_digests(run, matches)
-    message = store("screen_outbox", screen_messages(digest, run_id))
-    return digest.select(
-        "as_of",
-        "n_matches",
-        "n_rejected",
-        "content",
-        *(message.select(name).scalar().alias(name) for name in ("payload", "message_id")),
-    )
+    digest = materialized(screen_digests(run, matches))
+    store("screen_outbox", screen_messages(digest, run_id))
+    return digest.selectExpr("as_of", "n_matches", "n_rejected", "content", PAYLOAD, message_id("screen", "as_of"))
 
 
 def screen_verdicts(

@@ -2,7 +2,7 @@
 
 A write goes to a new folder and becomes visible when a small JSON file that points to it is
 published. A stop at any moment therefore leaves the earlier content readable, and no file is ever
-overwritten or deleted. Each folder takes one writer at a time.
+overwritten or deleted. Writers of different partitions don't disturb each other.
 """
 
 import json
@@ -18,7 +18,11 @@ from kumopost.sources.files import Files
 from kumopost.sources.tables import empty_table
 from kumopost.sources.workspace import cached
 
-_PARTITIONS_PER_TASK = 4
+_PARTITIONS_PER_TASK = 8
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer replaced the same partitions first. Nothing was changed, and the job can be run again."""
 
 
 class Versions:
@@ -27,14 +31,16 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.files = Files(spark, folder)
 
-    def exists(self) -> bool:
-        """Whether anything has been published."""
-        return bool(self.files.names_in("_versions"))
+    def latest(self) -> tuple[int, dict[str, str]]:
+        """The number and mapping of the latest version; 0 and an empty mapping if there is none."""
+        name = self.files.last_name("_versions/*.json")
+        if name is None:
+            return 0, {}
+        return int(name.removesuffix(".json")), json.loads(self.files.read_text(f"_versions/{name}"))
 
     def current(self) -> dict[str, str]:
-        """The latest published mapping; empty if there is none."""
-        versions = self.files.names_in("_versions")
-        return json.loads(self.files.read_text(f"_versions/{versions[-1]}")) if versions else {}
+        """The latest mapping."""
+        return self.latest()[1]
 
     def path(self, subfolder: str) -> str:
         """The full path of a subfolder."""
@@ -46,10 +52,9 @@ class Versions:
         write(self.path(subfolder))
         return subfolder
 
-    def publish(self, subfolders: dict[str, str]) -> None:
-        """Make this mapping the current one."""
-        versions = self.files.names_in("_versions")
-        number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
+    def publish(self, subfolders: dict[str, str], after: int | None = None) -> None:
+        """Make this mapping the version that follows `after`, or the latest one."""
+        number = (self.latest()[0] if after is None else after) + 1
         self.files.create_text(f"_versions/{number:012d}.json", json.dumps(subfolders, indent=1, sort_keys=True))
 
 
@@ -76,21 +81,19 @@ class StoredTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the named partitions, or of all. Later writes don't change the returned DataFrame."""
         current = self.versions.current()
-        paths = [self.versions.path(current[name]) for name in current if partitions is None or name in partitions]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+        return self._read(current, current if partitions is None else partitions)
 
     def replace_all(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
-        return self._write(rows, keep={})
+        base = self.versions.current()
+        return self._write(rows, base, base)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> DataFrame:
         """Replace the partitions that the rows fall in, and return the rows as stored.
 
         The named `partitions` are replaced too, so they end up empty if no row falls in them.
         """
-        current = self.versions.current()
-        keep = {name: current[name] for name in current.keys() - set(partitions)}
-        return self._write(rows, keep, len(partitions))
+        return self._write(rows, partitions, self.versions.current())
 
     def merge(
         self,
@@ -101,24 +104,29 @@ class StoredTable:
     ) -> DataFrame:
         """Upsert: rewrite only the partitions that `changes` touch, as `combine(their rows, changes)`.
 
-        A table that doesn't exist yet starts from `initial`. Pass the key as `moving_key` if a
-        change can move a row to another partition. Returns all that the table then holds; any
-        column that `combine` adds is null in the partitions that were left alone.
+        A table that is still empty starts from `initial`. Pass the key as `moving_key` if a change
+        can move a row to another partition. Returns all that the table then holds; any column that
+        `combine` adds is null in the partitions that were left alone.
         """
-        if not self.versions.exists():
-            return self.replace_all(combine(self.read() if initial is None else initial, changes))
+        base = self.versions.current()
+        if not base:
+            return self._write(combine(self._read(base, ()) if initial is None else initial, changes), (), base)
         with cached(changes):
             touched = self.partitions_of(changes)
             if moving_key:
-                touched |= self.partitions_of(self.read().join(changes, list(moving_key), "left_semi"))
-            others = self.read(set(self.partitions()) - touched)
-            written = self.replace(combine(self.read(touched), changes), touched)
-        return written.unionByName(others, allowMissingColumns=True)
+                keys = changes.select(*moving_key).distinct()
+                touched |= self.partitions_of(self._read(base, base).join(keys, list(moving_key), "left_semi"))
+            written = self._write(combine(self._read(base, touched), changes), touched, base)
+        return written.unionByName(self._read(base, base.keys() - touched), allowMissingColumns=True)
 
-    def _write(self, rows: DataFrame, keep: dict[str, str], n_partitions: int = 0) -> DataFrame:
+    def _read(self, version: dict[str, str], partitions: Collection[str]) -> DataFrame:
+        paths = [self.versions.path(version[name]) for name in partitions if name in version]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+
+    def _write(self, rows: DataFrame, replaced: Collection[str], base: dict[str, str]) -> DataFrame:
         placed = rows.withColumn("part", self.partition)
         tasks = shuffle_tasks(self.spark)
-        if n_partitions > _PARTITIONS_PER_TASK * tasks:
+        if len(replaced) > _PARTITIONS_PER_TASK * tasks:
             # Opening the files is the main cost here, so the tasks must not be merged for being small.
             placed = placed.repartition(tasks, "part")
         else:
@@ -127,8 +135,11 @@ class StoredTable:
         subfolder = self.versions.stage(placed.write.partitionBy("part").parquet)
         written = {
             unquote(name.removeprefix("part=")): f"{subfolder}/{name}"
-            for name in self.versions.files.names_in(subfolder)
-            if name.startswith("part=")
+            for name in self.versions.files.names(f"{subfolder}/part=*")
         }
-        self.versions.publish(keep | written)
+
+        number, current = self.versions.latest()
+        if any(current.get(name) != base.get(name) for name in {*replaced, *written}):
+            raise ConcurrentWriteError(self.versions.files.folder)
+        self.versions.publish({name: current[name] for name in current.keys() - set(replaced)} | written, number)
         return self.spark.read.schema(rows.schema).parquet(self.versions.path(subfolder)).select(*rows.columns)

@@ -52,6 +52,16 @@ def test_pages_are_shuffled_and_parsed_once(spark, sample_dir, job):
     assert (plan.count("Exchange"), plan.count("MapInArrow")) == (1, 1)
 
 
+@pytest.mark.parametrize(
+    "job", [quiz.answer_digest, quiz.answer_consensus, quiz.extraction_drift, quiz.request_outcomes]
+)
+def test_search_pages_and_articles_share_one_scan_of_the_html(spark, sample_dir, settings, job):
+    settings(autoBroadcastJoinThreshold=-1)
+    result = job(spark, sample_dir)
+    result.collect()
+    assert (plan_of(result).count("struct<url:string,html:string"), plan_of(result).count("MapInArrow")) == (1, 2)
+
+
 @pytest.mark.parametrize(
     "job",
     [quiz.first_matching_link, backtest.screen_funnel, backtest.screen_parameter_sweep, backtest.screen_point_in_time],

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from kumopost.sources.files import Files
-from kumopost.sources.store import StoredTable, Versions
+from kumopost.sources.store import ConcurrentWriteError, StoredTable, Versions
 from kumopost.sources.workspace import materialized, shared_folder
 from tests.support.tables import assert_same_rows
 
@@ -56,6 +56,17 @@ def test_a_stop_just_before_publishing_changes_nothing(spark, table, monkeypatch
     assert_same_rows(table.merge(spark.range(40), union), spark.range(40))
 
 
+def test_a_concurrent_write_is_kept_or_else_fails_the_merge(spark, table):
+    def union_while_another_job_writes(stored, changes):
+        table.replace(spark.range(1))
+        return union(stored, changes)
+
+    table.merge(spark.range(30, 31), union_while_another_job_writes)
+    with pytest.raises(ConcurrentWriteError):
+        table.merge(spark.range(5), union_while_another_job_writes)
+    assert_same_rows(table.read(), spark.range(1).union(spark.range(10, 31)))
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     files = Files(spark, tmp_path)
     files.create_text("a/b.json", "하나")
