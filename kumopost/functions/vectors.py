@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-_ROWS_PER_PRODUCT = 256
+_ROWS_PER_PRODUCT = 64
 # A variance this small beside the sum of squares is the rounding error of a constant series.
 _CONSTANT = 1e-12
 

@@ -27,10 +27,13 @@ def tail_bars(bars: DataFrame, count: int) -> DataFrame:
     return with_bars_back(bars).where(f"bars_back < {count}")
 
 
-def _over_full_window(function: str, column: str, count: int, bars_back: int) -> str:
-    """An aggregate of the `count` values ending `bars_back` before the last; null unless all are there."""
-    value = f"IF(bars_back >= {bars_back} AND bars_back < {bars_back + count}, {column}, NULL)"
-    return f"IF(count({value}) = {count}, {function}({value}), NULL)"
+def _over_full_window(function: str, value: str, count: int, bars_back: int) -> str:
+    """The `sum` or `max` of the `count` values ending `bars_back` before the last; null unless all are there.
+
+    Both would skip a null, but both pass on a NaN. That saves counting the values of every window.
+    """
+    inside = f"IF(bars_back >= {bars_back} AND bars_back < {bars_back + count}, nvl({value}, double('nan')), NULL)"
+    return f"IF(count(*) >= {bars_back + count}, nanvl({function}({inside}), NULL), NULL)"
 
 
 def cross_measure(rules: ScreenRules) -> str:
@@ -52,8 +55,8 @@ def cloud_measures(rules: ScreenRules) -> list[str]:
 
     def midpoint(count: int) -> str:
         highest = _over_full_window("max", "high", count, rules.displacement)
-        lowest = _over_full_window("min", "low", count, rules.displacement)
-        return f"({highest} + {lowest}) / 2"
+        negated_lowest = _over_full_window("max", "-low", count, rules.displacement)
+        return f"({highest} - {negated_lowest}) / 2"
 
     return [
         f"({midpoint(rules.conversion_bars)} + {midpoint(rules.base_bars)}) / 2 AS cloud1",

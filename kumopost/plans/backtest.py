@@ -121,7 +121,7 @@ def _feed(
     feed = read_table(spark, data_dir, "bars")
     if not days:
         return feed.limit(0)
-    feed = feed.where(F.col("trade_date") >= F.date_sub(F.lit(min(days)), rules.lookback_days))
+    feed = feed.where(F.col("trade_date") >= rules.lookback_start(min(days)))
     return feed if with_later_bars else feed.where(F.col("trade_date") <= max(days))
 
 

@@ -13,9 +13,21 @@ def all_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(read_table(spark, data_dir, "bars"))
 
 
-def offered_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The given log of offers, and the quiz messages in the outboxes of `out_dir`, which have no `offered_at`.
+
+    So a sender that works from those outboxes needs to send back only its receipts.
+    """
+    log = read_table(spark, data_dir, "outbox_log")
+    for outbox in ("quiz_outbox", "quiz_stream_outbox") if out_dir else ():
+        offers = output_table(spark, out_dir, outbox).read().drop("batch_id", "payload")
+        log = log.unionByName(offers, allowMissingColumns=True)
+    return log
+
+
+def offered_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quiz job's past offers, with their outcomes."""
-    return quiz_offers(read_table(spark, data_dir, "outbox_log"), read_table(spark, data_dir, "receipts"))
+    return quiz_offers(offer_log(spark, data_dir, out_dir), read_table(spark, data_dir, "receipts"))
 
 
 def sent_articles(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

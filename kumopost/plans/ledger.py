@@ -20,7 +20,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 
     Returns what it then holds, and whether each entry was `inserted`, `updated` or `kept`.
     """
-    return _merge(spark, data_dir, out_dir, delivery.ledger_writes(offered_articles(spark, data_dir)))
+    return _merge(spark, data_dir, out_dir, delivery.ledger_writes(offered_articles(spark, data_dir, out_dir)))
 
 
 def ledger_import(

@@ -6,7 +6,7 @@ from kumopost.operators import consensus, links, quiz
 from kumopost.operators.delivery import offers_per_article
 from kumopost.operators.digests import message_id, quiz_messages
 from kumopost.operators.joins import lookup
-from kumopost.plans.inputs import sent_articles
+from kumopost.plans.inputs import offer_log, sent_articles
 from kumopost.plans.ledger import ledger_upsert
 from kumopost.plans.pages import current_pages
 from kumopost.rules import QUIZ_RULES, QuizRules
@@ -44,8 +44,9 @@ def quiz_digest_resume(
     """Restart the quiz job: record accepted deliveries in the stored ledger, then offer what is still unsent."""
     folder = output_folder(spark, out_dir)
     ledger_upsert(spark, data_dir, out_dir=folder)
+    earlier_offers = offers_per_article(offer_log(spark, data_dir, out_dir))
     digests = quiz_digest(spark, data_dir, run_id=run_id, rules=rules, out_dir=folder)
-    return digests.join(offers_per_article(read_table(spark, data_dir, "outbox_log")), "url", "left").selectExpr(
+    return digests.join(earlier_offers, "url", "left").selectExpr(
         "url", "request_id", "date_label", "content", "nvl(n_offers, 0) AS n_earlier_offers"
     )
 

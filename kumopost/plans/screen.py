@@ -1,6 +1,6 @@
 """The daily stock screen and its alert, and a view of each of its steps."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from kumopost.operators.rows import latest_per_key
 from kumopost.plans.feed import bars_lookback_scan
 from kumopost.rules import DEFAULT_ALERT_AS_OF, DEFAULT_ALERT_RUN_TS, DEFAULT_AS_OF, SCREEN_RULES, ScreenRules
 from kumopost.sources.bar_files import accepted_bars, checked_files, rejected_symbols
-from kumopost.sources.outputs import output_table
+from kumopost.sources.outputs import output_table, read_bar_range
 from kumopost.sources.tables import read_downloads, read_universe, require_columns
 from kumopost.sources.workspace import cached, materialized, output_folder
 
@@ -21,17 +21,23 @@ def stock_screen(
     data_dir: str,
     *,
     as_of: date = DEFAULT_AS_OF,
+    stored_bars: bool = False,
     rules: ScreenRules = SCREEN_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
     """The listed, normally quiet stocks with a volume spike and a recent golden cross, below a bearish cloud.
 
-    They replace those of the same `as_of` in the stored `matches` table.
+    They replace those of the same `as_of` in the stored `matches` table. With `stored_bars`, the
+    compacted `bars` table in `out_dir` is screened instead of the raw feed, which saves a shuffle.
     """
     require_columns(spark, data_dir, "listings")
-    bars = bars_lookback_scan(spark, data_dir, as_of=as_of, rules=rules)
+    folder = output_folder(spark, out_dir)
+    if stored_bars:
+        bars = read_bar_range(output_table(spark, folder, "bars"), rules.lookback_start(as_of), as_of)
+    else:
+        bars = bars_lookback_scan(spark, data_dir, as_of=as_of, rules=rules)
     matches = screen.screen_matches(bars, read_universe(spark, data_dir), rules)
-    table = output_table(spark, output_folder(spark, out_dir), "matches")
+    table = output_table(spark, folder, "matches")
     return table.replace(matches.select(F.lit(as_of).alias("as_of"), "*"), [str(as_of)]).drop("as_of")
 
 
@@ -60,7 +66,7 @@ def stock_screen_alert(
 
     with cached(checked_files(read_downloads(spark, data_dir, files))) as checked:
         rejected = store("run_quarantine", rejected_symbols(checked).select(this_run, "*"))
-        bars = accepted_bars(checked).where(F.col("trade_date").between(as_of - timedelta(rules.lookback_days), as_of))
+        bars = accepted_bars(checked).where(F.col("trade_date").between(rules.lookback_start(as_of), as_of))
         found = screen.screen_matches(bars, read_universe(spark, data_dir), rules)
         matches = store("run_matches", found.select(this_run, this_day, "*"))
 

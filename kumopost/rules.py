@@ -1,7 +1,7 @@
 """The periods, thresholds, selectors and words that define the two jobs."""
 
 from dataclasses import asdict, dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 MARKETS = ("KOSPI", "KOSDAQ")
 
@@ -33,6 +33,10 @@ class ScreenRules:
             if value < least:
                 raise ValueError(f"{name} must be at least {least}, not {value}")
 
+    def lookback_start(self, as_of: date) -> date:
+        """The first day that a screen on `as_of` looks at."""
+        return as_of - timedelta(min(self.lookback_days, (as_of - date.min).days))
+
 
 @dataclass(frozen=True)
 class QuizRules:

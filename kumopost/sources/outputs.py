@@ -17,6 +17,10 @@ def _month(day: str) -> str:
     return f"left(string({day}), 7)"
 
 
+def _week(day: str) -> str:
+    return f"trunc({day}, 'week')"
+
+
 # Name: (schema, partition). Logs are partitioned by time, so that an upsert rewrites only their recent end.
 OUTPUTS = {
     "bars": (SCHEMAS["bars"], _month("trade_date")),
@@ -46,11 +50,11 @@ OUTPUTS = {
         "url string, title string, answer string, first_seen_at timestamp, last_seen_at timestamp",
         _month(day_of("first_seen_at")),
     ),
-    "fetches": ("url string, fetched_at timestamp, status int", _month(day_of("fetched_at"))),
+    "fetches": ("url string, fetched_at timestamp, status int", _week(day_of("fetched_at"))),
     "fetch_health": (
         "site string, fetch_day date, n_fetches bigint, n_ok bigint, n_blocked bigint, n_unanswered bigint, "
         "n_other bigint",
-        _month("fetch_day"),
+        _week("fetch_day"),
     ),
     # Neighbouring runs share a partition, and there are at most 64 however the ids are spread.
     "delivery_status": (

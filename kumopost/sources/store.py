@@ -19,6 +19,8 @@ from kumopost.sources.tables import empty_table
 from kumopost.sources.workspace import cached
 
 _PARTITIONS_PER_TASK = 8
+# With fewer, several partitions would often hash to the same task while others stay idle.
+_MIN_HASH_SLOTS = 256
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -131,7 +133,7 @@ class StoredTable:
             placed = placed.repartition(tasks, "part")
         else:
             # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-            placed = placed.hint("rebalance", "part")
+            placed = placed.hint("rebalance", max(tasks, _MIN_HASH_SLOTS), "part")
         subfolder = self.versions.stage(placed.write.partitionBy("part").parquet)
         written = {
             unquote(name.removeprefix("part=")): f"{subfolder}/{name}"

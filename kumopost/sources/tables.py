@@ -1,6 +1,6 @@
 """The input tables, each a Parquet file or folder named `<table>.parquet` inside a data folder."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,8 +93,7 @@ def read_universe(spark: SparkSession, data_dir: str, markets: tuple[str, ...] =
 
 def read_lookback(spark: SparkSession, data_dir: str, as_of: date, rules: ScreenRules = SCREEN_RULES) -> DataFrame:
     """The raw bar feed that a screen on `as_of` looks at."""
-    start = as_of - timedelta(days=rules.lookback_days)
-    return read_table(spark, data_dir, "bars").where(F.col("trade_date").between(start, as_of))
+    return read_table(spark, data_dir, "bars").where(F.col("trade_date").between(rules.lookback_start(as_of), as_of))
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

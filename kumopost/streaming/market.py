@@ -1,7 +1,5 @@
 """Follow the bar feed: current bars, golden-cross signals and the standing list of matches."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from kumopost.operators.measures import tail_bars
 from kumopost.operators.screen import matching_symbols, only_listed
 from kumopost.rules import SCREEN_RULES, ScreenRules
 from kumopost.sources.outputs import output_table, read_bar_range
+from kumopost.sources.store import StoredTable
 from kumopost.sources.tables import read_universe, stream_table
 from kumopost.sources.workspace import cached, output_folder
 from kumopost.streaming.runner import catch_up
@@ -46,23 +45,26 @@ def stream_golden_crosses(
     bars, signals = output_table(spark, folder, "bars"), output_table(spark, folder, "cross_signals")
 
     def process(batch: DataFrame, _: int) -> None:
-        history = bars.merge(batch, latest_of_both)
+        bars.merge(batch, latest_of_both)
         with cached(batch.groupBy("code").agg(F.min("trade_date").alias("since"))) as changed:
-            first_months = bars.partitions_of(changed.withColumnRenamed("since", "trade_date"))
-            months = [month for month in bars.partitions() if any(month >= first for first in first_months)]
-            unaffected = signals.read(months).join(changed, "code", "left").where("since IS NULL OR trade_date < since")
-            signals.replace(unaffected.drop("since").unionByName(_crosses_since(history, changed, rules)), months)
+            touched = bars.partitions_of(changed.withColumnRenamed("since", "trade_date"))
+            months = [month for month in bars.partitions() if touched and month >= min(touched)]
+            standing = signals.read(months).join(changed, "code", "left").where("since IS NULL OR trade_date < since")
+            signals.replace(standing.drop("since").unionByName(_crosses_since(bars, months, changed, rules)), months)
 
     catch_up(stream_table(spark, data_dir, "bars", files_per_batch), process, folder, "golden_crosses")
     return signals.read()
 
 
-def _crosses_since(bars: DataFrame, changed: DataFrame, rules: ScreenRules) -> DataFrame:
-    """The crosses of each changed code from its `since` on. Of its earlier bars only the last few are shuffled."""
-    history = bars.select(*BAR_KEY, "close").join(changed, "code")
-    lead_in = tail_bars(history.where("trade_date < since"), max(rules.fast_bars, rules.slow_bars)).drop("bars_back")
-    crosses = golden_crosses(history.where("trade_date >= since").union(lead_in), rules)
-    return crosses.select(*BAR_KEY, "ma_fast", "ma_slow")
+def _crosses_since(bars: StoredTable, months: list[str], changed: DataFrame, rules: ScreenRules) -> DataFrame:
+    """The crosses of each changed code from its `since` on, which lies in one of the months.
+
+    The averages also need the few bars before. Those may be of any age, so the older months are
+    scanned too, but each task keeps only the last bars of each code.
+    """
+    older = tail_bars(bars.read(set(bars.partitions()) - set(months)), max(rules.fast_bars, rules.slow_bars))
+    history = bars.read(months).union(older.drop("bars_back")).join(changed, "code")
+    return golden_crosses(history, rules).where("trade_date >= since").select(*BAR_KEY, "ma_fast", "ma_slow")
 
 
 def stream_stock_screen(
@@ -84,7 +86,7 @@ def stream_stock_screen(
         bars.merge(batch, latest_of_both)
         (as_of,) = bars.read(bars.partitions()[-1:]).agg(F.max("trade_date")).first()
         if as_of is not None:
-            lookback = read_bar_range(bars, as_of - timedelta(rules.lookback_days), as_of)
+            lookback = read_bar_range(bars, rules.lookback_start(as_of), as_of)
             matches = only_listed(matching_symbols(lookback, rules), read_universe(spark, data_dir))
             standing.replace_all(matches.select("code", F.lit(as_of).alias("as_of"), "last_date", "close"))
 

@@ -39,7 +39,7 @@ def stream_new_articles(
     folder = output_folder(spark, out_dir)
     outbox = output_table(spark, folder, "quiz_stream_outbox")
     recorded = ledger_upsert(spark, data_dir, out_dir=folder)
-    closed = closing_times(read_ledger(spark, data_dir), recorded, offered_articles(spark, data_dir))
+    closed = closing_times(read_ledger(spark, data_dir), recorded, offered_articles(spark, data_dir, out_dir))
     pages = current_pages(spark, data_dir).select("url", "html")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +94,7 @@ def stream_fetch_health(
     """Keep the stored `fetch_health`: successful, refused and unanswered fetches per site and day.
 
     A repeat may come in any later batch, so the distinct fetches are kept too, without their html, and
-    the months that a batch touches are counted again from them.
+    the weeks that a batch touches are counted again from them.
     """
     folder = output_folder(spark, out_dir)
     fetches, health = output_table(spark, folder, "fetches"), output_table(spark, folder, "fetch_health")

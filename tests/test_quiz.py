@@ -117,7 +117,6 @@ def test_an_article_is_offered_until_a_delivery_is_accepted(spark, tmp_path):
 
     def attempt(run_id, status):
         (offer,) = outbox.read([str(run_id)]).collect()
-        add_file(data_dir, "outbox_log", [(*offer[:-1], at(DAY, run_id))])
         add_file(data_dir, "receipts", [(run_id, offer.message_id, status, at(DAY, run_id))])
         return json.loads(offer.payload)
 

@@ -87,6 +87,12 @@ def test_many_days_are_measured_like_each_alone(spark, odd_dir, rules):
     assert_same_rows(together, alone)
 
 
+def test_the_stored_bars_screen_like_the_feed(spark, odd_dir, tmp_path):
+    feed.current_bars(spark, odd_dir, out_dir=tmp_path)
+    matches = screen.stock_screen(spark, odd_dir, stored_bars=True, out_dir=tmp_path)
+    assert_same_rows(matches, screen.stock_screen(spark, odd_dir))
+
+
 def test_rules_are_validated():
     with pytest.raises(ValueError, match="slow_bars"):
         ScreenRules(slow_bars=0)
