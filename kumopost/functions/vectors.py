@@ -1,9 +1,13 @@
 """The matrix arithmetic that runs on one bounded tile of charts inside a task."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 
+# Intermediate matrices stay within a few tens of megabytes.
 _ROWS_PER_PRODUCT = 64
+_SERIES_PER_PART = 256
 # A variance this small beside the sum of squares is the rounding error of a constant series.
 _CONSTANT = 1e-12
 
@@ -26,21 +30,10 @@ def best_products(left: np.ndarray, right: np.ndarray, count: int) -> tuple[np.n
     return np.concatenate(indexes), np.concatenate(values)
 
 
-def correlated(left: pa.Table, right: pa.Table, threshold: float, min_common: int) -> np.ndarray:
-    """Which left and right series correlate at `threshold` or more over at least `min_common` shared days.
-
-    Each row has the lists `days` and `values`.
-    """
-    days = np.unique(np.concatenate([side["days"].combine_chunks().flatten() for side in (left, right)]))
-
-    def spread(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        own_days = side["days"].combine_chunks()
-        cells = own_days.value_parent_indices().to_numpy(), np.searchsorted(days, own_days.flatten())
-        values, present = np.zeros((2, len(side), len(days)))
-        values[cells], present[cells] = side["values"].combine_chunks().flatten(), 1
-        return values, present
-
-    (x, has_x), (y, has_y) = spread(left), spread(right)
+def _correlated(x: np.ndarray, y: np.ndarray, threshold: float, min_common: int) -> np.ndarray:
+    """Which rows of x and y correlate at `threshold` or more over at least `min_common` columns without NaN."""
+    has_x, has_y = (np.isfinite(side).astype(float) for side in (x, y))
+    x, y = np.where(has_x, x, 0), np.where(has_y, y, 0)
     n = has_x @ has_y.T
     sum_x, sum_y = x @ has_y.T, has_x @ y.T
     squares_x, squares_y = n * (x**2 @ has_y.T), n * (has_x @ y.T**2)
@@ -49,13 +42,31 @@ def correlated(left: pa.Table, right: pa.Table, threshold: float, min_common: in
     return comparable & (n * (x @ y.T) - sum_x * sum_y >= threshold * np.sqrt(np.abs(spread_x * spread_y)))
 
 
-def lowest_connected(n_nodes: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
-    """For each of the nodes 0 to `n_nodes - 1`, the lowest node that the edges connect it to."""
-    roots = np.arange(n_nodes)
-    while len(one_end):
+def _joined(roots: np.ndarray, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, once further edges are added to those that gave `roots`."""
+    while (apart := roots[one_end] != roots[other_end]).any():
+        one_end, other_end = roots[one_end[apart]], roots[other_end[apart]]
         np.minimum.at(roots, np.maximum(one_end, other_end), np.minimum(one_end, other_end))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-        apart = roots[one_end] != roots[other_end]
-        one_end, other_end = roots[one_end[apart]], roots[other_end[apart]]
+    return roots
+
+
+def correlation_roots(
+    series: pa.Table, left: np.ndarray, right: np.ndarray, threshold: float, min_common: int
+) -> np.ndarray:
+    """For each series, the lowest row that chains of correlated left and right rows connect it to.
+
+    A series is the lists `days` and `values`. Rows that are all connected already aren't compared again.
+    """
+    own_days = series["days"].combine_chunks()
+    days, columns = np.unique(own_days.flatten(), return_inverse=True)
+    values = np.full((len(series), len(days)), np.nan)
+    values[own_days.value_parent_indices().to_numpy(), columns] = series["values"].combine_chunks().flatten()
+    roots = np.arange(len(series))
+    parts = (np.split(side, range(_SERIES_PER_PART, len(side), _SERIES_PER_PART)) for side in (left, right))
+    for some, others in product(*parts):
+        if len(np.union1d(roots[some], roots[others])) > 1:
+            rows, partners = np.nonzero(_correlated(values[some], values[others], threshold, min_common))
+            roots = _joined(roots, some[rows], others[partners])
     return roots

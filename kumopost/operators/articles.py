@@ -90,8 +90,8 @@ def kind_of(text: str, rules: QuizRules = QUIZ_RULES) -> str:
 
 def with_segment_kinds(articles: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Give each segment its `kind`, and an answer its `answer`: the text without its first marker."""
-    marker = literal(f"{re.escape(rules.answer_word)}[{WHITE_SPACE}]*[-:][{WHITE_SPACE}]*")
-    answer = trimmed(f"array_join(split(s.text, {marker}, 2), '')")
+    through_marker = literal(rf"(?s)\A(.*?){re.escape(rules.answer_word)}[{WHITE_SPACE}]*[-:][{WHITE_SPACE}]*")
+    answer = trimmed(f"regexp_replace(s.text, {through_marker}, '$1')")
     classified = f"""struct(s.block_pos AS block_pos, s.seg_pos AS seg_pos, s.text AS text,
                             {kind_of("s.text", rules)} AS kind,
                             IF({contains_any("s.text", rules.answer_markers)}, {answer}, NULL) AS answer)"""

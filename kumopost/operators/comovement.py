@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.functions import vectors
-from kumopost.functions.vectors import correlated, lowest_connected
+from kumopost.functions.vectors import correlation_roots
 from kumopost.operators.graph import connected_components
 from kumopost.operators.indicators import BY_DATE
 from kumopost.operators.joins import lookup
+from kumopost.session import shuffle_tasks
 from kumopost.shipping import ship_with_tasks
 from kumopost.sources.workspace import materialized
 
 ship_with_tasks(vectors.__name__)
 
-# Codes per block. Two blocks meet in a task as a few matrices of 32 MB each.
-_BLOCK_CODES = 2048
+# Codes per block. Larger blocks mean fewer copies in the shuffle; two of the largest take about 64 MB.
+_MIN_BLOCK_CODES = 256
+_MAX_BLOCK_CODES = 32_768
 
 
 def return_series(bars: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def return_series(bars: DataFrame) -> DataFrame:
 
 
 def correlation_groups(
-    series: DataFrame, threshold: float = 0.7, min_common_days: int = 60, block_codes: int = _BLOCK_CODES
+    series: DataFrame, threshold: float = 0.7, min_common_days: int = 60, block_codes: int = _MAX_BLOCK_CODES
 ) -> DataFrame:
     """Each code's `group_code` and `group_size`, where chains of correlated codes form a group.
 
@@ -46,13 +48,14 @@ def correlation_groups(
     """
     series = materialized(series)
     comparable = series.where(f"size(days) >= {min_common_days}")
-    n_blocks = max(1, math.ceil(comparable.count() / block_codes))
+    n_codes = comparable.count()
+    enough_for_all_tasks = min(math.isqrt(8 * shuffle_tasks(series.sparkSession)), n_codes // _MIN_BLOCK_CODES)
+    n_blocks = max(1, enough_for_all_tasks, math.ceil(n_codes / block_codes))
 
     def spanning_forest(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("code")
         left, right = (np.flatnonzero(tile["block"].to_numpy() == block.as_py()) for block in key)
-        rows, columns = np.nonzero(correlated(tile.take(left), tile.take(right), threshold, min_common_days))
-        roots = lowest_connected(len(tile), left[rows], right[columns])
+        roots = correlation_roots(tile, left, right, threshold, min_common_days)
         linked = np.flatnonzero(roots != np.arange(len(tile)))
         return pa.table({"node": tile["code"].take(linked), "other": tile["code"].take(roots[linked])})
 

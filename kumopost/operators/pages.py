@@ -22,6 +22,9 @@ ship_with_tasks(markup.__name__, markup_repair.__name__)
 
 FETCH_KEY = ["url", "fetched_at"]
 
+# Spark lets a string hold bytes that are not UTF-8, on which Python would fail.
+_READABLE_HTML = "make_valid_utf8(nvl(html, ''))"
+
 
 def latest_fetches(snapshots: DataFrame, *extra: Column) -> DataFrame:
     """Each url's latest fetch, whatever its status, plus any `extra` aggregates over all its fetches."""
@@ -60,10 +63,11 @@ def with_elements(pages: DataFrame, selectors: Iterable[str], with_html: bool =
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (find_elements(html.as_py() or "", wanted, with_html) for html in batch["html"])
+            found = (find_elements(html.as_py(), wanted, with_html) for html in batch["html"])
             yield batch.drop_columns("html").append_column("elements", pa.array(found, arrow_type, size=len(batch)))
 
-    return pages.mapInArrow(read, StructType([*pages.drop("html").schema, elements]))
+    schema = StructType([*pages.drop("html").schema, elements])
+    return pages.withColumn("html", F.expr(_READABLE_HTML)).mapInArrow(read, schema)
 
 
 def with_repaired_markup(pages: DataFrame) -> DataFrame:
@@ -71,9 +75,9 @@ def with_repaired_markup(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf(StringType())
     def mend(html: pa.Array) -> pa.Array:
-        return pa.array([repaired(page or "") for page in html.to_pylist()], pa.string())
+        return pa.array([repaired(page) for page in html.to_pylist()], pa.string())
 
-    return pages.withColumn("mended", mend("html")).selectExpr(
+    return pages.withColumn("mended", mend(F.expr(_READABLE_HTML))).selectExpr(
         "* EXCEPT (html, mended)", "nvl(mended, html) AS html", "mended IS NOT NULL AS repaired"
     )
 

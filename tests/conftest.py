@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.buffer.pageSize": "1m",
+            "spark.buffer.pageSize": "200k",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -6,6 +6,7 @@ All sites and articles here are made up for the tests.
 import json
 from dataclasses import replace
 from datetime import date
+from itertools import product
 
 from kumopost.operators.articles import read_articles, read_quizzes
 from kumopost.plans import pages, quiz
@@ -71,6 +72,18 @@ def test_pairing(spark):
     assert {page.url: list(map(tuple, page.pairs)) for page in quizzes} == PAIRS
 
 
+def test_pairing_of_every_short_sequence_of_segments(spark):
+    segments = ("[title {}]", "[정답: {}]", "[정답:]", "[■ {}]")
+    bodies = ["".join(segment.format(n) for n, segment in enumerate(order)) for order in product(segments, repeat=6)]
+    for body, pairs in read_quizzes(as_pages(spark, bodies)).select("url", "pairs").collect():
+        assert list(map(tuple, pairs)) == Page(bold(body)).pairs
+
+
+def test_bytes_that_are_not_text_fail_nothing(spark):
+    broken = spark.sql("SELECT concat('<h1>a', string(X'FF'), '</h1>') AS html")
+    assert read_articles(broken).first().title == "a\ufffd"
+
+
 def test_title_and_body_with_their_fallbacks(spark):
     articles = read_articles(as_pages(spark, ARTICLES)).drop("body_html", "blocks")
     assert_same_rows(articles, [(html, *expected) for html, expected in ARTICLES.items()])
