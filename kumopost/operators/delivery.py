@@ -7,6 +7,7 @@ neither a retry storm nor repeated rows can multiply the join.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kumopost.functions.dates import parse_date
 from kumopost.functions.web import SUCCEEDED
 from kumopost.operators.rows import latest_per_key
 
@@ -100,6 +101,24 @@ def reconcile(ledger: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
+def unalerted_days(bars: DataFrame, runs: DataFrame, offers: DataFrame) -> DataFrame:
+    """The trading days, from the first run date on, for which no screen digest was delivered, and why."""
+    digests = offers.where("job = 'screen'").selectExpr(
+        f"{parse_date('msg_key')} AS day", "IF(delivered_at IS NULL, 'offer', 'delivery') AS event"
+    )
+    counts = (f"count_if(event = '{event}') AS n_{event}s" for event in ("bar", "run", "offer"))
+    finding = "CASE WHEN n_offers > 0 THEN 'not_delivered' WHEN n_runs > 0 THEN 'not_offered' ELSE 'not_run' END"
+    return (
+        digests.union(bars.selectExpr("trade_date", "'bar'"))
+        .union(runs.selectExpr("as_of", "'run'"))
+        .groupBy("day")
+        .agg(*map(F.expr, counts), F.expr("bool_or(event = 'delivery') AS delivered"))
+        .where("n_bars > 0 AND NOT delivered")
+        .where(F.col("day") >= runs.select(F.min("as_of")).scalar())
+        .selectExpr("day AS trade_date", "n_runs", "n_offers", f"{finding} AS finding")
+    )
+
+
 def merge_entries(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
     """The ledger with one incoming entry per url merged in, and the `action` taken on each.
 

@@ -47,7 +47,7 @@ def _with_screen_message(runs: DataFrame, lists: DataFrame) -> DataFrame:
 
 def screen_digests(runs: DataFrame, matches: DataFrame) -> DataFrame:
     """Add `n_matches` and `content` to each run, from the matches of its `as_of` sorted by code and name."""
-    lists = joined_in_order(_match_lines(matches), "as_of", F.expr("left(code, 4)"), _LINE_ORDER, "\n")
+    lists = joined_in_order(_match_lines(matches), "as_of", _LINE_ORDER, "\n")
     return _with_screen_message(runs, lists).select(*runs.columns, "n_matches", "content")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kumopost.functions.dates import day_of
 from kumopost.functions.web import site_of
-from kumopost.operators.articles import read_quizzes
+from kumopost.operators.articles import pair_rows, read_quizzes
 from kumopost.operators.digests import with_answer_list, with_quiz_message
 from kumopost.operators.joins import lookup
 from kumopost.operators.links import first_links, first_links_on
@@ -17,6 +17,8 @@ from kumopost.operators.timeline import with_latest_event_time
 from kumopost.rules import QUIZ_RULES, QuizRules
 from kumopost.sources.workspace import materialized
 
+ANSWER_KEY = ["url", "title", "answer"]
+
 
 def unsent(links: DataFrame, ledger: DataFrame) -> DataFrame:
     """The links whose exact url is not in the ledger."""
@@ -115,6 +117,38 @@ def changes_after_send(ledger: DataFrame, snapshots: DataFrame, rules: QuizRules
     )
 
 
+def seen_span(sightings: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's earliest `first_seen_at` and latest `last_seen_at`."""
+    return sightings.groupBy(*key).agg(
+        F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")
+    )
+
+
+def answers_seen(snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """Every pair that any fetch of a url showed, and when first and last. Polls of the same html are parsed once."""
+    fetches = successful(snapshots).selectExpr("*", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at")
+    quizzes = read_quizzes(seen_span(fetches, ["url", "html"]), rules)
+    return seen_span(pair_rows(quizzes, "url", "first_seen_at", "last_seen_at"), ANSWER_KEY)
+
+
+def answer_delays(snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """Per site, how many answers were missing when their article was first fetched, and how late they came."""
+    published = successful(snapshots).groupBy("url").agg(F.min("fetched_at").alias("published_at"))
+    hours = "nullif(unix_micros(first_seen_at) - unix_micros(published_at), 0) / 3.6e9"
+    delays = (
+        "count(*) AS n_answers",
+        "count(hours) AS n_late",
+        "avg(hours) AS mean_hours_late",
+        "max(hours) AS max_hours_late",
+    )
+    return (
+        lookup(answers_seen(snapshots, rules), published, "url")
+        .selectExpr(f"{site_of('url')} AS site", f"{hours} AS hours")
+        .groupBy("site")
+        .agg(*map(F.expr, delays))
+    )
+
+
 def extraction_yield(requests: DataFrame, snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Per site and month of first fetch, how often its requested articles fell back or lost answers."""
     pages = current_pages(snapshots)

@@ -36,18 +36,19 @@ def exploded(rows: DataFrame, array: str, *keep: str) -> DataFrame:
     return rows.selectExpr(*keep, f"posexplode_outer({array}) AS (pos, item)").where("pos IS NOT NULL")
 
 
-def joined_in_order(rows: DataFrame, key: str, chunk: Column, order: Sequence[str], separator: str) -> DataFrame:
-    """One document per key: `n_rows`, and the rows' `text` joined in `order`.
+def joined_in_order(rows: DataFrame, key: str, order: Sequence[str], separator: str) -> DataFrame:
+    """One document per key: `n_rows`, and the rows' `text` joined in `order`. Reads the rows twice.
 
-    `chunk` is a coarser form of the same order. Chunks are sorted and joined in parallel, so the task
-    that completes a document only concatenates them. The document must still fit in one row.
+    A large key is cut into ranges that are sorted and joined in parallel, so the task that completes
+    a document only concatenates them. The document must still fit in one row.
     """
 
     def joined(*sort_key: str) -> Column:
         parts = F.expr(f"sort_array(collect_list(struct({', '.join(sort_key)}, text))).text")
         return F.array_join(parts, separator).alias("text")
 
-    chunks = rows.groupBy(key, chunk.alias("chunk")).agg(F.count("*").alias("n_rows"), joined(*order))
+    ranges = rows.repartitionByRange(key, *order).withColumn("chunk", F.spark_partition_id())
+    chunks = ranges.groupBy(key, "chunk").agg(F.count("*").alias("n_rows"), joined(*order))
     return chunks.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), joined("chunk"))
 
 

@@ -48,7 +48,8 @@ def screen_digest(
     runs = read_table(spark, data_dir, "screen_runs")
     if run_ids is not None:
         runs = runs.where(F.col("screen_run_id").isin(*run_ids))
-    digests = materialized(screen_digests(runs, _named_matches(spark, data_dir, _days_of(runs), rules)).drop("run_ts"))
+    matches = materialized(_named_matches(spark, data_dir, _days_of(runs), rules))
+    digests = materialized(screen_digests(runs, matches).drop("run_ts"))
     messages = screen_messages(digests, "screen_run_id")
     outbox = output_table(spark, output_folder(spark, out_dir), "screen_outbox")
     outbox.replace(messages, outbox.partitions_of(messages))

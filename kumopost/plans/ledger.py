@@ -58,8 +58,7 @@ def ledger_export(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 
 def delivery_acks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that the webhook accepted, with the time of delivery and the number of attempts."""
-    offers = delivery.offer_outcomes(read_table(spark, data_dir, "outbox_log"), read_table(spark, data_dir, "receipts"))
-    return delivery.delivered(offers).drop("offered_at", "last_attempt")
+    return delivery.delivered(_offers(spark, data_dir)).drop("offered_at", "last_attempt")
 
 
 def undelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +71,16 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.reconcile(read_ledger(spark, data_dir), offered_articles(spark, data_dir))
 
 
+def missed_screen_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading days on which subscribers got no screen alert: it was not run, not offered or not delivered."""
+    bars, runs = read_table(spark, data_dir, "bars"), read_table(spark, data_dir, "screen_runs")
+    return delivery.unalerted_days(bars, runs, _offers(spark, data_dir))
+
+
+def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.offer_outcomes(read_table(spark, data_dir, "outbox_log"), read_table(spark, data_dir, "receipts"))
+
+
 def _merge(spark: SparkSession, data_dir: str, out_dir: str | None, incoming: DataFrame) -> DataFrame:
     """Upsert into the stored ledger, which starts from the given one if it is new."""
     table = output_table(spark, output_folder(spark, out_dir), "ledger")

@@ -58,3 +58,14 @@ SELECT url, bool_or(stored) AS in_ledger, count(*) FILTER (NOT stored) AS n_deli
 FROM (SELECT url, true AS stored FROM ledger UNION ALL SELECT url, false FROM ({_DELIVERIES}))
 GROUP BY url HAVING NOT in_ledger OR n_deliveries != 1
 """
+
+MISSED_SCREEN_ALERTS = f"""
+SELECT *, if(n_offers > 0, 'not_delivered', if(n_runs > 0, 'not_offered', 'not_run')) AS finding
+FROM (
+    SELECT trade_date, (SELECT count(*) FROM screen_runs WHERE as_of = trade_date) AS n_runs,
+           (SELECT count(DISTINCT (run_id, message_id)) FROM outbox_log
+            WHERE job = 'screen' AND msg_key = trade_date::VARCHAR) AS n_offers
+    FROM (SELECT DISTINCT trade_date FROM bars WHERE trade_date >= (SELECT min(as_of) FROM screen_runs))
+    WHERE trade_date::VARCHAR NOT IN (SELECT msg_key FROM ({DELIVERY_ACKS}) WHERE job = 'screen')
+)
+"""

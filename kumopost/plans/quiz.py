@@ -128,6 +128,11 @@ def answers_changed_after_send(spark: SparkSession, data_dir: str, *, rules: Qui
     return quiz.changes_after_send(read_ledger(spark, data_dir), read_table(spark, data_dir, "snapshots"), rules)
 
 
+def late_answers(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """How long each site keeps adding answers to its articles. As one is sent only once, this says how long to wait."""
+    return quiz.answer_delays(read_table(spark, data_dir, "snapshots"), rules)
+
+
 def extraction_drift(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Extraction yield per site and month, to notice when a redesign breaks the selectors or the bold markup."""
     return quiz.extraction_yield(_requests(spark, data_dir), read_table(spark, data_dir, "snapshots"), rules)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kumopost.functions.dates import day_of, format_instant, parse_instant
+from kumopost.functions.dates import format_instant, parse_instant
 from kumopost.functions.text import filled, json_string
 from kumopost.functions.web import site_of
 from kumopost.operators.rows import joined_in_order, latest_per_key
@@ -51,7 +51,7 @@ def ledger_documents(ledger: DataFrame) -> DataFrame:
         timestamp=f"""nvl(concat('"', {format_instant("processed_at")}, '"'), 'null')""",
     )
     members = ledger.selectExpr(f"{site_of('url')} AS site", "processed_at", "url", f"{member} AS text")
-    documents = joined_in_order(members, "site", F.expr(day_of("processed_at")), ["processed_at", "url"], ",\n")
+    documents = joined_in_order(members, "site", ["processed_at", "url"], ",\n")
     return documents.selectExpr("site", "n_rows AS n_entries", r"concat('{\n', text, '\n}') AS body")
 
 

@@ -1,15 +1,13 @@
 """Follow the fetch log and the quiz requests: new answers, fetch health and articles to offer."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kumopost.operators.articles import pair_rows, read_quizzes
 from kumopost.operators.delivery import closing_times
 from kumopost.operators.digests import quiz_messages
 from kumopost.operators.joins import lookup
 from kumopost.operators.links import first_links
-from kumopost.operators.pages import daily_fetch_counts, successful
-from kumopost.operators.quiz import follow_links
+from kumopost.operators.pages import daily_fetch_counts
+from kumopost.operators.quiz import ANSWER_KEY, answers_seen, follow_links, seen_span
 from kumopost.operators.rows import distinct_union
 from kumopost.plans.inputs import offered_articles
 from kumopost.plans.ledger import ledger_upsert
@@ -20,8 +18,6 @@ from kumopost.sources.tables import read_ledger, stream_table
 from kumopost.sources.workspace import cached, output_folder
 from kumopost.streaming.runner import catch_up
 
-_ANSWER_KEY = ["url", "title", "answer"]
-
 
 def stream_new_articles(
     spark: SparkSession,
@@ -72,22 +68,16 @@ def stream_new_answers(
     folder = output_folder(spark, out_dir)
     answers = output_table(spark, folder, "answers")
 
+    def widened(stored: DataFrame, seen: DataFrame) -> DataFrame:
+        return seen_span(stored.unionByName(seen), ANSWER_KEY)
+
     def process(batch: DataFrame, _: int) -> None:
-        fetches = successful(batch).selectExpr("*", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at")
-        quizzes = read_quizzes(_seen_span(fetches, ["url", "html"]), rules)
-        pairs = pair_rows(quizzes, "url", "first_seen_at", "last_seen_at").drop("ordinal")
-        answers.merge(pairs, lambda old, new: _seen_span(old.unionByName(new), _ANSWER_KEY), moving_key=_ANSWER_KEY)
+        answers.merge(answers_seen(batch, rules), widened, moving_key=ANSWER_KEY)
 
     catch_up(stream_table(spark, data_dir, "snapshots", files_per_batch), process, folder, "new_answers")
     return answers.read()
 
 
-def _seen_span(sightings: DataFrame, key: list[str]) -> DataFrame:
-    return sightings.groupBy(*key).agg(
-        F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")
-    )
-
-
 def stream_fetch_health(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out_dir: str | None = None
 ) -> DataFrame:

@@ -222,6 +222,8 @@ def _deliveries(random: Random, articles: list[str]) -> tuple[list, list]:
         )
         for _ in range(120)
     }
+    for offset in range(-6, 6):
+        offers[7, f"d{offset}"] = ("screen", str(DEFAULT_AS_OF + timedelta(offset)), None, _instant(random))
     attempted = random.choices([*offers, (9, "never offered")], k=110)
     receipts = [(*offer, random.choice(_STATUSES[4:]), _instant(random)) for offer in attempted]
     return _with_repeats(random, [(*key, *rest) for key, rest in offers.items()]), _with_repeats(random, receipts)

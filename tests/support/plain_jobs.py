@@ -209,6 +209,15 @@ class PlainJobs:
                 seen[fetch["url"], *pair].append(fetch["fetched_at"])
         return ((*key, min(times), max(times)) for key, times in seen.items())
 
+    def late_answers(self):
+        delays = defaultdict(list)
+        for url, _, _, first_seen_at, _ in self.stream_new_answers():
+            published_at = min(time for time, fetch in self.fetches[url].items() if is_ok(fetch))
+            delays[site_of(url)].append((first_seen_at - published_at).total_seconds() / 3600)
+        for site, hours in delays.items():
+            late = list(filter(None, hours))
+            yield site, len(hours), len(late), sum(late) / len(late) if late else None, max(late, default=None)
+
     def request_outcomes(self):
         counts, chosen = Counter(), set()
         for request in self.requests:

@@ -75,3 +75,23 @@ def test_a_match_lapses_when_another_symbol_moves_the_lookback(spark, tmp_path):
     assert_same_rows(market.stream_stock_screen(spark, data_dir, out_dir=tmp_path), [("A", AS_OF, AS_OF, 950.0)])
     add_file(data_dir, "bars", [("B", AS_OF + timedelta(30), 1.0, 1.0, 1.0, 1, at(AS_OF))])
     assert market.stream_stock_screen(spark, data_dir, out_dir=tmp_path).isEmpty()
+
+
+def test_a_delivered_article_stays_closed_after_its_receipts_are_gone(spark, tmp_path):
+    # A site made up for the test.
+    site, day = "https://s.example", date(2025, 1, 5)
+    pages = {f"{site}/find": '<a href="/1">1월 5일 별콩 행운퀴즈 정답</a>', f"{site}/1": "x"}
+    snapshots = [(url, html, 200, at(day)) for url, html in pages.items()]
+    data_dir = write_tables(tmp_path / "in", snapshots=snapshots)
+
+    def offers_after_request(hour):
+        add_file(data_dir, "requests", [(hour, site, f"{site}/find", None, day, at(day, hour))])
+        offers = web.stream_new_articles(spark, data_dir, out_dir=tmp_path)
+        return dict(offers.select("request_id", "message_id").collect())
+
+    add_file(data_dir, "receipts", [(1, offers_after_request(1)[1], 500, at(day, 1))])
+    add_file(data_dir, "receipts", [(2, offers_after_request(2)[2], 200, at(day, 2))])
+    assert sorted(offers_after_request(3)) == [1, 2]
+
+    (tmp_path / "in" / "receipts.parquet" / "0002.parquet").unlink()
+    assert sorted(offers_after_request(4)) == [1, 2]
