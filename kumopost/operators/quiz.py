@@ -111,9 +111,11 @@ def changes_after_send(ledger: DataFrame, snapshots: DataFrame, rules: QuizRules
         read_quizzes(pages_at(snapshots, compared), rules)
         .groupBy("url")
         .agg(F.min_by("pairs", "fetched_at").alias("sent"), F.max_by("pairs", "fetched_at").alias("final"))
-        .selectExpr("url", "array_except(final, sent) AS added", "array_except(sent, final) AS removed")
-        .unpivot("url", ["added", "removed"], "change", "pairs")
-        .selectExpr("url", "inline(pairs)", "change")
+        .selectExpr("url", "size(sent) AS n_sent", "posexplode(concat(sent, final)) AS (pos, pair)")
+        .groupBy("url", "pair.title", "pair.answer")
+        .agg(F.expr("bool_or(pos < n_sent) AS in_sent"), F.expr("bool_or(pos >= n_sent) AS in_final"))
+        .where("in_sent != in_final")
+        .selectExpr(*ANSWER_KEY, "IF(in_final, 'added', 'removed') AS change")
     )
 
 
