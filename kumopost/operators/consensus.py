@@ -8,7 +8,7 @@ from kumopost.operators.joins import lookup, lookup_ids
 from kumopost.operators.links import first_links
 from kumopost.operators.quiz import linked_articles
 from kumopost.rules import QUIZ_RULES, QuizRules
-from kumopost.sources.workspace import materialized
+from kumopost.sources.workspace import materialized, written_out
 
 _QUIZ = ["target_date", "title"]
 
@@ -53,7 +53,7 @@ def site_trust(site_claims: DataFrame, iterations: int = 10) -> DataFrame:
         answers = weighted.groupBy("answer_id").agg(F.sum("trust").alias("behind"))
         quizzes = weighted.groupBy("quiz_id").agg(F.sum("trust").alias("total"))
         supported = lookup_ids(lookup_ids(votes, answers, "answer_id", n_answers), quizzes, "quiz_id", n_answers)
-        trust = materialized(supported.groupBy("site_id").agg(F.expr("avg(behind / total) AS trust")))
+        trust = written_out(supported.groupBy("site_id").agg(F.expr("avg(behind / total) AS trust")))
         weighted = lookup_ids(votes, trust, "site_id", n_sites)
     sites = numbered.groupBy("site_id", "base_url").agg(F.count("*").alias("n_claims"))
     return sites.join(trust, "site_id").drop("site_id")

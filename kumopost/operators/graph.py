@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.operators.joins import lookup
-from kumopost.sources.workspace import materialized
+from kumopost.sources.workspace import materialized, written_out
 
 _LEVELS_PER_UNION = 32
 
@@ -45,7 +45,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges.where("node != other").selectExpr("greatest(node, other) AS high", "least(node, other) AS low").distinct()
     )
     while not _is_star_forest(links):
-        links = materialized(_small_star(materialized(_large_star(links))))
+        links = written_out(_small_star(materialized(_large_star(links))))
     roots = links.selectExpr("high AS node", "low")
     return nodes.join(roots, "node", "left").selectExpr("node", "nvl(low, node) AS component")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kumopost.operators.bars import current_bars
-from kumopost.operators.delivery import quiz_offers
+from kumopost.operators.delivery import merge_entries, quiz_offers
 from kumopost.sources.outputs import output_table
 from kumopost.sources.tables import read_ledger, read_table
 
@@ -33,3 +33,9 @@ def offered_articles(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def sent_articles(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The urls in the given ledger or in the one stored in `out_dir`."""
     return read_ledger(spark, data_dir).union(output_table(spark, out_dir, "ledger").read()).select("url")
+
+
+def whole_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Each url's latest entry in the given ledger or in the one stored in `out_dir`."""
+    stored, given = output_table(spark, out_dir, "ledger"), read_ledger(spark, data_dir)
+    return merge_entries(stored.read(), given).drop("action") if stored.partitions() else given

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kumopost.operators import delivery
 from kumopost.operators.rows import latest_per_key
-from kumopost.plans.inputs import offered_articles
+from kumopost.plans.inputs import offered_articles, whole_ledger
 from kumopost.sources.ledger_files import ledger_documents, ledger_entries, write_documents
 from kumopost.sources.outputs import output_table
 from kumopost.sources.tables import read_ledger, read_sender_files, read_table
@@ -51,8 +51,9 @@ def ledger_consolidate(
 
 def ledger_export(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write the ledger to `ledger_documents` as one JSON file per site, in the form that the senders read."""
-    documents = materialized(ledger_documents(read_ledger(spark, data_dir)))
-    write_documents(documents, f"{output_folder(spark, out_dir)}/ledger_documents")
+    folder = output_folder(spark, out_dir)
+    documents = materialized(ledger_documents(whole_ledger(spark, data_dir, folder)))
+    write_documents(documents, f"{folder}/ledger_documents")
     return documents
 
 

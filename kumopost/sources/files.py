@@ -9,6 +9,8 @@ class Files:
     """The files below one folder, addressed by relative names. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        if set(str(folder)) & set("*?[]{}\\"):
+            raise ValueError(f"{folder} would be read as a glob, not as one folder")
         self.folder = folder
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(str(folder)).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

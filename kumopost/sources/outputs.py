@@ -73,5 +73,7 @@ def output_table(spark: SparkSession, out_dir: str, name: str) -> StoredTable:
 
 def read_bar_range(bars: StoredTable, start: date, end: date) -> DataFrame:
     """The stored bars from `start` through `end`. Only the months that can hold them are opened."""
+    if not bars.partitions():
+        raise FileNotFoundError(f"no bars are stored in {bars.versions.files.folder}")
     months = [month for month in bars.partitions() if start.isoformat()[:7] <= month <= end.isoformat()[:7]]
     return bars.read(months).where(F.col("trade_date").between(start, end))

@@ -43,3 +43,14 @@ def materialized(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like `materialized`, but as Parquet, for the state of a loop that joins that state to itself.
+
+    A checkpoint keeps its plan's size estimate, which such a loop squares on every pass until merely
+    planning takes hours. Files have a real size.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -79,6 +79,13 @@ def test_an_entry_delivered_again_in_a_later_month_is_stored_once(spark, tmp_pat
     )
 
 
+def test_the_export_includes_what_was_recorded_since(spark, odd_dir, tmp_path):
+    recorded = ledger.ledger_upsert(spark, odd_dir, out_dir=tmp_path).collect()
+    documents = ledger.ledger_export(spark, odd_dir, out_dir=tmp_path).collect()
+    assert "inserted" in {entry.action for entry in recorded}
+    assert {url for document in documents for url in json.loads(document.body)} == {entry.url for entry in recorded}
+
+
 def test_a_missing_ledger_is_empty_but_an_unreadable_one_fails(spark, tmp_path):
     add_file(tmp_path, "outbox_log", [(1, "m", "quiz", "u", None, at(DAY))])
     add_file(tmp_path, "receipts", [(1, "m", 200, at(DAY))])

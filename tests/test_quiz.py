@@ -152,3 +152,9 @@ def test_rerunning_a_run_id_replaces_its_messages_only(spark, tmp_path):
     no_requests = read_table(spark, data_dir, "requests").where("request_id > 1")
     quiz.quiz_digest(spark, data_dir, requests=no_requests, run_id=1, out_dir=tmp_path)
     assert_same_rows(output_table(spark, tmp_path, "quiz_outbox").read().select("run_id"), [(2,)])
+
+
+def test_trust_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, monkeypatch):
+    with_broadcasts = quiz.site_reliability(spark, odd_dir, iterations=2)
+    monkeypatch.setattr("kumopost.operators.joins._MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(quiz.site_reliability(spark, odd_dir, iterations=2), with_broadcasts)

@@ -75,6 +75,11 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
     assert files.read_text("a/b.json") == "하나"
 
 
+def test_a_folder_that_reads_as_a_glob_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="glob"):
+        Files(spark, tmp_path / "run[1]")
+
+
 def test_lineage_is_cut_in_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert materialized(spark.range(3)).count() == 3
