@@ -14,7 +14,4 @@ def save_model(spark: SparkSession, model: MLWritable, out_dir: str, name: str)
 
 def load_model(spark: SparkSession, model_class: type[MLReadable], out_dir: str, name: str) -> MLReadable:
     """The model last saved under this name."""
-    versions = Versions(spark, f"{out_dir}/models/{name}")
-    if not versions.exists():
-        raise FileNotFoundError(f"no model {name} has been saved in {out_dir}")
-    return model_class.load(versions.path(versions.current()["model"]))
+    return model_class.load(Versions(spark, f"{out_dir}/models/{name}").current_path("model"))

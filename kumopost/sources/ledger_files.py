@@ -69,5 +69,4 @@ def write_documents(documents: DataFrame, folder: str) -> None:
 
 def documents_folder(spark: SparkSession, folder: str) -> str:
     """Where the latest export to `folder` lies."""
-    versions = Versions(spark, folder)
-    return versions.path(versions.current()["documents"])
+    return Versions(spark, folder).current_path("documents")

@@ -48,6 +48,13 @@ class Versions:
         """The full path of a subfolder."""
         return f"{self.files.folder}/{subfolder}"
 
+    def current_path(self, name: str) -> str:
+        """The full path of what was last published under a name."""
+        current = self.current()
+        if name not in current:
+            raise FileNotFoundError(f"no {name} published in {self.files.folder}")
+        return self.path(current[name])
+
     def stage(self, write: Callable[[str], None]) -> str:
         """Call `write` with the path of a new subfolder and return its name. Readers don't see it yet."""
         subfolder = f"data-{uuid.uuid4().hex}"

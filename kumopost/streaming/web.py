@@ -1,5 +1,7 @@
 """Follow the fetch log and the quiz requests: new answers, fetch health and articles to offer."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kumopost.operators.delivery import closing_times
@@ -15,7 +17,7 @@ from kumopost.plans.pages import current_pages
 from kumopost.rules import QUIZ_RULES, QuizRules
 from kumopost.sources.outputs import output_table
 from kumopost.sources.tables import read_ledger, stream_table
-from kumopost.sources.workspace import cached, output_folder
+from kumopost.sources.workspace import cached, materialized, output_folder
 from kumopost.streaming.runner import catch_up
 
 
@@ -35,17 +37,18 @@ def stream_new_articles(
     folder = output_folder(spark, out_dir)
     outbox = output_table(spark, folder, "quiz_stream_outbox")
     recorded = ledger_upsert(spark, data_dir, out_dir=folder)
-    closed = closing_times(read_ledger(spark, data_dir), recorded, offered_articles(spark, data_dir, out_dir))
+    offers = offered_articles(spark, data_dir, out_dir)
+    closed = materialized(closing_times(read_ledger(spark, data_dir), recorded, offers))
     pages = current_pages(spark, data_dir).select("url", "html")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         links = lookup(first_links(batch, pages, rules), closed, "url", "left")
         due = links.where("closed_at IS NULL OR closed_at > requested_at")
-        with cached(due.select("request_id", "date_label", "url")) as chosen:
-            messages = quiz_messages(follow_links(chosen, pages, rules), "request_id")
-            outbox.replace(messages.selectExpr(f"{batch_id}L AS batch_id", "*"), [str(batch_id)])
+        messages = quiz_messages(follow_links(due, pages, rules), "request_id")
+        outbox.replace(messages.selectExpr(f"{batch_id}L AS batch_id", "*"), [str(batch_id)])
 
-    with cached(pages), cached(closed):
+    # Without a batch size there is only one batch, and so nothing to keep for the next.
+    with cached(pages) if files_per_batch else nullcontext():
         catch_up(stream_table(spark, data_dir, "requests", files_per_batch), process, folder, "new_articles")
     return outbox.read().selectExpr(
         "run_id AS request_id",

@@ -190,7 +190,9 @@ def _snapshots(random: Random, articles: list[str]) -> list:
             versions = ["".join(_anchor(random, url) for url in random.sample(own, 12)) for _ in range(2)]
             for _ in range(60):
                 fetches[f"{site}/find?page={page}", _instant(random)] = random.choice(versions)
-    return _with_repeats(random, [(url, html, random.choice(_STATUSES), time) for (url, time), html in fetches.items()])
+    rows = [(url, html, random.choice(_STATUSES), time) for (url, time), html in fetches.items()]
+    well_formed = ("no-site", "<p><strong>가나다 쿠폰<br>정답 - 0</strong></p>", 200, at(_QUIZ_DAYS[0]))
+    return [*_with_repeats(random, rows), well_formed]
 
 
 def _ledger_files(random: Random, articles: list[str]) -> list:

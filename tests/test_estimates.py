@@ -89,16 +89,30 @@ def test_clusters_are_about_as_tight_as_the_best_of_ten_runs(spark, large_dir):
     assert result.distance.sum() <= 1.15 * min(map(converged_cost, range(10)))
 
 
+def test_odd_charts_get_their_distance_to_their_cluster_mean(spark, odd_dir):
+    scaled, result = plain_charts(odd_dir), charts.symbol_clusters(spark, odd_dir).toPandas()
+    assert sorted(result.code) == sorted(scaled)
+    for _, members in result.groupby("cluster"):
+        points = np.stack(members.code.map(scaled))
+        assert members.distance.to_numpy() == pytest.approx(((points - points.mean(axis=0)) ** 2).sum(axis=1))
+
+
 def test_cross_model_ranks_later_crosses_better_than_chance(spark, large_dir):
-    result = learning.cross_outcome_model(spark, large_dir)
+    known = learning.cross_outcome_model(spark, large_dir).where("gained IS NOT NULL").toPandas()
+    assert len(known) >= 1000
+    assert area_under_roc(known.gained, known.p_gain) >= 0.55
+
+
+@pytest.mark.parametrize("folder", ["large_dir", "odd_dir"])
+def test_every_later_cross_gets_a_probability(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     cases = f"""
         SELECT code, trade_date, later > close
         FROM (SELECT *, lead(close, 20) OVER (PARTITION BY code ORDER BY trade_date) AS later FROM ({ALL_BARS}))
         SEMI JOIN ({GOLDEN_CROSS_EVENTS}) USING (code, trade_date) WHERE trade_date >= '2024-10-01'
     """
-    assert_same_rows(result.drop("p_gain"), run_sql(large_dir, cases))
-    known = result.where("gained IS NOT NULL").toPandas()
-    assert area_under_roc(known.gained, known.p_gain) >= 0.55
+    result = learning.cross_outcome_model(spark, data_dir).where("p_gain BETWEEN 0 AND 1")
+    assert_same_rows(result.drop("p_gain"), run_sql(data_dir, cases))
 
 
 SPIKE_CASES = f"""
@@ -140,6 +154,15 @@ def test_segment_classifier_agrees_with_later_labels(spark, sample_dir):
     assert (labelled.label == labelled.predicted).mean() >= 0.9
 
 
+def test_every_later_text_gets_a_kind_and_equal_texts_the_same(spark, odd_dir):
+    labels = [label for label in records(odd_dir, "segment_labels") if label["text"] is not None]
+    texts = {label["label_id"]: label["text"] for label in labels if label["labeled_at"] >= at(date(2025, 2, 1))}
+    rows = learning.segment_classifier(spark, odd_dir).collect()
+    assert sorted(row.label_id for row in rows) == sorted(texts)
+    assert {row.predicted for row in rows} <= {"title", "answer", "noise"}
+    assert len({(texts[row.label_id], row.predicted) for row in rows}) == len(set(texts.values())) < len(rows)
+
+
 @pytest.mark.parametrize("job", [learning.cross_outcome_model, learning.segment_classifier])
 def test_a_saved_model_scores_like_the_fitted_one(spark, sample_dir, tmp_path, job):
     with pytest.raises(FileNotFoundError):

@@ -8,11 +8,13 @@ from dataclasses import replace
 from datetime import date
 from itertools import product
 
+from kumopost.functions.markup_repair import repaired
 from kumopost.operators.articles import read_articles, read_quizzes
 from kumopost.plans import pages, quiz
 from kumopost.rules import QUIZ_RULES, QuizRules
 from kumopost.sources.outputs import output_table
 from kumopost.sources.tables import read_table
+from tests.support.plain_jobs import plain_jobs
 from tests.support.plain_pages import Page
 from tests.support.tables import add_file, assert_same_rows, at, write_tables
 
@@ -124,6 +126,26 @@ def test_a_browser_finds_the_answer_that_an_unclosed_tag_hides(spark, tmp_path):
     )
 
 
+def test_mending_changes_only_the_pages_that_need_it(spark, data_dir):
+    plain, expected = plain_jobs(data_dir), []
+    for url, page in plain.pages.items():
+        mended = repaired(plain.latest(url)["html"] or "")
+        pairs = Page(mended).pairs if mended else page.pairs
+        expected += [(url, ordinal, *pair, bool(mended)) for ordinal, pair in enumerate(pairs, 1)]
+    assert {row[-1] for row in expected} == {True, False}
+    assert_same_rows(pages.browser_repaired_answers(spark, data_dir), expected)
+
+
+def test_a_very_long_article_is_read_to_its_end(spark, tmp_path):
+    def version(last_answer):
+        return bold("".join(f"[title {n}<br>정답: {n}]" for n in range(10_000)) + f"[the end][정답: {last_answer}]")
+
+    snapshots = [("u", version("old"), 200, at(DAY)), ("u", version("new"), 200, at(DAY, 2))]
+    data_dir = write_tables(tmp_path, snapshots=snapshots, ledger=[("u", None, at(DAY, 1))])
+    changes = quiz.answers_changed_after_send(spark, data_dir)
+    assert_same_rows(changes, [("u", "the end", "old", "removed"), ("u", "the end", "new", "added")])
+
+
 def test_an_article_is_offered_until_a_delivery_is_accepted(spark, tmp_path):
     data_dir = site_tables(tmp_path / "in", [("/1", "1월 5일")], {"/1": "<h1>T</h1>"})
     outbox, ledger = (output_table(spark, tmp_path, name) for name in ("quiz_outbox", "ledger"))
