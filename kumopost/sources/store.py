@@ -55,6 +55,11 @@ class Versions:
             raise FileNotFoundError(f"no {name} published in {self.files.folder}")
         return self.path(current[name])
 
+    def unused_paths(self) -> list[str]:
+        """The data folders that the latest version doesn't need: superseded, abandoned or still being written."""
+        used = {subfolder.split("/")[0] for subfolder in self.current().values()}
+        return [self.path(name) for name in self.files.names("data-*") if name not in used]
+
     def stage(self, write: Callable[[str], None]) -> str:
         """Call `write` with the path of a new subfolder and return its name. Readers don't see it yet."""
         subfolder = f"data-{uuid.uuid4().hex}"

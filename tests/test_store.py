@@ -39,6 +39,14 @@ def test_a_reader_keeps_the_version_it_started_with(spark, table):
     assert (earlier.count(), table.read().count()) == (30, 1)
 
 
+def test_a_folder_is_unused_once_all_its_partitions_are_replaced(spark, table):
+    first_folder = table.versions.current_path("0").removesuffix("/part=0")
+    table.replace(spark.range(20))
+    assert table.versions.unused_paths() == []
+    table.replace(spark.range(20, 30))
+    assert table.versions.unused_paths() == [first_folder]
+
+
 def test_a_write_that_fails_part_way_changes_nothing(spark, table):
     with pytest.raises(PySparkException, match="stopped"):
         table.replace_all(spark.range(40).selectExpr("IF(id < 39, id, raise_error('stopped')) AS id"))
