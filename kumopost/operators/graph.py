@@ -1,12 +1,13 @@
 """Graph searches as repeated joins. Every step is checkpointed, so plans stay short and any depth works."""
 
 from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.operators.joins import lookup
-from kumopost.sources.workspace import materialized, written_out
+from kumopost.sources.workspace import materialized, scratch_tables
 
 _LEVELS_PER_UNION = 32
 
@@ -36,18 +37,22 @@ def hops_from(starts: DataFrame, graph: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each `node` with the smallest node of its `component`, for undirected edges from `node` to `other`.
+    """Each `node` with the smallest node of its `component`, for undirected edges from `node` to `other`."""
+    return nodes.join(component_roots(edges), "node", "left").selectExpr("node", "nvl(component, node) AS component")
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """`connected_components` of only the nodes that are connected to a smaller one.
 
     Edges are rewired until every component is a star, by the large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    links = materialized(
-        edges.where("node != other").selectExpr("greatest(node, other) AS high", "least(node, other) AS low").distinct()
-    )
-    while not _is_star_forest(links):
-        links = written_out(_small_star(materialized(_large_star(links))))
-    roots = links.selectExpr("high AS node", "low")
-    return nodes.join(roots, "node", "left").selectExpr("node", "nvl(low, node) AS component")
+    links = edges.where("node != other").selectExpr("greatest(node, other) AS high", "least(node, other) AS low")
+    with scratch_tables(edges.sparkSession) as stored:
+        links, steps = stored(links.distinct()), cycle((_large_star, _small_star))
+        while not _is_star_forest(links):
+            links = stored(next(steps)(links))
+        return materialized(links.toDF("node", "component"))
 
 
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:

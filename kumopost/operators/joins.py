@@ -30,3 +30,8 @@ def lookup_ids(rows: DataFrame, table: DataFrame, on: str, n_table_rows: int) ->
     A small one is broadcast from the start, which also spares the shuffle of the rows.
     """
     return rows.join(F.broadcast(table), on) if n_table_rows <= _MAX_BROADCAST_ROWS else lookup(rows, table, on)
+
+
+def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
+    """A table of a few numeric columns whose row count is known, marked for broadcast only if that is small."""
+    return F.broadcast(table) if n_rows <= _MAX_BROADCAST_ROWS else table

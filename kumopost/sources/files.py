@@ -1,12 +1,14 @@
 """Small metadata files on whichever file system Spark itself reads and writes."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The files below one folder, addressed by relative names. Nothing here deletes or overwrites."""
+    """The files below one folder, addressed by relative names."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         if set(str(folder)) & set("*?[]{}\\"):
@@ -18,6 +20,10 @@ class Files:
     def _path(self, name: str):
         return self._hadoop_path(f"{self.folder}/{name}")
 
+    def uri(self) -> str:
+        """The folder with its scheme and authority, as code outside the JVM needs it."""
+        return self._fs.makeQualified(self._hadoop_path(str(self.folder))).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._fs.exists(self._path(name))
@@ -53,3 +59,13 @@ class Files:
         self._fs.mkdirs(self._path(name).getParent())
         if self.exists(name) or not self._fs.rename(draft, self._path(name)):
             raise FileExistsError(f"another writer created {self.folder}/{name}")
+
+    @contextmanager
+    def own_folder(self) -> Iterator[str]:
+        """The path of a new subfolder, which is removed with its content at the end of the `with` block."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(name))
+        try:
+            yield f"{self.folder}/{name}"
+        finally:
+            self._fs.delete(self._path(name), True)
