@@ -1,0 +1,86 @@
+"""WARC 1.1 records as gzip members, and files that appear under their name complete or not at all."""
+
+import gzip
+import hashlib
+import uuid
+import zlib
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO
+
+from pyarrow import fs
+
+from kumopost.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_VERSION = b"WARC/1.1\r\n"
+_END = b"\r\n\r\n"
+_GZIP_FORMAT = 31
+
+
+def packed_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
+    """One record as a gzip member with no timestamp. Its length and block digest are computed; null fields go."""
+    computed = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    header = "\r\n".join(f"{name}: {value}" for name, value in {**fields, **computed}.items() if value is not None)
+    return zlib.compress(b"".join((_VERSION, header.encode(), _END, block, _END)), level, _GZIP_FORMAT)
+
+
+def unpacked_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The fields and block of each record in a file, one at a time. A damaged record is an error."""
+    with gzip.open(stream) as records:
+        while version := records.readline():
+            fields = {}
+            while line := records.readline().rstrip(b"\r\n"):
+                name, _, fields[name] = line.decode().partition(": ")
+            block = records.read(int(fields.get("Content-Length", 0)))
+            digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
+            if version != _VERSION or records.read(len(_END)) != _END or fields.get("WARC-Block-Digest") != digest:
+                raise ValueError(f"damaged WARC record {fields.get('WARC-Record-ID')}")
+            yield fields, block
+
+
+class Folder:
+    """A folder on any file system that Arrow can open, for use inside tasks."""
+
+    def __init__(self, uri: str) -> None:
+        self.system, self.path = fs.FileSystem.from_uri(uri)
+
+    def open(self, name: str) -> BinaryIO:
+        """A file's bytes as they are stored."""
+        return self.system.open_input_stream(f"{self.path}/{name}", compression=None)
+
+
+class Draft:
+    """A file being written under a name of its own, so that two attempts at one task never collide.
+
+    Use it in a `with` block: a draft that was not published is removed.
+    """
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder, self._path = folder, f"{folder.path}/_draft-{uuid.uuid4().hex}"
+        folder.system.create_dir(folder.path)
+        self._stream = folder.system.open_output_stream(self._path, compression=None, buffer_size=1 << 20)
+        self.size, self.digest, self._published = 0, hashlib.sha256(), False
+
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._stream.close()
+        if not self._published:
+            self._folder.system.delete_file(self._path)
+
+    def write(self, data: bytes) -> None:
+        """Append bytes, and keep the size and digest up to date."""
+        self._stream.write(data)
+        self.digest.update(data)
+        self.size += len(data)
+
+    def publish(self, stem: str, extension: str) -> str:
+        """Give the file its final name. That holds its digest, so a file already there has the same bytes."""
+        self._stream.close()
+        name = f"{stem}-{self.digest.hexdigest()[:16]}{extension}"
+        if self._folder.system.get_file_info(f"{self._folder.path}/{name}").type == fs.FileType.NotFound:
+            self._folder.system.move(self._path, f"{self._folder.path}/{name}")
+            self._published = True
+        return name
