@@ -89,7 +89,9 @@ class CountingTransducer:
         """The number of tokens in each non-empty piece.
 
         A chunk's map covers the states in which it can be entered: the start state, and whatever the chunk
-        before gives for any of its own. They are found in rounds, and numbered by round in the maps.
+        before gives for any of its own. They are found in rounds, and numbered by round in the maps. In a
+        long run of one pattern the machine never forgets its phase, so a new state is also tried on ever
+        more of the following chunks, instead of creeping along by one chunk per round.
         """
         if len(self._transitions) > _MAX_TRANSITIONS:
             self._forget()
@@ -107,8 +109,14 @@ class CountingTransducer:
             maps.append(_scattered(size, chunks, rounds, 0))
             counts.append(_scattered(size, chunks, emitted, 0))
             untried = rounds == len(entries)
-            chunks = chunks[untried] + 1
-            entries.append(_scattered(size + 1, chunks, exits[untried], -1))
+            fresh = chunks[untried] + 1
+            reach = np.minimum(np.diff(fresh, append=size), -(-remaining[fresh] // _CHUNK_SYMBOLS))
+            reach = np.minimum(reach, min(size, 4 ** (len(entries) - 1)))
+            guesses = _scattered(size + 1, ranges(fresh, reach), np.repeat(exits[untried], reach), -1)
+            for tried in entries:
+                guesses[guesses == tried] = -1
+            entries.append(guesses)
+            chunks = np.flatnonzero(guesses >= 0)
         emitted = np.stack(counts)[entry_states(np.stack(maps, axis=1)), np.arange(size)]
         return np.diff(offsets_of(emitted)[offsets_of(n_chunks)])
 
