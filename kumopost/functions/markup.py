@@ -5,15 +5,24 @@ empty, any other unclosed element ends with its parent or the page, and stray en
 """
 
 import re
+from bisect import bisect_right
 from html import unescape
 from html.entities import html5
-from itertools import chain
+from itertools import accumulate, chain, groupby
+
+from kumopost.functions.text import WHITE_SPACE
 
 # `pos` and `end` number the tags of the page, so an element holds those with a `pos` between its own two.
 # `lines` is its decoded text, cut at every `br` that has no attributes.
 ELEMENT_FIELDS = (
     "pos int, end int, selectors array<string>, href string, lines array<string>, empty boolean, html string"
 )
+# An outline holds a page's UTF-8 text once, with `LINE_BREAK` for each `br`, and each element as a span of it.
+OUTLINE_FIELDS = (
+    "text binary, elements array<struct<pos: int, end: int, selectors: array<string>, start: int, size: int>>, "
+    "lines array<struct<holder: int, text: string>>"
+)
+LINE_BREAK = "\x00"
 
 # The elements that HTML defines as having no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -22,6 +31,9 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table ul".split()
 )
+# The parts of a table whose start or end also ends a cell, and all the tags that separate lines of text.
+CELL_TAGS = frozenset("caption tbody td tfoot th thead tr".split())
+BORDER_TAGS = BLOCK_TAGS | CELL_TAGS | frozenset("body head html title".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -71,7 +83,7 @@ def _class_selectors(tag: str, attributes: str) -> list[str]:
     return [f"{prefix}.{name}" for name in classes for prefix in ("", tag)]
 
 
-def _element_ends(names: list[str]) -> dict[int, int]:
+def element_ends(names: list[str]) -> dict[int, int]:
     """For the number of each start tag, that of the tag at which its element ends."""
     ends, opened, n_open, page_end = {}, [], dict.fromkeys(names, 0), len(names)
     for pos, name in enumerate(names):
@@ -93,21 +105,20 @@ def _element_ends(names: list[str]) -> dict[int, int]:
 
 
 def find_elements(html: str, wanted: frozenset[str], with_html: bool = False) -> list[tuple]:
-    """The elements that match a wanted selector (`tag`, `.class`, `tag.class` or `*`), in document order.
+    """The elements that match a wanted selector (`tag`, `.class` or `tag.class`), in document order.
 
     A page without a `body` element gets one that spans it. Inner markup is left out unless asked for.
     """
     raw_texts, sources, names, attributes = split_markup(html)
-    ends = _element_ends(names)
+    ends = element_ends(names)
     texts = [_decode_text(text) if "&" in text else text for text in raw_texts]
-    everything = "*" in wanted
-    chosen = [(-1, len(names), ["body"], None)] if (everything or "body" in wanted) and "body" not in names else []
+    chosen = [(-1, len(names), ["body"], None)] if "body" in wanted and "body" not in names else []
     for pos, end in ends.items():
         tag, own = names[pos], attributes[pos]
         if tag == "br" and not _ATTRIBUTE.search(own):
             texts[pos + 1] = _BREAK + texts[pos + 1]
         by_class = _class_selectors(tag, own) if own and "class" in own.lower() else ()
-        if everything or tag in wanted or (by_class and not wanted.isdisjoint(by_class)):
+        if tag in wanted or (by_class and not wanted.isdisjoint(by_class)):
             chosen.append((pos, end, [tag, *by_class], _attribute(own, "href") if tag == "a" else None))
 
     elements = []
@@ -118,3 +129,38 @@ def find_elements(html: str, wanted: frozenset[str], with_html: bool = False) ->
         inner = "".join(chain(*zip(["", *sources[inside]], raw_texts[inside]))) if with_html else None
         elements.append((pos, end, selectors, href, text.split(_BREAK), empty, inner))
     return elements
+
+
+def outline(html: str) -> tuple[bytes, list[tuple], list[tuple]]:
+    """A page's text, all its elements and its lines, in a size that is linear however deeply the page nests.
+
+    An element's span is that of its trimmed text. A line's `holder` is the innermost element around all of it.
+    """
+    raw_texts, _, names, attributes = split_markup(html)
+    ends = element_ends(names)
+    texts = [_decode_text(text).replace(LINE_BREAK, "\ufffd") for text in raw_texts]
+    breaks = [False, *(name == "br" and not _ATTRIBUTE.search(own) for name, own in zip(names, attributes))]
+    encoded = [(LINE_BREAK * broken + text).encode() for broken, text in zip(breaks, texts)]
+    stops = list(accumulate(map(len, encoded)))
+    filled = [number for number, text in enumerate(texts) if text.strip(WHITE_SPACE)]
+    firsts = [stops[n] - len(texts[n].lstrip(WHITE_SPACE).encode()) for n in filled]
+    lasts = [first + len(texts[n].strip(WHITE_SPACE).encode()) for n, first in zip(filled, firsts)]
+
+    def span(pos: int, end: int) -> tuple[int, int]:
+        low, high = bisect_right(filled, pos), bisect_right(filled, end)
+        return (firsts[low], lasts[high - 1] - firsts[low]) if low < high else (0, 0)
+
+    elements = [] if "body" in names else [(-1, len(names), ["body"], *span(-1, len(names)))]
+    for pos, end in ends.items():
+        elements.append((pos, end, [names[pos], *_class_selectors(names[pos], attributes[pos])], *span(pos, end)))
+
+    borders = (broken or name.lstrip("/") in BORDER_TAGS for broken, name in zip(breaks, ["", *names]))
+    line_numbers, lines, around, waiting = list(accumulate(borders)), [], [-1], list(reversed(ends))
+    for _, (first, *rest) in groupby(filled, line_numbers.__getitem__):
+        last = rest[-1] if rest else first
+        while waiting and waiting[-1] < first:
+            around.append(waiting.pop())
+        while ends.get(around[-1], last) < last:
+            around.pop()
+        lines.append((around[-1], "".join(texts[first : last + 1]).strip(WHITE_SPACE)))
+    return b"".join(encoded), elements, lines

@@ -1,142 +1,106 @@
-"""Mend the unclosed and misnested formatting tags of one page, as the HTML standard tells browsers to.
+"""Mend the unclosed and misnested bold tags of one page, so that the text a browser shows as bold is bold.
 
-Formatting that a parent's end cut short is reopened for the text that follows, and formatting that
-ends inside a block is split around that block's start. Content misplaced in tables is not moved.
+In a browser, bold stays in force until its end tag or the end of its table cell, whatever else ends in
+between. So a damaged bold element is closed at each border that it would cross, and opened again for
+what follows. Sound elements and all other tags stay as they are. It takes one pass, with no limits.
 """
 
-from dataclasses import dataclass, field
+from collections import Counter, defaultdict
 
-from kumopost.functions.markup import BLOCK_TAGS, VOID_TAGS, split_markup
+from kumopost.functions.markup import BORDER_TAGS, CELL_TAGS, element_ends, split_markup
 
-# The standard's tag classes: formatting that is reopened, the cells that formatting doesn't reach
-# into, and all tags that give a page its structure.
-_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
-_CELLS = frozenset("caption object td template th".split())
-_STRUCTURE = BLOCK_TAGS | _CELLS | frozenset("body head html tbody tfoot thead title tr".split())
-_MAX_EQUAL_FORMATS = 3
-_MAX_SPLITS = 8
-# Browsers stop nesting at this depth, each in its own way.
-_MAX_DEPTH = 512
+_BOLD_TAGS = ("b", "strong")
 
 
-@dataclass(eq=False)
-class _Element:
-    tag: str
-    source: str
-    children: list = field(default_factory=list)
-
-
-class _Page:
-    """A tree under construction: the open elements, and per cell the formatting that is still in force."""
+class _Writer:
+    """The mended page so far, with the damaged bold tags that are in force and those that are open in it."""
 
     def __init__(self) -> None:
-        self.opened = [_Element("", "")]
-        self.formats: list[list[_Element]] = [[]]
-        self.mended = False
-
-    def add(self, content: str | _Element) -> None:
-        self.opened[-1].children.append(content)
-        if isinstance(content, _Element):
-            self.opened.append(content)
-
-    def reopen_formats(self) -> None:
-        active, cut_short = self.formats[-1], []
-        while active and active[-1] not in self.opened:
-            cut_short.append(active.pop())
-        for element in reversed(cut_short):
-            active.append(_Element(element.tag, element.source))
-            self.add(active[-1])
-            self.mended = True
-
-    def start(self, tag: str, source: str) -> None:
-        if tag in BLOCK_TAGS:
-            if tag == "li":
-                self.close("li", _STRUCTURE - {"address", "div", "p"})
-            self.close("p", _CELLS)
-        elif tag not in _STRUCTURE:
-            if tag == "a":
-                self.end_format("a")
-            self.reopen_formats()
-        self.add(source if tag in VOID_TAGS else _Element(tag, source))
-        if tag in _CELLS:
-            self.formats.append([])
-        elif tag in _FORMATTING:
-            active = self.formats[-1]
-            equal = [element for element in active if element.source.lower() == source.lower()]
-            if len(equal) == _MAX_EQUAL_FORMATS:
-                active.remove(equal[0])
-            active.append(self.opened[-1])
+        self.parts: list[str] = []
+        self._tables = [defaultdict(list)]
+        self._open: list[tuple[str, int]] = []
+        self._n_open = Counter()
+
+    def _write_start(self, tag: str, source: str, pos: int) -> None:
+        self.parts.append(source)
+        self._open.append((tag, pos))
+        self._n_open[tag] += 1
+
+    def _write_end(self) -> str:
+        tag, _ = self._open.pop()
+        self.parts.append(f"</{tag}>")
+        self._n_open[tag] -= 1
+        return tag
+
+    def resume(self, pos: int) -> None:
+        """Open again what is in force. One element per tag name makes the same text bold as many would."""
+        for tag, sources in self._tables[-1].items():
+            if sources and not self._n_open[tag]:
+                self._write_start(tag, sources[-1], pos)
+
+    def suspend(self, after: int = -1) -> None:
+        """Close what was opened after the given tag. It stays in force."""
+        while self._open and self._open[-1][1] > after:
+            self._write_end()
+
+    def start(self, tag: str, source: str, pos: int) -> None:
+        self._tables[-1][tag].append(source)
+        self._write_start(tag, source, pos)
 
     def end(self, tag: str) -> None:
-        if tag in _FORMATTING:
-            self.end_format(tag)
-        elif tag not in ("body", "html"):
-            self.close(tag, frozenset() if tag in _STRUCTURE else _STRUCTURE)
-
-    def close(self, tag: str, barriers: frozenset[str]) -> None:
-        """End the innermost open element of a tag, unless a barrier lies inside it."""
-        for depth in range(len(self.opened) - 1, 0, -1):
-            if self.opened[depth].tag == tag:
-                del self.formats[len(self.formats) - sum(element.tag in _CELLS for element in self.opened[depth:]) :]
-                del self.opened[depth:]
-                return
-            if self.opened[depth].tag in barriers:
-                return
-
-    def end_format(self, tag: str) -> None:
-        active = self.formats[-1]
-        for _ in range(_MAX_SPLITS):
-            element = next((element for element in reversed(active) if element.tag == tag), None)
-            if element is None:
-                self.close(tag, _STRUCTURE)
-                return
-            depth = self.opened.index(element) if element in self.opened else len(self.opened)
-            inner = self.opened[depth:]
-            del self.opened[depth:]
-            at = next((at for at, other in enumerate(inner) if other.tag in _STRUCTURE), None)
-            if at is None:
-                active.remove(element)
-                return
-            # Lift the block out of the formatting, and wrap the block's content in a copy of it instead.
-            block = inner[at - 1].children.pop()
-            for between in inner[1:at]:
-                if between in active:
-                    self.add(_Element(between.tag, between.source))
-                    active[active.index(between)] = self.opened[-1]
-            copy = _Element(tag, element.source, block.children)
-            block.children = []
-            self.add(block)
-            self.add(copy)
-            self.opened += inner[at + 1 :]
-            active[active.index(element)] = copy
-            self.mended = True
-
-    def html(self) -> str:
-        parts, pending = [], self.opened[0].children[::-1]
-        while pending:
-            content = pending.pop()
-            if isinstance(content, _Element):
-                pending += [f"</{content.tag}>", *reversed(content.children), content.source]
-            else:
-                parts.append(content)
-        return "".join(parts)
+        if self._tables[-1][tag]:
+            self._tables[-1][tag].pop()
+            while self._n_open[tag] and self._write_end() != tag:
+                pass
+
+    def cross(self, border: str) -> None:
+        """Pass a block's start or end tag. Bold neither enters a table cell nor leaves it."""
+        self.suspend()
+        if border == "table":
+            self._tables.append(defaultdict(list))
+        elif border == "/table" and len(self._tables) > 1:
+            self._tables.pop()
+        elif border.lstrip("/") in CELL_TAGS and len(self._tables) > 1:
+            self._tables[-1].clear()
+
+
+def _damaged_bold_tags(names: list[str]) -> set[int]:
+    """The numbers of the bold tags that lack their partner, or whose element would cut a block short."""
+    ends = element_ends(names)
+    cuts = {end for start, end in ends.items() if names[start] in BORDER_TAGS}
+    damaged = {pos for pos, name in enumerate(names) if name.lstrip("/") in _BOLD_TAGS}
+    for start in damaged & ends.keys():
+        end = ends[start]
+        if end not in cuts and names[end : end + 1] == [f"/{names[start]}"]:
+            damaged -= {start, end}
+    return damaged
 
 
 def repaired(html: str) -> str | None:
-    """The page with every element properly nested and closed; None if it needs no mending or nests too deeply."""
+    """The page with all its bold elements closed and properly nested; None if they already are."""
     texts, sources, names, _ = split_markup(html)
-    page = _Page()
-    page.add(texts[0].replace("<", "&lt;"))
-    for name, source, text in zip(names, sources, texts[1:]):
-        if len(page.opened) > _MAX_DEPTH:
-            return None
-        if name.startswith("/"):
+    damaged = _damaged_bold_tags(names)
+    if all(names[pos].startswith("/") for pos in damaged):
+        return None
+    ends = element_ends(["" if pos in damaged else name for pos, name in enumerate(names)])
+    outermost_start = {end: start for start, end in reversed(ends.items())}
+    page = _Writer()
+    page.parts.append(texts[0].replace("<", "&lt;"))
+    for pos, (name, source, text) in enumerate(zip(names, sources, texts[1:])):
+        if pos not in damaged:
+            if name.lstrip("/") in BORDER_TAGS:
+                page.cross(name)
+            elif name.startswith("/"):
+                page.suspend(outermost_start.get(pos, pos))
+            elif name and name not in _BOLD_TAGS:
+                page.resume(pos)
+            page.parts.append(source)
+        elif name.startswith("/"):
             page.end(name[1:])
-        elif name:
-            page.start(name, source)
         else:
-            page.add(source)
-        if text:
-            page.reopen_formats()
-            page.add(text.replace("<", "&lt;"))
-    return page.html() if page.mended else None
+            page.start(name, source, pos)
+        if text.strip() and (pos in damaged or name not in _BOLD_TAGS):
+            page.resume(pos + 1)
+        page.parts.append(text.replace("<", "&lt;"))
+    page.suspend()
+    return "".join(page.parts)

@@ -2,94 +2,91 @@
 
 Each page supplies its own evidence. Its answers are the lines that the segment classifier takes for
 an answer right after a quiz title. Its title is the element that repeats most of the page's `title`.
-Its body is the smallest element around both an answer and most of the text outside links. A selector
-is trusted as far as it picks these elements across a site, so a site that changed its layout keeps
-the selectors of both.
+Its body is the smallest element around both an answer and most of the text outside links. Pages that
+agree on the markup of body and answers share a layout, and a selector is trusted as far as it picks
+the right elements within one layout. So a redesign may even give an old tag a new meaning.
 """
 
 from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kumopost.functions.markup import BLOCK_TAGS
-from kumopost.functions.text import literal, trimmed
+from kumopost.functions.markup import LINE_BREAK
+from kumopost.functions.text import literal
 from kumopost.functions.web import site_of
 from kumopost.models.segments import with_predicted_kind
-from kumopost.operators.articles import first_text, text_of
 from kumopost.operators.joins import lookup
-from kumopost.operators.pages import with_elements
 from kumopost.operators.rows import exploded
 
-# Windows over the elements of one page.
 _PAGE = "OVER (PARTITION BY url)"
-_IN_ORDER = "OVER (PARTITION BY url ORDER BY pos)"
-_BEFORE = "OVER (PARTITION BY url ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_PLAIN_TAGS = {"title": "title", "body": "body", "answer": "strong"}
 
 
-def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of every page, with its length in `n_chars` and whether it `is_title`."""
-    parsed = with_elements(pages.select("url", "fetched_at", "html"), ["*"])
-    titled = parsed.selectExpr("*", f"{site_of('url')} AS site", f"{first_text(['title'])} AS page_title")
-    is_title = "2 * length(text) > length(page_title) AND contains(page_title, text)"
-    return (
-        exploded(titled, "elements", "url", "site", "fetched_at", "page_title")
-        .selectExpr("* EXCEPT (pos, item)", "item.pos", "item.end", "item.selectors", "item.lines")
-        .selectExpr("*", "selectors[0] AS tag", f"{text_of('lines')} AS text")
-        .selectExpr(
-            "* EXCEPT (page_title, text)",
-            "length(text) AS n_chars",
-            f"(tag NOT IN ('title', 'head', 'a') AND {is_title}) IS TRUE AS is_title",
-        )
-    )
+def _lines(element: str) -> str:
+    """An element's lines, cut out of its page's `text`."""
+    return f"split(string(substring(text, {element}.start + 1, {element}.size)), {literal(LINE_BREAK)})"
 
 
-def _answer_holders(elements: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """`url` and `pos` of the innermost element around each line that is an answer and follows a quiz title.
+def _text(element: str) -> str:
+    return f"array_join({_lines(element)}, '')"
 
-    Lines are those of the paragraphs, the outermost elements without a block inside. Each is classified once.
-    """
-    is_block = f"tag IN ({', '.join(map(literal, sorted(BLOCK_TAGS)))}, 'body')"
-    lines = (
-        elements.selectExpr("*", f"lead(IF({is_block}, pos, NULL)) IGNORE NULLS {_IN_ORDER} AS next_block")
-        .where("next_block IS NULL OR next_block > end")
-        .selectExpr("*", f"(pos < max(end) {_BEFORE}) IS NOT TRUE AS is_paragraph")
-        .selectExpr("*", f"max(IF(is_paragraph, pos, NULL)) {_IN_ORDER} AS paragraph")
-        .selectExpr("url", "pos", "paragraph", "posexplode(lines) AS (line_no, line)")
-        .groupBy("url", "paragraph", F.expr(f"{trimmed('line')} AS text"))
-        .agg(F.max("pos").alias("pos"), F.min("pos").alias("outermost"), F.max("line_no").alias("line_no"))
-        .where("outermost = paragraph AND text != ''")
+
+def _page_elements(outlines: DataFrame) -> DataFrame:
+    """One row per element of every page, without its text, and whether it `is_title`."""
+    is_title = f"""e.size BETWEEN title.size DIV 2 + 1 AND title.size AND (e.pos > title.end OR e.end < title.pos)
+                   AND e.selectors[0] != 'a' AND contains({_text("title")}, {_text("e")})"""
+    flagged = f"transform(elements, e -> struct(e AS element, ({is_title}) IS TRUE AS is_title))"
+    titled = outlines.selectExpr("*", "get(filter(elements, e -> e.selectors[0] = 'title'), 0) AS title")
+    marked = titled.selectExpr("url", "fetched_at", f"{flagged} AS marked")
+    return exploded(marked, "marked", "url", "fetched_at").selectExpr(
+        "url", f"{site_of('url')} AS site", "fetched_at", "item.element.*", "item.is_title"
     )
+
+
+def _answer_holders(outlines: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    """`url` and `pos` of the innermost element around each line that is an answer and follows a quiz title."""
+    lines = exploded(outlines, "lines", "url").selectExpr("url", "pos AS line_no", "item.holder", "item.text")
     return (
         with_predicted_kind(model, lines)
-        .selectExpr("*", "lag(predicted) OVER (PARTITION BY url ORDER BY paragraph, line_no) AS previous")
+        .selectExpr("*", "lag(predicted) OVER (PARTITION BY url ORDER BY line_no) AS previous")
         .where("previous = 'title' AND predicted = 'answer'")
-        .select("url", "pos")
+        .selectExpr("url", "holder AS pos", "true AS holds_answer")
         .distinct()
     )
 
 
-def _with_roles(elements: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """The elements of the pages that hold an answer, with the flags `is_body` and `is_answer`."""
-    holders = _answer_holders(elements, model).withColumn("holds_answer", F.lit(True))
-    holds_article = "pos < first_answer AND first_answer < end AND 2 * n_chars > n_prose"
+def element_roles(outlines: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    """Every element with the flags `is_title`, `is_body` and `is_answer`, and its page's `layout`.
+
+    A layout reads like a CSS rule: the body's selector and that of its first answer. It is null if the page
+    shows no answer.
+    """
+    holds_article = "pos < first_answer AND first_answer < end AND 2 * size > n_prose"
     return (
-        elements.join(holders, ["url", "pos"], "left")
+        _page_elements(outlines)
+        .join(_answer_holders(outlines, model), ["url", "pos"], "left")
+        .selectExpr("*", "selectors[0] AS tag", "nvl(get(selectors, 2), selectors[0]) AS name")
         .selectExpr(
             "*",
             f"min(IF(holds_answer, pos, NULL)) {_PAGE} AS first_answer",
-            f"max(IF(tag = 'body', n_chars, 0)) {_PAGE} - sum(IF(tag = 'a', n_chars, 0)) {_PAGE} AS n_prose",
+            f"min_by(name, IF(holds_answer, pos, NULL)) {_PAGE} AS answer_name",
+            f"max(IF(tag = 'body', size, 0)) {_PAGE} - sum(IF(tag = 'a', size, 0)) {_PAGE} AS n_prose",
+        )
+        .selectExpr("*", f"max(IF({holds_article}, struct(pos, end, name), NULL)) {_PAGE} AS body")
+        .selectExpr(
+            "* EXCEPT (holds_answer, name, first_answer, answer_name, n_prose, body)",
+            "pos <=> body.pos AS is_body",
+            "(holds_answer AND pos < body.end) IS TRUE AS is_answer",
+            "concat(body.name, ' ', answer_name) AS layout",
         )
-        .where("first_answer IS NOT NULL")
-        .selectExpr("*", f"max(IF({holds_article}, struct(pos, end), NULL)) {_PAGE} AS body")
-        .selectExpr("*", "pos <=> body.pos AS is_body", "(holds_answer AND pos < body.end) IS TRUE AS is_answer")
     )
 
 
-def learn_selectors(elements: DataFrame, model: NaiveBayesModel, min_precision: float = 0.5) -> DataFrame:
-    """Per `site` and `role`, the selectors that are right on more than `min_precision` of the pages they match.
+def learn_selectors(elements: DataFrame, min_precision: float = 0.5, min_pages: int = 2) -> DataFrame:
+    """Per `site`, `layout` and `role`, the selectors that are right on over `min_precision` of the pages they match.
 
-    A title or body selector is right if its first match is that element; an answer selector if any
-    match holds an answer. An element proposes only its most specific selectors.
+    They must be right on `min_pages`. A title or body selector is right if its first match is that element;
+    an answer selector if any match holds an answer. An element proposes only its most specific selectors.
     """
     hits = (
         "min_by(is_title AND specific, pos) AS title",
@@ -102,35 +99,45 @@ def learn_selectors(elements: DataFrame, model: NaiveBayesModel, min_precision:
         "max(IF(hit, fetched_at, NULL)) AS last_seen_at",
     )
     return (
-        _with_roles(elements, model)
+        elements.where("layout IS NOT NULL")
         .selectExpr("*", "explode(selectors) AS selector")
         .where("NOT startswith(selector, '.')")
         .selectExpr("*", "size(selectors) = 1 OR selector != tag AS specific")
-        .groupBy("url", "site", "fetched_at", "selector")
+        .groupBy("url", "site", "layout", "fetched_at", "selector")
         .agg(*map(F.expr, hits))
-        .unpivot(["site", "fetched_at", "selector"], ["title", "body", "answer"], "role", "hit")
-        .groupBy("site", "role", "selector")
+        .unpivot(["site", "layout", "fetched_at", "selector"], ["title", "body", "answer"], "role", "hit")
+        .groupBy("site", "layout", "role", "selector")
         .agg(*map(F.expr, record))
-        .where(F.col("precision") > min_precision)
+        .where((F.col("precision") > min_precision) & (F.col("n_pages") >= min_pages))
     )
 
 
-def read_with_selectors(elements: DataFrame, selectors: DataFrame) -> DataFrame:
-    """Each page's `headline` and the bold `blocks` of its body, by the best selectors of its site that match.
+def read_with_selectors(outlines: DataFrame, elements: DataFrame, selectors: DataFrame) -> DataFrame:
+    """Each page's `headline` and the bold `blocks` of its body, by the best selectors of its layout that match.
 
-    The plain `title`, `body` and `strong` elements rank last, and so serve where nothing was learned.
+    A page in no learned layout is read with all selectors of its site. The plain `title`, `body` and
+    `strong` elements rank last, and so serve where nothing learned matches.
     """
-    plain_role = "CASE selector WHEN 'title' THEN 'title' WHEN 'body' THEN 'body' WHEN 'strong' THEN 'answer' END"
-
-    def best(value: str, role: str) -> str:
-        return f"max_by({value}, IF(role = '{role}', struct(precision, n_pages, -pos), NULL)) {_PAGE}"
-
-    return (
-        lookup(elements.selectExpr("*", "explode(selectors) AS selector"), selectors, ["site", "selector"], "left")
-        .withColumns({"role": F.expr(f"nvl(role, {plain_role})"), "text": F.expr(text_of("lines"))})
-        .where("role IS NOT NULL")
-        .selectExpr("*", f"{best('text', 'title')} AS headline", f"{best('struct(pos, end)', 'body')} AS body")
-        .where("role = 'answer' AND pos > body.pos AND pos < body.end")
-        .groupBy("url", "headline")
-        .agg(F.expr("sort_array(collect_set(struct(pos, text, lines))) AS blocks"))
+    layouts = selectors.select("site", "layout").distinct().withColumn("scope", F.col("layout"))
+    rated = selectors.selectExpr("*", "explode(array(layout, '')) AS scope", "precision * n_pages AS rank")
+    ranks = rated.groupBy("site", "scope", "selector").pivot("role", list(_PLAIN_TAGS)).max("rank")
+    scoped = lookup(elements, layouts, ["site", "layout"], "left").fillna({"scope": ""})
+    plain = {role: F.expr(f"nvl({role}, IF(selector = '{tag}', 0, NULL))") for role, tag in _PLAIN_TAGS.items()}
+
+    def best(role: str) -> str:
+        return f"max_by(struct(pos, end, start, size), IF({role} IS NULL, NULL, struct({role}, -pos))) {_PAGE}"
+
+    chosen = (
+        lookup(scoped.selectExpr("*", "explode(selectors) AS selector"), ranks, ["site", "scope", "selector"], "left")
+        .withColumns(plain)
+        .dropna(how="all", subset=list(_PLAIN_TAGS))
+        .selectExpr("*", f"{best('title')} AS heading", f"{best('body')} AS container")
+        .where("answer IS NOT NULL AND pos > container.pos AND pos < container.end AND (answer > 0 OR scope = '')")
+        .groupBy("url", "heading")
+        .agg(F.expr("sort_array(collect_set(struct(pos, start, size))) AS spans"))
+    )
+    return chosen.join(outlines.select("url", "text"), "url").selectExpr(
+        "url",
+        f"{_text('heading')} AS headline",
+        f"transform(spans, e -> struct({_text('e')} AS text, {_lines('e')} AS lines)) AS blocks",
     )

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # About 50 MB as a hash table of two numbers per row.
 _MAX_BROADCAST_ROWS = 1_000_000
+# A Bloom filter of this many 64-bit words lets 1% of other rows through at 10 million keys, and 30% at 50 million.
+_FILTER_WORDS = 1 << 21
+_BITS_PER_KEY = 3
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -18,8 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     also sorts faster than long urls do. A table that turns out small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
-        raise TypeError(f"the keys {keys} must have the same types on both sides, or their hashes differ")
+    _require_same_types(rows, table, keys)
     left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
@@ -35,3 +37,22 @@ def lookup_ids(rows: DataFrame, table: DataFrame, on: str, n_table_rows: int) ->
 def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
     """A table of a few numeric columns whose row count is known, marked for broadcast only if that is small."""
     return F.broadcast(table) if n_rows <= _MAX_BROADCAST_ROWS else table
+
+
+def thinned(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the wanted, and a few others, without a shuffle of the rows.
+
+    This goes before an exact join, so that wide rows which would find no partner are never moved. The keys
+    are folded into a Bloom filter, of which only the words in use are broadcast: at most `_FILTER_WORDS`.
+    """
+    _require_same_types(rows, wanted, on)
+    hashed = f"xxhash64({', '.join(on)})"
+    word = f"shiftrightunsigned({hashed}, 32) % {_FILTER_WORDS}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    words = wanted.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
+    return rows.join(F.broadcast(words), F.expr(f"filter_word = {word} AND (({bits}) & ~filter_bits) = 0"), "left_semi")
+
+
+def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides, or their hashes differ")

@@ -1,6 +1,7 @@
 """From the fetch log to pages, their elements, their versions and their outages."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,10 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from kumopost.functions import markup, markup_repair
 from kumopost.functions.dates import day_of
-from kumopost.functions.markup import ELEMENT_FIELDS, find_elements
+from kumopost.functions.markup import ELEMENT_FIELDS, OUTLINE_FIELDS, find_elements, outline
 from kumopost.functions.markup_repair import repaired
 from kumopost.functions.web import SUCCEEDED, site_of
+from kumopost.operators.joins import thinned
 from kumopost.operators.rows import latest_per_key
 from kumopost.operators.timeline import spells, with_latest_event_time
 from kumopost.shipping import ship_with_tasks
@@ -38,8 +40,12 @@ def successful(snapshots: DataFrame) -> DataFrame:
 
 def current_pages(snapshots: DataFrame) -> DataFrame:
     """The page that each url serves now. A url whose latest fetch failed has none."""
-    # The filter drops nothing. It gives every use of the pages in a job the same subplan, and so one shared shuffle.
-    return successful(latest_fetches(snapshots)).where("url IS NOT NULL AND fetched_at IS NOT NULL")
+    return successful(latest_fetches(snapshots))
+
+
+def served_urls(snapshots: DataFrame) -> DataFrame:
+    """`url` and `fetched_at` of the current pages. No html is read."""
+    return latest_fetches(snapshots.drop("html")).where(SUCCEEDED).select(*FETCH_KEY)
 
 
 def _distinct_pages(snapshots: DataFrame) -> DataFrame:
@@ -47,31 +53,50 @@ def _distinct_pages(snapshots: DataFrame) -> DataFrame:
 
 
 def pages_at(snapshots: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The pages of the given `url` and `fetched_at` pairs, once each, where that fetch succeeded."""
-    return _distinct_pages(snapshots).join(fetches.select(*FETCH_KEY).distinct(), FETCH_KEY, "left_semi")
+    """Add the `html` to rows with distinct `url` and `fetched_at`, and keep those whose fetch succeeded.
 
+    The html of other fetches is dropped as it is read, before any sort or shuffle.
+    """
+    fetches = materialized(fetches)
+    return _distinct_pages(thinned(snapshots, fetches, FETCH_KEY)).join(fetches, FETCH_KEY)
 
-def with_elements(pages: DataFrame, selectors: Iterable[str], with_html: bool = False) -> DataFrame:
-    """Replace `html` with `elements`: the page's elements that match a selector, in document order.
+
+def pages_of(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
+    """Add the current page's `fetched_at` and `html` to rows with distinct `url`, and keep those that have one."""
+    return pages_at(snapshots, served_urls(snapshots).join(urls, "url"))
+
+
+def _with_parsed(pages: DataFrame, field: StructField, parse: Callable[[str], object]) -> DataFrame:
+    """Replace `html` with what `parse` makes of it.
 
     This is the only step of extraction that runs in Python. Spark pushes neither filters nor
     column pruning through it, so callers cut rows and columns first.
     """
-    wanted = frozenset(selectors)
-    elements = StructField("elements", ArrayType(StructType.fromDDL(ELEMENT_FIELDS)))
-    arrow_type = to_arrow_type(elements.dataType)
+    arrow_type = to_arrow_type(field.dataType)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (find_elements(html.as_py(), wanted, with_html) for html in batch["html"])
-            yield batch.drop_columns("html").append_column("elements", pa.array(found, arrow_type, size=len(batch)))
+            found = (parse(html.as_py()) for html in batch["html"])
+            yield batch.drop_columns("html").append_column(field.name, pa.array(found, arrow_type, size=len(batch)))
 
-    schema = StructType([*pages.drop("html").schema, elements])
+    schema = StructType([*pages.drop("html").schema, field])
     return pages.withColumn("html", F.expr(_READABLE_HTML)).mapInArrow(read, schema)
 
 
+def with_elements(pages: DataFrame, selectors: Iterable[str], with_html: bool = False) -> DataFrame:
+    """Replace `html` with `elements`: the page's elements that match a selector, in document order."""
+    elements = StructField("elements", ArrayType(StructType.fromDDL(ELEMENT_FIELDS)))
+    return _with_parsed(pages, elements, partial(find_elements, wanted=frozenset(selectors), with_html=with_html))
+
+
+def with_outline(pages: DataFrame) -> DataFrame:
+    """Replace `html` with the page's `text`, all its `elements` as spans of that, and its `lines`."""
+    parsed = _with_parsed(pages, StructField("outline", StructType.fromDDL(OUTLINE_FIELDS)), outline)
+    return parsed.selectExpr("* EXCEPT (outline)", "outline.*")
+
+
 def with_repaired_markup(pages: DataFrame) -> DataFrame:
-    """Mend the formatting tags of each page's `html` as a browser does, and add whether it was `repaired`."""
+    """Mend the bold tags of each page's `html` as a browser does, and add whether it was `repaired`."""
 
     @F.arrow_udf(StringType())
     def mend(html: pa.Array) -> pa.Array:

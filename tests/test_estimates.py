@@ -188,7 +188,7 @@ def test_selectors_are_learned_on_both_sides_of_a_redesign(spark, sample_dir, tm
 
     expected = {"title": ("h3.top", "div.lead"), "body": ("div.story", "main"), "answer": ("b", "span.hot")}
     assert_same_rows(
-        learning.learned_site_selectors(spark, data_dir).drop("last_seen_at"),
+        learning.learned_site_selectors(spark, data_dir).drop("layout", "last_seen_at"),
         [(site, role, selector, 4, 1.0) for role, selectors in expected.items() for selector in selectors],
     )
     assert pages.pair_titles_answers(spark, data_dir).isEmpty()
@@ -198,6 +198,26 @@ def test_selectors_are_learned_on_both_sides_of_a_redesign(spark, sample_dir, tm
     )
 
 
+def test_a_redesign_may_give_an_old_tag_a_new_meaning(spark, sample_dir, tmp_path):
+    # A site made up for the test. Its bylines and its answers swap tags after twelve pages.
+    snapshots = []
+    for number in range(20):
+        byline, answer = ("b", "strong") if number < 12 else ("strong", "b")
+        quiz = f"<p><{answer}>가나다 이벤트<br>정답 - {number}</{answer}></p>"
+        story = f"<div class=story><p><{byline}>가나다 기자</{byline}></p><p>{'가나 다라 마바한다. ' * 9}</p>{quiz}</div>"
+        html = f"<title>별콩 행운퀴즈 정답 | 신문</title><body><h1>별콩 행운퀴즈 정답</h1>{story}</body>"
+        snapshots.append((f"https://new.example/{number}", html, 200, at(date(2025, 1, 5))))
+    snapshots.append(("https://deep.example/", "<p>some words of a paragraph" * 20_000, 200, at(date(2025, 1, 5))))
+    labels = [tuple(label.values()) for label in records(sample_dir, "segment_labels")]
+    data_dir = write_tables(tmp_path, snapshots=snapshots, segment_labels=labels)
+    assert_same_rows(
+        learning.learned_site_selectors(spark, data_dir).where("role = 'answer'")["layout", "selector", "n_pages"],
+        [("div.story strong", "strong", 12), ("div.story b", "b", 8)],
+    )
+    answers = learning.learned_selector_answers(spark, data_dir).select("title", "answer")
+    assert_same_rows(answers, [("가나다 이벤트", str(number)) for number in range(20)])
+
+
 def test_learned_selectors_find_nearly_all_that_the_fixed_ones_find(spark, sample_dir):
     fixed = {(url, title, answer) for url, _, title, answer in plain_jobs(sample_dir).pair_titles_answers()}
     learned = set(tuples(learning.learned_selector_answers(spark, sample_dir).select("url", "title", "answer")))

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kumopost.functions.markup import find_elements
+from kumopost.functions.markup import LINE_BREAK, find_elements, outline
 from kumopost.functions.markup_repair import repaired
 from tests.support.plain_pages import Page
 
@@ -60,12 +60,13 @@ def test_elements_agree_with_a_plain_tree(html):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<", "<a ", '<a b="', "<!--", "<div></b>", "<script ", "&#" + "9" * 50, "</", "<span></i>"]
+    "piece", ["<", "<a ", '<a b="', "<!--", "<div></b>", "<script ", "&#" + "9" * 50, "</", "<span></i>", "<p><b>x"]
 )
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     find_elements(piece * 40_000, frozenset(["body"]))
     repaired(piece * 40_000)
+    outline(piece * 40_000)
     assert time.process_time() - started < 10
 
 
@@ -73,20 +74,45 @@ def test_hostile_pages_take_linear_time(piece):
     ("html", "expected"),
     [
         ("<p><b>1</b></p><p>2", None),
+        ("<p><i>1</p></b>2", None),
         ("<p><b>1</p><p>2</b>3</p>", "<p><b>1</b></p><p><b>2</b>3</p>"),
-        ("<p>1<b>2<i>3</b>4</i>5</p>", "<p>1<b>2<i>3</i></b><i>4</i>5</p>"),
+        ("<p>1<i>2<b>3</i>4</b>5</p>", "<p>1<i>2<b>3</b></i><b>4</b>5</p>"),
         ("<b>1<p>2</b>3</p>", "<b>1</b><p><b>2</b>3</p>"),
-        ("<b><i><p>1</b>2", "<b><i></i></b><i><p><b>1</b>2</p></i>"),
-        ("<p><b>1<p>2", "<p><b>1</b></p><p><b>2</b></p>"),
-        ("<ul><li><b>1<li>2</ul>", "<ul><li><b>1</b></li><li><b>2</b></li></ul>"),
-        ("<p><b><b><b><b></p>1", "<p><b><b><b><b></b></b></b></b></p><b><b><b>1</b></b></b>"),
-        ("<table><tr><td><b>1</td><td>2</td></tr></table>3", None),
+        ("<b><i><p>1</b>2", "<b><i></b><p><b>1</b>2"),
+        ("<p><b class=q>1<p><i>2</i><br>3", "<p><b class=q>1</b><p><b class=q><i>2</i><br>3</b>"),
+        ("<ul><li><b>1<li>2</ul>", "<ul><li><b>1</b><li><b>2</b></ul>"),
+        ("<p><b><b><b></p>1</b></b>2</b>3", "<p><b><b><b></b></b></b></p><b>1</b><b>2</b>3"),
+        ("<table><tr><td><b>1</td><td>2</td></tr></table>3", "<table><tr><td><b>1</b></td><td>2</td></tr></table>3"),
+        ("<p><b>1</p><table><tr><td>2<td>3</table>4", "<p><b>1</b></p><table><tr><td>2<td>3</table><b>4</b>"),
     ],
 )
-def test_mending_follows_the_html_standard(html, expected):
+def test_mending_makes_bold_what_a_browser_shows_as_bold(html, expected):
     assert repaired(html) == expected
 
 
+@pytest.mark.parametrize(
+    "bulk", [f"<table>{'<tr><td>a<td>b' * 5000}</table>", "<option>x" * 5000], ids=["rows", "options"]
+)
+def test_a_broken_pair_is_mended_beside_any_amount_of_other_markup(bulk):
+    broken = "<p><strong>AAA</p><p>정답: x</strong></p>"
+    assert found(repaired(broken + bulk + broken), "strong") == [("AAA", None), ("정답: x", None)] * 2
+
+
+@given(soup)
+@settings(max_examples=500, deadline=None)
+def test_an_outline_holds_the_text_of_every_element(html):
+    text, elements, lines = outline(html)
+    spans = {pos: text[start : start + size].decode().replace(LINE_BREAK, "") for pos, _, _, start, size in elements}
+    everything = frozenset(selectors[0] for _, _, selectors, _, _ in elements)
+    assert spans == {element[0]: "".join(element[4]).strip() for element in find_elements(html, everything)}
+    assert all(line in spans[holder] for holder, line in lines)
+
+
+def test_an_outline_grows_linearly_with_unclosed_paragraphs():
+    small, large = (len(repr(outline("<p>some words of a paragraph" * n))) for n in (2000, 20_000))
+    assert large < 12 * small
+
+
 @given(soup)
 @settings(max_examples=500, deadline=None)
 def test_mending_keeps_the_text(html):
