@@ -8,6 +8,8 @@ import pyarrow as pa
 # Intermediate matrices stay within a few tens of megabytes.
 _ROWS_PER_PRODUCT = 64
 _SERIES_PER_PART = 256
+# A smaller cell costs more to set up than to search.
+CELL_CHARTS = 128
 # A variance this small beside the sum of squares is the rounding error of a constant series.
 _CONSTANT = 1e-12
 
@@ -30,6 +32,48 @@ def best_products(left: np.ndarray, right: np.ndarray, count: int) -> tuple[np.n
     return np.concatenate(indexes), np.concatenate(values)
 
 
+def cells_in_reach(charts: np.ndarray, pivots: np.ndarray, floors: np.ndarray, reach: float) -> np.ndarray:
+    """For each chart and pivot, whether that pivot's cell may hold a chart with a product above the floor.
+
+    A floor means a radius. A cell counts if its border with the chart's own lies within `reach` times that.
+    """
+    length, products = charts.shape[1], charts @ pivots.T
+    apart = np.sqrt(np.maximum(2 * (length - pivots[products.argmax(axis=1)] @ pivots.T), 1e-12))
+    radii = np.sqrt(2 * np.maximum(length - floors, 0))
+    limits = np.where(np.isinf(radii), np.inf, reach * np.nan_to_num(radii, posinf=0))
+    return products.max(axis=1, keepdims=True) - products <= limits[:, None] * apart
+
+
+def best_in_cells(
+    left: np.ndarray, right: np.ndarray, count: int, floors: np.ndarray, reach: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """`best_products` of scaled charts, with the right ones divided into cells of about `CELL_CHARTS`.
+
+    A left row searches its own cell, and then those in reach of what it found or of its given floor.
+    Places that nothing was found for have the value minus infinity.
+    """
+    pivots = right[::CELL_CHARTS]
+    cells, own = (best_products(side, pivots, 1)[0][:, 0] for side in (right, left))
+    members = {cell: np.flatnonzero(cells == cell) for cell in np.unique(cells)}
+    indexes, values = np.zeros((len(left), count), np.int64), np.full((len(left), count), -np.inf)
+
+    def search(cell: int, rows: np.ndarray) -> None:
+        if len(rows):
+            found, products = best_products(left[rows], right[members[cell]], count)
+            found, products = np.hstack((indexes[rows], members[cell][found])), np.hstack((values[rows], products))
+            best = np.argsort(-products, axis=1, kind="stable")[:, :count]
+            indexes[rows], values[rows] = np.take_along_axis(found, best, 1), np.take_along_axis(products, best, 1)
+
+    for cell in members:
+        search(cell, np.flatnonzero(own == cell))
+    floors = np.maximum(floors, values[:, -1])
+    parts = (slice(start, start + _SERIES_PER_PART) for start in range(0, len(left), _SERIES_PER_PART))
+    wanted = np.concatenate([cells_in_reach(left[part], pivots, floors[part], reach) for part in parts])
+    for cell in members:
+        search(cell, np.flatnonzero(wanted[:, cell] & (own != cell)))
+    return indexes, values
+
+
 def _correlated(x: np.ndarray, y: np.ndarray, threshold: float, min_common: int) -> np.ndarray:
     """Which rows of x and y correlate at `threshold` or more over at least `min_common` columns without NaN."""
     has_x, has_y = (np.isfinite(side).astype(float) for side in (x, y))

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from kumopost.sources.workspace import materialized
 
 
-def chart_clusters(charts: DataFrame, n_clusters: int = 8, seed: int = 1) -> DataFrame:
-    """Each code's k-means `cluster`, and the squared `distance` from its chart to that cluster's mean."""
+def chart_clusters(
+    charts: DataFrame, n_clusters: int = 8, tolerance: float = 1e-4, max_iterations: int = 300, seed: int = 1
+) -> DataFrame:
+    """Each code's k-means `cluster`, and the squared `distance` from its chart to that cluster's mean.
+
+    The fit ends when no centre moves by more than `tolerance`, or else after `max_iterations` passes.
+    """
     points = materialized(charts).withColumn("features", array_to_vector(F.col("chart")))
     if points.isEmpty():
         return points.selectExpr("code", "0 AS cluster", "0d AS distance")
-    model = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.05, predictionCol="cluster").fit(points)
+    model = KMeans(k=n_clusters, seed=seed, maxIter=max_iterations, tol=tolerance, predictionCol="cluster").fit(points)
     assigned = model.transform(points)
     # The model's centres date from before the last assignment. There is one mean per cluster to broadcast.
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))

@@ -1,6 +1,7 @@
 """Recent price charts as vectors, and the search for those that look alike."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from kumopost.functions import vectors
-from kumopost.functions.vectors import as_matrix, best_products
+from kumopost.functions.vectors import CELL_CHARTS, as_matrix, best_in_cells, best_products, cells_in_reach
+from kumopost.operators.joins import broadcast_if_few
 from kumopost.operators.measures import tail_bars
 from kumopost.shipping import ship_with_tasks
 from kumopost.sources.workspace import materialized
@@ -18,12 +20,9 @@ ship_with_tasks(vectors.__name__)
 
 CHART_BARS = 60
 
-# Bounds the pivots that are collected and sent to every task, and the table of cell sizes.
-_MAX_CELLS = 4096
-# A smaller cell costs more to set up than to search.
-_MIN_CELL_CHARTS = 128
 # Charts of each side that meet in one task: about 30 MB.
 _TILE_CHARTS = 65_536
+_CHARTS_PER_STEP = 64
 
 
 def scaled_charts(bars: DataFrame, length: int = CHART_BARS) -> DataFrame:
@@ -51,9 +50,10 @@ def nearest_charts(
 ) -> DataFrame:
     """For each of the codes that has a chart, the `count` most similar `other_code`s and their correlation.
 
-    Charts are divided into cells around pivot charts. A code searches its own cell first, which gives
-    a radius that must hold its neighbours. It then searches every cell whose border lies within `reach`
-    times that radius. A reach of 1 is exact; a lower one skips cells that hardly ever hold a neighbour.
+    Charts are divided into regions around pivot charts, and each task divides its region again into cells
+    of a constant size. A code searches its own region first, which gives a radius that must hold its
+    neighbours. It then searches the regions, and in them the cells, whose border lies within `reach` times
+    that radius. A reach of 1 is exact; a lower one skips those that hardly ever hold a neighbour.
     """
     charts = materialized(charts)
     pivots = _pivots(charts)
@@ -62,42 +62,39 @@ def nearest_charts(
     length = pivots.shape[1]
 
     @F.arrow_udf(LongType())
-    def own_cell(chart: pa.Array) -> pa.Array:
+    def own_region(chart: pa.Array) -> pa.Array:
         return pa.array(best_products(as_matrix(chart), pivots, 1)[0][:, 0])
 
     @F.arrow_udf(ArrayType(LongType()))
-    def cells_in_reach(chart: pa.Array, cell: pa.Array, floor: pa.Array) -> pa.Array:
-        radii = np.sqrt(2 * length * np.maximum(1 - floor.to_numpy(), 0))
-        found = []
-        for vector, own, radius in zip(as_matrix(chart), cell.to_numpy(), radii):
-            products = pivots @ vector
-            apart = np.sqrt(np.maximum(2 * (length - pivots @ pivots[own]), 1e-12))
-            found.append(np.flatnonzero(products[own] - products <= reach * radius * apart))
-        return pa.array(found, pa.list_(pa.int64()))
+    def regions_in_reach(chart: pa.Array, floor: pa.Array) -> pa.Array:
+        parts = (slice(start, start + _CHARTS_PER_STEP) for start in range(0, len(chart), _CHARTS_PER_STEP))
+        matrix, floors = as_matrix(chart), length * floor.to_numpy()
+        near = (cells_in_reach(matrix[part], pivots, floors[part], reach) for part in parts)
+        return pa.array([np.flatnonzero(row) for rows in near for row in rows], pa.list_(pa.int64()))
 
     # Of many equal charts any `count` are as good as the others, and one more may be the searching code itself.
     # Two hashes, 96 bits in all, stand in for the chart because arrays are slow to sort.
     distinct_enough = _top(charts, "xxhash64(chart), hash(chart)", "code", count + 1)
-    candidates = materialized(distinct_enough.withColumn("cell", own_cell("chart")))
-    queries = materialized(charts.join(codes, "code", "left_semi").withColumn("cell", own_cell("chart")))
+    candidates = materialized(distinct_enough.withColumn("region", own_region("chart")))
+    queries = materialized(charts.join(codes, "code", "left_semi").withColumn("region", own_region("chart")))
+    search = partial(_search_regions, candidates, len(pivots), count, reach, tile_charts)
     floors = (
-        _search_cells(queries, candidates, count, tile_charts)
+        search(queries.withColumn("floor", F.lit(-math.inf)))
         .groupBy("code")
         .agg(F.expr(f"IF(count(*) = {count}, min(similarity), NULL) AS floor"))
     )
-    widened = (
-        queries.join(floors, "code", "left")
-        .select("code", "chart", cells_in_reach("chart", "cell", F.expr("nvl(floor, double('-inf'))")).alias("cells"))
-        .selectExpr("code", "chart", "explode_outer(cells) AS cell")
-    )
-    return _search_cells(materialized(widened), candidates, count, tile_charts)
+    bounded = queries.join(floors, "code", "left").fillna({"floor": -math.inf})
+    return search(materialized(bounded.withColumn("region", F.explode_outer(regions_in_reach("chart", "floor")))))
 
 
 def _pivots(charts: DataFrame) -> np.ndarray:
-    """A repeatable sample of the distinct charts, so that cells are smallest where charts are densest."""
+    """A repeatable sample of the distinct charts, so that regions are smallest where charts are densest.
+
+    Their number is the square root of the charts', which makes 15 MB for a billion charts.
+    """
     n_charts = charts.count()
-    n_cells = math.ceil(min(_MAX_CELLS, math.sqrt(n_charts), n_charts / _MIN_CELL_CHARTS))
-    sample = charts.select("chart").distinct().orderBy(F.xxhash64("chart")).limit(n_cells)
+    n_regions = math.ceil(min(math.sqrt(n_charts), n_charts / CELL_CHARTS))
+    sample = charts.select("chart").distinct().orderBy(F.xxhash64("chart")).limit(n_regions)
     return np.array([chart for (chart,) in sample.collect()])
 
 
@@ -106,11 +103,13 @@ def _top(rows: DataFrame, key: str, order: str, count: int) -> DataFrame:
     return ranked.where(f"rank <= {count}").drop("rank")
 
 
-def _search_cells(queries: DataFrame, candidates: DataFrame, count: int, tile_charts: int) -> DataFrame:
-    """Each query's best candidates in the cells that it is listed under. A crowded cell is cut into tiles."""
-    sizes = queries.selectExpr("cell", "true AS is_query").union(candidates.selectExpr("cell", "false"))
-    shards = F.broadcast(
-        sizes.groupBy("cell")
+def _search_regions(
+    candidates: DataFrame, n_regions: int, count: int, reach: float, tile_charts: int, queries: DataFrame
+) -> DataFrame:
+    """Each query's best candidates in the regions that it is listed under. A crowded one is cut into tiles."""
+    sizes = queries.selectExpr("region", "true AS is_query").union(candidates.selectExpr("region", "false"))
+    shards = (
+        sizes.groupBy("region")
         .agg(
             F.expr(f"ceil(count_if(is_query) / {tile_charts}) AS n_rows"),
             F.expr(f"ceil(count_if(NOT is_query) / {tile_charts}) AS n_columns"),
@@ -118,29 +117,30 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, count: int, tile_ch
         .where("n_rows > 0 AND n_columns > 0")
     )
 
-    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        placed = side.join(shards, "cell").selectExpr(
-            "cell AS tile_cell",
+    def tiled(side: DataFrame, own: str, other: str, *keep: str) -> GroupedData:
+        placed = side.join(broadcast_if_few(shards, n_regions), "region").selectExpr(
+            "region AS tile_region",
             f"pmod(xxhash64(code), n_{own}s) AS tile_{own}",
             f"explode(sequence(0, n_{other}s - 1)) AS tile_{other}",
             "code AS member",
             "chart AS vector",
+            *keep,
         )
-        return placed.groupBy("tile_cell", "tile_row", "tile_column")
+        return placed.groupBy("tile_region", "tile_row", "tile_column")
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asking) or not len(offered):
             return pa.table({})
-        matrix = as_matrix(asking["vector"])
-        best, products = best_products(matrix, as_matrix(offered["vector"]), count + 1)
+        matrix, floors, offered = as_matrix(asking["vector"]), asking["floor"].to_numpy(), offered.sort_by("member")
+        best, products = best_in_cells(matrix, as_matrix(offered["vector"]), count + 1, floors * matrix.shape[1], reach)
         return pa.table(
             {
                 "code": asking["member"].take(np.arange(len(asking)).repeat(best.shape[1])),
                 "other_code": offered["member"].take(best.ravel()),
                 "similarity": np.clip(products.ravel() / matrix.shape[1], -1, 1),
             }
-        )
+        ).filter(np.isfinite(products.ravel()))
 
-    tiles = tiled(queries, "row", "column").cogroup(tiled(candidates, "column", "row"))
+    tiles = tiled(queries, "row", "column", "floor").cogroup(tiled(candidates, "column", "row"))
     found = tiles.applyInArrow(search, "code string, other_code string, similarity double")
     return _top(found.where("code != other_code"), "code", "similarity DESC, other_code", count)

@@ -1,39 +1,35 @@
-"""Graph searches as repeated joins. Every step is checkpointed, so plans stay short and any depth works."""
+"""Graph searches as repeated joins. Every step is stored, so plans stay short and any depth works."""
 
-from functools import reduce
-from itertools import cycle
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kumopost.operators.joins import lookup
+from kumopost.operators.joins import lookup, thinned
 from kumopost.sources.workspace import materialized, scratch_tables
 
-_LEVELS_PER_UNION = 32
+_LEVELS_PER_UNION = 16
 
 
 def hops_from(starts: DataFrame, graph: DataFrame) -> DataFrame:
     """The fewest `hops` from any start to each `node` of the graph; null if it can't be reached.
 
     The graph has one row per node, with the array of its `targets`. Starts and targets that are no
-    node are ignored. Nodes leave the working set once reached, so each level costs less than the last.
+    node are ignored. The graph is stored once. A level picks its frontier's rows out of the scan, so it
+    shuffles and writes only that frontier and its links.
     """
-    waiting, arrivals, levels, hops = graph.select("node", "targets"), starts.select("node"), [], 0
-    while True:
-        step = materialized(
-            waiting.selectExpr("node", "targets", "false AS reached")
-            .union(arrivals.selectExpr("node", "NULL", "true"))
-            .groupBy("node")
-            .agg(F.expr("first(targets, true) AS targets"), F.expr("bool_or(reached) AS reached"))
-            .where("targets IS NOT NULL")
-        )
-        frontier, waiting = step.where("reached"), step.where("NOT reached")
-        if frontier.isEmpty():
-            return reduce(DataFrame.union, levels, waiting.selectExpr("node", "int(NULL) AS hops"))
-        levels.append(frontier.selectExpr("node", f"{hops} AS hops"))
-        if len(levels) == _LEVELS_PER_UNION:
-            levels = [materialized(reduce(DataFrame.union, levels).hint("rebalance"))]
-        arrivals, hops = frontier.selectExpr("explode(targets) AS node"), hops + 1
+    with scratch_tables(graph.sparkSession) as stored:
+        graph, frontier = stored(graph.select("node", "targets")), stored(starts.select("node").distinct())
+        reached = frontier.withColumn("hops", F.lit(0))
+        for hops in count(1):
+            sources = thinned(graph, frontier, ["node"]).join(frontier, "node", "left_semi")
+            arrivals = stored(sources.selectExpr("explode(targets) AS node").distinct())
+            frontier = stored(arrivals.join(thinned(reached, arrivals, ["node"]), "node", "left_anti"))
+            if frontier.isEmpty():
+                return materialized(graph.select("node").join(reached, "node", "left"))
+            reached = reached.union(frontier.withColumn("hops", F.lit(hops)))
+            if hops % _LEVELS_PER_UNION == 0:
+                reached = stored(reached.hint("rebalance"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from kumopost.operators.joins import lookup
 from kumopost.session import shuffle_tasks
 
-_SLICES_PER_TASK = 32
-# Bounds the quantile sketch and the list of slice borders that is sent with every task.
-_MAX_SLICES = 1024
+# A hot key spreads evenly over few tasks only if each gets many slices. Over many tasks, a few each will do.
+_MOST_SLICES_PER_TASK, _FEWEST_SLICES_PER_TASK, _ENOUGH_SLICES = 32, 4, 1024
 
 
 def with_time_slices(rows: DataFrame, time: str) -> DataFrame:
     """Add `slice`, which rises with time. Finding the borders takes one extra pass over the time column."""
-    n_slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), _MAX_SLICES)
+    tasks = shuffle_tasks(rows.sparkSession)
+    n_slices = max(_FEWEST_SLICES_PER_TASK * tasks, min(_MOST_SLICES_PER_TASK * tasks, _ENOUGH_SLICES))
     timed = rows.selectExpr("*", f"double(unix_micros({time})) AS micros")
     borders = timed.approxQuantile("micros", [n / n_slices for n in range(1, n_slices)], 0.5 / n_slices)
     splits = sorted({-math.inf, 0.0, *borders, math.inf})
