@@ -35,7 +35,8 @@ _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     flag = "--" + name.replace("_", "-")
     kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
-    usage = {"required": True} if name in _REQUIRED else {"default": default, "help": "default: %(default)s"}
+    required = name in _REQUIRED or (name == "run_date" and default is not None)
+    usage = {"required": True} if required else {"default": default, "help": "default: %(default)s"}
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **usage)
     elif get_origin(kind):

@@ -15,8 +15,15 @@ BAR_KEY = ("code", "trade_date")
 PRICES = ("high", "low", "close")
 BAR_VALUES = (*PRICES, "volume")
 
+_SAME_VALUES = " AND ".join(f"old.{name} <=> new.{name}" for name in BAR_VALUES)
+_MERGE_ACTION = f"""CASE WHEN old IS NULL THEN 'inserted'
+                         WHEN new.fetched_at >= old.fetched_at AND NOT ({_SAME_VALUES}) THEN 'updated'
+                         ELSE 'kept' END"""
+
 # Split-adjusted prices are rounded to whole won, so their ratios to the old ones differ a little.
 _SPLIT_TOLERANCE = 0.05
+# So many days must show a split's factor, and this share of all days up to the last that does.
+_SPLIT_DAYS, _SPLIT_SHARE = 3, 0.8
 
 
 def finite_prices(bars: DataFrame) -> DataFrame:
@@ -34,6 +41,12 @@ def latest_of_both(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return current_bars(stored.unionByName(incoming))
 
 
+def newer_bars(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The offered bars that are not stored, or only in a version fetched earlier."""
+    held = stored.selectExpr(*BAR_KEY, "fetched_at AS held_at")
+    return offered.join(held, list(BAR_KEY), "left").where("held_at IS NULL OR fetched_at > held_at").drop("held_at")
+
+
 def versions_seen_by(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Bar versions, each valid from `fetched_at` until `superseded_at`, as far as runs can tell them apart.
 
@@ -53,43 +66,78 @@ def versions_seen_by(feed: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _paired(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each code and day of either side, with its `old` and `new` bar."""
+    bar = f"struct({', '.join(BAR_VALUES)}, fetched_at)"
+    old, new = stored.selectExpr(*BAR_KEY, f"{bar} AS old"), incoming.selectExpr(*BAR_KEY, f"{bar} AS new")
+    return old.join(new, list(BAR_KEY), "full")
+
+
 def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored bars with the incoming ones merged in, and the `action` taken on each.
 
     An incoming bar replaces a stored one only if it changes a value and wasn't fetched earlier.
     """
-
-    def packed(bars: DataFrame, name: str) -> DataFrame:
-        return bars.selectExpr(*BAR_KEY, f"struct({', '.join(BAR_VALUES)}, fetched_at) AS {name}")
-
-    same_values = " AND ".join(f"old.{name} <=> new.{name}" for name in BAR_VALUES)
-    action = f"""CASE WHEN old IS NULL THEN 'inserted'
-                      WHEN new.fetched_at >= old.fetched_at AND NOT ({same_values}) THEN 'updated'
-                      ELSE 'kept' END"""
     return (
-        packed(stored, "old")
-        .join(packed(incoming, "new"), list(BAR_KEY), "full")
-        .withColumn("action", F.expr(action))
+        _paired(stored, incoming)
+        .withColumn("action", F.expr(_MERGE_ACTION))
         .withColumn("bar", F.expr("IF(action = 'kept', old, new)"))
         .select(*BAR_KEY, "bar.*", "action")
     )
 
 
 def restatements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per code that the incoming bars restate: how many closes and volumes differ, and the `price_factor`.
+    """Per code that the incoming bars restate: how many closes and volumes differ, and the `kind` of change.
 
-    The factor is given only if most closes changed and all by nearly the same ratio, as in a share split.
+    The `factor` is the median of old close over new, on the days where these clearly differ, and
+    `split_through` the last day that shows it. The change is a `split` if most days up to then show it too,
+    so neither a stray wrong close nor the unchanged days after the split matter. A `correction` has neither.
     """
     new = incoming.selectExpr(*BAR_KEY, "close AS new_close", "volume AS new_volume")
-    ratio = "IF(close > 0 AND new_close > 0 AND new_close != close, new_close / close, NULL)"
-    uniform = f"2 * count({ratio}) > count(*) AND max({ratio}) < {1 + _SPLIT_TOLERANCE} * min({ratio})"
+    by_code = "OVER (PARTITION BY code)"
     totals = (
         "count(*) AS n_common",
         "count_if(NOT new_close <=> close) AS n_closes",
         "count_if(NOT new_volume <=> volume) AS n_volumes",
-        f"IF({uniform}, avg({ratio}), NULL) AS price_factor",
+        f"""count_if(agrees) >= greatest({_SPLIT_DAYS}, {_SPLIT_SHARE} * count(IF(trade_date <= through, ratio, NULL)))
+            AS is_split""",
+    )
+    return (
+        stored.join(new, list(BAR_KEY))
+        .selectExpr("*", "IF(close > 0 AND new_close > 0, close / new_close, NULL) AS ratio")
+        .selectExpr("*", f"median(IF(abs(ratio - 1) > {2 * _SPLIT_TOLERANCE}, ratio, NULL)) {by_code} AS factor")
+        .selectExpr("*", f"abs(ratio - factor) <= {_SPLIT_TOLERANCE} * factor AS agrees")
+        .selectExpr("*", f"max(IF(agrees, trade_date, NULL)) {by_code} AS through")
+        .groupBy("code", "factor", "through")
+        .agg(*map(F.expr, totals))
+        .where("n_closes + n_volumes > 0")
+        .selectExpr(
+            "* EXCEPT (factor, through, is_split)",
+            "IF(is_split, 'split', 'correction') AS kind",
+            "IF(is_split, factor, NULL) AS factor",
+            "IF(is_split, through, NULL) AS split_through",
+        )
+    )
+
+
+def split_adjusted(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """`merge_bars`, with the history of each split code restated in its new shares. Reads both inputs twice.
+
+    Such a code takes every incoming bar. Its other days through the split are `rescaled`: prices are
+    divided by the factor and volumes multiplied by it.
+    """
+    splits = restatements(stored, incoming).where("kind = 'split'").select("code", "factor", "split_through")
+    taken = f"IF(factor IS NULL AND {_MERGE_ACTION} = 'kept', old, nvl(new, old))"
+    return (
+        lookup(_paired(stored, incoming), splits, "code", "left")
+        .selectExpr("*", f"{taken} AS bar", "(new IS NULL AND trade_date <= split_through) IS TRUE AS rescaled")
+        .selectExpr(
+            *BAR_KEY,
+            *(f"bar.{name} / IF(rescaled, factor, 1) AS {name}" for name in PRICES),
+            "bar.volume * IF(rescaled, factor, 1) AS volume",
+            "rescaled",
+        )
     )
-    return stored.join(new, list(BAR_KEY)).groupBy("code").agg(*map(F.expr, totals)).where("n_closes + n_volumes > 0")
 
 
 def history_gaps(feed: DataFrame) -> DataFrame:

@@ -8,15 +8,15 @@ from kumopost.operators.joins import lookup, lookup_ids
 from kumopost.operators.links import first_links
 from kumopost.operators.quiz import linked_articles
 from kumopost.rules import QUIZ_RULES, QuizRules
-from kumopost.sources.workspace import materialized, written_out
+from kumopost.sources.workspace import materialized, scratch_tables
 
 _QUIZ = ["target_date", "title"]
 
 
-def claims(requests: DataFrame, pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+def claims(requests: DataFrame, snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """The distinct `base_url`, `target_date`, `title` and `answer` that the requests' articles state."""
-    links = first_links(requests, pages, rules).select("base_url", "target_date", "url").distinct()
-    stated = lookup(links, linked_articles(links, pages, rules).select("url", "pairs"), "url")
+    links = materialized(first_links(requests, snapshots, rules).select("base_url", "target_date", "url").distinct())
+    stated = lookup(links, linked_articles(links, snapshots, rules).select("url", "pairs"), "url")
     return pair_rows(stated, "base_url", "target_date").drop("ordinal").distinct()
 
 
@@ -49,12 +49,14 @@ def site_trust(site_claims: DataFrame, iterations: int = 10) -> DataFrame:
     n_sites, n_answers = votes.select(F.count_distinct("site_id"), F.count_distinct("answer_id")).first()
     weighted = votes.withColumn("trust", F.lit(1.0))
     trust = weighted.select("site_id", "trust").distinct()
-    for _ in range(iterations):
-        answers = weighted.groupBy("answer_id").agg(F.sum("trust").alias("behind"))
-        quizzes = weighted.groupBy("quiz_id").agg(F.sum("trust").alias("total"))
-        supported = lookup_ids(lookup_ids(votes, answers, "answer_id", n_answers), quizzes, "quiz_id", n_answers)
-        trust = written_out(supported.groupBy("site_id").agg(F.expr("avg(behind / total) AS trust")))
-        weighted = lookup_ids(votes, trust, "site_id", n_sites)
+    with scratch_tables(votes.sparkSession) as stored:
+        for _ in range(iterations):
+            answers = weighted.groupBy("answer_id").agg(F.sum("trust").alias("behind"))
+            quizzes = weighted.groupBy("quiz_id").agg(F.sum("trust").alias("total"))
+            supported = lookup_ids(lookup_ids(votes, answers, "answer_id", n_answers), quizzes, "quiz_id", n_answers)
+            trust = stored(supported.groupBy("site_id").agg(F.expr("avg(behind / total) AS trust")))
+            weighted = lookup_ids(votes, trust, "site_id", n_sites)
+        trust = materialized(trust)
     sites = numbered.groupBy("site_id", "base_url").agg(F.count("*").alias("n_claims"))
     return sites.join(trust, "site_id").drop("site_id")
 

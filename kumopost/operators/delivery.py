@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kumopost.functions.dates import parse_date
 from kumopost.functions.web import SUCCEEDED
 from kumopost.operators.rows import latest_per_key
+from kumopost.operators.timeline import with_latest_event_time
 
 OFFER_KEY = ["run_id", "message_id"]
 
@@ -119,6 +120,36 @@ def unalerted_days(bars: DataFrame, runs: DataFrame, offers: DataFrame) -> DataF
     )
 
 
+def alert_states(alerts: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each alert of a screen run with its delivery `state`, from the outcomes of the offers that carried it.
+
+    An offer carries the alert of the latest run for its `msg_key` that had taken place when it was made.
+    """
+    sent = with_latest_event_time(offers, "msg_key", "offered_at", alerts, "run_ts")
+    carriers = alerts.groupBy("msg_key", "run_ts").agg(F.max("screen_run_id").alias("screen_run_id"))
+    totals = (
+        "count(*) AS n_offers",
+        "sum(n_attempts) AS n_attempts",
+        "min(delivered_at) AS delivered_at",
+        "max(last_attempt).status AS last_status",
+    )
+    history = sent.groupBy("msg_key", "run_ts").agg(*map(F.expr, totals)).join(carriers, ["msg_key", "run_ts"])
+    state = """CASE WHEN delivered_at IS NOT NULL THEN 'delivered'
+                    WHEN n_attempts > 0 THEN 'failed'
+                    WHEN n_offers > 0 THEN 'waiting'
+                    ELSE 'not_offered' END"""
+    joined = alerts.join(history.drop("msg_key", "run_ts"), "screen_run_id", "left")
+    return joined.fillna({"n_offers": 0, "n_attempts": 0}).withColumn("state", F.expr(state))
+
+
+def newer_entries(stored: DataFrame, given: DataFrame) -> DataFrame:
+    """The given ledger entries that are not stored, or that differ from the stored one and are no older."""
+    held = stored.selectExpr("url", "struct(date_label, processed_at) AS held")
+    no_older = "held.processed_at IS NULL OR processed_at >= held.processed_at"
+    differing = given.join(held, "url", "left").where("NOT held <=> struct(date_label, processed_at)")
+    return differing.where(no_older).drop("held")
+
+
 def merge_entries(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
     """The ledger with one incoming entry per url merged in, and the `action` taken on each.
 

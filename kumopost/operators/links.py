@@ -7,7 +7,7 @@ from kumopost.functions.dates import date_label, date_labels_in, day_of, parse_d
 from kumopost.functions.text import trimmed
 from kumopost.functions.web import SUCCEEDED, absolute_url, site_of
 from kumopost.operators.joins import lookup
-from kumopost.operators.pages import latest_fetches, successful, with_elements
+from kumopost.operators.pages import latest_fetches, pages_of, successful, with_elements
 from kumopost.operators.rows import exploded
 from kumopost.rules import QUIZ_RULES, QuizRules
 
@@ -51,10 +51,10 @@ def dated_quiz_anchors(page_anchors: DataFrame, rules: QuizRules = QUIZ_RULES) -
     )
 
 
-def search_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """The `html` of each `index_url` that the requests use and that has a page."""
-    used = requests.select("index_url").distinct()
-    return pages.selectExpr("url AS index_url", "html").join(used, "index_url", "left_semi")
+def search_pages(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The current `html` of each `index_url` that the requests use and that has a page."""
+    used = requests.selectExpr("index_url AS url").distinct()
+    return pages_of(snapshots, used).selectExpr("url AS index_url", "html")
 
 
 def first_links_on(requests: DataFrame, index_pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
@@ -73,9 +73,9 @@ def first_links_on(requests: DataFrame, index_pages: DataFrame, rules: QuizRules
     )
 
 
-def first_links(requests: DataFrame, pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """`first_links_on` the current search pages. No other page is parsed."""
-    return first_links_on(requests, search_pages(requests, pages), rules)
+def first_links(requests: DataFrame, snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """`first_links_on` the current search pages. No other page is moved or parsed."""
+    return first_links_on(requests, search_pages(requests, snapshots), rules)
 
 
 def link_targets(page_anchors: DataFrame, snapshots: DataFrame) -> DataFrame:

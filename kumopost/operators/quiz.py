@@ -11,13 +11,15 @@ from kumopost.functions.web import site_of
 from kumopost.operators.articles import pair_rows, read_quizzes
 from kumopost.operators.digests import with_answer_list, with_quiz_message
 from kumopost.operators.joins import lookup
-from kumopost.operators.links import first_links, first_links_on
-from kumopost.operators.pages import FETCH_KEY, current_pages, pages_at, successful
+from kumopost.operators.links import first_links, first_links_on, with_target_dates
+from kumopost.operators.pages import FETCH_KEY, pages_at, pages_of, served_urls, successful
+from kumopost.operators.rows import exact_median
 from kumopost.operators.timeline import with_latest_event_time
 from kumopost.rules import QUIZ_RULES, QuizRules
 from kumopost.sources.workspace import materialized
 
 ANSWER_KEY = ["url", "title", "answer"]
+_LINK = ["request_id", "date_label", "url"]
 
 
 def unsent(links: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -25,49 +27,48 @@ def unsent(links: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup(links, ledger.select("url"), "url", "left_anti").select(*links.columns)
 
 
-def linked_articles(links: DataFrame, pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """Each page that a link leads to, parsed once."""
-    return with_answer_list(read_quizzes(pages.join(links.select("url").distinct(), "url", "left_semi"), rules))
+def linked_articles(links: DataFrame, snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """Each current page that a link leads to, parsed once."""
+    return with_answer_list(read_quizzes(pages_of(snapshots, links.select("url").distinct()), rules))
 
 
-def follow_links(links: DataFrame, pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+def follow_links(links: DataFrame, snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """The links that lead to a page, each with that article and the message for it."""
-    return with_quiz_message(lookup(links, linked_articles(links, pages, rules), "url"), rules)
+    links = materialized(links.select(*_LINK))
+    return with_quiz_message(lookup(links, linked_articles(links, snapshots, rules), "url"), rules)
 
 
-def new_messages(requests: DataFrame, pages: DataFrame, ledger: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """One message per unsent article that the requests reach. The lowest `request_id` supplies its date."""
-    winners = (
-        first_links(requests, pages, rules)
-        .groupBy("url")
-        .agg(F.min("request_id").alias("request_id"), F.min_by("date_label", "request_id").alias("date_label"))
-    )
-    wanted = pages.select("url", "html").join(winners.join(ledger, "url", "left_anti").hint("merge"), "url")
+def unsent_messages(
+    links: DataFrame, snapshots: DataFrame, ledger: DataFrame, rules: QuizRules = QUIZ_RULES
+) -> DataFrame:
+    """One message per unsent article that the links reach. The lowest `request_id` supplies its date."""
+    first = F.min("request_id").alias("request_id"), F.min_by("date_label", "request_id").alias("date_label")
+    wanted = pages_of(snapshots, links.groupBy("url").agg(*first).join(ledger, "url", "left_anti"))
     return with_quiz_message(with_answer_list(read_quizzes(wanted, rules)), rules)
 
 
-def with_outcomes(requests: DataFrame, pages: DataFrame, ledger: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """Add the `outcome` of each request: the step of the quiz job at which it ends."""
-    links = first_links(requests, pages, rules).select("request_id", "url")
-    quizzes = linked_articles(links, pages.join(ledger, "url", "left_anti"), rules)
-    articles = (
-        links.groupBy("url")
-        .agg(F.min("request_id").alias("first_request_id"))
-        .join(pages, "url", "left_semi")
-        .join(quizzes.select("url", "n_pairs"), "url", "left")
-    )
-    linked = lookup(links, articles, "url", "left").selectExpr(
-        "request_id",
-        """CASE WHEN first_request_id IS NULL THEN 'no_article'
-                WHEN n_pairs IS NULL THEN 'already_processed'
-                WHEN request_id > first_request_id THEN 'duplicate'
-                WHEN n_pairs = 0 THEN 'no_pairs'
-                ELSE 'answers' END AS outcome""",
-    )
-    searchable = pages.selectExpr("url AS index_url", "true AS searchable")
-    return lookup(requests.join(linked, "request_id", "left"), searchable, "index_url", "left").selectExpr(
-        *requests.columns, "nvl(outcome, IF(searchable, 'no_link', 'no_search_page')) AS outcome"
-    )
+def with_outcomes(
+    requests: DataFrame, snapshots: DataFrame, ledger: DataFrame, rules: QuizRules = QUIZ_RULES
+) -> DataFrame:
+    """Add each request's `date_label`, chosen `url` and `outcome`: the step of the quiz job at which it ends.
+
+    A request that gets as far as `offered` also has the `n_pairs` and `content` of its message.
+    """
+    links = materialized(first_links(requests, snapshots, rules).select(*_LINK))
+    messages = unsent_messages(links, snapshots, ledger, rules).select("request_id", "n_pairs", "content")
+    served = served_urls(snapshots).select("url")
+    recorded = ledger.select("url").distinct().withColumn("sent", F.lit(True))
+    states = served.join(recorded, "url", "left").fillna({"sent": False})
+    linked = lookup(links.drop("date_label"), states, "url", "left").join(messages, "request_id", "left")
+    outcome = """CASE WHEN searchable IS NULL THEN 'no_search_page'
+                      WHEN url IS NULL THEN 'no_link'
+                      WHEN sent IS NULL THEN 'no_article'
+                      WHEN sent THEN 'already_processed'
+                      WHEN content IS NULL THEN 'duplicate'
+                      ELSE 'offered' END"""
+    searchable = served.selectExpr("url AS index_url", "true AS searchable")
+    ended = lookup(with_target_dates(requests), searchable, "index_url", "left").join(linked, "request_id", "left")
+    return ended.selectExpr(*requests.columns, "date_label", "url", f"{outcome} AS outcome", "n_pairs", "content")
 
 
 def replay_requests(requests: DataFrame, snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
@@ -80,10 +81,10 @@ def replay_requests(requests: DataFrame, snapshots: DataFrame, rules: QuizRules
 
     as_index = {"url": "index_url", "fetched_at": "index_fetched_at"}
     searches = with_page_time(requests.withColumnRenamed("index_url", "url"))
-    index_pages = pages_at(snapshots, searches).withColumnsRenamed(as_index)
+    index_pages = pages_at(snapshots, searches.select(*FETCH_KEY).distinct()).withColumnsRenamed(as_index)
     links = first_links_on(searches.withColumnsRenamed(as_index), index_pages, rules)
     visits = with_page_time(materialized(links.select("request_id", "requested_at", "index_fetched_at", "url")))
-    articles = with_answer_list(read_quizzes(pages_at(snapshots, visits), rules))
+    articles = with_answer_list(read_quizzes(pages_at(snapshots, visits.select(*FETCH_KEY).distinct()), rules))
     senders = visits.groupBy("url").agg(F.expr("min(struct(requested_at, request_id)).request_id AS sender_id"))
     return lookup(lookup(visits, articles, FETCH_KEY), senders, "url").selectExpr(
         "request_id",
@@ -126,34 +127,76 @@ def seen_span(sightings: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def answers_seen(snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """Every pair that any fetch of a url showed, and when first and last. Polls of the same html are parsed once."""
+def answers_seen(snapshots: DataFrame, key: list[str], rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """When the pairs of all fetches were first and last seen, per key. Polls of the same html are parsed once.
+
+    The key is made of columns of the fetches, and of the pairs' `ordinal`, `title` and `answer`.
+    """
+    page = [name for name in key if name in snapshots.columns]
     fetches = successful(snapshots).selectExpr("*", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at")
-    quizzes = read_quizzes(seen_span(fetches, ["url", "html"]), rules)
-    return seen_span(pair_rows(quizzes, "url", "first_seen_at", "last_seen_at"), ANSWER_KEY)
+    quizzes = read_quizzes(seen_span(fetches, [*page, "html"]), rules)
+    return seen_span(pair_rows(quizzes, *page, "first_seen_at", "last_seen_at"), key)
 
 
 def answer_delays(snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """Per site, how many answers were missing when their article was first fetched, and how late they came."""
+    """Per site, how many answers were added after their article's first fetch and how late, and how many corrected.
+
+    An article's n-th answer arrives with its first version of n pairs, so an edited title or answer adds
+    nothing. A correction is an answer that appears under a title after another has gone from it for good.
+    """
+    seen = materialized(answers_seen(snapshots, [*ANSWER_KEY, "ordinal"], rules))
     published = successful(snapshots).groupBy("url").agg(F.min("fetched_at").alias("published_at"))
     hours = "nullif(unix_micros(first_seen_at) - unix_micros(published_at), 0) / 3.6e9"
-    delays = (
-        "count(*) AS n_answers",
+    additions = lookup(seen_span(seen, ["url", "ordinal"]), published, "url")
+    answers = seen_span(seen, ANSWER_KEY)
+    withdrawals = answers.groupBy("url", "title").agg(F.min("last_seen_at").alias("withdrawn_at"))
+    corrections = lookup(answers, withdrawals, ["url", "title"]).where("first_seen_at > withdrawn_at")
+    totals = (
+        "count_if(added) AS n_answers",
         "count(hours) AS n_late",
         "avg(hours) AS mean_hours_late",
         "max(hours) AS max_hours_late",
+        "count_if(NOT added) AS n_corrected",
     )
     return (
-        lookup(answers_seen(snapshots, rules), published, "url")
-        .selectExpr(f"{site_of('url')} AS site", f"{hours} AS hours")
-        .groupBy("site")
-        .agg(*map(F.expr, delays))
+        additions.selectExpr("url", "true AS added", f"{hours} AS hours")
+        .union(corrections.selectExpr("url", "false", "NULL"))
+        .groupBy(F.expr(f"{site_of('url')} AS site"))
+        .agg(*map(F.expr, totals))
+    )
+
+
+def alert_latency(snapshots: DataFrame, offers: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """Per site and month, the articles whose first pair appeared then, and the seconds until their first delivery.
+
+    A delivery before that moment is counted as early, and left out of the median and the maximum.
+    """
+    deliveries = offers.groupBy("url").agg(F.min("delivered_at").alias("delivered_at"), F.lit(True).alias("offered"))
+    articles = materialized(
+        answers_seen(snapshots, ["url"], rules)
+        .join(deliveries, "url", "left")
+        .selectExpr(
+            f"{site_of('url')} AS site",
+            f"trunc({day_of('first_seen_at')}, 'month') AS month_start",
+            "offered",
+            "(unix_micros(delivered_at) - unix_micros(first_seen_at)) / 1e6 AS delay",
+        )
+        .withColumn("wait", F.expr("IF(delay >= 0, delay, NULL)"))
+    )
+    key = ["site", "month_start"]
+    totals = (
+        "count(*) AS n_articles",
+        "count(offered) AS n_offered",
+        "count(delay) AS n_delivered",
+        "count_if(delay < 0) AS n_early",
+        "max(wait) AS max_delay",
     )
+    report = articles.groupBy(*key).agg(*map(F.expr, totals)).join(exact_median(articles, key, "wait"), key, "left")
+    return report.selectExpr("* EXCEPT (median, max_delay)", "median AS median_delay", "max_delay")
 
 
 def extraction_yield(requests: DataFrame, snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Per site and month of first fetch, how often its requested articles fell back or lost answers."""
-    pages = current_pages(snapshots)
     months = snapshots.groupBy("url").agg(F.expr(f"trunc({day_of('min(fetched_at)')}, 'month') AS month_start"))
     counts = (
         "count(*) AS n_articles",
@@ -163,5 +206,5 @@ def extraction_yield(requests: DataFrame, snapshots: DataFrame, rules: QuizRules
         "sum(n_pairs) AS n_pairs",
         "sum(n_lost_answers) AS n_lost_answers",
     )
-    articles = linked_articles(first_links(requests, pages, rules), pages.join(months, "url", "left"), rules)
+    articles = linked_articles(first_links(requests, snapshots, rules), snapshots, rules).join(months, "url")
     return articles.groupBy(F.expr(f"{site_of('url')} AS site"), "month_start").agg(*map(F.expr, counts))

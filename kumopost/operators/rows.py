@@ -27,6 +27,11 @@ def distinct_union(rows: DataFrame, more: DataFrame) -> DataFrame:
     return rows.unionByName(more).distinct()
 
 
+def replaced_by_key(rows: DataFrame, newer: DataFrame, key: str) -> DataFrame:
+    """The newer rows, and those of the others whose key is not among them."""
+    return rows.join(newer, key, "left_anti").unionByName(newer)
+
+
 def exploded(rows: DataFrame, array: str, *keep: str) -> DataFrame:
     """One row per item of an array, as `pos` and `item` beside the columns to keep.
 
@@ -78,7 +83,7 @@ def numbered_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFr
 
 
 def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Each key's exact `median` of a positive column; keys without a value give no row.
+    """Each key's exact `median` of a non-negative column; keys without a value give no row.
 
     Spark's own `median` gathers a group's values in one task. Here a fine histogram finds the one or
     two bins that hold the middle ranks, and only their distinct values are sorted.

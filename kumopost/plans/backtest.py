@@ -44,15 +44,15 @@ def screen_digest(
     rules: ScreenRules = SCREEN_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """The alert message of the given past runs, or of all. Each replaces its own payload in `screen_outbox`."""
+    """The alert message of the given past runs, or of all. Each replaces its payload in `screen_run_outbox`."""
     runs = read_table(spark, data_dir, "screen_runs")
     if run_ids is not None:
         runs = runs.where(F.col("screen_run_id").isin(*run_ids))
     matches = materialized(_named_matches(spark, data_dir, _days_of(runs), rules))
     digests = materialized(screen_digests(runs, matches).drop("run_ts"))
     messages = screen_messages(digests, "screen_run_id")
-    outbox = output_table(spark, output_folder(spark, out_dir), "screen_outbox")
-    outbox.replace(messages, outbox.partitions_of(messages))
+    outbox = output_table(spark, output_folder(spark, out_dir), "screen_run_outbox")
+    outbox.replace(messages)
     return digests
 
 

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kumopost.operators import bars
-from kumopost.operators.rows import distinct_union
+from kumopost.operators.rows import replaced_by_key
 from kumopost.operators.screen import with_listing_counts
 from kumopost.plans.inputs import all_bars
 from kumopost.rules import DEFAULT_AS_OF, MARKETS, SCREEN_RULES, ScreenRules
 from kumopost.sources.bar_files import accepted_bars, checked_files, rejected_symbols
 from kumopost.sources.outputs import output_table
 from kumopost.sources.tables import read_downloads, read_lookback, read_table, read_universe
-from kumopost.sources.workspace import cached, output_folder
+from kumopost.sources.workspace import cached, materialized, output_folder
 
 
 def bars_lookback_scan(
@@ -53,34 +53,56 @@ def bar_file_ingest(
 ) -> DataFrame:
     """Load the latest downloads into `downloaded_bars`, and note the unreadable ones in `quarantine`.
 
-    Returns all downloaded bars. Loading the same files again adds nothing to either table.
+    Returns the bars of this load. The table also keeps those of earlier loads, and a symbol leaves the
+    quarantine with its first readable file. Loading the same files again changes nothing.
     """
     folder = output_folder(spark, out_dir)
+
+    def reviewed(quarantine: DataFrame, verdicts: DataFrame) -> DataFrame:
+        return replaced_by_key(quarantine, verdicts, "code").where("reason IS NOT NULL")
+
     with cached(checked_files(read_downloads(spark, data_dir, files))) as checked:
-        output_table(spark, folder, "quarantine").merge(rejected_symbols(checked), distinct_union)
-        return output_table(spark, folder, "downloaded_bars").merge(accepted_bars(checked), bars.latest_of_both)
+        output_table(spark, folder, "quarantine").update(checked.select("code", "file_id", "reason"), reviewed)
+        accepted = materialized(accepted_bars(checked))
+    history = output_table(spark, folder, "downloaded_bars")
+    history.update(accepted, lambda stored, loaded: bars.merge_bars(stored, loaded).drop("action"))
+    return accepted
 
 
 def bars_upsert(
     spark: SparkSession, data_dir: str, *, files: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the latest downloads into the stored `bars` table, which starts from the feed if it is new.
+    """Merge the latest downloads into the stored `bars` table, after it has taken in whatever is new in the feed.
 
-    Returns what the table then holds, and whether each bar was `inserted`, `updated` or `kept`.
+    Returns what the table then holds, and whether the downloads `inserted`, `updated` or `kept` each bar.
+    Only the months that either touches are rewritten.
     """
-    incoming = accepted_bars(checked_files(read_downloads(spark, data_dir, files)))
+    fed, incoming = all_bars(spark, data_dir), _downloaded_bars(spark, data_dir, files)
     table = output_table(spark, output_folder(spark, out_dir), "bars")
-    return table.merge(incoming, bars.merge_bars, initial=all_bars(spark, data_dir)).fillna({"action": "kept"})
+    if not table.partitions():
+        return table.merge(incoming, lambda _, downloaded: bars.merge_bars(fed, downloaded))
+    table.update(bars.newer_bars(table.read(), fed), bars.latest_of_both)
+    return table.merge(incoming, bars.merge_bars).fillna({"action": "kept"})
 
 
 def download_restatements(spark: SparkSession, data_dir: str, *, files: str | None = None) -> DataFrame:
-    """The symbols whose latest download disagrees with the feed, and whether that looks like a share split.
+    """The symbols whose latest download disagrees with the feed, and whether that is a share split or a correction.
+
+    A split comes with the `factor` by which the old prices were divided, and the last day that it restated.
+    """
+    return bars.restatements(all_bars(spark, data_dir), _downloaded_bars(spark, data_dir, files))
+
 
-    A download covers only recent months. After a split the older history must be fetched again, or
-    the step in price makes false crosses and clouds.
+def split_adjusted_bars(
+    spark: SparkSession, data_dir: str, *, files: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Feed and downloads as one history without the false jumps of share splits, stored as `adjusted_bars`.
+
+    A download covers only recent months, so a split symbol's older bars are rescaled. Every run starts
+    from the unadjusted feed, and so never rescales a bar twice.
     """
-    incoming = accepted_bars(checked_files(read_downloads(spark, data_dir, files)))
-    return bars.restatements(all_bars(spark, data_dir), incoming)
+    adjusted = bars.split_adjusted(all_bars(spark, data_dir), materialized(_downloaded_bars(spark, data_dir, files)))
+    return output_table(spark, output_folder(spark, out_dir), "adjusted_bars").replace_all(adjusted)
 
 
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +113,7 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trading day, how much of the feed was repeated, revised, late, incomplete or inconsistent."""
     return bars.feed_quality(read_table(spark, data_dir, "bars"))
+
+
+def _downloaded_bars(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    return accepted_bars(checked_files(read_downloads(spark, data_dir, files)))

@@ -93,13 +93,34 @@ DOWNLOAD_RESTATEMENTS = f"""
 WITH compared AS (
     SELECT code, count(*) AS n_common, count(*) FILTER (i.close IS DISTINCT FROM s.close) AS n_closes,
            count(*) FILTER (i.volume IS DISTINCT FROM s.volume) AS n_volumes,
-           list(i.close / s.close) FILTER (i.close != s.close AND least(i.close, s.close) > 0) AS ratios
+           list({{'day': trade_date, 'ratio': s.close / i.close}}) FILTER (s.close > 0 AND i.close > 0) AS days
     FROM ({ALL_BARS}) s JOIN ({BAR_FILE_INGEST}) i USING (code, trade_date) GROUP BY code
+), typical AS (
+    SELECT *, list_median([d.ratio FOR d IN days IF abs(d.ratio - 1) > 0.1]) AS middle FROM compared
+), agreeing AS (
+    SELECT *, [d.day FOR d IN days IF abs(d.ratio - middle) <= 0.05 * middle] AS shown FROM typical
 )
-SELECT * EXCLUDE (ratios),
-       if(len(ratios) > n_common / 2 AND list_max(ratios) / list_min(ratios) < 1.05, list_avg(ratios), NULL)
-           AS price_factor
-FROM compared WHERE n_closes > 0 OR n_volumes > 0
+SELECT code, n_common, n_closes, n_volumes,
+       if(len(shown) >= 3 AND 5 * len(shown) >= 4 * len([d FOR d IN days IF d.day <= list_max(shown)]),
+          'split', 'correction') AS kind,
+       if(kind = 'split', middle, NULL) AS factor, if(kind = 'split', list_max(shown), NULL) AS split_through
+FROM agreeing WHERE n_closes > 0 OR n_volumes > 0
+"""
+
+SPLIT_ADJUSTED_BARS = f"""
+WITH splits AS (SELECT * FROM ({DOWNLOAD_RESTATEMENTS}) WHERE kind = 'split'), incoming AS ({BAR_FILE_INGEST}),
+restated AS (
+    SELECT code, trade_date, high, low, close, volume::DOUBLE AS volume, false AS rescaled
+    FROM incoming SEMI JOIN splits USING (code)
+    UNION ALL
+    SELECT code, trade_date, high / factor, low / factor, close / factor, volume * factor, true
+    FROM ({ALL_BARS}) ANTI JOIN incoming USING (code, trade_date) JOIN splits USING (code)
+    WHERE trade_date <= split_through
+)
+SELECT * FROM restated
+UNION ALL
+SELECT code, trade_date, high, low, close, volume, false
+FROM ({BARS_UPSERT}) ANTI JOIN restated USING (code, trade_date)
 """
 
 BAR_GAPS = """

@@ -7,21 +7,27 @@ from kumopost.operators.delivery import merge_entries, quiz_offers
 from kumopost.sources.outputs import output_table
 from kumopost.sources.tables import read_ledger, read_table
 
+OUTBOXES = ("quiz_outbox", "quiz_stream_outbox", "screen_outbox", "screen_run_outbox")
+
 
 def all_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bar of every code and day."""
     return current_bars(read_table(spark, data_dir, "bars"))
 
 
-def offer_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The given log of offers, and the quiz messages in the outboxes of `out_dir`, which have no `offered_at`.
+def offer_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, except_quiz_run: int | None = None
+) -> DataFrame:
+    """The given log of offers, and the messages in the outboxes of `out_dir`, which have no `offered_at`.
 
-    So a sender that works from those outboxes needs to send back only its receipts.
+    So a sender that works from those outboxes needs to send back only its receipts. A quiz run that is
+    about to be replaced can be left out.
     """
     log = read_table(spark, data_dir, "outbox_log")
-    for outbox in ("quiz_outbox", "quiz_stream_outbox") if out_dir else ():
-        offers = output_table(spark, out_dir, outbox).read().drop("batch_id", "payload")
-        log = log.unionByName(offers, allowMissingColumns=True)
+    for name in OUTBOXES if out_dir else ():
+        outbox = output_table(spark, out_dir, name)
+        if runs := set(outbox.partitions()) - {str(except_quiz_run) if name == "quiz_outbox" else None}:
+            log = log.unionByName(outbox.read(runs).drop("batch_id", "payload"), allowMissingColumns=True)
     return log
 
 
@@ -36,6 +42,6 @@ def sent_articles(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 
 
 def whole_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Each url's latest entry in the given ledger or in the one stored in `out_dir`."""
+    """Each url's latest entry in the given ledger or in the one stored in `out_dir`. The given wins a tie."""
     stored, given = output_table(spark, out_dir, "ledger"), read_ledger(spark, data_dir)
-    return merge_entries(stored.read(), given).drop("action") if stored.partitions() else given
+    return merge_entries(given, stored.read()).drop("action") if stored.partitions() else given

@@ -1,15 +1,22 @@
 """Deliveries, and the ledger that keeps a delivered article from being sent again.
 
-Jobs that take `files` can read loose JSON state files in place of the `ledger_files` table.
+Jobs that take `files` can read loose JSON state files in place of the `ledger_files` table. Those that
+take `outbox_dir` also count the messages that jobs left in that output folder as offers.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kumopost.functions.web import site_of
 from kumopost.operators import delivery
-from kumopost.operators.rows import latest_per_key
-from kumopost.plans.inputs import offered_articles, whole_ledger
-from kumopost.sources.ledger_files import ledger_documents, ledger_entries, write_documents
+from kumopost.operators.joins import lookup
+from kumopost.operators.rows import latest_per_key, replaced_by_key
+from kumopost.plans.backtest import screen_digest
+from kumopost.plans.inputs import offer_log, offered_articles, whole_ledger
+from kumopost.rules import SCREEN_RULES, ScreenRules
+from kumopost.sources.ledger_files import document_path, ledger_documents, ledger_entries, written_documents
 from kumopost.sources.outputs import output_table
 from kumopost.sources.tables import read_ledger, read_sender_files, read_table
 from kumopost.sources.workspace import materialized, output_folder
@@ -38,9 +45,7 @@ def ledger_consolidate(
 
     `file_id` is the file whose entry won, if one did, and `n_files` counts the files that hold the url.
     """
-    entries = ledger_entries(read_sender_files(spark, data_dir, files))
-    latest = latest_per_key(entries, ["url"], ["processed_at", "file_id"], F.count("*").alias("n_files"))
-    return _merge(spark, data_dir, out_dir, latest).selectExpr(
+    return _consolidate(spark, data_dir, out_dir, ledger_entries(read_sender_files(spark, data_dir, files))).selectExpr(
         "url",
         "date_label",
         "processed_at",
@@ -50,16 +55,40 @@ def ledger_consolidate(
 
 
 def ledger_export(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Write the ledger to `ledger_documents` as one JSON file per site, in the form that the senders read."""
+    """Write the ledger to `ledger_documents` as one JSON file per site, in the form that the senders read.
+
+    A site's file is always at the same path, which the stored `exported_sites` lists.
+    """
     folder = output_folder(spark, out_dir)
-    documents = materialized(ledger_documents(whole_ledger(spark, data_dir, folder)))
-    write_documents(documents, f"{folder}/ledger_documents")
-    return documents
+    return _export(whole_ledger(spark, data_dir, folder), folder)
 
 
-def delivery_acks(spark: SparkSession, data_dir: str) -> DataFrame:
+def sender_state_sync(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Merge the senders' files and accepted deliveries into the stored `ledger`, and give each site its file back.
+
+    Returns every entry as exported, with the `path` of its file, and whether it is `added`, `changed` or
+    the `same` compared with the file that its site's sender saved last.
+    """
+    folder, files = output_folder(spark, out_dir), read_table(spark, data_dir, "ledger_files")
+    imported = materialized(ledger_entries(files))
+    _consolidate(spark, data_dir, folder, imported)
+    entries = ledger_upsert(spark, data_dir, out_dir=folder)
+    _export(entries, folder)
+
+    saves = files.selectExpr("base_url AS site", "saved_at", "file_id")
+    last_saved = lookup(imported, latest_per_key(saves, ["site"], ["saved_at", "file_id"]), "file_id")
+    previous = last_saved.selectExpr("url", "site", "struct(date_label, processed_at) AS old")
+    exported = entries.selectExpr(
+        "url", f"{site_of('url')} AS site", "date_label", "timestamp_millis(unix_millis(processed_at)) AS processed_at"
+    )
+    change = "IF(old IS NULL, 'added', IF(old = struct(date_label, processed_at), 'same', 'changed'))"
+    compared = exported.join(previous, ["url", "site"], "left")
+    return compared.selectExpr(*exported.columns, f"{change} AS change", f"{document_path('site')} AS path")
+
+
+def delivery_acks(spark: SparkSession, data_dir: str, *, outbox_dir: str | None = None) -> DataFrame:
     """The offers that the webhook accepted, with the time of delivery and the number of attempts."""
-    return delivery.delivered(_offers(spark, data_dir)).drop("offered_at", "last_attempt")
+    return delivery.delivered(_offers(spark, data_dir, outbox_dir)).drop("offered_at", "last_attempt")
 
 
 def undelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,18 +101,51 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.reconcile(read_ledger(spark, data_dir), offered_articles(spark, data_dir))
 
 
-def missed_screen_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_screen_alerts(spark: SparkSession, data_dir: str, *, outbox_dir: str | None = None) -> DataFrame:
     """The trading days on which subscribers got no screen alert: it was not run, not offered or not delivered."""
     bars, runs = read_table(spark, data_dir, "bars"), read_table(spark, data_dir, "screen_runs")
-    return delivery.unalerted_days(bars, runs, _offers(spark, data_dir))
+    return delivery.unalerted_days(bars, runs, _offers(spark, data_dir, outbox_dir))
 
 
-def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery.offer_outcomes(read_table(spark, data_dir, "outbox_log"), read_table(spark, data_dir, "receipts"))
+def screen_alert_delivery(
+    spark: SparkSession, data_dir: str, *, rules: ScreenRules = SCREEN_RULES, out_dir: str | None = None
+) -> DataFrame:
+    """Follow every screen run's alert from the outbox to the webhook's reply, and store its state as `alert_delivery`.
+
+    An alert is `delivered` by a 204, has `failed` on other replies, and is otherwise `waiting` or `not_offered`.
+    """
+    folder = output_folder(spark, out_dir)
+    counts = screen_digest(spark, data_dir, rules=rules, out_dir=folder).select("screen_run_id", "n_matches")
+    stored = output_table(spark, folder, "screen_run_outbox").read().selectExpr("run_id AS screen_run_id", "msg_key")
+    alerts = read_table(spark, data_dir, "screen_runs").join(stored, "screen_run_id").join(counts, "screen_run_id")
+    offers = _offers(spark, data_dir, None).where("job = 'screen'")
+    states = delivery.alert_states(materialized(alerts), materialized(offers))
+    table = output_table(spark, folder, "alert_delivery")
+    return table.replace_all(states.select(*table.read(()).columns))
+
+
+def _offers(spark: SparkSession, data_dir: str, outbox_dir: str | None) -> DataFrame:
+    return delivery.offer_outcomes(offer_log(spark, data_dir, outbox_dir), read_table(spark, data_dir, "receipts"))
+
+
+def _export(ledger: DataFrame, folder: str) -> DataFrame:
+    """Write each site's document. A site that was exported before but has no entries now gets an empty one."""
+    documents = materialized(ledger_documents(ledger))
+    sites = output_table(ledger.sparkSession, folder, "exported_sites")
+    emptied = sites.read().join(documents, "site", "left_anti").selectExpr("site", "0L", "'{}'")
+    sites.replace_all(written_documents(documents.union(emptied), folder))
+    return documents
+
+
+def _consolidate(spark: SparkSession, data_dir: str, out_dir: str | None, entries: DataFrame) -> DataFrame:
+    latest = latest_per_key(entries, ["url"], ["processed_at", "file_id"], F.count("*").alias("n_files"))
+    return _merge(spark, data_dir, out_dir, latest)
 
 
 def _merge(spark: SparkSession, data_dir: str, out_dir: str | None, incoming: DataFrame) -> DataFrame:
-    """Upsert into the stored ledger, which starts from the given one if it is new."""
-    table = output_table(spark, output_folder(spark, out_dir), "ledger")
-    merged = table.merge(incoming, delivery.merge_entries, initial=read_ledger(spark, data_dir), moving_key=["url"])
-    return merged.fillna({"action": "kept"})
+    """Upsert into the stored ledger, after it has taken in whatever is new in the given one."""
+    table, given = output_table(spark, output_folder(spark, out_dir), "ledger"), read_ledger(spark, data_dir)
+    if not table.partitions():
+        return table.merge(incoming, lambda _, entries: delivery.merge_entries(given, entries))
+    table.update(delivery.newer_entries(table.read(), given), partial(replaced_by_key, key="url"), moving_key=["url"])
+    return table.merge(incoming, delivery.merge_entries, moving_key=["url"]).fillna({"action": "kept"})

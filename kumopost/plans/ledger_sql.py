@@ -1,5 +1,7 @@
 """The results of `ledger` that need no strict JSON parser, stated plainly in DuckDB SQL."""
 
+from kumopost.plans.backtest_sql import SCREEN_DIGEST
+
 ATTEMPTS = """
 SELECT *, job = 'screen' AND status = 204 OR job = 'quiz' AND status BETWEEN 200 AND 299 AS accepted
 FROM (SELECT DISTINCT * FROM outbox_log) LEFT JOIN (SELECT DISTINCT * FROM receipts) USING (run_id, message_id)
@@ -69,3 +71,19 @@ FROM (
     WHERE trade_date::VARCHAR NOT IN (SELECT msg_key FROM ({DELIVERY_ACKS}) WHERE job = 'screen')
 )
 """
+
+SCREEN_ALERT_DELIVERY = f"""
+WITH attempts AS (
+    SELECT *, (SELECT first(screen_run_id ORDER BY run_ts DESC, screen_run_id DESC) FROM screen_runs
+               WHERE as_of::VARCHAR = msg_key AND run_ts <= offered_at) AS screen_run_id
+    FROM ({ATTEMPTS}) WHERE job = 'screen'
+)
+SELECT screen_run_id, as_of, n_matches,
+       CASE WHEN bool_or(accepted) THEN 'delivered' WHEN count(attempted_at) > 0 THEN 'failed'
+            WHEN count(run_id) > 0 THEN 'waiting' ELSE 'not_offered' END AS state,
+       count(DISTINCT (run_id, message_id)) FILTER (run_id IS NOT NULL) AS n_offers, count(attempted_at) AS n_attempts,
+       min(attempted_at) FILTER (accepted) AS delivered_at,
+       first(status ORDER BY attempted_at DESC NULLS LAST, status DESC NULLS LAST) AS last_status
+FROM ({SCREEN_DIGEST}) LEFT JOIN attempts USING (screen_run_id)
+GROUP BY screen_run_id, as_of, n_matches
+"""

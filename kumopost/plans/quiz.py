@@ -1,15 +1,18 @@
 """The quiz job, a view of each of its steps, and reports on how it does."""
 
+from datetime import date, datetime, time, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kumopost.functions.dates import LOCAL_UTC_OFFSET_HOURS
 from kumopost.operators import consensus, links, quiz
 from kumopost.operators.delivery import offers_per_article
 from kumopost.operators.digests import message_id, quiz_messages
 from kumopost.operators.joins import lookup
-from kumopost.plans.inputs import offer_log, sent_articles
+from kumopost.plans.inputs import offer_log, offered_articles, sent_articles
 from kumopost.plans.ledger import ledger_upsert
-from kumopost.plans.pages import current_pages
-from kumopost.rules import QUIZ_RULES, QuizRules
+from kumopost.rules import DEFAULT_RUN_DATE, QUIZ_RULES, QuizRules
 from kumopost.sources.outputs import output_table
 from kumopost.sources.tables import read_ledger, read_table
 from kumopost.sources.workspace import materialized, output_folder
@@ -20,31 +23,60 @@ def quiz_digest(
     data_dir: str,
     *,
     requests: DataFrame | None = None,
+    run_date: date | None = None,
     run_id: int = 0,
     rules: QuizRules = QUIZ_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
     """The whole quiz job: one message per unsent article that the given requests, or all, reach.
 
-    The messages replace those of the same `run_id` in `quiz_outbox`. Offering isn't delivering, so
-    the ledger is only read.
+    With `run_date`, only that day's requests count. The messages replace those of the same `run_id` in
+    `quiz_outbox`. Offering isn't delivering, so the ledger is only read.
     """
     folder = output_folder(spark, out_dir)
     requests = _requests(spark, data_dir) if requests is None else requests
-    sent = sent_articles(spark, data_dir, folder)
-    messages = quiz.new_messages(requests, current_pages(spark, data_dir), sent, rules)
+    if run_date:
+        requests = requests.where(F.col("run_date") == run_date)
+    snapshots, sent = _snapshots(spark, data_dir), sent_articles(spark, data_dir, folder)
+    messages = quiz.unsent_messages(links.first_links(requests, snapshots, rules), snapshots, sent, rules)
     digests = materialized(messages.select("url", "request_id", "date_label", "title", "n_pairs", "content"))
     output_table(spark, folder, "quiz_outbox").replace(quiz_messages(digests, run_id), [str(run_id)])
     return digests.selectExpr("*", message_id("quiz", "url"))
 
 
+def quiz_daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    run_id: int = 0,
+    rules: QuizRules = QUIZ_RULES,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """One scheduled day: record earlier deliveries, offer the day's unsent articles, and say how each request ended.
+
+    Pages are taken as they stood when that local day ended, so a day can be run again at any time.
+    Its messages replace those of the same `run_id` in `quiz_outbox`.
+    """
+    folder = output_folder(spark, out_dir)
+    ledger = ledger_upsert(spark, data_dir, out_dir=folder)
+    requests = _requests(spark, data_dir).where(F.col("run_date") == run_date)
+    day_end = datetime.combine(run_date, time.max, timezone(timedelta(hours=LOCAL_UTC_OFFSET_HOURS)))
+    snapshots = _snapshots(spark, data_dir).where(F.col("fetched_at") <= day_end)
+    outcomes = quiz.with_outcomes(requests, snapshots, ledger, rules)
+    outcomes = materialized(outcomes.select("request_id", "date_label", "url", "outcome", "n_pairs", "content"))
+    messages = quiz_messages(outcomes.where("outcome = 'offered'"), run_id)
+    output_table(spark, folder, "quiz_outbox").replace(messages, [str(run_id)])
+    return outcomes
+
+
 def quiz_digest_resume(
     spark: SparkSession, data_dir: str, *, run_id: int = 0, rules: QuizRules = QUIZ_RULES, out_dir: str | None = None
 ) -> DataFrame:
     """Restart the quiz job: record accepted deliveries in the stored ledger, then offer what is still unsent."""
     folder = output_folder(spark, out_dir)
     ledger_upsert(spark, data_dir, out_dir=folder)
-    earlier_offers = offers_per_article(offer_log(spark, data_dir, out_dir))
+    earlier_offers = offers_per_article(offer_log(spark, data_dir, out_dir, except_quiz_run=run_id))
     digests = quiz_digest(spark, data_dir, run_id=run_id, rules=rules, out_dir=folder)
     return digests.join(earlier_offers, "url", "left").selectExpr(
         "url", "request_id", "date_label", "content", "nvl(n_offers, 0) AS n_earlier_offers"
@@ -69,7 +101,7 @@ def resolve_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def anchor_keyword_filter(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """All the anchors that name the quiz and a requested date, per search page and date, not only the first."""
     requests = links.with_target_dates(_requests(spark, data_dir))
-    dated = links.dated_quiz_anchors(links.anchors(links.search_pages(requests, current_pages(spark, data_dir))), rules)
+    dated = links.dated_quiz_anchors(links.anchors(links.search_pages(requests, _snapshots(spark, data_dir))), rules)
     key = ["index_url", "date_label"]
     return lookup(dated, requests.select(*key).distinct(), key).select(*key, "pos", "text", "href")
 
@@ -100,16 +132,17 @@ def article_fetch_list(
 ) -> DataFrame:
     """The unsent articles that requests need but that have no page, stored as `fetch_list` for the fetcher."""
     folder = output_folder(spark, out_dir)
-    snapshots = read_table(spark, data_dir, "snapshots")
+    snapshots = _snapshots(spark, data_dir)
     missing = links.missing_articles(_links(spark, data_dir, rules), snapshots, sent_articles(spark, data_dir, folder))
     return output_table(spark, folder, "fetch_list").replace_all(missing)
 
 
 def request_outcomes(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Per site, how many requests end at each step: no page, no link, already sent, or a message."""
-    pages, ledger = current_pages(spark, data_dir), read_ledger(spark, data_dir)
-    outcomes = quiz.with_outcomes(_requests(spark, data_dir), pages, ledger, rules)
-    return outcomes.groupBy("base_url", "outcome").count().withColumnRenamed("count", "n_requests")
+    snapshots, ledger = _snapshots(spark, data_dir), read_ledger(spark, data_dir)
+    outcomes = quiz.with_outcomes(_requests(spark, data_dir), snapshots, ledger, rules)
+    detailed = F.expr("IF(outcome = 'offered', IF(n_pairs = 0, 'no_pairs', 'answers'), outcome) AS outcome")
+    return outcomes.groupBy("base_url", detailed).agg(F.count("*").alias("n_requests"))
 
 
 def date_match_audit(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
@@ -120,22 +153,27 @@ def date_match_audit(spark: SparkSession, data_dir: str, *, rules: QuizRules = Q
 
 def quiz_point_in_time(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Replay all runs on the pages as they then stood: which would have sent each article, with how many answers."""
-    return quiz.replay_requests(_requests(spark, data_dir), read_table(spark, data_dir, "snapshots"), rules)
+    return quiz.replay_requests(_requests(spark, data_dir), _snapshots(spark, data_dir), rules)
 
 
 def answers_changed_after_send(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """The answers that were added, corrected or removed after their article was sent."""
-    return quiz.changes_after_send(read_ledger(spark, data_dir), read_table(spark, data_dir, "snapshots"), rules)
+    return quiz.changes_after_send(read_ledger(spark, data_dir), _snapshots(spark, data_dir), rules)
 
 
 def late_answers(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """How long each site keeps adding answers to its articles. As one is sent only once, this says how long to wait."""
-    return quiz.answer_delays(read_table(spark, data_dir, "snapshots"), rules)
+    return quiz.answer_delays(_snapshots(spark, data_dir), rules)
+
+
+def quiz_alert_latency(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """Per site and month, how many articles with answers reached subscribers, and how long after they appeared."""
+    return quiz.alert_latency(_snapshots(spark, data_dir), offered_articles(spark, data_dir), rules)
 
 
 def extraction_drift(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Extraction yield per site and month, to notice when a redesign breaks the selectors or the bold markup."""
-    return quiz.extraction_yield(_requests(spark, data_dir), read_table(spark, data_dir, "snapshots"), rules)
+    return quiz.extraction_yield(_requests(spark, data_dir), _snapshots(spark, data_dir), rules)
 
 
 def answer_consensus(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
@@ -154,14 +192,17 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "requests")
 
 
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "snapshots")
+
+
 def _links(spark: SparkSession, data_dir: str, rules: QuizRules) -> DataFrame:
-    return links.first_links(_requests(spark, data_dir), current_pages(spark, data_dir), rules)
+    return links.first_links(_requests(spark, data_dir), _snapshots(spark, data_dir), rules)
 
 
 def _articles(spark: SparkSession, data_dir: str, rules: QuizRules) -> DataFrame:
-    pages = current_pages(spark, data_dir)
-    return quiz.follow_links(links.first_links(_requests(spark, data_dir), pages, rules), pages, rules)
+    return quiz.follow_links(_links(spark, data_dir, rules), _snapshots(spark, data_dir), rules)
 
 
 def _claims(spark: SparkSession, data_dir: str, rules: QuizRules) -> DataFrame:
-    return consensus.claims(_requests(spark, data_dir), current_pages(spark, data_dir), rules)
+    return consensus.claims(_requests(spark, data_dir), _snapshots(spark, data_dir), rules)

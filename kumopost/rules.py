@@ -9,6 +9,7 @@ MARKETS = ("KOSPI", "KOSDAQ")
 DEFAULT_AS_OF = date(2025, 2, 21)
 DEFAULT_ALERT_AS_OF = date(2025, 2, 28)
 DEFAULT_ALERT_RUN_TS = datetime(2025, 2, 28, 9, tzinfo=timezone.utc)
+DEFAULT_RUN_DATE = date(2025, 2, 10)
 
 
 @dataclass(frozen=True)

@@ -28,17 +28,9 @@ class Files:
         """Whether there is a file or folder of this name."""
         return self._fs.exists(self._path(name))
 
-    def _matching(self, pattern: str):
-        return self._fs.globStatus(self._path(pattern)) or []
-
     def names(self, pattern: str) -> list[str]:
         """The final names of the paths that match a glob, sorted."""
-        return [status.getPath().getName() for status in self._matching(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, if any, without fetching the others."""
-        found = self._matching(pattern)
-        return found[len(found) - 1].getPath().getName() if found else None
+        return [status.getPath().getName() for status in self._fs.globStatus(self._path(pattern)) or []]
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""

@@ -1,43 +1,79 @@
 """The senders' state files: one JSON object from article url to `{"date": ..., "timestamp": ...}`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.functions.dates import format_instant, parse_instant
-from kumopost.functions.text import filled, json_string
+from kumopost.functions.text import filled, json_string, literal
 from kumopost.functions.web import site_of
-from kumopost.operators.rows import joined_in_order, latest_per_key
-from kumopost.session import shuffle_tasks
-from kumopost.sources.store import Versions
+from kumopost.operators.rows import exploded, joined_in_order, latest_per_key
+from kumopost.sources.files import Files
+from kumopost.sources.task_files import Draft, Folder
+
+DOCUMENTS = "ledger_documents"
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
-_MARKED_ENTRY = "`~date` string, `~timestamp` string"
+_JSON_STRING = literal(r'"((?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+)"')
+_JSON_SCALAR = literal(r"-?+(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false")
+_NO_LIMIT = str(2**31 - 1)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _NO_LIMIT,
+    "columnNameOfCorruptRecord": "corrupt",
+}
+_SKELETON = "objects array<map<string, map<string, struct<`-2`: struct<number: int>>>>>, corrupt string"
 _MEMBER = '  {url}: {{\n    "date": {date},\n    "timestamp": {timestamp}\n  }}'
 
 
+def _skeleton() -> str:
+    """A body's structure without anything that could be long, built from the gaps between its strings.
+
+    A key becomes its string's number. A string value's number and an array are each wrapped in two objects,
+    under negative keys, and any other scalar becomes null. So every value is an object or null and fits one
+    schema, and the skeleton is valid exactly if the body is.
+    """
+    # A quote in a gap belongs to a malformed string, and must not pair up with another.
+    gap = f"""regexp_replace(replace(gap, '"', '?'), {_JSON_SCALAR}, 'null')"""
+    gap = f"""replace(replace({gap}, '[', '{{"-1":{{"-1":['), ']', ']}}}}')"""
+    before = r"""CASE WHEN i = 0 THEN ''
+                      WHEN startswith(btrim(gap, ' \t\n\r'), ':') THEN concat('"', string(i - 1), '"')
+                      ELSE concat('{"-2":{"number":', string(i - 1), '}}') END"""
+    return f"array_join(transform(split(body, {_JSON_STRING}), (gap, i) -> concat({before}, {gap})), '')"
+
+
+def _string(number: str) -> str:
+    return f"get(strings, int({number}))"
+
+
+def _member(name: str) -> str:
+    """The last member of that name in an entry, if it is a string."""
+    named = f"filter(map_entries(entry.value), member -> {_string('member.key')} = '{name}')"
+    return _string(f"try_element_at({named}, -1).value.`-2`.number")
+
+
 def ledger_entries(files: DataFrame) -> DataFrame:
     """One row per `file_id` and url. A body that isn't strictly one JSON object gives none.
 
-    `from_json` is lenient in two ways that matter here. It reads any value as text, so every real
-    string first gets a `~` in front to tell it apart. And it ignores whatever follows a value, so the
-    body is placed before an unmarked end object, which is reached only if nothing lies between.
+    The JSON parser refuses very long keys and numbers, so it sees only a skeleton, and the strings are put
+    back by number. It also ignores whatever follows a value, so the skeleton is placed before an end
+    object, which is reached only if nothing lies between.
     """
-    marked = F.regexp_replace("body", _JSON_STRING, '"~$1"')
-    wrapped = F.concat(F.lit('{"objects":['), marked, F.lit(',{"end":""}]}'))
-    parsed = F.from_json(wrapped, "objects array<map<string, string>>, corrupt string", _STRICT_JSON)
+    unescaped = f"""from_json(concat('["', s, '"]'), 'array<string>', map('maxStringLen', '{_NO_LIMIT}'))[0]"""
+    strings = rf"transform(regexp_extract_all(body, {_JSON_STRING}), s -> IF(contains(s, '\\'), {unescaped}, s))"
+    wrapped = F.concat(F.lit('{"objects":['), F.expr(_skeleton()), F.lit(',{"end":null}]}'))
     whole = "doc.corrupt IS NULL AND size(doc.objects) = 2 AND map_contains_key(get(doc.objects, 1), 'end')"
-    members = (
-        files.select("file_id", parsed.alias("doc"))
-        .selectExpr("file_id", f"posexplode(IF({whole}, get(doc.objects, 0), NULL))")
-        .selectExpr("*", f"from_json(IF(startswith(value, '{{'), value, NULL), '{_MARKED_ENTRY}') AS entry")
-        .selectExpr(
-            "file_id",
-            "substr(key, 2) AS url",
-            "pos",
-            "IF(startswith(entry.`~date`, '~'), substr(entry.`~date`, 2), NULL) AS date_label",
-            f"{parse_instant('substr(entry.`~timestamp`, 2)')} AS processed_at",
-        )
+    entry = f"struct({_string('entry.key')} AS url, {_member('date')} AS label, {_member('timestamp')} AS time)"
+    entries = f"transform(map_entries(doc.objects[0]), entry -> {entry})"
+    documents = (
+        files.where(r"body RLIKE r'\A\s*+\{'")
+        .select("file_id", F.expr(strings).alias("strings"), F.from_json(wrapped, _SKELETON, _STRICT_JSON).alias("doc"))
+        .selectExpr("file_id", f"IF({whole}, {entries}, NULL) AS entries")
+    )
+    members = exploded(documents, "entries", "file_id").selectExpr(
+        "file_id", "item.url", "pos", "item.label AS date_label", f"{parse_instant('item.time')} AS processed_at"
     )
     return latest_per_key(members, ["file_id", "url"], ["pos"]).drop("pos")
 
@@ -55,18 +91,27 @@ def ledger_documents(ledger: DataFrame) -> DataFrame:
     return documents.selectExpr("site", "n_rows AS n_entries", r"concat('{\n', text, '\n}') AS body")
 
 
-def write_documents(documents: DataFrame, folder: str) -> None:
-    """Publish one file per site, in place of the earlier export. `documents_folder` finds them."""
-    # A site can be any text, so its folder gets a short safe name that a hash keeps distinct.
-    name = "concat(left(regexp_replace(site, '[^0-9A-Za-z.]+', '-'), 80), '-', md5(site))"
-    # The text writer ends every row with a separator. Making that the closing brace leaves no final newline.
-    files = documents.selectExpr(f"{name} AS site", "left(body, length(body) - 1)")
-    spread = files.repartition(shuffle_tasks(documents.sparkSession), "site")
-    writer = spread.write.partitionBy("site").option("lineSep", "}")
-    versions = Versions(documents.sparkSession, folder)
-    versions.publish({"documents": versions.stage(writer.text)})
+def document_path(site: str) -> str:
+    """Where in the output folder a site's file lies. A site can be any text; a hash keeps the names distinct."""
+    readable = f"left(regexp_replace({site}, '[^0-9A-Za-z.]+', '-'), 80)"
+    return f"concat('{DOCUMENTS}/site-', {readable}, '-', md5({site}), '.json')"
+
+
+def written_documents(documents: DataFrame, out_dir: str) -> DataFrame:
+    """`site`, `n_entries` and `path` of the documents, each of which is written to its path as this is computed.
+
+    A file takes the place of its earlier version in one step, so a sender never reads half of one.
+    """
+    uri = Files(documents.sparkSession, f"{out_dir}/{DOCUMENTS}").uri()
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder(uri)
+        for batch in batches:
+            for path, body in zip(batch["path"].to_pylist(), batch["body"]):
+                with Draft(folder) as draft:
+                    draft.write(body.as_py())
+                    draft.publish(path.removeprefix(f"{DOCUMENTS}/"))
+            yield batch.drop_columns("body")
 
-def documents_folder(spark: SparkSession, folder: str) -> str:
-    """Where the latest export to `folder` lies."""
-    return Versions(spark, folder).current_path("documents")
+    files = documents.selectExpr("site", "n_entries", f"{document_path('site')} AS path", "binary(body) AS body")
+    return files.mapInArrow(write, "site string, n_entries bigint, path string")

@@ -25,6 +25,11 @@ def _week(day: str) -> str:
 OUTPUTS = {
     "bars": (SCHEMAS["bars"], _month("trade_date")),
     "downloaded_bars": (SCHEMAS["bars"], _month("trade_date")),
+    "adjusted_bars": (
+        "code string, trade_date date, high double, low double, close double, volume double, rescaled boolean",
+        _month("trade_date"),
+    ),
+    "first_bars": ("code string, first_date date", _WHOLE),
     "quarantine": ("code string, file_id bigint, reason string", _WHOLE),
     "matches": ("as_of date, name string, code string, close double", "as_of"),
     "backfill": ("as_of date, code string, last_date date, close double, cloud1 double, cloud2 double", "as_of"),
@@ -33,10 +38,17 @@ OUTPUTS = {
     "standing_matches": ("code string, as_of date, last_date date, close double", _WHOLE),
     "cross_signals": ("code string, trade_date date, ma_fast double, ma_slow double", _month("trade_date")),
     "screen_outbox": (_MESSAGE, "run_id"),
+    "screen_run_outbox": (_MESSAGE, "run_id"),
+    "alert_delivery": (
+        "screen_run_id bigint, as_of date, n_matches bigint, state string, n_offers bigint, n_attempts bigint, "
+        "delivered_at timestamp, last_status int",
+        _WHOLE,
+    ),
     "quiz_outbox": (_MESSAGE, "run_id"),
     "quiz_stream_outbox": (f"batch_id bigint, {_MESSAGE}", "batch_id"),
     "ledger": (SCHEMAS["ledger"], _month(day_of("processed_at"))),
     "ledger_entries": (f"file_id bigint, {SCHEMAS['ledger']}", _WHOLE),
+    "exported_sites": ("site string, n_entries bigint, path string", _WHOLE),
     "fetch_list": (
         "url string, n_requests bigint, first_requested_at timestamp, n_fetches bigint, last_status int",
         _WHOLE,
@@ -46,9 +58,10 @@ OUTPUTS = {
         "n_fetches bigint, html string",
         _month(day_of("valid_from")),
     ),
+    # A pair has a row for each week in which it was seen, so no row ever moves to another partition.
     "answers": (
         "url string, title string, answer string, first_seen_at timestamp, last_seen_at timestamp",
-        _month(day_of("first_seen_at")),
+        _week(day_of("first_seen_at")),
     ),
     "fetches": ("url string, fetched_at timestamp, status int", _week(day_of("fetched_at"))),
     "fetch_health": (
@@ -56,11 +69,11 @@ OUTPUTS = {
         "n_other bigint",
         _week("fetch_day"),
     ),
-    # Neighbouring runs share a partition, and there are at most 64 however the ids are spread.
+    # Run ids rise with time, so the receipts of one batch fall in a few recent partitions.
     "delivery_status": (
         "run_id bigint, message_id string, job string, attempted boolean, quiz_accepted_at timestamp, "
         "screen_accepted_at timestamp, state string, delivered_at timestamp",
-        "pmod(run_id DIV 1024, 64)",
+        "run_id DIV 16384",
     ),
 }
 

@@ -7,20 +7,25 @@ overwritten or deleted. Writers of different partitions don't disturb each other
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kumopost.operators.joins import thinned
 from kumopost.session import shuffle_tasks
 from kumopost.sources.files import Files
 from kumopost.sources.tables import empty_table
 from kumopost.sources.workspace import cached
 
-_PARTITIONS_PER_TASK = 8
 # With fewer, several partitions would often hash to the same task while others stay idle.
 _MIN_HASH_SLOTS = 256
+_VERSION = "_versions/{:012d}.json"
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -34,11 +39,17 @@ class Versions:
         self.files = Files(spark, folder)
 
     def latest(self) -> tuple[int, dict[str, str]]:
-        """The number and mapping of the latest version; 0 and an empty mapping if there is none."""
-        name = self.files.last_name("_versions/*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads(self.files.read_text(f"_versions/{name}"))
+        """The number and mapping of the latest version; 0 and an empty mapping if there is none.
+
+        Versions are numbered without gaps, so the last is found by bisection instead of by listing them all.
+        """
+
+        def is_missing(number: int) -> bool:
+            return not self.files.exists(_VERSION.format(number))
+
+        beyond = next(filter(is_missing, (1 << bit for bit in count())))
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return number, json.loads(self.files.read_text(_VERSION.format(number))) if number else {}
 
     def current(self) -> dict[str, str]:
         """The latest mapping."""
@@ -69,7 +80,7 @@ class Versions:
     def publish(self, subfolders: dict[str, str], after: int | None = None) -> None:
         """Make this mapping the version that follows `after`, or the latest one."""
         number = (self.latest()[0] if after is None else after) + 1
-        self.files.create_text(f"_versions/{number:012d}.json", json.dumps(subfolders, indent=1, sort_keys=True))
+        self.files.create_text(_VERSION.format(number), json.dumps(subfolders, indent=1, sort_keys=True))
 
 
 class StoredTable:
@@ -109,43 +120,44 @@ class StoredTable:
         """
         return self._write(rows, partitions, self.versions.current())
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        initial: DataFrame | None = None,
-        moving_key: Sequence[str] = (),
-    ) -> DataFrame:
+    def update(self, changes: DataFrame, combine: Combine, moving_key: Sequence[str] = ()) -> None:
         """Upsert: rewrite only the partitions that `changes` touch, as `combine(their rows, changes)`.
 
-        A table that is still empty starts from `initial`. Pass the key as `moving_key` if a change
-        can move a row to another partition. Returns all that the table then holds; any column that
-        `combine` adds is null in the partitions that were left alone.
+        No other partition is opened, unless a change can move a row between partitions. Pass the key
+        as `moving_key` then, and that column is searched in all of them.
         """
+        self._upsert(self.versions.current(), changes, combine, moving_key)
+
+    def merge(self, changes: DataFrame, combine: Combine, moving_key: Sequence[str] = ()) -> DataFrame:
+        """`update`, and return all that the table then holds. A column that `combine` adds is null elsewhere."""
         base = self.versions.current()
+        written, touched = self._upsert(base, changes, combine, moving_key)
+        others = base.keys() - touched
+        return written.unionByName(self._read(base, others), allowMissingColumns=True) if others else written
+
+    def _upsert(
+        self, base: dict[str, str], changes: DataFrame, combine: Combine, moving_key: Sequence[str]
+    ) -> tuple[DataFrame, set[str]]:
         if not base:
-            return self._write(combine(self._read(base, ()) if initial is None else initial, changes), (), base)
+            return self._write(combine(self._read(base, ()), changes), (), base), set()
         with cached(changes):
             touched = self.partitions_of(changes)
+            if not touched:
+                return combine(self._read(base, ()), changes).limit(0), touched
             if moving_key:
                 keys = changes.select(*moving_key).distinct()
-                touched |= self.partitions_of(self._read(base, base).join(keys, list(moving_key), "left_semi"))
-            written = self._write(combine(self._read(base, touched), changes), touched, base)
-        return written.unionByName(self._read(base, base.keys() - touched), allowMissingColumns=True)
+                held = thinned(self._read(base, base), keys, moving_key).join(keys, list(moving_key), "left_semi")
+                touched |= self.partitions_of(held)
+            return self._write(combine(self._read(base, touched), changes), touched, base), touched
 
     def _read(self, version: dict[str, str], partitions: Collection[str]) -> DataFrame:
         paths = [self.versions.path(version[name]) for name in partitions if name in version]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
     def _write(self, rows: DataFrame, replaced: Collection[str], base: dict[str, str]) -> DataFrame:
-        placed = rows.withColumn("part", self.partition)
-        tasks = shuffle_tasks(self.spark)
-        if len(replaced) > _PARTITIONS_PER_TASK * tasks:
-            # Opening the files is the main cost here, so the tasks must not be merged for being small.
-            placed = placed.repartition(tasks, "part")
-        else:
-            # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-            placed = placed.hint("rebalance", max(tasks, _MIN_HASH_SLOTS), "part")
+        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
+        slots = max(shuffle_tasks(self.spark), _MIN_HASH_SLOTS)
+        placed = rows.withColumn("part", self.partition).hint("rebalance", slots, "part")
         subfolder = self.versions.stage(placed.write.partitionBy("part").parquet)
         written = {
             unquote(name.removeprefix("part=")): f"{subfolder}/{name}"

@@ -27,7 +27,7 @@ def stream_delivery_status(
     )
 
     def process(batch: DataFrame, _: int) -> None:
-        status.merge(batch, _updated_status)
+        status.update(batch, _updated_status)
 
     catch_up(offers.unionByName(receipts, allowMissingColumns=True), process, folder, "delivery_status")
     return status.read().where("job IS NOT NULL").select(*OFFER_KEY, "job", "state", "delivered_at")

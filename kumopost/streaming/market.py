@@ -1,17 +1,20 @@
 """Follow the bar feed: current bars, golden-cross signals and the standing list of matches."""
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kumopost.operators.bars import BAR_KEY, latest_of_both
 from kumopost.operators.indicators import golden_crosses
-from kumopost.operators.measures import tail_bars
+from kumopost.operators.joins import thinned
 from kumopost.operators.screen import matching_symbols, only_listed
 from kumopost.rules import SCREEN_RULES, ScreenRules
 from kumopost.sources.outputs import output_table, read_bar_range
 from kumopost.sources.store import StoredTable
 from kumopost.sources.tables import read_universe, stream_table
-from kumopost.sources.workspace import cached, output_folder
+from kumopost.sources.workspace import materialized, output_folder
 from kumopost.streaming.runner import catch_up
 
 
@@ -23,7 +26,7 @@ def stream_current_bars(
     bars = output_table(spark, folder, "bars")
 
     def process(batch: DataFrame, _: int) -> None:
-        bars.merge(batch, latest_of_both)
+        bars.update(batch, latest_of_both)
 
     catch_up(stream_table(spark, data_dir, "bars", files_per_batch), process, folder, "current_bars")
     return bars.read()
@@ -39,32 +42,47 @@ def stream_golden_crosses(
 ) -> DataFrame:
     """Keep the stored `cross_signals` current, adding and withdrawing signals as late bars change the averages.
 
-    A batch recomputes each code it touches from the earliest day it touches, and nothing else.
+    A batch recomputes each code it touches from the earliest day it touches, and nothing else. The stored
+    `first_bars` say where each code's history begins, so that none is searched for in vain.
     """
     folder = output_folder(spark, out_dir)
-    bars, signals = output_table(spark, folder, "bars"), output_table(spark, folder, "cross_signals")
+    bars, signals, firsts = (output_table(spark, folder, name) for name in ("bars", "cross_signals", "first_bars"))
+
+    def earliest(*sides: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, sides).toDF("code", "day").groupBy("code").agg(F.min("day").alias("first_date"))
 
     def process(batch: DataFrame, _: int) -> None:
-        bars.merge(batch, latest_of_both)
-        with cached(batch.groupBy("code").agg(F.min("trade_date").alias("since"))) as changed:
-            touched = bars.partitions_of(changed.withColumnRenamed("since", "trade_date"))
-            months = [month for month in bars.partitions() if touched and month >= min(touched)]
-            standing = signals.read(months).join(changed, "code", "left").where("since IS NULL OR trade_date < since")
-            signals.replace(standing.drop("since").unionByName(_crosses_since(bars, months, changed, rules)), months)
+        bars.update(batch, latest_of_both)
+        firsts.update(earliest((batch if firsts.partitions() else bars.read()).select(*BAR_KEY)), earliest)
+        changed = batch.groupBy("code").agg(F.min("trade_date").alias("since"))
+        changed = materialized(changed.join(firsts.read(), "code"))
+        touched = bars.partitions_of(changed.withColumnRenamed("since", "trade_date"))
+        months = [month for month in bars.partitions() if touched and month >= min(touched)]
+        history = reduce(DataFrame.union, _bars_before(bars, months, changed, rules), bars.read(months))
+        crosses = golden_crosses(thinned(history, changed, ["code"]).join(changed, "code"), rules)
+        fresh = crosses.where("trade_date >= since").select(*BAR_KEY, "ma_fast", "ma_slow")
+        standing = signals.read(months).join(changed, "code", "left").where("since IS NULL OR trade_date < since")
+        signals.replace(standing.select(*fresh.columns).union(fresh), months)
 
     catch_up(stream_table(spark, data_dir, "bars", files_per_batch), process, folder, "golden_crosses")
     return signals.read()
 
 
-def _crosses_since(bars: StoredTable, months: list[str], changed: DataFrame, rules: ScreenRules) -> DataFrame:
-    """The crosses of each changed code from its `since` on, which lies in one of the months.
+def _bars_before(bars: StoredTable, months: list[str], codes: DataFrame, rules: ScreenRules) -> Iterator[DataFrame]:
+    """Enough of each code's bars from before the months to fill its averages.
 
-    The averages also need the few bars before. Those may be of any age, so the older months are
-    scanned too, but each task keeps only the last bars of each code.
+    The two months before usually hold them. Older ones are opened, in growing steps, only while a code
+    that began even earlier is still short, as after a long pause in trading.
     """
-    older = tail_bars(bars.read(set(bars.partitions()) - set(months)), max(rules.fast_bars, rules.slow_bars))
-    history = bars.read(months).union(older.drop("bars_back")).join(changed, "code")
-    return golden_crosses(history, rules).where("trade_date >= since").select(*BAR_KEY, "ma_fast", "ma_slow")
+    older, step = [month for month in bars.partitions() if month not in months], 2
+    short = codes.select("code", "first_date", F.lit(max(rules.fast_bars, rules.slow_bars)).alias("n_wanted"))
+    while older and not short.isEmpty():
+        older, opened, step = older[:-step], older[-step:], 4 * step
+        found = materialized(thinned(bars.read(opened), short, ["code"]).join(short, "code", "left_semi"))
+        yield found
+        counted = short.join(found.groupBy("code").count(), "code", "left")
+        short = counted.selectExpr("code", "first_date", "n_wanted - nvl(count, 0) AS n_wanted")
+        short = short.where(f"n_wanted > 0 AND string(first_date) < '{opened[0]}'")
 
 
 def stream_stock_screen(
@@ -83,7 +101,7 @@ def stream_stock_screen(
     bars, standing = output_table(spark, folder, "bars"), output_table(spark, folder, "standing_matches")
 
     def process(batch: DataFrame, _: int) -> None:
-        bars.merge(batch, latest_of_both)
+        bars.update(batch, latest_of_both)
         (as_of,) = bars.read(bars.partitions()[-1:]).agg(F.max("trade_date")).first()
         if as_of is not None:
             lookback = read_bar_range(bars, rules.lookback_start(as_of), as_of)

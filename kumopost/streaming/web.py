@@ -1,7 +1,5 @@
 """Follow the fetch log and the quiz requests: new answers, fetch health and articles to offer."""
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kumopost.operators.delivery import closing_times
@@ -13,11 +11,10 @@ from kumopost.operators.quiz import ANSWER_KEY, answers_seen, follow_links, seen
 from kumopost.operators.rows import distinct_union
 from kumopost.plans.inputs import offered_articles
 from kumopost.plans.ledger import ledger_upsert
-from kumopost.plans.pages import current_pages
 from kumopost.rules import QUIZ_RULES, QuizRules
 from kumopost.sources.outputs import output_table
-from kumopost.sources.tables import read_ledger, stream_table
-from kumopost.sources.workspace import cached, materialized, output_folder
+from kumopost.sources.tables import read_ledger, read_table, stream_table
+from kumopost.sources.workspace import materialized, output_folder
 from kumopost.streaming.runner import catch_up
 
 
@@ -39,17 +36,15 @@ def stream_new_articles(
     recorded = ledger_upsert(spark, data_dir, out_dir=folder)
     offers = offered_articles(spark, data_dir, out_dir)
     closed = materialized(closing_times(read_ledger(spark, data_dir), recorded, offers))
-    pages = current_pages(spark, data_dir).select("url", "html")
+    snapshots = read_table(spark, data_dir, "snapshots")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        links = lookup(first_links(batch, pages, rules), closed, "url", "left")
+        links = lookup(first_links(batch, snapshots, rules), closed, "url", "left")
         due = links.where("closed_at IS NULL OR closed_at > requested_at")
-        messages = quiz_messages(follow_links(due, pages, rules), "request_id")
+        messages = quiz_messages(follow_links(due, snapshots, rules), "request_id")
         outbox.replace(messages.selectExpr(f"{batch_id}L AS batch_id", "*"), [str(batch_id)])
 
-    # Without a batch size there is only one batch, and so nothing to keep for the next.
-    with cached(pages) if files_per_batch else nullcontext():
-        catch_up(stream_table(spark, data_dir, "requests", files_per_batch), process, folder, "new_articles")
+    catch_up(stream_table(spark, data_dir, "requests", files_per_batch), process, folder, "new_articles")
     return outbox.read().selectExpr(
         "run_id AS request_id",
         "msg_key AS url",
@@ -67,18 +62,23 @@ def stream_new_answers(
     files_per_batch: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the stored `answers`: every pair that any fetch showed, and when it was first and last seen."""
+    """Every pair that any fetch showed, and when it was first and last seen.
+
+    The stored `answers` hold that for each week, so a batch reads and rewrites only the weeks of its fetches.
+    """
     folder = output_folder(spark, out_dir)
     answers = output_table(spark, folder, "answers")
+    key = [*ANSWER_KEY, "week"]
 
     def widened(stored: DataFrame, seen: DataFrame) -> DataFrame:
-        return seen_span(stored.unionByName(seen), ANSWER_KEY)
+        return seen_span(stored.withColumn("week", answers.partition).unionByName(seen), key).drop("week")
 
     def process(batch: DataFrame, _: int) -> None:
-        answers.merge(answers_seen(batch, rules), widened, moving_key=ANSWER_KEY)
+        fetches = batch.selectExpr("*", "fetched_at AS first_seen_at").withColumn("week", answers.partition)
+        answers.update(answers_seen(fetches.drop("first_seen_at"), key, rules), widened)
 
     catch_up(stream_table(spark, data_dir, "snapshots", files_per_batch), process, folder, "new_answers")
-    return answers.read()
+    return seen_span(answers.read(), ANSWER_KEY)
 
 
 def stream_fetch_health(
@@ -93,7 +93,7 @@ def stream_fetch_health(
     fetches, health = output_table(spark, folder, "fetches"), output_table(spark, folder, "fetch_health")
 
     def process(batch: DataFrame, _: int) -> None:
-        fetches.merge(batch, distinct_union)
+        fetches.update(batch, distinct_union)
         health.replace(daily_fetch_counts(fetches.read(fetches.partitions_of(batch))))
 
     stream = stream_table(spark, data_dir, "snapshots", files_per_batch).drop("html")

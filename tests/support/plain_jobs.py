@@ -6,9 +6,11 @@ import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from functools import cache
+from statistics import mean, median
 
+from kumopost.plans.ledger_sql import LEDGER_UPSERT
 from tests.support.plain_pages import page_of
-from tests.support.tables import records
+from tests.support.tables import records, run_sql, tuples
 
 KEYWORD = "별콩 행운퀴즈 정답"
 
@@ -83,8 +85,8 @@ class PlainJobs:
         links = ((pos, absolute(request["base_url"], href)) for pos, _, href in self.candidates(request, page, before))
         return next(links, (None, None))
 
-    def content(self, request):
-        page = self.pages[request["url"]]
+    def content(self, request, pages=None):
+        page = (pages or self.pages)[request["url"]]
         answers = "".join(f"**{n}. {title}**\n└ {answer}\n\n" for n, (title, answer) in enumerate(page.pairs, 1))
         head = f"🎯 **{page.title}**\n🔗 {request['url']}\n\n📅 **{request['label']} {KEYWORD}**\n\n"
         return head + (answers or "❌ 정답을 찾을 수 없습니다.\n")
@@ -210,13 +212,51 @@ class PlainJobs:
         return ((*key, min(times), max(times)) for key, times in seen.items())
 
     def late_answers(self):
-        delays = defaultdict(list)
-        for url, _, _, first_seen_at, _ in self.stream_new_answers():
-            published_at = min(time for time, fetch in self.fetches[url].items() if is_ok(fetch))
-            delays[site_of(url)].append((first_seen_at - published_at).total_seconds() / 3600)
+        delays, spans, corrected = defaultdict(list), defaultdict(list), Counter()
+        for url, fetches in self.fetches.items():
+            sizes = sorted((time, len(page_of(fetch["html"]).pairs)) for time, fetch in fetches.items() if is_ok(fetch))
+            for number in range(max((size for _, size in sizes), default=0)):
+                arrived_at = next(time for time, size in sizes if size > number)
+                delays[site_of(url)].append((arrived_at - sizes[0][0]).total_seconds() / 3600)
+        for url, title, _, *span in self.stream_new_answers():
+            spans[url, title].append(span)
+        for (url, _), answers in spans.items():
+            corrected[site_of(url)] += sum(any(last < first for _, last in answers) for first, _ in answers)
         for site, hours in delays.items():
             late = list(filter(None, hours))
-            yield site, len(hours), len(late), sum(late) / len(late) if late else None, max(late, default=None)
+            yield site, len(hours), len(late), mean(late) if late else None, max(late, default=None), corrected[site]
+
+    def quiz_alert_latency(self):
+        appeared = {
+            url: first for url, _, _, first, _ in sorted(self.stream_new_answers(), key=lambda row: row[3])[::-1]
+        }
+        offered, deliveries, groups = set(self.offers().values()), self.deliveries(), defaultdict(list)
+        for url, time in appeared.items():
+            groups[site_of(url), time.date().replace(day=1)].append(url)
+        for key, urls in groups.items():
+            delays = [(min(deliveries[url]) - appeared[url]).total_seconds() for url in urls if deliveries[url]]
+            waits = [delay for delay in delays if delay >= 0]
+            counts = len(urls), len(offered.intersection(urls)), len(delays), len(delays) - len(waits)
+            yield *key, *counts, median(waits) if waits else None, max(waits, default=None)
+
+    def daily_run(self, day):
+        end, deliveries, chosen = datetime.fromisoformat(f"{day}T23:59:59.999999+09:00"), self.deliveries(), set()
+        pages = {url: page_of(fetch["html"]) for url in self.fetches if is_ok(fetch := self.latest(url, end))}
+        for request in (request for request in self.requests if request["run_date"] == day):
+            _, url = self.link(request, pages.get(request["index_url"]))
+            endings = {
+                "no_search_page": request["index_url"] not in pages,
+                "no_link": url is None,
+                "no_article": url not in pages,
+                "already_processed": url in self.ledger or deliveries[url],
+                "duplicate": url in chosen,
+            }
+            outcome = next(filter(endings.get, endings), "offered")
+            message = (
+                len(pages[url].pairs), self.content(request | {"url": url}, pages)
+            ) if outcome == "offered" else (None, None)
+            yield request["request_id"], request["label"], url, outcome, *message
+            chosen.add(url)
 
     def request_outcomes(self):
         counts, chosen = Counter(), set()
@@ -297,5 +337,20 @@ class PlainJobs:
             winner = max(entries, key=lambda entry: (entry[1] is not None, entry[1] or 0))
             yield url, *winner, len(entries) - (url in self.ledger)
 
+    def sender_state_sync(self):
+        entries, previous = {url: (label, time) for url, label, time, _, _ in self.ledger_consolidate()}, {}
+        for url, label, time, _ in tuples(run_sql(self.data_dir, LEDGER_UPSERT)):
+            held_at = entries.get(url, (None, None))[1]
+            if time and (held_at is None or time > held_at):
+                entries[url] = label, time
+        for file in sorted(
+            records(self.data_dir, "ledger_files"), key=lambda file: (file["saved_at"], file["file_id"])
+        ):
+            previous[file["base_url"]] = {url: (label, time) for url, label, time in file_entries(file["body"])}
+        for url, (label, time) in entries.items():
+            entry = label, time and time.replace(microsecond=time.microsecond // 1000 * 1000)
+            old = previous.get(site_of(url), {}).get(url)
+            yield url, site_of(url), *entry, "added" if old is None else "same" if old == entry else "changed"
+
 
 plain_jobs = cache(PlainJobs)

@@ -2,14 +2,13 @@
 
 import json
 from datetime import date, datetime, timezone
-from pathlib import Path
 from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from kumopost.plans import ledger
-from kumopost.sources.ledger_files import documents_folder, ledger_entries
+from kumopost.sources.ledger_files import ledger_entries
 from kumopost.sources.outputs import output_table
 from tests.support.plain_jobs import file_entries
 from tests.support.tables import add_file, assert_same_rows, at, write_tables
@@ -30,6 +29,18 @@ def test_import_accepts_exactly_what_a_strict_parser_accepts(spark):
     assert_same_rows(entries, [(number, *entry) for number, body in enumerate(bodies) for entry in file_entries(body)])
 
 
+def test_no_size_of_key_number_or_nesting_loses_an_entry(spark):
+    extremes = ['"%s": 1' % ("k" * 60_000), '"n": {"size": %s.5e-%s}' % ("9" * 1201, "1" * 1201)]
+    extremes += [
+        '"d": %s' % ("[{\"a\":" * 5000 + "1" + "}]" * 5000),
+        '"s": {"date": "%s"}' % ("\\n" + "x" * 21_000_000),
+    ]
+    bodies = ['{"u": {"date": "1월 5일"}, %s}' % member for member in extremes]
+    entries = ledger_entries(spark.createDataFrame(list(enumerate(bodies)), "file_id bigint, body string"))
+    expected = [(0, 60_000, None), (1, 1, None), (2, 1, None), (3, 1, 21_000_001), *((n, 1, 5) for n in range(4))]
+    assert_same_rows(entries.selectExpr("file_id", "length(url)", "length(date_label)"), expected)
+
+
 def test_export_writes_what_a_plain_serialiser_writes_and_imports_again(spark, tmp_path):
     awkward = "https://s.example/" + "".join(map(chr, range(0x20))) + '"\\\x7f\u2028😀'
     before_1970 = datetime(1969, 12, 31, 23, 59, 59, 999_999, timezone.utc)
@@ -51,13 +62,14 @@ def test_export_writes_what_a_plain_serialiser_writes_and_imports_again(spark, t
 
 def test_a_second_export_replaces_the_documents(spark, odd_dir, tmp_path):
     def exported():
-        files = Path(documents_folder(spark, f"{tmp_path}/ledger_documents")).glob("*/part-*")
-        return sorted(file.read_bytes().decode() for file in files)
+        return sorted(file.read_bytes().decode() for file in (tmp_path / "ledger_documents").iterdir())
 
-    smaller_dir = write_tables(tmp_path / "in", ledger=[("x" * 400, None, None)])
-    for data_dir in (odd_dir, smaller_dir):
-        documents = ledger.ledger_export(spark, data_dir, out_dir=tmp_path).collect()
+    for _ in range(2):
+        documents = ledger.ledger_export(spark, odd_dir, out_dir=tmp_path).collect()
         assert exported() == sorted(document.body for document in documents)
+    smaller_dir = write_tables(tmp_path / "in", ledger=[("../" + "x" * 400, None, None)])
+    (only,) = ledger.ledger_export(spark, smaller_dir, out_dir=tmp_path).collect()
+    assert exported() == [only.body, *["{}"] * len(documents)]
 
 
 @pytest.mark.parametrize("job", [ledger.ledger_upsert, ledger.ledger_consolidate])

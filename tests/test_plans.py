@@ -2,7 +2,7 @@
 
 import pytest
 
-from kumopost.operators.joins import lookup
+from kumopost.operators.joins import lookup, thinned
 from kumopost.operators.timeline import with_time_slices
 from kumopost.plans import backtest, feed, indicators, pages, quiz, screen
 
@@ -52,19 +52,47 @@ def test_pages_are_shuffled_and_parsed_once(spark, sample_dir, job):
     assert (plan.count("Exchange"), plan.count("MapInArrow")) == (1, 1)
 
 
+def wide_exchanges(node):
+    """For each shuffle that carries html, whether the key filter stands between it and the scan."""
+    children = [node.children().apply(number) for number in range(node.children().size())]
+    if node.nodeName() == "Exchange" and "html:string" in (below := node.toString()) and "MapInArrow" not in below:
+        yield "LeftSemi" in below and "filter_bits" in below
+    for child in children:
+        yield from wide_exchanges(child)
+
+
 @pytest.mark.parametrize(
-    "job", [quiz.answer_digest, quiz.answer_consensus, quiz.extraction_drift, quiz.request_outcomes]
+    "job",
+    [
+        quiz.first_matching_link,
+        quiz.quiz_digest,
+        quiz.quiz_daily_run,
+        quiz.answer_digest,
+        quiz.answer_consensus,
+        quiz.extraction_drift,
+        quiz.request_outcomes,
+        quiz.answers_changed_after_send,
+        quiz.quiz_point_in_time,
+    ],
 )
-def test_search_pages_and_articles_share_one_scan_of_the_html(spark, sample_dir, settings, job):
-    settings(autoBroadcastJoinThreshold=-1)
-    result = job(spark, sample_dir)
-    result.collect()
-    assert (plan_of(result).count("struct<url:string,html:string"), plan_of(result).count("MapInArrow")) == (1, 2)
+def test_pages_are_chosen_before_any_html_is_shuffled(spark, odd_dir, settings, monkeypatch, job):
+    settings(autoBroadcastJoinThreshold=-1, adaptive_enabled="false", codegen_wholeStage="false")
+    steps, checkpoint = [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+    steps.append(job(spark, odd_dir))
+    filtered = [found for step in steps for found in wide_exchanges(step._jdf.queryExecution().executedPlan())]
+    assert filtered and all(filtered)
+
+
+def test_thinning_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("string(id) AS k")
+    kept = thinned(rows, rows.where("int(k) % 10 = 0"), ["k"])
+    n_wanted, n_all = kept.selectExpr("count_if(int(k) % 10 = 0)", "count(*)").first()
+    assert n_wanted == 20_000 <= n_all < 20_100
 
 
 @pytest.mark.parametrize(
-    "job",
-    [quiz.first_matching_link, backtest.screen_funnel, backtest.screen_parameter_sweep, backtest.screen_point_in_time],
+    "job", [backtest.screen_funnel, backtest.screen_parameter_sweep, backtest.screen_point_in_time]
 )
 def test_every_join_has_an_equality_and_needs_no_broadcast(spark, sample_dir, settings, job):
     settings(autoBroadcastJoinThreshold=-1)
@@ -72,6 +100,13 @@ def test_every_join_has_an_equality_and_needs_no_broadcast(spark, sample_dir, se
     assert "Cartesian" not in plan and "Broadcast" not in plan
 
 
+def test_choosing_links_broadcasts_only_the_bounded_filter(spark, sample_dir, settings):
+    settings(autoBroadcastJoinThreshold=-1)
+    plan = plan_of(quiz.first_matching_link(spark, sample_dir))
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
+    assert plan.count("BroadcastExchange") == plan.count("functions=[bit_or") == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, settings, how):
     settings(

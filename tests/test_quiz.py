@@ -146,6 +146,12 @@ def test_a_very_long_article_is_read_to_its_end(spark, tmp_path):
     assert_same_rows(changes, [("u", "the end", "old", "removed"), ("u", "the end", "new", "added")])
 
 
+def test_an_edited_title_or_answer_is_not_a_late_answer(spark, tmp_path):
+    versions = ["[AAA][정답: x]", "[AAA edited][정답: x]", "[AAA edited][정답: y]", "[BBB][정답: z][AAA edited][정답: y]"]
+    snapshots = [(f"{SITE}/1", bold(version), 200, at(DAY, hour)) for hour, version in enumerate(versions)]
+    assert_same_rows(quiz.late_answers(spark, write_tables(tmp_path, snapshots=snapshots)), [(SITE, 2, 1, 3.0, 3.0, 1)])
+
+
 def test_an_article_is_offered_until_a_delivery_is_accepted(spark, tmp_path):
     data_dir = site_tables(tmp_path / "in", [("/1", "1월 5일")], {"/1": "<h1>T</h1>"})
     outbox, ledger = (output_table(spark, tmp_path, name) for name in ("quiz_outbox", "ledger"))

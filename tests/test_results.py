@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from statistics import mode
 
 import pytest
 
@@ -29,7 +30,12 @@ def test_job_equals_its_sql(spark, data_dir, name):
 def test_job_equals_brute_force(spark, data_dir, name):
     expected = list(getattr(plain_jobs(data_dir), name)())
     assert expected
-    assert_same_rows(JOBS[name](spark, data_dir).drop("body_html", "inner_html"), expected)
+    assert_same_rows(JOBS[name](spark, data_dir).drop("body_html", "inner_html", "path"), expected)
+
+
+def test_the_busiest_days_run_equals_brute_force(spark, data_dir):
+    day = mode(request["run_date"] for request in plain_jobs(data_dir).requests)
+    assert_same_rows(JOBS["quiz_daily_run"](spark, data_dir, run_date=day), list(plain_jobs(data_dir).daily_run(day)))
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -159,7 +159,7 @@ def test_rewriting_one_digest_leaves_the_others(spark, tmp_path):
     backtest.screen_digest(spark, data_dir, out_dir=tmp_path)
     add_file(data_dir, "listings", [("KOSDAQ", "A", "가")])
     backtest.screen_digest(spark, data_dir, run_ids=[2], out_dir=tmp_path)
-    outbox = output_table(spark, tmp_path, "screen_outbox").read()
+    outbox = output_table(spark, tmp_path, "screen_run_outbox").read()
     assert_same_rows(
         outbox.select("run_id", "msg_key", F.col("payload").contains("(A)")),
         [(1, str(AS_OF), False), (2, str(AS_OF), True)],

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kumopost.sources.store import StoredTable
 from kumopost.streaming import delivery, market, runner, web
 from tests.support.series import AS_OF, series
 from tests.support.tables import add_file, assert_same_rows, at, records, write_tables
@@ -70,6 +71,37 @@ def test_a_cross_after_a_long_pause_uses_the_bars_before_it(spark, tmp_path):
     assert_same_rows(market.stream_golden_crosses(spark, data_dir, out_dir=tmp_path), [("A", AS_OF, 120.0, 105.0)])
 
 
+def history_row(table, number):
+    """One made-up row per day, in each of the streamed logs."""
+    day = date(2023, 1, 2) + timedelta(number)
+    return {
+        "bars": ("A", day, 1.0, 1.0, 100.0 + number % 30, 1, at(day)),
+        "snapshots": ("u", "<strong>AAA<br>정답: x</strong>", 200, at(day)),
+        "receipts": (number * 5000, "m", 500, at(day)),
+    }[table]
+
+
+@pytest.mark.parametrize("job", [market.stream_golden_crosses, web.stream_new_answers, delivery.stream_delivery_status])
+def test_a_small_batch_opens_few_partitions_of_a_long_history(spark, tmp_path, monkeypatch, job):
+    table = STREAMED[job][-1]
+    data_dir = write_tables(tmp_path / "in", **{table: [history_row(table, number) for number in range(400)]})
+    job(spark, data_dir, out_dir=tmp_path)
+    newest = history_row(table, 400)
+    add_file(data_dir, table, [newest, ("newly listed", *newest[1:])] if table == "bars" else [newest])
+    opened, read = set(), StoredTable._read
+
+    def watch_batches(*arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(StoredTable, "_read", lambda *call: opened.update(call[2]) or read(*call))
+            runner.catch_up(*arguments)
+
+    monkeypatch.setattr(f"{job.__module__}.catch_up", watch_batches)
+    before = set(tmp_path.glob("*/data-*/part=*"))
+    job(spark, data_dir, out_dir=tmp_path)
+    assert 1 <= len(opened) <= 4
+    assert 1 <= len(set(tmp_path.glob("*/data-*/part=*")) - before) <= 3
+
+
 def test_a_match_lapses_when_another_symbol_moves_the_lookback(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", bars=series("A"), listings=[("KOSPI", "A", "가"), ("KOSDAQ", "A", "가")])
     assert_same_rows(market.stream_stock_screen(spark, data_dir, out_dir=tmp_path), [("A", AS_OF, AS_OF, 950.0)])
