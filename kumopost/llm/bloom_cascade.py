@@ -34,8 +34,8 @@ class _Level:
 
     def _bits(self, keys: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each hash function, every key's word and its bit in that word."""
-        hashes = map(xxhash.xxh3_64_intdigest, keys.cast(pa.large_binary()).to_numpy(False), repeat(self.seed))
-        hashes = np.fromiter(hashes, np.uint64, len(keys))
+        encoded = keys.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded, repeat(self.seed)), np.uint64, len(keys))
         for _ in range(self.n_hashes):
             hashes = mixed(hashes)
             yield (hashes >> 6) % self.n_words, np.uint64(1) << (hashes & 63)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,9 @@ def find_contamination(
     first, *others = _shares(benchmark, bytes_per_pass)
     found = with_results(documents, utf8(text_col), _Search(first, window_words).run, _FINDINGS)
     if others:
-        found = _with_further_passes(found, documents.select(utf8(text_col).alias("text")), text_col, others, window_words)
-    return found.withColumn("n_hit", F.expr("aggregate(hit_spans, 0L, (n, span) -> n + span.end_word - span.first_word)"))
+        found = _with_further_passes(found, documents, utf8(text_col), others, window_words)
+    n_hit = F.expr("aggregate(hit_spans, 0L, (n, span) -> n + span.end_word - span.first_word)")
+    return found.withColumn("n_hit", n_hit)
 
 
 def _shares(benchmark: DataFrame, limit: int) -> Iterator[DataFrame]:
@@ -67,21 +69,21 @@ def _shares(benchmark: DataFrame, limit: int) -> Iterator[DataFrame]:
 
 
 def _with_further_passes(
-    found: DataFrame, texts: DataFrame, text_col: str, shares: list[DataFrame], window_words: int
+    found: DataFrame, documents: DataFrame, text: Column, shares: list[DataFrame], window_words: int
 ) -> DataFrame:
     """Merge in the findings for further shares. Each pass stores one row per distinct contaminated text."""
     passes = [
         materialized(
-            with_results(texts, F.col("text"), _Search(share, window_words).run, _FINDINGS)
+            with_results(documents, text, _Search(share, window_words).run, _FINDINGS)
             .where("size(hit_spans) > 0")
-            .select(F.sha2("text", 256).alias("digest"), "hit_spans", "item_ids")
+            .select(F.sha2(text, 256).alias("digest"), "hit_spans", "item_ids")
             .distinct()
         )
         for share in shares
     ]
     further = reduce(DataFrame.union, passes).groupBy("digest")
     further = further.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids")))
-    joined, match = with_matches(found, {"digest": F.sha2(utf8(text_col), 256)}, further)
+    joined, match = with_matches(found, {"digest": F.sha2(text, 256)}, further)
     spans, items = (F.concat(name, F.coalesce(F.col(match)[name], F.array())) for name in ("hit_spans", "item_ids"))
     spans = F.aggregate(F.array_sort(spans), F.array().cast(_SPANS), _extended)
     return joined.withColumns({"hit_spans": spans, "item_ids": F.array_sort(F.array_distinct(items))}).drop(match)
@@ -99,7 +101,10 @@ def _extended(runs: Column, span: Column) -> Column:
 
 
 class _Search:
-    """The distinct windows of some items, with one Wu-Manber table per window length."""
+    """The distinct windows of some items, with one Wu-Manber table per window length.
+
+    The items' words are the symbols from 1 on, and 0 stands for every other word.
+    """
 
     def __init__(self, share: DataFrame, window_words: int) -> None:
         table = share.toArrow().sort_by("item_id")
@@ -121,8 +126,8 @@ class _Search:
 
     def _occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
         """Per window length: the row, first and end word of each occurrence, and packed (row, item) pairs."""
-        known = self._symbols.get
-        symbols = np.array([known(spelling, 0) for spelling in words.spellings.to_numpy(False)], np.int32)[words.numbers]
+        spellings = words.spellings.to_numpy(zero_copy_only=False)
+        symbols = np.fromiter(map(self._symbols.get, spellings, repeat(0)), np.int32, len(spellings))[words.numbers]
         yield (np.zeros(0, np.int64),) * 4
         for table, use_offsets, users in self._tables:
             starts, numbers = table.search(symbols)

@@ -51,7 +51,8 @@ def _scaled_product(present: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Presence rows at unit length times a matrix. Only the n-grams that occur in this batch take part."""
     occurring = np.flatnonzero(present.any(axis=0))
     rows = present.take(occurring, axis=1).astype(np.float32)
-    return rows @ matrix.take(occurring, axis=0).astype(np.float32) / np.sqrt(rows.sum(axis=1, dtype=np.float64))[:, None]
+    lengths = np.sqrt(rows.sum(axis=1, dtype=np.float64, keepdims=True))
+    return rows @ matrix.take(occurring, axis=0).astype(np.float32) / lengths
 
 
 def _confidence(responses: np.ndarray) -> np.ndarray:
@@ -170,7 +171,7 @@ def _moments(examples: DataFrame, landmarks: np.ndarray, languages: tuple[str, .
         for batch in batches:
             for load in text_loads(batch["text"], _LOAD_BYTES):
                 kernel = _kernel(presence_bits(batch["text"][load], longest_ngram), landmarks, lengths)
-                targets = batch["label"][load].to_numpy(False)[:, None] == np.array(languages, object)
+                targets = batch["label"][load].to_numpy(zero_copy_only=False)[:, None] == np.array(languages, object)
                 total += kernel.T @ np.hstack((kernel, targets))
         yield pa.record_batch({"total": [total.tobytes()]})
 

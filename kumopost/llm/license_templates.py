@@ -98,7 +98,10 @@ _NAMES = (
     ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
     *((key, f"the {name}, version {version}") for key, (name, version) in _GNU_LICENSES.items()),
     *((f"CC-{terms}-4.0", f"CC {terms} 4.0") for terms in _CREATIVE_COMMONS),
-    *((f"CC-{key}-4.0", f"a Creative Commons {name} 4.0 International License") for key, name in _CREATIVE_COMMONS.items()),
+    *(
+        (f"CC-{terms}-4.0", f"a Creative Commons {name} 4.0 International License")
+        for terms, name in _CREATIVE_COMMONS.items()
+    ),
     ("CC0-1.0", "CC0 1.0 Universal"),
 )
 

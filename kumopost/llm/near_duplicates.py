@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ ship_with_tasks(__name__)
 
 # What a text weighs in a block besides its bytes. It bounds the size of the block's overlap matrix.
 _SEAT_BYTES = 4096
+_BLOCKS_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,8 @@ def _groups(
     links = _verified(residents, residents, members.selectExpr("pivot AS node", "block"), similarity)
     groups = component_roots(links.union(copies))
     grouped = lookup(members.where("node != pivot"), groups, "node", "left")
-    visits = stored(_remaining_visits(stored(grouped.selectExpr("bucket", "node", "block", "nvl(component, node) AS group"))))
+    grouped = stored(grouped.selectExpr("bucket", "node", "block", "nvl(component, node) AS group"))
+    visits = stored(_remaining_visits(grouped))
     if visits.isEmpty():
         return groups
     hosts = lookup(residents, visits.select("block").distinct(), "block")
@@ -130,7 +132,8 @@ def _remaining_visits(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("bucket", "group").count()
     largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, group)).group AS largest"), F.count("*").alias("n"))
     divided = lookup(members, largest.where("n > 1"), "bucket")
-    hosts = divided.groupBy("bucket", "block").agg(F.expr("IF(min(group) = max(group), min(group), NULL) AS only_group"))
+    only_group = F.expr("IF(min(group) = max(group), min(group), NULL) AS only_group")
+    hosts = divided.groupBy("bucket", "block").agg(only_group)
     outsiders = divided.where("group != largest").selectExpr("bucket", "node", "group", "block AS seat")
     visits = lookup(outsiders, hosts, "bucket").where("block != seat AND only_group IS DISTINCT FROM group")
     return visits.select("node", "block").distinct()
@@ -147,7 +150,7 @@ def _verified(hosts: DataFrame, residents: DataFrame, visits: DataFrame, similar
 
 def _link_blocks(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links = chain.from_iterable(_link_block(similarity, block) for block in key_runs(batches, "block"))
-    while found := [part for _, part in zip(range(256), links)]:
+    while found := list(islice(links, _BLOCKS_PER_BATCH)):
         nodes, others = np.concatenate(found, axis=1)
         yield pa.record_batch({"node": nodes, "other": others})
 

@@ -23,9 +23,11 @@ _SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": "
 _WORD_NORMALIZER = {"type": "Sequence", "normalizers": [{"type": "NFC"}, _SINGLE_SPACES, {"type": "Lowercase"}]}
 
 # Kinds of character. All from LETTER on are letters; the later ones occur in contractions.
-OTHER, NUMBER, SPACE, BLANK, APOSTROPHE, LETTER, STMD, R_OR_V, E, L = KINDS = range(10)
+KINDS = range(10)
+OTHER, NUMBER, SPACE, BLANK, APOSTROPHE, LETTER, STMD, R_OR_V, E, L = KINDS
 # States: between pieces, inside a run, or partway through what may be a contraction.
-BETWEEN, IN_OTHERS, IN_NUMBERS, AFTER_SPACE, AFTER_BLANK, AFTER_APOSTROPHE, IN_LETTERS, NEEDS_E, NEEDS_L = STATES = range(9)
+STATES = range(9)
+BETWEEN, IN_OTHERS, IN_NUMBERS, AFTER_SPACE, AFTER_BLANK, AFTER_APOSTROPHE, IN_LETTERS, NEEDS_E, NEEDS_L = STATES
 # Outputs, as bits: a piece starts at this character, or at the one before.
 STARTS_HERE, STARTED_BEFORE = 1, 2
 
@@ -138,6 +140,7 @@ class Pretokenizer:
         segments = [part if index % 2 else self._normalized(part) for own in parts for index, part in enumerate(own)]
         data, offsets = flat_bytes(pa.array(segments, pa.large_binary()))
 
+        # One more character ends the last segment. A special string is read as one run of punctuation.
         character_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
         firsts = np.searchsorted(character_starts, offsets)
         kinds = self._kinds.take(_code_points(data.tobytes().decode() + "."))
@@ -154,8 +157,8 @@ class Pretokenizer:
         if not self._keeps_space:
             visible = ~np.isin(kinds[bounds], (SPACE, BLANK))
             pieces, bounds = pieces.filter(visible), bounds[visible]
-        pieces = pieces.dictionary_encode()
-        return Pieces(pieces.indices.to_numpy(), pieces.dictionary, np.searchsorted(bounds, firsts[offsets_of(n_parts)]))
+        pieces, text_starts = pieces.dictionary_encode(), firsts[offsets_of(n_parts)]
+        return Pieces(pieces.indices.to_numpy(), pieces.dictionary, np.searchsorted(bounds, text_starts))
 
     def _normalized(self, segment: bytes) -> bytes:
         """Composed and lower-cased, if the file says so. Python does it faster where the two are sure to agree."""

@@ -54,7 +54,8 @@ def document_token_counts(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, limit: int = 512
 ) -> DataFrame:
     """Each document's length in bytes and in tokens, and whether it exceeds a context of `limit` tokens."""
-    counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    counted = count_tokens(documents, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 

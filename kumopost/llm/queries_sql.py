@@ -4,7 +4,8 @@ ARCHIVED_PAGES = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 records AS (
     SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
-           CASE WHEN strlen(payload) >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS first_id
+           CASE WHEN strlen(payload) >= 100
+                THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS first_id
     FROM payloads)
 SELECT page_id, payload_bytes, payload_digest,
        CASE WHEN first_id IS NULL THEN 'response' ELSE 'revisit' END AS record_type, first_id AS refers_to
@@ -36,7 +37,9 @@ text_windows AS (
     SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS start,
            unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
     FROM texts, (SELECT DISTINCT n FROM items WHERE n > 0)),
-hits AS (SELECT doc_id, item_id, unnest(range(start, start + n)) AS word FROM text_windows JOIN item_windows USING (phrase)),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + n)) AS word
+    FROM text_windows JOIN item_windows USING (phrase)),
 found AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS ids

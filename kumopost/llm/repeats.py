@@ -14,7 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kumopost.llm.arrays import byte_strings, flat_bytes, lists, merged_spans, offsets_by_owner, offsets_of, owners, structs
+from kumopost.llm.arrays import (
+    byte_strings,
+    flat_bytes,
+    lists,
+    merged_spans,
+    offsets_by_owner,
+    offsets_of,
+    owners,
+    structs,
+)
 from kumopost.llm.batches import key_runs, text_loads, utf8, with_matches, with_results
 from kumopost.llm.suffix_slices import BLOCKS, COUNT, DOCUMENT, START, VARIANT, Slicer, Slices
 from kumopost.session import shuffle_tasks

@@ -13,7 +13,17 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from kumopost.llm.arrays import GOLDEN, flat_bytes, loads, merged_spans, mixed, over_runs, ranges, run_starts, sliding_min
+from kumopost.llm.arrays import (
+    GOLDEN,
+    flat_bytes,
+    loads,
+    merged_spans,
+    mixed,
+    over_runs,
+    ranges,
+    run_starts,
+    sliding_min,
+)
 from kumopost.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -73,11 +73,9 @@ def _keyed(rules: DataFrame) -> DataFrame:
     )
     valid = "verdict IN ('allow', 'block') AND NOT contains(host, '/') AND (path = '' OR startswith(path, '/'))"
     blocks = f"IF({valid}, verdict = 'block', raise_error(concat('malformed url rule: ', host, path)))"
-    return (
-        tidy.groupBy("host", "path")
-        .agg(F.bool_or(F.expr(blocks)).alias("blocks"))
-        .selectExpr("concat(host, path) AS key", "blocks", "size(split(host, '[.]')) AS depth", "length(path) AS path_length")
-    )
+    shape = "size(split(host, '[.]')) AS depth", "length(path) AS path_length"
+    distinct = tidy.groupBy("host", "path").agg(F.expr(f"bool_or({blocks}) AS blocks"))
+    return distinct.selectExpr("concat(host, path) AS key", "blocks", *shape)
 
 
 def _keys(shapes: list[tuple[int, int]]) -> Column:

@@ -26,10 +26,11 @@ from pyspark.sql.types import StructType
 
 from kumopost.llm.batches import LOAD_BYTES, utf8
 from kumopost.llm.ranges import range_cuts, range_number
-from kumopost.llm.warc_files import Draft, Folder, packed_record, unpacked_records
+from kumopost.llm.warc_records import packed_record, unpacked_records
 from kumopost.operators.joins import lookup
 from kumopost.shipping import ship_with_tasks
 from kumopost.sources.files import Files
+from kumopost.sources.task_files import Draft, Folder
 from kumopost.sources.workspace import scratch_tables
 
 ship_with_tasks(__name__)
@@ -43,6 +44,7 @@ RECORDS = (
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _HEADER_BYTES = 512
+_LOAD_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -143,6 +145,14 @@ def _record_id(page_id: int | None, digest: bytes, repeat: int) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{digest.hex()}/{repeat}').urn}>"
 
 
+def _publish(folder: Folder, draft: Draft, stem: str, extension: str) -> str:
+    """Name a file by its digest. One that an earlier attempt left under that name has the same bytes, and stays."""
+    name = f"{stem}-{draft.digest.hexdigest()[:16]}{extension}"
+    if not folder.holds(name):
+        draft.publish(name)
+    return name
+
+
 @dataclass(frozen=True)
 class _ShardWriter:
     uri: str
@@ -150,12 +160,13 @@ class _ShardWriter:
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(self.uri)
-        rows = (row for batch in batches for start in range(0, len(batch), 256) for row in batch.slice(start, 256).to_pylist())
+        parts = (batch.slice(start, _LOAD_ROWS) for batch in batches for start in range(0, len(batch), _LOAD_ROWS))
+        rows = chain.from_iterable(part.to_pylist() for part in parts)
         for shard, own in groupby(rows, itemgetter("shard")):
             entries = list(self._rolled_files(folder, shard, self._records(own)))
             with Draft(folder) as manifest:
                 manifest.write(json.dumps(entries, indent=1).encode())
-                name = manifest.publish(f"shard-{shard:06}", ".json")
+                name = _publish(folder, manifest, f"shard-{shard:06}", ".json")
             yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "manifest": [name]})
 
     def _rolled_files(self, folder: Folder, shard: int, records: Iterator[bytes]) -> Iterator[dict]:
@@ -166,7 +177,7 @@ class _ShardWriter:
                 while record and (not n_records or draft.size + len(record) <= self.layout.file_bytes):
                     draft.write(record)
                     record, n_records = next(records, None), n_records + 1
-                name = draft.publish(f"shard-{shard:06}-{serial:05}", ".warc.gz")
+                name = _publish(folder, draft, f"shard-{shard:06}-{serial:05}", ".warc.gz")
             yield {"file": name, "records": n_records, "bytes": draft.size, "sha256": draft.digest.hexdigest()}
             serial += 1
 

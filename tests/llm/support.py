@@ -38,4 +38,6 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
 
 def by_id(rows: DataFrame, *columns: str) -> list[tuple]:
     """The columns of all rows, in the order of the first."""
-    return sorted(map(tuple, rows.select(*columns).collect()), key=lambda row: (row[0] is not None, row[0] or 0, repr(row)))
+    return sorted(
+        map(tuple, rows.select(*columns).collect()), key=lambda row: (row[0] is not None, row[0] or 0, repr(row))
+    )

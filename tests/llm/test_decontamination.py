@@ -42,15 +42,29 @@ def test_findings_equal_brute_force_in_one_pass_or_several(spark, bytes_per_pass
     rng = random.Random(10)
     sources = [words(rng, n, "cc") for n in (1, 2, 3, 9, 10, 11, 30, 30, 40, 60, 25, 12)]
     items = [(number, " ".join(source)) for number, source in enumerate(sources)]
-    items += [(100, items[6][1]), items[7], (None, "nameless item"), (20, None), (21, " ?! "), (22, " ".join(sources[8][5:20]))]
+    items += [
+        (100, items[6][1]),
+        items[7],
+        (None, "nameless item"),
+        (20, None),
+        (21, " ?! "),
+        (22, " ".join(sources[8][5:20])),
+    ]
 
     def patch():
         source = rng.choice(sources)
         start = rng.choice([0, rng.randrange(len(source))])
-        return rng.choice([" ", ", ", "_\n"]).join(source[start : start + rng.randint(8, 25)] + words(rng, rng.randrange(2)))
+        return rng.choice([" ", ", ", "_\n"]).join(
+            source[start : start + rng.randint(8, 25)] + words(rng, rng.randrange(2))
+        )
 
     texts = [" ".join(patch() for _ in range(rng.randrange(5))) for _ in range(150)] + ODD_TEXTS
-    texts += [" ".join(sources[4][:5]), " ".join(sources[4][5:]), "NAMELESS-item", f"{prose(rng, 60_000)} {items[5][1]}"]
+    texts += [
+        " ".join(sources[4][:5]),
+        " ".join(sources[4][5:]),
+        "NAMELESS-item",
+        f"{prose(rng, 60_000)} {items[5][1]}",
+    ]
     assert findings(spark, texts, items, bytes_per_pass=bytes_per_pass) == [brute_force(text, items) for text in texts]
 
 

@@ -29,20 +29,27 @@ def test_likeness_falls_with_the_size_of_an_edit_wherever_it_is():
     rng = random.Random(9)
     texts = [prose(rng, rng.randint(60, 3000)) for _ in range(60)]
     assert min(alike(text, "New start. " + text) for text in texts) > 0.8
-    shares = [mean(alike(text, prose(rng, 3000)[: len(text) // n] + text[len(text) // n :]) for text in texts) for n in (10, 4, 2)]
+    shares = [
+        mean(alike(text, prose(rng, 3000)[: len(text) // n] + text[len(text) // n :]) for text in texts)
+        for n in (10, 4, 2)
+    ]
     assert 0.95 > shares[0] > 0.8 > shares[1] > 0.65 > shares[2] > 0.4
     assert max(alike(one, other) for one, other in zip(texts, texts[1:])) == 0
 
 
 def test_only_equal_and_neighbouring_block_sizes_are_compared():
-    assert compare_hashes("6:xxxx:ABCDEFGHIJ", "12:ABCDEFGHIK:yy") == compare_hashes("12:ABCDEFGHIK:yy", "6:xxxx:ABCDEFGHIJ") == 0.9
+    assert compare_hashes(
+        "6:xxxx:ABCDEFGHIJ", "12:ABCDEFGHIK:yy"
+    ) == compare_hashes("12:ABCDEFGHIK:yy", "6:xxxx:ABCDEFGHIJ") == 0.9
     assert compare_hashes("6:ABCDEFGHIJ:ABCDEFGHIJ", "24:ABCDEFGHIJ:ABCDEFGHIJ") == 0
 
 
 def test_odd_rows_get_bounded_fingerprints_that_depend_on_the_text_alone(spark):
     texts = [*ODD_TEXTS, prose(random.Random(0), 300_000), "ab" * 500_000]
     rows = [(number, text) for number, text in enumerate(texts)] * 2 + [(None, "x")]
-    found = by_id(fingerprint_texts(with_clashes(documents(spark, rows), "fingerprint")), "doc_id", "text", "fingerprint")
+    found = by_id(
+        fingerprint_texts(with_clashes(documents(spark, rows), "fingerprint")), "doc_id", "text", "fingerprint"
+    )
     assert len(found) == len(rows) and found[1][2] == "3::"
     for _, text, fingerprint in found:
         assert fingerprint == piecewise_hash((text or "").encode())
@@ -52,7 +59,9 @@ def test_odd_rows_get_bounded_fingerprints_that_depend_on_the_text_alone(spark):
 
 def test_texts_and_stored_fingerprints_compare_alike(spark):
     text = prose(random.Random(1), 200)
-    rows = spark.createDataFrame([(0, text, text[:-200]), (1, None, ""), (2, text, None)], "n int, text string, draft string")
+    rows = spark.createDataFrame(
+        [(0, text, text[:-200]), (1, None, ""), (2, text, None)], "n int, text string, draft string"
+    )
     found = fingerprint_texts(rows, against={"draft": "draft"})
     found = found.select("n", "near_draft", likeness("fingerprint", "draft_fingerprint"))
     assert by_id(found, "*") == [(0, *[alike(text, text[:-200])] * 2), (1, 1, 1), (2, 0, 0)]

@@ -19,14 +19,21 @@ def examples(seed, counts, lengths=(3, 80)):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = examples(1, (400, 60, 15)) + [(None, "aa"), ("", "zz"), ("123", "zz"), ("kari", None)] + [("kari mo", "aa")] * 300
+    rows = examples(1, (400, 60, 15)) + [
+        (None, "aa"),
+        ("", "zz"),
+        ("123", "zz"),
+        ("kari", None),
+    ] + [("kari mo", "aa")] * 300
     labelled = with_clashes(spark.createDataFrame(rows, LABELLED), "label", "lot", "rank")
     return fit_language_model(labelled, examples_per_language=100, n_landmarks=60)
 
 
 def test_held_out_texts_are_identified_even_for_a_rare_language(spark, model):
     held_out = examples(2, (100, 100, 100))
-    found = by_id(identify_languages(documents(spark, [text for text, _ in held_out]), model), "doc_id", "lang_pred", "score")
+    found = by_id(
+        identify_languages(documents(spark, [text for text, _ in held_out]), model), "doc_id", "lang_pred", "score"
+    )
     assert model.languages == LANGUAGES
     assert [language for _, language, _ in found] == [language for _, language in held_out]
     assert all(0.5 < score <= 1 for _, _, score in found)
@@ -46,7 +53,9 @@ def test_odd_rows(spark, model):
 
 def test_without_examples_everything_is_undetermined(spark):
     empty = fit_language_model(spark.createDataFrame([], LABELLED))
-    assert by_id(identify_languages(documents(spark, ["kari"]), empty), "doc_id", "lang_pred", "score") == [(0, "und", 0)]
+    assert by_id(
+        identify_languages(documents(spark, ["kari"]), empty), "doc_id", "lang_pred", "score"
+    ) == [(0, "und", 0)]
 
 
 def test_presence_bits_count_the_shared_ngrams():

@@ -14,7 +14,9 @@ MIT = TEMPLATES[0].text
 
 def scanned(spark, texts, **options):
     """Per text, each match as its license, form, coverage and wording."""
-    rows = by_id(scan_licenses(with_clashes(documents(spark, texts), "licenses"), **options), "doc_id", "text", "licenses")
+    rows = by_id(
+        scan_licenses(with_clashes(documents(spark, texts), "licenses"), **options), "doc_id", "text", "licenses"
+    )
     return [
         [(*match[:3], text.encode()[match.first_byte : match.end_byte].decode()) for match in matches]
         for _, text, matches in rows
@@ -39,13 +41,21 @@ def test_edits_and_comment_marks_lower_the_coverage_only(spark):
 
 
 def test_a_short_notice_must_be_exact(spark):
-    near_misses = ["Licensed under CC BY-NC 3.0.", "all rights are reserved", "Licensed under the", "MIT License", "All rights"]
+    near_misses = [
+        "Licensed under CC BY-NC 3.0.",
+        "all rights are reserved",
+        "Licensed under the",
+        "MIT License",
+        "All rights",
+    ]
     assert scanned(spark, [*near_misses, "reserved"]) == [[]] * 6
 
 
 def test_every_occurrence_in_a_very_long_text_is_found_in_order(spark):
     filler = prose(random.Random(4), 100_000)
-    (found,) = scanned(spark, [f"{'All rights reserved. ' * 300}{filler}{MIT}{MIT}{filler} Released under the ISC license"])
+    (found,) = scanned(
+        spark, [f"{'All rights reserved. ' * 300}{filler}{MIT}{MIT}{filler} Released under the ISC license"]
+    )
     assert [match[0] for match in found] == ["LicenseRef-All-Rights-Reserved"] * 300 + ["MIT", "MIT", "ISC"]
 
 

@@ -48,7 +48,9 @@ def families(seed, most_edits):
     for _ in range(30):
         chain.append(edited(rng, chain[-1], most_edits // 2))
     crowd = [edited(rng, base, rng.randint(most_edits // 3, most_edits)) for _ in range(120)]
-    texts = [" ".join(found) for found in crowd + chain + [chain[7]] * 50 + [words(rng, 50) for _ in range(30)]] + ODD_TEXTS * 2
+    texts = [
+        " ".join(found) for found in crowd + chain + [chain[7]] * 50 + [words(rng, 50) for _ in range(30)]
+    ] + ODD_TEXTS * 2
     return list(zip(rng.sample(range(-500, 10**12), len(texts)), texts))
 
 
@@ -60,7 +62,15 @@ def test_groups_equal_brute_force_however_small_the_blocks(spark, n, most_edits,
 
 def test_the_threshold_ties_null_ids_and_very_long_texts(spark):
     long = words(random.Random(8), 100_000)
-    rows = [(1, "a b c d e f"), (2, "A\tb c d\ne"), (3, "p q r s t"), (4, "p q r s"), (None, "p q r s"), (5, "É x"), (6, "é x")]
+    rows = [
+        (1, "a b c d e f"),
+        (2, "A\tb c d\ne"),
+        (3, "p q r s t"),
+        (4, "p q r s"),
+        (None, "p q r s"),
+        (5, "É x"),
+        (6, "é x"),
+    ]
     rows += [(7, "m n"), (7, "m n"), (7, "u v"), (8, "u v"), (9, " ".join(long)), (10, " ".join(long[:85_000]))]
     rows += [(11, " ".join(long[:60_000]))]
     found = grouped(spark, rows, shingle_words=2)
@@ -69,7 +79,9 @@ def test_the_threshold_ties_null_ids_and_very_long_texts(spark):
 
 
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
-    rows = with_clashes(documents(spark, [(2, "a b"), (1, "A  b"), (1, "A  b"), (3, None), (4, None), (None, "a b")]), "kept")
+    rows = with_clashes(
+        documents(spark, [(2, "a b"), (1, "A  b"), (1, "A  b"), (3, None), (4, None), (None, "a b")]), "kept"
+    )
     expected = [(None, "a b", "clash"), (1, "A  b", "clash"), (3, None, "clash"), (4, None, "clash")]
     assert by_id(drop_near_duplicates(rows), "*") == expected
     assert drop_near_duplicates(documents(spark, [])).collect() == []

@@ -18,9 +18,21 @@ def corpus(spark, tmp_path_factory):
     rng = random.Random(11)
     texts = {number: prose(rng, 200, LANGUAGES[number % 3]) for number in range(N_CLEAN)}
     item, own_words = prose(rng, 20), prose(rng, 150)
-    texts |= {NO_TEXT: None, NO_LETTERS: "12 34", FOREIGN: "совсем другой язык", COPY: texts[0], NEAR_COPY: texts[3][:-30]}
-    texts |= {QUOTING: f"{own_words}({texts[6][:500]})", ALL_QUOTES: texts[9][:400], LEAKING: f"{prose(rng, 90)} {item}"}
-    rows = [(n, text, LANGUAGES[n % 3] if 0 < n < N_CLEAN else None, None, text and len(text)) for n, text in texts.items()]
+    texts |= {
+        NO_TEXT: None,
+        NO_LETTERS: "12 34",
+        FOREIGN: "совсем другой язык",
+        COPY: texts[0],
+        NEAR_COPY: texts[3][:-30],
+    }
+    texts |= {
+        QUOTING: f"{own_words}({texts[6][:500]})",
+        ALL_QUOTES: texts[9][:400],
+        LEAKING: f"{prose(rng, 90)} {item}",
+    }
+    rows = [
+        (n, text, LANGUAGES[n % 3] if 0 < n < N_CLEAN else None, None, text and len(text)) for n, text in texts.items()
+    ]
     folder = tmp_path_factory.mktemp("corpus")
     documents = with_clashes(spark.createDataFrame(rows + rows[:2], SCHEMA), "score", "kept", "n_hit")
     documents.coalesce(2).write.parquet(f"{folder}/documents.parquet")
@@ -52,5 +64,7 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus, name, n_kept):
     long = (3, prose(random.Random(0), 150_000), "aa", "s", 1)
     rows = [(None, "kari mo", None, None, None), (1, None, "aa", None, None), (2, "", "", "", 0), long, long]
     stage = dict(corpus_pipeline.STAGES)[name]
-    assert stage(spark, with_clashes(spark.createDataFrame(rows, SCHEMA), "kept", "n_tokens"), corpus[0]).count() == n_kept
+    assert stage(
+        spark, with_clashes(spark.createDataFrame(rows, SCHEMA), "kept", "n_tokens"), corpus[0]
+    ).count() == n_kept
     assert stage(spark, spark.createDataFrame([], SCHEMA), corpus[0]).collect() == []

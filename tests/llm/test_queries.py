@@ -51,7 +51,9 @@ def test_encodings(spark, sample_dir, texts):
 
 def test_licenses(spark, sample_dir, texts):
     found = queries.document_licenses(spark, sample_dir).collect()
-    noticed = {doc_id for doc_id, text in texts.items() if "sed under " in text.lower() or "rights reserved" in text.lower()}
+    noticed = {
+        doc_id for doc_id, text in texts.items() if "sed under " in text.lower() or "rights reserved" in text.lower()
+    }
     assert {row.doc_id for row in found} == texts.keys()
     assert {row.doc_id for row in found if row.license} == noticed != set()
     assert all(row.wording in texts[row.doc_id] for row in found if row.license)
@@ -67,7 +69,9 @@ def test_languages(spark, sample_dir):
 
 def test_repeated_passages(spark, sample_dir, texts):
     plain = test_repeats.brute_force(texts.items(), 50)
-    expected = [(doc_id, n_bytes, n_removed, len(spans), sha256(kept)) for doc_id, n_bytes, n_removed, spans, kept in plain]
+    expected = [
+        (doc_id, n_bytes, n_removed, len(spans), sha256(kept)) for doc_id, n_bytes, n_removed, spans, kept in plain
+    ]
     assert by_id(queries.repeated_passages(spark, sample_dir), "*") == expected
 
 
@@ -76,7 +80,9 @@ def test_near_duplicates(spark, sample_dir, texts):
     assert by_id(queries.near_duplicate_documents(spark, sample_dir), "*") == expected
 
 
-@pytest.mark.parametrize("name", ["document_token_counts", "document_licenses", "page_verdicts", "benchmark_contamination"])
+@pytest.mark.parametrize(
+    "name", ["document_token_counts", "document_licenses", "page_verdicts", "benchmark_contamination"]
+)
 def test_a_per_row_job_is_one_python_call_without_a_shuffle(spark, sample_dir, name):
     plan = getattr(queries, name)(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "Join" not in plan

@@ -44,7 +44,9 @@ def patchwork(seed):
 
     def patch():
         start = rng.randrange(150)
-        return rng.choice(passages)[start : start + rng.randrange(20, 160)] if rng.random() < 0.5 else prose(rng, 5, "cc")
+        return rng.choice(passages)[
+            start : start + rng.randrange(20, 160)
+        ] if rng.random() < 0.5 else prose(rng, 5, "cc")
 
     texts = ["".join(patch() for _ in range(rng.randrange(8))) for _ in range(150)] + ODD_TEXTS * 2 + [passages[0]] * 60
     return list(zip(rng.sample(range(-(2**62), 2**62 - 1), len(texts)), texts))
@@ -66,8 +68,22 @@ def test_several_shuffles_and_hot_anchors_change_nothing(spark, monkeypatch):
 def test_the_threshold_ties_null_ids_and_very_long_texts(spark):
     rng = random.Random(5)
     first, second, third, long = prose(rng, 30), prose(rng, 30), prose(rng, 30), prose(rng, 30_000)
-    rows = [(1, first + first), (2, f"<{first[:49]}>"), (3, f"[{first[:50]}]"), (None, second), (4, second), (4, second)]
-    rows += [(5, third), (5, third + first), (6, first[:30]), (7, first[30:60]), (8, long), (9, f"{long[9:]}!{'a' * 90_000}")]
+    rows = [
+        (1, first + first),
+        (2, f"<{first[:49]}>"),
+        (3, f"[{first[:50]}]"),
+        (None, second),
+        (4, second),
+        (4, second),
+    ]
+    rows += [
+        (5, third),
+        (5, third + first),
+        (6, first[:30]),
+        (7, first[30:60]),
+        (8, long),
+        (9, f"{long[9:]}!{'a' * 90_000}"),
+    ]
     found = removed(spark, rows)
     assert found == brute_force(rows, 50)
     assert (3, 52, 50, ((1, 51),), b"[]") in found
@@ -88,7 +104,12 @@ def test_no_rows_and_no_windows(spark):
 
 def test_a_phrase_in_every_document_does_not_crowd_a_bucket():
     rng = random.Random(6)
-    texts = pa.array([f"{rng.randbytes(15).hex()} a phrase of some forty bytes, no more {rng.randbytes(15).hex()}" for _ in range(2000)])
+    texts = pa.array(
+        [
+            f"{rng.randbytes(15).hex()} a phrase of some forty bytes, no more {rng.randbytes(15).hex()}"
+            for _ in range(2000)
+        ]
+    )
     anchors, counts = np.unique(Slicer(50).runs(texts)[0], return_counts=True)
 
     def fullest(hot_anchors):

@@ -21,7 +21,12 @@ from kumopost.llm.vocabulary import read_vocabulary, tokenizer_file
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-TRICKY = [*"  \n\t''stredvmlLA1½.!é\u0301ΣİꟋ한😀\xa0\u2000\x1c\x85\x00", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = [
+    *"  \n\t''stredvmlLA1½.!é\u0301ΣİꟋ한😀\xa0\u2000\x1c\x85\x00",
+    "<|endoftext|>",
+    "<|startoftext|>",
+    "<|ENDOFTEXT|>",
+]
 
 vocabulary = cache(lambda name: read_vocabulary(tokenizer_file(name)))
 library = cache(lambda name: Tokenizer.from_file(tokenizer_file(name)))
@@ -36,7 +41,15 @@ def hard_texts():
     rng = random.Random(1)
     unbroken = ["-" * 3333, "==" * 500 + "a", "abc" * 400, " " * 500, "0" * 777, "ÃÂ" * 301, "b" + "a" * 200_001]
     tricky = ["".join(rng.choices(TRICKY, k=rng.randint(0, 14))) for _ in range(3000)]
-    return [*ODD_TEXTS, *unbroken, *tricky, prose(rng, 30_000), "".join(rng.choices("abcdefgh", k=20_000)), "<|endof", "text|>"]
+    return [
+        *ODD_TEXTS,
+        *unbroken,
+        *tricky,
+        prose(rng, 30_000),
+        "".join(rng.choices("abcdefgh", k=20_000)),
+        "<|endof",
+        "text|>",
+    ]
 
 
 def test_the_scan_composes_maps_that_never_forget():
@@ -65,7 +78,9 @@ def test_counts_equal_the_librarys(spark, name):
 @pytest.mark.parametrize("name", FILES)
 def test_ids_and_decoded_texts_equal_the_librarys(spark, name):
     texts = hard_texts()
-    encoded = encode_texts(with_clashes(documents(spark, texts), "token_ids", "decoded"), tokenizer_file(name), decode=True)
+    encoded = encode_texts(
+        with_clashes(documents(spark, texts), "token_ids", "decoded"), tokenizer_file(name), decode=True
+    )
     ids = library_ids(name, texts)
     expected = list(zip(ids, library(name).decode_batch(ids, skip_special_tokens=False)))
     assert [row[1:] for row in by_id(encoded, "doc_id", "token_ids", "decoded")] == expected
@@ -85,8 +100,12 @@ def test_byte_level_ids_decode_to_the_very_text(spark):
 
 
 def test_decoding_skips_unknown_ids_and_mends_cut_characters(spark):
-    rows = spark.createDataFrame([(0, None), (1, []), (2, [64, None, -1, 10**10, 65]), (3, [127])], "n int, token_ids array<bigint>")
-    assert by_id(decode_ids(rows, tokenizer_file(FILES[0])), "n", "decoded") == [(0, ""), (1, ""), (2, "ab"), (3, "\ufffd")]
+    rows = spark.createDataFrame(
+        [(0, None), (1, []), (2, [64, None, -1, 10**10, 65]), (3, [127])], "n int, token_ids array<bigint>"
+    )
+    assert by_id(
+        decode_ids(rows, tokenizer_file(FILES[0])), "n", "decoded"
+    ) == [(0, ""), (1, ""), (2, "ab"), (3, "\ufffd")]
 
 
 def test_full_tables_start_afresh_without_changing_results(monkeypatch):
@@ -105,8 +124,12 @@ def test_repeated_rows_null_ids_invalid_bytes_and_no_rows(spark):
     rows = documents(spark, [(1, "a b"), (1, "a b"), (None, "a")]).union(spark.sql("SELECT 2, string(X'61FF')"))
     repaired = library_ids(FILES[0], ["a\ufffd"])[0]
     assert by_id(count_tokens(rows, path), "doc_id", "n_tokens") == [(None, 1), (1, 2), (1, 2), (2, len(repaired))]
-    assert [ids for _, ids in by_id(encode_texts(rows, path), "doc_id", "token_ids")] == [[64], [64, 275], [64, 275], repaired]
-    assert count_tokens(documents(spark, []), path).collect() == encode_texts(documents(spark, []), path).collect() == []
+    assert [
+        ids for _, ids in by_id(encode_texts(rows, path), "doc_id", "token_ids")
+    ] == [[64], [64, 275], [64, 275], repaired]
+    assert count_tokens(
+        documents(spark, []), path
+    ).collect() == encode_texts(documents(spark, []), path).collect() == []
 
 
 @pytest.mark.parametrize("part, change", [("model", {"dropout": 0.1}), ("pre_tokenizer", {"add_prefix_space": True})])

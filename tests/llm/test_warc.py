@@ -37,7 +37,13 @@ def test_odd_pages_round_trip(spark, tmp_path):
     large, long = "é" * 50, prose(random.Random(0), 200_000)
     # The last page imitates record borders and header lines; it is made up for the test.
     pages = [(None, "a", large), (1, None, None), (2, "", ""), (3, "c", "x" * 99), (4, "d", "x" * 99), (5, "e", large)]
-    pages += [(5, "e", large), (6, "f", large), (6, "f", large), (7, "g", long), (8, "h\r\nPage-ID: 1 é", "\r\n\r\nWARC/1.1\r\n")]
+    pages += [
+        (5, "e", large),
+        (6, "f", large),
+        (6, "f", large),
+        (7, "g", long),
+        (8, "h\r\nPage-ID: 1 é", "\r\n\r\nWARC/1.1\r\n"),
+    ]
     write_warc(with_clashes(spark.createDataFrame(pages, PAGES), "id", "digest", "shard"), str(tmp_path), SMALL)
     records = read_warc(spark, str(tmp_path))
     expected = []
