@@ -1,7 +1,8 @@
 """Every job by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,11 +12,11 @@ from kumopost.streaming import delivery, market, web
 JOB_MODULES = (screen, feed, indicators, backtest, charts, pages, quiz, ledger, learning, market, web, delivery)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules. Each takes `(spark, data_dir)` and keyword options."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -5,12 +5,12 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date, datetime, timezone
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from kumopost.catalog import jobs
+from kumopost.catalog import JOB_MODULES, jobs
 from kumopost.session import build_session
 
 # A scheduled run must say which run it is and where its output belongs.
@@ -49,11 +49,12 @@ def _keywords(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kumopost", description="Run one job over a folder of input tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+    for name, job in jobs(modules).items():
+        summary = job.__doc__.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")
@@ -76,9 +77,9 @@ def _options(arguments: argparse.Namespace) -> dict[str, Any]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run the job of these modules that the arguments name."""
+    arguments = _parser(modules).parse_args(argv)
     options = _options(arguments)
     result = arguments.job(build_session(), arguments.data_dir, **options)
     if arguments.save:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kumopost.operators.joins import thinned
-from kumopost.session import shuffle_tasks
+from kumopost.session import shuffle_tasks, temporary_setting
 from kumopost.sources.files import Files
 from kumopost.sources.tables import empty_table
 from kumopost.sources.workspace import cached
@@ -158,7 +158,9 @@ class StoredTable:
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
         slots = max(shuffle_tasks(self.spark), _MIN_HASH_SLOTS)
         placed = rows.withColumn("part", self.partition).hint("rebalance", slots, "part")
-        subfolder = self.versions.stage(placed.write.partitionBy("part").parquet)
+        # Opening files is the main cost of many small partitions, so they must not all be merged into one task.
+        with temporary_setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
+            subfolder = self.versions.stage(placed.write.partitionBy("part").parquet)
         written = {
             unquote(name.removeprefix("part=")): f"{subfolder}/{name}"
             for name in self.versions.files.names(f"{subfolder}/part=*")

@@ -5,14 +5,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kumopost.session import temporary_setting
 from kumopost.sources.files import Files
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: the one named by `spark.checkpoint.dir`.
@@ -50,25 +48,20 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Like `materialized`, but as Parquet: later steps read only their columns and know the real size.
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialized` whose tables last for the `with` block and are then removed.
 
-    A checkpoint keeps its plan's size estimate, which a loop that joins its state to itself squares on
-    every pass. Nothing can need the write's shuffle files afterwards, so Spark is told to free them.
+    They are Parquet, so later steps read only their columns and know the real size. A checkpoint keeps its
+    plan's size estimate instead, which a loop that joins its state to itself squares on every pass. Nothing
+    can need a write's shuffle files afterwards, so Spark is told to free them at once.
     """
-    spark = rows.sparkSession
-    path = f"{folder or shared_folder(spark)}/step-{uuid.uuid4().hex}"
-    setting = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        rows.write.parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, setting)
-    return spark.read.schema(rows.schema).parquet(path)
+    with Files(spark, shared_folder(spark)).own_folder() as folder:
 
+        def stored(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            with temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+                rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `written_out` whose tables last for the `with` block. What outlives it must be `materialized`."""
-    with Files(spark, shared_folder(spark)).own_folder() as folder:
-        yield partial(written_out, folder=folder)
+        yield stored
