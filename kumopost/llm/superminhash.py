@@ -12,6 +12,7 @@ from kumopost.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _FRACTION_BITS = 48
+_PERMUTATION_ROUNDS = 5
 _DRAWS_PER_STEP = 1 << 16
 _COLUMNS_PER_PRODUCT = 2048
 
@@ -63,10 +64,18 @@ def shingle_sets(texts: pa.Array, n_words: int) -> ShingleSets:
     return ShingleSets(members & 0xFFFFFFFF, offsets_by_owner(members >> 32, len(texts)), mixed(by_number))
 
 
-def _permuted(ranks: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
-    """The slot of each rank under each element's own permutation: two affine maps around an xor-shift."""
-    slots = (ranks * (keys[0] | 1) + keys[1]) & (size - 1)
-    return ((slots ^ (slots >> size.bit_length() // 2)) * (keys[2] | 1) + keys[3]) & (size - 1)
+def _permuted(ranks: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """The slot of each rank under each element's own permutation: rounds of an affine map and an xor-shift.
+
+    Unlike a Fisher-Yates shuffle, this needs no state per element. With fewer rounds, the slots that an
+    element wins form patterns, and small sets miss their partners more often than they should.
+    """
+    slots, keys = ranks, hashes
+    for _ in range(_PERMUTATION_ROUNDS):
+        keys = (keys ^ (keys >> 29)) * GOLDEN
+        slots = (slots * ((keys >> 48).astype(np.uint16) | 1) + (keys >> 32).astype(np.uint16)) & (size - 1)
+        slots ^= slots >> size.bit_length() // 2
+    return slots
 
 
 def signatures(sets: ShingleSets, size: int) -> np.ndarray:
@@ -82,8 +91,7 @@ def signatures(sets: ShingleSets, size: int) -> np.ndarray:
     unfilled, hashes, rows, rank = np.ones(len(values), bool), sets.hashes[sets.numbers], owners(sets.offsets), 0
     while len(hashes):
         end = min(size, rank + max(1, rank // 2, _DRAWS_PER_STEP // len(hashes)))
-        keys = hashes.view(np.uint16).reshape(-1, 4).T.copy()
-        slots = (_permuted(np.arange(rank, end, dtype=np.uint16)[:, None], keys, size) + rows * size).ravel()
+        slots = (_permuted(np.arange(rank, end, dtype=np.uint16)[:, None], hashes, size) + rows * size).ravel()
         draws = np.flatnonzero(unfilled.take(slots))
         ranks = (draws // len(hashes) + rank).astype(np.uint64)
         fractions = mixed(hashes.take(draws % len(hashes)) + ranks) >> (64 - _FRACTION_BITS)
