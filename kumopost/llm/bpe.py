@@ -23,6 +23,13 @@ from kumopost.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The length and digests by which an encoded and decoded text can be compared with another run's.
+ENCODING_DIGESTS = (
+    "bigint(size(token_ids)) AS n_tokens",
+    "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
+    "sha2(decoded, 256) AS decoded_sha256",
+)
+
 _MAX_REMEMBERED_PIECES = 500_000
 _LONGEST_REMEMBERED_PIECE = 64
 

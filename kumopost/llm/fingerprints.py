@@ -32,13 +32,16 @@ _BASE = 0x9E3779B1
 _DOUBLINGS = [(width, np.uint32(pow(_BASE, width, 1 << 32))) for width in (1, 2, 4)]
 
 
-def fingerprint_texts(documents: DataFrame, *, text_col: str = "text", against: Mapping[str, str] = {}) -> DataFrame:
+def fingerprint_texts(
+    documents: DataFrame, *, text_col: str = "text", against: Mapping[str, str] | None = None
+) -> DataFrame:
     """Add the `fingerprint` of each whole text, and compare it with other texts of the same row.
 
     `against` maps a name to a further text column. Each adds `<name>_fingerprint`, and `near_<name>`, its
     `likeness` to the row's own. Equal texts have equal fingerprints; that of a null or empty text is `3::`.
     Every row is kept and handled on its own, and columns with the new names are replaced.
     """
+    against = against or {}
     names = ["fingerprint", *(f"{name}_fingerprint" for name in against), *(f"near_{name}" for name in against)]
     types = ["string"] * (1 + len(against)) + ["double"] * len(against)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kumopost.llm.bpe import encode_texts
+from kumopost.llm.bpe import ENCODING_DIGESTS, encode_texts
 from kumopost.llm.decontamination import find_contamination
 from kumopost.llm.language import fit_language_model, identify_languages
 from kumopost.llm.licenses import scan_licenses
@@ -30,11 +30,6 @@ URL_RULES = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """`documents`, `pages` or `benchmark`."""
-    return spark.read.parquet(table_path(data_dir, table))
-
-
 def archived_pages(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, layout: ArchiveLayout = ArchiveLayout()
 ) -> DataFrame:
@@ -43,7 +38,7 @@ def archived_pages(
     A revisit's payload size and page are those of the record that it refers to.
     """
     folder = f"{output_folder(spark, out_dir)}/warc"
-    write_warc(read_corpus_table(spark, data_dir, "pages"), folder, layout)
+    write_warc(_read(spark, data_dir, "pages"), folder, layout)
     records = materialized(read_warc(spark, folder).withColumn("size", F.length("payload")).drop("payload", "url"))
     responses = records.where("size IS NOT NULL").selectExpr("record_id AS holder", "bigint(size) AS payload_bytes")
     resolved = lookup(records.withColumn("holder", F.coalesce("refers_to_record", "record_id")), responses, "holder")
@@ -54,21 +49,21 @@ def document_token_counts(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, limit: int = 512
 ) -> DataFrame:
     """Each document's length in bytes and in tokens, and whether it exceeds a context of `limit` tokens."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = _read(spark, data_dir, "documents")
     counted = count_tokens(documents, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license text or notice in each document, with its span and wording. A document without any has nulls."""
-    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    scanned = scan_licenses(_read(spark, data_dir, "documents"))
     wording = F.expr("string(substring(binary(text), first_byte + 1, end_byte - first_byte))")
     return scanned.select("doc_id", "text", F.inline_outer("licenses")).withColumn("wording", wording).drop("text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter is `held_out` of the fit, so that accuracy can be measured."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = _read(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     predicted = identify_languages(documents, fit_language_model(documents.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -76,43 +71,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, and a digest of what is left."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+    return remove_repeats(_read(spark, data_dir, "documents")).selectExpr(
         "doc_id", "n_bytes", "n_removed", "bigint(size(removed_spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
     )
 
 
-def encoding_report(encoded: DataFrame, *more_columns: str) -> DataFrame:
-    """The length and digests by which encoded and decoded documents can be compared with another run."""
-    return encoded.selectExpr(
-        "doc_id",
-        "bigint(size(token_ids)) AS n_tokens",
-        "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-        *more_columns,
-    )
-
-
 def document_encodings(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and report its number of tokens and digests of both results."""
-    documents = read_corpus_table(spark, data_dir, "documents")
-    return encoding_report(encode_texts(documents, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), decode=True))
+    documents = _read(spark, data_dir, "documents")
+    encoded = encode_texts(documents, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), decode=True)
+    return encoded.selectExpr("doc_id", *ENCODING_DIGESTS)
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether `URL_RULES` allow or block each page, and by which rule. A page that no rule fits is allowed."""
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
-    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+    judged = judge_urls(_read(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents are linked if they share 80% of their word pairs."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words=2))
+    return near_duplicate_groups(_read(spark, data_dir, "documents"), Similarity(shingle_words=2))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and a digest of those items' ids."""
-    found = find_contamination(*(read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark")))
+    found = find_contamination(*(_read(spark, data_dir, table) for table in ("documents", "benchmark")))
     return found.selectExpr(
         "doc_id",
         "n_words",
@@ -121,3 +106,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, table))

@@ -75,7 +75,7 @@ def test_repeated_passages(spark, sample_dir, texts):
     assert by_id(queries.repeated_passages(spark, sample_dir), "*") == expected
 
 
-def test_near_duplicates(spark, sample_dir, texts):
+def test_near_duplicate_groups(spark, sample_dir, texts):
     expected = list(test_near_duplicates.brute_force(texts.items(), 2))
     assert by_id(queries.near_duplicate_documents(spark, sample_dir), "*") == expected
 
