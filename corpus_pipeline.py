@@ -1,66 +1,89 @@
 """From raw documents to token ids: keep known languages, drop copies, cut repeats, drop benchmark leaks, encode.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but the
-last return `COLUMNS`; further columns are dropped. No documents give no documents.
+last return the columns that they were given, whatever those are named. No documents give no documents.
 """
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kumopost.llm.bpe import encode_texts
+from kumopost.llm.bpe import ENCODING_DIGESTS, encode_texts
 from kumopost.llm.decontamination import find_contamination
 from kumopost.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from kumopost.llm.near_duplicates import drop_near_duplicates
-from kumopost.llm.queries import WORD_TOKENIZER, encoding_report, read_corpus_table
+from kumopost.llm.queries import WORD_TOKENIZER
 from kumopost.llm.repeats import remove_repeats
 from kumopost.llm.vocabulary import tokenizer_file
 from kumopost.sources.files import Files
+from kumopost.sources.tables import table_path
 from kumopost.sources.workspace import output_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-MIN_LANGUAGE_SCORE = 0.4
+# A text unlike every language scores one over their number. A known one must beat that by this share of the rest.
+LANGUAGE_MARGIN = 0.08
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _with_the_same_columns(stage: Stage) -> Stage:
+    """Drop the columns that a stage adds. Those beyond `COLUMNS` pass through under names that no operator uses."""
+
+    @wraps(stage)
+    def guarded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [name if name in COLUMNS else f"extra_{place}" for place, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).select(*names).toDF(*docs.columns)
+
+    return guarded
+
+
+@_with_the_same_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those in none of them.
 
     That includes null and empty texts and those without a letter. A null label is no reason to go.
     """
-    identified = identify_languages(docs, fit_language_model(docs))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return identified.where(known).select(*COLUMNS)
+    model = fit_language_model(docs)
+    chance = 1 / max(2, len(model.languages))
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= chance + LANGUAGE_MARGIN * (1 - chance))
+    return identify_languages(docs, model).where(known)
 
 
+@_with_the_same_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing 80% of their five-word shingles, keep the one with the smallest id.
 
     Of repeated rows one stays. Blank texts and null ids are linked with nothing.
     """
-    return drop_near_duplicates(docs.select(*COLUMNS))
+    return drop_near_duplicates(docs)
 
 
+@_with_the_same_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 50 bytes or more that an earlier document has, and count the characters anew.
 
     A document goes if the cuts leave only white space. One without cuts is unchanged, even if null or empty.
     """
-    cut = remove_repeats(docs.select(*COLUMNS), whole_characters=True)
+    cut = remove_repeats(docs, whole_characters=True)
     untouched, left = F.col("n_removed") == 0, F.col("kept").cast("string")
     changes = {"text": left, "n_chars": F.length(left).cast("bigint")}
     changes = {name: F.when(untouched, F.col(name)).otherwise(value) for name, value in changes.items()}
-    return cut.where(untouched | left.rlike(r"\S")).withColumns(changes).select(*COLUMNS)
+    return cut.where(untouched | left.rlike(r"\S")).withColumns(changes)
 
 
+@_with_the_same_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that repeats ten words of a benchmark item. Null and empty texts stay."""
-    return find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")).where("n_hit = 0").select(*COLUMNS)
+    return find_contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).where("n_hit = 0")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, with their number and digests of them and of their decoding. Null is empty."""
-    return encoding_report(encode_texts(docs, tokenizer_file(WORD_TOKENIZER), decode=True), "token_ids")
+    encoded = encode_texts(docs, tokenizer_file(WORD_TOKENIZER), decode=True)
+    return encoded.selectExpr("doc_id", *ENCODING_DIGESTS, "token_ids")
 
 
 STAGES = [
@@ -78,7 +101,7 @@ def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> Data
     A run that was stopped carries on after its last finished stage when given the same `out_dir`, so
     new input needs a new one.
     """
-    docs, files = read_corpus_table(spark, sf_dir, "documents"), Files(spark, output_folder(spark, out_dir))
+    docs, files = spark.read.parquet(table_path(sf_dir, "documents")), Files(spark, output_folder(spark, out_dir))
     for name, stage in STAGES:
         if not files.exists(f"{name}.done"):
             attempt = f"{name}-{uuid.uuid4().hex}"
