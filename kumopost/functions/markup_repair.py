@@ -84,22 +84,26 @@ def repaired(html: str) -> str | None:
         return None
     ends = element_ends(["" if pos in damaged else name for pos, name in enumerate(names)])
     outermost_start = {end: start for start, end in reversed(ends.items())}
-    page = _Writer()
+    page, sound_until = _Writer(), -1
     page.parts.append(texts[0].replace("<", "&lt;"))
     for pos, (name, source, text) in enumerate(zip(names, sources, texts[1:])):
         if pos not in damaged:
             if name.lstrip("/") in BORDER_TAGS:
                 page.cross(name)
+            elif name in _BOLD_TAGS:
+                # Its text is bold already. Inside a mended element it would be read twice.
+                page.suspend()
+                sound_until = max(sound_until, ends[pos])
             elif name.startswith("/"):
                 page.suspend(outermost_start.get(pos, pos))
-            elif name and name not in _BOLD_TAGS:
+            elif name and pos > sound_until:
                 page.resume(pos)
             page.parts.append(source)
         elif name.startswith("/"):
             page.end(name[1:])
         else:
             page.start(name, source, pos)
-        if text.strip() and (pos in damaged or name not in _BOLD_TAGS):
+        if text.strip() and pos >= sound_until:
             page.resume(pos + 1)
         page.parts.append(text.replace("<", "&lt;"))
     page.suspend()

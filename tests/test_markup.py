@@ -80,6 +80,7 @@ def test_hostile_pages_take_linear_time(piece):
         ("<b>1<p>2</b>3</p>", "<b>1</b><p><b>2</b>3</p>"),
         ("<b><i><p>1</b>2", "<b><i></b><p><b>1</b>2"),
         ("<p><b class=q>1<p><i>2</i><br>3", "<p><b class=q>1</b><p><b class=q><i>2</i><br>3</b>"),
+        ("<p><b>1</p>2<b>3<br>4</b>5", "<p><b>1</b></p><b>2</b><b>3<br>4</b><b>5</b>"),
         ("<ul><li><b>1<li>2</ul>", "<ul><li><b>1</b><li><b>2</b></ul>"),
         ("<p><b><b><b></p>1</b></b>2</b>3", "<p><b><b><b></b></b></b></p><b>1</b><b>2</b>3"),
         ("<table><tr><td><b>1</td><td>2</td></tr></table>3", "<table><tr><td><b>1</b></td><td>2</td></tr></table>3"),
