@@ -12,7 +12,7 @@ from kumopost.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _FRACTION_BITS = 48
-_PERMUTATION_ROUNDS = 5
+_PERMUTATION_LAYERS = 5
 _DRAWS_PER_STEP = 1 << 16
 _COLUMNS_PER_PRODUCT = 2048
 
@@ -65,13 +65,13 @@ def shingle_sets(texts: pa.Array, n_words: int) -> ShingleSets:
 
 
 def _permuted(ranks: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
-    """The slot of each rank under each element's own permutation: rounds of an affine map and an xor-shift.
+    """The slot of each rank under each element's own permutation: layers of an affine map and an xor-shift.
 
-    Unlike a Fisher-Yates shuffle, this needs no state per element. With fewer rounds, the slots that an
+    Unlike a Fisher-Yates shuffle, this needs no state per element. With fewer layers, the slots that an
     element wins form patterns, and small sets miss their partners more often than they should.
     """
     slots, keys = ranks, hashes
-    for _ in range(_PERMUTATION_ROUNDS):
+    for _ in range(_PERMUTATION_LAYERS):
         keys = (keys ^ (keys >> 29)) * GOLDEN
         slots = (slots * ((keys >> 48).astype(np.uint16) | 1) + (keys >> 32).astype(np.uint16)) & (size - 1)
         slots ^= slots >> size.bit_length() // 2

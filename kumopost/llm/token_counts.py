@@ -89,9 +89,9 @@ class CountingTransducer:
         """The number of tokens in each non-empty piece.
 
         A chunk's map covers the states in which it can be entered: the start state, and whatever the chunk
-        before gives for any of its own. They are found in rounds, and numbered by round in the maps. In a
+        before gives for any of its own. They are found in passes, and numbered by pass in the maps. In a
         long run of one pattern the machine never forgets its phase, so a new state is also tried on ever
-        more of the following chunks, instead of creeping along by one chunk per round.
+        more of the following chunks, instead of creeping along by one chunk per pass.
         """
         if len(self._transitions) > _MAX_TRANSITIONS:
             self._forget()
@@ -103,12 +103,12 @@ class CountingTransducer:
         entries, maps, counts, chunks = [np.zeros(size + 1, np.int32)], [], [], np.arange(size)
         while len(chunks):
             exits, emitted = self._run(symbols, starts[chunks], remaining[chunks], entries[-1][chunks])
-            rounds = np.full(len(chunks), len(entries))
+            slots = np.full(len(chunks), len(entries))
             for number, tried in enumerate(entries):
-                rounds[tried[chunks + 1] == exits] = number
-            maps.append(_scattered(size, chunks, rounds, 0))
+                slots[tried[chunks + 1] == exits] = number
+            maps.append(_scattered(size, chunks, slots, 0))
             counts.append(_scattered(size, chunks, emitted, 0))
-            untried = rounds == len(entries)
+            untried = slots == len(entries)
             fresh = chunks[untried] + 1
             reach = np.minimum(np.diff(fresh, append=size), -(-remaining[fresh] // _CHUNK_SYMBOLS))
             reach = np.minimum(reach, min(size, 4 ** (len(entries) - 1)))
