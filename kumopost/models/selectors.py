@@ -43,12 +43,17 @@ def _page_elements(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _answer_holders(outlines: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """`url` and `pos` of the innermost element around each line that is an answer and follows a quiz title."""
+def _answer_holders(outlines: DataFrame, elements: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    """`url` and `pos` of the innermost element around each line that is an answer and follows a quiz title.
+
+    The page's headline reads much like a quiz title, but what follows it is a byline or a counter.
+    """
     lines = exploded(outlines, "lines", "url").selectExpr("url", "pos AS line_no", "item.holder", "item.text")
+    headlines = elements.where("is_title").selectExpr("url", "pos AS holder", "'headline' AS kind")
     return (
         with_predicted_kind(model, lines)
-        .selectExpr("*", "lag(predicted) OVER (PARTITION BY url ORDER BY line_no) AS previous")
+        .join(headlines, ["url", "holder"], "left")
+        .selectExpr("*", "lag(nvl(kind, predicted)) OVER (PARTITION BY url ORDER BY line_no) AS previous")
         .where("previous = 'title' AND predicted = 'answer'")
         .selectExpr("url", "holder AS pos", "true AS holds_answer")
         .distinct()
@@ -62,9 +67,9 @@ def element_roles(outlines: DataFrame, model: NaiveBayesModel) -> DataFrame:
     shows no answer.
     """
     holds_article = "pos < first_answer AND first_answer < end AND 2 * size > n_prose"
+    elements = _page_elements(outlines)
     return (
-        _page_elements(outlines)
-        .join(_answer_holders(outlines, model), ["url", "pos"], "left")
+        elements.join(_answer_holders(outlines, elements, model), ["url", "pos"], "left")
         .selectExpr("*", "selectors[0] AS tag", "nvl(get(selectors, 2), selectors[0]) AS name")
         .selectExpr(
             "*",
