@@ -1,13 +1,17 @@
 """Stored tables and working storage."""
 
+import json
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 
 from kumopost.sources.files import Files
 from kumopost.sources.store import ConcurrentWriteError, StoredTable, Versions
-from kumopost.sources.workspace import materialized, shared_folder
+from kumopost.sources.workspace import materialized, scratch_tables, shared_folder
 from tests.support.tables import assert_same_rows
 
 
@@ -75,6 +79,29 @@ def test_a_concurrent_write_is_kept_or_else_fails_the_merge(spark, table):
     assert_same_rows(table.read(), spark.range(1).union(spark.range(10, 31)))
 
 
+def test_the_latest_of_many_versions_is_found(spark, tmp_path):
+    versions = Versions(spark, tmp_path)
+    for number in range(1, 20):
+        versions.publish({"name": str(number)})
+        assert versions.latest() == (number, {"name": str(number)})
+
+
+def test_another_tool_can_read_a_table_after_a_rerun(spark, table, tmp_path):
+    table.replace(spark.range(5))
+    folders = json.loads(max(tmp_path.glob("numbers/_versions/*.json")).read_text()).values()
+    found = duckdb.read_parquet([f"{tmp_path}/numbers/{folder}/*.parquet" for folder in folders])
+    assert_same_rows(found.select("id").fetchall(), table.read())
+
+
+def test_scratch_tables_go_when_their_block_ends_even_by_an_error(spark):
+    with pytest.raises(InterruptedError), scratch_tables(spark) as stored:
+        numbers = stored(spark.range(3))
+        files, kept = numbers.inputFiles(), materialized(numbers)
+        raise InterruptedError
+    assert kept.count() == 3
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     files = Files(spark, tmp_path)
     files.create_text("a/b.json", "하나")
