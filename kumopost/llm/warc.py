@@ -87,9 +87,9 @@ def write_warc(
     with scratch_tables(pages.sparkSession) as stored:
         index = stored(rows.select("id", "url", "digest", F.length("payload").cast("bigint").alias("size")))
         cuts = range_cuts(index.withColumn("size", F.col("size") + _HEADER_BYTES), "id", "size", layout.shard_bytes)
-        # A revisit's reference travels as a row of its own, sorted just before the page, so html is never joined.
+        # A revisit's pointer travels as a row of its own, sorted just before the page, so html is never joined.
         shards = (
-            rows.unionByName(_references(index, layout.min_revisit_bytes), allowMissingColumns=True)
+            rows.unionByName(_revisits(index, layout.min_revisit_bytes), allowMissingColumns=True)
             .withColumn("shard", range_number(F.col("id"), cuts))
             .repartitionById(len(cuts) + 1, "shard")
             .sortWithinPartitions("shard", "id", "digest", F.col("url").asc_nulls_first())
@@ -112,8 +112,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-            for record in _shard_records(Folder(uri), shards[number]):
+        for manifest in chain.from_iterable(batch["manifest"].to_pylist() for batch in batches):
+            for record in _shard_records(Folder(uri), manifest):
                 records.append(record)
                 size += len(record["payload"] or b"") + _HEADER_BYTES
                 if size > LOAD_BYTES:
@@ -121,10 +121,12 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                     records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    return spark.range(len(shards), numPartitions=max(1, len(shards))).mapInArrow(read, RECORDS)
+    # Spark has no size estimate for a list. From a range it would take the whole archive to be small, and broadcast it.
+    listed = spark.createDataFrame(list(enumerate(shards)), "shard int, manifest string").coalesce(1)
+    return listed.repartitionById(max(1, len(shards)), "shard").mapInArrow(read, RECORDS)
 
 
-def _references(index: DataFrame, min_bytes: int) -> DataFrame:
+def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
     """The `first_id` and `first_url` of each `id` and `digest` that revisits an earlier page."""
     eligible = index.where(F.col("id").isNotNull() & (F.col("size") >= min_bytes))
     firsts = (
@@ -184,10 +186,10 @@ class _ShardWriter:
     def _records(self, rows: Iterable[dict]) -> Iterator[bytes]:
         date = self.layout.captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         for (page_id, digest), alike in groupby(rows, itemgetter("id", "digest")):
-            reference, repeat = {}, 0
+            revisit, repeat = {}, 0
             for row in alike:
                 if row["first_id"] is not None:
-                    reference = {
+                    revisit = {
                         "WARC-Profile": _REVISIT_PROFILE,
                         "WARC-Refers-To": _record_id(row["first_id"], digest, 0),
                         "WARC-Refers-To-Target-URI": _target(row["first_url"]),
@@ -196,16 +198,16 @@ class _ShardWriter:
                     }
                     continue
                 fields = {
-                    "WARC-Type": "revisit" if reference else "response",
+                    "WARC-Type": "revisit" if revisit else "response",
                     "WARC-Record-ID": _record_id(page_id, digest, repeat),
                     "WARC-Date": date,
                     "WARC-Target-URI": _target(row["url"]),
                     "Page-ID": page_id,
-                    **reference,
+                    **revisit,
                     "WARC-Payload-Digest": f"sha256:{digest.hex()}",
                     "Content-Type": "application/http; msgtype=response",
                 }
-                block = _HTTP_HEAD % len(row["payload"]) + (b"" if reference else row["payload"])
+                block = _HTTP_HEAD % len(row["payload"]) + (b"" if revisit else row["payload"])
                 yield packed_record(fields, block, self.layout.compression_level)
                 repeat += 1
 
