@@ -6,8 +6,9 @@ makes the first passes, and each task finishes its buckets in memory. Windows ar
 hashes only decide where they meet.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from kumopost.sources.workspace import materialized, scratch_tables
 ship_with_tasks(__name__)
 
 _CUT_BYTES = 1 << 17
-_SLICES_PER_FLUSH = 400_000
+_SLICES_PER_FLUSH = 300_000
 _BUCKETS_PER_TASK = 64
 # An anchor counts as hot if it is this common in one of so many documents. That changes only the balance.
 _SAMPLE_ONE_IN, _HOT_IN_SAMPLE, _MAX_HOT_ANCHORS = 256, 32, 1_000_000
@@ -110,16 +111,18 @@ def _hot_anchors(rows: DataFrame, window: int) -> np.ndarray:
     return hot.toArrow()["anchor"].to_numpy()
 
 
-def _gathered(parts: Iterable[Slices]) -> Iterator[Slices]:
-    waiting, size = [], 0
-    for part in parts:
-        waiting.append(part)
-        size += len(part)
-        if size >= _SLICES_PER_FLUSH:
-            whole, waiting, size = Slices.joined(waiting), [], 0
-            yield whole
-    if size:
-        yield Slices.joined(waiting)
+def _in_flushes(parts: Iterable[Slices], flush: Callable[[Slices], Iterable]) -> Iterator[pa.RecordBatch]:
+    """The blocks that `flush` makes of the slices, in large sets. No more than one set is held at a time."""
+    parts = iter(parts)
+
+    def fill(first: Slices) -> Iterator[Slices]:
+        size = 0
+        for part in chain([first], parts):
+            yield part
+            if (size := size + len(part)) >= _SLICES_PER_FLUSH:
+                return
+
+    return chain.from_iterable(flush(Slices.joined(fill(first))) for first in parts)
 
 
 def _first_pass(slicer: Slicer, per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,13 +131,12 @@ def _first_pass(slicer: Slicer, per_block: int, batches: Iterator[pa.RecordBatch
         for batch in batches
         for load in text_loads(batch["text"], _CUT_BYTES)
     )
-    for slices in _gathered(parts):
-        yield slicer.pack(slicer.split_hot(slicer.settle_copies(slices)), per_block)
+    pack = partial(slicer.pack, buckets_per_block=per_block)
+    return _in_flushes(parts, lambda slices: map(pack, slicer.split_hot(slicer.settle_copies(slices))))
 
 
 def _middle_pass(slicer: Slicer, per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for slices in _gathered(slicer.unpack(batches)):
-        yield slicer.pack(slicer.settle_copies(slices), per_block)
+    return _in_flushes(slicer.unpack(batches), lambda slices: [slicer.pack(slicer.settle_copies(slices), per_block)])
 
 
 def _last_passes(slicer: Slicer, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

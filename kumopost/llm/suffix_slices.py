@@ -37,7 +37,7 @@ KEY_BITS = 24
 
 _DIGIT_BYTES = 8
 _LONGEST_ANCHOR = 16
-_SUFFIXES_PER_SORT = 1 << 17
+_SUFFIXES_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,8 @@ class Slices:
 
     def text_hashes(self) -> np.ndarray:
         """A hash of each slice's text."""
-        return mixed((self.text ^ (self.text >> 29)) @ (mixed(np.arange(self.text.shape[1])) | 1))
+        weights, parts = mixed(np.arange(self.text.shape[1])) | 1, np.array_split(self.text, len(self) // 8192 + 1)
+        return mixed(np.concatenate([(part ^ (part >> 29)) @ weights for part in parts]))
 
 
 def _at_every_byte(data: np.ndarray, dtype: str) -> np.ndarray:
@@ -137,19 +138,26 @@ class Slicer:
         slices.text[settled] = 0
         return slices
 
-    def split_hot(self, slices: Slices) -> Slices:
-        """Break the slices of very common anchors into single windows, dealt by a hash of the whole window."""
-        hot = np.isin(slices.facts[:, KEY], self._hot_keys) & (slices.facts[:, COUNT] > 0)
-        if not hot.any():
-            return slices
-        crowded = slices[np.flatnonzero(hot)]
-        rows, shifts = self._suffixes(crowded)
-        facts = crowded.facts[rows]
+    def split_hot(self, slices: Slices) -> Iterator[Slices]:
+        """Break the slices of very common anchors into single windows, dealt by a hash of the whole window.
+
+        Gives those in sets of bounded size, and last the slices themselves, with the broken ones emptied.
+        """
+        hot = np.flatnonzero(np.isin(slices.facts[:, KEY], self._hot_keys) & (slices.facts[:, COUNT] > 0))
+        hot = hot[np.argsort(slices.facts[hot, KEY], kind="stable")]
+        for load in loads(slices.facts[hot, COUNT], _SUFFIXES_AT_ONCE):
+            yield self.settle_copies(self._single_windows(slices[hot[load]]))
+        slices.facts[hot, COUNT] = 0
+        yield slices
+
+    def _single_windows(self, slices: Slices) -> Slices:
+        rows, shifts = self._suffixes(slices)
+        facts = slices.facts[rows]
         facts[:, START], facts[:, COUNT] = facts[:, START] + shifts, 1
-        data = crowded.text.view(np.uint8).ravel()
+        data = slices.text.view(np.uint8).ravel()
         singles = Slices(facts, self._rows(data, rows * self._width + shifts, facts[:, COUNT]))
         facts[:, KEY] = self._keys(singles.text_hashes())
-        return Slices.joined((slices[np.flatnonzero(~hot)], self.settle_copies(singles)))
+        return singles
 
     def pack(self, slices: Slices, buckets_per_block: int) -> pa.RecordBatch:
         """The slices as compressed `BLOCKS`, one for every so many buckets. Facts are stored byte plane by plane."""
@@ -158,6 +166,7 @@ class Slicer:
         ).compress
         buckets = (slices.facts[:, KEY] >> KEY_BITS) // buckets_per_block
         order = np.argsort(buckets, kind="stable")
+        order = order[slices.facts[order, COUNT] != 0]
         starts, facts, text = np.flatnonzero(run_starts(buckets[order])), [], []
         for start, end in pairwise([*starts, len(order)]):
             part = slices[order[start:end]]
@@ -196,7 +205,7 @@ class Slicer:
         order = order[np.argsort(slices.facts[order, KEY])]
         order = order[_in_mixed_group(slices.facts[order, DOCUMENT], run_starts(slices.facts[order, KEY]))]
         bounds = np.append(np.flatnonzero(run_starts(slices.facts[order, KEY])), len(order))
-        for load in loads(np.diff(bounds) * self._most_windows // 2, _SUFFIXES_PER_SORT):
+        for load in loads(np.diff(bounds) * self._most_windows // 2, _SUFFIXES_AT_ONCE):
             yield self._radix_sort(slices[order[bounds[load.start] : bounds[load.stop]]])
 
     def _radix_sort(self, slices: Slices) -> np.ndarray:

@@ -10,7 +10,7 @@ import pytest
 
 from kumopost.llm import repeats
 from kumopost.llm.repeats import remove_repeats
-from kumopost.llm.suffix_slices import KEY, KEY_BITS, Slicer
+from kumopost.llm.suffix_slices import COUNT, KEY, KEY_BITS, Slicer, Slices
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -114,8 +114,10 @@ def test_a_phrase_in_every_document_does_not_crowd_a_bucket():
 
     def fullest(hot_anchors):
         slicer = Slicer(50, 64, hot_anchors.view(np.int64))
-        slices = slicer.split_hot(slicer.settle_copies(slicer.cut(texts, np.arange(2000), np.zeros(2000, int))))
-        return np.bincount(slices.facts[:, KEY] >> KEY_BITS).max() / len(slices)
+        slices = slicer.settle_copies(slicer.cut(texts, np.arange(2000), np.zeros(2000, int)))
+        facts = Slices.joined(slicer.split_hot(slices)).facts
+        sizes = np.bincount(facts[facts[:, COUNT] != 0, KEY] >> KEY_BITS)
+        return sizes.max() / sizes.sum()
 
     assert fullest(anchors[:0]) > 0.1
     assert fullest(anchors[counts > 20]) < 0.025
