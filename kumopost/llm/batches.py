@@ -8,7 +8,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,6 +22,9 @@ ship_with_tasks(__name__)
 # A task's working arrays take some tens of times this, or of its longest text if that is longer.
 LOAD_BYTES = 1 << 20
 _ROW_BYTES = 256
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def utf8(column: str | Column, *, repaired: bool = False) -> Column:
@@ -35,6 +38,32 @@ def text_loads(texts: pa.Array, load_bytes: int = LOAD_BYTES) -> Iterator[slice]
     return loads(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES, load_bytes)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few loads at a time, unless the session sets a size of its own.
+
+    By default a batch of texts can take 64 MB, several times over on either side.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 4 * LOAD_BYTES)
+
+
+def _release_memory() -> None:
+    """Give back what a reused worker's allocators kept from earlier tasks, lest their peaks add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` with small batches, in a worker that holds no spare memory."""
+
+    def run(batches: Batches) -> Batches:
+        _release_memory()
+        return function(batches)
+
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add a struct's fields as columns, in place of any columns of the same names."""
     holder = f"result_{uuid.uuid4().hex}"
@@ -60,11 +89,13 @@ def with_results(
     fields = list(to_arrow_type(result_type))
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         for batch in batches:
             for load in text_loads(batch.field(0) if pa.types.is_struct(batch.type) else batch, load_bytes):
                 columns = zip(compute(batch[load]), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(data, field.type) for data, field in columns], fields=fields)
 
+    limit_batches(rows.sparkSession)
     # The flag stops the optimizer from copying the call into a later filter, which would run it twice.
     return with_fields(rows, F.arrow_udf(evaluate, result_type).asNondeterministic()(texts), result_type.names)
 

@@ -51,7 +51,7 @@ def encode_texts(
         return [ids, decoder.decode(ids)] if decode else [ids]
 
     schema = "token_ids array<int>" + (", decoded string" if decode else "")
-    return with_results(documents, utf8(text_col, repaired=True), compute, schema, 2 * LOAD_BYTES)
+    return with_results(documents, utf8(text_col, repaired=True), compute, schema)
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str, *, ids_col: str = "token_ids") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.llm.arrays import lists, offsets_of
-from kumopost.llm.batches import key_runs, utf8, with_results
+from kumopost.llm.batches import key_runs, map_batches, utf8, with_results
 from kumopost.llm.superminhash import band_keys, shingle_sets, signatures
 from kumopost.operators.graph import component_roots
 from kumopost.operators.joins import broadcast_if_few, lookup, lookup_ids
@@ -145,7 +145,7 @@ def _verified(hosts: DataFrame, residents: DataFrame, visits: DataFrame, similar
     rows = hosts.selectExpr("block", "false AS visiting", "node", "text")
     rows = rows.union(visitors.selectExpr("block", "true", "node", "text"))
     blocks = rows.repartition("block").sortWithinPartitions("block", "visiting")
-    return blocks.mapInArrow(partial(_link_blocks, similarity), "node bigint, other bigint")
+    return map_batches(blocks, partial(_link_blocks, similarity), "node bigint, other bigint")
 
 
 def _link_blocks(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

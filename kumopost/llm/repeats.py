@@ -25,7 +25,7 @@ from kumopost.llm.arrays import (
     owners,
     structs,
 )
-from kumopost.llm.batches import key_runs, text_loads, utf8, with_matches, with_results
+from kumopost.llm.batches import key_runs, map_batches, text_loads, utf8, with_matches, with_results
 from kumopost.llm.suffix_slices import BLOCKS, COUNT, DOCUMENT, START, VARIANT, Slicer, Slices
 from kumopost.session import shuffle_tasks
 from kumopost.shipping import ship_with_tasks
@@ -85,15 +85,15 @@ def _repeated_runs(rows: DataFrame, window: int, least_buckets: int, fan_out: in
     slicer, per_block = Slicer(window, n_buckets, _hot_anchors(rows, window)), 1
     while per_block * fan_out < n_buckets:
         per_block *= fan_out
-    blocks = rows.mapInArrow(partial(_first_pass, slicer, per_block), BLOCKS)
+    blocks = map_batches(rows, partial(_first_pass, slicer, per_block), BLOCKS)
     while per_block > 1:
         n_parts = -(-n_buckets // per_block)
         n_salts, per_block = -(-n_tasks // n_parts), per_block // fan_out
         task = F.col("bucket") * n_salts + F.pmod(F.hash("facts"), F.lit(n_salts))
         blocks = blocks.repartitionById(n_parts * n_salts, task.cast("int"))
-        blocks = blocks.mapInArrow(partial(_middle_pass, slicer, per_block), BLOCKS)
+        blocks = map_batches(blocks, partial(_middle_pass, slicer, per_block), BLOCKS)
     buckets = blocks.repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int")).sortWithinPartitions("bucket")
-    return buckets.mapInArrow(partial(_last_passes, slicer, window), "id bigint, variant bigint, span bigint")
+    return map_batches(buckets, partial(_last_passes, slicer, window), "id bigint, variant bigint, span bigint")
 
 
 def _hot_anchors(rows: DataFrame, window: int) -> np.ndarray:
@@ -106,7 +106,7 @@ def _hot_anchors(rows: DataFrame, window: int) -> np.ndarray:
                 yield pa.record_batch({"anchor": slicer.runs(batch["text"][load])[0].view(np.int64)})
 
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(_SAMPLE_ONE_IN)) == 0).select("text").distinct()
-    counts = sample.mapInArrow(anchors, "anchor bigint").groupBy("anchor").count()
+    counts = map_batches(sample, anchors, "anchor bigint").groupBy("anchor").count()
     hot = counts.where(F.col("count") >= _HOT_IN_SAMPLE).orderBy(F.desc("count"), "anchor").limit(_MAX_HOT_ANCHORS)
     return hot.toArrow()["anchor"].to_numpy()
 
