@@ -28,7 +28,6 @@ _FEATURE_BITS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _LOAD_BYTES = 1 << 17
 _FITTING_TASKS = 12
-_SALTS = 256
 
 
 def presence_bits(texts: pa.Array, longest_ngram: int) -> np.ndarray:
@@ -109,16 +108,18 @@ def fit_language_model(
     rows = labelled.select(F.col(label_col).cast("string").alias("label"), _lettered(text_col).alias("text"))
     rows = rows.where("label IS NOT NULL AND length(text) > 0").withColumn("lot", F.xxhash64("text"))
     with scratch_tables(labelled.sparkSession) as stored:
-        drawn = stored(_lowest_lots(rows, examples_per_language))
-        limits = sorted(drawn.groupBy("label").agg(F.max("lot")).limit(MAX_LANGUAGES + 1).collect())
-        if len(limits) > MAX_LANGUAGES:
+        lots = stored(rows.select("label", "lot").distinct())
+        counts = sorted(lots.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
+        if len(counts) > MAX_LANGUAGES:
             raise ValueError(f"{label_col} has more than {MAX_LANGUAGES} values")
-        languages = tuple(label for label, _ in limits)
+        languages = tuple(label for label, _ in counts)
         if not languages:
             return LanguageModel((), np.zeros((1 << _FEATURE_BITS, 0), np.float32), longest_ngram)
-        leading = drawn.where(F.col("rank") <= -(-n_landmarks // len(languages))).groupBy("label").agg(F.max("lot"))
-        examples = stored(rows.where(_within(limits)).distinct().repartition(_FITTING_TASKS))
-        landmarks = _landmarks(examples.where(_within(leading.collect())), longest_ngram)
+        ranked = stored(_lowest_lots(lots, counts, examples_per_language))
+        leading = ranked.where(F.col("rank") <= -(-n_landmarks // len(languages)))
+        is_example, is_landmark = (_within(part.groupBy("label").max("lot").collect()) for part in (ranked, leading))
+        examples = stored(rows.where(is_example).distinct().repartition(_FITTING_TASKS))
+        landmarks = _landmarks(examples.where(is_landmark), longest_ngram)
         moments = _moments(examples, landmarks, languages, longest_ngram)
         n_examples = examples.count()
     return LanguageModel(languages, _solve(landmarks, moments, ridge * n_examples), longest_ngram)
@@ -130,13 +131,14 @@ def _lettered(text_col: str) -> Column:
     return utf8(F.when(text.rlike(r"\p{L}"), text), repaired=True)
 
 
-def _lowest_lots(rows: DataFrame, n: int) -> DataFrame:
-    """Each label's `n` lowest distinct lots with their `rank`. A first cut per salt splits a dominant label."""
-    lots = rows.select("label", "lot").distinct()
-    for keys in (["label", F.pmod("lot", F.lit(_SALTS))], ["label"]):
-        lots = lots.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("lot")))
-        lots = lots.where(F.col("rank") <= n)
-    return lots
+def _lowest_lots(lots: DataFrame, counts: list[tuple[str, int]], n: int) -> DataFrame:
+    """Each label's `n` lowest lots with their `rank`.
+
+    Lots are uniform, so a label's count says below which value about twice as many lie. Only those are sorted.
+    """
+    cutoffs = [(label, min(2**64 * (2 * n + 64) // count, 2**64 - 1) - 2**63) for label, count in counts]
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
+    return lots.where(_within(cutoffs)).withColumn("rank", rank).where(F.col("rank") <= n)
 
 
 def _within(limits: list[tuple[str, int]]) -> Column:
