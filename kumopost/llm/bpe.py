@@ -40,8 +40,10 @@ def encode_texts(
     """Add the `token_ids` of each whole text and, with `decode`, the text `decoded` from those ids.
 
     The ids are those of `tokenizers` with no added tokens, truncation or padding; a special string inside
-    a text gets its own id. Null and empty texts have no ids, and invalid UTF-8 is read as U+FFFD. Every row
-    is kept and encoded on its own, whatever its other columns hold. Columns with the new names are replaced.
+    a text gets its own id. Null and empty texts have no ids, and invalid UTF-8 is read as U+FFFD.
+
+    Each row is encoded on its own and kept, however long its text and whether or not it or its id is repeated
+    or null, so no rows give none. Columns with the new names are replaced.
     """
     vocabulary = read_vocabulary(tokenizer_path)
     encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)

@@ -39,8 +39,11 @@ def find_contamination(
     of words inside an occurrence of a window, as half-open word and UTF-8 byte offsets, and `n_hit` counts
     their words. `item_ids` are the distinct items with an occurring window, as sorted strings.
 
-    Null and empty texts have no words, on either side. An item with a null id causes hits but isn't listed.
-    Every row is kept and judged on its own, and columns with the new names are replaced.
+    Null and empty texts have no words, on either side. An item with a null id causes hits but isn't listed,
+    a repeated item counts once, and an empty benchmark hits nothing.
+
+    Each row is searched on its own and kept, however long its text and whether or not it or its id is repeated
+    or null, so no rows give none. Columns with the new names are replaced.
 
     The search tables travel to the documents, so at most `bytes_per_pass` of the benchmark, or one item,
     is collected at a time. A benchmark within that bound needs no shuffle. A larger one takes a pass per

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.llm.arrays import mixed
-from kumopost.llm.batches import utf8, with_fields
+from kumopost.llm.batches import limit_batches, utf8, with_fields
 from kumopost.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -39,7 +39,8 @@ def fingerprint_texts(
 
     `against` maps a name to a further text column. Each adds `<name>_fingerprint`, and `near_<name>`, its
     `likeness` to the row's own. Equal texts have equal fingerprints; that of a null or empty text is `3::`.
-    Every row is kept and handled on its own, and columns with the new names are replaced.
+    Each row is hashed on its own and kept, however long its text and whether or not it or its id is repeated
+    or null, so no rows give none. Columns with the new names are replaced.
     """
     against = against or {}
     names = ["fingerprint", *(f"{name}_fingerprint" for name in against), *(f"near_{name}" for name in against)]
@@ -56,6 +57,7 @@ def fingerprint_texts(
         scores = [pa.array(map(compare_hashes, own, other), pa.float64()) for other in others]
         return pa.StructArray.from_arrays([pa.array(found, pa.string()) for found in (own, *others)] + scores, names)
 
+    limit_batches(documents.sparkSession)
     schema = ", ".join(f"`{name}` {kind}" for name, kind in zip(names, types))
     computed = F.arrow_udf(compute, schema).asNondeterministic()(*map(utf8, (text_col, *against.values())))
     return with_fields(documents, computed, names)

@@ -84,7 +84,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, text_col:
 
     A null text or one with no letter is `und` with score 0, as is any text under a model without languages.
     A text unlike every language scores about one over their number, and ties go to the first by name.
-    Every row is kept and judged on its own, and columns with the new names are replaced.
+    Each row is scored on its own and kept, however long its text and whether or not it or its id is repeated
+    or null, so no rows give none. Columns with the new names are replaced.
     """
     return with_results(documents, _lettered(text_col), model.predict, "lang_pred string, score double", _LOAD_BYTES)
 

@@ -53,8 +53,9 @@ def scan_licenses(
     shorter template must occur whole and unbroken, since one word can name another license. Of overlapping
     matches the one with the best alignment stays, then the one with more coverage, then the first template.
 
-    Null and empty texts match nothing. Every row is kept and scanned on its own, and a column with the new
-    name is replaced. Templates need three words each.
+    Each row is scanned on its own and kept, however long its text and whether or not it or its id is repeated
+    or null, so no rows give none. Null and empty texts match nothing, and a column with the new name is
+    replaced. Templates need three words each.
     """
     scanner = _Scanner(templates, min_coverage, exact_words)
     return with_results(documents, utf8(text_col), scanner.scan, _MATCHES)

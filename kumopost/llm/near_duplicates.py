@@ -42,7 +42,8 @@ class Similarity:
     shingle_words: int = 5
     # The least Jaccard similarity of linked shingle sets.
     threshold: float = 0.8
-    # These miss about one in 100,000 pairs right at 0.8, and one in a billion at 0.85.
+    # These miss about one in 100,000 pairs right at 0.8, and one in a billion at 0.85. A lower threshold
+    # needs more and smaller bands. Their product, the signature's size, must be a power of two.
     n_bands: int = 64
     band_size: int = 8
     # A task compares texts of about this weight with as many again. It never changes the result.

@@ -59,7 +59,8 @@ def remove_repeats(
 
     Null texts are empty, and texts shorter than a window stay whole. A repeat within one document, or among
     rows that tie in id, is not removed. A row with a null id stays whole and removes nothing from others.
-    Every row is kept, and columns with the new names are replaced.
+    Every row is kept, however long or often repeated, so no rows give none. Columns with the new names are
+    replaced.
 
     The suffixes of about `bucket_bytes` of text are sorted at a time. A shuffle splits at most `fan_out`
     ways, which keeps its blocks large enough to compress, so a larger corpus takes a shuffle or two more.
@@ -67,9 +68,11 @@ def remove_repeats(
     document, text = F.col(id_col).cast("bigint"), utf8(text_col)
     sizes = documents.groupBy(document).agg(F.count("*").alias("rows"), F.sum(F.length(text)).alias("bytes"))
     most_rows, n_bytes = sizes.agg(F.max("rows"), F.sum("bytes")).first()
+    shared_ids = (most_rows or 0) > 1
     # Rows that share an id are told apart by their text. Where none do, that hash need not be shuffled.
-    variant = F.xxhash64(text) if (most_rows or 0) > 1 else F.lit(0).cast("bigint")
+    variant = F.xxhash64(text) if shared_ids else F.lit(0).cast("bigint")
     rows = documents.select(document.alias("id"), variant.alias("variant"), text.alias("text")).dropna(subset="id")
+    rows = rows.distinct() if shared_ids else rows
     with scratch_tables(documents.sparkSession) as stored:
         runs = stored(_repeated_runs(rows, window_bytes, -(-(n_bytes or 0) // bucket_bytes), fan_out))
         spans = materialized(runs.groupBy("id", "variant").agg(F.collect_list("span").alias("spans")))

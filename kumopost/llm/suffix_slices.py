@@ -13,17 +13,8 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from kumopost.llm.arrays import (
-    GOLDEN,
-    flat_bytes,
-    loads,
-    merged_spans,
-    mixed,
-    over_runs,
-    ranges,
-    run_starts,
-    sliding_min,
-)
+from kumopost.llm.arrays import GOLDEN, flat_bytes, loads, merged_spans, mixed, ranges, run_starts, sliding_min
+from kumopost.llm.radix_sort import DIGIT_BYTES, at_every_byte, digit_mask, in_mixed_group, repeated_suffixes
 from kumopost.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,11 +22,11 @@ ship_with_tasks(__name__)
 BLOCKS = "bucket bigint, facts binary, text binary"
 # The facts about a slice: its key, its document's id and variant, where it starts, and its number of windows.
 # A negative number marks a slice that is already known to repeat, and whose text is no longer needed.
-KEY, DOCUMENT, VARIANT, START, COUNT = FACTS = range(5)
+FACTS = range(5)
+KEY, DOCUMENT, VARIANT, START, COUNT = FACTS
 # A key is a bucket number followed by this many more bits of the anchor.
 KEY_BITS = 24
 
-_DIGIT_BYTES = 8
 _LONGEST_ANCHOR = 16
 _SUFFIXES_AT_ONCE = 1 << 17
 
@@ -65,15 +56,6 @@ class Slices:
         return mixed(np.concatenate([(part ^ (part >> 29)) @ weights for part in parts]))
 
 
-def _at_every_byte(data: np.ndarray, dtype: str) -> np.ndarray:
-    """A view of bytes as overlapping values, one starting at each byte."""
-    return np.ndarray(max(0, data.nbytes - np.dtype(dtype).itemsize + 1), dtype, data, strides=1)
-
-
-def _digit_mask(n_bytes: int) -> np.uint64:
-    return np.uint64((1 << 8 * min(n_bytes, _DIGIT_BYTES)) - 1)
-
-
 class Slicer:
     """Cuts texts into slices, thins them out before a shuffle, and sorts their suffixes after it."""
 
@@ -81,7 +63,7 @@ class Slicer:
         self._window, self._n_keys = window, np.uint64(n_buckets << KEY_BITS)
         self._anchor = max(1, min(_LONGEST_ANCHOR, window // 3))
         self._most_windows = window - self._anchor + 1
-        self._width = -(-(window + self._most_windows - 1) // _DIGIT_BYTES) * _DIGIT_BYTES
+        self._width = -(-(window + self._most_windows - 1) // DIGIT_BYTES) * DIGIT_BYTES
         # Which bytes of a row are in use, by its number of windows.
         self._in_use = np.arange(self._width) < np.append(0, np.arange(self._most_windows) + window)[:, None]
         self._masks = (self._in_use * np.uint8(255)).view(np.uint64)
@@ -91,15 +73,15 @@ class Slicer:
         return (mixed(hashes) % self._n_keys).astype(np.int64)
 
     def _rows(self, data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        rows = _at_every_byte(np.pad(data, (0, self._width)), f"V{self._width}")[starts]
+        rows = at_every_byte(np.pad(data, (0, self._width)), f"V{self._width}")[starts]
         return rows.view(np.uint64).reshape(len(starts), self._masks.shape[1]) & self._masks.take(counts, axis=0)
 
     def runs(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The anchor, row, position among all bytes and number of windows of each run with one anchor."""
         data, offsets = flat_bytes(texts)
-        digits, hashes = _at_every_byte(np.pad(data, (0, self._width + _LONGEST_ANCHOR)), "<u8").copy(), np.uint64(0)
-        for depth in range(0, self._anchor, _DIGIT_BYTES):
-            hashes = hashes ^ digits[depth : depth + len(data) + self._most_windows] & _digit_mask(self._anchor - depth)
+        digits, hashes = at_every_byte(np.pad(data, (0, self._width + _LONGEST_ANCHOR)), "<u8").copy(), np.uint64(0)
+        for depth in range(0, self._anchor, DIGIT_BYTES):
+            hashes = hashes ^ digits[depth : depth + len(data) + self._most_windows] & digit_mask(self._anchor - depth)
             hashes = (hashes ^ (hashes >> 32)) * GOLDEN
         anchors = sliding_min(hashes, self._most_windows)
         begins = run_starts(anchors)
@@ -107,6 +89,7 @@ class Slicer:
         bounds = np.flatnonzero(begins)
         rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(bounds, offsets)))
         counts = np.maximum(np.minimum(bounds[1:], offsets[rows + 1] - self._window + 1) - bounds[:-1], 0)
+        # In periodic text an anchor can stay the same for ever, so long runs are cut to the width of a row.
         n_parts = -(-counts // self._most_windows)
         runs, skipped = np.repeat(np.arange(len(rows)), n_parts), ranges(0, n_parts) * self._most_windows
         starts = bounds[runs] + skipped
@@ -197,45 +180,27 @@ class Slicer:
         return np.repeat(np.arange(len(slices)), counts), ranges(0, counts)
 
     def repeats(self, slices: Slices) -> Iterator[np.ndarray]:
-        """For a whole bucket, the facts of every run of windows that also start in an earlier document."""
+        """For a whole bucket, the facts of every run of windows that also start in an earlier document.
+
+        Sorting by key comes first, and rules out whole slices whose key no other document has.
+        """
         settled = slices.facts[slices.facts[:, COUNT] < 0]
         settled[:, COUNT] *= -1
         yield settled
         order = np.flatnonzero(slices.facts[:, COUNT] > 0)
         order = order[np.argsort(slices.facts[order, KEY])]
-        order = order[_in_mixed_group(slices.facts[order, DOCUMENT], run_starts(slices.facts[order, KEY]))]
+        order = order[in_mixed_group(slices.facts[order, DOCUMENT], run_starts(slices.facts[order, KEY]))]
         bounds = np.append(np.flatnonzero(run_starts(slices.facts[order, KEY])), len(order))
         for load in loads(np.diff(bounds) * self._most_windows // 2, _SUFFIXES_AT_ONCE):
-            yield self._radix_sort(slices[order[bounds[load.start] : bounds[load.stop]]])
-
-    def _radix_sort(self, slices: Slices) -> np.ndarray:
-        """Order the suffixes of slices sorted by key, a digit per pass and only as deep as the window.
+            yield self._repeated_runs(slices[order[bounds[load.start] : bounds[load.stop]]])
 
-        A pass sorts just the groups whose next digit differs, and a group that is left with one document
-        drops out. The groups that remain at full depth are exactly the windows that documents share.
-        """
+    def _repeated_runs(self, slices: Slices) -> np.ndarray:
+        """The facts of the runs of repeated windows in slices that are sorted by key."""
         rows, shifts = self._suffixes(slices)
-        digits = _at_every_byte(np.append(slices.text, np.uint64(0)), "<u8")
-        places, documents = rows * self._width + shifts, slices.facts[rows, DOCUMENT]
-        starts_group = run_starts(slices.facts[rows, KEY])
-        for depth in range(0, self._window, _DIGIT_BYTES):
-            digit = (digits[places + depth] & _digit_mask(self._window - depth)).byteswap()
-            unsorted = np.flatnonzero(_in_mixed_group(digit, starts_group))
-            order = unsorted[np.lexsort((digit[unsorted], starts_group[unsorted].cumsum()))]
-            places[unsorted], documents[unsorted] = places[order], documents[order]
-            starts_group[unsorted] |= run_starts(digit[order])
-            shared = _in_mixed_group(documents, starts_group)
-            places, documents, starts_group = places[shared], documents[shared], starts_group[shared]
-        rows, shifts = np.divmod(places[documents > over_runs(np.minimum, documents, starts_group)], self._width)
+        text, places = slices.text.view(np.uint8).ravel(), rows * self._width + shifts
+        documents, groups = slices.facts[rows, DOCUMENT], run_starts(slices.facts[rows, KEY])
+        rows, shifts = np.divmod(repeated_suffixes(text, places, documents, groups, self._window), self._width)
         rows, first, end = merged_spans(rows, shifts, shifts + 1)
         facts = slices.facts[rows]
         facts[:, START], facts[:, COUNT] = facts[:, START] + first, end - first
         return facts
-
-
-def _in_mixed_group(values: np.ndarray, starts_group: np.ndarray) -> np.ndarray:
-    """Whether each element's group holds different values."""
-    groups = starts_group.cumsum(dtype=np.int32)
-    is_mixed = np.zeros(len(values) + 1, bool)
-    is_mixed[groups[run_starts(values) & ~starts_group]] = True
-    return is_mixed.take(groups)

@@ -32,8 +32,10 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, *, text_col: str = "
     """Add `n_bytes` and `n_tokens`: the length of each whole text in UTF-8 and under a byte-level BPE tokenizer.
 
     The count is that of `tokenizers` with no added tokens, truncation or padding; a special string inside
-    a text is one token. Null and empty texts count 0, and invalid UTF-8 is read as U+FFFD. Every row is
-    kept and counted on its own, whatever its other columns hold. Columns with the new names are replaced.
+    a text is one token. Null and empty texts count 0, and invalid UTF-8 is read as U+FFFD.
+
+    Each row is counted on its own and kept, however long its text and whether or not it or its id is repeated
+    or null, so no rows give none. Columns with the new names are replaced.
     """
     counter = _Counter(read_vocabulary(tokenizer_path))
     schema = "n_bytes bigint, n_tokens bigint"

@@ -34,9 +34,11 @@ def judge_urls(
     Without a fitting rule, `rule` is null and the verdict is `default`.
 
     The host follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased; the path follows up to
-    `?` or `#`. Both are empty for a null url or one without `://`. Every row is kept and judged on its own,
-    and columns with the new names are replaced. `pages` is read three times and must not change meanwhile.
-    `max_bytes` bounds each cascade, at about 4 bytes per rule.
+    `?` or `#`. Both are empty for a null url or one without `://`.
+
+    Each row is decided on its own and kept, however long its url and whether or not it or its id is repeated
+    or null, so no rows give none. Columns with the new names are replaced. `pages` is read three times and
+    must not change meanwhile. `max_bytes` bounds each cascade, at about 4 bytes per rule.
     """
     url = F.coalesce(F.col(url_col).cast("string"), F.lit(""))
     host, path = _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
