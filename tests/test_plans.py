@@ -1,7 +1,9 @@
 """The properties of the physical plans that the jobs' cost at scale rests on."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from kumopost.operators.graph import hops_from
 from kumopost.operators.joins import lookup, thinned
 from kumopost.operators.timeline import with_time_slices
 from kumopost.plans import backtest, feed, indicators, pages, quiz, screen
@@ -52,13 +54,13 @@ def test_pages_are_shuffled_and_parsed_once(spark, sample_dir, job):
     assert (plan.count("Exchange"), plan.count("MapInArrow")) == (1, 1)
 
 
-def wide_exchanges(node):
-    """For each shuffle that carries html, whether the key filter stands between it and the scan."""
+def wide_exchanges(node, column="html:string"):
+    """For each shuffle above a scan of the wide column, whether the key filter stands between it and the scan."""
     children = [node.children().apply(number) for number in range(node.children().size())]
-    if node.nodeName() == "Exchange" and "html:string" in (below := node.toString()) and "MapInArrow" not in below:
+    if node.nodeName() == "Exchange" and column in (below := node.toString()) and "MapInArrow" not in below:
         yield "LeftSemi" in below and "filter_bits" in below
     for child in children:
-        yield from wide_exchanges(child)
+        yield from wide_exchanges(child, column)
 
 
 @pytest.mark.parametrize(
@@ -84,6 +86,18 @@ def test_pages_are_chosen_before_any_html_is_shuffled(spark, odd_dir, settings,
     assert filtered and all(filtered)
 
 
+def test_a_search_level_shuffles_only_its_frontiers_links(spark, settings, monkeypatch):
+    settings(autoBroadcastJoinThreshold=-1, adaptive_enabled="false", codegen_wholeStage="false")
+    steps, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: steps.append(writer._df) or write(writer, path)
+    )
+    hops_from(spark.range(1).toDF("node"), spark.range(3).selectExpr("id AS node", "array(id + 1) AS targets"))
+    plans = (step._jdf.queryExecution().executedPlan() for step in steps)
+    filtered = [found for plan in plans for found in wide_exchanges(plan, "targets:array")]
+    assert filtered and all(filtered)
+
+
 def test_thinning_keeps_every_wanted_row_and_few_others(spark):
     rows = spark.range(200_000).selectExpr("string(id) AS k")
     kept = thinned(rows, rows.where("int(k) % 10 = 0"), ["k"])
