@@ -7,8 +7,8 @@ hashes only decide where they meet.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import chain
+from functools import partial, reduce
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from kumopost.llm.arrays import (
     owners,
     structs,
 )
-from kumopost.llm.batches import key_runs, map_batches, text_loads, utf8, with_matches, with_results
+from kumopost.llm.batches import Batches, key_runs, map_batches, text_loads, utf8, with_matches, with_results
 from kumopost.llm.suffix_slices import BLOCKS, COUNT, DOCUMENT, START, VARIANT, Slicer, Slices
 from kumopost.session import shuffle_tasks
 from kumopost.shipping import ship_with_tasks
@@ -65,6 +65,8 @@ def remove_repeats(
     The suffixes of about `bucket_bytes` of text are sorted at a time. A shuffle splits at most `fan_out`
     ways, which keeps its blocks large enough to compress, so a larger corpus takes a shuffle or two more.
     """
+    if window_bytes < 1 or fan_out < 2:
+        raise ValueError("a window needs at least one byte, and a shuffle at least two ways")
     document, text = F.col(id_col).cast("bigint"), utf8(text_col)
     sizes = documents.groupBy(document).agg(F.count("*").alias("rows"), F.sum(F.length(text)).alias("bytes"))
     most_rows, n_bytes = sizes.agg(F.max("rows"), F.sum("bytes")).first()
@@ -74,36 +76,54 @@ def remove_repeats(
     rows = documents.select(document.alias("id"), variant.alias("variant"), text.alias("text")).dropna(subset="id")
     rows = rows.distinct() if shared_ids else rows
     with scratch_tables(documents.sparkSession) as stored:
-        runs = stored(_repeated_runs(rows, window_bytes, -(-(n_bytes or 0) // bucket_bytes), fan_out))
+        waves = _repeated_runs(rows, window_bytes, -(-(n_bytes or 0) // bucket_bytes), fan_out)
+        runs = reduce(DataFrame.union, map(stored, waves))
         spans = materialized(runs.groupBy("id", "variant").agg(F.collect_list("span").alias("spans")))
     joined, match = with_matches(documents, {"id": document, "variant": variant}, spans)
     inputs = F.struct(text.alias("text"), F.coalesce(F.col(match)["spans"], F.array()).alias("spans"))
     return with_results(joined, inputs, partial(_cut_out, whole_characters), _RESULT).drop(match)
 
 
-def _repeated_runs(rows: DataFrame, window: int, least_buckets: int, fan_out: int) -> DataFrame:
-    """`id`, `variant` and `span`, with the start in the high half and the end in the low. Spans may overlap."""
+def _n_shuffles(n_buckets: int, fan_out: int) -> int:
+    return next(n for n in count(1) if fan_out**n >= n_buckets)
+
+
+def _repeated_runs(rows: DataFrame, window: int, all_buckets: int, fan_out: int) -> Iterator[DataFrame]:
+    """Per wave: `id`, `variant` and `span`, with the start in the high half and the end in the low.
+
+    A corpus that needs several shuffles is sorted in as many waves, each with a share of the anchors. A
+    wave's shuffle files go when it is stored, so the disk in use stays that of a single shuffle.
+    """
+    n_waves = _n_shuffles(all_buckets, fan_out)
+    least_buckets = -(-all_buckets // n_waves)
     n_tasks = max(shuffle_tasks(rows.sparkSession), least_buckets // _BUCKETS_PER_TASK)
     n_buckets = n_tasks * max(1, -(-least_buckets // n_tasks))
-    slicer, per_block = Slicer(window, n_buckets, _hot_anchors(rows, window)), 1
-    while per_block * fan_out < n_buckets:
-        per_block *= fan_out
-    blocks = map_batches(rows, partial(_first_pass, slicer, per_block), BLOCKS)
+    slicer = Slicer(window, n_buckets, _hot_anchors(rows, window))
+    per_block = fan_out ** (_n_shuffles(n_buckets, fan_out) - 1)
+    for wave in range(n_waves):
+        blocks = map_batches(rows, partial(_first_pass, slicer, per_block, wave, n_waves), BLOCKS)
+        buckets = _dealt_to_buckets(blocks, slicer, n_buckets, n_tasks, per_block, fan_out)
+        yield map_batches(buckets, partial(_last_passes, slicer, window), "id bigint, variant bigint, span bigint")
+
+
+def _dealt_to_buckets(
+    blocks: DataFrame, slicer: Slicer, n_buckets: int, n_tasks: int, per_block: int, fan_out: int
+) -> DataFrame:
+    """Split blocks until each holds one bucket, and bring each bucket's blocks together. Salt keeps all tasks busy."""
     while per_block > 1:
         n_parts = -(-n_buckets // per_block)
         n_salts, per_block = -(-n_tasks // n_parts), per_block // fan_out
         task = F.col("bucket") * n_salts + F.pmod(F.hash("facts"), F.lit(n_salts))
         blocks = blocks.repartitionById(n_parts * n_salts, task.cast("int"))
         blocks = map_batches(blocks, partial(_middle_pass, slicer, per_block), BLOCKS)
-    buckets = blocks.repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int")).sortWithinPartitions("bucket")
-    return map_batches(buckets, partial(_last_passes, slicer, window), "id bigint, variant bigint, span bigint")
+    return blocks.repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int")).sortWithinPartitions("bucket")
 
 
 def _hot_anchors(rows: DataFrame, window: int) -> np.ndarray:
     """The anchors that would crowd a bucket, estimated from a sample."""
     slicer = Slicer(window)
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchors(batches: Batches) -> Batches:
         for batch in batches:
             for load in text_loads(batch["text"], _CUT_BYTES):
                 yield pa.record_batch({"anchor": slicer.runs(batch["text"][load])[0].view(np.int64)})
@@ -114,7 +134,7 @@ def _hot_anchors(rows: DataFrame, window: int) -> np.ndarray:
     return hot.toArrow()["anchor"].to_numpy()
 
 
-def _in_flushes(parts: Iterable[Slices], flush: Callable[[Slices], Iterable]) -> Iterator[pa.RecordBatch]:
+def _in_flushes(parts: Iterable[Slices], flush: Callable[[Slices], Iterable]) -> Batches:
     """The blocks that `flush` makes of the slices, in large sets. No more than one set is held at a time."""
     parts = iter(parts)
 
@@ -128,9 +148,9 @@ def _in_flushes(parts: Iterable[Slices], flush: Callable[[Slices], Iterable]) ->
     return chain.from_iterable(flush(Slices.joined(fill(first))) for first in parts)
 
 
-def _first_pass(slicer: Slicer, per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_pass(slicer: Slicer, per_block: int, wave: int, n_waves: int, batches: Batches) -> Batches:
     parts = (
-        slicer.cut(batch["text"][load], batch["id"][load].to_numpy(), batch["variant"][load].to_numpy())
+        slicer.cut(batch["text"][load], batch["id"][load].to_numpy(), batch["variant"][load].to_numpy(), wave, n_waves)
         for batch in batches
         for load in text_loads(batch["text"], _CUT_BYTES)
     )
@@ -138,11 +158,11 @@ def _first_pass(slicer: Slicer, per_block: int, batches: Iterator[pa.RecordBatch
     return _in_flushes(parts, lambda slices: map(pack, slicer.split_hot(slicer.settle_copies(slices))))
 
 
-def _middle_pass(slicer: Slicer, per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _middle_pass(slicer: Slicer, per_block: int, batches: Batches) -> Batches:
     return _in_flushes(slicer.unpack(batches), lambda slices: [slicer.pack(slicer.settle_copies(slices), per_block)])
 
 
-def _last_passes(slicer: Slicer, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _last_passes(slicer: Slicer, window: int, batches: Batches) -> Batches:
     for bucket in key_runs(batches, "bucket"):
         for facts in slicer.repeats(Slices.joined(slicer.unpack(bucket))):
             span = facts[:, START] << 32 | facts[:, START] + facts[:, COUNT] + window - 1

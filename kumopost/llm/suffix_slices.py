@@ -95,11 +95,12 @@ class Slicer:
         starts = bounds[runs] + skipped
         return anchors[starts], rows[runs], starts, np.minimum(counts[runs] - skipped, self._most_windows)
 
-    def cut(self, texts: pa.Array, ids: np.ndarray, variants: np.ndarray) -> Slices:
-        """Slices that together hold every window of the texts once."""
+    def cut(self, texts: pa.Array, ids: np.ndarray, variants: np.ndarray, wave: int = 0, n_waves: int = 1) -> Slices:
+        """The slices of one wave. All waves together hold every window once, and equal ones share a wave."""
         (data, offsets), (anchors, rows, starts, counts) = flat_bytes(texts), self.runs(texts)
         facts = np.column_stack((self._keys(anchors), ids[rows], variants[rows], starts - offsets[rows], counts))
-        return Slices(facts, self._rows(data, starts, counts))
+        due = facts[:, KEY] % n_waves == wave
+        return Slices(facts[due], self._rows(data, starts[due], counts[due]))
 
     def settle_copies(self, slices: Slices) -> Slices:
         """Settle, in place, each slice that equals one of an earlier document, and deal it out at random.

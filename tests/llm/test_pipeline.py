@@ -46,7 +46,8 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, corpus, tmp_path, m
     gone, before = [], set(texts)
     for name, _ in corpus_pipeline.STAGES[:-1]:
         kept = spark.read.parquet(str(tmp_path / (tmp_path / f"{name}.done").read_text()))
-        assert kept.dtypes == spark.createDataFrame([], SCHEMA).dtypes
+        assert kept.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes
+        assert kept.select("score", "kept", "n_hit").distinct().collect() == [("clash",) * 3]
         assert kept.where("n_chars != length(text)").isEmpty()
         after = {row.doc_id for row in kept.collect()}
         gone.append(before - after)

@@ -60,7 +60,7 @@ def test_licenses(spark, sample_dir, texts):
 
 
 def test_languages(spark, sample_dir):
-    labels = queries.read_corpus_table(spark, sample_dir, "documents")
+    labels = spark.read.parquet(f"{sample_dir}/documents.parquet")
     found = queries.document_languages(spark, sample_dir).join(labels, "doc_id").collect()
     assert [row.held_out for row in found] == [zlib.crc32(b"%d" % row.doc_id) % 4 == 2 for row in found]
     right = [row.lang_pred == row.lang for row in found if row.held_out]

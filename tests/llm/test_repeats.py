@@ -57,7 +57,7 @@ def test_results_equal_brute_force(spark, window):
     assert removed(spark, patchwork(window), window_bytes=window) == brute_force(patchwork(window), window)
 
 
-def test_several_shuffles_and_hot_anchors_change_nothing(spark, monkeypatch):
+def test_several_shuffles_waves_and_hot_anchors_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(repeats, "_SAMPLE_ONE_IN", 2)
     monkeypatch.setattr(repeats, "_HOT_IN_SAMPLE", 3)
     monkeypatch.setattr(repeats, "_CUT_BYTES", 2000)
