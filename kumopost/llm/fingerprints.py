@@ -6,7 +6,10 @@ A fingerprint reads `block size:signature:signature at twice the block size`.
 """
 
 import string
+from bisect import bisect_left
 from collections.abc import Mapping
+from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ SMALLEST_BLOCK = 3
 # Signatures count as related only if they share a run this long, or half of the shorter one.
 COMMON_RUN = 7
 
+_PIECE_SPREAD = 3
 _ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 _BYTE_VALUES = mixed(np.arange(256)).astype(np.uint32)
 # The rolling hash is a polynomial in this base, built up over windows of 2, 4 and 8 bytes.
@@ -74,25 +78,40 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 
 def piecewise_hash(text: bytes) -> str:
-    """The fingerprint of one text. The block size aims at a full signature, and is halved while under half of one."""
+    """The fingerprint of one text, at the smallest block size at which all its pieces fit in a signature.
+
+    A signature is never cut off, so the end of a text weighs as much as its beginning.
+    """
     rolling = _BYTE_VALUES.take(np.frombuffer(text, np.uint8))
     for width, power in _DOUBLINGS:
         rolling[width:] += rolling[:-width] * power
-    block = SMALLEST_BLOCK
-    while block * SIGNATURE_LENGTH < len(text):
+    starts, block = cache(partial(_piece_starts, rolling)), SMALLEST_BLOCK
+    while 2 * block * SIGNATURE_LENGTH < len(text) or None in (starts(block), starts(2 * block)):
         block *= 2
-    while len(triggers := np.flatnonzero(rolling < (1 << 32) // block)) < SIGNATURE_LENGTH // 2:
-        if block == SMALLEST_BLOCK:
-            break
+    while block > SMALLEST_BLOCK and starts(block // 2) is not None:
         block //= 2
-    coarser = triggers[rolling[triggers] < (1 << 31) // block]
-    return f"{block}:{_signature(text, triggers)}:{_signature(text, coarser)}"
+    return f"{block}:{_signature(text, starts(block))}:{_signature(text, starts(2 * block))}"
 
 
-def _signature(text: bytes, triggers: np.ndarray) -> str:
-    """A character per piece. The last piece runs to the end of the text, so every byte counts."""
-    ends = [0, *(triggers[: SIGNATURE_LENGTH - 1] + 1).tolist(), len(text)]
-    pieces = [text[start:end] for start, end in zip(ends, ends[1:]) if start < end]
+def _piece_starts(rolling: np.ndarray, block: int) -> list[int] | None:
+    """Where the pieces start at a block size; None if they are too many for a signature.
+
+    A piece is between a third of a block and three blocks long. A repeated line triggers either always or
+    never, and would otherwise fill the whole signature or get no share of it.
+    """
+    triggers = memoryview(np.append(np.flatnonzero(rolling < (1 << 32) // block) + 1, len(rolling)))
+    starts, start = [], 0
+    while start < len(rolling):
+        if len(starts) == SIGNATURE_LENGTH:
+            return None
+        starts.append(start)
+        trigger = triggers[bisect_left(triggers, start + block // _PIECE_SPREAD, 0, len(triggers) - 1)]
+        start = min(trigger, start + block * _PIECE_SPREAD)
+    return starts
+
+
+def _signature(text: bytes, starts: list[int]) -> str:
+    pieces = [text[start:end] for start, end in pairwise([*starts, len(text)])]
     return "".join([_ALPHABET[digest & 63] for digest in map(xxhash.xxh32_intdigest, pieces)])
 
 

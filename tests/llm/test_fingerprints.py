@@ -37,6 +37,21 @@ def test_likeness_falls_with_the_size_of_an_edit_wherever_it_is():
     assert max(alike(one, other) for one, other in zip(texts, texts[1:])) == 0
 
 
+def test_the_end_of_a_text_weighs_as_much_as_its_beginning():
+    rng = random.Random(4)
+    pairs = [(prose(rng, n), prose(rng, n)) for n in range(200, 2000, 10)]
+    new_ends = [alike(text, text[: -len(text) // 4] + other[: len(text) // 4]) for text, other in pairs]
+    new_starts = [alike(text, other[: len(text) // 4] + text[len(text) // 4 :]) for text, other in pairs]
+    assert max(new_ends) < 0.95
+    assert abs(mean(new_ends) - mean(new_starts)) < 0.02
+
+
+def test_a_repeated_line_does_not_hide_the_text_after_it():
+    rng = random.Random(5)
+    banners = [f"{prose(rng, 4)}\n" * 70 for _ in range(100)]
+    assert max(alike(banner + prose(rng, 1500), banner + prose(rng, 1500)) for banner in banners) < 0.7
+
+
 def test_only_equal_and_neighbouring_block_sizes_are_compared():
     assert compare_hashes(
         "6:xxxx:ABCDEFGHIJ", "12:ABCDEFGHIK:yy"
