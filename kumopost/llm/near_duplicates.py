@@ -6,7 +6,8 @@ with each other and with some visitors on their full shingle sets, and returns o
 
 First each bucket's smallest member visits the bucket's other blocks, which joins up even a huge group of
 copies in linear work. Where a bucket is then still divided, the members outside its largest group visit its
-other blocks too. After that every candidate pair has been compared, or is known to be connected.
+other blocks too; if they are a crowd, only those that `overlap_bounds` leaves a chance. After that every
+candidate pair has been compared, is known to be connected, or is proven to be below the threshold.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kumopost.llm.arrays import lists, offsets_of
 from kumopost.llm.batches import key_runs, map_batches, utf8, with_results
+from kumopost.llm.overlap_bounds import overlap_bounds
 from kumopost.llm.superminhash import band_keys, shingle_sets, signatures
 from kumopost.operators.graph import component_roots
 from kumopost.operators.joins import broadcast_if_few, lookup, lookup_ids
@@ -33,6 +35,8 @@ ship_with_tasks(__name__)
 # What a text weighs in a block besides its bytes. It bounds the size of the block's overlap matrix.
 _SEAT_BYTES = 4096
 _BLOCKS_PER_BATCH = 256
+# Once a bucket's visitors fill this many blocks, bounding their overlaps moves less data than all their visits.
+_CROWD_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,15 @@ class Similarity:
     # A task compares texts of about this weight with as many again. It never changes the result.
     block_bytes: int = 4 << 20
 
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
+
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of small integers, so that comparing with it neither rounds nor overflows."""
+        return Fraction(self.threshold).limit_denominator(10**9)
+
 
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), *, id_col: str = "doc_id", text_col: str = "text"
@@ -113,8 +126,9 @@ def _groups(
     links = _verified(residents, residents, members.selectExpr("pivot AS node", "block"), similarity)
     groups = component_roots(links.union(copies))
     grouped = lookup(members.where("node != pivot"), groups, "node", "left")
-    grouped = stored(grouped.selectExpr("bucket", "node", "block", "nvl(component, node) AS group"))
-    visits = stored(_remaining_visits(grouped))
+    grouped = stored(grouped.selectExpr("bucket", "node", "weight", "block", "nvl(component, node) AS group"))
+    divided = stored(_in_divided_buckets(grouped, similarity.block_bytes))
+    visits = stored(_remaining_visits(_contenders(divided, residents, similarity, stored)))
     if visits.isEmpty():
         return groups
     hosts = lookup(residents, visits.select("block").distinct(), "block")
@@ -128,16 +142,43 @@ def _seats(members: DataFrame, block_bytes: int) -> DataFrame:
     return lookup(homes, sizes, "home").selectExpr("node", "xxhash64(home, pmod(xxhash64(node), n_blocks)) AS block")
 
 
+def _in_divided_buckets(members: DataFrame, block_bytes: int) -> DataFrame:
+    """The members of buckets with several groups. An `outsider` is not in the largest, and many make it `crowded`."""
+    sizes = members.groupBy("bucket", "group").agg(F.sum("weight").alias("weight"))
+    buckets = sizes.groupBy("bucket").agg(
+        F.expr("max(struct(weight, group)).group AS largest"), F.expr("sum(weight) - max(weight) AS outside")
+    )
+    flags = "group != largest AS outsider", f"outside > {_CROWD_BLOCKS * block_bytes} AS crowded"
+    divided = lookup(members, buckets.where("outside > 0"), "bucket")
+    return divided.selectExpr("bucket", "node", "block", "group", *flags)
+
+
+def _contenders(
+    members: DataFrame, residents: DataFrame, similarity: Similarity, stored: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The members that may be linked to another group of their bucket, with their `n_private` and `tolerance`.
+
+    Only the members of crowds are measured. In a bucket that has any other, both are 0, which rules nothing out.
+    """
+    names, crowds = ("n_private", "tolerance"), members.where("crowded")
+    if crowds.isEmpty():
+        return members.withColumns(dict.fromkeys(names, F.lit(0)))
+    texts = lookup(residents, crowds.select("node", "group").distinct(), "node")
+    bounds = overlap_bounds(texts, similarity.shingle_words, similarity.exact_threshold, stored)
+    members = stored(lookup(members, bounds, "node", "left"))
+    measured = F.expr("count(n_private) = count(*) AS measured")
+    buckets = members.groupBy("bucket").agg(measured, F.min("n_private").alias("fewest"))
+    left = lookup(members, buckets, "bucket").where("NOT measured OR tolerance >= fewest")
+    return left.withColumns({name: F.expr(f"IF(measured, {name}, 0)") for name in names}).drop("measured", "fewest")
+
+
 def _remaining_visits(members: DataFrame) -> DataFrame:
-    """Each `node` outside the largest group of one of its buckets, with each `block` that has others of that bucket."""
-    sizes = members.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, group)).group AS largest"), F.count("*").alias("n"))
-    divided = lookup(members, largest.where("n > 1"), "bucket")
+    """Each outsider's `node`, with each `block` in which its bucket has members that it may be linked to."""
     only_group = F.expr("IF(min(group) = max(group), min(group), NULL) AS only_group")
-    hosts = divided.groupBy("bucket", "block").agg(only_group)
-    outsiders = divided.where("group != largest").selectExpr("bucket", "node", "group", "block AS seat")
-    visits = lookup(outsiders, hosts, "bucket").where("block != seat AND only_group IS DISTINCT FROM group")
-    return visits.select("node", "block").distinct()
+    hosts = members.groupBy("bucket", "block").agg(only_group, F.min("n_private").alias("fewest"))
+    outsiders = members.where("outsider").selectExpr("bucket", "node", "group", "tolerance", "block AS seat")
+    worthwhile = "block != seat AND only_group IS DISTINCT FROM group AND tolerance >= fewest"
+    return lookup(outsiders, hosts, "bucket").where(worthwhile).select("node", "block").distinct()
 
 
 def _verified(hosts: DataFrame, residents: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
@@ -173,7 +214,7 @@ def _link_block(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> It
 
 def _spanning_links(nodes: np.ndarray, texts: list[bytes], n_own: int, similarity: Similarity) -> np.ndarray:
     sets = shingle_sets(pa.array(texts, pa.large_binary()), similarity.shingle_words)
-    sizes, shared, least = np.diff(sets.offsets), sets.overlaps(n_own), Fraction(str(similarity.threshold))
+    sizes, shared, least = np.diff(sets.offsets), sets.overlaps(n_own), similarity.exact_threshold
     left, right = np.nonzero(shared * least.denominator >= (sizes[:, None] + sizes[:n_own] - shared) * least.numerator)
     ids, numbers = np.unique(nodes, return_inverse=True)
     roots = ids[union_find(len(ids), numbers[left], numbers[right])]

@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from kumopost.llm import superminhash
+from kumopost.llm import near_duplicates, superminhash
 from kumopost.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups, union_find
+from kumopost.llm.overlap_bounds import overlap_bounds
 from kumopost.llm.superminhash import shingle_sets, signatures
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_clashes, words
 
@@ -60,6 +62,55 @@ def test_groups_equal_brute_force_however_small_the_blocks(spark, n, most_edits,
     assert grouped(spark, rows, shingle_words=n, block_bytes=block_bytes) == brute_force(rows, n)
 
 
+def templated(body_lengths):
+    """Pages that share a template of 100 shingles, each with a body of its own."""
+    template = " ".join(f"t{n}" for n in range(104))
+    return [(page, " ".join([template, *(f"b{page}-{n}" for n in range(k))])) for page, k in enumerate(body_lengths)]
+
+
+@pytest.fixture
+def visited_blocks(monkeypatch):
+    """Who visited which block, for each pass of verification."""
+    passes, verified = [], near_duplicates._verified
+
+    def recording(hosts, residents, visits, similarity):
+        passes.append(visits.collect())
+        return verified(hosts, residents, visits, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_verified", recording)
+    return passes
+
+
+def test_a_crowd_below_the_threshold_is_not_compared_across_blocks(spark, visited_blocks):
+    rows = templated([13] * 300)
+    rows += [(1000 + page, f"{text} copied") for page, text in rows[::10]]
+    assert grouped(spark, rows, block_bytes=50_000) == brute_force(rows, 5)
+    assert len(visited_blocks) == 1
+
+
+def test_a_crowd_visits_only_the_one_page_that_it_reaches_the_threshold_with(spark, visited_blocks):
+    rows = templated([21] * 50 + [20, 21] * 125 + [5])
+    found = grouped(spark, rows, block_bytes=50_000)
+    assert found == brute_force(rows, 5) and sum(not kept for *_, kept in found) == 125
+    first, second = ({visit.block for visit in visits if visit.node != rows[-1][0]} for visits in visited_blocks)
+    assert len(first) > 20 and len(second) == 1
+
+
+def test_shingles_are_private_to_a_group_and_a_node_takes_its_most_lenient_text(spark):
+    rows = [(1, 1, "a b c d x"), (2, 1, "a b c d x y"), (3, 3, "a b c d"), (3, 3, "p q")]
+    texts = spark.createDataFrame([(*row[:2], row[2].encode()) for row in rows], "node long, group long, text binary")
+    bounds = overlap_bounds(texts, 1, Fraction(4, 5), lambda rows: rows)
+    assert by_id(bounds, "node", "n_private", "tolerance") == [(1, 1, 0), (2, 2, -1), (3, 0, 1)]
+
+
+def test_a_threshold_with_endless_decimals_is_met_exactly(spark):
+    rows = [(n, " ".join(f"w{place}" for place in range(n))) for n in (1000, 5000, 6000)]
+    found = grouped(spark, rows, shingle_words=1, threshold=5 / 6)
+    assert {doc_id: group for doc_id, _, group, _ in found} == {1000: 1000, 5000: 5000, 6000: 5000}
+    with pytest.raises(ValueError):
+        Similarity(threshold=80)
+
+
 def test_the_threshold_ties_null_ids_and_very_long_texts(spark):
     long = words(random.Random(8), 100_000)
     rows = [
