@@ -1,10 +1,15 @@
 """The corpus operators as jobs over a data folder. Each reads whole tables and returns a flat report."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kumopost.llm.bpe import ENCODING_DIGESTS, encode_texts
+from kumopost.llm.clustering import KMeans, cluster_embeddings
+from kumopost.llm.collocations import PhraseRules, mine_collocations
 from kumopost.llm.decontamination import find_contamination
+from kumopost.llm.embedding_duplicates import CosineSearch, embedding_duplicate_groups
 from kumopost.llm.language import fit_language_model, identify_languages
 from kumopost.llm.licenses import scan_licenses
 from kumopost.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -108,5 +113,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str, *, rules: PhraseRules = PhraseRules()) -> DataFrame:
+    """Each language's most cohesive phrases, with the counts behind their scores."""
+    return mine_collocations(_read(spark, data_dir, "documents"), rules)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str, *, search: CosineSearch = CosineSearch()) -> DataFrame:
+    """Each vector's number of near copies under the same label, and its group."""
+    return embedding_duplicate_groups(_read(spark, data_dir, "embeddings"), search)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, *, kmeans: KMeans = KMeans()) -> DataFrame:
+    """Each vector's cluster and squared distance, the sums of those, and a digest of the cluster's centroid."""
+    found = cluster_embeddings(_read(spark, data_dir, "embeddings"), kmeans)
+    sums = dict(found.members.groupBy("cluster").sum("distance").collect())
+    inertias = [sums.get(cluster, 0) for cluster in range(len(found.centroids))]
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    return found.members.select(
+        "*",
+        F.lit(inertias).cast("array<bigint>")[F.col("cluster")].alias("cluster_inertia"),
+        F.lit(sum(inertias)).cast("bigint").alias("inertia"),
+        F.lit(digests).cast("array<string>")[F.col("cluster")].alias("centroid_sha256"),
+    )
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))

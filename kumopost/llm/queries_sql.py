@@ -47,3 +47,70 @@ found AS (
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
        sha256(coalesce(ids, '')) AS items_sha256, found.n_hit IS NOT NULL AS contaminated
 FROM texts LEFT JOIN found USING (doc_id)"""
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           unnest(regexp_split_to_array({_LOWER.format("coalesce(text, '')")}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+worded AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+occurrences AS (
+    SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+    FROM worded, range(1, 4) sizes(size)),
+counts AS (SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL),
+candidates AS (SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10),
+around AS (SELECT lang, unnest([words[1:2], words[2:3]]) AS words, a FROM candidates WHERE len(words) = 3),
+cuts AS (
+    SELECT lang, words, a, unnest(range(1, len(words))) AS k FROM candidates c
+    WHERE NOT EXISTS (FROM around o WHERE o.lang = c.lang AND o.words = c.words AND 100 * o.a >= 50 * c.a)),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, x.f AS l, y.f AS r,
+           (1000000::HUGEINT * a * a // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts c JOIN counts x ON x.lang = c.lang AND x.words = c.words[:k]
+                JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM worded GROUP BY lang)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000"""
+
+# Every link, where the job may miss one in a hundred of those right at the threshold.
+NEAR_DUPLICATE_EMBEDDINGS = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id != b.vec_id
+    WHERE CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) END >= 0.93),
+reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT r.vec_id, l.other FROM reached r JOIN links l ON l.vec_id = r.other)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(other) AS component_id, vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id"""
+
+_ASSIGNMENT = """
+assigned{0} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM components JOIN centroids{0} USING (pos) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+_MEANS = """
+centroids{1} AS MATERIALIZED (
+    SELECT cluster, pos, coalesce((total - (total % n + n) % n) // n, c)::BIGINT AS c
+    FROM centroids{0} LEFT JOIN (
+        SELECT cluster, pos, sum(x) AS total, count(*) AS n FROM components JOIN assigned{0} USING (vec_id) GROUP BY ALL
+    ) USING (cluster, pos))"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH kept AS (FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+components AS MATERIALIZED (
+    SELECT vec_id, unnest(range(64)) AS pos, floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS x FROM kept),
+seeds AS (SELECT vec_id, (row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1)::INTEGER AS cluster FROM kept),
+centroids0 AS (SELECT cluster, pos, x AS c FROM seeds JOIN components USING (vec_id) WHERE cluster < 8),
+{",".join(f"{_ASSIGNMENT},{_MEANS}".format(step, step + 1) for step in range(10))},{_ASSIGNMENT.format(10)},
+digests AS (SELECT cluster, sha256(string_agg(c, ',' ORDER BY pos)) AS centroid_sha256 FROM centroids10 GROUP BY ALL)
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned10 JOIN digests USING (cluster)"""

@@ -13,13 +13,13 @@ from kumopost.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def _folding(separators: str) -> bytes:
+def folding_at(separators: str) -> bytes:
     """A byte translation that lower-cases A-Z and turns the separators into spaces."""
     return bytes(range(256)).lower().translate(bytes.maketrans(separators.encode(), b" " * len(separators)))
 
 
-AT_WHITE_SPACE = _folding(string.whitespace)
-AT_PUNCTUATION = _folding("".join(character for character in map(chr, range(128)) if not character.isalnum()))
+AT_WHITE_SPACE = folding_at(string.whitespace)
+AT_PUNCTUATION = folding_at("".join(character for character in map(chr, range(128)) if not character.isalnum()))
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,10 @@ class Words:
         distinct = map(xxhash.xxh3_64_intdigest, self.spellings.to_numpy(zero_copy_only=False))
         return np.fromiter(distinct, np.uint64, len(self.spellings))[self.numbers]
 
+    def marks_before(self, marks: np.ndarray) -> np.ndarray:
+        """For a flag on every byte of the texts, how many are set before each word."""
+        return np.searchsorted(np.flatnonzero(marks), self._starts)
+
     def byte_spans(self, rows: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in the given texts their words from number `first` up to number `end` lie."""
         before, origin = self.offsets[rows], self._text_starts[rows]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kumopost.catalog import jobs
 from kumopost.llm import queries, queries_sql
 from kumopost.llm.ranges import range_cuts, range_number
 from tests.llm import test_near_duplicates, test_repeats
@@ -25,13 +26,14 @@ def sha256(text):
     return hashlib.sha256(text.encode() if isinstance(text, str) else text).hexdigest()
 
 
-@pytest.mark.parametrize("name", ["archived_pages", "page_verdicts", "benchmark_contamination"])
+@pytest.mark.parametrize("name", [name for name in jobs([queries]) if hasattr(queries_sql, name.upper())])
 def test_job_equals_its_sql(spark, sample_dir, name):
     database = duckdb.connect()
-    for table in ("documents", "pages", "benchmark"):
+    for table in ("documents", "pages", "benchmark", "embeddings"):
         database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
     expected = database.sql(getattr(queries_sql, name.upper()))
-    assert by_id(getattr(queries, name)(spark, sample_dir), *expected.columns) == sorted(expected.fetchall())
+    found = getattr(queries, name)(spark, sample_dir).select(*expected.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(expected.fetchall()) != []
 
 
 def test_token_counts(spark, sample_dir, texts):
