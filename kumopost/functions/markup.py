@@ -5,7 +5,9 @@ empty, any other unclosed element ends with its parent or the page, and stray en
 """
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Iterable, Iterator
+from functools import cached_property
 from html import unescape
 from html.entities import html5
 from itertools import accumulate, chain, groupby
@@ -13,16 +15,13 @@ from itertools import accumulate, chain, groupby
 from kumopost.functions.text import WHITE_SPACE
 
 # `pos` and `end` number the tags of the page, so an element holds those with a `pos` between its own two.
-# `lines` is its decoded text, cut at every `br` that has no attributes.
-ELEMENT_FIELDS = (
-    "pos int, end int, selectors array<string>, href string, lines array<string>, empty boolean, html string"
-)
 # An outline holds a page's UTF-8 text once, with `LINE_BREAK` for each `br`, and each element as a span of it.
 OUTLINE_FIELDS = (
     "text binary, elements array<struct<pos: int, end: int, selectors: array<string>, start: int, size: int>>, "
     "lines array<struct<holder: int, text: string>>"
 )
 LINE_BREAK = "\x00"
+WHOLE_PAGE = -1
 
 # The elements that HTML defines as having no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,7 +45,10 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(#[0-9]{1,32};?|#[xX][0-9a-fA-F]{1,32};?|[0-9a-zA-Z]+[;=]?)")
+# Eight significant digits are already beyond Unicode, so any further ones change nothing.
+_ENTITY = re.compile(
+    r"&(?:(#)0*([0-9]{1,8})[0-9]*;?|(#[xX])0*([0-9a-fA-F]{1,8})[0-9a-fA-F]*;?|([0-9a-zA-Z]+[;=]?))"
+)
 # A lone surrogate can't occur in decoded text, so it can mark the line breaks.
 _BREAK = "\ud800"
 
@@ -61,13 +63,17 @@ def split_markup(html: str) -> tuple[list[str], list[str], list[str], list[str]]
     return parts[0::5], parts[1::5], [name.lower() if name else "" for name in parts[3::5]], parts[4::5]
 
 
+def _character(entity: re.Match) -> str:
+    return unescape("&" + "".join(entity.groups("")))
+
+
 def _decode_text(text: str) -> str:
-    return _ENTITY.sub(lambda entity: unescape(entity[0]), text)
+    return _ENTITY.sub(_character, text)
 
 
 def _decode_value(value: str) -> str:
     """Unlike in text, a name must be complete to count, which keeps `?a=1&copy=2` intact."""
-    return _ENTITY.sub(lambda found: unescape(found[0]) if "#" in found[1] else html5.get(found[1], found[0]), value)
+    return _ENTITY.sub(lambda found: html5.get(found[5], found[0]) if found[5] else _character(found), value)
 
 
 def _attribute(attributes: str, wanted: str) -> str | None:
@@ -104,31 +110,110 @@ def element_ends(names: list[str]) -> dict[int, int]:
     return ends
 
 
-def find_elements(html: str, wanted: frozenset[str], with_html: bool = False) -> list[tuple]:
-    """The elements that match a wanted selector (`tag`, `.class` or `tag.class`), in document order.
-
-    A page without a `body` element gets one that spans it. Inner markup is left out unless asked for.
-    """
-    raw_texts, sources, names, attributes = split_markup(html)
-    ends = element_ends(names)
-    texts = [_decode_text(text) if "&" in text else text for text in raw_texts]
-    chosen = [(-1, len(names), ["body"], None)] if "body" in wanted and "body" not in names else []
-    for pos, end in ends.items():
-        tag, own = names[pos], attributes[pos]
-        if tag == "br" and not _ATTRIBUTE.search(own):
-            texts[pos + 1] = _BREAK + texts[pos + 1]
-        by_class = _class_selectors(tag, own) if own and "class" in own.lower() else ()
-        if tag in wanted or (by_class and not wanted.isdisjoint(by_class)):
-            chosen.append((pos, end, [tag, *by_class], _attribute(own, "href") if tag == "a" else None))
-
-    elements = []
-    for pos, end, selectors, href in chosen:
-        inside = slice(pos + 1, end + 1)
-        text = "".join(texts[inside])
-        empty = not text and all(name.startswith("/") for name in names[pos + 1 : end])
-        inner = "".join(chain(*zip(["", *sources[inside]], raw_texts[inside]))) if with_html else None
-        elements.append((pos, end, selectors, href, text.split(_BREAK), empty, inner))
-    return elements
+class Page:
+    """A page's elements, each known by the number of its start tag. Nothing is copied until it is asked for."""
+
+    def __init__(self, html: str) -> None:
+        self._raw_texts, self._sources, self._names, self._attributes = split_markup(html)
+        self._texts = [_decode_text(text) if "&" in text else text for text in self._raw_texts]
+        self._text = "".join(self._texts)
+        self._ends = element_ends(self._names)
+        self._ends[WHOLE_PAGE] = len(self._names)
+        self._places: dict[str, list[int]] = {}
+        self._stops = list(accumulate(map(len, self._texts)))
+        self._filled = [number for number, text in enumerate(self._texts) if text and text.strip(WHITE_SPACE)]
+        self._filled_spans: dict[int, tuple[int, int]] = {}
+
+    def matching(self, selectors: Collection[str], within: int = WHOLE_PAGE) -> Iterator[int]:
+        """The elements inside another that match a selector (`tag`, `.class` or `tag.class`), in document order."""
+        wanted, names, attributes = frozenset(selectors), self._names, self._attributes
+        by_class = any("." in selector for selector in wanted)
+        for pos in range(within + 1, self._ends[within]):
+            if names[pos] in wanted or (
+                by_class
+                and (own := attributes[pos])
+                and "class" in own.lower()
+                and not wanted.isdisjoint(_class_selectors(names[pos], own))
+            ):
+                if pos in self._ends:
+                    yield pos
+
+    def first(self, selectors: Collection[str], default: int | None = None) -> int | None:
+        """The first element that matches any selector. Their order is no order of preference."""
+        return next(self.matching(selectors), default)
+
+    def encloses(self, outer: int, inner: int) -> bool:
+        """Whether one element lies inside another."""
+        return outer < inner < self._ends[outer]
+
+    def is_empty(self, element: int) -> bool:
+        """Whether an element holds nothing at all, not even white space or a comment."""
+        end = self._ends[element]
+        only_end_tags = all(name.startswith("/") for name in self._names[element + 1 : end])
+        return only_end_tags and not any(self._texts[element + 1 : end + 1])
+
+    def href(self, element: int) -> str | None:
+        """The decoded attribute: None if it is absent, and empty if it has no value."""
+        return _attribute(self._attributes[element], "href")
+
+    def text(self, element: int) -> str:
+        """All the decoded text inside an element, trimmed. Line breaks add nothing to it."""
+        return self._text[slice(*self._span(element))]
+
+    def lines(self, element: int) -> list[str]:
+        """The untrimmed text, cut at every `br` that has no attributes."""
+        text, starts = self._broken_text
+        return text[starts[element + 1] : starts[self._ends[element] + 1]].split(_BREAK)
+
+    def inner_html(self, element: int) -> str:
+        """The markup inside an element, as the page spells it."""
+        inside = slice(element + 1, self._ends[element] + 1)
+        return "".join(chain.from_iterable(zip(["", *self._sources[inside]], self._raw_texts[inside])))
+
+    def holds(self, element: int, words: Iterable[str]) -> bool:
+        """Whether an element's `text` holds one of the words. The page is searched only once for each."""
+        start, stop = self._span(element)
+        for word in words:
+            if word not in self._places:
+                self._places[word] = [*_occurrences(self._text, word), len(self._text) + 1]
+            places = self._places[word]
+            if places[bisect_left(places, start)] + len(word) <= stop:
+                return True
+        return False
+
+    def splits_number(self, element: int) -> bool:
+        """Whether an element's `text` begins between two digits."""
+        start, _ = self._span(element)
+        return start > 0 and self._text[start - 1 : start + 1].isdigit()
+
+    def _span(self, element: int) -> tuple[int, int]:
+        """Where an element's trimmed text lies in that of the page."""
+        low, high = bisect_right(self._filled, element), bisect_right(self._filled, self._ends[element])
+        if low == high:
+            return 0, 0
+        return self._filled_span(self._filled[low])[0], self._filled_span(self._filled[high - 1])[1]
+
+    def _filled_span(self, number: int) -> tuple[int, int]:
+        if number not in self._filled_spans:
+            rest = self._texts[number].lstrip(WHITE_SPACE)
+            start = self._stops[number] - len(rest)
+            self._filled_spans[number] = start, start + len(rest.rstrip(WHITE_SPACE))
+        return self._filled_spans[number]
+
+    @cached_property
+    def _broken_text(self) -> tuple[str, list[int]]:
+        """The page's text with a mark for each line break, and where the text after each tag starts in it."""
+        texts = self._texts.copy()
+        for pos in self.matching(["br"]):
+            if not _ATTRIBUTE.search(self._attributes[pos]):
+                texts[pos + 1] = _BREAK + texts[pos + 1]
+        return "".join(texts), [0, *accumulate(map(len, texts))]
+
+
+def _occurrences(text: str, word: str) -> Iterator[int]:
+    place = -1
+    while (place := text.find(word, place + 1)) >= 0:
+        yield place
 
 
 def outline(html: str) -> tuple[bytes, list[tuple], list[tuple]]:

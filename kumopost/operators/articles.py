@@ -5,69 +5,38 @@ work on streams. The optimizer drops whatever the caller doesn't select.
 """
 
 import re
-from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kumopost.functions.text import (
-    WHITE_SPACE,
-    contains_any,
-    html_escaped,
-    literal,
-    literal_array,
-    trimmed,
-    utf16_length,
-)
-from kumopost.operators.pages import with_elements
+from kumopost.functions.page_parts import ARTICLE_FIELDS, article_parts
+from kumopost.functions.text import WHITE_SPACE, contains_any, html_escaped, literal, trimmed, utf16_length
+from kumopost.operators.pages import with_parsed
 from kumopost.operators.rows import exploded
 from kumopost.rules import QUIZ_RULES, QuizRules
 
 
-def text_of(lines: str) -> str:
-    """The trimmed text of an element's lines. Line breaks add nothing to it."""
-    return trimmed(f"array_join({lines}, '')")
-
-
-def _first(selectors: Iterable[str]) -> str:
-    """The first element in document order that matches any selector. The list is no order of preference."""
-    return f"get(filter(elements, e -> arrays_overlap(e.selectors, {literal_array(selectors)})), 0)"
-
-
-def first_text(selectors: Iterable[str]) -> str:
-    """The text of the first of a page's `elements` that matches a selector; empty if none does."""
-    return f"nvl({text_of(_first(selectors) + '.lines')}, '')"
-
-
-def read_articles(pages: DataFrame, rules: QuizRules = QUIZ_RULES, with_html: bool = False) -> DataFrame:
+def read_articles(
+    pages: DataFrame, rules: QuizRules = QUIZ_RULES, with_html: bool = False, for_pairing: bool = False
+) -> DataFrame:
     """Replace `html` with `title`, `body_text`, `body_html`, their fallback flags and the body's bold `blocks`.
 
-    An empty heading falls back to the `title` element and an empty container to `body`; a second
-    match is never tried. Inner markup is null unless asked for.
+    An empty heading falls back to the `title` element and an empty container to `body`; a second match is never
+    tried, and costs nothing. Inner markup is null unless asked for. With `for_pairing`, blocks that can't affect
+    the pairs may be missing.
     """
     page = [name for name in pages.columns if name != "html"]
-    selectors = ["title", "body", *rules.title_selectors, *rules.body_selectors, *rules.bold_selectors]
-    bold = f"""filter(elements, e -> e.pos > body.pos AND e.pos < body.end
-                                     AND arrays_overlap(e.selectors, {literal_array(rules.bold_selectors)}))"""
-    block = f"struct({text_of('e.lines')} AS text, e.lines AS lines, e.html AS inner_html)"
-    return (
-        with_elements(pages, selectors, with_html)
-        .selectExpr(
-            "*",
-            f"{first_text(rules.title_selectors)} AS heading",
-            f"{_first(rules.body_selectors)} AS container",
-        )
-        .selectExpr("*", "heading = '' AS title_fallback", "nvl(container.empty, true) AS body_fallback")
-        .selectExpr("*", f"IF(body_fallback, {_first(['body'])}, container) AS body")
-        .selectExpr(
-            *page,
-            f"IF(title_fallback, {first_text(['title'])}, heading) AS title",
-            "title_fallback",
-            "body_fallback",
-            f"{text_of('body.lines')} AS body_text",
-            "body.html AS body_html",
-            f"transform({bold}, e -> {block}) AS blocks",
-        )
+    parse = partial(article_parts, rules=rules, with_html=with_html, for_pairing=for_pairing)
+    text = trimmed("array_join(b.lines, '')")
+    return with_parsed(pages, f"parts struct<{ARTICLE_FIELDS}>", parse).selectExpr(
+        *page,
+        "IF(parts.heading = '', parts.page_title, parts.heading) AS title",
+        "parts.heading = '' AS title_fallback",
+        "parts.body_fallback",
+        "parts.body_text",
+        "parts.body_html",
+        f"transform(parts.blocks, b -> struct({text} AS text, b.lines AS lines, b.inner_html AS inner_html)) AS blocks",
     )
 
 
@@ -114,8 +83,9 @@ def with_pairs(articles: DataFrame) -> DataFrame:
 
 
 def read_quizzes(pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """All the steps above, from one parse of each page."""
-    return with_pairs(with_segment_kinds(with_segments(read_articles(pages, rules), rules), rules))
+    """Each page's title, body and pairs, by all the steps above and from one parse."""
+    articles = read_articles(pages, rules, for_pairing=True)
+    return with_pairs(with_segment_kinds(with_segments(articles, rules), rules)).drop("blocks", "segments")
 
 
 def pair_rows(quizzes: DataFrame, *keep: str) -> DataFrame:

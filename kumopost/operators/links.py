@@ -1,13 +1,15 @@
 """Anchors, their targets, and the link that each quiz request follows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.functions.dates import date_label, date_labels_in, day_of, parse_date
-from kumopost.functions.text import trimmed
+from kumopost.functions.page_parts import ANCHOR_FIELDS, anchor_parts, link_hrefs
 from kumopost.functions.web import SUCCEEDED, absolute_url, site_of
 from kumopost.operators.joins import lookup
-from kumopost.operators.pages import latest_fetches, pages_of, successful, with_elements
+from kumopost.operators.pages import Fetches, latest_fetches, pages_of, successful, with_parsed
 from kumopost.operators.rows import exploded
 from kumopost.rules import QUIZ_RULES, QuizRules
 
@@ -25,33 +27,33 @@ def with_target_dates(requests: DataFrame) -> DataFrame:
     )
 
 
-def anchors(pages: DataFrame) -> DataFrame:
-    """One row per anchor, with `pos`, trimmed `text` and `href` in place of the page's `html`."""
-    page = [name for name in pages.columns if name != "html"]
-    text = trimmed("array_join(item.lines, '')")
-    elements = exploded(with_elements(pages, ["a"]), "elements", *page)
-    return elements.selectExpr(*page, "pos", f"{text} AS text", "item.href")
-
+def anchors(pages: DataFrame, keyword: str | None = None, outermost: bool = False) -> DataFrame:
+    """One row per anchor, with `pos`, trimmed `text` and `href` in place of the page's `html`.
 
-def quiz_anchors(page_anchors: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """The anchors that name the quiz and lead somewhere."""
-    return page_anchors.where((F.col("href") != "") & F.col("text").contains(rules.keyword))
+    With a keyword, only those that hold it and lead somewhere: the text of no other is ever built. `outermost`
+    also leaves out those that can't be the first to name a date, because the anchor around them does.
+    """
+    page = [name for name in pages.columns if name != "html"]
+    parse = partial(anchor_parts, keyword=keyword, outermost=outermost)
+    parsed = with_parsed(pages, f"anchors array<struct<{ANCHOR_FIELDS}>>", parse)
+    return exploded(parsed, "anchors", *page).select(*page, "item.*")
 
 
-def dated_quiz_anchors(page_anchors: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+def dated_quiz_anchors(pages: DataFrame, rules: QuizRules = QUIZ_RULES, outermost: bool = False) -> DataFrame:
     """Quiz anchors, once per `date_label` in their text, and whether that label stands `at_boundary`.
 
     Reading the labels out of the text turns the substring test between requests and anchors into an
     equality, so that a busy search page's requests are never compared with all its anchors.
     """
     return (
-        quiz_anchors(page_anchors, rules)
+        anchors(pages, rules.keyword, outermost)
+        .selectExpr("*", f"array_distinct({date_labels_in('text', strict=True)}) AS strict_labels")
         .selectExpr("*", f"explode(array_distinct({date_labels_in('text', rules.strict_date)})) AS date_label")
-        .selectExpr("*", f"array_contains({date_labels_in('text', strict=True)}, date_label) AS at_boundary")
+        .selectExpr("* EXCEPT (strict_labels)", "array_contains(strict_labels, date_label) AS at_boundary")
     )
 
 
-def search_pages(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+def search_pages(requests: DataFrame, snapshots: Fetches) -> DataFrame:
     """The current `html` of each `index_url` that the requests use and that has a page."""
     used = requests.selectExpr("index_url AS url").distinct()
     return pages_of(snapshots, used).selectExpr("url AS index_url", "html")
@@ -65,7 +67,7 @@ def first_links_on(requests: DataFrame, index_pages: DataFrame, rules: QuizRules
     """
     key = [*(name for name in index_pages.columns if name != "html"), "date_label"]
     first = ("min(pos) AS pos", "min_by(href, pos) AS href", "min_by(href, IF(at_boundary, pos, NULL)) AS strict_href")
-    choices = dated_quiz_anchors(anchors(index_pages), rules).groupBy(*key).agg(*map(F.expr, first))
+    choices = dated_quiz_anchors(index_pages, rules, outermost=True).groupBy(*key).agg(*map(F.expr, first))
     return lookup(with_target_dates(requests), choices, key).selectExpr(
         "* EXCEPT (href, strict_href)",
         f"{absolute_url('base_url', 'href')} AS url",
@@ -73,11 +75,17 @@ def first_links_on(requests: DataFrame, index_pages: DataFrame, rules: QuizRules
     )
 
 
-def first_links(requests: DataFrame, snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+def first_links(requests: DataFrame, snapshots: Fetches, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """`first_links_on` the current search pages. No other page is moved or parsed."""
     return first_links_on(requests, search_pages(requests, snapshots), rules)
 
 
+def requests_per_page(requests: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `url` with the `n_requests` that need it, as their search page or as their link. A request counts once."""
+    needs = requests.selectExpr("index_url AS url").union(links.where("url != index_url").select("url"))
+    return needs.groupBy("url").agg(F.count("*").alias("n_requests"))
+
+
 def link_targets(page_anchors: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each link's absolute `target`, and whether its latest fetch was `ok`, `failed` or never made."""
     target = absolute_url(site_of("url"), "href")
@@ -90,8 +98,8 @@ def link_targets(page_anchors: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def page_targets(pages: DataFrame) -> DataFrame:
     """Each page's `url` with the distinct absolute `targets` of its links."""
-    targets = f"transform(filter(elements.href, href -> href != ''), href -> {absolute_url(site_of('url'), 'href')})"
-    return with_elements(pages, ["a"]).selectExpr("url", f"array_distinct({targets}) AS targets")
+    targets = f"array_distinct(transform(hrefs, href -> {absolute_url(site_of('url'), 'href')})) AS targets"
+    return with_parsed(pages, "hrefs array<string>", link_hrefs).selectExpr("url", targets)
 
 
 def missing_articles(links: DataFrame, snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -117,7 +125,7 @@ def daily_quiz_link_counts(snapshots: DataFrame, rules: QuizRules = QUIZ_RULES)
         f"{site_of('url')} AS site", f"{day_of('fetched_at')} AS fetch_day", "html"
     )
     return (
-        quiz_anchors(anchors(pages.distinct()), rules)
+        anchors(pages.distinct(), rules.keyword)
         .groupBy("fetch_day")
         .agg(F.expr(f"hll_sketch_agg({absolute_url('site', 'href')}, {_SKETCH_BITS}) AS sketch"))
         .selectExpr(

@@ -1,18 +1,19 @@
 """From the fetch log to pages, their elements, their versions and their outages."""
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from kumopost.functions import markup, markup_repair
+from kumopost import rules
+from kumopost.functions import markup, markup_repair, page_parts
 from kumopost.functions.dates import day_of
-from kumopost.functions.markup import ELEMENT_FIELDS, OUTLINE_FIELDS, find_elements, outline
+from kumopost.functions.markup import OUTLINE_FIELDS, outline
 from kumopost.functions.markup_repair import repaired
+from kumopost.functions.text import literal_array, trimmed
 from kumopost.functions.web import SUCCEEDED, site_of
 from kumopost.operators.joins import thinned
 from kumopost.operators.rows import latest_per_key
@@ -20,10 +21,21 @@ from kumopost.operators.timeline import spells, with_latest_event_time
 from kumopost.shipping import ship_with_tasks
 from kumopost.sources.workspace import materialized
 
-ship_with_tasks(markup.__name__, markup_repair.__name__)
+ship_with_tasks(markup.__name__, markup_repair.__name__, page_parts.__name__, rules.__name__)
 
 FETCH_KEY = ["url", "fetched_at"]
 
+# Where pages are looked up: the fetch log itself, or a function like `PageTable.rows_around`, which is told what is
+# wanted and opens only the files that can hold it.
+Fetches = DataFrame | Callable[[DataFrame], DataFrame]
+
+# What can be wrong with a page that was fetched successfully. The first that applies counts.
+_FAULTS = {
+    "empty": f"html IS NULL OR {trimmed('html')} = ''",
+    "not_html": "NOT html RLIKE '<[A-Za-z]'",
+    "cut_off": "status = 206 OR html RLIKE '(?i)<html' AND NOT html RLIKE '(?i)</html'",
+}
+
 # Spark lets a string hold bytes that are not UTF-8, on which Python would fail.
 _READABLE_HTML = "make_valid_utf8(nvl(html, ''))"
 
@@ -43,35 +55,57 @@ def current_pages(snapshots: DataFrame) -> DataFrame:
     return successful(latest_fetches(snapshots))
 
 
-def served_urls(snapshots: DataFrame) -> DataFrame:
-    """`url` and `fetched_at` of the current pages. No html is read."""
-    return latest_fetches(snapshots.drop("html")).where(SUCCEEDED).select(*FETCH_KEY)
+def _fetches_around(snapshots: Fetches, wanted: DataFrame) -> DataFrame:
+    """The fetches that equal a wanted row in its columns, and a few others. The rest are dropped before any shuffle."""
+    return thinned(snapshots if isinstance(snapshots, DataFrame) else snapshots(wanted), wanted, wanted.columns)
+
+
+def served_urls(snapshots: Fetches, urls: DataFrame) -> DataFrame:
+    """Add the current page's `fetched_at` to rows with distinct `url`, and keep those that have one.
+
+    No html is read, and only the fetches of these urls are compared. The rows are read several times.
+    """
+    latest = latest_fetches(_fetches_around(snapshots, urls.select("url")).drop("html"))
+    return latest.where(SUCCEEDED).select(*FETCH_KEY).join(urls, "url")
 
 
 def _distinct_pages(snapshots: DataFrame) -> DataFrame:
     return successful(snapshots).select(*FETCH_KEY, "html").dropDuplicates(FETCH_KEY)
 
 
-def pages_at(snapshots: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add the `html` to rows with distinct `url` and `fetched_at`, and keep those whose fetch succeeded.
+def pages_at(snapshots: Fetches, fetches: DataFrame) -> DataFrame:
+    """Add the `html` to rows with distinct `url` and `fetched_at`, and keep those whose fetch succeeded."""
+    return with_html(snapshots, materialized(fetches))
 
-    The html of other fetches is dropped as it is read, before any sort or shuffle.
-    """
-    fetches = materialized(fetches)
-    return _distinct_pages(thinned(snapshots, fetches, FETCH_KEY)).join(fetches, FETCH_KEY)
 
+def with_html(snapshots: Fetches, fetches: DataFrame) -> DataFrame:
+    """`pages_at` for rows that are stored already."""
+    return _distinct_pages(_fetches_around(snapshots, fetches.select(*FETCH_KEY))).join(fetches, FETCH_KEY)
 
-def pages_of(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
-    """Add the current page's `fetched_at` and `html` to rows with distinct `url`, and keep those that have one."""
-    return pages_at(snapshots, served_urls(snapshots).join(urls, "url"))
 
+def pages_of(snapshots: Fetches, urls: DataFrame) -> DataFrame:
+    """`served_urls` with their `html`."""
+    return pages_at(snapshots, served_urls(snapshots, urls))
 
-def _with_parsed(pages: DataFrame, field: StructField, parse: Callable[[str], object]) -> DataFrame:
-    """Replace `html` with what `parse` makes of it.
+
+def faulty_pages(snapshots: DataFrame) -> DataFrame:
+    """`url`, `status` and `fetched_at` of the current pages that are `empty`, `not_html` or `cut_off`, as `reason`.
+
+    Every fetch is judged where it is read, so no html is shuffled.
+    """
+    cases = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(_FAULTS.values()))
+    judged = snapshots.selectExpr("url", "status", "fetched_at", f"IF({SUCCEEDED}, CASE {cases} END, NULL) AS fault")
+    faulty = latest_fetches(judged).where("fault IS NOT NULL")
+    return faulty.selectExpr("* EXCEPT (fault)", f"{literal_array(_FAULTS)}[fault] AS reason")
+
+
+def with_parsed(pages: DataFrame, column: str, parse: Callable[[str], object]) -> DataFrame:
+    """Replace `html` with what `parse` makes of it, as a column of the given name and type.
 
     This is the only step of extraction that runs in Python. Spark pushes neither filters nor
     column pruning through it, so callers cut rows and columns first.
     """
+    (field,) = StructType.fromDDL(column)
     arrow_type = to_arrow_type(field.dataType)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,16 +117,9 @@ def _with_parsed(pages: DataFrame, field: StructField, parse: Callable[[str], ob
     return pages.withColumn("html", F.expr(_READABLE_HTML)).mapInArrow(read, schema)
 
 
-def with_elements(pages: DataFrame, selectors: Iterable[str], with_html: bool = False) -> DataFrame:
-    """Replace `html` with `elements`: the page's elements that match a selector, in document order."""
-    elements = StructField("elements", ArrayType(StructType.fromDDL(ELEMENT_FIELDS)))
-    return _with_parsed(pages, elements, partial(find_elements, wanted=frozenset(selectors), with_html=with_html))
-
-
 def with_outline(pages: DataFrame) -> DataFrame:
     """Replace `html` with the page's `text`, all its `elements` as spans of that, and its `lines`."""
-    parsed = _with_parsed(pages, StructField("outline", StructType.fromDDL(OUTLINE_FIELDS)), outline)
-    return parsed.selectExpr("* EXCEPT (outline)", "outline.*")
+    return with_parsed(pages, f"outline struct<{OUTLINE_FIELDS}>", outline).selectExpr("* EXCEPT (outline)", "outline.*")
 
 
 def with_repaired_markup(pages: DataFrame) -> DataFrame:

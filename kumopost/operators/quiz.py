@@ -10,9 +10,9 @@ from kumopost.functions.dates import day_of
 from kumopost.functions.web import site_of
 from kumopost.operators.articles import pair_rows, read_quizzes
 from kumopost.operators.digests import with_answer_list, with_quiz_message
-from kumopost.operators.joins import lookup
+from kumopost.operators.joins import lookup, thinned
 from kumopost.operators.links import first_links, first_links_on, with_target_dates
-from kumopost.operators.pages import FETCH_KEY, pages_at, pages_of, served_urls, successful
+from kumopost.operators.pages import FETCH_KEY, Fetches, pages_at, pages_of, served_urls, successful, with_html
 from kumopost.operators.rows import exact_median
 from kumopost.operators.timeline import with_latest_event_time
 from kumopost.rules import QUIZ_RULES, QuizRules
@@ -27,46 +27,57 @@ def unsent(links: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup(links, ledger.select("url"), "url", "left_anti").select(*links.columns)
 
 
-def linked_articles(links: DataFrame, snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """Each current page that a link leads to, parsed once."""
+def linked_articles(links: DataFrame, snapshots: Fetches, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """Each current page that one of the stored links leads to, parsed once."""
     return with_answer_list(read_quizzes(pages_of(snapshots, links.select("url").distinct()), rules))
 
 
-def follow_links(links: DataFrame, snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+def follow_links(links: DataFrame, snapshots: Fetches, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """The links that lead to a page, each with that article and the message for it."""
     links = materialized(links.select(*_LINK))
     return with_quiz_message(lookup(links, linked_articles(links, snapshots, rules), "url"), rules)
 
 
 def unsent_messages(
-    links: DataFrame, snapshots: DataFrame, ledger: DataFrame, rules: QuizRules = QUIZ_RULES
+    links: DataFrame, snapshots: Fetches, ledger: DataFrame, rules: QuizRules = QUIZ_RULES
 ) -> DataFrame:
     """One message per unsent article that the links reach. The lowest `request_id` supplies its date."""
+    wanted = materialized(_first_requests(links).join(ledger, "url", "left_anti"))
+    return _with_messages(pages_of(snapshots, wanted), rules)
+
+
+def _first_requests(links: DataFrame) -> DataFrame:
     first = F.min("request_id").alias("request_id"), F.min_by("date_label", "request_id").alias("date_label")
-    wanted = pages_of(snapshots, links.groupBy("url").agg(*first).join(ledger, "url", "left_anti"))
-    return with_quiz_message(with_answer_list(read_quizzes(wanted, rules)), rules)
+    return links.groupBy("url").agg(*first)
+
+
+def _with_messages(pages: DataFrame, rules: QuizRules) -> DataFrame:
+    return with_quiz_message(with_answer_list(read_quizzes(pages, rules)), rules)
 
 
 def with_outcomes(
-    requests: DataFrame, snapshots: DataFrame, ledger: DataFrame, rules: QuizRules = QUIZ_RULES
+    requests: DataFrame, snapshots: Fetches, ledger: DataFrame, rules: QuizRules = QUIZ_RULES
 ) -> DataFrame:
     """Add each request's `date_label`, chosen `url` and `outcome`: the step of the quiz job at which it ends.
 
     A request that gets as far as `offered` also has the `n_pairs` and `content` of its message.
     """
-    links = materialized(first_links(requests, snapshots, rules).select(*_LINK))
-    messages = unsent_messages(links, snapshots, ledger, rules).select("request_id", "n_pairs", "content")
-    served = served_urls(snapshots).select("url")
-    recorded = ledger.select("url").distinct().withColumn("sent", F.lit(True))
-    states = served.join(recorded, "url", "left").fillna({"sent": False})
-    linked = lookup(links.drop("date_label"), states, "url", "left").join(messages, "request_id", "left")
+    searched = materialized(served_urls(snapshots, requests.selectExpr("index_url AS url").distinct()))
+    index_pages = with_html(snapshots, searched).selectExpr("url AS index_url", "html")
+    links = materialized(first_links_on(requests, index_pages, rules).select(*_LINK))
+    recorded = thinned(ledger, links, ["url"]).select("url").distinct().withColumn("sent", F.lit(True))
+    reached = served_urls(snapshots, _first_requests(links)).join(recorded, "url", "left")
+    reached = materialized(reached.fillna({"sent": False}))
+    messages = _with_messages(with_html(snapshots, reached.where("NOT sent")), rules)
+    linked = lookup(links.drop("date_label"), reached.select("url", "sent"), "url", "left")
+    linked = linked.join(messages.select("request_id", "n_pairs", "content"), "request_id", "left")
     outcome = """CASE WHEN searchable IS NULL THEN 'no_search_page'
                       WHEN url IS NULL THEN 'no_link'
                       WHEN sent IS NULL THEN 'no_article'
                       WHEN sent THEN 'already_processed'
                       WHEN content IS NULL THEN 'duplicate'
                       ELSE 'offered' END"""
-    searchable = served.selectExpr("url AS index_url", "true AS searchable")
+    searchable = searched.selectExpr("url AS index_url", "true AS searchable")
     ended = lookup(with_target_dates(requests), searchable, "index_url", "left").join(linked, "request_id", "left")
     return ended.selectExpr(*requests.columns, "date_label", "url", f"{outcome} AS outcome", "n_pairs", "content")
 
@@ -206,5 +217,6 @@ def extraction_yield(requests: DataFrame, snapshots: DataFrame, rules: QuizRules
         "sum(n_pairs) AS n_pairs",
         "sum(n_lost_answers) AS n_lost_answers",
     )
-    articles = linked_articles(first_links(requests, snapshots, rules), snapshots, rules).join(months, "url")
+    links = materialized(first_links(requests, snapshots, rules).select("url").distinct())
+    articles = linked_articles(links, snapshots, rules).join(months, "url")
     return articles.groupBy(F.expr(f"{site_of('url')} AS site"), "month_start").agg(*map(F.expr, counts))

@@ -1,10 +1,16 @@
 """Inputs that the jobs of several modules start from."""
 
+from datetime import date, datetime, time, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kumopost.functions.dates import LOCAL_UTC_OFFSET_HOURS
 from kumopost.operators.bars import current_bars
 from kumopost.operators.delivery import merge_entries, quiz_offers
+from kumopost.operators.pages import Fetches
 from kumopost.sources.outputs import output_table
+from kumopost.sources.page_table import PageTable
 from kumopost.sources.tables import read_ledger, read_table
 
 OUTBOXES = ("quiz_outbox", "quiz_stream_outbox", "screen_outbox", "screen_run_outbox")
@@ -15,6 +21,16 @@ def all_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(read_table(spark, data_dir, "bars"))
 
 
+def stored_pages(spark: SparkSession, data_dir: str, out_dir: str, last_day: date | None = None) -> Fetches:
+    """The `pages` of `out_dir` once they have taken in the new fetches, as they stand now or as a local day ended."""
+    table = PageTable(spark, out_dir)
+    table.catch_up(data_dir)
+    if last_day is None:
+        return table.rows_around
+    day_end = datetime.combine(last_day, time.max, timezone(timedelta(hours=LOCAL_UTC_OFFSET_HOURS)))
+    return lambda wanted: table.rows_around(wanted).where(F.col("fetched_at") <= day_end)
+
+
 def offer_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, except_quiz_run: int | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the fetch log holds: pages, links, articles, and each step from bold text to quiz answers."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kumopost.operators import articles, links, pages
@@ -17,6 +19,20 @@ def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.current_pages(read_table(spark, data_dir, "snapshots"))
 
 
+def page_quarantine(
+    spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES, out_dir: str | None = None
+) -> DataFrame:
+    """The current pages that are empty, not HTML or cut off, and how many requests need each.
+
+    The fetcher sees only a success for these, so they are stored as `page_quarantine` to be fetched again.
+    A page leaves that table with its first sound fetch.
+    """
+    requests, snapshots = read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "snapshots")
+    needed = links.requests_per_page(requests, links.first_links(requests, snapshots, rules))
+    faulty = pages.faulty_pages(snapshots).join(needed, "url", "left").fillna({"n_requests": 0})
+    return output_table(spark, output_folder(spark, out_dir), "page_quarantine").replace_all(faulty)
+
+
 def extract_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table of all current pages: position, text and href of every anchor."""
     return links.anchors(_markup(spark, data_dir))
@@ -29,7 +45,8 @@ def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_articles(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Title and body of every current page, and whether each had to fall back."""
-    return articles.read_articles(_markup(spark, data_dir), rules, with_html=True).drop("blocks")
+    without_blocks = replace(rules, bold_selectors=())
+    return articles.read_articles(_markup(spark, data_dir), without_blocks, with_html=True).drop("blocks")
 
 
 def extract_bold_blocks(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:

@@ -1,16 +1,15 @@
 """The quiz job, a view of each of its steps, and reports on how it does."""
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kumopost.functions.dates import LOCAL_UTC_OFFSET_HOURS
 from kumopost.operators import consensus, links, quiz
 from kumopost.operators.delivery import offers_per_article
 from kumopost.operators.digests import message_id, quiz_messages
 from kumopost.operators.joins import lookup
-from kumopost.plans.inputs import offer_log, offered_articles, sent_articles
+from kumopost.plans.inputs import offer_log, offered_articles, sent_articles, stored_pages
 from kumopost.plans.ledger import ledger_upsert
 from kumopost.rules import DEFAULT_RUN_DATE, QUIZ_RULES, QuizRules
 from kumopost.sources.outputs import output_table
@@ -31,13 +30,15 @@ def quiz_digest(
     """The whole quiz job: one message per unsent article that the given requests, or all, reach.
 
     With `run_date`, only that day's requests count. The messages replace those of the same `run_id` in
-    `quiz_outbox`. Offering isn't delivering, so the ledger is only read.
+    `quiz_outbox`. Offering isn't delivering, so the ledger is only read. Pages come from the stored `pages`
+    of `out_dir`. Without one no later run could use that table, so the fetch log is searched directly.
     """
     folder = output_folder(spark, out_dir)
     requests = _requests(spark, data_dir) if requests is None else requests
     if run_date:
         requests = requests.where(F.col("run_date") == run_date)
-    snapshots, sent = _snapshots(spark, data_dir), sent_articles(spark, data_dir, folder)
+    snapshots = stored_pages(spark, data_dir, folder) if out_dir else _snapshots(spark, data_dir)
+    sent = sent_articles(spark, data_dir, folder)
     messages = quiz.unsent_messages(links.first_links(requests, snapshots, rules), snapshots, sent, rules)
     digests = materialized(messages.select("url", "request_id", "date_label", "title", "n_pairs", "content"))
     output_table(spark, folder, "quiz_outbox").replace(quiz_messages(digests, run_id), [str(run_id)])
@@ -55,15 +56,14 @@ def quiz_daily_run(
 ) -> DataFrame:
     """One scheduled day: record earlier deliveries, offer the day's unsent articles, and say how each request ended.
 
-    Pages are taken as they stood when that local day ended, so a day can be run again at any time.
-    Its messages replace those of the same `run_id` in `quiz_outbox`.
+    Pages are taken from the stored `pages` as they stood when that local day ended, so a day can be run again
+    at any time, and opens only the files of its own urls. Its messages replace those of the same `run_id` in
+    `quiz_outbox`.
     """
     folder = output_folder(spark, out_dir)
     ledger = ledger_upsert(spark, data_dir, out_dir=folder)
     requests = _requests(spark, data_dir).where(F.col("run_date") == run_date)
-    day_end = datetime.combine(run_date, time.max, timezone(timedelta(hours=LOCAL_UTC_OFFSET_HOURS)))
-    snapshots = _snapshots(spark, data_dir).where(F.col("fetched_at") <= day_end)
-    outcomes = quiz.with_outcomes(requests, snapshots, ledger, rules)
+    outcomes = quiz.with_outcomes(requests, stored_pages(spark, data_dir, folder, run_date), ledger, rules)
     outcomes = materialized(outcomes.select("request_id", "date_label", "url", "outcome", "n_pairs", "content"))
     messages = quiz_messages(outcomes.where("outcome = 'offered'"), run_id)
     output_table(spark, folder, "quiz_outbox").replace(messages, [str(run_id)])
@@ -101,7 +101,7 @@ def resolve_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def anchor_keyword_filter(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """All the anchors that name the quiz and a requested date, per search page and date, not only the first."""
     requests = links.with_target_dates(_requests(spark, data_dir))
-    dated = links.dated_quiz_anchors(links.anchors(links.search_pages(requests, _snapshots(spark, data_dir))), rules)
+    dated = links.dated_quiz_anchors(links.search_pages(requests, _snapshots(spark, data_dir)), rules)
     key = ["index_url", "date_label"]
     return lookup(dated, requests.select(*key).distinct(), key).select(*key, "pos", "text", "href")
 

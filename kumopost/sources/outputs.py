@@ -30,6 +30,10 @@ OUTPUTS = {
         _month("trade_date"),
     ),
     "first_bars": ("code string, first_date date", _WHOLE),
+    "bar_fetch_list": (
+        "code string, start_date date, end_date date, n_missing bigint, n_incomplete bigint, last_download string",
+        _WHOLE,
+    ),
     "quarantine": ("code string, file_id bigint, reason string", _WHOLE),
     "matches": ("as_of date, name string, code string, close double", "as_of"),
     "backfill": ("as_of date, code string, last_date date, close double, cloud1 double, cloud2 double", "as_of"),
@@ -53,6 +57,8 @@ OUTPUTS = {
         "url string, n_requests bigint, first_requested_at timestamp, n_fetches bigint, last_status int",
         _WHOLE,
     ),
+    "page_quarantine": ("url string, status int, fetched_at timestamp, reason string, n_requests bigint", _WHOLE),
+    "page_log_files": ("file_path string, file_size bigint, file_modification_time timestamp", _WHOLE),
     "page_history": (
         "url string, version_no int, valid_from timestamp, last_seen_at timestamp, valid_to timestamp, "
         "n_fetches bigint, html string",
@@ -88,5 +94,10 @@ def read_bar_range(bars: StoredTable, start: date, end: date) -> DataFrame:
     """The stored bars from `start` through `end`. Only the months that can hold them are opened."""
     if not bars.partitions():
         raise FileNotFoundError(f"no bars are stored in {bars.versions.files.folder}")
+    return stored_bars_between(bars, start, end)
+
+
+def stored_bars_between(bars: StoredTable, start: date, end: date) -> DataFrame:
+    """`read_bar_range` of a table that may be empty."""
     months = [month for month in bars.partitions() if start.isoformat()[:7] <= month <= end.isoformat()[:7]]
     return bars.read(months).where(F.col("trade_date").between(start, end))

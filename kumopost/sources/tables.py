@@ -1,6 +1,8 @@
 """The input tables, each a Parquet file or folder named `<table>.parquet` inside a data folder."""
 
+from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ SCHEMAS = {
     "receipts": "run_id bigint, message_id string, status int, attempted_at timestamp",
 }
 
+# These fields of a scan's `_metadata` tell a file from any other, and from an earlier one of the same name.
+FILE_IDENTITY = ("file_path", "file_size", "file_modification_time")
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies inside a data folder."""
@@ -42,6 +47,22 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).option("ignoreCorruptFiles", False).parquet(table_path(data_dir, table))
 
 
+def with_file_identity(scan: DataFrame) -> DataFrame:
+    """Add the `FILE_IDENTITY` of the file that each row is read from."""
+    return scan.select("*", *(f"_metadata.{name}" for name in FILE_IDENTITY))
+
+
+def table_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The `FILE_IDENTITY` of each file of an input table. None is opened."""
+    return with_file_identity(spark.read.load(table_path(data_dir, table), "binaryFile")).select(*FILE_IDENTITY)
+
+
+def read_table_files(spark: SparkSession, data_dir: str, table: str, paths: Sequence[str]) -> DataFrame:
+    """`read_table` of only some files, each named by its `file_path`."""
+    reader = spark.read.schema(SCHEMAS[table]).options(ignoreCorruptFiles=False, basePath=str(data_dir))
+    return reader.parquet(*map(unquote, paths))
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
     # By default the source skips a file that is a week older than the newest one it has seen.

@@ -1,4 +1,4 @@
-"""Follow the fetch log and the quiz requests: new answers, fetch health and articles to offer."""
+"""Follow the fetch log and the quiz requests: stored pages, new answers, fetch health and articles to offer."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,15 +9,36 @@ from kumopost.operators.links import first_links
 from kumopost.operators.pages import daily_fetch_counts
 from kumopost.operators.quiz import ANSWER_KEY, answers_seen, follow_links, seen_span
 from kumopost.operators.rows import distinct_union
-from kumopost.plans.inputs import offered_articles
+from kumopost.plans.inputs import offered_articles, stored_pages
 from kumopost.plans.ledger import ledger_upsert
 from kumopost.rules import QUIZ_RULES, QuizRules
 from kumopost.sources.outputs import output_table
-from kumopost.sources.tables import read_ledger, read_table, stream_table
+from kumopost.sources.page_table import PageTable
+from kumopost.sources.tables import read_ledger, read_table, stream_table, with_file_identity
 from kumopost.sources.workspace import materialized, output_folder
 from kumopost.streaming.runner import catch_up
 
 
+def stream_page_store(
+    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Keep the stored `pages` current from new fetches alone, and return each url's latest fetch.
+
+    A failed fetch withdraws the page, whose `html` is then null, until a later one succeeds. A fetch that arrives
+    late replaces nothing newer. The quiz jobs take their pages from this table when given the same `out_dir`.
+    """
+    folder = output_folder(spark, out_dir)
+    pages = PageTable(spark, folder)
+
+    def process(batch: DataFrame, _: int) -> None:
+        pages.upsert(batch)
+        pages.note_files(batch)
+
+    stream = with_file_identity(stream_table(spark, data_dir, "snapshots", files_per_batch))
+    catch_up(stream, process, folder, "page_store")
+    return pages.current()
+
+
 def stream_new_articles(
     spark: SparkSession,
     data_dir: str,
@@ -29,14 +50,16 @@ def stream_new_articles(
     """Offer an article each time a request finds it, until one delivery has succeeded, and never after.
 
     Accepted deliveries are first recorded in the stored `ledger`. Each request is a run of its own,
-    and its offer goes to `quiz_stream_outbox`, where a replayed batch replaces its own rows.
+    and its offer goes to `quiz_stream_outbox`, where a replayed batch replaces its own rows. A batch opens
+    only its own urls' files in the stored `pages`. A single batch that keeps no output searches the log instead.
     """
     folder = output_folder(spark, out_dir)
     outbox = output_table(spark, folder, "quiz_stream_outbox")
     recorded = ledger_upsert(spark, data_dir, out_dir=folder)
     offers = offered_articles(spark, data_dir, out_dir)
     closed = materialized(closing_times(read_ledger(spark, data_dir), recorded, offers))
-    snapshots = read_table(spark, data_dir, "snapshots")
+    recurring = out_dir or files_per_batch
+    snapshots = stored_pages(spark, data_dir, folder) if recurring else read_table(spark, data_dir, "snapshots")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         links = lookup(first_links(batch, snapshots, rules), closed, "url", "left")

@@ -1,7 +1,13 @@
-"""What the fetch health stream holds once all input is in, stated plainly in DuckDB SQL."""
+"""What the streams of the fetch log hold once all input is in, stated plainly in DuckDB SQL."""
 
 from kumopost.plans.ledger_sql import SITE
 
+STREAM_PAGE_STORE = """
+SELECT url, status, fetched_at, CASE WHEN status BETWEEN 200 AND 299 THEN coalesce(html, '') END AS html
+FROM snapshots
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1
+"""
+
 STREAM_FETCH_HEALTH = f"""
 SELECT {SITE} AS site, timezone('UTC', fetched_at)::DATE AS fetch_day, count(*) AS n_fetches,
        count(*) FILTER (status BETWEEN 200 AND 299) AS n_ok, count(*) FILTER (status IN (403, 429)) AS n_blocked,

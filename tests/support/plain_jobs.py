@@ -9,7 +9,7 @@ from functools import cache
 from statistics import mean, median
 
 from kumopost.plans.ledger_sql import LEDGER_UPSERT
-from tests.support.plain_pages import page_of
+from tests.support.plain_pages import SPACE, page_of
 from tests.support.tables import records, run_sql, tuples
 
 KEYWORD = "별콩 행운퀴즈 정답"
@@ -141,6 +141,19 @@ class PlainJobs:
         counts = Counter(title for _, _, title, _ in self.pair_titles_answers())
         return ((title, count) for title, count in counts.items() if count * 200 >= counts.total())
 
+    def page_quarantine(self):
+        needed = Counter(url for request in self.requests for url in {request["index_url"], request["url"]})
+        for url in self.pages:
+            fetch = self.latest(url)
+            html = (fetch["html"] or "").encode().lower().decode()
+            faults = {
+                "empty": not html.strip(SPACE),
+                "not_html": not re.search("<[a-z]", html),
+                "cut_off": fetch["status"] == 206 or ("<html" in html and "</html" not in html),
+            }
+            if reason := next(filter(faults.get, faults), None):
+                yield url, fetch["status"], fetch["fetched_at"], reason, needed[url]
+
     def link_depth(self):
         hops = {request["index_url"]: 0 for request in self.requests}
         links, level = [(url, target) for url, _, target, _ in self.resolve_links()], 0

@@ -6,8 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kumopost.functions.markup import LINE_BREAK, find_elements, outline
+from kumopost.functions import markup
+from kumopost.functions.markup import LINE_BREAK, WHOLE_PAGE, outline
 from kumopost.functions.markup_repair import repaired
+from kumopost.functions.page_parts import anchor_parts, article_parts
+from kumopost.rules import QUIZ_RULES
 from tests.support.plain_pages import Page
 
 PIECES = (
@@ -20,7 +23,8 @@ soup = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 
 
 def found(html, selector):
-    return [("|".join(lines), href) for _, _, _, href, lines, _, _ in find_elements(html, frozenset([selector]))]
+    page = markup.Page(html)
+    return [("|".join(page.lines(element)), page.href(element)) for element in page.matching([selector])]
 
 
 @pytest.mark.parametrize(
@@ -45,6 +49,11 @@ def test_anchors(html, expected):
     assert found(html, "a") == expected
 
 
+def test_a_numeric_entity_ends_only_with_its_digits():
+    entities = f"&#{'0' * 5000}65;&#x{'0' * 40}42&#{'9' * 5000};"
+    assert found(f'<a href="{entities}">{entities}</a>', "a") == [("AB\ufffd", "AB\ufffd")]
+
+
 def test_classes_match_as_whole_case_sensitive_words():
     html = "<i class=Title>1</i><i class='sub-title'>2</i><i CLASS='big\ttitle'>3</i><i id=title>4</i>"
     assert found(html, ".title") == found(html, "i.title") == [("3", None)]
@@ -53,18 +62,22 @@ def test_classes_match_as_whole_case_sensitive_words():
 @given(soup)
 @settings(max_examples=500, deadline=None)
 def test_elements_agree_with_a_plain_tree(html):
-    elements = find_elements(html, frozenset(["strong"]), with_html=True)
-    nodes = Page(html).root.find("strong")
-    assert [(lines, empty) for *_, lines, empty, _ in elements] == [(node.lines(), not node.children) for node in nodes]
-    assert [Page(inner).root.lines() for *_, inner in elements] == [node.lines() for node in nodes]
+    page, nodes = markup.Page(html), Page(html).root.find("strong")
+    for element, node in zip(page.matching(["strong"]), nodes, strict=True):
+        assert page.lines(element) == node.lines() == Page(page.inner_html(element)).root.lines()
+        assert (page.text(element), page.is_empty(element)) == (node.text(), not node.children)
+        assert all(page.holds(element, [word]) == (word in node.text()) for word in ("가", " ", "& 가", "2 1"))
 
 
 @pytest.mark.parametrize(
-    "piece", ["<", "<a ", '<a b="', "<!--", "<div></b>", "<script ", "&#" + "9" * 50, "</", "<span></i>", "<p><b>x"]
+    "piece",
+    ["<", "<a ", '<a b="', "<!--", "<div></b>", "<script ", "&#" + "9" * 50, "</", "<span></i>", "<p><b>x"]
+    + ['<p class="text">words', "<h1>words", "<article>", "<strong>words", "<strong> ", "<a href=x>별콩 행운퀴즈 정답"],
 )
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
-    find_elements(piece * 40_000, frozenset(["body"]))
+    article_parts(piece * 40_000, QUIZ_RULES, with_html=True, for_pairing=True)
+    anchor_parts(piece * 40_000, QUIZ_RULES.keyword, outermost=True)
     repaired(piece * 40_000)
     outline(piece * 40_000)
     assert time.process_time() - started < 10
@@ -104,8 +117,8 @@ def test_a_broken_pair_is_mended_beside_any_amount_of_other_markup(bulk):
 def test_an_outline_holds_the_text_of_every_element(html):
     text, elements, lines = outline(html)
     spans = {pos: text[start : start + size].decode().replace(LINE_BREAK, "") for pos, _, _, start, size in elements}
-    everything = frozenset(selectors[0] for _, _, selectors, _, _ in elements)
-    assert spans == {element[0]: "".join(element[4]).strip() for element in find_elements(html, everything)}
+    page, tags = markup.Page(html), {selectors[0] for _, _, selectors, _, _ in elements}
+    assert spans == {element: page.text(element) for element in [WHOLE_PAGE, *page.matching(tags)]}
     assert all(line in spans[holder] for holder, line in lines)
 
 
@@ -117,4 +130,4 @@ def test_an_outline_grows_linearly_with_unclosed_paragraphs():
 @given(soup)
 @settings(max_examples=500, deadline=None)
 def test_mending_keeps_the_text(html):
-    assert found(repaired(html) or html, "body") == found(html, "body")
+    assert markup.Page(repaired(html) or html).lines(WHOLE_PAGE) == markup.Page(html).lines(WHOLE_PAGE)

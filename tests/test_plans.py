@@ -5,8 +5,10 @@ from pyspark.sql import DataFrameWriter
 
 from kumopost.operators.graph import hops_from
 from kumopost.operators.joins import lookup, thinned
+from kumopost.operators.pages import faulty_pages, served_urls
 from kumopost.operators.timeline import with_time_slices
 from kumopost.plans import backtest, feed, indicators, pages, quiz, screen
+from kumopost.sources.tables import read_table
 
 
 def plan_of(rows):
@@ -79,6 +81,7 @@ def wide_exchanges(node, column="html:string"):
 )
 def test_pages_are_chosen_before_any_html_is_shuffled(spark, odd_dir, settings, monkeypatch, job):
     settings(autoBroadcastJoinThreshold=-1, adaptive_enabled="false", codegen_wholeStage="false")
+    settings(maxMetadataStringLength=1000)
     steps, checkpoint = [], type(spark.range(0)).checkpoint
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
     steps.append(job(spark, odd_dir))
@@ -86,6 +89,18 @@ def test_pages_are_chosen_before_any_html_is_shuffled(spark, odd_dir, settings,
     assert filtered and all(filtered)
 
 
+def test_urls_are_chosen_below_the_aggregate_that_finds_their_latest_fetch(spark, sample_dir):
+    urls = read_table(spark, sample_dir, "ledger").select("url")
+    plan = plan_of(served_urls(read_table(spark, sample_dir, "snapshots"), urls))
+    above, _, below = plan.partition("partial_max_by")
+    assert "LeftSemi" in below and "LeftSemi" not in above and "html" not in plan
+
+
+def test_pages_are_judged_where_they_are_read(spark, sample_dir):
+    above, _, below = plan_of(faulty_pages(read_table(spark, sample_dir, "snapshots"))).partition("partial_max_by")
+    assert above.count("Exchange") == 1 and "html#" not in above and "Exchange" not in below
+
+
 def test_a_search_level_shuffles_only_its_frontiers_links(spark, settings, monkeypatch):
     settings(autoBroadcastJoinThreshold=-1, adaptive_enabled="false", codegen_wholeStage="false")
     steps, write = [], DataFrameWriter.parquet
