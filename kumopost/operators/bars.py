@@ -7,7 +7,7 @@ shuffle; after that a symbol has at most one row per calendar day, so windows by
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kumopost.functions.dates import LOCAL_UTC_OFFSET_HOURS, day_of
+from kumopost.functions.dates import LOCAL_UTC_OFFSET_HOURS, date_literals, day_of
 from kumopost.operators.joins import lookup
 from kumopost.operators.rows import latest_per_key, numbered_days
 
@@ -140,6 +140,38 @@ def split_adjusted(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def lacking_days(codes: DataFrame, window: DataFrame, dates: DataFrame) -> DataFrame:
+    """The codes that lack sound bars in a window of days: from `start_date` to `end_date`, and how many days.
+
+    `window` holds all current bars of those days, and any day that has one is a trading day. `dates` has the code and
+    day of every bar, however old. A day is missing only after a code's first bar, or if the code has none at all.
+    It is incomplete if its bar has a null value. The calendar and each code's lists have at most one entry per day.
+    """
+    trading_days = [day for (day,) in window.select("trade_date").distinct().collect()]
+    calendar = f"CAST(array({date_literals(trading_days)}) AS array<date>)"
+    has_null = " OR ".join(f"{name} IS NULL" for name in BAR_VALUES)
+    lists = "collect_list(trade_date) AS present", f"collect_list(trade_date) FILTER (WHERE {has_null}) AS incomplete"
+    firsts = dates.groupBy("code").agg(F.min("trade_date").alias("first_date"))
+    absent = f"array_except({calendar}, nvl(present, array()))"
+    return (
+        codes.join(firsts, "code", "left")
+        .join(window.groupBy("code").agg(*map(F.expr, lists)), "code", "left")
+        .selectExpr(
+            "code",
+            f"filter({absent}, day -> first_date IS NULL OR day > first_date) AS missing",
+            "nvl(incomplete, array()) AS incomplete",
+        )
+        .selectExpr(
+            "code",
+            "array_min(concat(missing, incomplete)) AS start_date",
+            "array_max(concat(missing, incomplete)) AS end_date",
+            "bigint(size(missing)) AS n_missing",
+            "bigint(size(incomplete)) AS n_incomplete",
+        )
+        .where("n_missing + n_incomplete > 0")
+    )
+
+
 def history_gaps(feed: DataFrame) -> DataFrame:
     """The runs of trading days that a symbol lacks between its own first and last bar."""
     days = feed.select(*BAR_KEY).distinct().join(numbered_days(feed, "trade_date"), "trade_date")

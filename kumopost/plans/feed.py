@@ -4,6 +4,7 @@ Jobs that take `files` can read loose `<code>.csv` downloads in place of the `ba
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from kumopost.operators import bars
 from kumopost.operators.rows import replaced_by_key
 from kumopost.operators.screen import with_listing_counts
 from kumopost.plans.inputs import all_bars
-from kumopost.rules import DEFAULT_AS_OF, MARKETS, SCREEN_RULES, ScreenRules
+from kumopost.rules import DEFAULT_ALERT_AS_OF, DEFAULT_AS_OF, MARKETS, SCREEN_RULES, ScreenRules
 from kumopost.sources.bar_files import accepted_bars, checked_files, rejected_symbols
-from kumopost.sources.outputs import output_table
+from kumopost.sources.outputs import output_table, stored_bars_between
 from kumopost.sources.tables import read_downloads, read_lookback, read_table, read_universe
 from kumopost.sources.workspace import cached, materialized, output_folder
 
@@ -37,10 +38,18 @@ def market_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_bars(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Compact the feed's polls, corrections and repeats into the stored `bars` table, one bar per code and day."""
-    feed = read_table(spark, data_dir, "bars")
+    """Compact the feed's polls, corrections and repeats to one bar per code and day, and return those.
+
+    The stored `bars` table takes in the ones that it lacks or has in an earlier version. It loses none that
+    downloads or earlier feeds gave it.
+    """
+    feed, table = read_table(spark, data_dir, "bars"), output_table(spark, output_folder(spark, out_dir), "bars")
     compacted = bars.current_bars(feed, F.count_distinct("fetched_at").alias("n_versions"))
-    return output_table(spark, output_folder(spark, out_dir), "bars").replace_all(compacted)
+    if not table.partitions():
+        return table.replace(compacted)
+    compacted = materialized(compacted)
+    table.update(bars.newer_bars(table.read(), compacted.drop("n_versions")), bars.latest_of_both)
+    return compacted
 
 
 def symbol_quarantine(spark: SparkSession, data_dir: str, *, files: str | None = None) -> DataFrame:
@@ -85,6 +94,33 @@ def bars_upsert(
     return table.merge(incoming, bars.merge_bars).fillna({"action": "kept"})
 
 
+def bar_fetch_list(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_ALERT_AS_OF,
+    rules: ScreenRules = SCREEN_RULES,
+    files: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The listed codes that lack bars which a screen on `as_of` needs, stored as `bar_fetch_list` for the downloader.
+
+    Each has the dates to ask for, and how its `last_download` ended: `ok`, `none`, or why it was rejected. The bars
+    are those that `bars_upsert` would leave, but only the lookback is merged, and the stored `bars` are only read.
+    """
+    folder, start = output_folder(spark, out_dir), rules.lookback_start(as_of)
+    feed, stored = read_table(spark, data_dir, "bars"), output_table(spark, folder, "bars")
+    checked = checked_files(read_downloads(spark, data_dir, files))
+    in_lookback = F.col("trade_date").between(start, as_of)
+    held = bars.latest_of_both(stored_bars_between(stored, start, as_of), feed.where(in_lookback))
+    with cached(checked), cached(bars.merge_bars(held, accepted_bars(checked).where(in_lookback))) as window:
+        dates = reduce(DataFrame.unionByName, (feed, stored.read(), accepted_bars(checked)))
+        lacking = bars.lacking_days(read_universe(spark, data_dir).select("code").distinct(), window, dates)
+        outcomes = checked.selectExpr("code", "nvl(reason, 'ok') AS last_download")
+        wanted = lacking.join(outcomes, "code", "left").fillna({"last_download": "none"})
+        return output_table(spark, folder, "bar_fetch_list").replace_all(wanted)
+
+
 def download_restatements(spark: SparkSession, data_dir: str, *, files: str | None = None) -> DataFrame:
     """The symbols whose latest download disagrees with the feed, and whether that is a share split or a correction.
 

@@ -1,6 +1,6 @@
 """The results of `feed`, stated plainly in DuckDB SQL over views named after the input tables."""
 
-from kumopost.rules import DEFAULT_AS_OF
+from kumopost.rules import DEFAULT_ALERT_AS_OF, DEFAULT_AS_OF
 
 FINITE_VALUES = """
     if(isfinite(high), high, NULL) AS high, if(isfinite(low), low, NULL) AS low,
@@ -89,6 +89,24 @@ UNION ALL
 SELECT *, 'kept' FROM stored ANTI JOIN taken USING (code, trade_date)
 """
 
+BAR_FETCH_LIST = f"""
+WITH history AS MATERIALIZED ({BARS_UPSERT}), calendar AS (
+    SELECT DISTINCT trade_date FROM history
+    WHERE trade_date BETWEEN DATE '{DEFAULT_ALERT_AS_OF}' - 121 AND DATE '{DEFAULT_ALERT_AS_OF}'
+), lacking AS (
+    SELECT code, min(trade_date) AS start_date, max(trade_date) AS end_date,
+           count(*) - count(action) AS n_missing, count(action) AS n_incomplete
+    FROM (SELECT DISTINCT code, trade_date FROM ({UNIVERSE}), calendar)
+    LEFT JOIN history USING (code, trade_date)
+    LEFT JOIN (SELECT code, min(trade_date) AS first_date FROM history GROUP BY code) USING (code)
+    WHERE if(action IS NULL, coalesce(trade_date > first_date, true),
+             high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL)
+    GROUP BY code
+)
+SELECT lacking.*, coalesce(reason, if(code IN (SELECT code FROM bar_files), 'ok', 'none')) AS last_download
+FROM lacking LEFT JOIN ({SYMBOL_QUARANTINE}) USING (code)
+"""
+
 DOWNLOAD_RESTATEMENTS = f"""
 WITH compared AS (
     SELECT code, count(*) AS n_common, count(*) FILTER (i.close IS DISTINCT FROM s.close) AS n_closes,

@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+import pytest
+
 from kumopost.plans import backtest, feed, ledger, quiz, screen
 from kumopost.sources.outputs import output_table
 from tests.support.tables import add_file, assert_same_rows, at, write_tables
@@ -89,6 +91,21 @@ def test_the_bar_upsert_takes_in_the_feed_and_rewrites_only_touched_months(spark
     assert [month for month, folder in versions.current().items() if before[month] != folder] == ["2025-02"]
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_compacting_the_feed_and_merging_downloads_lose_no_bar_in_either_order(spark, tmp_path, order):
+    fed = [("A", day, 1.0, 1.0, 1.0, 1, at(MARCH)) for day in (JANUARY, FEBRUARY)]
+    files = [download(1, "A", 1, f"{FEBRUARY},2,2,2,2", f"{MARCH},2,2,2,2")]
+    data_dir = write_tables(tmp_path / "in", bars=fed, bar_files=files)
+    for job in [feed.bars_upsert, feed.current_bars][::order]:
+        job(spark, data_dir, out_dir=tmp_path)
+    stored = output_table(spark, tmp_path, "bars")
+    assert_same_rows(stored.read()["trade_date", "close"], [(JANUARY, 1.0), (FEBRUARY, 2.0), (MARCH, 2.0)])
+    add_file(data_dir, "bars", [("A", JANUARY, 3.0, 3.0, 3.0, 3, at(MARCH, 2))])
+    compacted = feed.current_bars(spark, data_dir, out_dir=tmp_path)
+    assert_same_rows(compacted["trade_date", "close", "n_versions"], [(JANUARY, 3.0, 2), (FEBRUARY, 1.0, 1)])
+    assert_same_rows(stored.read()["trade_date", "close"], [(JANUARY, 3.0), (FEBRUARY, 2.0), (MARCH, 2.0)])
+
+
 def test_a_symbol_enters_and_leaves_the_quarantine_with_its_newest_file(spark, tmp_path):
     good = f"{MARCH},2,2,2,2"
     files = [download(1, "turns bad", 1, good), download(2, "turns good", 1, "x"), download(3, "absent", 1, "x")]
