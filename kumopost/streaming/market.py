@@ -1,6 +1,8 @@
 """Follow the bar feed: current bars, golden-cross signals and the standing list of matches."""
 
+import hashlib
 from collections.abc import Iterator
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from kumopost.operators.indicators import golden_crosses
 from kumopost.operators.joins import thinned
 from kumopost.operators.screen import matching_symbols, only_listed
 from kumopost.rules import SCREEN_RULES, ScreenRules
+from kumopost.sources.files import Files
 from kumopost.sources.outputs import output_table, read_bar_range
 from kumopost.sources.store import StoredTable
 from kumopost.sources.tables import read_universe, stream_table
@@ -95,18 +98,33 @@ def stream_stock_screen(
 ) -> DataFrame:
     """Keep `standing_matches`: the listed codes that pass the screen on the newest trading day seen.
 
-    A new day moves every symbol's lookback, so each batch screens the stored lookback afresh.
+    A batch screens only its own codes, and the others keep their verdicts. All are screened afresh when a new day
+    moves every lookback, when the listings or rules have changed, or when another job has written to `bars`.
     """
     folder = output_folder(spark, out_dir)
     bars, standing = output_table(spark, folder, "bars"), output_table(spark, folder, "standing_matches")
+    listings, screened = read_universe(spark, data_dir), Files(spark, f"{folder}/progress/screened")
+    listed = listings.select("code").distinct().selectExpr("count(*)", "bit_xor(xxhash64(code))").first()
+
+    def basis(bars_version: int, as_of: date) -> str:
+        """A name for all that the standing list rests on."""
+        return hashlib.sha256(repr((standing.versions.latest(), bars_version, as_of, rules, *listed)).encode()).hexdigest()
 
     def process(batch: DataFrame, _: int) -> None:
+        before = bars.versions.latest()[0]
         bars.update(batch, latest_of_both)
+        after = bars.versions.latest()[0]
         (as_of,) = bars.read(bars.partitions()[-1:]).agg(F.max("trade_date")).first()
-        if as_of is not None:
-            lookback = read_bar_range(bars, rules.lookback_start(as_of), as_of)
-            matches = only_listed(matching_symbols(lookback, rules), read_universe(spark, data_dir))
-            standing.replace_all(matches.select("code", F.lit(as_of).alias("as_of"), "last_date", "close"))
+        if as_of is None:
+            return
+        lookback, unchanged = read_bar_range(bars, rules.lookback_start(as_of), as_of), standing.read(())
+        if after <= before + 1 and screened.exists(basis(before, as_of)):
+            codes = materialized(batch.select("code").distinct())
+            lookback = thinned(lookback, codes, ["code"]).join(codes, "code", "left_semi")
+            unchanged = standing.read().join(codes, "code", "left_anti")
+        matches = only_listed(matching_symbols(lookback, rules), listings)
+        standing.replace_all(unchanged.union(matches.select("code", F.lit(as_of), "last_date", "close")))
+        screened.create_text(basis(after, as_of), "")
 
     catch_up(stream_table(spark, data_dir, "bars", files_per_batch), process, folder, "stock_screen")
     return standing.read()

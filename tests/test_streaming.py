@@ -6,6 +6,8 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kumopost.plans import feed
+from kumopost.rules import ScreenRules
 from kumopost.sources.store import StoredTable
 from kumopost.streaming import delivery, market, runner, web
 from tests.support.series import AS_OF, series
@@ -16,6 +18,7 @@ STREAMED = {
     market.stream_current_bars: ["bars"],
     market.stream_golden_crosses: ["bars"],
     market.stream_stock_screen: ["bars"],
+    web.stream_page_store: ["snapshots"],
     web.stream_new_articles: ["requests"],
     web.stream_new_answers: ["snapshots"],
     web.stream_fetch_health: ["snapshots"],
@@ -109,6 +112,28 @@ def test_a_match_lapses_when_another_symbol_moves_the_lookback(spark, tmp_path):
     assert market.stream_stock_screen(spark, data_dir, out_dir=tmp_path).isEmpty()
 
 
+def test_a_correction_screens_only_its_code_unless_anything_else_has_changed(spark, tmp_path, monkeypatch):
+    history, listings = [bar for code in "ABCD" for bar in series(code)], [("KOSPI", code, "가") for code in "ABC"]
+    data_dir = write_tables(tmp_path / "in", bars=history, listings=listings)
+    market.stream_stock_screen(spark, data_dir, out_dir=tmp_path)
+    screened, screen = [], market.matching_symbols
+    monkeypatch.setattr(market, "matching_symbols", lambda bars, rules: screened.append(bars) or screen(bars, rules))
+
+    def screened_and_matched(close, hour, **options):
+        add_file(data_dir, "bars", [("A", AS_OF, close, close, close, 1, at(AS_OF, hour))])
+        matches = market.stream_stock_screen(spark, data_dir, out_dir=tmp_path, **options)
+        return ["".join(sorted({row.code for row in rows.collect()})) for rows in (screened.pop(), matches)]
+
+    assert screened_and_matched(5000.0, 8) == ["A", "BC"]
+    assert screened_and_matched(950.0, 9) == ["A", "ABC"]
+    add_file(data_dir, "listings", [("KOSDAQ", "D", "나")])
+    assert screened_and_matched(950.0, 10) == ["ABCD", "ABCD"]
+    add_file(data_dir, "bar_files", [(1, "B", at(AS_OF, 11), f"Date,High,Low,Close,Volume\n{AS_OF},5000,5000,5000,1")])
+    feed.bars_upsert(spark, data_dir, out_dir=tmp_path)
+    assert screened_and_matched(950.0, 12) == ["ABCD", "ACD"]
+    assert screened_and_matched(950.0, 13, rules=ScreenRules(min_bars=79)) == ["ABCD", ""]
+
+
 def test_a_delivered_article_stays_closed_after_its_receipts_are_gone(spark, tmp_path):
     # A site made up for the test.
     site, day = "https://s.example", date(2025, 1, 5)
