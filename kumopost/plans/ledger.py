@@ -16,7 +16,7 @@ from kumopost.operators.rows import latest_per_key, replaced_by_key
 from kumopost.plans.backtest import screen_digest
 from kumopost.plans.inputs import offer_log, offered_articles, whole_ledger
 from kumopost.rules import SCREEN_RULES, ScreenRules
-from kumopost.sources.ledger_files import document_path, ledger_documents, ledger_entries, written_documents
+from kumopost.sources.ledger_files import document_path, ledger_documents, ledger_entries, write_documents
 from kumopost.sources.outputs import output_table
 from kumopost.sources.tables import read_ledger, read_sender_files, read_table
 from kumopost.sources.workspace import materialized, output_folder
@@ -133,7 +133,8 @@ def _export(ledger: DataFrame, folder: str) -> DataFrame:
     documents = materialized(ledger_documents(ledger))
     sites = output_table(ledger.sparkSession, folder, "exported_sites")
     emptied = sites.read().join(documents, "site", "left_anti").selectExpr("site", "0L", "'{}'")
-    sites.replace_all(written_documents(documents.union(emptied), folder))
+    write_documents(documents.union(emptied), folder)
+    sites.replace_all(documents.union(emptied).selectExpr("site", "n_entries", f"{document_path('site')} AS path"))
     return documents
 
 

@@ -1,11 +1,16 @@
-"""Small metadata files on whichever file system Spark itself reads and writes."""
+"""Small files and renames on whichever file system Spark itself reads and writes."""
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_RENAMES = 16
+# The schemes on which a plain rename takes the place of an existing file.
+_RENAME_REPLACES = ("file",)
+
 
 class Files:
     """The files below one folder, addressed by relative names."""
@@ -14,15 +19,22 @@ class Files:
         if set(str(folder)) & set("*?[]{}\\"):
             raise ValueError(f"{folder} would be read as a glob, not as one folder")
         self.folder = folder
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(str(folder)).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._spark, self._conf = spark, spark._jsparkSession.sessionState().newHadoopConf()
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
+        self._fs = self._hadoop_path(str(folder)).getFileSystem(self._conf)
 
     def _path(self, name: str):
         return self._hadoop_path(f"{self.folder}/{name}")
 
+    def _real_path(self):
+        """The folder, which is created if need be, on the file system that lies behind any mount table."""
+        self._fs.mkdirs(self._path(""))
+        return self._fs.resolvePath(self._path(""))
+
     def uri(self) -> str:
-        """The folder with its scheme and authority, as code outside the JVM needs it."""
-        return self._fs.makeQualified(self._hadoop_path(str(self.folder))).toUri().toASCIIString()
+        """Where the folder really is, with scheme and authority, as code outside the JVM needs it."""
+        return self._real_path().toUri().toASCIIString()
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
@@ -52,6 +64,33 @@ class Files:
         if self.exists(name) or not self._fs.rename(draft, self._path(name)):
             raise FileExistsError(f"another writer created {self.folder}/{name}")
 
+    def move_in(self, partitioned: str) -> None:
+        """Move the single file of each `<column>=<name>` folder of a Spark write here, under that name.
+
+        A file takes the place of its earlier version in one step, so a reader never finds half of one or none.
+        """
+        target = self._real_path()
+        system, scheme = target.getFileSystem(self._conf), target.toUri().getScheme()
+        # Without its checksum file, a local file can be rewritten by any other program.
+        system = system.getRawFileSystem() if scheme == "file" and "getRawFileSystem" in dir(system) else system
+        overwrite = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+        overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+
+        def move(status) -> None:
+            source = status.getPath()
+            final = self._hadoop_path(target, source.getParent().getName().partition("=")[2])
+            if (scheme in _RENAME_REPLACES or not system.exists(final)) and system.rename(source, final):
+                return
+            if self._conf.get(f"fs.AbstractFileSystem.{scheme}.impl"):
+                self._hadoop.FileContext.getFileContext(target.toUri(), self._conf).rename(source, final, overwrite)
+            else:
+                # An object store has no such rename, but shows an upload only once it is complete.
+                self._hadoop.FileUtil.copy(system, source, system, final, False, True, self._conf)
+
+        written = self._hadoop_path(Files(self._spark, partitioned)._real_path(), "*=*/part-*")
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(move, system.globStatus(written)))
+
     @contextmanager
     def own_folder(self) -> Iterator[str]:
         """The path of a new subfolder, which is removed with its content at the end of the `with` block."""

@@ -1,8 +1,5 @@
 """The senders' state files: one JSON object from article url to `{"date": ..., "timestamp": ...}`."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +8,6 @@ from kumopost.functions.text import filled, json_string, literal
 from kumopost.functions.web import site_of
 from kumopost.operators.rows import exploded, joined_in_order, latest_per_key
 from kumopost.sources.files import Files
-from kumopost.sources.task_files import Draft, Folder
 
 DOCUMENTS = "ledger_documents"
 
@@ -91,27 +87,21 @@ def ledger_documents(ledger: DataFrame) -> DataFrame:
     return documents.selectExpr("site", "n_rows AS n_entries", r"concat('{\n', text, '\n}') AS body")
 
 
-def document_path(site: str) -> str:
-    """Where in the output folder a site's file lies. A site can be any text; a hash keeps the names distinct."""
+def _document_name(site: str) -> str:
+    """A site can be any text; a hash keeps the names distinct."""
     readable = f"left(regexp_replace({site}, '[^0-9A-Za-z.]+', '-'), 80)"
-    return f"concat('{DOCUMENTS}/site-', {readable}, '-', md5({site}), '.json')"
+    return f"concat('site-', {readable}, '-', md5({site}), '.json')"
 
 
-def written_documents(documents: DataFrame, out_dir: str) -> DataFrame:
-    """`site`, `n_entries` and `path` of the documents, each of which is written to its path as this is computed.
+def document_path(site: str) -> str:
+    """Where in the output folder a site's file lies."""
+    return f"concat('{DOCUMENTS}/', {_document_name(site)})"
 
-    A file takes the place of its earlier version in one step, so a sender never reads half of one.
-    """
-    uri = Files(documents.sparkSession, f"{out_dir}/{DOCUMENTS}").uri()
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = Folder(uri)
-        for batch in batches:
-            for path, body in zip(batch["path"].to_pylist(), batch["body"]):
-                with Draft(folder) as draft:
-                    draft.write(body.as_py())
-                    draft.publish(path.removeprefix(f"{DOCUMENTS}/"))
-            yield batch.drop_columns("body")
-
-    files = documents.selectExpr("site", "n_entries", f"{document_path('site')} AS path", "binary(body) AS body")
-    return files.mapInArrow(write, "site string, n_entries bigint, path string")
+
+def write_documents(documents: DataFrame, out_dir: str) -> None:
+    """Write each `site`'s `body` to its path, on any file system that Spark can write to."""
+    # The text writer ends every row with a separator. Letting that be the closing brace adds nothing to the file.
+    files = documents.selectExpr(f"{_document_name('site')} AS name", "left(body, length(body) - 1) AS value")
+    with Files(documents.sparkSession, out_dir).own_folder() as drafts:
+        files.write.partitionBy("name").text(f"{drafts}/{DOCUMENTS}", compression="none", lineSep="}")
+        Files(documents.sparkSession, f"{out_dir}/{DOCUMENTS}").move_in(f"{drafts}/{DOCUMENTS}")

@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from kumopost.plans import ledger
 from kumopost.sources.ledger_files import ledger_entries
 from kumopost.sources.outputs import output_table
+from tests.support.mounts import behind_a_mount_table
 from tests.support.plain_jobs import file_entries
 from tests.support.tables import add_file, assert_same_rows, at, write_tables
 
@@ -72,6 +73,18 @@ def test_a_second_export_replaces_the_documents(spark, odd_dir, tmp_path):
     assert exported() == [only.body, *["{}"] * len(documents)]
 
 
+def test_documents_are_written_and_replaced_behind_a_mount_table(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", ledger=[("s://a/1", None, None)])
+    out_dir = behind_a_mount_table(spark, tmp_path)
+    (document,) = ledger.ledger_export(spark, data_dir, out_dir=out_dir).collect()
+    (file,) = (tmp_path / "ledger_documents").iterdir()
+    assert file.read_text() == document.body
+    add_file(data_dir, "ledger", [("s://a/2", None, None)])
+    entries = ledger.sender_state_sync(spark, data_dir, out_dir=out_dir).collect()
+    assert {tmp_path / entry.path for entry in entries} == {file}
+    assert list(json.loads(file.read_text())) == ["s://a/1", "s://a/2"]
+
+
 @pytest.mark.parametrize("job", [ledger.ledger_upsert, ledger.ledger_consolidate])
 def test_merging_the_same_input_again_changes_no_entry(spark, odd_dir, tmp_path, job):
     first, second = (job(spark, odd_dir, out_dir=tmp_path)["url", "date_label", "processed_at"] for _ in range(2))

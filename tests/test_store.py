@@ -110,6 +110,17 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
     assert files.read_text("a/b.json") == "하나"
 
 
+@pytest.mark.parametrize("overwriting_rename", ["org.apache.hadoop.fs.local.LocalFs", ""])
+def test_a_file_is_replaced_even_where_a_plain_rename_refuses(spark, tmp_path, monkeypatch, overwriting_rename):
+    monkeypatch.setattr("kumopost.sources.files._RENAME_REPLACES", ())
+    files = Files(spark, tmp_path / "final")
+    files._conf.set("fs.AbstractFileSystem.file.impl", overwriting_rename)
+    for text in ("old", "new"):
+        spark.sql(f"SELECT 'a.txt' AS name, '{text}'").write.partitionBy("name").text(f"{tmp_path}/{text}")
+        files.move_in(f"{tmp_path}/{text}")
+        assert (tmp_path / "final" / "a.txt").read_text() == f"{text}\n"
+
+
 def test_a_folder_that_reads_as_a_glob_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="glob"):
         Files(spark, tmp_path / "run[1]")
