@@ -26,11 +26,11 @@ from pyspark.sql.types import StructType
 
 from kumopost.llm.batches import LOAD_BYTES, utf8
 from kumopost.llm.ranges import range_cuts, range_number
+from kumopost.llm.task_files import Draft, Folder, arrow_uri
 from kumopost.llm.warc_records import packed_record, unpacked_records
 from kumopost.operators.joins import lookup
 from kumopost.shipping import ship_with_tasks
 from kumopost.sources.files import Files
-from kumopost.sources.task_files import Draft, Folder
 from kumopost.sources.workspace import scratch_tables
 
 ship_with_tasks(__name__)
@@ -76,11 +76,13 @@ def write_warc(
     Of pages with equal payloads, the one with the smallest id is a response and the others revisit it.
     Repeated rows each get a record, and all that tie for the smallest id are responses. Null html is an
     empty payload, a null or empty url is `about:blank`, and a page with a null id is a response that is
-    sorted first. No pages give an empty archive. Other columns are ignored. Html is shuffled once.
+    sorted first. A page of any length is one whole record, so a file may exceed its size by one page. No pages give
+    an empty archive. Other columns are ignored. Html is shuffled once.
     """
     files = Files(pages.sparkSession, folder)
     if files.exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds an archive")
+    writer = _ShardWriter(arrow_uri(files), layout)
     rows = pages.select(
         F.col(id_col).cast("bigint").alias("id"), utf8(url_col).alias("url"), utf8(html_col).alias("payload")
     ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
@@ -93,7 +95,7 @@ def write_warc(
             .withColumn("shard", range_number(F.col("id"), cuts))
             .repartitionById(len(cuts) + 1, "shard")
             .sortWithinPartitions("shard", "id", "digest", F.col("url").asc_nulls_first())
-            .mapInArrow(_ShardWriter(files.uri(), layout).write, "shard int, manifest string")
+            .mapInArrow(writer.write, "shard int, manifest string")
             .collect()
         )
     files.create_text(MANIFEST, json.dumps({"shards": [name for _, name in sorted(shards)]}, indent=1))
@@ -107,7 +109,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     files = Files(spark, folder)
     if not files.exists(MANIFEST):
         raise FileNotFoundError(f"{folder} holds no committed archive")
-    shards, uri = json.loads(files.read_text(MANIFEST))["shards"], files.uri()
+    shards, uri = json.loads(files.read_text(MANIFEST))["shards"], arrow_uri(files)
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

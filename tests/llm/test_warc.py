@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 
 from kumopost.llm.warc import MANIFEST, ArchiveLayout, read_warc, write_warc
 from tests.llm.support import by_id, prose, with_clashes
+from tests.support.mounts import behind_a_mount_table
 
 PAGES = "page_id bigint, url string, html string"
 SMALL = ArchiveLayout(shard_bytes=60_000, file_bytes=8_000)
@@ -113,3 +114,17 @@ def test_a_damaged_file_fails_the_read(spark, tmp_path):
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     write_warc(spark.createDataFrame([], PAGES), str(tmp_path / "new"))
     assert read_warc(spark, str(tmp_path / "new")).collect() == []
+
+
+def test_an_archive_behind_a_mount_table_is_the_same(spark, archive, tmp_path):
+    folder = f"{behind_a_mount_table(spark, tmp_path)}/warc"
+    write_warc(spark.createDataFrame(sample_pages(), PAGES), folder, SMALL)
+    assert stored_bytes(tmp_path / "warc") == stored_bytes(archive)
+    assert read_warc(spark, folder).count() == len(sample_pages())
+
+
+def test_a_file_system_that_tasks_cannot_open_is_refused_before_any_page_is_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kumopost.sources.files.Files.uri", lambda _: "made-up://host/warc")
+    unreadable = spark.range(1).selectExpr("id AS page_id", "'' AS url", "string(raise_error('read')) AS html")
+    with pytest.raises(ValueError, match="file systems"):
+        write_warc(unreadable, str(tmp_path))
