@@ -5,7 +5,7 @@ scaled so that a text has kernel 1 with itself. The Nyström method stands a few
 whole kernel matrix, and one ridge regression per language is fitted against all others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kumopost.llm.arrays import byte_strings, flat_bytes, offsets_of
+from kumopost.llm.arrays import GOLDEN, flat_bytes, offsets_of, owners, run_starts, sorted_distinct
 from kumopost.llm.batches import text_loads, utf8, with_results
 from kumopost.shipping import ship_with_tasks
 from kumopost.sources.workspace import scratch_tables
@@ -23,35 +23,62 @@ ship_with_tasks(__name__)
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
-# N-grams are hashed to this many presence bits.
-_FEATURE_BITS = 16
-_MULTIPLIER = np.uint32(0x9E3779B1)
+# The model travels with every task. These bound the n-grams of all landmarks together, and its weights.
+MAX_LANDMARK_NGRAMS = 1 << 21
+MAX_WEIGHTS = 1 << 26
+
+# An n-gram is known by the upper 52 bits of its hash. While they are sorted, the others hold the number of its text.
+_TEXT_NUMBER = np.uint64((1 << 12) - 1)
 _LOAD_BYTES = 1 << 17
+_NGRAMS_PER_PRODUCT = 1 << 13
 _FITTING_TASKS = 12
 
 
-def presence_bits(texts: pa.Array, longest_ngram: int) -> np.ndarray:
-    """A row per valid UTF-8 text that says which n-grams it has, when lower-cased and set between spaces."""
+@dataclass(frozen=True)
+class NgramSets:
+    """Which texts have which n-grams, as entries sorted by column. A row is a text, and a column indexes `hashes`."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    hashes: np.ndarray
+
+    def scaled_product(self, vocabulary: np.ndarray, matrix: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The presence rows at unit length, times a matrix that gives its rows by their place in a sorted vocabulary.
+
+        An n-gram outside the vocabulary adds nothing to the product, but counts towards its text's length.
+        """
+        sizes, places = np.bincount(self.rows), np.searchsorted(vocabulary, self.hashes)
+        known = vocabulary.take(places, mode="clip") == self.hashes
+        entries, places = known[self.columns], places[known]
+        rows, columns = self.rows[entries], (known.cumsum() - 1)[self.columns[entries]]
+        product = np.zeros((len(sizes), matrix(places[:0]).shape[1]))
+        for start in range(0, len(places), _NGRAMS_PER_PRODUCT):
+            part = places[start : start + _NGRAMS_PER_PRODUCT]
+            inside = slice(*np.searchsorted(columns, [start, start + len(part)]))
+            present = np.zeros((len(sizes), len(part)), np.float32)
+            present[rows[inside], columns[inside] - start] = 1
+            product += present @ matrix(part)
+        return product / np.sqrt(sizes)[:, None]
+
+
+def ngram_sets(texts: pa.Array, longest_ngram: int) -> NgramSets:
+    """The distinct n-grams of a load of valid UTF-8 texts, when lower-cased and set between spaces."""
     margin = " " * longest_ngram
     padded = [f" {text.decode().lower()}{margin}" for text in texts.to_pylist()]
     characters = np.frombuffer(("".join(padded) + margin).encode("utf-32-le"), "<u4")
     offsets = offsets_of([len(text) for text in padded])
-    # N-grams that would reach into the next text are sent to a spare row.
-    rows = np.repeat(np.arange(len(texts)) << _FEATURE_BITS, np.diff(offsets))
-    rows[offsets[1:, None] - np.arange(1, longest_ngram)] = len(texts) << _FEATURE_BITS
-    present, hashes = np.zeros((len(texts) + 1) << _FEATURE_BITS, bool), np.zeros(len(rows), np.uint32)
+    numbers, hashes, found = owners(offsets).view(np.uint64), np.full(offsets[-1], GOLDEN), []
     for step in range(longest_ngram):
-        hashes = ((hashes ^ (hashes >> 15)) + characters[step : step + len(rows)]) * _MULTIPLIER
-        present[rows + (hashes >> (32 - _FEATURE_BITS))] = True
-    return present.reshape(len(texts) + 1, -1)[:-1]
-
-
-def _scaled_product(present: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Presence rows at unit length times a matrix. Only the n-grams that occur in this batch take part."""
-    occurring = np.flatnonzero(present.any(axis=0))
-    rows = present.take(occurring, axis=1).astype(np.float32)
-    lengths = np.sqrt(rows.sum(axis=1, dtype=np.float64, keepdims=True))
-    return rows @ matrix.take(occurring, axis=0).astype(np.float32) / lengths
+        hashes ^= hashes >> 32
+        hashes += characters[step : step + len(hashes)]
+        hashes *= GOLDEN
+        entries = hashes & ~_TEXT_NUMBER | numbers
+        # N-grams that would reach into the next text become copies of the last one that doesn't.
+        entries[offsets[1:, None] - np.arange(1, longest_ngram)] = entries[offsets[1:, None] - longest_ngram]
+        found.append(sorted_distinct(entries))
+    entries = np.concatenate(found)
+    firsts = run_starts(entries & ~_TEXT_NUMBER)
+    return NgramSets((entries & _TEXT_NUMBER).view(np.int64), firsts.cumsum() - 1, entries[firsts] & ~_TEXT_NUMBER)
 
 
 def _confidence(responses: np.ndarray) -> np.ndarray:
@@ -63,18 +90,23 @@ def _confidence(responses: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The landmarks times their dual coefficients: a row per hashed n-gram and a column per language."""
+    """The landmarks times their dual coefficients: a row per n-gram of `vocabulary` and a column per language."""
 
     languages: tuple[str, ...]
+    vocabulary: np.ndarray
     weights: np.ndarray
     longest_ngram: int
 
+    def responses(self, texts: pa.Array) -> np.ndarray:
+        """What each language's regression gives for each text."""
+        return ngram_sets(texts, self.longest_ngram).scaled_product(self.vocabulary, self.weights.__getitem__)
+
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The language and score of each text. An empty one is undetermined."""
         chosen, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         readable = np.flatnonzero(np.diff(flat_bytes(texts)[1]))
         if self.languages and len(readable):
-            responses = _scaled_product(presence_bits(texts.take(readable), self.longest_ngram), self.weights)
+            responses = self.responses(texts.take(readable))
             chosen[readable], scores[readable] = responses.argmax(axis=1), _confidence(responses)
         return pa.array([*self.languages, UNDETERMINED]).take(chosen), scores
 
@@ -103,8 +135,9 @@ def fit_language_model(
     """Fit on at most `examples_per_language` distinct whole texts of each language, chosen by their hash.
 
     Rows without a label or a letter are ignored, copies count once, and no rows give a model without
-    languages. Landmarks are shared out evenly, at least one per language, and only their presence bits are
-    collected. `ridge` is the penalty per example. More than `MAX_LANGUAGES` labels are refused.
+    languages. Landmarks are shared out evenly, at least one per language, and only their n-grams are collected:
+    of one that exceeds its share of `MAX_LANDMARK_NGRAMS`, an even sample. That only bounds the model, as examples
+    always count with all their n-grams. `ridge` is the penalty per example. More than `MAX_LANGUAGES` are refused.
     """
     rows = labelled.select(F.col(label_col).cast("string").alias("label"), _lettered(text_col).alias("text"))
     rows = rows.where("label IS NOT NULL AND length(text) > 0").withColumn("lot", F.xxhash64("text"))
@@ -115,15 +148,17 @@ def fit_language_model(
             raise ValueError(f"{label_col} has more than {MAX_LANGUAGES} values")
         languages = tuple(label for label, _ in counts)
         if not languages:
-            return LanguageModel((), np.zeros((1 << _FEATURE_BITS, 0), np.float32), longest_ngram)
+            return LanguageModel((), np.zeros(0, np.uint64), np.zeros((0, 0), np.float32), longest_ngram)
         ranked = stored(_lowest_lots(lots, counts, examples_per_language))
-        leading = ranked.where(F.col("rank") <= -(-n_landmarks // len(languages)))
+        per_language = -(-n_landmarks // len(languages))
+        leading = ranked.where(F.col("rank") <= per_language)
         is_example, is_landmark = (_within(part.groupBy("label").max("lot").collect()) for part in (ranked, leading))
         examples = stored(rows.where(is_example).distinct().repartition(_FITTING_TASKS))
-        landmarks = _landmarks(examples.where(is_landmark), longest_ngram)
+        share = MAX_LANDMARK_NGRAMS // sum(min(count, per_language) for _, count in counts)
+        landmarks = _Landmarks(_collect_ngrams(examples.where(is_landmark), longest_ngram, share), len(languages))
         moments = _moments(examples, landmarks, languages, longest_ngram)
         n_examples = examples.count()
-    return LanguageModel(languages, _solve(landmarks, moments, ridge * n_examples), longest_ngram)
+    return LanguageModel(languages, landmarks.vocabulary, _solve(landmarks, moments, ridge * n_examples), longest_ngram)
 
 
 def _lettered(text_col: str) -> Column:
@@ -146,34 +181,53 @@ def _within(limits: list[tuple[str, int]]) -> Column:
     return F.col("lot") <= F.create_map(*(F.lit(value) for limit in limits for value in limit))[F.col("label")]
 
 
-def _landmarks(examples: DataFrame, longest_ngram: int) -> np.ndarray:
-    """The presence bits of the examples, as one column each."""
+def _collect_ngrams(examples: DataFrame, longest_ngram: int, limit: int) -> list[np.ndarray]:
+    """The hashes of each example's n-grams; the lowest, if they are too many."""
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for load in text_loads(batch["text"], _LOAD_BYTES):
-                bits = np.packbits(presence_bits(batch["text"][load], longest_ngram), axis=1)
-                strings = byte_strings(bits, np.arange(len(bits) + 1) * bits.shape[1])
-                yield pa.record_batch({"bits": strings.cast(pa.binary())})
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for text in (batch["text"][row : row + 1] for batch in batches for row in range(len(batch))):
+            yield pa.record_batch({"hashes": [np.sort(ngram_sets(text, longest_ngram).hashes)[:limit].tobytes()]})
+
+    rows = examples.select("text").mapInArrow(hashed, "hashes binary").collect()
+    return [np.frombuffer(hashes, np.uint64) for hashes in sorted(bytes(row.hashes) for row in rows)]
+
+
+class _Landmarks:
+    """For each n-gram of a sorted `vocabulary`, a bit per landmark. If weights run short, the rarest are left out."""
+
+    def __init__(self, sets: list[np.ndarray], n_languages: int) -> None:
+        ngrams, counts = np.unique(np.concatenate(sets), return_counts=True)
+        self.vocabulary = np.sort(ngrams[np.argsort(-counts, kind="stable")[: MAX_WEIGHTS // n_languages]])
+        self._bits, self.lengths = np.zeros((len(self.vocabulary), -(-len(sets) // 8)), np.uint8), np.ones(len(sets))
+        for number, hashes in enumerate(sets):
+            places = np.searchsorted(self.vocabulary, hashes)
+            places = places[self.vocabulary.take(places, mode="clip") == hashes]
+            self._bits[places, number // 8] |= 128 >> number % 8
+            self.lengths[number] = np.sqrt(max(1, len(places)))
 
-    rows = sorted(bytes(row.bits) for row in examples.select("text").mapInArrow(packed, "bits binary").collect())
-    return np.unpackbits(np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1), axis=1).T.copy()
+    def presence(self, places: np.ndarray | slice) -> np.ndarray:
+        """A row per chosen n-gram and a column per landmark."""
+        return np.unpackbits(self._bits[places], axis=1, count=len(self.lengths)).astype(np.float32)
 
+    def parts(self) -> Iterator[np.ndarray]:
+        """The `presence` of the whole vocabulary, a bounded part at a time."""
+        starts = range(0, len(self.vocabulary), _NGRAMS_PER_PRODUCT)
+        return (self.presence(slice(start, start + _NGRAMS_PER_PRODUCT)) for start in starts)
 
-def _kernel(present: np.ndarray, landmarks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return _scaled_product(present, landmarks) / lengths
+    def kernel(self, sets: NgramSets) -> np.ndarray:
+        """A row per text and a column per landmark."""
+        return sets.scaled_product(self.vocabulary, self.presence) / self.lengths
 
 
-def _moments(examples: DataFrame, landmarks: np.ndarray, languages: tuple[str, ...], longest_ngram: int) -> np.ndarray:
+def _moments(examples: DataFrame, landmarks: _Landmarks, languages: tuple[str, ...], longest_ngram: int) -> np.ndarray:
     """K'K beside K'Y, for the kernel K of examples and landmarks and the one-versus-rest targets Y."""
-    lengths = np.sqrt(landmarks.sum(axis=0))
-    shape = (len(lengths), len(lengths) + len(languages))
+    shape = (len(landmarks.lengths), len(landmarks.lengths) + len(languages))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
             for load in text_loads(batch["text"], _LOAD_BYTES):
-                kernel = _kernel(presence_bits(batch["text"][load], longest_ngram), landmarks, lengths)
+                kernel = landmarks.kernel(ngram_sets(batch["text"][load], longest_ngram))
                 targets = batch["label"][load].to_numpy(zero_copy_only=False)[:, None] == np.array(languages, object)
                 total += kernel.T @ np.hstack((kernel, targets))
         yield pa.record_batch({"total": [total.tobytes()]})
@@ -182,13 +236,13 @@ def _moments(examples: DataFrame, landmarks: np.ndarray, languages: tuple[str, .
     return sum(np.frombuffer(part.total).reshape(shape) for part in parts)
 
 
-def _solve(landmarks: np.ndarray, moments: np.ndarray, penalty: float) -> np.ndarray:
+def _solve(landmarks: _Landmarks, moments: np.ndarray, penalty: float) -> np.ndarray:
     """Ridge regression in the Nyström feature space, mapped back to a weight per n-gram and language."""
-    lengths = np.sqrt(landmarks.sum(axis=0))
-    values, vectors = np.linalg.eigh(_kernel(landmarks.T, landmarks, lengths))
+    lengths = landmarks.lengths
+    values, vectors = np.linalg.eigh(sum(part.T @ part for part in landmarks.parts()) / np.outer(lengths, lengths))
     significant = values > 1e-8 * values[-1]
     features = vectors[:, significant] / np.sqrt(values[significant])
     gram, targets = np.hsplit(moments, [len(lengths)])
     normal = features.T @ gram @ features + penalty * np.eye(features.shape[1])
     coefficients = features @ np.linalg.solve(normal, features.T @ targets) / lengths[:, None]
-    return np.concatenate([rows @ coefficients for rows in np.array_split(landmarks, 16)]).astype(np.float32)
+    return np.concatenate([(part @ coefficients).astype(np.float32) for part in landmarks.parts()])

@@ -1,12 +1,13 @@
 """Language identification by held-out accuracy, and against kernel ridge regression solved directly."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from kumopost.llm.language import fit_language_model, identify_languages, presence_bits
+from kumopost.llm.language import fit_language_model, identify_languages, ngram_sets
 from tests.llm.support import LANGUAGES, by_id, documents, prose, with_clashes
 
 LABELLED = "text string, lang string"
@@ -58,21 +59,55 @@ def test_without_examples_everything_is_undetermined(spark):
     ) == [(0, "und", 0)]
 
 
-def test_presence_bits_count_the_shared_ngrams():
-    def ngrams(text):
-        padded = f" {text.lower()}   "
-        return {padded[start : start + n] for n in (1, 2, 3) for start in range(len(padded) - n + 1)}
+def ngrams(text, longest):
+    padded = f" {text.lower()}{' ' * longest}"
+    return {padded[start : start + n] for n in range(1, longest + 1) for start in range(len(padded) - n + 1)}
 
-    texts = ["Banana", "bandana é", "x"]
-    bits = presence_bits(pa.array(texts).cast(pa.binary()), 3).astype(int)
-    assert (bits @ bits.T).tolist() == [[len(ngrams(a) & ngrams(b)) for b in texts] for a in texts]
 
+def as_bytes(texts):
+    return pa.array(texts).cast(pa.binary())
 
-def test_with_every_example_a_landmark_the_fit_is_exact_kernel_ridge_regression(spark):
-    rows, fresh = examples(4, (6, 6, 6)), examples(5, (2, 2, 2))
-    fitted = fit_language_model(spark.createDataFrame(rows, LABELLED), n_landmarks=18, ridge=0.01)
-    bits = presence_bits(pa.array([text for text, _ in rows + fresh]).cast(pa.binary()), 4)
-    known, unseen = np.split(bits / np.sqrt(bits.sum(axis=1, keepdims=True)), [len(rows)])
-    targets = np.array([[language == other for other in LANGUAGES] for _, language in rows], float)
-    dual = np.linalg.solve(known @ known.T + 0.01 * len(rows) * np.eye(len(rows)), targets)
-    assert unseen @ fitted.weights == pytest.approx(unseen @ known.T @ dual, abs=1e-5)
+
+def test_hashed_sets_share_exactly_the_ngrams_of_the_texts():
+    texts = ["Banana", "bandana é", "x", "\x00\x00x"]
+    sets = ngram_sets(as_bytes(texts), 3)
+    hashed = [set(sets.hashes[sets.columns[sets.rows == row]]) for row in range(len(texts))]
+    plain = [ngrams(text, 3) for text in texts]
+    assert [len(a & b) for a, b in product(hashed, hashed)] == [len(a & b) for a, b in product(plain, plain)]
+
+
+# Made-up languages: the first letter and the size of each one's alphabet, and its longest word.
+SCRIPTS = {"cyrillic": (0x430, 32, 9), "han": (0x4E00, 5000, 3), "hangul": (0xAC00, 2000, 4), "latin": (0x61, 26, 9)}
+
+
+def written_in(script, rng, n_words):
+    first, size, longest = SCRIPTS[script]
+    letters = range(first, first + size)
+    return " ".join("".join(map(chr, rng.choices(letters, k=rng.randint(1, longest)))) for _ in range(n_words))
+
+
+def test_with_every_example_a_landmark_the_fit_is_exact_for_texts_of_any_length(spark):
+    rng = random.Random(4)
+    rows = [(written_in(script, rng, 150), script) for script in SCRIPTS for _ in range(8)]
+    fitted = fit_language_model(spark.createDataFrame(rows, LABELLED), n_landmarks=32, ridge=0.01)
+    known = [ngrams(text, 4) for text, _ in rows]
+
+    def kernel(own):
+        return [len(own & other) / np.sqrt(len(own) * len(other)) for other in known]
+
+    targets = np.array([[script == other for other in SCRIPTS] for _, script in rows], float)
+    dual = np.linalg.solve(np.array(list(map(kernel, known))) + 0.01 * len(rows) * np.eye(len(rows)), targets)
+    for script, n_words in product(SCRIPTS, (20, 200_000)):
+        text = written_in(script, rng, n_words)
+        assert fitted.responses(as_bytes([text]))[0] == pytest.approx(kernel(ngrams(text, 4)) @ dual, abs=1e-5)
+        assert fitted.predict(as_bytes([text]))[0].to_pylist() == [script]
+
+
+def test_very_long_examples_give_a_bounded_model_that_still_tells_them_apart(spark, monkeypatch):
+    monkeypatch.setattr("kumopost.llm.language.MAX_LANDMARK_NGRAMS", 40_000)
+    monkeypatch.setattr("kumopost.llm.language.MAX_WEIGHTS", 100_000)
+    rng = random.Random(5)
+    rows = [(written_in(script, rng, 5000), script) for script in [*SCRIPTS] * 2]
+    fitted = fit_language_model(spark.createDataFrame(rows, LABELLED))
+    assert fitted.weights.size == 100_000
+    assert fitted.predict(as_bytes([written_in(script, rng, 200) for script in SCRIPTS]))[0].to_pylist() == [*SCRIPTS]
