@@ -1,18 +1,40 @@
 """The wording of common licenses and of the notices that apply them, by SPDX identifier where there is one."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from kumopost.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The templates travel with every task, so their size is bounded.
+MAX_TEMPLATE_WORDS = 1_000_000
+
 
 class Template(NamedTuple):
-    """One wording of a license. Case and punctuation don't matter."""
+    """One wording of a license. Case and punctuation don't matter, and any word may differ but those named here.
+
+    A passage that lacks one of the `cues` is no match at all. One that lacks one of the `names`, or in which the first
+    number after the first name is not the `version`, is a variant that may be another license. Each must be unbroken.
+    """
 
     license: str
     form: str
     text: str
+    cues: tuple[str, ...] = ()
+    names: tuple[str, ...] = ()
+    version: str | None = None
+
+
+def read_templates(table: DataFrame) -> list[Template]:
+    """Templates from a table with their fields as columns, of which the last three may be missing or null."""
+    rows = table.select(*(name for name in Template._fields if name in table.columns))
+    if (rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) > 16 * MAX_TEMPLATE_WORDS:
+        raise ValueError(f"templates may have at most {MAX_TEMPLATE_WORDS} words in all")
+    given = ({name: value for name, value in row.asDict().items() if value is not None} for row in rows.collect())
+    return sorted((Template(**fields) for fields in given), key=lambda template: template[:3])
 
 
 # The full texts of the short permissive licenses, and the standard file headers of the long ones.
@@ -42,7 +64,7 @@ Redistribution and use in source and binary forms, with or without modification,
 following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list
 of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
 notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
-with the distribution. {third_clause} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+with the distribution. {more_clauses} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
 AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
 FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
 FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
@@ -50,10 +72,14 @@ PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR B
 CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
 OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-_BSD_THIRD_CLAUSE = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+_NO_ENDORSEMENT = """
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission."""
 
+_ADVERTISING = """
+All advertising materials mentioning features or use of this software must display the following acknowledgement:
+This product includes software developed by the copyright holder."""
+
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
 the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
@@ -65,21 +91,55 @@ _MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+_OLD_MOZILLA_HEADER = """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this
+file except in compliance with the License. You may obtain a copy of the License at https://www.mozilla.org/MPL/
+Software distributed under the License is distributed on an "AS IS" basis, WITHOUT WARRANTY OF ANY KIND, either
+express or implied. See the License for the specific language governing rights and limitations under the License."""
+
+_DOCUMENTATION_HEADER = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the {name}, Version {version}
+or any later version published by the Free Software Foundation; with no Invariant Sections, no Front-Cover Texts, and
+no Back-Cover Texts."""
+
 _GNU_HEADER = """
 This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published
 by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."""
 
-_GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
-}
+# Identifier, name, what follows name and version in the title of the full text, and the header.
+_LONG_LICENSES = (
+    ("Apache-2.0", "Apache License", "January 2004", _APACHE_HEADER),
+    ("MPL-1.1", "Mozilla Public License", "1. Definitions", _OLD_MOZILLA_HEADER),
+    ("MPL-2.0", "Mozilla Public License", "1. Definitions", _MOZILLA_HEADER),
+    ("GPL-1.0", "GNU General Public License", "February 1989", _GNU_HEADER),
+    ("GPL-2.0", "GNU General Public License", "June 1991", _GNU_HEADER),
+    ("GPL-3.0", "GNU General Public License", "29 June 2007", _GNU_HEADER),
+    ("LGPL-2.0", "GNU Library General Public License", "June 1991", _GNU_HEADER),
+    ("LGPL-2.1", "GNU Lesser General Public License", "February 1999", _GNU_HEADER),
+    ("LGPL-3.0", "GNU Lesser General Public License", "29 June 2007", _GNU_HEADER),
+    ("AGPL-3.0", "GNU Affero General Public License", "19 November 2007", _GNU_HEADER),
+    ("GFDL-1.2", "GNU Free Documentation License", "November 2002", _DOCUMENTATION_HEADER),
+    ("GFDL-1.3", "GNU Free Documentation License", "3 November 2008", _DOCUMENTATION_HEADER),
+)
 
-_CREATIVE_COMMONS = {
+# Identifier, name, full text, and the phrases that its look-alikes lack.
+_SHORT_LICENSES = (
+    ("MIT", "MIT License", _MIT, ("free of charge", "substantial portions")),
+    ("ISC", "ISC License", _ISC, ("with or without fee", "appear in all copies")),
+    ("BSD-2-Clause", "BSD 2-Clause", _BSD.format(more_clauses=""), ("with the distribution. This software",)),
+    ("BSD-3-Clause", "BSD 3-Clause", _BSD.format(more_clauses=f"3. {_NO_ENDORSEMENT}"), ("endorse or promote",)),
+    (
+        "BSD-4-Clause",
+        "BSD 4-Clause",
+        _BSD.format(more_clauses=f"3. {_ADVERTISING} 4. {_NO_ENDORSEMENT}"),
+        ("advertising materials", "endorse or promote"),
+    ),
+)
+
+# The terms of the Creative Commons licenses, in short and in full, and their versions.
+_COMMONS_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
     "BY-ND": "Attribution-NoDerivatives",
@@ -87,35 +147,38 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_COMMONS_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
 
-# How one-line notices name a license, after "licensed under" or "released under".
-_NAMES = (
-    ("MIT", "the MIT License"),
-    ("ISC", "the ISC License"),
-    ("BSD-2-Clause", "the BSD 2-Clause License"),
-    ("BSD-3-Clause", "the BSD 3-Clause License"),
-    ("Apache-2.0", "the Apache License, Version 2.0"),
-    ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
-    *((key, f"the {name}, version {version}") for key, (name, version) in _GNU_LICENSES.items()),
-    *((f"CC-{terms}-4.0", f"CC {terms} 4.0") for terms in _CREATIVE_COMMONS),
-    *(
-        (f"CC-{terms}-4.0", f"a Creative Commons {name} 4.0 International License")
-        for terms, name in _CREATIVE_COMMONS.items()
-    ),
-    ("CC0-1.0", "CC0 1.0 Universal"),
-)
 
-TEMPLATES = (
-    Template("MIT", "text", _MIT),
-    Template("ISC", "text", _ISC),
-    Template("BSD-2-Clause", "text", _BSD.format(third_clause="")),
-    Template("BSD-3-Clause", "text", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
-    Template("Apache-2.0", "header", _APACHE_HEADER),
-    Template("MPL-2.0", "header", _MOZILLA_HEADER),
-    *(
-        Template(key, "header", _GNU_HEADER.format(name=name, version=version))
-        for key, (name, version) in _GNU_LICENSES.items()
-    ),
-    *(Template(key, "notice", f"{verb} under {name}") for key, name in _NAMES for verb in ("licensed", "released")),
-    Template("LicenseRef-All-Rights-Reserved", "notice", "All rights reserved"),
-)
+def _notices(key: str, wording: str, cue: str, name: str, version: str | None = None) -> list[Template]:
+    """The lines that say under which license a work is."""
+    texts = (f"{verb} under {wording}" for verb in ("licensed", "released"))
+    return [Template(key, "notice", text, ("under", cue), (name,), version) for text in texts]
+
+
+def _tag(key: str) -> Template:
+    label = "SPDX-License-Identifier"
+    return Template(key, "tag", f"{label}: {key}", (label,), (f"{label}: {key}",))
+
+
+def _templates() -> Iterator[Template]:
+    for key, name, text, phrases in _SHORT_LICENSES:
+        yield Template(key, "text", text, names=phrases)
+        yield from (*_notices(key, f"the {name.removesuffix(' License')} License", name, name), _tag(key))
+    for key, name, dated, header in _LONG_LICENSES:
+        version = key.partition("-")[2]
+        yield Template(key, "header", header.format(name=name, version=version), (), (name,), version)
+        yield Template(key, "title", f"{name} Version {version}, {dated}", (name, dated), (name,), version)
+        yield from (*_notices(key, f"the {name}, Version {version}", name, name, version), _tag(key))
+    for version, reach in _COMMONS_VERSIONS.items():
+        for short, full in _COMMONS_TERMS.items():
+            key, brief = f"CC-{short}-{version}", f"CC {short} {version}"
+            name = f"Creative Commons {full if version == '4.0' else full.replace('Derivatives', 'Derivs')} {version}"
+            yield from _notices(key, f"a {name} {reach} License", "Creative Commons", name)
+            yield from (*_notices(key, brief, "CC BY", brief), _tag(key))
+    yield Template("CC0-1.0", "title", "Creative Commons Legal Code CC0 1.0 Universal", ("Code CC0",), ("CC0 1.0",))
+    yield from (*_notices("CC0-1.0", "CC0 1.0 Universal", "CC0 1.0", "CC0 1.0"), _tag("CC0-1.0"))
+    yield Template("LicenseRef-All-Rights-Reserved", "notice", "All rights reserved", ("All rights reserved",))
+
+
+TEMPLATES = tuple(_templates())

@@ -1,41 +1,58 @@
 """Find license texts and notices: winnowed fingerprints pick candidates, and a banded alignment measures them.
 
 Of every few consecutive word trigrams of a template, the one with the lowest hash goes into an inverted
-index (Schleimer et al., 2003). All trigrams of a document are looked up, so even a notice of three words is
-found. Each hit votes for a diagonal: the offset between document and template. Around well-supported
-diagonals, a local alignment of the words allows for names, dates and other edits.
+index (Schleimer et al., 2003), and so does one word pair of each cue, which every match must hold. All trigrams and
+pairs of a document are looked up. Each hit votes for a diagonal: the offset between document and template. Around
+well-supported diagonals, a local alignment of the words allows for names, dates and other edits. Licenses share most
+of their wording, so a match counts as its template's license only if it holds the words that identify that.
 """
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from itertools import groupby, pairwise
+from math import ceil
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from kumopost.llm.arrays import GOLDEN, lists, loads, offsets_by_owner, ranges, run_starts, sorted_distinct, structs
+from kumopost.llm.arrays import (
+    GOLDEN,
+    byte_strings,
+    flat_bytes,
+    lists,
+    loads,
+    offsets_by_owner,
+    ranges,
+    run_starts,
+    sorted_distinct,
+    structs,
+)
 from kumopost.llm.batches import utf8, with_results
-from kumopost.llm.license_templates import TEMPLATES, Template
-from kumopost.llm.words import AT_PUNCTUATION, split_words
+from kumopost.llm.license_templates import MAX_TEMPLATE_WORDS, TEMPLATES, Template
+from kumopost.llm.words import AT_PUNCTUATION, Words, split_words
 from kumopost.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The index travels with every task, so its size is bounded.
-MAX_TEMPLATE_WORDS = 1_000_000
+UNKNOWN_VARIANT = "LicenseRef-Unknown-Variant"
 
-_GRAM_WORDS = 3
+_GRAM_WORDS, _CUE_GRAM_WORDS = 3, 2
 _WINNOWING_WINDOW = 4
 _WIDEST_BAND = 48
 _FILTER_BITS = 22
 _CELLS_PER_LOAD = 1 << 21
 # An alignment cell packs its score, its matched words and where it began, so that comparing cells compares scores.
 _POINT, _MATCH = 1 << 41, 1 << 21
-_MATCHES = "licenses array<struct<license: string, form: string, coverage: double, first_byte: int, end_byte: int>>"
+_MATCHES = (
+    "licenses array<struct<license: string, form: string, coverage: double, first_byte: int, end_byte: int, "
+    "resembles: string>>"
+)
 
 
 def scan_licenses(
@@ -44,21 +61,20 @@ def scan_licenses(
     *,
     text_col: str = "text",
     min_coverage: float = 0.5,
-    exact_words: int = 16,
 ) -> DataFrame:
     """Add `licenses`: every match of a template in each whole text, in order of position.
 
-    A match has the template's `license` and `form`, the share of its words that were matched as `coverage`,
-    and its span as half-open UTF-8 byte offsets. It needs `min_coverage` and `exact_words` matched words. A
-    shorter template must occur whole and unbroken, since one word can name another license. Of overlapping
-    matches the one with the best alignment stays, then the one with more coverage, then the first template.
+    A match has the template's `form`, the share of its words that were matched as `coverage`, and its span as half-open
+    UTF-8 byte offsets. It needs `min_coverage`, three words and the template's cues. It `resembles` the template's
+    license, but that is its `license` only if it has the right names and version; otherwise that is `UNKNOWN_VARIANT`.
+    Of overlapping matches the one with the best alignment stays, a variant counting half; then the one with more
+    coverage; then the first template. Of an SPDX tag with several licenses, only the first is read.
 
     Each row is scanned on its own and kept, however long its text and whether or not it or its id is repeated
     or null, so no rows give none. Null and empty texts match nothing, and a column with the new name is
     replaced. Templates need three words each.
     """
-    scanner = _Scanner(templates, min_coverage, exact_words)
-    return with_results(documents, utf8(text_col), scanner.scan, _MATCHES)
+    return with_results(documents, utf8(text_col), _Scanner(templates, min_coverage).scan, _MATCHES)
 
 
 class _Match(NamedTuple):
@@ -66,13 +82,31 @@ class _Match(NamedTuple):
     score: int
     coverage: float
     template: int
+    identified: bool
     first: int
     end: int
 
 
-def _gram_hashes(words: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(max(0, len(words) - _GRAM_WORDS + 1), np.uint64)
-    for step in range(_GRAM_WORDS):
+def _read_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words and their hashes, which are odd for numbers. `2.1` is one word, and `2.0` and `v2` read as `2`."""
+    data, offsets = flat_bytes(texts)
+    digits, data = _is_digit(data), data.copy()
+    points = np.flatnonzero((data[1:-1] == ord(".")) & digits[:-2] & digits[2:]) + 1
+    data[np.setdiff1d(points, [offsets, offsets - 1])] = ord("p")
+    words = split_words(byte_strings(data, offsets), AT_PUNCTUATION)
+    spellings = pc.replace_substring_regex(words.spellings, "^v?([0-9][0-9p]*?)(p0)?$", r"\1")
+    words = replace(words, spellings=pc.replace_substring(spellings, "licenc", "licens"))
+    letters, starts = flat_bytes(words.spellings)
+    return words, words.hashes() << 1 | _is_digit(letters[starts[:-1]])[words.numbers]
+
+
+def _is_digit(characters: np.ndarray) -> np.ndarray:
+    return characters - ord("0") < 10
+
+
+def _gram_hashes(words: np.ndarray, n_words: int) -> np.ndarray:
+    hashes = np.zeros(max(0, len(words) - n_words + 1), np.uint64)
+    for step in range(n_words):
         hashes = (hashes + words[step : step + len(hashes)]) * GOLDEN
     return hashes
 
@@ -103,9 +137,10 @@ def align_in_band(template: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarr
     return best // _POINT, best % _POINT // _MATCH, best % _MATCH, ends
 
 
-def _without_overlaps(matches: list[_Match]) -> Iterator[_Match]:
-    matches = sorted(matches, key=lambda match: (match.row, -match.score, -match.coverage, match.template, match.first))
-    for _, rivals in groupby(matches, attrgetter("row")):
+def _without_overlaps(settled: list[_Match], matches: list[_Match]) -> Iterator[_Match]:
+    """The settled matches, and the best of the others that overlap none, in order of position."""
+    matches = sorted(matches, key=lambda match: (-match.score, -match.coverage, match.template, match.first))
+    for _, rivals in groupby(sorted(settled + matches, key=attrgetter("row")), attrgetter("row")):
         kept = []
         for match in rivals:
             place = bisect_right(kept, match.first, key=attrgetter("end"))
@@ -114,65 +149,108 @@ def _without_overlaps(matches: list[_Match]) -> Iterator[_Match]:
         yield from kept
 
 
-class _Scanner:
-    def __init__(self, templates: Sequence[Template], min_coverage: float, exact_words: int) -> None:
-        self._licenses, self._forms, texts = (pa.array(column, pa.string()) for column in zip(*templates))
-        words = split_words(texts, AT_PUNCTUATION)
-        lengths, hashes = np.diff(words.offsets), words.hashes()
-        if lengths.min() < _GRAM_WORDS or lengths.sum() > MAX_TEMPLATE_WORDS:
-            raise ValueError(f"templates need {_GRAM_WORDS} words each and at most {MAX_TEMPLATE_WORDS} in all")
-        self._templates = [hashes[start:end] for start, end in pairwise(words.offsets)]
-        self._exact = lengths <= exact_words
-        self._least_words = np.minimum(lengths, np.maximum(exact_words, np.ceil(min_coverage * lengths)))
-
-        postings = []
-        for number, grams in enumerate(map(_gram_hashes, self._templates)):
-            positions = winnowed(grams, min(_WINNOWING_WINDOW, len(grams)))
-            postings.append((grams[positions], np.full(len(positions), number), positions))
-        # Scattered edits destroy more trigrams than words, so far fewer votes are asked for than coverage.
-        self._least_votes = [max(1, int(len(grams) * min_coverage / 4)) for grams, _, _ in postings]
-        grams, numbers, positions = map(np.concatenate, zip(*postings))
-        order = np.argsort(grams)
-        self._grams, self._numbers, self._positions = grams[order], numbers[order], positions[order]
-        self._indexed = np.zeros(1 << _FILTER_BITS, bool)
-        self._indexed[grams >> (64 - _FILTER_BITS)] = True
+class _Pattern:
+    """A template as word hashes: its fingerprints, and its matches around the diagonals that those voted for."""
 
-    def scan(self, texts: pa.Array) -> list[pa.Array]:
-        words = split_words(texts, AT_PUNCTUATION)
-        hashes = words.hashes()
-        grams = _gram_hashes(hashes)
-        places = np.flatnonzero(self._indexed[grams >> (64 - _FILTER_BITS)])
-        first, last = np.searchsorted(self._grams, grams[places]), np.searchsorted(self._grams, grams[places], "right")
-        places, postings = np.repeat(places, last - first), ranges(first, last - first)
-        rows, numbers = np.searchsorted(words.offsets, places, "right") - 1, self._numbers[postings]
-        votes = (rows << 32) + MAX_TEMPLATE_WORDS + places - self._positions[postings]
+    def __init__(self, number: int, template: Template, min_coverage: float) -> None:
+        words, hashes = _read_words(pa.array([template.text, template.version or "", *template.cues, *template.names]))
+        self.words, self._version, *phrases = (hashes[start:end] for start, end in pairwise(words.offsets))
+        cues, names = phrases[: len(template.cues)], phrases[len(template.cues) :]
+        self._cues, self._names = ([phrase.tobytes() for phrase in group] for group in (cues, names))
+        if len(self.words) < _GRAM_WORDS or not self._has_cues(self.words) or not self._identifies(self.words):
+            raise ValueError(f"a template needs {_GRAM_WORDS} words and its own cues, names and version: {template[:2]}")
+        self._number, self._least_words = number, max(_GRAM_WORDS, ceil(min_coverage * len(self.words)))
+
+        grams = _gram_hashes(self.words, _GRAM_WORDS)
+        positions = winnowed(grams, min(_WINNOWING_WINDOW, len(grams))).tolist()
+        self.fingerprints = [(grams[position], number, position) for position in positions]
+        # Scattered edits destroy more trigrams than words, so far fewer votes are asked for than coverage.
+        self._least_votes = max(1, int(len(positions) * min_coverage / 4))
+        for cue in cues:
+            if len(pairs := _gram_hashes(cue, _CUE_GRAM_WORDS)):
+                self.fingerprints.append((pairs.min(), number, _place(cue.tobytes(), self.words) + pairs.argmin()))
 
-        found = [
-            match
-            for number in sorted_distinct(numbers).tolist()
-            for match in self._matches(number, np.sort(votes[numbers == number]), hashes, words.offsets)
-        ]
-        kept = np.array(list(_without_overlaps(found))).reshape(-1, len(_Match._fields)).T
-        rows, _, _, numbers, first, end = kept.astype(np.int64)
-        first, end = words.byte_spans(rows, first, end)
-        licenses, forms = self._licenses.take(numbers), self._forms.take(numbers)
-        matches = structs(license=licenses, form=forms, coverage=_Match(*kept).coverage, first_byte=first, end_byte=end)
-        return [lists(matches, offsets_by_owner(rows, len(texts)))]
-
-    def _matches(self, number: int, votes: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[_Match]:
-        """One template's matches, given its sorted votes, each a row and a diagonal packed together."""
-        template = self._templates[number]
-        reach = 0 if self._exact[number] else min(_WIDEST_BAND, len(template) // 4)
+    def matches(self, votes: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[_Match]:
+        """The best match in each band, given the sorted votes, each a row and a diagonal packed together."""
+        reach = min(_WIDEST_BAND, len(self.words))
         support = np.searchsorted(votes, votes + reach, "right") - np.searchsorted(votes, votes - reach)
-        votes = votes[support >= self._least_votes[number]]
+        votes = votes[support >= self._least_votes]
         votes = votes[run_starts(votes // (reach // 4 + 1))]
-        span = np.arange(len(template) + 2 * reach)
+        span = np.arange(len(self.words) + 2 * reach)
         for load in loads(np.full(len(votes), len(span)), _CELLS_PER_LOAD):
             rows, origins = votes[load] >> 32, (votes[load] & 0xFFFFFFFF) - MAX_TEMPLATE_WORDS - reach
             places = origins[:, None] + span
             inside = (places >= offsets[rows, None]) & (places < offsets[rows + 1, None])
-            scores, n_matched, starts, ends = align_in_band(template, hashes.take(places, mode="clip") * inside)
-            good = scores == 2 * len(template) if self._exact[number] else n_matched >= self._least_words[number]
-            shift = origins - offsets[rows]
-            columns = rows, scores, n_matched / len(template), np.full(len(rows), number), starts + shift, ends + shift
-            yield from map(_Match, *(column[good].tolist() for column in columns))
+            scores, counts, starts, ends = align_in_band(self.words, hashes.take(places, mode="clip") * inside)
+            found = np.column_stack((rows, scores, counts, origins + starts, origins + ends))
+            for row, score, n_matched, first, end in found[counts >= self._least_words].tolist():
+                if self._has_cues(hashes[first:end]):
+                    identified, coverage = self._identifies(hashes[first:end]), n_matched / len(self.words)
+                    yield _Match(row, score * (1 + identified), coverage, self._number, identified, first, end)
+
+    def _has_cues(self, passage: np.ndarray) -> bool:
+        return all(_place(cue, passage) >= 0 for cue in self._cues)
+
+    def _identifies(self, passage: np.ndarray) -> bool:
+        places = [_place(name, passage) for name in self._names] or [0]
+        following = passage[places[0] :]
+        return min(places) >= 0 and np.array_equal(following[following & 1 == 1][: len(self._version)], self._version)
+
+
+def _place(phrase: bytes, passage: np.ndarray) -> int:
+    """The number of the word at which a phrase first stands in a passage, or -1."""
+    return passage.tobytes().find(phrase) // passage.itemsize
+
+
+class _Scanner:
+    """The inverted index of all templates' fingerprints."""
+
+    def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
+        self._licenses, self._forms = (pa.array([template[field] for template in templates]) for field in (0, 1))
+        self._patterns = [_Pattern(number, template, min_coverage) for number, template in enumerate(templates)]
+        if not 0 < sum(len(pattern.words) for pattern in self._patterns) <= MAX_TEMPLATE_WORDS:
+            raise ValueError(f"there must be templates, with at most {MAX_TEMPLATE_WORDS} words in all")
+        postings = sorted(posting for pattern in self._patterns for posting in pattern.fingerprints)
+        self._grams, self._numbers, self._positions = map(np.array, zip(*postings))
+        self._indexed = np.zeros(1 << _FILTER_BITS, bool)
+        self._indexed[self._grams >> (64 - _FILTER_BITS)] = True
+
+    def scan(self, texts: pa.Array) -> list[pa.Array]:
+        """A band gives only its best match, so the words of those found are blanked until no more turn up."""
+        words, hashes = _read_words(texts)
+        places, numbers, votes = self._votes(hashes, words.offsets)
+        kept, n_before = [], -1
+        while len(kept) > n_before:
+            n_before, standing, found = len(kept), hashes[places] != 0, []
+            places, numbers, votes = places[standing], numbers[standing], votes[standing]
+            for start, end in pairwise([*np.flatnonzero(run_starts(numbers)), len(numbers)]):
+                found += self._patterns[numbers[start]].matches(votes[start:end], hashes, words.offsets)
+            kept = list(_without_overlaps(kept, found))
+            for match in kept:
+                hashes[match.first : match.end] = 0
+        return [self._as_lists(_Match(*np.array(kept).reshape(-1, len(_Match._fields)).T), words)]
+
+    def _votes(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each hit in the index, its word, its template and its vote, sorted by the last two."""
+        hits = []
+        for grams in (_gram_hashes(hashes, n_words) for n_words in (_GRAM_WORDS, _CUE_GRAM_WORDS)):
+            places = np.flatnonzero(self._indexed[grams >> (64 - _FILTER_BITS)])
+            first, last = (np.searchsorted(self._grams, grams[places], side) for side in ("left", "right"))
+            hits.append((np.repeat(places, last - first), ranges(first, last - first)))
+        places, postings = np.concatenate(hits, axis=1)
+        rows, numbers = np.searchsorted(offsets, places, "right") - 1, self._numbers[postings]
+        votes = (rows << 32) + MAX_TEMPLATE_WORDS + places - self._positions[postings]
+        return np.stack((places, numbers, votes))[:, np.lexsort((votes, numbers))]
+
+    def _as_lists(self, columns: _Match, words: Words) -> pa.Array:
+        rows, numbers, first, end = np.array([columns.row, columns.template, columns.first, columns.end], np.int64)
+        first, end = words.byte_spans(rows, first - words.offsets[rows], end - words.offsets[rows])
+        matches = structs(
+            license=pc.if_else(columns.identified > 0, self._licenses.take(numbers), UNKNOWN_VARIANT),
+            form=self._forms.take(numbers),
+            coverage=columns.coverage,
+            first_byte=first,
+            end_byte=end,
+            resembles=self._licenses.take(numbers),
+        )
+        return lists(matches, offsets_by_owner(rows, len(words.offsets) - 1))

@@ -11,6 +11,7 @@ from kumopost.llm.collocations import PhraseRules, mine_collocations
 from kumopost.llm.decontamination import find_contamination
 from kumopost.llm.embedding_duplicates import CosineSearch, embedding_duplicate_groups
 from kumopost.llm.language import fit_language_model, identify_languages
+from kumopost.llm.license_templates import TEMPLATES, read_templates
 from kumopost.llm.licenses import scan_licenses
 from kumopost.llm.near_duplicates import Similarity, near_duplicate_groups
 from kumopost.llm.repeats import remove_repeats
@@ -59,9 +60,13 @@ def document_token_counts(
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
-def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every license text or notice in each document, with its span and wording. A document without any has nulls."""
-    scanned = scan_licenses(_read(spark, data_dir, "documents"))
+def document_licenses(spark: SparkSession, data_dir: str, *, more_templates: str | None = None) -> DataFrame:
+    """Every license text or notice in each document, with its span and wording. A document without any has nulls.
+
+    `more_templates` names a Parquet table of further wordings, such as the full texts of the long licenses.
+    """
+    extra = read_templates(spark.read.parquet(more_templates)) if more_templates else []
+    scanned = scan_licenses(_read(spark, data_dir, "documents"), [*TEMPLATES, *extra])
     wording = F.expr("string(substring(binary(text), first_byte + 1, end_byte - first_byte))")
     return scanned.select("doc_id", "text", F.inline_outer("licenses")).withColumn("wording", wording).drop("text")
 

@@ -1,15 +1,18 @@
 """License scanning on texts with planted, edited and look-alike wordings."""
 
 import random
+import re
+from functools import cache
 
 import numpy as np
 import pytest
 
-from kumopost.llm.license_templates import TEMPLATES, Template
-from kumopost.llm.licenses import align_in_band, scan_licenses, winnowed
+from kumopost.llm.license_templates import TEMPLATES, Template, read_templates
+from kumopost.llm.licenses import UNKNOWN_VARIANT, align_in_band, scan_licenses, winnowed
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 MIT = TEMPLATES[0].text
+WORDINGS = {template.license: template.text for template in TEMPLATES if template.form in ("text", "header")}
 
 
 def scanned(spark, texts, **options):
@@ -40,15 +43,112 @@ def test_edits_and_comment_marks_lower_the_coverage_only(spark):
     assert scrap == []
 
 
-def test_a_short_notice_must_be_exact(spark):
-    near_misses = [
-        "Licensed under CC BY-NC 3.0.",
-        "all rights are reserved",
-        "Licensed under the",
-        "MIT License",
-        "All rights",
+def named(spark, texts, **options):
+    return [[match[0] for match in matches] for matches in scanned(spark, list(texts), **options)]
+
+
+def test_a_notice_may_differ_in_any_word_but_those_that_name_the_license(spark):
+    commons = "licensed under the Creative Commons Attribution-NonCommercial 4.0 International License"
+    expected = {
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "Licensed under the terms of the MIT License": ["MIT"],
+        "Distributed under the GNU Lesser General Public Licence v2.1.": ["LGPL-2.1"],
+        commons: ["CC-BY-NC-4.0"],
+        "Licensed under CC BY-NC 3.0.": ["CC-BY-NC-3.0"],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "Licensed under the MIT License. Licensed under the ISC License.": ["MIT", "ISC"],
+        "Licensed under the Apache License, Version 1.1": [UNKNOWN_VARIANT],
+        "Licensed under the GNU General Public License, version 2.5": [UNKNOWN_VARIANT],
+        "Licensed under CC BY-SA-NC 4.0": [UNKNOWN_VARIANT],
+        commons.replace("NonCommercial", "Non-Commercial"): [UNKNOWN_VARIANT],
+        "SPDX-License-Identifier: Made-Up": [UNKNOWN_VARIANT],
+    }
+    mentions = ["all rights are reserved", "Licensed under the", "MIT License", "I like the MIT License", "All rights"]
+    expected |= dict.fromkeys([*mentions, "reserved", "licensed under the old driving license"], [])
+    assert dict(zip(expected, named(spark, expected))) == expected
+
+
+def test_a_long_wording_is_named_by_its_name_and_version_however_much_else_matches(spark):
+    one_version = re.sub(r"(?s)(as published.*Foundation), either.*later version", r"version 3 \1", WORDINGS["GPL-2.0"])
+    expected = {
+        one_version: ["GPL-3.0"],
+        WORDINGS["GPL-2.0"].replace("2.0", "7"): [UNKNOWN_VARIANT],
+        WORDINGS["GPL-2.0"].replace("GNU", "GNU Made Up"): [UNKNOWN_VARIANT],
+        WORDINGS["Apache-2.0"].replace("Apache License", "Made Up License"): [UNKNOWN_VARIANT],
+        WORDINGS["BSD-2-Clause"].replace("THIS", "3. It must never be sold. THIS", 1): [UNKNOWN_VARIANT],
+    }
+    assert named(spark, expected) == list(expected.values())
+    without_mozilla = [template for template in TEMPLATES if not template.license.startswith("MPL")]
+    (match,) = scan_licenses(documents(spark, [WORDINGS["MPL-1.1"]]), without_mozilla).first().licenses
+    assert (match.license, match.resembles) == (UNKNOWN_VARIANT, "Apache-2.0")
+
+
+def test_full_texts_can_come_from_a_table(spark):
+    # Two versions of a license that is made up for the test.
+    terms = prose(random.Random(6), 3000, "bb")
+    rows = [
+        ("Own-2", "text", f"Own License 2.0 {terms}", ["Own License"], "2"),
+        ("Bare", "text", "free for all", None, None),
     ]
-    assert scanned(spark, [*near_misses, "reserved"]) == [[]] * 6
+    table = spark.createDataFrame(rows, "license string, form string, text string, names array<string>, version string")
+    texts = [f"Own License v2 {terms[:-900]}", f"Own License 3 {terms}", "free for all"]
+    assert named(spark, texts, templates=read_templates(table)) == [["Own-2"], [UNKNOWN_VARIANT], ["Bare"]]
+
+
+WORD = re.compile(r"(?:\d\.(?=\d)|[^\W_])+")
+
+
+@cache
+def plain_words(text):
+    return [re.sub(r"^v(?=\d)|\.0$", "", word) for word in WORD.findall(text.lower())]
+
+
+def unbanded(template, words):
+    """Score, matched words, start and end of the best local alignment, from the whole table."""
+    nothing = (0, 0, 0)
+    above, best = [nothing] * (len(words) + 1), (*nothing, 0)
+    for wanted in plain_words(template.text):
+        row = [nothing]
+        for place, word in enumerate(words):
+            score, n_matched, start = max(above[place], above[place + 1], row[-1])
+            row.append((score - 1, n_matched, start) if score > 1 else nothing)
+            if word == wanted:
+                score, n_matched, start = above[place]
+                matched = (score + 2, n_matched + 1, start if score else place)
+                row[-1], best = max(row[-1], matched), (*matched, place + 1) if matched > best[:3] else best
+        above = row
+    return best
+
+
+def plain_scan(text):
+    """The best match of any template, without an index or a band."""
+    words, spans, found = plain_words(text), [word.span() for word in WORD.finditer(text)], []
+    for number, template in enumerate(TEMPLATES):
+        wanted = plain_words(template.text)
+        if 2 * sum(word in words for word in wanted) < len(wanted):
+            continue
+        score, n_matched, start, end = unbanded(template, words)
+        passage, coverage = f" {' '.join(words[start:end])} ", n_matched / len(wanted)
+        cues, names = ([passage.find(f" {' '.join(plain_words(one))} ") for one in group] for group in template[3:5])
+        if coverage >= 0.5 and n_matched >= 3 and -1 not in cues:
+            numbers = re.findall(r" (\d\S*)", passage[names[0] :]) if template.version else []
+            known = -1 not in names and numbers[:1] == plain_words(template.version or "")
+            name, wording = template.license if known else UNKNOWN_VARIANT, text[spans[start][0] : spans[end - 1][1]]
+            found.append((-score * (1 + known), -coverage, number, name, template.form, coverage, wording))
+    return [best[3:] for best in sorted(found)[:1]]
+
+
+def test_edited_wordings_match_as_without_index_or_band(spark):
+    rng, texts = random.Random(7), []
+    for template in TEMPLATES * 2:
+        words = template.text.split()
+        for _ in range(1 + len(words) // 12):
+            place = rng.randrange(len(words))
+            words[place : place + rng.randint(0, 1)] = prose(rng, rng.randint(0, 3)).split()
+        texts.append(" ".join([prose(rng, 9), *words, prose(rng, 9)]))
+    expected = list(map(plain_scan, texts))
+    assert scanned(spark, texts) == expected
+    assert sum(UNKNOWN_VARIANT != match[0] and match[2] < 1 for matches in expected for match in matches) > 30
 
 
 def test_every_occurrence_in_a_very_long_text_is_found_in_order(spark):

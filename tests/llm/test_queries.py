@@ -53,11 +53,16 @@ def test_encodings(spark, sample_dir, texts):
 
 def test_licenses(spark, sample_dir, texts):
     found = queries.document_licenses(spark, sample_dir).collect()
-    noticed = {
-        doc_id for doc_id, text in texts.items() if "sed under " in text.lower() or "rights reserved" in text.lower()
+    lines = {
+        "under the GNU General Public License, version 3": "GPL-3.0",
+        "under the MIT License": "MIT",
+        "under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "under the Apache License, Version 2.0": "Apache-2.0",
+        "All rights reserved": "LicenseRef-All-Rights-Reserved",
     }
+    noticed = {(key, lines[line]) for key, text in texts.items() for line in lines if line.lower() in text.lower()}
     assert {row.doc_id for row in found} == texts.keys()
-    assert {row.doc_id for row in found if row.license} == noticed != set()
+    assert {(row.doc_id, row.license) for row in found if row.license} == noticed != set()
     assert all(row.wording in texts[row.doc_id] for row in found if row.license)
 
 
