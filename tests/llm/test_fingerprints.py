@@ -2,11 +2,15 @@
 
 import random
 import re
+import string
 from statistics import mean
 
+import numpy as np
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
+from kumopost.llm.arrays import mixed
 from kumopost.llm.fingerprints import compare_hashes, edit_distance, fingerprint_texts, likeness, piecewise_hash
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
 
@@ -15,6 +19,37 @@ def alike(first, second):
     return compare_hashes(piecewise_hash(first.encode()), piecewise_hash(second.encode()))
 
 
+BYTE_VALUES = [value % 2**32 for value in mixed(np.arange(256)).tolist()]
+
+
+def plain_signature(text, block):
+    """Byte by byte: roll a hash over the last eight, and end a piece where it is small enough or the piece too long."""
+    base, rolling, pieces = 0x9E3779B1, 0, [bytearray()]
+    for place, byte in enumerate(text):
+        leaving = BYTE_VALUES[text[place - 8]] * base**8 if place >= 8 else 0
+        rolling = (rolling * base + BYTE_VALUES[byte] - leaving) % 2**32
+        pieces[-1].append(byte)
+        if len(pieces[-1]) == 3 * block or (rolling < 2**32 // block and len(pieces[-1]) >= block // 3):
+            pieces.append(bytearray())
+    alphabet = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
+    return "".join(alphabet[xxhash.xxh32_intdigest(piece) % 64] for piece in pieces if piece)
+
+
+def plain_fingerprint(text):
+    """Try every block size from the smallest, until both signatures fit."""
+    block, finer = 3, plain_signature(text, 3)
+    while max(len(finer), len(coarser := plain_signature(text, 2 * block))) > 64:
+        block, finer = 2 * block, coarser
+    return f"{block}:{finer}:{coarser}"
+
+
+def test_fingerprints_equal_those_of_a_byte_by_byte_rolling_hash(spark):
+    rng = random.Random(3)
+    texts = [*ODD_TEXTS, *(prose(rng, int(1.2**power), "cc") for power in range(48)), f"{prose(rng, 5)}\n" * 300]
+    expected = [(number, plain_fingerprint((text or "").encode())) for number, text in enumerate(texts)]
+    assert by_id(fingerprint_texts(documents(spark, texts)), "doc_id", "fingerprint") == expected
+
+
 @given(st.text("abc", max_size=70), st.text("abc", max_size=70))
 def test_edit_distance_equals_the_plain_table(first, second):
     row = list(range(len(second) + 1))
