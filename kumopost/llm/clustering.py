@@ -28,9 +28,13 @@ ship_with_tasks(__name__)
 MAX_CENTROID_VALUES = 1 << 23
 _TASK_BYTES = 64 << 20
 _BLOCKS = "ids array<bigint>, width int, vectors binary"
-# A round writes a row of bounds per block, and a row of totals per task.
-_ROUND = "block bigint, bounds binary, totals array<bigint>"
-_ROUND_SCHEMA = pa.schema({"block": pa.int64(), "bounds": pa.binary(), "totals": pa.list_(pa.int64())})
+# A round writes a row of bounds per block, and a row of totals for each cluster that a task has seen: the change in
+# its sums and in its size, how many of its vectors were scanned, and last its radius.
+_TOTALS = "cluster bigint, totals array<bigint>"
+_ROUND = f"block bigint, bounds binary, {_TOTALS}"
+_ROUND_SCHEMA = pa.schema(
+    {"block": pa.int64(), "bounds": pa.binary(), "cluster": pa.int64(), "totals": pa.list_(pa.int64())}
+)
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,7 @@ class KMeans:
 
 @dataclass(frozen=True)
 class Clustering:
-    """Each vector's `vec_id`, `cluster` and squared `distance`; the centroids; and how many vectors each round scanned."""
+    """Each vector's `vec_id`, `cluster` and squared `distance`; the centroids; and each round's number of scans."""
 
     members: DataFrame
     centroids: np.ndarray
@@ -91,7 +95,7 @@ def cluster_embeddings(
                 last_round.close()
                 last_round.push(this_round.pop_all())
             state = blocks.join(outcome.select("block", "bounds").hint("shuffle_hash"), "block")
-            changes, radii, scans = _totals(outcome, len(centroids))
+            changes, radii, scans = _totals(outcome, *centroids.shape)
             sums += changes
             n_scanned.append(scans)
             means = np.where(sums[:, -1:] > 0, sums[:, :-1] // np.maximum(sums[:, -1:], 1), move.centroids)
@@ -140,29 +144,42 @@ def _unpacked(block: dict, move: Move) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _run_round(move: Move, batches: Batches) -> Batches:
-    """Each block's new bounds. The totals hold, per cluster, the change in its sums and size, and its radius."""
     n_clusters, dimensions = move.centroids.shape
-    changes, radii, n_scanned = np.zeros((n_clusters, dimensions + 1), np.int64), np.zeros(n_clusters), 0
+    totals = np.zeros((n_clusters, dimensions + 3), np.int64)
+    changes, scans, radii = totals[:, :-2], totals[:, -2], totals[:, -1]
     for block in (block for batch in batches for block in batch.to_pylist()):
         vectors, before = _unpacked(block, move)
-        after, scans = reassign(vectors, before, move)
+        after, scanned = reassign(vectors, before, move)
         moved = after["cluster"] != before["cluster"] if block["bounds"] else slice(None)
         movers = vectors[moved].astype(np.int64)
         changes += sums_by_cluster(movers, after["cluster"][moved], n_clusters)
         if block["bounds"]:
             changes -= sums_by_cluster(movers, before["cluster"][moved], n_clusters)
-        np.maximum.at(radii, after["cluster"], after["upper"])
-        n_scanned += scans
-        yield pa.record_batch([[block["block"]], [after.tobytes()], [None]], schema=_ROUND_SCHEMA)
-    totals = np.append(np.column_stack((changes, radii.astype(np.int64) + 1)), n_scanned)
-    yield pa.record_batch([[None], [None], [totals]], schema=_ROUND_SCHEMA)
-
-
-def _totals(outcome: DataFrame, n_clusters: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """All tasks' changes, the clusters' radii and the number of scans. Spark combines them before any is collected."""
-    cells = outcome.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col"), F.max("col"))
-    _, sums, maxima = (column.to_numpy() for column in cells.toArrow().sort_by("pos").columns)
-    return sums[:-1].reshape(n_clusters, -1)[:, :-1], maxima[:-1].reshape(n_clusters, -1)[:, -1], int(sums[-1])
+        scans += np.bincount(after["cluster"][scanned], minlength=n_clusters)
+        np.maximum.at(radii, after["cluster"], after["upper"].astype(np.int64) + 1)
+        yield pa.RecordBatch.from_pylist([{"block": block["block"], "bounds": after.tobytes()}], _ROUND_SCHEMA)
+    seen = [{"cluster": cluster, "totals": totals[cluster]} for cluster in np.flatnonzero(radii)]
+    yield pa.RecordBatch.from_pylist(seen, _ROUND_SCHEMA)
+
+
+def _totals(outcome: DataFrame, n_clusters: int, dimensions: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """All tasks' changes, the clusters' radii and the number of scans. Only one row per cluster is collected."""
+    totals = np.zeros((n_clusters, dimensions + 3), np.int64)
+    parts = outcome.select("cluster", "totals").dropna().repartition("cluster")
+    for cluster, combined in map_batches(parts, _combine, _TOTALS).collect():
+        totals[cluster] = combined
+    return totals[:, :-2], totals[:, -1], int(totals[:, -2].sum())
+
+
+def _combine(batches: Batches) -> Batches:
+    combined = {}
+    for batch in filter(len, batches):
+        parts = batch["totals"].flatten().to_numpy().reshape(len(batch), -1)
+        for cluster, part in zip(batch["cluster"].to_pylist(), parts):
+            before = combined.get(cluster, np.zeros_like(part))
+            combined[cluster] = np.append(before[:-1] + part[:-1], max(before[-1], part[-1]))
+    if combined:
+        yield pa.record_batch({"cluster": list(combined), "totals": list(combined.values())})
 
 
 def _members(move: Move, batches: Batches) -> Batches:

@@ -71,8 +71,8 @@ def own_distances(vectors: np.ndarray, centroids: np.ndarray, clusters: np.ndarr
     return np.einsum("ij,ij->i", differences, differences)
 
 
-def reassign(vectors: np.ndarray, bounds: np.ndarray, move: Move) -> tuple[np.ndarray, int]:
-    """The `BOUNDS` of integer vectors after a move, and how many had to be scanned. Ties go to the first centroid."""
+def reassign(vectors: np.ndarray, bounds: np.ndarray, move: Move) -> tuple[np.ndarray, np.ndarray]:
+    """The `BOUNDS` of integer vectors after a move, and which had to be scanned. Ties go to the first centroid."""
     bounds = bounds.copy()
     clusters, upper, lower = (bounds[name] for name in BOUNDS.names)
     upper += move.drift[clusters]
@@ -87,7 +87,7 @@ def reassign(vectors: np.ndarray, bounds: np.ndarray, move: Move) -> tuple[np.nd
     for start in range(0, len(rows), step):
         part = rows[start : start + step]
         clusters[part], upper[part], lower[part] = _scan(vectors[part], move.centroids)
-    return bounds, len(rows)
+    return bounds, rows
 
 
 def _scan(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
