@@ -6,15 +6,17 @@ with each other and with some visitors on their full shingle sets, and returns o
 
 First each bucket's smallest member visits the bucket's other blocks, which joins up even a huge group of
 copies in linear work. Where a bucket is then still divided, the members outside its largest group visit its
-other blocks too; if they are a crowd, only those that `overlap_bounds` leaves a chance. After that every
-candidate pair has been compared, is known to be connected, or is proven to be below the threshold.
+other blocks too; if they are a crowd, only those that `overlap_bounds` leaves a chance. A crowd's blocks are merged
+into a few halls for that, so that a text travels only a few times. After that every candidate pair has been compared,
+is known to be connected, or is proven to be below the threshold.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from kumopost.llm.arrays import lists, offsets_of
 from kumopost.llm.batches import key_runs, map_batches, utf8, with_results
 from kumopost.llm.overlap_bounds import overlap_bounds
 from kumopost.llm.superminhash import band_keys, shingle_sets, signatures
-from kumopost.operators.graph import component_roots
+from kumopost.operators.graph import component_roots, connected_components
 from kumopost.operators.joins import broadcast_if_few, lookup, lookup_ids
 from kumopost.shipping import ship_with_tasks
 from kumopost.sources.workspace import materialized, scratch_tables
@@ -37,6 +39,9 @@ _SEAT_BYTES = 4096
 _BLOCKS_PER_BATCH = 256
 # Once a bucket's visitors fill this many blocks, bounding their overlaps moves less data than all their visits.
 _CROWD_BLOCKS = 4
+# Buckets whose visitors fill this share of a block tie their blocks together. Those are merged into at most `_HALLS`
+# halls, unless that would put more than `_HALL_BLOCKS` in one. A task also takes at most that many blocks of visitors.
+_BUSY_SHARE, _HALLS, _HALL_BLOCKS = 1 / 8, 8, 32
 
 
 @dataclass(frozen=True)
@@ -71,7 +76,8 @@ def near_duplicate_groups(
     Words are runs between ASCII white space, with A-Z lower-cased, and a text with fewer words than a shingle
     is one shingle. Null and blank texts are linked with nothing, not even each other. Rows that share an id
     are one document with all their texts. A row with a null id takes no part: it is kept, with a null
-    `component_id`. Other columns are ignored, and no rows give no rows.
+    `component_id`. A pair exactly at the threshold is linked. Texts of any length are compared whole, in time and
+    memory in proportion to that length. Other columns are ignored, and no rows give no rows.
     """
     rows = documents.select(F.col(id_col).cast("bigint").alias("node"), utf8(text_col).alias("text"))
     signed = with_results(rows, F.col("text"), partial(_sign, similarity), "n_shingles bigint, bands array<bigint>")
@@ -128,10 +134,12 @@ def _groups(
     grouped = lookup(members.where("node != pivot"), groups, "node", "left")
     grouped = stored(grouped.selectExpr("bucket", "node", "weight", "block", "nvl(component, node) AS group"))
     divided = stored(_in_divided_buckets(grouped, similarity.block_bytes))
-    visits = stored(_remaining_visits(_contenders(divided, residents, similarity, stored)))
+    contenders = _with_halls(_contenders(divided, residents, similarity, stored), similarity.block_bytes, stored)
+    visits = stored(_remaining_visits(contenders))
     if visits.isEmpty():
         return groups
-    hosts = lookup(residents, visits.select("block").distinct(), "block")
+    hosts, visits = _in_shifts(contenders.select("node", "hall").distinct(), visits, similarity.block_bytes)
+    hosts = lookup(hosts, residents.drop("block"), "node")
     return component_roots(_verified(hosts, residents, visits, similarity).union(groups))
 
 
@@ -143,14 +151,21 @@ def _seats(members: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _in_divided_buckets(members: DataFrame, block_bytes: int) -> DataFrame:
-    """The members of buckets with several groups. An `outsider` is not in the largest, and many make it `crowded`."""
+    """The members of buckets with several groups. All are an `outsider` but those of a group that fills half of it.
+
+    Many members outside the largest group make a bucket `busy`, and very many `crowded`.
+    """
     sizes = members.groupBy("bucket", "group").agg(F.sum("weight").alias("weight"))
     buckets = sizes.groupBy("bucket").agg(
-        F.expr("max(struct(weight, group)).group AS largest"), F.expr("sum(weight) - max(weight) AS outside")
+        F.expr("max(struct(weight, group)) AS largest"), F.expr("sum(weight) - max(weight) AS outside")
+    )
+    flags = (
+        "group != largest.group OR outside > largest.weight AS outsider",
+        f"outside > {_BUSY_SHARE * block_bytes} AS busy",
+        f"outside > {_CROWD_BLOCKS * block_bytes} AS crowded",
     )
-    flags = "group != largest AS outsider", f"outside > {_CROWD_BLOCKS * block_bytes} AS crowded"
     divided = lookup(members, buckets.where("outside > 0"), "bucket")
-    return divided.selectExpr("bucket", "node", "block", "group", *flags)
+    return divided.selectExpr("bucket", "node", "weight", "block", "group", *flags)
 
 
 def _contenders(
@@ -172,13 +187,41 @@ def _contenders(
     return left.withColumns({name: F.expr(f"IF(measured, {name}, 0)") for name in names}).drop("measured", "fewest")
 
 
+def _with_halls(members: DataFrame, block_bytes: int, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add each member's `hall`: its own block, or one of the few into which a crowd's blocks are merged."""
+    ties = members.where("busy").selectExpr("bucket", "block AS node")
+    if ties.isEmpty():
+        return members.withColumn("hall", F.col("block"))
+    edges = lookup(ties.distinct(), ties.groupBy("bucket").agg(F.min("node").alias("other")), "bucket")
+    weights = members.select("node", "block", "weight").distinct().groupBy("block").agg(F.sum("weight").alias("weight"))
+    blocks = stored(connected_components(ties.select("node").distinct(), edges).toDF("block", "crowd"))
+    filled = f"ceil(sum(weight) / {block_bytes})"
+    n_halls = F.expr(f"greatest(least({filled}, {_HALLS}), ceil({filled} / {_HALL_BLOCKS})) AS n_halls")
+    crowds = blocks.join(weights, "block").groupBy("crowd").agg(n_halls)
+    halls = lookup(blocks, crowds, "crowd").selectExpr("block", "xxhash64(crowd, pmod(block, n_halls)) AS hall")
+    return lookup(members, stored(halls), "block", "left").withColumn("hall", F.coalesce("hall", "block"))
+
+
 def _remaining_visits(members: DataFrame) -> DataFrame:
-    """Each outsider's `node`, with each `block` in which its bucket has members that it may be linked to."""
-    only_group = F.expr("IF(min(group) = max(group), min(group), NULL) AS only_group")
-    hosts = members.groupBy("bucket", "block").agg(only_group, F.min("n_private").alias("fewest"))
-    outsiders = members.where("outsider").selectExpr("bucket", "node", "group", "tolerance", "block AS seat")
-    worthwhile = "block != seat AND only_group IS DISTINCT FROM group AND tolerance >= fewest"
-    return lookup(outsiders, hosts, "bucket").where(worthwhile).select("node", "block").distinct()
+    """Each outsider's `node` and `weight`, with each `hall` in which its bucket has members that it may be linked to.
+
+    Of two outsiders, only the one from the lower hall needs to visit. Those of one block have met already.
+    """
+    facts = [f"IF(min({name}) = max({name}), min({name}), NULL) AS only_{name}" for name in ("group", "block")]
+    facts += ["min(n_private) AS fewest", "bool_and(outsider) AS all_visit"]
+    hosts = members.groupBy("bucket", "hall").agg(*map(F.expr, facts))
+    outsiders = members.where("outsider").withColumnRenamed("hall", "own_hall")
+    worthwhile = """only_block IS DISTINCT FROM block AND only_group IS DISTINCT FROM group AND tolerance >= fewest
+                    AND (hall >= own_hall OR NOT all_visit)"""
+    return lookup(outsiders, hosts, "bucket").where(worthwhile).select("node", "weight", "hall").distinct()
+
+
+def _in_shifts(hosts: DataFrame, visits: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The hosts and the visitors as `node` and `block`, where a hall has a block for each bounded shift of visitors."""
+    shifts = visits.groupBy("hall").agg(F.ceil(F.sum("weight") / (_HALL_BLOCKS * block_bytes)).alias("n_shifts"))
+    hosts = lookup(hosts, shifts, "hall").selectExpr("*", "explode(sequence(0, n_shifts - 1)) AS shift")
+    visits = lookup(visits, shifts, "hall").selectExpr("*", "pmod(xxhash64(node, hall), n_shifts) AS shift")
+    return tuple(side.selectExpr("node", "xxhash64(hall, shift) AS block") for side in (hosts, visits))
 
 
 def _verified(hosts: DataFrame, residents: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
@@ -198,18 +241,34 @@ def _link_blocks(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
 
 
 def _link_block(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Keep a block's own texts, which come first, and let its visitors pass by in loads."""
-    nodes, texts, n_own, weight = [], [], 0, 0
-    for batch in batches:
-        for node, text, visiting in zip(batch["node"].to_pylist(), batch["text"], batch["visiting"].to_pylist()):
-            if weight >= similarity.block_bytes:
-                yield _spanning_links(np.array(nodes), texts, n_own, similarity)
-                nodes, texts, weight = nodes[:n_own], texts[:n_own], 0
+    """Keep a block's own texts, which come first, and compare every load with those kept so far.
+
+    That also compares the texts of a kept load with each other. If nothing follows the last, it is done alone.
+    """
+    hosts = []
+    for visiting, nodes, texts in _loads(batches, similarity.block_bytes):
+        for own_nodes, own_texts in hosts:
+            yield _spanning_links(np.array(own_nodes + nodes), own_texts + texts, len(own_nodes), similarity)
+        if not visiting:
+            hosts.append((nodes, texts))
+    if not visiting:
+        yield _spanning_links(np.array(nodes), texts, len(nodes), similarity)
+
+
+def _loads(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[bool, list[int], list[bytes]]]:
+    """Whether they are visiting, and the nodes and texts, for runs of rows that weigh about as much as one block."""
+    columns = (batch.select(["visiting", "node", "text"]).to_pydict().values() for batch in batches)
+    rows = chain.from_iterable(zip(*values) for values in columns)
+    for visiting, side in groupby(rows, itemgetter(0)):
+        nodes, texts, weight = [], [], 0
+        for _, node, text in side:
+            if weight >= block_bytes:
+                yield visiting, nodes, texts
+                nodes, texts, weight = [], [], 0
             nodes.append(node)
-            texts.append(text.as_py())
-            n_own += not visiting
-            weight += visiting * (len(texts[-1]) + _SEAT_BYTES)
-    yield _spanning_links(np.array(nodes), texts, n_own, similarity)
+            texts.append(text)
+            weight += len(text) + _SEAT_BYTES
+        yield visiting, nodes, texts
 
 
 def _spanning_links(nodes: np.ndarray, texts: list[bytes], n_own: int, similarity: Similarity) -> np.ndarray:

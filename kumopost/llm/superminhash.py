@@ -30,10 +30,12 @@ class ShingleSets:
         shared = np.bincount(self.numbers, minlength=1) > 1
         counts = shared[self.numbers]
         rows, columns = owners(self.offsets)[counts], (shared.cumsum() - 1)[self.numbers[counts]]
+        n_shared, products = shared.sum(), columns // _COLUMNS_PER_PRODUCT
+        order = np.argsort(products.astype(np.min_scalar_type(n_shared // _COLUMNS_PER_PRODUCT)), kind="stable")
+        entries = np.split(order, np.bincount(products).cumsum())
         sizes = np.zeros((len(self.offsets) - 1, n_first), np.int64)
-        for start in range(0, n_shared := shared.sum(), _COLUMNS_PER_PRODUCT):
+        for start, inside in zip(range(0, n_shared, _COLUMNS_PER_PRODUCT), entries):
             present = np.zeros((len(sizes), min(_COLUMNS_PER_PRODUCT, n_shared - start)), np.float32)
-            inside = (columns >= start) & (columns < start + _COLUMNS_PER_PRODUCT)
             present[rows[inside], columns[inside] - start] = 1
             sizes += (present @ present[:n_first].T).astype(np.int64)
         sizes[np.diag_indices(n_first)] = np.diff(self.offsets)[:n_first]

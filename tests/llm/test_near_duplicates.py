@@ -1,6 +1,7 @@
 """Near-duplicate groups against a comparison of all pairs, and the signatures against their theory."""
 
 import random
+import time
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -96,6 +97,28 @@ def test_a_crowd_visits_only_the_one_page_that_it_reaches_the_threshold_with(spa
     assert len(first) > 20 and len(second) == 1
 
 
+def product_pages(n):
+    """Pages from one template with twelve slots of three values each. None has a shingle of its own."""
+    rng = random.Random(n)
+    slots = [[f"a{slot} b{slot} v{slot}-{value} c{slot}" for value in range(3)] for slot in range(12)]
+    return [(page, " ".join(map(rng.choice, slots))) for page in range(n)]
+
+
+def test_a_page_of_a_crowd_travels_only_a_few_times_however_large_the_crowd(spark, visited_blocks):
+    for rows in map(product_pages, (400, 1600)):
+        found = grouped(spark, rows, shingle_words=2, block_bytes=100_000)
+        assert found == brute_force(rows, 2) and 10 < sum(not kept for *_, kept in found) < len(rows) - 100
+        assert len(visited_blocks[-1]) < 6 * len(rows)
+
+
+def test_comparing_two_texts_takes_time_in_proportion_to_their_length():
+    n_shingles = 4_000_000
+    sets = superminhash.ShingleSets(np.tile(np.arange(n_shingles), 2), np.arange(3) * n_shingles, np.zeros(0))
+    started = time.thread_time()
+    assert (sets.overlaps(2) == n_shingles).all()
+    assert time.thread_time() - started < 8
+
+
 def test_shingles_are_private_to_a_group_and_a_node_takes_its_most_lenient_text(spark):
     rows = [(1, 1, "a b c d x"), (2, 1, "a b c d x y"), (3, 3, "a b c d"), (3, 3, "p q")]
     texts = spark.createDataFrame([(*row[:2], row[2].encode()) for row in rows], "node long, group long, text binary")
