@@ -66,7 +66,7 @@ def anchor_parts(html: str, keyword: str | None = None, outermost: bool = False)
     return found
 
 
-def link_hrefs(html: str) -> list[str]:
-    """The hrefs of a page's anchors that are not empty."""
+def link_hrefs(html: str) -> list[str | None]:
+    """The href of each of a page's anchors."""
     page = Page(html)
-    return list(filter(None, map(page.href, page.matching(["a"]))))
+    return list(map(page.href, page.matching(["a"])))

@@ -86,10 +86,14 @@ def requests_per_page(requests: DataFrame, links: DataFrame) -> DataFrame:
     return needs.groupBy("url").agg(F.count("*").alias("n_requests"))
 
 
-def link_targets(page_anchors: DataFrame, snapshots: DataFrame) -> DataFrame:
+def _with_hrefs(pages: DataFrame) -> DataFrame:
+    return with_parsed(pages, "hrefs array<string>", link_hrefs)
+
+
+def link_targets(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each link's absolute `target`, and whether its latest fetch was `ok`, `failed` or never made."""
-    target = absolute_url(site_of("url"), "href")
-    links = page_anchors.where("href != ''").selectExpr("url", "pos", f"{target} AS target")
+    hrefs = exploded(_with_hrefs(pages), "hrefs", "url").where("item != ''")
+    links = hrefs.selectExpr("url", "pos", f"{absolute_url(site_of('url'), 'item')} AS target")
     states = latest_fetches(snapshots).selectExpr("url AS target", f"IF({SUCCEEDED}, 'ok', 'failed') AS target_state")
     return lookup(links, states, "target", "left").selectExpr(
         *links.columns, "nvl(target_state, 'unfetched') AS target_state"
@@ -98,8 +102,8 @@ def link_targets(page_anchors: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def page_targets(pages: DataFrame) -> DataFrame:
     """Each page's `url` with the distinct absolute `targets` of its links."""
-    targets = f"array_distinct(transform(hrefs, href -> {absolute_url(site_of('url'), 'href')})) AS targets"
-    return with_parsed(pages, "hrefs array<string>", link_hrefs).selectExpr("url", targets)
+    targets = f"transform(filter(hrefs, href -> href != ''), href -> {absolute_url(site_of('url'), 'href')})"
+    return _with_hrefs(pages).selectExpr("url", f"array_distinct({targets}) AS targets")
 
 
 def missing_articles(links: DataFrame, snapshots: DataFrame, ledger: DataFrame) -> DataFrame:

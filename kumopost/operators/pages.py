@@ -119,7 +119,8 @@ def with_parsed(pages: DataFrame, column: str, parse: Callable[[str], object]) -
 
 def with_outline(pages: DataFrame) -> DataFrame:
     """Replace `html` with the page's `text`, all its `elements` as spans of that, and its `lines`."""
-    return with_parsed(pages, f"outline struct<{OUTLINE_FIELDS}>", outline).selectExpr("* EXCEPT (outline)", "outline.*")
+    parsed = with_parsed(pages, f"outline struct<{OUTLINE_FIELDS}>", outline)
+    return parsed.selectExpr("* EXCEPT (outline)", "outline.*")
 
 
 def with_repaired_markup(pages: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def extract_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link's absolute target, and whether that target is `ok`, `failed` or `unfetched`."""
-    return links.link_targets(extract_anchors(spark, data_dir), read_table(spark, data_dir, "snapshots"))
+    return links.link_targets(_markup(spark, data_dir), read_table(spark, data_dir, "snapshots"))
 
 
 def extract_articles(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:

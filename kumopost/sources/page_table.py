@@ -7,6 +7,7 @@ up a url opens one file per layer, and Parquet's own index then leads to a few r
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from math import isqrt
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from kumopost.functions.web import SUCCEEDED
 from kumopost.operators.joins import thinned
 from kumopost.operators.rows import distinct_union, latest_per_key
 from kumopost.sources.outputs import output_table
-from kumopost.sources.store import Versions
+from kumopost.sources.store import ConcurrentWriteError, Versions
 from kumopost.sources.tables import FILE_IDENTITY, empty_table, read_table_files, table_files
 from kumopost.sources.workspace import cached
 
@@ -55,7 +56,10 @@ class _Layer(NamedTuple):
 
 
 class PageTable:
-    """The `pages` inside an output folder. A stop during a write leaves the earlier content readable."""
+    """The `pages` inside an output folder. A stop during a write leaves the earlier content readable.
+
+    Several jobs may feed it at once: one that finds that another has published meanwhile merges its fetches again.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self.spark = spark
@@ -68,28 +72,24 @@ class PageTable:
         with cached(listed.subtract(self._taken_files.read())) as new:
             if paths := [path for (path,) in new.select("file_path").collect()]:
                 self.upsert(read_table_files(self.spark, data_dir, "snapshots", paths))
-                self.note_files(new)
+                self._note_files(new)
 
-    def note_files(self, rows: DataFrame) -> None:
-        """Remember that the log files with these rows' `FILE_IDENTITY` have been taken in."""
-        self._taken_files.update(rows.select(*FILE_IDENTITY).distinct(), distinct_union)
+    def take_batch(self, fetches: DataFrame) -> None:
+        """Take in whole log files, given as their rows with `FILE_IDENTITY`, unless all have been taken before."""
+        with cached(fetches.select(*FILE_IDENTITY).distinct().subtract(self._taken_files.read())) as new:
+            if not new.isEmpty():
+                self.upsert(fetches)
+                self._note_files(new)
 
     def upsert(self, fetches: DataFrame) -> None:
         """Merge fetches in. Their order and any repeats, within a call or between calls, make no difference."""
         html = f"IF({SUCCEEDED}, nvl(html, ''), NULL) AS html"
         rows = fetches.selectExpr(*_ADDRESS.values(), "url", "status", "fetched_at", html)
-        number, layers = self._layers()
         with cached(latest_per_key(rows, _KEY, ["fetched_at"])) as rows:
             n_bytes, last_day = rows.selectExpr(f"sum({_ROW_BYTES})", "max(fetch_day)").first()
-            if not n_bytes:
-                return
-            while layers and layers[0].n_bytes <= _GROWTH * n_bytes:
-                smallest = layers.pop(0)
-                rows = rows.unionByName(self._read([smallest.subfolder]))
-                n_bytes, last_day = n_bytes + smallest.n_bytes, max(last_day, smallest.last_day)
-            n_buckets = max(1, isqrt(n_bytes // _SMALLEST_BUCKET), n_bytes // _LARGEST_BUCKET)
-            layers.append(_Layer(n_bytes, n_buckets, last_day, self._stage(rows, n_buckets)))
-        self.versions.publish({" ".join(map(str, facts)): subfolder for *facts, subfolder in layers}, number)
+            done = n_bytes is None
+            while not done:
+                done = self._add_layer(rows, n_bytes, last_day)
 
     def current(self, urls: DataFrame | None = None) -> DataFrame:
         """The latest fetch of every `url`, or of the given ones. Its `html` is null exactly if it failed."""
@@ -113,6 +113,24 @@ class PageTable:
             rows = rows.where(" OR ".join(tests))
         return rows.select(*_COLUMNS)
 
+    def _note_files(self, files: DataFrame) -> None:
+        # A note that is lost to another writer only means that these files are read once more.
+        with suppress(ConcurrentWriteError, FileExistsError):
+            self._taken_files.update(files, distinct_union)
+
+    def _add_layer(self, rows: DataFrame, n_bytes: int, last_day: int) -> bool:
+        """Publish the rows, merged with the layers that are not much larger; false if another writer came first."""
+        number, layers = self._layers()
+        while layers and layers[0].n_bytes <= _GROWTH * n_bytes:
+            smallest = layers.pop(0)
+            rows = rows.unionByName(self._read([smallest.subfolder]))
+            n_bytes, last_day = n_bytes + smallest.n_bytes, max(last_day, smallest.last_day)
+        n_buckets = max(1, isqrt(n_bytes // _SMALLEST_BUCKET), n_bytes // _LARGEST_BUCKET)
+        layers.append(_Layer(n_bytes, n_buckets, last_day, self._stage(rows, n_buckets)))
+        if unchanged := self.versions.latest()[0] == number:
+            self.versions.publish({" ".join(map(str, facts)): subfolder for *facts, subfolder in layers}, number)
+        return unchanged
+
     def _layers(self) -> tuple[int, list[_Layer]]:
         """The number of the latest version, and its layers from the smallest to the largest."""
         number, published = self.versions.latest()
@@ -133,6 +151,7 @@ class PageTable:
 
     def _stage(self, rows: DataFrame, n_buckets: int) -> str:
         """Write a file per bucket. A url has at most one row per day and layer, so no bucket is hot."""
-        bucketed = rows.selectExpr("*", f"int(pmod(url_hash, {n_buckets})) AS bucket").repartitionById(n_buckets, "bucket")
+        bucket = f"int(pmod(url_hash, {n_buckets})) AS bucket"
+        bucketed = rows.selectExpr("*", bucket).repartitionById(n_buckets, "bucket")
         merged = latest_per_key(bucketed, ["bucket", *_KEY], ["fetched_at"]).sortWithinPartitions("bucket", *_KEY)
         return self.versions.stage(merged.write.options(**_PARQUET_OPTIONS).partitionBy("bucket").parquet)

@@ -108,7 +108,8 @@ def stream_stock_screen(
 
     def basis(bars_version: int, as_of: date) -> str:
         """A name for all that the standing list rests on."""
-        return hashlib.sha256(repr((standing.versions.latest(), bars_version, as_of, rules, *listed)).encode()).hexdigest()
+        facts = standing.versions.latest(), bars_version, as_of, rules, *listed
+        return hashlib.sha256(repr(facts).encode()).hexdigest()
 
     def process(batch: DataFrame, _: int) -> None:
         before = bars.versions.latest()[0]

@@ -29,13 +29,8 @@ def stream_page_store(
     """
     folder = output_folder(spark, out_dir)
     pages = PageTable(spark, folder)
-
-    def process(batch: DataFrame, _: int) -> None:
-        pages.upsert(batch)
-        pages.note_files(batch)
-
     stream = with_file_identity(stream_table(spark, data_dir, "snapshots", files_per_batch))
-    catch_up(stream, process, folder, "page_store")
+    catch_up(stream, lambda batch, _: pages.take_batch(batch), folder, "page_store")
     return pages.current()
 
 

@@ -95,6 +95,8 @@ def test_the_message_reaches_the_outbox_past_unclosed_links_and_bold_tags(spark,
     article = LAYOUTS["bold before the quiz"](N_UNCLOSED) + unclosed("p class=text") + unclosed("strong")
     data_dir = site_tables(tmp_path, article, f"<p>{unclosed('a href=/x')}</p>{unclosed('a href=/1')}{LINK}")
     assert [json.loads(row.payload) for row in quiz.outbox_sink(spark, data_dir).collect()] == [{"content": MESSAGE}]
+    targets = pages.resolve_links(spark, data_dir).groupBy("target", "target_state").count()
+    assert_same_rows(targets, [(f"{SITE}/x", "unfetched", N_UNCLOSED), (ARTICLE, "ok", N_UNCLOSED + 1)])
 
 
 def test_every_broken_layout_gives_its_title_and_pair(spark, tmp_path):
@@ -104,7 +106,7 @@ def test_every_broken_layout_gives_its_title_and_pair(spark, tmp_path):
     assert_same_rows(pages.pair_titles_answers(spark, data_dir), [(name, 1, "AAA", "x") for name in LAYOUTS])
 
 
-BOLD_PIECES = ("<strong>", "<strong>", "</strong>", "<p>", "</p>", "<br>", "AAA", "B", "🎯", " ", "■", "정답:", "정", "답: y")
+BOLD_PIECES = ("<strong>",) * 2 + ("</strong>", "<p>", "</p>", "<br>", "AAA", "B", "🎯", " ", "■", "정답:", "정", "답: y")
 
 
 @given(st.lists(st.sampled_from(BOLD_PIECES), max_size=30).map("".join))
@@ -138,7 +140,7 @@ FAULTS = [
 def test_each_faulty_page_has_the_first_reason_that_applies(spark, tmp_path):
     snapshots = [(str(number), html, status, at(DAY)) for number, (html, status, _) in enumerate(FAULTS)]
     older = [(url, "" if number % 2 else "<p>", 200, at(DAY, -1)) for number, (url, *_) in enumerate(snapshots)]
-    expected = [(str(number), status, at(DAY), reason, 0) for number, (_, status, reason) in enumerate(FAULTS) if reason]
+    expected = [(str(n), status, at(DAY), reason, 0) for n, (_, status, reason) in enumerate(FAULTS) if reason]
     assert_same_rows(pages.page_quarantine(spark, write_tables(tmp_path, snapshots=snapshots * 2 + older)), expected)
 
 

@@ -115,6 +115,19 @@ def test_a_stop_before_publishing_changes_nothing_and_the_fetches_are_taken_late
     assert table.current().first().html == "new"
 
 
+def test_two_jobs_can_feed_the_table_at_once(spark, tmp_path, monkeypatch):
+    table, stage = PageTable(spark, tmp_path), Versions.stage
+
+    def overtaken(*call):
+        monkeypatch.undo()
+        PageTable(spark, tmp_path).upsert(fetches(spark, ("theirs", "x", 200, at(DAY))))
+        return stage(*call)
+
+    monkeypatch.setattr(Versions, "stage", overtaken)
+    table.upsert(fetches(spark, ("ours", "x", 200, at(DAY))))
+    assert_same_rows(table.current().select("url"), [("ours",), ("theirs",)])
+
+
 def test_catching_up_opens_only_the_files_that_no_job_has_taken(spark, tmp_path, monkeypatch):
     data_dir = write_tables(tmp_path / "in put 100%", snapshots=[("a", "1", 200, at(DAY))])
     web.stream_page_store(spark, data_dir, out_dir=tmp_path)
@@ -123,7 +136,8 @@ def test_catching_up_opens_only_the_files_that_no_job_has_taken(spark, tmp_path,
     monkeypatch.setattr(page_table, "read_table_files", lambda *call: opened.extend(call[-1]) or read(*call))
     for _ in range(2):
         table.catch_up(data_dir)
-    assert [path.rpartition("/")[2] for path in opened] == ["0001.parquet"] and table.current().count() == 2
+    assert [path.rpartition("/")[2] for path in opened] == ["0001.parquet"]
+    assert web.stream_page_store(spark, data_dir, out_dir=tmp_path).count() == 2 == table.versions.latest()[0]
 
 
 def test_a_log_that_is_one_file_is_taken_again_when_it_is_replaced(spark, tmp_path):

@@ -1,5 +1,8 @@
 """The properties of the physical plans that the jobs' cost at scale rests on."""
 
+from datetime import date
+from functools import partial
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -70,7 +73,7 @@ def wide_exchanges(node, column="html:string"):
     [
         quiz.first_matching_link,
         quiz.quiz_digest,
-        quiz.quiz_daily_run,
+        partial(quiz.quiz_daily_run, run_date=date(2025, 2, 5)),
         quiz.answer_digest,
         quiz.answer_consensus,
         quiz.extraction_drift,
