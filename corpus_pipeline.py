@@ -44,7 +44,8 @@ def _with_the_same_columns(stage: Stage) -> Stage:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those in none of them.
 
-    That includes null and empty texts and those without a letter. A null label is no reason to go.
+    That includes null and empty texts and those without a letter. A null label is no reason to go. A text of
+    any length is judged by all its n-grams, and a score right at the margin stays. Repeated rows share their fate.
     """
     model = fit_language_model(docs)
     chance = 1 / max(2, len(model.languages))
@@ -56,7 +57,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing 80% of their five-word shingles, keep the one with the smallest id.
 
-    Of repeated rows one stays. Blank texts and null ids are linked with nothing.
+    Exactly 80% is enough, and texts of any length are compared whole. Of repeated rows one stays. Null and blank
+    texts and null ids are linked with nothing, so they stay.
     """
     return drop_near_duplicates(docs)
 
@@ -66,6 +68,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out passages of 50 bytes or more that an earlier document has, and count the characters anew.
 
     A document goes if the cuts leave only white space. One without cuts is unchanged, even if null or empty.
+    Texts of any length are searched whole. Repeated rows and others that tie in id cut nothing from each other.
     """
     cut = remove_repeats(docs, whole_characters=True)
     untouched, left = F.col("n_removed") == 0, F.col("kept").cast("string")
@@ -76,12 +79,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @_with_the_same_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that repeats ten words of a benchmark item. Null and empty texts stay."""
+    """Drop every document that repeats ten words of a benchmark item, wherever in however long a text.
+
+    Null and empty texts stay. Each row is judged on its own, so ids may tie or be null, and repeated rows share a fate.
+    """
     return find_contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).where("n_hit = 0")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `token_ids`, with their number and digests of them and of their decoding. Null is empty."""
+    """Each document's `token_ids`, with their number and digests of them and of their decoding.
+
+    A null text is empty and has no tokens, and no text is truncated. Every row gives one, even if it or its id repeats.
+    """
     encoded = encode_texts(docs, tokenizer_file(WORD_TOKENIZER), decode=True)
     return encoded.selectExpr("doc_id", *ENCODING_DIGESTS, "token_ids")
 
