@@ -60,12 +60,38 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, corpus, tmp_path, m
     assert by_id(corpus_pipeline.run(spark, folder, out_dir=str(tmp_path)), "doc_id", "token_ids") == result
 
 
-@pytest.mark.parametrize("name, n_kept", list(zip(dict(corpus_pipeline.STAGES), [3, 4, 5, 5, 5])))
-def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus, name, n_kept):
-    long = (3, prose(random.Random(0), 150_000), "aa", "s", 1)
-    rows = [(None, "kari mo", None, None, None), (1, None, "aa", None, None), (2, "", "", "", 0), long, long]
-    stage = dict(corpus_pipeline.STAGES)[name]
-    assert stage(
-        spark, with_clashes(spark.createDataFrame(rows, SCHEMA), "kept", "n_tokens"), corpus[0]
-    ).count() == n_kept
+def odd_rows(spark, folder):
+    """Rows by nickname. The two long texts differ only in their last words, which in one are a benchmark item."""
+    long, item = prose(random.Random(0), 150_000), spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    return {
+        "no id": (None, "kari mo", None, None, None),
+        "no text": (1, None, "aa", None, None),
+        "empty": (2, "", "", "", 0),
+        "long": (3, long, "aa", "s", 1),
+        "long again": (3, long, "aa", "s", 1),
+        "leaking": (4, f"{long} {item}", "aa", "s", 1),
+        "what is new in it": (4, f" {item}", "aa", "s", len(item) + 1),
+    }
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", ["no id", "long", "long again", "leaking"]),
+        ("near_dedup", ["no id", "no text", "empty", "long"]),
+        ("suffix_dedup", ["no id", "no text", "empty", "long", "long again", "what is new in it"]),
+        ("decontamination", ["no id", "no text", "empty", "long", "long again"]),
+        ("bpe_encoding", ["no id", "no text", "empty", "long", "long again", "leaking"]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus, name, expected):
+    stage, rows = dict(corpus_pipeline.STAGES)[name], odd_rows(spark, corpus[0])
+    documents = with_clashes(spark.createDataFrame(list(rows.values())[:-1], SCHEMA), "kept", "n_tokens")
+    found, expected = stage(spark, documents, corpus[0]), [rows[nickname] for nickname in expected]
+    if name == "bpe_encoding":
+        ids = library_ids("word_bpe_49k.json", [row[1] or "" for row in expected])
+        encoded = [(row[0], len(own), own) for row, own in zip(expected, ids)]
+        assert by_id(found, "doc_id", "n_tokens", "token_ids") == encoded
+    else:
+        assert by_id(found, "*") == [(*row, "clash", "clash") for row in expected]
     assert stage(spark, spark.createDataFrame([], SCHEMA), corpus[0]).collect() == []
