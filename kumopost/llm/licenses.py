@@ -158,7 +158,7 @@ class _Pattern:
         cues, names = phrases[: len(template.cues)], phrases[len(template.cues) :]
         self._cues, self._names = ([phrase.tobytes() for phrase in group] for group in (cues, names))
         if len(self.words) < _GRAM_WORDS or not self._has_cues(self.words) or not self._identifies(self.words):
-            raise ValueError(f"a template needs {_GRAM_WORDS} words and its own cues, names and version: {template[:2]}")
+            raise ValueError(f"{template[:2]} must have {_GRAM_WORDS} words and hold its own cues, names and version")
         self._number, self._least_words = number, max(_GRAM_WORDS, ceil(min_coverage * len(self.words)))
 
         grams = _gram_hashes(self.words, _GRAM_WORDS)

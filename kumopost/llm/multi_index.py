@@ -75,7 +75,8 @@ def fit_multi_index(sample: np.ndarray, n_codewords: int, cosine: float, recall:
     """
     random = np.random.default_rng(0)
     codebooks = tuple(_codebook(half, n_codewords, random) for half in np.array_split(sample, 2, axis=1))
-    index, needed, step = MultiIndex(codebooks, 0.0), [], max(1, DISTANCES_PER_LOAD // max(n_codewords, sample.shape[1]))
+    index, needed = MultiIndex(codebooks, 0.0), []
+    step = max(1, DISTANCES_PER_LOAD // max(n_codewords, sample.shape[1]))
     for start in range(0, _TRIAL_PAIRS, step):
         vectors, towards = sample[random.integers(len(sample), size=(2, min(step, _TRIAL_PAIRS - start)))]
         # Between copies there is no direction, so a trace of noise supplies one.

@@ -123,7 +123,9 @@ def phrase_collocations(spark: SparkSession, data_dir: str, *, rules: PhraseRule
     return mine_collocations(_read(spark, data_dir, "documents"), rules)
 
 
-def near_duplicate_embeddings(spark: SparkSession, data_dir: str, *, search: CosineSearch = CosineSearch()) -> DataFrame:
+def near_duplicate_embeddings(
+    spark: SparkSession, data_dir: str, *, search: CosineSearch = CosineSearch()
+) -> DataFrame:
     """Each vector's number of near copies under the same label, and its group."""
     return embedding_duplicate_groups(_read(spark, data_dir, "embeddings"), search)
 

@@ -64,7 +64,7 @@ def frequent_keys(
     read = partial(_tallies_of_rows, tally)
     for open_bits in (*range(bits - FAN_OUT_BITS, 0, -FAN_OUT_BITS), 0):
         blocks = map_batches(rows, partial(_deal, read, bits, open_bits), _BLOCKS)
-        # The sender fills the digits that are still open. That spreads the load, and a retry sends every key the same way.
+        # The sender fills the open digits. That spreads the load, and a retry sends every key the same way.
         blocks = blocks.withColumn("bucket", F.col("bucket") + F.spark_partition_id() % (1 << open_bits))
         rows, read = blocks.repartition(n_tasks, "bucket").sortWithinPartitions("bucket"), _tallies_of_buckets
     return map_batches(rows, partial(_frequent, min_count), "key binary, count bigint")
@@ -76,7 +76,8 @@ def _tallies_of_rows(tally: Callable[[pa.RecordBatch], Iterable[Tally]], batches
 
 def _tallies_of_buckets(batches: Batches) -> Iterator[Tally]:
     for bucket in key_runs(batches, "bucket"):
-        entries = end_to_end(_unpacked(**block) for batch in bucket for block in batch.drop_columns("bucket").to_pylist())
+        blocks = chain.from_iterable(batch.to_pylist() for batch in bucket)
+        entries = end_to_end(_unpacked(block["numbers"], block["keys"]) for block in blocks)
         distinct = entries.keys.dictionary_encode()
         numbers, hashes = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.int64)
         hashes[numbers] = entries.hashes
@@ -105,7 +106,8 @@ def _deal(read: Callable[[Batches], Iterator[Tally]], bits: int, open_bits: int,
 
 def _unpacked(numbers: bytes, keys: bytes) -> Tally:
     lengths, counts, buckets = np.frombuffer(zstandard.decompress(numbers), np.int64).reshape(3, -1)
-    return Tally(byte_strings(np.frombuffer(zstandard.decompress(keys), np.uint8), offsets_of(lengths)), counts, buckets)
+    data = np.frombuffer(zstandard.decompress(keys), np.uint8)
+    return Tally(byte_strings(data, offsets_of(lengths)), counts, buckets)
 
 
 def _frequent(min_count: int, batches: Batches) -> Batches:
