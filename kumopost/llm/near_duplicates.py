@@ -180,11 +180,12 @@ def _contenders(
         return members.withColumns(dict.fromkeys(names, F.lit(0)))
     texts = lookup(residents, crowds.select("node", "group").distinct(), "node")
     bounds = overlap_bounds(texts, similarity.shingle_words, similarity.exact_threshold, stored)
-    members = stored(lookup(members, bounds, "node", "left"))
+    members = stored(lookup(members, stored(bounds), "node", "left"))
     measured = F.expr("count(n_private) = count(*) AS measured")
     buckets = members.groupBy("bucket").agg(measured, F.min("n_private").alias("fewest"))
     left = lookup(members, buckets, "bucket").where("NOT measured OR tolerance >= fewest")
-    return left.withColumns({name: F.expr(f"IF(measured, {name}, 0)") for name in names}).drop("measured", "fewest")
+    left = left.withColumns({name: F.expr(f"IF(measured, {name}, 0)") for name in names})
+    return stored(left.drop("measured", "fewest"))
 
 
 def _with_halls(members: DataFrame, block_bytes: int, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
