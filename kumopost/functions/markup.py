@@ -110,19 +110,54 @@ def element_ends(names: list[str]) -> dict[int, int]:
     return ends
 
 
+class TextIndex:
+    """The texts between a page's tags, joined once. That between any two tags is trimmed and searched in place."""
+
+    def __init__(self, texts: list[str]) -> None:
+        self.texts, self.text = texts, "".join(texts)
+        self._places: dict[str, list[int]] = {}
+        self._starts = [0, *accumulate(map(len, texts))]
+        self._filled = [number for number, text in enumerate(texts) if text and text.strip(WHITE_SPACE)]
+        self._filled_spans: dict[int, tuple[int, int]] = {}
+
+    def untrimmed(self, after: int, until: int) -> str:
+        """All the text between two tags."""
+        return self.text[self._starts[after + 1] : self._starts[until + 1]]
+
+    def span(self, after: int, until: int) -> tuple[int, int]:
+        """Where the trimmed text between two tags lies in `text`."""
+        low, high = bisect_right(self._filled, after), bisect_right(self._filled, until)
+        if low == high:
+            return 0, 0
+        return self._filled_span(self._filled[low])[0], self._filled_span(self._filled[high - 1])[1]
+
+    def holds(self, after: int, until: int, words: Iterable[str]) -> bool:
+        """Whether the trimmed text between two tags holds one of the words. The page is searched only once for each."""
+        start, stop = self.span(after, until)
+        for word in words:
+            if word not in self._places:
+                self._places[word] = [*_occurrences(self.text, word), len(self.text) + 1]
+            places = self._places[word]
+            if places[bisect_left(places, start)] + len(word) <= stop:
+                return True
+        return False
+
+    def _filled_span(self, number: int) -> tuple[int, int]:
+        if number not in self._filled_spans:
+            rest = self.texts[number].lstrip(WHITE_SPACE)
+            start = self._starts[number + 1] - len(rest)
+            self._filled_spans[number] = start, start + len(rest.rstrip(WHITE_SPACE))
+        return self._filled_spans[number]
+
+
 class Page:
     """A page's elements, each known by the number of its start tag. Nothing is copied until it is asked for."""
 
     def __init__(self, html: str) -> None:
         self._raw_texts, self._sources, self._names, self._attributes = split_markup(html)
-        self._texts = [_decode_text(text) if "&" in text else text for text in self._raw_texts]
-        self._text = "".join(self._texts)
         self._ends = element_ends(self._names)
         self._ends[WHOLE_PAGE] = len(self._names)
-        self._places: dict[str, list[int]] = {}
-        self._stops = list(accumulate(map(len, self._texts)))
-        self._filled = [number for number, text in enumerate(self._texts) if text and text.strip(WHITE_SPACE)]
-        self._filled_spans: dict[int, tuple[int, int]] = {}
+        self.index = TextIndex([_decode_text(text) if "&" in text else text for text in self._raw_texts])
 
     def matching(self, selectors: Collection[str], within: int = WHOLE_PAGE) -> Iterator[int]:
         """The elements inside another that match a selector (`tag`, `.class` or `tag.class`), in document order."""
@@ -142,6 +177,10 @@ class Page:
         """The first element that matches any selector. Their order is no order of preference."""
         return next(self.matching(selectors), default)
 
+    def end(self, element: int) -> int:
+        """The number of the tag at which an element ends."""
+        return self._ends[element]
+
     def encloses(self, outer: int, inner: int) -> bool:
         """Whether one element lies inside another."""
         return outer < inner < self._ends[outer]
@@ -150,7 +189,7 @@ class Page:
         """Whether an element holds nothing at all, not even white space or a comment."""
         end = self._ends[element]
         only_end_tags = all(name.startswith("/") for name in self._names[element + 1 : end])
-        return only_end_tags and not any(self._texts[element + 1 : end + 1])
+        return only_end_tags and not any(self.index.texts[element + 1 : end + 1])
 
     def href(self, element: int) -> str | None:
         """The decoded attribute: None if it is absent, and empty if it has no value."""
@@ -158,7 +197,7 @@ class Page:
 
     def text(self, element: int) -> str:
         """All the decoded text inside an element, trimmed. Line breaks add nothing to it."""
-        return self._text[slice(*self._span(element))]
+        return self.index.text[slice(*self.index.span(element, self._ends[element]))]
 
     def lines(self, element: int) -> list[str]:
         """The untrimmed text, cut at every `br` that has no attributes."""
@@ -171,42 +210,25 @@ class Page:
         return "".join(chain.from_iterable(zip(["", *self._sources[inside]], self._raw_texts[inside])))
 
     def holds(self, element: int, words: Iterable[str]) -> bool:
-        """Whether an element's `text` holds one of the words. The page is searched only once for each."""
-        start, stop = self._span(element)
-        for word in words:
-            if word not in self._places:
-                self._places[word] = [*_occurrences(self._text, word), len(self._text) + 1]
-            places = self._places[word]
-            if places[bisect_left(places, start)] + len(word) <= stop:
-                return True
-        return False
+        """Whether an element's `text` holds one of the words."""
+        return self.index.holds(element, self._ends[element], words)
 
     def splits_number(self, element: int) -> bool:
         """Whether an element's `text` begins between two digits."""
-        start, _ = self._span(element)
-        return start > 0 and self._text[start - 1 : start + 1].isdigit()
-
-    def _span(self, element: int) -> tuple[int, int]:
-        """Where an element's trimmed text lies in that of the page."""
-        low, high = bisect_right(self._filled, element), bisect_right(self._filled, self._ends[element])
-        if low == high:
-            return 0, 0
-        return self._filled_span(self._filled[low])[0], self._filled_span(self._filled[high - 1])[1]
+        start, _ = self.index.span(element, self._ends[element])
+        return start > 0 and self.index.text[start - 1 : start + 1].isdigit()
 
-    def _filled_span(self, number: int) -> tuple[int, int]:
-        if number not in self._filled_spans:
-            rest = self._texts[number].lstrip(WHITE_SPACE)
-            start = self._stops[number] - len(rest)
-            self._filled_spans[number] = start, start + len(rest.rstrip(WHITE_SPACE))
-        return self._filled_spans[number]
+    @cached_property
+    def line_breaks(self) -> list[int]:
+        """Every `br` that has no attributes."""
+        return [pos for pos in self.matching(["br"]) if not _ATTRIBUTE.search(self._attributes[pos])]
 
     @cached_property
     def _broken_text(self) -> tuple[str, list[int]]:
         """The page's text with a mark for each line break, and where the text after each tag starts in it."""
-        texts = self._texts.copy()
-        for pos in self.matching(["br"]):
-            if not _ATTRIBUTE.search(self._attributes[pos]):
-                texts[pos + 1] = _BREAK + texts[pos + 1]
+        texts = self.index.texts.copy()
+        for pos in self.line_breaks:
+            texts[pos + 1] = _BREAK + texts[pos + 1]
         return "".join(texts), [0, *accumulate(map(len, texts))]
 
 

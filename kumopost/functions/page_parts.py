@@ -4,48 +4,39 @@ Elements are chosen by their tags alone, and only the chosen get a text of their
 holding all that follows, so giving every match its text would take memory in the square of the page's length.
 """
 
-from collections.abc import Iterator
 from itertools import pairwise
 
 from kumopost.functions.markup import WHOLE_PAGE, Page
+from kumopost.functions.nested_blocks import paired_blocks
 from kumopost.rules import QuizRules
 
 ANCHOR_FIELDS = "pos int, text string, href string"
 ARTICLE_FIELDS = (
     "heading string, page_title string, body_fallback boolean, body_text string, body_html string, "
-    "blocks array<struct<lines: array<string>, inner_html: string>>"
+    "n_answers_left_out int, blocks array<struct<lines: array<string>, inner_html: string>>"
 )
 
 
 def article_parts(html: str, rules: QuizRules, with_html: bool = False, for_pairing: bool = False) -> tuple:
     """The `ARTICLE_FIELDS` of a page: its first heading and `title`, its body, and the bold blocks inside that.
 
-    The body is the first container, unless that is missing or empty. `for_pairing` allows leaving out blocks
-    that can't affect the pairs.
+    The body is the first container, unless that is missing or empty. `for_pairing` allows reducing the blocks
+    to their pairs. The answers that are left out then are counted.
     """
     page = Page(html)
     container = page.first(rules.body_selectors)
     fallback = container is None or page.is_empty(container)
     body = page.first(["body"], WHOLE_PAGE) if fallback else container
     blocks = list(page.matching(rules.bold_selectors, body))
+    markup = page.inner_html if with_html else lambda _: None
     if for_pairing and any(page.encloses(*neighbours) for neighbours in pairwise(blocks)):
-        blocks = sorted(_pairing_blocks(page, blocks, rules))
+        paired, n_left_out = paired_blocks(page, blocks, rules)
+        contents = [(lines, None) for lines in paired]
+    else:
+        contents, n_left_out = [(page.lines(block), markup(block)) for block in blocks], 0
     headings = page.first(rules.title_selectors), page.first(["title"])
     titles = ("" if heading is None else page.text(heading) for heading in headings)
-    markup = page.inner_html if with_html else lambda _: None
-    return *titles, fallback, page.text(body), markup(body), [(page.lines(block), markup(block)) for block in blocks]
-
-
-def _pairing_blocks(page: Page, blocks: list[int], rules: QuizRules) -> Iterator[int]:
-    """From the last to the first, the blocks that hold an answer, and those that may be the last title before one."""
-    title_wanted = False
-    for block in reversed(blocks):
-        if page.holds(block, rules.answer_markers):
-            title_wanted = True
-            yield block
-        elif title_wanted and not page.holds(block, rules.stop_words) and (text := page.text(block)):
-            title_wanted = len(text) < rules.min_title_length
-            yield block
+    return *titles, fallback, page.text(body), markup(body), n_left_out, contents
 
 
 def anchor_parts(html: str, keyword: str | None = None, outermost: bool = False) -> list[tuple]:

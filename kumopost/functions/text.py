@@ -15,7 +15,7 @@ WHITE_SPACE = (
 )
 
 # The characters that a browser writes as entities when it serialises text.
-_HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\xa0": "&nbsp;"}
+HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\xa0": "&nbsp;"}
 
 
 def literal(value: str) -> str:
@@ -51,7 +51,7 @@ def _replaced(text: str, replacements: dict[str, str]) -> str:
 
 def html_escaped(text: str) -> str:
     """Text as a browser serialises it."""
-    return _replaced(text, _HTML_ESCAPES)
+    return _replaced(text, HTML_ESCAPES)
 
 
 def json_string(text: str) -> str:

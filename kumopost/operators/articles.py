@@ -23,8 +23,8 @@ def read_articles(
     """Replace `html` with `title`, `body_text`, `body_html`, their fallback flags and the body's bold `blocks`.
 
     An empty heading falls back to the `title` element and an empty container to `body`; a second match is never
-    tried, and costs nothing. Inner markup is null unless asked for. With `for_pairing`, blocks that can't affect
-    the pairs may be missing.
+    tried, and costs nothing. Inner markup is null unless asked for. With `for_pairing`, the blocks may be reduced
+    to their pairs, and `n_answers_left_out` counts the answers that went for want of a title.
     """
     page = [name for name in pages.columns if name != "html"]
     parse = partial(article_parts, rules=rules, with_html=with_html, for_pairing=for_pairing)
@@ -36,6 +36,7 @@ def read_articles(
         "parts.body_fallback",
         "parts.body_text",
         "parts.body_html",
+        *(["parts.n_answers_left_out"] if for_pairing else []),
         f"transform(parts.blocks, b -> struct({text} AS text, b.lines AS lines, b.inner_html AS inner_html)) AS blocks",
     )
 
@@ -85,7 +86,9 @@ def with_pairs(articles: DataFrame) -> DataFrame:
 def read_quizzes(pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Each page's title, body and pairs, by all the steps above and from one parse."""
     articles = read_articles(pages, rules, for_pairing=True)
-    return with_pairs(with_segment_kinds(with_segments(articles, rules), rules)).drop("blocks", "segments")
+    quizzes = with_pairs(with_segment_kinds(with_segments(articles, rules), rules))
+    quizzes = quizzes.withColumn("n_lost_answers", F.expr("n_lost_answers + n_answers_left_out"))
+    return quizzes.drop("blocks", "segments", "n_answers_left_out")
 
 
 def pair_rows(quizzes: DataFrame, *keep: str) -> DataFrame:

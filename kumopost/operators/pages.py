@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StringType, StructType
 
 from kumopost import rules
-from kumopost.functions import markup, markup_repair, page_parts
+from kumopost.functions import markup, markup_repair, nested_blocks, page_parts
 from kumopost.functions.dates import day_of
 from kumopost.functions.markup import OUTLINE_FIELDS, outline
 from kumopost.functions.markup_repair import repaired
@@ -21,7 +21,7 @@ from kumopost.operators.timeline import spells, with_latest_event_time
 from kumopost.shipping import ship_with_tasks
 from kumopost.sources.workspace import materialized
 
-ship_with_tasks(markup.__name__, markup_repair.__name__, page_parts.__name__, rules.__name__)
+ship_with_tasks(markup.__name__, markup_repair.__name__, nested_blocks.__name__, page_parts.__name__, rules.__name__)
 
 FETCH_KEY = ["url", "fetched_at"]
 

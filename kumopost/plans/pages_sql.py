@@ -1,11 +1,42 @@
-"""The results of `pages` that need no markup read, stated plainly in DuckDB SQL."""
+"""The results of `pages`, stated plainly in DuckDB SQL."""
 
-CURRENT_PAGES = """
-SELECT url, coalesce(html, '') AS html, status, fetched_at
-FROM snapshots
-QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1 AND status BETWEEN 200 AND 299
+from kumopost.plans.ledger_sql import SITE
+from kumopost.plans.markup_sql import reading_pages, served_pages, trimmed
+
+_READING = reading_pages()
+
+CURRENT_PAGES = served_pages()
+
+PAGE_QUARANTINE = f"""{_READING}
+SELECT url, status, fetched_at,
+       CASE WHEN {trimmed("html")} = '' THEN 'empty'
+            WHEN NOT regexp_matches(html, '<[A-Za-z]') THEN 'not_html'
+            WHEN status = 206 OR html ILIKE '%<html%' AND html NOT ILIKE '%</html%' THEN 'cut_off' END AS reason,
+       (SELECT count(*) FROM requests LEFT JOIN links USING (request_id)
+        WHERE served.url IN (index_url, links.url)) AS n_requests
+FROM served WHERE reason IS NOT NULL
+"""
+
+EXTRACT_ANCHORS = f"{_READING} SELECT * FROM anchors"
+
+RESOLVE_LINKS = f"""{_READING}
+SELECT *, CASE WHEN target IN (SELECT url FROM served) THEN 'ok'
+               WHEN target IN (SELECT url FROM snapshots) THEN 'failed' ELSE 'unfetched' END AS target_state
+FROM (SELECT url, pos, if(href LIKE 'http%', href, {SITE} || href) AS target FROM anchors WHERE href != '')
 """
 
+EXTRACT_ARTICLES = f"{_READING} SELECT * FROM articles"
+
+EXTRACT_BOLD_BLOCKS = f"{_READING} SELECT url, block_pos, text, inner_html FROM blocks"
+
+SPLIT_SEGMENTS = f"{_READING} SELECT url, block_pos, seg_pos, text FROM segments"
+
+CLASSIFY_SEGMENTS = f"{_READING} SELECT * FROM segments"
+
+EXTRACT_ANSWERS = f"{_READING} SELECT url, block_pos, seg_pos, answer FROM segments WHERE answer != ''"
+
+PAIR_TITLES_ANSWERS = f"{_READING} SELECT * FROM pairs"
+
 PAGE_VERSIONS = """
 WITH changes AS (
     SELECT url, fetched_at, html IS DISTINCT FROM lag(html) OVER (PARTITION BY url ORDER BY fetched_at) AS changed

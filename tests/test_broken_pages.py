@@ -3,18 +3,21 @@
 import json
 import tracemalloc
 from datetime import date
+from html import escape
+from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kumopost.functions.page_parts import anchor_parts, article_parts, link_hrefs
-from kumopost.plans import pages, quiz
+from kumopost.operators.articles import read_quizzes
+from kumopost.plans import pages, pages_sql, quiz
 from kumopost.rules import QUIZ_RULES
 from kumopost.sources.outputs import output_table
 from kumopost.streaming import web
 from tests.support.plain_pages import Page
-from tests.support.tables import add_file, assert_same_rows, at, write_tables
+from tests.support.tables import add_file, assert_same_rows, at, run_sql, write_tables
 
 DAY, N_UNCLOSED = date(2025, 2, 10), 20_000
 SITE = "https://s.example"
@@ -37,6 +40,8 @@ LAYOUTS = {
     "bold outside the body": lambda n: f"<h1>T</h1>{unclosed('strong', n)}<article>{QUIZ}</article>",
     "bold after the quiz": lambda n: f"<h1>T</h1><article>{QUIZ}{unclosed('strong', n)}",
     "bold before the quiz": lambda n: f"<h1>T</h1><article><p>{unclosed('strong', n)}■</p>{QUIZ}",
+    "bold answers": lambda n: f"<h1>T</h1><article>{QUIZ}{'<strong>정답 - an answer that finds no title before it ' * n}",
+    "bold lines": lambda n: f"<h1>T</h1><article>{QUIZ}{'<strong>정답 - an answer on a line all of its own<br>' * n}",
 }
 
 
@@ -106,15 +111,33 @@ def test_every_broken_layout_gives_its_title_and_pair(spark, tmp_path):
     assert_same_rows(pages.pair_titles_answers(spark, data_dir), [(name, 1, "AAA", "x") for name in LAYOUTS])
 
 
+def test_every_lost_answer_of_unclosed_bold_tags_is_counted(spark):
+    rows = [(name, LAYOUTS[name](N_UNCLOSED)) for name in ("bold answers", "bold lines")]
+    quizzes = read_quizzes(spark.createDataFrame(rows, "url string, html string"))
+    expected = [("bold answers", N_UNCLOSED), ("bold lines", N_UNCLOSED * (N_UNCLOSED + 1) // 2)]
+    assert_same_rows(quizzes["url", "n_lost_answers"], expected)
+
+
 BOLD_PIECES = ("<strong>",) * 2 + ("</strong>", "<p>", "</p>", "<br>", "AAA", "B", "🎯", " ", "■", "정답:", "정", "답: y")
+LINE_PIECES = ("<br>CCC<br>", "<br>정답 - z<br>", "<br id=1>", "&nbsp;", "&amp;", "정답 -")
 
 
-@given(st.lists(st.sampled_from(BOLD_PIECES), max_size=30).map("".join))
+@given(st.lists(st.sampled_from(BOLD_PIECES + LINE_PIECES), max_size=30).map("".join))
 @settings(max_examples=1000, deadline=None)
 def test_the_blocks_that_pairing_leaves_out_change_no_pair(html):
-    *_, blocks = article_parts(html, QUIZ_RULES, for_pairing=True)
-    kept, whole = Page("".join(f"<strong>{'<br>'.join(lines)}</strong>" for lines, _ in blocks)), Page(html)
-    assert (kept.pairs, kept.n_lost) == (whole.pairs, whole.n_lost)
+    *_, n_left_out, blocks = article_parts(html, QUIZ_RULES, for_pairing=True)
+    kept = Page("".join(f"<strong>{'<br>'.join(map(escape, lines))}</strong>" for lines, _ in blocks))
+    whole = Page(html)
+    assert (kept.pairs, kept.n_lost + n_left_out) == (whole.pairs, whole.n_lost)
+
+
+def test_the_pairs_of_randomly_nested_bold_tags_equal_their_sql(spark, tmp_path):
+    random = Random(0)
+    markups = ("<strong>" + "".join(random.choices(BOLD_PIECES + LINE_PIECES, k=40)) for _ in range(1500))
+    data_dir = write_tables(tmp_path, snapshots=[(str(n), html, 200, at(DAY)) for n, html in enumerate(markups)])
+    expected = run_sql(data_dir, pages_sql.PAIR_TITLES_ANSWERS)
+    assert len(expected) > 1500
+    assert_same_rows(pages.pair_titles_answers(spark, data_dir), expected)
 
 
 def test_an_inner_anchor_wins_if_only_its_date_stands_at_a_digit_boundary(spark, tmp_path):

@@ -1,7 +1,8 @@
-"""Every job with an exact result, against its SQL statement or else against a brute-force version."""
+"""Every job with an exact result, against its SQL statement, a brute-force version or both."""
 
 import importlib
 import importlib.util
+from functools import cache
 from statistics import mode
 
 import pytest
@@ -13,6 +14,11 @@ from tests.support.tables import assert_same_rows, run_sql, write_tables
 JOBS = jobs()
 
 
+@cache
+def result_of(spark, data_dir, name):
+    return JOBS[name](spark, data_dir).toArrow()
+
+
 def sql_of(name):
     module = f"{JOBS[name].__module__}_sql"
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
@@ -20,7 +26,7 @@ def sql_of(name):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
 def test_job_equals_its_sql(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, sql_of(name))
+    result, expected = result_of(spark, data_dir, name), run_sql(data_dir, sql_of(name))
     assert result.column_names == expected.column_names
     assert len(expected) > 0
     assert_same_rows(result, expected)
@@ -30,7 +36,8 @@ def test_job_equals_its_sql(spark, data_dir, name):
 def test_job_equals_brute_force(spark, data_dir, name):
     expected = list(getattr(plain_jobs(data_dir), name)())
     assert expected
-    assert_same_rows(JOBS[name](spark, data_dir).drop("body_html", "inner_html", "path"), expected)
+    result = result_of(spark, data_dir, name)
+    assert_same_rows(result.drop_columns(list({"body_html", "inner_html", "path"} & {*result.column_names})), expected)
 
 
 def test_the_busiest_days_run_equals_brute_force(spark, data_dir):
