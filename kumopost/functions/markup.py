@@ -131,6 +131,11 @@ class TextIndex:
             return 0, 0
         return self._filled_span(self._filled[low])[0], self._filled_span(self._filled[high - 1])[1]
 
+    def opening(self, after: int, until: int, length: int) -> str:
+        """The first few characters of the trimmed text between two tags."""
+        start, stop = self.span(after, until)
+        return self.text[start : min(stop, start + length)]
+
     def holds(self, after: int, until: int, words: Iterable[str]) -> bool:
         """Whether the trimmed text between two tags holds one of the words. The page is searched only once for each."""
         start, stop = self.span(after, until)

@@ -78,10 +78,9 @@ class _Segments:
     def _usable(self, after: int, until: int, is_line: bool = True) -> list[_Segment]:
         """The segment between two tags, unless it is noise or an empty answer. Lines keep their entities."""
         index, rules = self._escaped if is_line else self._page.index, self._rules
-        start, stop = index.span(after, until)
         if is_answer := index.holds(after, until, rules.answer_markers):
-            usable = not self._bare_marker.fullmatch(index.text, start, stop)
+            usable = not self._bare_marker.fullmatch(index.text, *index.span(after, until))
         else:
-            opening = index.text[start : min(stop, start + rules.min_title_length)].encode("utf-16-le")
+            opening = index.opening(after, until, rules.min_title_length).encode("utf-16-le")
             usable = len(opening) >= 2 * rules.min_title_length and not index.holds(after, until, rules.stop_words)
         return [_Segment(after, until, is_answer, is_line)] if usable else []

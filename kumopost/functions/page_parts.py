@@ -4,16 +4,19 @@ Elements are chosen by their tags alone, and only the chosen get a text of their
 holding all that follows, so giving every match its text would take memory in the square of the page's length.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 from kumopost.functions.markup import WHOLE_PAGE, Page
 from kumopost.functions.nested_blocks import paired_blocks
 from kumopost.rules import QuizRules
 
+_LONGEST_DATE_LABEL = len("12월 31일")
+
 ANCHOR_FIELDS = "pos int, text string, href string"
 ARTICLE_FIELDS = (
     "heading string, page_title string, body_fallback boolean, body_text string, body_html string, "
-    "n_answers_left_out int, blocks array<struct<lines: array<string>, inner_html: string>>"
+    "n_answers_left_out bigint, blocks array<struct<lines: array<string>, inner_html: string>>"
 )
 
 
@@ -42,22 +45,26 @@ def article_parts(html: str, rules: QuizRules, with_html: bool = False, for_pair
 def anchor_parts(html: str, keyword: str | None = None, outermost: bool = False) -> list[tuple]:
     """The `ANCHOR_FIELDS` of a page's anchors, or of only those that hold a keyword and lead somewhere.
 
-    An anchor inside another says nothing that the outer doesn't say before it, unless its text begins in the
-    middle of a number. `outermost` leaves the others out.
+    An anchor inside another names no date that the outer doesn't name before it, except at its very start, if that is
+    in the middle of a number. `outermost` gives only the start of such an anchor, and leaves the other inner ones out.
     """
-    page, found, last = Page(html), [], None
-    for pos, anchor in enumerate(page.matching(["a"])):
-        if keyword is not None and not (page.holds(anchor, [keyword]) and page.href(anchor)):
-            continue
-        if last is None or not page.encloses(last, anchor):
-            last = anchor
-        elif outermost and not page.splits_number(anchor):
-            continue
-        found.append((pos, page.text(anchor), page.href(anchor)))
+    page, found, outer = Page(html), [], None
+    for pos, anchor in _anchors(page, keyword):
+        if not outermost or outer is None or not page.encloses(outer, anchor):
+            outer = anchor
+            found.append((pos, page.text(anchor), page.href(anchor)))
+        elif page.splits_number(anchor):
+            found.append((pos, page.index.opening(anchor, page.end(anchor), _LONGEST_DATE_LABEL), page.href(anchor)))
     return found
 
 
-def link_hrefs(html: str) -> list[str | None]:
-    """The href of each of a page's anchors."""
+def link_hrefs(html: str, keyword: str | None = None) -> list[str | None]:
+    """The href of each of a page's anchors, or of only those that hold a keyword and lead somewhere."""
     page = Page(html)
-    return list(map(page.href, page.matching(["a"])))
+    return [page.href(anchor) for _, anchor in _anchors(page, keyword)]
+
+
+def _anchors(page: Page, keyword: str | None) -> Iterator[tuple[int, int]]:
+    for pos, anchor in enumerate(page.matching(["a"])):
+        if keyword is None or page.holds(anchor, [keyword]) and page.href(anchor):
+            yield pos, anchor

@@ -86,8 +86,8 @@ def requests_per_page(requests: DataFrame, links: DataFrame) -> DataFrame:
     return needs.groupBy("url").agg(F.count("*").alias("n_requests"))
 
 
-def _with_hrefs(pages: DataFrame) -> DataFrame:
-    return with_parsed(pages, "hrefs array<string>", link_hrefs)
+def _with_hrefs(pages: DataFrame, keyword: str | None = None) -> DataFrame:
+    return with_parsed(pages, "hrefs array<string>", partial(link_hrefs, keyword=keyword))
 
 
 def link_targets(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -129,9 +129,9 @@ def daily_quiz_link_counts(snapshots: DataFrame, rules: QuizRules = QUIZ_RULES)
         f"{site_of('url')} AS site", f"{day_of('fetched_at')} AS fetch_day", "html"
     )
     return (
-        anchors(pages.distinct(), rules.keyword)
+        exploded(_with_hrefs(pages.distinct(), rules.keyword), "hrefs", "site", "fetch_day")
         .groupBy("fetch_day")
-        .agg(F.expr(f"hll_sketch_agg({absolute_url('site', 'href')}, {_SKETCH_BITS}) AS sketch"))
+        .agg(F.expr(f"hll_sketch_agg({absolute_url('site', 'item')}, {_SKETCH_BITS}) AS sketch"))
         .selectExpr(
             "fetch_day",
             "hll_sketch_estimate(sketch) AS n_targets",

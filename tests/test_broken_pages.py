@@ -65,10 +65,12 @@ def test_reading_an_article_takes_linear_memory(layout):
     assert peak_memory(article_parts, html, QUIZ_RULES, True, True) < 40 * len(html)
 
 
-def test_reading_a_search_page_takes_linear_memory():
-    html = f"<p>{unclosed('a href=/x', 5000)}</p>{unclosed('a href=/1', 5000)}{LINK}"
+@pytest.mark.parametrize("anchor", [unclosed("a href=/1", 1), '<a href="/1">2월 10일 is a date that starts inside number 1'])
+def test_reading_a_search_page_takes_linear_memory(anchor):
+    html = f"<p>{unclosed('a href=/x', 5000)}</p>{anchor * 5000}{LINK}"
     assert peak_memory(anchor_parts, html, QUIZ_RULES.keyword, True) < 40 * len(html)
     assert peak_memory(link_hrefs, html) < 40 * len(html)
+    assert peak_memory(link_hrefs, html, QUIZ_RULES.keyword) < 40 * len(html)
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +88,7 @@ def broken_dir(tmp_path_factory):
         (pages.classify_segments, [(0, 0, "AAA", "title", None), (0, 1, "정답: x", "answer", "x")]),
         (pages.extract_answers, [(0, 1, "x")]),
         (pages.pair_titles_answers, [(1, "AAA", "x")]),
+        (pages.browser_repaired_answers, [(1, "AAA", "x", True)]),
         (quiz.request_articles, [(1, "2월 10일", at(DAY), "T", "AAA정답: x")]),
         (quiz.answer_digest, [(1, "2월 10일", 1, MESSAGE)]),
         (quiz.quiz_daily_run, [(1, "2월 10일", "offered", 1, MESSAGE)]),
@@ -102,6 +105,7 @@ def test_the_message_reaches_the_outbox_past_unclosed_links_and_bold_tags(spark,
     assert [json.loads(row.payload) for row in quiz.outbox_sink(spark, data_dir).collect()] == [{"content": MESSAGE}]
     targets = pages.resolve_links(spark, data_dir).groupBy("target", "target_state").count()
     assert_same_rows(targets, [(f"{SITE}/x", "unfetched", N_UNCLOSED), (ARTICLE, "ok", N_UNCLOSED + 1)])
+    assert_same_rows(pages.distinct_quiz_links(spark, data_dir), [(DAY, 1, 1)])
 
 
 def test_every_broken_layout_gives_its_title_and_pair(spark, tmp_path):
@@ -111,11 +115,11 @@ def test_every_broken_layout_gives_its_title_and_pair(spark, tmp_path):
     assert_same_rows(pages.pair_titles_answers(spark, data_dir), [(name, 1, "AAA", "x") for name in LAYOUTS])
 
 
-def test_every_lost_answer_of_unclosed_bold_tags_is_counted(spark):
-    rows = [(name, LAYOUTS[name](N_UNCLOSED)) for name in ("bold answers", "bold lines")]
+def test_the_lost_answers_of_unclosed_bold_tags_are_counted_beyond_32_bits(spark):
+    n = 70_000
+    rows = [(name, LAYOUTS[name](n)) for name in ("bold answers", "bold lines")]
     quizzes = read_quizzes(spark.createDataFrame(rows, "url string, html string"))
-    expected = [("bold answers", N_UNCLOSED), ("bold lines", N_UNCLOSED * (N_UNCLOSED + 1) // 2)]
-    assert_same_rows(quizzes["url", "n_lost_answers"], expected)
+    assert_same_rows(quizzes["url", "n_lost_answers"], [("bold answers", n), ("bold lines", n * (n + 1) // 2)])
 
 
 BOLD_PIECES = ("<strong>",) * 2 + ("</strong>", "<p>", "</p>", "<br>", "AAA", "B", "🎯", " ", "■", "정답:", "정", "답: y")
