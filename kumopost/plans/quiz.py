@@ -9,6 +9,7 @@ from kumopost.operators import consensus, links, quiz
 from kumopost.operators.delivery import offers_per_article
 from kumopost.operators.digests import message_id, quiz_messages
 from kumopost.operators.joins import lookup
+from kumopost.operators.pages import Fetches
 from kumopost.plans.inputs import offer_log, offered_articles, sent_articles, stored_pages
 from kumopost.plans.ledger import ledger_upsert
 from kumopost.rules import DEFAULT_RUN_DATE, QUIZ_RULES, QuizRules
@@ -34,11 +35,8 @@ def quiz_digest(
     of `out_dir`. Without one no later run could use that table, so the fetch log is searched directly.
     """
     folder = output_folder(spark, out_dir)
-    requests = _requests(spark, data_dir) if requests is None else requests
-    if run_date:
-        requests = requests.where(F.col("run_date") == run_date)
-    snapshots = stored_pages(spark, data_dir, folder) if out_dir else _snapshots(spark, data_dir)
-    sent = sent_articles(spark, data_dir, folder)
+    requests = _of_day(_requests(spark, data_dir) if requests is None else requests, run_date)
+    snapshots, sent = _pages(spark, data_dir, out_dir), sent_articles(spark, data_dir, folder)
     messages = quiz.unsent_messages(links.first_links(requests, snapshots, rules), snapshots, sent, rules)
     digests = materialized(messages.select("url", "request_id", "date_label", "title", "n_pairs", "content"))
     output_table(spark, folder, "quiz_outbox").replace(quiz_messages(digests, run_id), [str(run_id)])
@@ -62,7 +60,7 @@ def quiz_daily_run(
     """
     folder = output_folder(spark, out_dir)
     ledger = ledger_upsert(spark, data_dir, out_dir=folder)
-    requests = _requests(spark, data_dir).where(F.col("run_date") == run_date)
+    requests = _of_day(_requests(spark, data_dir), run_date)
     outcomes = quiz.with_outcomes(requests, stored_pages(spark, data_dir, folder, run_date), ledger, rules)
     outcomes = materialized(outcomes.select("request_id", "date_label", "url", "outcome", "n_pairs", "content"))
     messages = quiz_messages(outcomes.where("outcome = 'offered'"), run_id)
@@ -116,15 +114,36 @@ def unprocessed_anti_join(spark: SparkSession, data_dir: str, *, rules: QuizRule
     return quiz.unsent(first_matching_link(spark, data_dir, rules=rules), read_ledger(spark, data_dir))
 
 
-def request_articles(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """The article that each request's chosen link leads to, sent or not."""
-    articles = _articles(spark, data_dir, rules)
+def request_articles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date | None = None,
+    rules: QuizRules = QUIZ_RULES,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The article that each request's chosen link leads to, sent or not.
+
+    With `run_date`, only that day's requests count. With `out_dir`, only their files of its stored `pages` are opened.
+    """
+    articles = _articles(spark, data_dir, run_date, rules, out_dir)
     return articles.select("request_id", "url", "date_label", "fetched_at", "title", "body_text")
 
 
-def answer_digest(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """The answer message of every request that reaches an article, sent or not."""
-    return _articles(spark, data_dir, rules).select("request_id", "url", "date_label", "n_pairs", "content")
+def answer_digest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date | None = None,
+    rules: QuizRules = QUIZ_RULES,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The answer message of every request that reaches an article, sent or not.
+
+    Nothing is offered, so this previews a run. `run_date` and `out_dir` choose the input as in `request_articles`.
+    """
+    articles = _articles(spark, data_dir, run_date, rules, out_dir)
+    return articles.select("request_id", "url", "date_label", "n_pairs", "content")
 
 
 def article_fetch_list(
@@ -196,12 +215,23 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "snapshots")
 
 
+def _of_day(requests: DataFrame, run_date: date | None) -> DataFrame:
+    return requests.where(F.col("run_date") == run_date) if run_date else requests
+
+
+def _pages(spark: SparkSession, data_dir: str, out_dir: str | None) -> Fetches:
+    return stored_pages(spark, data_dir, out_dir) if out_dir else _snapshots(spark, data_dir)
+
+
 def _links(spark: SparkSession, data_dir: str, rules: QuizRules) -> DataFrame:
     return links.first_links(_requests(spark, data_dir), _snapshots(spark, data_dir), rules)
 
 
-def _articles(spark: SparkSession, data_dir: str, rules: QuizRules) -> DataFrame:
-    return quiz.follow_links(_links(spark, data_dir, rules), _snapshots(spark, data_dir), rules)
+def _articles(
+    spark: SparkSession, data_dir: str, run_date: date | None, rules: QuizRules, out_dir: str | None
+) -> DataFrame:
+    requests, snapshots = _of_day(_requests(spark, data_dir), run_date), _pages(spark, data_dir, out_dir)
+    return quiz.follow_links(links.first_links(requests, snapshots, rules), snapshots, rules)
 
 
 def _claims(spark: SparkSession, data_dir: str, rules: QuizRules) -> DataFrame:

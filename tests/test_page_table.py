@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from kumopost.plans import quiz
+from kumopost.plans import quiz, quiz_sql
 from kumopost.sources import page_table
 from kumopost.sources.page_table import PageTable
 from kumopost.sources.store import Versions
@@ -51,14 +51,14 @@ def counted_reads(spark):
 def test_a_request_costs_about_the_same_bytes_on_a_log_ten_times_as_long(spark, tmp_path, counted_reads):
     def costs(n_days):
         data_dir, out_dir = long_log(tmp_path / f"in{n_days}", n_days), tmp_path / f"out{n_days}"
-        expected = {web.stream_page_store: 2 + 8 * n_days, web.stream_new_articles: 1, quiz.quiz_daily_run: 1}
-        for job, n_rows in expected.items():
+        for job, n_rows in ({web.stream_page_store: 2 + 8 * n_days} | dict.fromkeys(jobs, 1)).items():
             before = bytes_read(spark)
             assert job(spark, data_dir, out_dir=out_dir).count() == n_rows
             yield bytes_read(spark) - before
 
-    loading, batch, daily_run = (long / short for short, long in zip(costs(200), costs(2000)))
-    assert loading > 8 and batch < 1.5 and daily_run < 1.5
+    jobs = web.stream_new_articles, quiz.quiz_daily_run, quiz.request_articles
+    loading, *requests = (long / short for short, long in zip(costs(200), costs(2000)))
+    assert loading > 8 and max(requests) < 1.5
 
 
 def test_a_lookup_opens_one_file_per_layer_and_no_layer_that_is_too_old(spark, tmp_path):
@@ -153,3 +153,11 @@ def test_a_log_that_is_one_file_is_taken_again_when_it_is_replaced(spark, tmp_pa
 def test_the_quiz_job_gives_the_same_from_the_stored_pages(spark, data_dir, tmp_path, job):
     assert_same_rows(job(spark, data_dir, out_dir=tmp_path), list(getattr(plain_jobs(data_dir), job.__name__)()))
     assert_same_rows(PageTable(spark, tmp_path).current(), run_sql(data_dir, web_sql.STREAM_PAGE_STORE))
+
+
+@pytest.mark.parametrize("job", [quiz.request_articles, quiz.answer_digest])
+def test_a_days_articles_from_the_stored_pages_are_those_of_its_requests(spark, odd_dir, tmp_path, job):
+    reached = f"({getattr(quiz_sql, job.__name__.upper())}) AS reached JOIN requests USING (request_id)"
+    ((day,),) = tuples(run_sql(odd_dir, f"SELECT mode(run_date) FROM {reached}"))
+    expected = run_sql(odd_dir, f"SELECT reached.* FROM {reached} WHERE run_date = '{day}'")
+    assert_same_rows(job(spark, odd_dir, run_date=day, out_dir=tmp_path), expected)
