@@ -6,9 +6,10 @@ Everything here is made up for the tests, including the sites, the corrupted fil
 import json
 import math
 from datetime import date, timedelta
+from itertools import product
 from random import Random
 
-from kumopost.rules import DEFAULT_ALERT_AS_OF, DEFAULT_AS_OF
+from kumopost.rules import DEFAULT_ALERT_AS_OF, DEFAULT_AS_OF, DEFAULT_RUN_DATE
 from tests.support.tables import at, write_tables
 
 _ODD_PRICES = (None, math.nan, math.inf, -math.inf, 0.0)
@@ -142,7 +143,11 @@ def _bar_files(random: Random, codes: list[str]) -> list:
 
 def _requests(random: Random) -> list:
     typed = (None, None, None, "", "2025-01-05", "0001-02-05", "0000-01-05", "2025-02-30", "2025-1-5", "2025-01-05\n")
-    return [
+    scheduled = [
+        (number, site, f"{site}/find?page={page}", str(day), DEFAULT_RUN_DATE, at(DEFAULT_RUN_DATE))
+        for number, (site, page, day) in enumerate(product(_SITES, range(3), _QUIZ_DAYS), 401)
+    ]
+    return scheduled + [
         (
             number * 37 % 401,
             site + random.choice(("", "", "", "/")),
