@@ -209,7 +209,8 @@ def _certain(stops: DataFrame) -> DataFrame:
 def _compared(stops: DataFrame, search: CosineSearch, stored: Store) -> DataFrame:
     """The links that take a comparison. A tile's central residents, its `core`, sit in blocks apart from the others.
 
-    A resident also visits its tile's later blocks. A block with very many visitors meets them in several shifts.
+    A resident also visits its tile's other blocks. In the earlier ones it skips its own cell, whose residents come to
+    it instead. A block with very many visitors meets them in several shifts.
     """
     counts = "count_if(resident AND central) AS n_core", "count_if(resident) AS n", "count_if(central) AS n_central"
     tiles = stops.groupBy(*_TILE).agg(*map(F.expr, counts), F.count("*").alias("n_stops"))
@@ -224,7 +225,9 @@ def _compared(stops: DataFrame, search: CosineSearch, stored: Store) -> DataFram
         lookup(stops, stored(plan), _TILE)
         .where("IF(core, resident OR NOT central, NOT (resident AND central))")
         .selectExpr("*", "IF(resident AND central = core, pmod(xxhash64(row), n_blocks), NULL) AS seat")
-        .selectExpr("*", "explode(sequence(nvl(seat, 0), IF(core AND central, seat, n_blocks - 1))) AS block")
+        .selectExpr("*", "IF(size(cells) > 1, 0, nvl(seat, 0)) AS first_block")
+        .selectExpr("*", "explode(sequence(first_block, IF(core AND central, seat, n_blocks - 1))) AS block")
+        .withColumn("cells", F.expr("IF(block < seat, slice(cells, 2, size(cells)), cells)"))
         .selectExpr("*", "NOT block <=> seat AS visiting", "pmod(xxhash64(row, block), n_shifts) AS turn")
         .selectExpr("*", "explode(IF(visiting, array(turn), sequence(0, n_shifts - 1))) AS shift")
     )

@@ -64,6 +64,14 @@ def test_a_crowd_with_a_fringe_gives_the_same_links_in_any_blocks(spark):
     assert (found[0][1] == true_components).all()
 
 
+def test_neighbouring_cells_stay_linked_when_their_tile_is_cut_into_blocks(spark):
+    vectors, labels = np.random.default_rng(5).normal(size=(2000, 6)), np.zeros(2000, int)
+    whole, cut = (found_for(spark, vectors, labels, CosineSearch(block_rows=n)) for n in (8192, 250))
+    true_links, _ = all_pairs(vectors, labels)
+    assert cut[0].sum() == whole[0].sum() >= 0.99 * true_links.sum()
+    assert np.array_equal(whole, cut) and (cut[0] <= true_links).all()
+
+
 def test_a_large_group_of_near_copies_is_counted_in_linear_work(spark, monkeypatch):
     rng, seated, run = np.random.default_rng(2), [], embedding_duplicates.map_batches
     others = unit_rows(rng.normal(size=(300, 32)))
