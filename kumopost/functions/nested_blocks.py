@@ -1,13 +1,13 @@
-"""Reduce bold blocks that lie inside each other to the titles and answers that form pairs.
+"""Reduce bold blocks that lie inside each other to their answers, or to the titles and answers that form pairs.
 
 Every block repeats the lines of all those inside it, so thousands of unclosed tags give millions of segments. But
 a line between two breaks is the same in every block that holds it. So each is judged once and where it stands, and
-only the segments of pairs are ever copied.
+only the segments that are asked for are ever copied.
 """
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterable
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -27,27 +27,11 @@ class _Segment(NamedTuple):
     is_line: bool
 
 
-def paired_blocks(page: Page, blocks: Iterable[int], rules: QuizRules) -> tuple[list[list[str]], int]:
-    """The lines of blocks that give the same pairs as these, and the number of answers left out for want of a title."""
-    segments, kept, n_lost, title = _Segments(page, rules), [], 0, None
-    for block in blocks:
-        decisive, n_skipped = segments.of_block(block)
-        n_lost += n_skipped
-        for segment in decisive:
-            if segment.is_answer and title:
-                texts = [page.index.untrimmed(part.after, part.until) for part in (title, segment)]
-                kept += [texts] if title.is_line else [[text] for text in texts]
-            elif segment.is_answer:
-                n_lost += 1
-            title = None if segment.is_answer else segment
-    return kept, n_lost
+class NestedBlocks:
+    """The titles and answers in some blocks of a page, and which of them stand next to each other as a pair."""
 
-
-class _Segments:
-    """The titles and answers among a page's lines, and which of them stand next to each other as a pair."""
-
-    def __init__(self, page: Page, rules: QuizRules) -> None:
-        self._page, self._rules = page, rules
+    def __init__(self, page: Page, blocks: Sequence[int], rules: QuizRules) -> None:
+        self._page, self._blocks, self._rules = page, blocks, rules
         self._escaped = TextIndex([text.translate(_ESCAPING) for text in page.index.texts])
         self._bare_marker = re.compile(rf"{re.escape(rules.answer_word)}[{WHITE_SPACE}]*[-:]")
         self._lines = [line for breaks in pairwise(page.line_breaks) for line in self._usable(*breaks)]
@@ -56,24 +40,47 @@ class _Segments:
         titles = (n for n, (one, other) in enumerate(pairwise(self._lines)) if other.is_answer and not one.is_answer)
         self._paired = [number for title in titles for number in (title, title + 1)]
 
-    def of_block(self, block: int) -> tuple[list[_Segment], int]:
-        """A block's pairs and the segments at its two ends, in order, and the number of its other answers."""
+    def pairs(self) -> Iterator[list[list[str]]]:
+        """For each pair in turn, the lines of one or two blocks that give just that pair."""
+        title = None
+        for head, low, high, tail in map(self._cut, self._blocks):
+            paired = self._paired[bisect_left(self._paired, low) : bisect_left(self._paired, high)]
+            inner = [self._lines[number] for number in sorted({low, *paired, high - 1})] if low < high else []
+            for segment in head + inner + tail:
+                if segment.is_answer and title:
+                    texts = [self._text(title), self._text(segment)]
+                    yield [texts] if title.is_line else [[text] for text in texts]
+                title = None if segment.is_answer else segment
+
+    def answers(self) -> Iterator[tuple[int, int, str]]:
+        """Each non-empty answer: the number of its block, that of its line in the block, and the untrimmed line."""
+        breaks, answers = self._page.line_breaks, [line for line in self._lines if line.is_answer]
+        for number, block in enumerate(self._blocks):
+            head, low, high, tail = self._cut(block)
+            for line in head + answers[self._answers_before[low] : self._answers_before[high]] + tail:
+                if line.is_answer:
+                    yield number, bisect_right(breaks, line.after) - bisect_left(breaks, block), self._text(line)
+
+    def count_answers(self) -> int:
+        """How many `answers` there are, without listing them."""
+        return sum(
+            self._answers_before[high] - self._answers_before[low] + sum(line.is_answer for line in head + tail)
+            for head, low, high, tail in map(self._cut, self._blocks)
+        )
+
+    def _cut(self, block: int) -> tuple[list[_Segment], int, int, list[_Segment]]:
+        """A block's first segment, the bounds of the `_lines` between its first and last break, and its last one."""
         breaks, end = self._page.line_breaks, self._page.end(block)
         if not self._page.holds(block, self._rules.answer_markers):
-            return self._usable(block, end, is_line=False), 0
+            return self._usable(block, end, is_line=False), 0, 0, []
         first, last = bisect_left(breaks, block), bisect_left(breaks, end) - 1
         if first > last:
-            return self._usable(block, end), 0
-        inner, n_skipped = self._between(breaks[first], breaks[last])
-        return self._usable(block, breaks[first]) + inner + self._usable(breaks[last], end), n_skipped
-
-    def _between(self, first_break: int, last_break: int) -> tuple[list[_Segment], int]:
-        low, high = bisect_left(self._starts, first_break), bisect_left(self._starts, last_break)
-        if low == high:
-            return [], 0
-        paired = self._paired[bisect_left(self._paired, low) : bisect_left(self._paired, high)]
-        lines = [self._lines[number] for number in sorted({low, *paired, high - 1})]
-        return lines, self._answers_before[high] - self._answers_before[low] - sum(line.is_answer for line in lines)
+            return self._usable(block, end), 0, 0, []
+        low, high = bisect_left(self._starts, breaks[first]), bisect_left(self._starts, breaks[last])
+        return self._usable(block, breaks[first]), low, high, self._usable(breaks[last], end)
+
+    def _text(self, segment: _Segment) -> str:
+        return self._page.index.untrimmed(segment.after, segment.until)
 
     def _usable(self, after: int, until: int, is_line: bool = True) -> list[_Segment]:
         """The segment between two tags, unless it is noise or an empty answer. Lines keep their entities."""

@@ -2,18 +2,24 @@
 
 Elements are chosen by their tags alone, and only the chosen get a text of their own. Unclosed tags nest, each
 holding all that follows, so giving every match its text would take memory in the square of the page's length.
+Where a result does list such elements, they are built one at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 from kumopost.functions.markup import WHOLE_PAGE, Page
-from kumopost.functions.nested_blocks import paired_blocks
+from kumopost.functions.nested_blocks import NestedBlocks
 from kumopost.rules import QuizRules
 
 _LONGEST_DATE_LABEL = len("12월 31일")
+# A load of parts ends once it has this many characters, where every value counts for a few more than it has.
+_LOAD_SIZE, _VALUE_SIZE = 1 << 20, 8
 
 ANCHOR_FIELDS = "pos int, text string, href string"
+BLOCK_FIELDS = "block_pos int, lines array<string>, inner_html string"
+ANSWER_FIELDS = "block_pos int, seg_pos int, line string"
+PAIRING_FIELDS = "n_earlier_pairs int, blocks array<array<string>>"
 ARTICLE_FIELDS = (
     "heading string, page_title string, body_fallback boolean, body_text string, body_html string, "
     "n_answers_left_out bigint, blocks array<struct<lines: array<string>, inner_html: string>>"
@@ -27,14 +33,13 @@ def article_parts(html: str, rules: QuizRules, with_html: bool = False, for_pair
     to their pairs. The answers that are left out then are counted.
     """
     page = Page(html)
-    container = page.first(rules.body_selectors)
-    fallback = container is None or page.is_empty(container)
-    body = page.first(["body"], WHOLE_PAGE) if fallback else container
+    body, fallback = _body(page, rules)
     blocks = list(page.matching(rules.bold_selectors, body))
     markup = page.inner_html if with_html else lambda _: None
-    if for_pairing and any(page.encloses(*neighbours) for neighbours in pairwise(blocks)):
-        paired, n_left_out = paired_blocks(page, blocks, rules)
-        contents = [(lines, None) for lines in paired]
+    if for_pairing and _any_nested(page, blocks):
+        nested = NestedBlocks(page, blocks, rules)
+        pairs = list(nested.pairs())
+        contents, n_left_out = [(lines, None) for pair in pairs for lines in pair], nested.count_answers() - len(pairs)
     else:
         contents, n_left_out = [(page.lines(block), markup(block)) for block in blocks], 0
     headings = page.first(rules.title_selectors), page.first(["title"])
@@ -42,20 +47,45 @@ def article_parts(html: str, rules: QuizRules, with_html: bool = False, for_pair
     return *titles, fallback, page.text(body), markup(body), n_left_out, contents
 
 
-def anchor_parts(html: str, keyword: str | None = None, outermost: bool = False) -> list[tuple]:
+def block_parts(html: str, rules: QuizRules, with_html: bool = False) -> Iterator[tuple]:
+    """The `BLOCK_FIELDS` of each bold block in a page's body."""
+    page = Page(html)
+    for pos, block in enumerate(_bold_blocks(page, rules)):
+        yield pos, page.lines(block), page.inner_html(block) if with_html else None
+
+
+def answer_parts(html: str, rules: QuizRules) -> Iterator[tuple]:
+    """The `ANSWER_FIELDS` of each non-empty answer in those blocks. No other segment is built."""
+    page = Page(html)
+    return NestedBlocks(page, _bold_blocks(page, rules), rules).answers()
+
+
+def pairing_parts(html: str, rules: QuizRules) -> Iterator[tuple]:
+    """The `PAIRING_FIELDS` of a page: lists of blocks that can be paired apart, and together give the page's pairs."""
+    page = Page(html)
+    return _pairings(page, _bold_blocks(page, rules), rules)
+
+
+def chosen_pairing_parts(html: str, heading: int | None, blocks: Sequence[int], rules: QuizRules) -> Iterator[tuple]:
+    """The text of a heading and the `PAIRING_FIELDS` of some blocks, all given by the numbers of their start tags."""
+    page = Page(html)
+    headline = None if heading is None else page.text(heading)
+    return ((headline, *part) for part in _pairings(page, blocks, rules))
+
+
+def anchor_parts(html: str, keyword: str | None = None, outermost: bool = False) -> Iterator[tuple]:
     """The `ANCHOR_FIELDS` of a page's anchors, or of only those that hold a keyword and lead somewhere.
 
     An anchor inside another names no date that the outer doesn't name before it, except at its very start, if that is
     in the middle of a number. `outermost` gives only the start of such an anchor, and leaves the other inner ones out.
     """
-    page, found, outer = Page(html), [], None
+    page, outer = Page(html), None
     for pos, anchor in _anchors(page, keyword):
         if not outermost or outer is None or not page.encloses(outer, anchor):
             outer = anchor
-            found.append((pos, page.text(anchor), page.href(anchor)))
+            yield pos, page.text(anchor), page.href(anchor)
         elif page.splits_number(anchor):
-            found.append((pos, page.index.opening(anchor, page.end(anchor), _LONGEST_DATE_LABEL), page.href(anchor)))
-    return found
+            yield pos, page.index.opening(anchor, page.end(anchor), _LONGEST_DATE_LABEL), page.href(anchor)
 
 
 def link_hrefs(html: str, keyword: str | None = None) -> list[str | None]:
@@ -64,6 +94,47 @@ def link_hrefs(html: str, keyword: str | None = None) -> list[str | None]:
     return [page.href(anchor) for _, anchor in _anchors(page, keyword)]
 
 
+def in_loads(parts: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """All the parts in order, in lists that exceed a fixed size by at most their last."""
+    load, size = [], 0
+    for part in parts:
+        load.append(part)
+        size += _size(part)
+        if size >= _LOAD_SIZE:
+            yield load
+            load, size = [], 0
+    if load:
+        yield load
+
+
+def _size(value: object) -> int:
+    if isinstance(value, (tuple, list)):
+        return sum(map(_size, value))
+    return _VALUE_SIZE + len(value) if isinstance(value, str) else _VALUE_SIZE
+
+
+def _body(page: Page, rules: QuizRules) -> tuple[int, bool]:
+    """The element that holds the article, and whether it had to fall back."""
+    container = page.first(rules.body_selectors)
+    fallback = container is None or page.is_empty(container)
+    return page.first(["body"], WHOLE_PAGE) if fallback else container, fallback
+
+
+def _bold_blocks(page: Page, rules: QuizRules) -> list[int]:
+    return list(page.matching(rules.bold_selectors, _body(page, rules)[0]))
+
+
+def _any_nested(page: Page, blocks: Sequence[int]) -> bool:
+    return any(page.encloses(*neighbours) for neighbours in pairwise(blocks))
+
+
+def _pairings(page: Page, blocks: Sequence[int], rules: QuizRules) -> Iterator[tuple]:
+    if _any_nested(page, blocks):
+        yield from enumerate(NestedBlocks(page, blocks, rules).pairs())
+    elif blocks:
+        yield 0, [page.lines(block) for block in blocks]
+
+
 def _anchors(page: Page, keyword: str | None) -> Iterator[tuple[int, int]]:
     for pos, anchor in enumerate(page.matching(["a"])):
         if keyword is None or page.holds(anchor, [keyword]) and page.href(anchor):

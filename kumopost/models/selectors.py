@@ -22,13 +22,9 @@ _PAGE = "OVER (PARTITION BY url)"
 _PLAIN_TAGS = {"title": "title", "body": "body", "answer": "strong"}
 
 
-def _lines(element: str) -> str:
-    """An element's lines, cut out of its page's `text`."""
-    return f"split(string(substring(text, {element}.start + 1, {element}.size)), {literal(LINE_BREAK)})"
-
-
 def _text(element: str) -> str:
-    return f"array_join({_lines(element)}, '')"
+    """An element's text, cut out of its page's."""
+    return f"replace(string(substring(text, {element}.start + 1, {element}.size)), {literal(LINE_BREAK)}, '')"
 
 
 def _page_elements(outlines: DataFrame) -> DataFrame:
@@ -117,8 +113,8 @@ def learn_selectors(elements: DataFrame, min_precision: float = 0.5, min_pages:
     )
 
 
-def read_with_selectors(outlines: DataFrame, elements: DataFrame, selectors: DataFrame) -> DataFrame:
-    """Each page's `headline` and the bold `blocks` of its body, by the best selectors of its layout that match.
+def choose_elements(elements: DataFrame, selectors: DataFrame) -> DataFrame:
+    """The `pos` of each page's `heading` and of the `bold` blocks in its body, by its layout's best matching selectors.
 
     A page in no learned layout is read with all selectors of its site. The plain `title`, `body` and
     `strong` elements rank last, and so serve where nothing learned matches.
@@ -130,19 +126,14 @@ def read_with_selectors(outlines: DataFrame, elements: DataFrame, selectors: Dat
     plain = {role: F.expr(f"nvl({role}, IF(selector = '{tag}', 0, NULL))") for role, tag in _PLAIN_TAGS.items()}
 
     def best(role: str) -> str:
-        return f"max_by(struct(pos, end, start, size), IF({role} IS NULL, NULL, struct({role}, -pos))) {_PAGE}"
+        return f"max_by(struct(pos, end), IF({role} IS NULL, NULL, struct({role}, -pos))) {_PAGE}"
 
-    chosen = (
+    return (
         lookup(scoped.selectExpr("*", "explode(selectors) AS selector"), ranks, ["site", "scope", "selector"], "left")
         .withColumns(plain)
         .dropna(how="all", subset=list(_PLAIN_TAGS))
         .selectExpr("*", f"{best('title')} AS heading", f"{best('body')} AS container")
         .where("answer IS NOT NULL AND pos > container.pos AND pos < container.end AND (answer > 0 OR scope = '')")
-        .groupBy("url", "heading")
-        .agg(F.expr("sort_array(collect_set(struct(pos, start, size))) AS spans"))
-    )
-    return chosen.join(outlines.select("url", "text"), "url").selectExpr(
-        "url",
-        f"{_text('heading')} AS headline",
-        f"transform(spans, e -> struct({_text('e')} AS text, {_lines('e')} AS lines)) AS blocks",
+        .groupBy("url", "fetched_at", F.col("heading.pos").alias("heading"))
+        .agg(F.expr("sort_array(collect_set(pos)) AS bold"))
     )

@@ -1,7 +1,8 @@
 """From a page to its title, body, bold blocks, segments and title/answer pairs.
 
 Each step adds an array column to the page's own row, so none of them shuffles and all of them also
-work on streams. The optimizer drops whatever the caller doesn't select.
+work on streams. The optimizer drops whatever the caller doesn't select. Where the blocks, segments, answers
+or pairs are themselves the result, they leave the page as rows instead, so a page may have any number of them.
 """
 
 import re
@@ -10,9 +11,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kumopost.functions.page_parts import ARTICLE_FIELDS, article_parts
+from kumopost.functions.page_parts import (
+    ANSWER_FIELDS,
+    ARTICLE_FIELDS,
+    BLOCK_FIELDS,
+    PAIRING_FIELDS,
+    answer_parts,
+    article_parts,
+    block_parts,
+    chosen_pairing_parts,
+    pairing_parts,
+)
 from kumopost.functions.text import WHITE_SPACE, contains_any, html_escaped, literal, trimmed, utf16_length
-from kumopost.operators.pages import with_parsed
+from kumopost.operators.pages import parsed_rows, with_parsed
 from kumopost.operators.rows import exploded
 from kumopost.rules import QUIZ_RULES, QuizRules
 
@@ -28,7 +39,7 @@ def read_articles(
     """
     page = [name for name in pages.columns if name != "html"]
     parse = partial(article_parts, rules=rules, with_html=with_html, for_pairing=for_pairing)
-    text = trimmed("array_join(b.lines, '')")
+    text = _block_text("b.lines")
     return with_parsed(pages, f"parts struct<{ARTICLE_FIELDS}>", parse).selectExpr(
         *page,
         "IF(parts.heading = '', parts.page_title, parts.heading) AS title",
@@ -43,9 +54,7 @@ def read_articles(
 
 def with_segments(articles: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Add `segments`. A block that holds an answer is cut into lines, which keep their entities; others stay whole."""
-    texts = f"""IF({contains_any("block.text", rules.answer_markers)},
-                   transform(block.lines, line -> {trimmed(html_escaped("line"))}),
-                   array(block.text))"""
+    texts = _segment_texts("block.text", "block.lines", rules)
     numbered = f"transform({texts}, (text, i) -> named_struct('block_pos', block_pos, 'seg_pos', i, 'text', text))"
     return articles.selectExpr("*", f"flatten(transform(blocks, (block, block_pos) -> {numbered})) AS segments")
 
@@ -60,11 +69,9 @@ def kind_of(text: str, rules: QuizRules = QUIZ_RULES) -> str:
 
 def with_segment_kinds(articles: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Give each segment its `kind`, and an answer its `answer`: the text without its first marker."""
-    through_marker = literal(rf"(?s)\A(.*?){re.escape(rules.answer_word)}[{WHITE_SPACE}]*[-:][{WHITE_SPACE}]*")
-    answer = trimmed(f"regexp_replace(s.text, {through_marker}, '$1')")
     classified = f"""struct(s.block_pos AS block_pos, s.seg_pos AS seg_pos, s.text AS text,
                             {kind_of("s.text", rules)} AS kind,
-                            IF({contains_any("s.text", rules.answer_markers)}, {answer}, NULL) AS answer)"""
+                            {_answer_in("s.text", rules)} AS answer)"""
     return articles.withColumn("segments", F.expr(f"transform(segments, s -> {classified})"))
 
 
@@ -94,3 +101,62 @@ def read_quizzes(pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
 def pair_rows(quizzes: DataFrame, *keep: str) -> DataFrame:
     """One row per pair, with `ordinal` from 1, `title` and `answer` beside the columns to keep."""
     return exploded(quizzes, "pairs", *keep).selectExpr(*keep, "pos + 1 AS ordinal", "item.title", "item.answer")
+
+
+def read_blocks(pages: DataFrame, rules: QuizRules = QUIZ_RULES, with_html: bool = False) -> DataFrame:
+    """One row per bold block of the body, with `block_pos`, `lines`, `inner_html` and `text` in place of `html`."""
+    blocks = parsed_rows(pages, BLOCK_FIELDS, partial(block_parts, rules=rules, with_html=with_html))
+    return blocks.withColumn("text", F.expr(_block_text("lines")))
+
+
+def read_segments(pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """One row per segment, with `block_pos`, `seg_pos`, `text`, `kind` and `answer` in place of `html`."""
+    block = [*pages.drop("html").columns, "block_pos"]
+    segments = exploded(read_blocks(pages, rules), _segment_texts("text", "lines", rules), *block)
+    verdicts = f"{kind_of('item', rules)} AS kind", f"{_answer_in('item', rules)} AS answer"
+    return segments.selectExpr(*block, "pos AS seg_pos", "item AS text", *verdicts)
+
+
+def read_answers(pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """One row per non-empty answer, with `block_pos`, `seg_pos` and `answer` in place of `html`."""
+    lines = parsed_rows(pages, ANSWER_FIELDS, partial(answer_parts, rules=rules))
+    segments = lines.withColumn("line", F.expr(_line_text("line")))
+    return segments.selectExpr("* EXCEPT (line)", f"{_answer_in('line', rules)} AS answer")
+
+
+def read_pairs(pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """One row per pair, with `ordinal` from 1, `title` and `answer` in place of `html`."""
+    return _numbered_pairs(parsed_rows(pages, PAIRING_FIELDS, partial(pairing_parts, rules=rules)), rules)
+
+
+def read_chosen_pairs(pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """`read_pairs` and a `headline`, for pages that give their own `heading` and `bold` elements by tag number."""
+    parse = partial(chosen_pairing_parts, rules=rules)
+    return _numbered_pairs(parsed_rows(pages, f"headline string, {PAIRING_FIELDS}", parse, "heading", "bold"), rules)
+
+
+def _numbered_pairs(pairings: DataFrame, rules: QuizRules) -> DataFrame:
+    blocks = F.expr(f"transform(blocks, lines -> struct({_block_text('lines')} AS text, lines AS lines))")
+    quizzes = with_pairs(with_segment_kinds(with_segments(pairings.withColumn("blocks", blocks), rules), rules))
+    pairs = pair_rows(quizzes, *pairings.drop("blocks").columns)
+    return pairs.withColumn("ordinal", F.expr("n_earlier_pairs + ordinal")).drop("n_earlier_pairs")
+
+
+def _block_text(lines: str) -> str:
+    return trimmed(f"array_join({lines}, '')")
+
+
+def _line_text(line: str) -> str:
+    return trimmed(html_escaped(line))
+
+
+def _segment_texts(text: str, lines: str, rules: QuizRules) -> str:
+    holds_answer = contains_any(text, rules.answer_markers)
+    return f"IF({holds_answer}, transform({lines}, line -> {_line_text('line')}), array({text}))"
+
+
+def _answer_in(text: str, rules: QuizRules) -> str:
+    """A segment without its first marker, or null if it has none."""
+    through_marker = literal(rf"(?s)\A(.*?){re.escape(rules.answer_word)}[{WHITE_SPACE}]*[-:][{WHITE_SPACE}]*")
+    answer = trimmed(f"regexp_replace({text}, {through_marker}, '$1')")
+    return f"IF({contains_any(text, rules.answer_markers)}, {answer}, NULL)"

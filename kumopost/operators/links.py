@@ -9,7 +9,7 @@ from kumopost.functions.dates import date_label, date_labels_in, day_of, parse_d
 from kumopost.functions.page_parts import ANCHOR_FIELDS, anchor_parts, link_hrefs
 from kumopost.functions.web import SUCCEEDED, absolute_url, site_of
 from kumopost.operators.joins import lookup
-from kumopost.operators.pages import Fetches, latest_fetches, pages_of, successful, with_parsed
+from kumopost.operators.pages import Fetches, latest_fetches, pages_of, parsed_rows, successful, with_parsed
 from kumopost.operators.rows import exploded
 from kumopost.rules import QUIZ_RULES, QuizRules
 
@@ -33,10 +33,7 @@ def anchors(pages: DataFrame, keyword: str | None = None, outermost: bool = Fals
     With a keyword, only those that hold it and lead somewhere: the text of no other is ever built. `outermost`
     also leaves out those that can't be the first to name a date, because the anchor around them does.
     """
-    page = [name for name in pages.columns if name != "html"]
-    parse = partial(anchor_parts, keyword=keyword, outermost=outermost)
-    parsed = with_parsed(pages, f"anchors array<struct<{ANCHOR_FIELDS}>>", parse)
-    return exploded(parsed, "anchors", *page).select(*page, "item.*")
+    return parsed_rows(pages, ANCHOR_FIELDS, partial(anchor_parts, keyword=keyword, outermost=outermost))
 
 
 def dated_quiz_anchors(pages: DataFrame, rules: QuizRules = QUIZ_RULES, outermost: bool = False) -> DataFrame:

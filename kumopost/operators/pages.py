@@ -1,6 +1,6 @@
 """From the fetch log to pages, their elements, their versions and their outages."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from kumopost.functions import markup, markup_repair, nested_blocks, page_parts
 from kumopost.functions.dates import day_of
 from kumopost.functions.markup import OUTLINE_FIELDS, outline
 from kumopost.functions.markup_repair import repaired
+from kumopost.functions.page_parts import in_loads
 from kumopost.functions.text import literal_array, trimmed
 from kumopost.functions.web import SUCCEEDED, site_of
 from kumopost.operators.joins import thinned
@@ -102,7 +103,7 @@ def faulty_pages(snapshots: DataFrame) -> DataFrame:
 def with_parsed(pages: DataFrame, column: str, parse: Callable[[str], object]) -> DataFrame:
     """Replace `html` with what `parse` makes of it, as a column of the given name and type.
 
-    This is the only step of extraction that runs in Python. Spark pushes neither filters nor
+    Parsing is the only step of extraction that runs in Python. Spark pushes neither filters nor
     column pruning through it, so callers cut rows and columns first.
     """
     (field,) = StructType.fromDDL(column)
@@ -117,6 +118,26 @@ def with_parsed(pages: DataFrame, column: str, parse: Callable[[str], object]) -
     return pages.withColumn("html", F.expr(_READABLE_HTML)).mapInArrow(read, schema)
 
 
+def parsed_rows(pages: DataFrame, fields: str, parse: Callable[..., Iterable[tuple]], *arguments: str) -> DataFrame:
+    """One row per part that `parse` yields for `html` and any further columns. The given fields replace those.
+
+    Rows leave Python in batches of a bounded size. So a task holds only a page and a batch, even where nested
+    elements make the parts of that page add up to gigabytes.
+    """
+    inputs, parts = ["html", *arguments], StructType.fromDDL(fields)
+    arrow_type, schema = to_arrow_type(parts), StructType([*pages.drop(*inputs).schema, *parts])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            given = ([value.as_py() for value in values] for values in zip(*batch.select(inputs).columns))
+            for load in in_loads((row, part) for row, values in enumerate(given) for part in parse(*values)):
+                rows, found = zip(*load)
+                kept = [column.take(pa.array(rows)) for column in batch.drop_columns(inputs).columns]
+                yield pa.record_batch([*kept, *pa.array(found, arrow_type).flatten()], schema.names)
+
+    return pages.withColumn("html", F.expr(_READABLE_HTML)).mapInArrow(read, schema)
+
+
 def with_outline(pages: DataFrame) -> DataFrame:
     """Replace `html` with the page's `text`, all its `elements` as spans of that, and its `lines`."""
     parsed = with_parsed(pages, f"outline struct<{OUTLINE_FIELDS}>", outline)

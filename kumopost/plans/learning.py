@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from kumopost.models import segments, selectors, signals
 from kumopost.models.registry import load_model, save_model
-from kumopost.operators.articles import pair_rows, with_pairs, with_segment_kinds, with_segments
-from kumopost.operators.pages import with_outline
+from kumopost.operators.articles import read_chosen_pairs
+from kumopost.operators.pages import pages_at, with_outline
 from kumopost.plans.inputs import all_bars
 from kumopost.plans.pages import current_pages
 from kumopost.rules import QUIZ_RULES, SCREEN_RULES, QuizRules, ScreenRules
@@ -74,21 +74,22 @@ def segment_classifier(
 
 def learned_site_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title, body and answer selectors of each layout of each site, so that a redesign needs no new code."""
-    return selectors.learn_selectors(_evidence(spark, data_dir)[1])
+    return selectors.learn_selectors(_evidence(spark, data_dir))
 
 
 def learned_selector_answers(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Every page's headline and quiz pairs, read with its site's learned selectors instead of the fixed ones."""
-    outlines, elements = _evidence(spark, data_dir)
-    pages = selectors.read_with_selectors(outlines, elements, materialized(selectors.learn_selectors(elements)))
-    return pair_rows(with_pairs(with_segment_kinds(with_segments(pages, rules), rules)), "url", "headline")
+    elements = _evidence(spark, data_dir)
+    chosen = selectors.choose_elements(elements, materialized(selectors.learn_selectors(elements)))
+    pages = pages_at(read_table(spark, data_dir, "snapshots"), chosen)
+    return read_chosen_pairs(pages.drop("fetched_at"), rules)
 
 
-def _evidence(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The outlines of all current pages, and their elements with the role that each seems to play."""
+def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The elements of all current pages, with the role that each seems to play."""
     model = segments.fit_segment_kinds(read_table(spark, data_dir, "segment_labels"))
     outlines = materialized(with_outline(current_pages(spark, data_dir).select("url", "fetched_at", "html")))
-    return outlines, materialized(selectors.element_roles(outlines, model))
+    return materialized(selectors.element_roles(outlines, model))
 
 
 def _scored(cases: DataFrame, cutoff: date, refit: bool, out_dir: str | None, name: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from kumopost.operators import articles, links, pages
 from kumopost.operators.consensus import frequent_titles
 from kumopost.operators.graph import hops_from
-from kumopost.operators.rows import exploded
 from kumopost.rules import QUIZ_RULES, QuizRules
 from kumopost.sources.outputs import output_table
 from kumopost.sources.tables import read_table
@@ -51,29 +50,28 @@ def extract_articles(spark: SparkSession, data_dir: str, *, rules: QuizRules = Q
 
 def extract_bold_blocks(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """The bold blocks in every page's body, where quiz titles and answers stand."""
-    blocks = exploded(articles.read_articles(_markup(spark, data_dir), rules, with_html=True), "blocks", "url")
-    return blocks.selectExpr("url", "pos AS block_pos", "item.text", "item.inner_html")
+    blocks = articles.read_blocks(_markup(spark, data_dir), rules, with_html=True)
+    return blocks.select("url", "block_pos", "text", "inner_html")
 
 
 def split_segments(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """The unlabelled segments of every bold block, as they would be handed to a person for labelling."""
-    return exploded(_segmented(spark, data_dir, rules), "segments", "url").select("url", "item.*")
+    return classify_segments(spark, data_dir, rules=rules).drop("kind", "answer")
 
 
 def classify_segments(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Every segment labelled as `answer`, `title` or `noise`, and answers stripped of their marker."""
-    classified = articles.with_segment_kinds(_segmented(spark, data_dir, rules), rules)
-    return exploded(classified, "segments", "url").select("url", "item.*")
+    return articles.read_segments(_markup(spark, data_dir), rules)
 
 
 def extract_answers(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """Every non-empty answer, whether or not a title comes before it."""
-    return classify_segments(spark, data_dir, rules=rules).where("answer != ''").drop("text", "kind")
+    return articles.read_answers(_markup(spark, data_dir), rules)
 
 
 def pair_titles_answers(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """The numbered quiz title and answer pairs of every current page."""
-    return articles.pair_rows(articles.read_quizzes(_markup(spark, data_dir), rules), "url")
+    return articles.read_pairs(_markup(spark, data_dir), rules)
 
 
 def browser_repaired_answers(spark: SparkSession, data_dir: str, *, rules: QuizRules = QUIZ_RULES) -> DataFrame:
@@ -81,8 +79,8 @@ def browser_repaired_answers(spark: SparkSession, data_dir: str, *, rules: QuizR
 
     `repaired` marks the pages that needed it; the others give the same pairs as without mending.
     """
-    quizzes = articles.read_quizzes(pages.with_repaired_markup(_markup(spark, data_dir)), rules)
-    return articles.pair_rows(quizzes, "url", "repaired").select("url", "ordinal", "title", "answer", "repaired")
+    pairs = articles.read_pairs(pages.with_repaired_markup(_markup(spark, data_dir)), rules)
+    return pairs.select("url", "ordinal", "title", "answer", "repaired")
 
 
 def frequent_quiz_titles(
@@ -117,7 +115,3 @@ def distinct_quiz_links(spark: SparkSession, data_dir: str, *, rules: QuizRules
 
 def _markup(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_pages(spark, data_dir).select("url", "html")
-
-
-def _segmented(spark: SparkSession, data_dir: str, rules: QuizRules) -> DataFrame:
-    return articles.with_segments(articles.read_articles(_markup(spark, data_dir), rules), rules)

@@ -3,6 +3,7 @@
 import json
 import tracemalloc
 from datetime import date
+from functools import partial
 from html import escape
 from random import Random
 
@@ -10,7 +11,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kumopost.functions.page_parts import anchor_parts, article_parts, link_hrefs
+from kumopost.functions.page_parts import (
+    anchor_parts,
+    answer_parts,
+    article_parts,
+    block_parts,
+    in_loads,
+    link_hrefs,
+    pairing_parts,
+)
 from kumopost.operators.articles import read_quizzes
 from kumopost.plans import pages, pages_sql, quiz
 from kumopost.rules import QUIZ_RULES
@@ -65,10 +74,26 @@ def test_reading_an_article_takes_linear_memory(layout):
     assert peak_memory(article_parts, html, QUIZ_RULES, True, True) < 40 * len(html)
 
 
+@pytest.mark.parametrize(
+    ("parse", "piece", "n", "n_parts"),
+    [
+        (anchor_parts, unclosed("a href=/1", 1), 3000, 3000),
+        (partial(block_parts, rules=QUIZ_RULES), unclosed("strong", 1), 3000, 3000),
+        (partial(answer_parts, rules=QUIZ_RULES), f"<strong>정답: {'x' * 1000}<br>", 200, 200 * 201 // 2),
+        (partial(pairing_parts, rules=QUIZ_RULES), f"<strong>{'A' * 2000}<br>정답: x<br>", 200, 200 * 201 // 2),
+    ],
+    ids=["anchors", "blocks", "answers", "pairs"],
+)
+def test_a_listing_that_is_far_larger_than_its_page_is_never_held_at_once(parse, piece, n, n_parts):
+    sizes = []
+    assert peak_memory(lambda: sizes.extend(map(len, in_loads(parse(piece * n))))) < 10 << 20
+    assert sum(sizes) == n_parts and len(sizes) > 15
+
+
 @pytest.mark.parametrize("anchor", [unclosed("a href=/1", 1), '<a href="/1">2월 10일 is a date that starts inside number 1'])
 def test_reading_a_search_page_takes_linear_memory(anchor):
     html = f"<p>{unclosed('a href=/x', 5000)}</p>{anchor * 5000}{LINK}"
-    assert peak_memory(anchor_parts, html, QUIZ_RULES.keyword, True) < 40 * len(html)
+    assert peak_memory(list, anchor_parts(html, QUIZ_RULES.keyword, True)) < 40 * len(html)
     assert peak_memory(link_hrefs, html) < 40 * len(html)
     assert peak_memory(link_hrefs, html, QUIZ_RULES.keyword) < 40 * len(html)
 
@@ -115,6 +140,21 @@ def test_every_broken_layout_gives_its_title_and_pair(spark, tmp_path):
     assert_same_rows(pages.pair_titles_answers(spark, data_dir), [(name, 1, "AAA", "x") for name in LAYOUTS])
 
 
+def test_an_answer_keeps_its_place_among_unclosed_bold_tags_that_hold_none(spark, tmp_path):
+    places = {"bold after the quiz": 0, "bold before the quiz": N_UNCLOSED}
+    data_dir = write_tables(tmp_path, snapshots=[(name, LAYOUTS[name](N_UNCLOSED), 200, at(DAY)) for name in places])
+    assert_same_rows(pages.extract_answers(spark, data_dir), [(name, pos, 1, "x") for name, pos in places.items()])
+
+
+def test_pairs_are_numbered_through_all_the_batches_of_one_page(spark, tmp_path):
+    n, filler = 120, "A" * 500
+    html = "".join(f"<strong>{filler}<br>정답: {number}<br>" for number in range(n))
+    data_dir = write_tables(tmp_path, snapshots=[(ARTICLE, html, 200, at(DAY)), (SEARCH, QUIZ, 200, at(DAY))])
+    answers = (str(number) for first in range(n) for number in range(first, n))
+    expected = [(ARTICLE, ordinal, filler, answer) for ordinal, answer in enumerate(answers, 1)]
+    assert_same_rows(pages.pair_titles_answers(spark, data_dir), [*expected, (SEARCH, 1, "AAA", "x")])
+
+
 def test_the_lost_answers_of_unclosed_bold_tags_are_counted_beyond_32_bits(spark):
     n = 70_000
     rows = [(name, LAYOUTS[name](n)) for name in ("bold answers", "bold lines")]
@@ -135,13 +175,22 @@ def test_the_blocks_that_pairing_leaves_out_change_no_pair(html):
     assert (kept.pairs, kept.n_lost + n_left_out) == (whole.pairs, whole.n_lost)
 
 
-def test_the_pairs_of_randomly_nested_bold_tags_equal_their_sql(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (pages.pair_titles_answers, pages_sql.PAIR_TITLES_ANSWERS),
+        (pages.extract_answers, pages_sql.EXTRACT_ANSWERS),
+        (pages.classify_segments, pages_sql.CLASSIFY_SEGMENTS),
+    ],
+    ids=["pairs", "answers", "segments"],
+)
+def test_the_results_for_randomly_nested_bold_tags_equal_their_sql(spark, tmp_path, job, sql):
     random = Random(0)
     markups = ("<strong>" + "".join(random.choices(BOLD_PIECES + LINE_PIECES, k=40)) for _ in range(1500))
     data_dir = write_tables(tmp_path, snapshots=[(str(n), html, 200, at(DAY)) for n, html in enumerate(markups)])
-    expected = run_sql(data_dir, pages_sql.PAIR_TITLES_ANSWERS)
+    expected = run_sql(data_dir, sql)
     assert len(expected) > 1500
-    assert_same_rows(pages.pair_titles_answers(spark, data_dir), expected)
+    assert_same_rows(job(spark, data_dir), expected)
 
 
 def test_an_inner_anchor_wins_if_only_its_date_stands_at_a_digit_boundary(spark, tmp_path):

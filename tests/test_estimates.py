@@ -208,6 +208,8 @@ def test_a_redesign_may_give_an_old_tag_a_new_meaning(spark, sample_dir, tmp_pat
         html = f"<title>별콩 행운퀴즈 정답 | 신문</title><body><h1>별콩 행운퀴즈 정답</h1>{story}</body>"
         snapshots.append((f"https://new.example/{number}", html, 200, at(date(2025, 1, 5))))
     snapshots.append(("https://deep.example/", "<p>some words of a paragraph" * 20_000, 200, at(date(2025, 1, 5))))
+    unclosed = "<strong>가나다 이벤트<br>정답 - 20</strong>" + "<strong>some words in bold " * 20_000
+    snapshots.append(("https://deep.example/bold", unclosed, 200, at(date(2025, 1, 5))))
     labels = [tuple(label.values()) for label in records(sample_dir, "segment_labels")]
     data_dir = write_tables(tmp_path, snapshots=snapshots, segment_labels=labels)
     assert_same_rows(
@@ -215,7 +217,7 @@ def test_a_redesign_may_give_an_old_tag_a_new_meaning(spark, sample_dir, tmp_pat
         [("div.story strong", "strong", 12), ("div.story b", "b", 8)],
     )
     answers = learning.learned_selector_answers(spark, data_dir).select("title", "answer")
-    assert_same_rows(answers, [("가나다 이벤트", str(number)) for number in range(20)])
+    assert_same_rows(answers, [("가나다 이벤트", str(number)) for number in range(21)])
 
 
 def test_learned_selectors_find_nearly_all_that_the_fixed_ones_find(spark, sample_dir):

@@ -77,7 +77,7 @@ def test_elements_agree_with_a_plain_tree(html):
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     article_parts(piece * 40_000, QUIZ_RULES, with_html=True, for_pairing=True)
-    anchor_parts(piece * 40_000, QUIZ_RULES.keyword, outermost=True)
+    list(anchor_parts(piece * 40_000, QUIZ_RULES.keyword, outermost=True))
     repaired(piece * 40_000)
     outline(piece * 40_000)
     assert time.process_time() - started < 10
