@@ -2,13 +2,15 @@
 
 Every block repeats the lines of all those inside it, so thousands of unclosed tags give millions of segments. But
 a line between two breaks is the same in every block that holds it. So each is judged once and where it stands, and
-only the segments that are asked for are ever copied.
+only the segments that are asked for are ever copied. Likewise each pair is kept once, and a block is a few runs of
+those. That is enough to count and measure all of a page's pairs without listing them.
 """
 
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from html import unescape
+from itertools import accumulate, compress, pairwise
 from typing import NamedTuple
 
 from kumopost.functions.markup import Page, TextIndex
@@ -16,17 +18,35 @@ from kumopost.functions.text import HTML_ESCAPES, WHITE_SPACE
 from kumopost.rules import QuizRules
 
 _ESCAPING = str.maketrans(HTML_ESCAPES)
+# About what a message adds to a pair, for its number and layout.
+_ENTRY_LENGTH = 18
 
 
 class _Segment(NamedTuple):
-    """A title or a non-empty answer between two tags. It is a line of a block, or else a whole one."""
+    """Where the trimmed text of a title or a non-empty answer lies. It is a line of a block, or else a whole one."""
 
-    after: int
-    until: int
+    start: int
+    stop: int
     is_answer: bool
     is_line: bool
 
 
+Pair = tuple[_Segment, _Segment]
+
+
+class Pairing(NamedTuple):
+    """Each pair once, with its number of copies. All the copies, in order, are the runs `pairs[first:end]`."""
+
+    pairs: list[Pair]
+    copies: list[int]
+    runs: list[tuple[int, int]]
+
+    def list_length(self) -> int:
+        """About how many characters a message needs to list all the copies."""
+        lengths = (_ENTRY_LENGTH + sum(segment.stop - segment.start for segment in pair) for pair in self.pairs)
+        return sum(n_copies * length for n_copies, length in zip(self.copies, lengths))
+
+
 class NestedBlocks:
     """The titles and answers in some blocks of a page, and which of them stand next to each other as a pair."""
 
@@ -34,32 +54,40 @@ class NestedBlocks:
         self._page, self._blocks, self._rules = page, blocks, rules
         self._escaped = TextIndex([text.translate(_ESCAPING) for text in page.index.texts])
         self._bare_marker = re.compile(rf"{re.escape(rules.answer_word)}[{WHITE_SPACE}]*[-:]")
-        self._lines = [line for breaks in pairwise(page.line_breaks) for line in self._usable(*breaks)]
-        self._starts = [line.after for line in self._lines]
+        lines = {after: line for after, until in pairwise(page.line_breaks) for line in self._usable(after, until)}
+        self._starts, self._lines = list(lines), list(lines.values())
         self._answers_before = [0, *accumulate(line.is_answer for line in self._lines)]
-        titles = (n for n, (one, other) in enumerate(pairwise(self._lines)) if other.is_answer and not one.is_answer)
-        self._paired = [number for title in titles for number in (title, title + 1)]
 
-    def pairs(self) -> Iterator[list[list[str]]]:
-        """For each pair in turn, the lines of one or two blocks that give just that pair."""
-        title = None
-        for head, low, high, tail in map(self._cut, self._blocks):
-            paired = self._paired[bisect_left(self._paired, low) : bisect_left(self._paired, high)]
-            inner = [self._lines[number] for number in sorted({low, *paired, high - 1})] if low < high else []
-            for segment in head + inner + tail:
-                if segment.is_answer and title:
-                    texts = [self._text(title), self._text(segment)]
-                    yield [texts] if title.is_line else [[text] for text in texts]
-                title = None if segment.is_answer else segment
+    def pairing(self) -> Pairing:
+        """The pairs of all the blocks. Those inside a block are one run; those at its edges are found one by one."""
+        lines = self._lines
+        titles = [n for n, (one, other) in enumerate(pairwise(lines)) if other.is_answer and not one.is_answer]
+        numbers, runs, title = {(lines[n], lines[n + 1]): number for number, n in enumerate(titles)}, [], None
+        for first, low, high, last in self._stretches():
+            if title and first.is_answer:
+                number = numbers.setdefault((title, first), len(numbers))
+                runs.append((number, number + 1))
+            if (start := bisect_left(titles, low)) < (end := bisect_left(titles, high - 1)):
+                runs.append((start, end))
+            title = None if last.is_answer else last
+        return _without_unused(list(numbers), runs)
+
+    def blocks_of(self, pair: Pair) -> list[list[str]]:
+        """The lines of one or two blocks that give just that pair."""
+        texts = [self._text(segment) for segment in pair]
+        return [texts] if pair[0].is_line else [[text] for text in texts]
 
     def answers(self) -> Iterator[tuple[int, int, str]]:
-        """Each non-empty answer: the number of its block, that of its line in the block, and the untrimmed line."""
-        breaks, answers = self._page.line_breaks, [line for line in self._lines if line.is_answer]
+        """Each non-empty answer: the number of its block, that of its line in the block, and the line."""
+        breaks = self._page.line_breaks
+        inner = [(bisect_right(breaks, tag), line) for tag, line in zip(self._starts, self._lines) if line.is_answer]
         for number, block in enumerate(self._blocks):
             head, low, high, tail = self._cut(block)
-            for line in head + answers[self._answers_before[low] : self._answers_before[high]] + tail:
+            first, last = bisect_left(breaks, block), bisect_left(breaks, self._page.end(block))
+            between = inner[self._answers_before[low] : self._answers_before[high]]
+            for place, line in (*zip([first], head), *between, *zip([last], tail)):
                 if line.is_answer:
-                    yield number, bisect_right(breaks, line.after) - bisect_left(breaks, block), self._text(line)
+                    yield number, place - first, self._text(line)
 
     def count_answers(self) -> int:
         """How many `answers` there are, without listing them."""
@@ -68,6 +96,14 @@ class NestedBlocks:
             for head, low, high, tail in map(self._cut, self._blocks)
         )
 
+    def _stretches(self) -> Iterator[tuple[_Segment, int, int, _Segment]]:
+        """All the segments in order: the first, the bounds in `_lines` and the last of each stretch."""
+        for head, low, high, tail in map(self._cut, self._blocks):
+            yield from ((segment, 0, 0, segment) for segment in head)
+            if low < high:
+                yield self._lines[low], low, high, self._lines[high - 1]
+            yield from ((segment, 0, 0, segment) for segment in tail)
+
     def _cut(self, block: int) -> tuple[list[_Segment], int, int, list[_Segment]]:
         """A block's first segment, the bounds of the `_lines` between its first and last break, and its last one."""
         breaks, end = self._page.line_breaks, self._page.end(block)
@@ -80,14 +116,28 @@ class NestedBlocks:
         return self._usable(block, breaks[first]), low, high, self._usable(breaks[last], end)
 
     def _text(self, segment: _Segment) -> str:
-        return self._page.index.untrimmed(segment.after, segment.until)
+        span = slice(segment.start, segment.stop)
+        return unescape(self._escaped.text[span]) if segment.is_line else self._page.index.text[span]
 
     def _usable(self, after: int, until: int, is_line: bool = True) -> list[_Segment]:
         """The segment between two tags, unless it is noise or an empty answer. Lines keep their entities."""
         index, rules = self._escaped if is_line else self._page.index, self._rules
+        span = index.span(after, until)
         if is_answer := index.holds(after, until, rules.answer_markers):
-            usable = not self._bare_marker.fullmatch(index.text, *index.span(after, until))
+            usable = not self._bare_marker.fullmatch(index.text, *span)
         else:
             opening = index.opening(after, until, rules.min_title_length).encode("utf-16-le")
             usable = len(opening) >= 2 * rules.min_title_length and not index.holds(after, until, rules.stop_words)
-        return [_Segment(after, until, is_answer, is_line)] if usable else []
+        return [_Segment(*span, is_answer, is_line)] if usable else []
+
+
+def _without_unused(pairs: list[Pair], runs: list[tuple[int, int]]) -> Pairing:
+    """Count the runs that hold each pair, and leave out the pairs in none: they stand outside all the blocks."""
+    steps = [0] * (len(pairs) + 1)
+    for first, end in runs:
+        steps[first] += 1
+        steps[end] -= 1
+    copies = list(accumulate(steps))
+    places = [0, *accumulate(int(n_copies > 0) for n_copies in copies)]
+    runs = [(places[first], places[end]) for first, end in runs]
+    return Pairing(list(compress(pairs, copies)), list(filter(None, copies)), runs)

@@ -6,7 +6,7 @@ Where a result does list such elements, they are built one at a time.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from kumopost.functions.markup import WHOLE_PAGE, Page
 from kumopost.functions.nested_blocks import NestedBlocks
@@ -20,31 +20,32 @@ ANCHOR_FIELDS = "pos int, text string, href string"
 BLOCK_FIELDS = "block_pos int, lines array<string>, inner_html string"
 ANSWER_FIELDS = "block_pos int, seg_pos int, line string"
 PAIRING_FIELDS = "n_earlier_pairs int, blocks array<array<string>>"
+COPY_FIELDS = "n_copies bigint, blocks array<array<string>>"
+_NESTED = "n_pairs: bigint, n_lost_answers: bigint, runs: array<struct<first: int, length: int, n_earlier: bigint>>"
 ARTICLE_FIELDS = (
     "heading string, page_title string, body_fallback boolean, body_text string, body_html string, "
-    "n_answers_left_out bigint, blocks array<struct<lines: array<string>, inner_html: string>>"
+    f"nested struct<{_NESTED}>, blocks array<struct<lines: array<string>, inner_html: string>>"
 )
 
 
 def article_parts(html: str, rules: QuizRules, with_html: bool = False, for_pairing: bool = False) -> tuple:
     """The `ARTICLE_FIELDS` of a page: its first heading and `title`, its body, and the bold blocks inside that.
 
-    The body is the first container, unless that is missing or empty. `for_pairing` allows reducing the blocks
-    to their pairs. The answers that are left out then are counted.
+    The body is the first container, unless that is missing or empty. `for_pairing` reduces blocks that lie inside
+    each other to one copy of each pair. `nested` then has the page's counts, and the runs that list all the copies.
+    If that list would pass `rules.max_list_length`, there are only the counts.
     """
     page = Page(html)
     body, fallback = _body(page, rules)
     blocks = list(page.matching(rules.bold_selectors, body))
     markup = page.inner_html if with_html else lambda _: None
     if for_pairing and _any_nested(page, blocks):
-        nested = NestedBlocks(page, blocks, rules)
-        pairs = list(nested.pairs())
-        contents, n_left_out = [(lines, None) for pair in pairs for lines in pair], nested.count_answers() - len(pairs)
+        nested, contents = _reduced(NestedBlocks(page, blocks, rules), rules.max_list_length)
     else:
-        contents, n_left_out = [(page.lines(block), markup(block)) for block in blocks], 0
+        nested, contents = None, [(page.lines(block), markup(block)) for block in blocks]
     headings = page.first(rules.title_selectors), page.first(["title"])
     titles = ("" if heading is None else page.text(heading) for heading in headings)
-    return *titles, fallback, page.text(body), markup(body), n_left_out, contents
+    return *titles, fallback, page.text(body), markup(body), nested, contents
 
 
 def block_parts(html: str, rules: QuizRules, with_html: bool = False) -> Iterator[tuple]:
@@ -66,6 +67,18 @@ def pairing_parts(html: str, rules: QuizRules) -> Iterator[tuple]:
     return _pairings(page, _bold_blocks(page, rules), rules)
 
 
+def copy_parts(html: str, rules: QuizRules) -> Iterator[tuple]:
+    """The `COPY_FIELDS` of a page: like `pairing_parts`, but a pair that nested blocks repeat is given only once."""
+    page = Page(html)
+    blocks = _bold_blocks(page, rules)
+    if _any_nested(page, blocks):
+        nested = NestedBlocks(page, blocks, rules)
+        pairs, copies, _ = nested.pairing()
+        yield from zip(copies, map(nested.blocks_of, pairs))
+    elif blocks:
+        yield 1, [page.lines(block) for block in blocks]
+
+
 def chosen_pairing_parts(html: str, heading: int | None, blocks: Sequence[int], rules: QuizRules) -> Iterator[tuple]:
     """The text of a heading and the `PAIRING_FIELDS` of some blocks, all given by the numbers of their start tags."""
     page = Page(html)
@@ -128,9 +141,22 @@ def _any_nested(page: Page, blocks: Sequence[int]) -> bool:
     return any(page.encloses(*neighbours) for neighbours in pairwise(blocks))
 
 
+def _reduced(nested: NestedBlocks, max_list_length: int) -> tuple[tuple, list[tuple]]:
+    pairing = nested.pairing()
+    n_pairs = sum(pairing.copies)
+    counts = n_pairs, nested.count_answers() - n_pairs
+    if pairing.list_length() > max_list_length:
+        return (*counts, None), []
+    earlier = accumulate((end - first for first, end in pairing.runs), initial=0)
+    runs = [(first, end - first, n_earlier) for (first, end), n_earlier in zip(pairing.runs, earlier)]
+    return (*counts, runs), [(lines, None) for pair in pairing.pairs for lines in nested.blocks_of(pair)]
+
+
 def _pairings(page: Page, blocks: Sequence[int], rules: QuizRules) -> Iterator[tuple]:
     if _any_nested(page, blocks):
-        yield from enumerate(NestedBlocks(page, blocks, rules).pairs())
+        nested = NestedBlocks(page, blocks, rules)
+        pairs, _, runs = nested.pairing()
+        yield from enumerate(nested.blocks_of(pair) for first, end in runs for pair in pairs[first:end])
     elif blocks:
         yield 0, [page.lines(block) for block in blocks]
 

@@ -6,6 +6,7 @@ or pairs are themselves the result, they leave the page as rows instead, so a pa
 """
 
 import re
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,11 +16,13 @@ from kumopost.functions.page_parts import (
     ANSWER_FIELDS,
     ARTICLE_FIELDS,
     BLOCK_FIELDS,
+    COPY_FIELDS,
     PAIRING_FIELDS,
     answer_parts,
     article_parts,
     block_parts,
     chosen_pairing_parts,
+    copy_parts,
     pairing_parts,
 )
 from kumopost.functions.text import WHITE_SPACE, contains_any, html_escaped, literal, trimmed, utf16_length
@@ -34,8 +37,8 @@ def read_articles(
     """Replace `html` with `title`, `body_text`, `body_html`, their fallback flags and the body's bold `blocks`.
 
     An empty heading falls back to the `title` element and an empty container to `body`; a second match is never
-    tried, and costs nothing. Inner markup is null unless asked for. With `for_pairing`, the blocks may be reduced
-    to their pairs, and `n_answers_left_out` counts the answers that went for want of a title.
+    tried, and costs nothing. Inner markup is null unless asked for. With `for_pairing`, blocks that lie inside each
+    other are reduced to one copy of each pair, and `nested` says what they stand for.
     """
     page = [name for name in pages.columns if name != "html"]
     parse = partial(article_parts, rules=rules, with_html=with_html, for_pairing=for_pairing)
@@ -47,7 +50,7 @@ def read_articles(
         "parts.body_fallback",
         "parts.body_text",
         "parts.body_html",
-        *(["parts.n_answers_left_out"] if for_pairing else []),
+        *(["parts.nested"] if for_pairing else []),
         f"transform(parts.blocks, b -> struct({text} AS text, b.lines AS lines, b.inner_html AS inner_html)) AS blocks",
     )
 
@@ -91,11 +94,25 @@ def with_pairs(articles: DataFrame) -> DataFrame:
 
 
 def read_quizzes(pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """Each page's title, body and pairs, by all the steps above and from one parse."""
+    """Each page's title, body, `pairs`, `n_pairs` and `n_lost_answers`, by all the steps above and from one parse.
+
+    A pair that nested blocks repeat is in `pairs` only once. `runs` are the slices of that array which list every
+    copy in order; sound markup has one run over all of it. A page whose list is `too_long` has only its counts.
+    """
     articles = read_articles(pages, rules, for_pairing=True)
-    quizzes = with_pairs(with_segment_kinds(with_segments(articles, rules), rules))
-    quizzes = quizzes.withColumn("n_lost_answers", F.expr("n_lost_answers + n_answers_left_out"))
-    return quizzes.drop("blocks", "segments", "n_answers_left_out")
+    whole = "array(named_struct('first', 0, 'length', size(pairs), 'n_earlier', 0L))"
+    return with_pairs(with_segment_kinds(with_segments(articles, rules), rules)).selectExpr(
+        "* EXCEPT (blocks, segments, nested, n_lost_answers)",
+        f"IF(nested IS NULL, {whole}, nested.runs) AS runs",
+        "nested IS NOT NULL AND nested.runs IS NULL AS too_long",
+        "nvl(nested.n_pairs, size(pairs)) AS n_pairs",
+        "nvl(nested.n_lost_answers, n_lost_answers) AS n_lost_answers",
+    )
+
+
+def count_pairs(pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """`read_quizzes` without the pairs themselves. The counts are exact for any page, and cost about its length."""
+    return read_quizzes(pages, replace(rules, max_list_length=0)).drop("pairs", "runs", "too_long")
 
 
 def pair_rows(quizzes: DataFrame, *keep: str) -> DataFrame:
@@ -129,17 +146,28 @@ def read_pairs(pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     return _numbered_pairs(parsed_rows(pages, PAIRING_FIELDS, partial(pairing_parts, rules=rules)), rules)
 
 
+def read_counted_pairs(pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
+    """`read_pairs` for when order doesn't matter: a row of `title` and `answer` stands for `n_copies` pairs.
+
+    A page then has at most a few rows per tag, however often its nested blocks repeat each other.
+    """
+    return _paired(parsed_rows(pages, COPY_FIELDS, partial(copy_parts, rules=rules)), rules).drop("ordinal")
+
+
 def read_chosen_pairs(pages: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """`read_pairs` and a `headline`, for pages that give their own `heading` and `bold` elements by tag number."""
     parse = partial(chosen_pairing_parts, rules=rules)
     return _numbered_pairs(parsed_rows(pages, f"headline string, {PAIRING_FIELDS}", parse, "heading", "bold"), rules)
 
 
-def _numbered_pairs(pairings: DataFrame, rules: QuizRules) -> DataFrame:
+def _paired(pairings: DataFrame, rules: QuizRules) -> DataFrame:
     blocks = F.expr(f"transform(blocks, lines -> struct({_block_text('lines')} AS text, lines AS lines))")
     quizzes = with_pairs(with_segment_kinds(with_segments(pairings.withColumn("blocks", blocks), rules), rules))
-    pairs = pair_rows(quizzes, *pairings.drop("blocks").columns)
-    return pairs.withColumn("ordinal", F.expr("n_earlier_pairs + ordinal")).drop("n_earlier_pairs")
+    return pair_rows(quizzes, *pairings.drop("blocks").columns)
+
+
+def _numbered_pairs(pairings: DataFrame, rules: QuizRules) -> DataFrame:
+    return _paired(pairings, rules).withColumn("ordinal", F.expr("n_earlier_pairs + ordinal")).drop("n_earlier_pairs")
 
 
 def _block_text(lines: str) -> str:

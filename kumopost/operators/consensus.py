@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kumopost.operators.articles import pair_rows
+from kumopost.operators.articles import read_counted_pairs
 from kumopost.operators.joins import lookup, lookup_ids
 from kumopost.operators.links import first_links
-from kumopost.operators.quiz import linked_articles
+from kumopost.operators.quiz import linked_pages
 from kumopost.rules import QUIZ_RULES, QuizRules
 from kumopost.sources.workspace import materialized, scratch_tables
 
@@ -16,8 +16,8 @@ _QUIZ = ["target_date", "title"]
 def claims(requests: DataFrame, snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """The distinct `base_url`, `target_date`, `title` and `answer` that the requests' articles state."""
     links = materialized(first_links(requests, snapshots, rules).select("base_url", "target_date", "url").distinct())
-    stated = lookup(links, linked_articles(links, snapshots, rules).select("url", "pairs"), "url")
-    return pair_rows(stated, "base_url", "target_date").drop("ordinal").distinct()
+    pairs = read_counted_pairs(linked_pages(links, snapshots).select("url", "html"), rules)
+    return lookup(links, pairs, "url").select("base_url", *_QUIZ, "answer").distinct()
 
 
 def majority_answers(site_claims: DataFrame) -> DataFrame:
@@ -76,6 +76,6 @@ def _numbered_shared_claims(site_claims: DataFrame) -> DataFrame:
 
 
 def frequent_titles(pairs: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The titles that hold at least `min_share` of all pairs, with their exact counts."""
-    counts = materialized(pairs.groupBy("title").agg(F.count("*").alias("n_pairs")))
+    """The titles that hold at least `min_share` of all pairs, given with `n_copies`, and their exact counts."""
+    counts = materialized(pairs.groupBy("title").agg(F.sum("n_copies").alias("n_pairs")))
     return counts.where(F.col("n_pairs") / counts.select(F.sum("n_pairs")).scalar() >= min_share)

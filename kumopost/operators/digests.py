@@ -62,15 +62,20 @@ def paged_screen_digests(runs: DataFrame, matches: DataFrame, lines_per_page: in
 
 
 def with_answer_list(quizzes: DataFrame) -> DataFrame:
-    """Add `n_pairs` and `answers`, the part of a quiz message that is the same for every request."""
-    entry = filled(QUIZ_PAIR, ordinal="i + 1", title="pair.title", answer="pair.answer")
-    answers = f"IF(size(pairs) = 0, {literal(QUIZ_NO_PAIRS)}, array_join(transform(pairs, (pair, i) -> {entry}), ''))"
-    return quizzes.selectExpr("*", "bigint(size(pairs)) AS n_pairs", f"{answers} AS answers")
+    """Add `answers`, the part of a quiz message that is the same for every request. It is null if `too_long`."""
+    entry = filled(QUIZ_PAIR, ordinal="run.n_earlier + i + 1", title="pair.title", answer="pair.answer")
+    entries = f"array_join(transform(slice(pairs, run.first + 1, run.length), (pair, i) -> {entry}), '')"
+    answers = f"IF(n_pairs = 0, {literal(QUIZ_NO_PAIRS)}, array_join(transform(runs, run -> {entries}), ''))"
+    return quizzes.selectExpr("*", f"{answers} AS answers")
 
 
 def with_quiz_message(articles: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """Add `content`, from an article's `title`, `url` and `answers` and a request's `date_label`."""
-    return articles.selectExpr("*", f"{filled(QUIZ_MESSAGE, keyword=literal(rules.keyword))} AS content")
+    """Add `content`, from an article's `title`, `url` and `answers` and a request's `date_label`.
+
+    No message is ever shortened: an article whose list is `too_long` has none.
+    """
+    message = filled(QUIZ_MESSAGE, keyword=literal(rules.keyword))
+    return articles.selectExpr("*", f"IF(too_long, NULL, {message}) AS content")
 
 
 def message_id(job: str, key: str) -> str:

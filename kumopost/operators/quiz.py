@@ -3,12 +3,12 @@
 Requests are many and articles few, so links are reduced to one row per url before any page is parsed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kumopost.functions.dates import day_of
 from kumopost.functions.web import site_of
-from kumopost.operators.articles import pair_rows, read_quizzes
+from kumopost.operators.articles import count_pairs, read_counted_pairs, read_quizzes
 from kumopost.operators.digests import with_answer_list, with_quiz_message
 from kumopost.operators.joins import lookup, thinned
 from kumopost.operators.links import first_links, first_links_on, with_target_dates
@@ -27,15 +27,16 @@ def unsent(links: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup(links, ledger.select("url"), "url", "left_anti").select(*links.columns)
 
 
-def linked_articles(links: DataFrame, snapshots: Fetches, rules: QuizRules = QUIZ_RULES) -> DataFrame:
-    """Each current page that one of the stored links leads to, parsed once."""
-    return with_answer_list(read_quizzes(pages_of(snapshots, links.select("url").distinct()), rules))
+def linked_pages(links: DataFrame, snapshots: Fetches) -> DataFrame:
+    """Each current page that one of the stored links leads to, once."""
+    return pages_of(snapshots, links.select("url").distinct())
 
 
 def follow_links(links: DataFrame, snapshots: Fetches, rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """The links that lead to a page, each with that article and the message for it."""
     links = materialized(links.select(*_LINK))
-    return with_quiz_message(lookup(links, linked_articles(links, snapshots, rules), "url"), rules)
+    articles = with_answer_list(read_quizzes(linked_pages(links, snapshots), rules))
+    return with_quiz_message(lookup(links, articles, "url"), rules)
 
 
 def unsent_messages(
@@ -60,7 +61,8 @@ def with_outcomes(
 ) -> DataFrame:
     """Add each request's `date_label`, chosen `url` and `outcome`: the step of the quiz job at which it ends.
 
-    A request that gets as far as `offered` also has the `n_pairs` and `content` of its message.
+    A request that gets as far as `offered` also has the `n_pairs` and `content` of its message. One whose article
+    is `too_long` for a message has only `n_pairs`.
     """
     searched = materialized(served_urls(snapshots, requests.selectExpr("index_url AS url").distinct()))
     index_pages = with_html(snapshots, searched).selectExpr("url AS index_url", "html")
@@ -70,12 +72,13 @@ def with_outcomes(
     reached = materialized(reached.fillna({"sent": False}))
     messages = _with_messages(with_html(snapshots, reached.where("NOT sent")), rules)
     linked = lookup(links.drop("date_label"), reached.select("url", "sent"), "url", "left")
-    linked = linked.join(messages.select("request_id", "n_pairs", "content"), "request_id", "left")
+    linked = linked.join(messages.select("request_id", "too_long", "n_pairs", "content"), "request_id", "left")
     outcome = """CASE WHEN searchable IS NULL THEN 'no_search_page'
                       WHEN url IS NULL THEN 'no_link'
                       WHEN sent IS NULL THEN 'no_article'
                       WHEN sent THEN 'already_processed'
-                      WHEN content IS NULL THEN 'duplicate'
+                      WHEN too_long IS NULL THEN 'duplicate'
+                      WHEN too_long THEN 'too_long'
                       ELSE 'offered' END"""
     searchable = searched.selectExpr("url AS index_url", "true AS searchable")
     ended = lookup(with_target_dates(requests), searchable, "index_url", "left").join(linked, "request_id", "left")
@@ -95,7 +98,7 @@ def replay_requests(requests: DataFrame, snapshots: DataFrame, rules: QuizRules
     index_pages = pages_at(snapshots, searches.select(*FETCH_KEY).distinct()).withColumnsRenamed(as_index)
     links = first_links_on(searches.withColumnsRenamed(as_index), index_pages, rules)
     visits = with_page_time(materialized(links.select("request_id", "requested_at", "index_fetched_at", "url")))
-    articles = with_answer_list(read_quizzes(pages_at(snapshots, visits.select(*FETCH_KEY).distinct()), rules))
+    articles = count_pairs(pages_at(snapshots, visits.select(*FETCH_KEY).distinct()), rules)
     senders = visits.groupBy("url").agg(F.expr("min(struct(requested_at, request_id)).request_id AS sender_id"))
     return lookup(lookup(visits, articles, FETCH_KEY), senders, "url").selectExpr(
         "request_id",
@@ -117,15 +120,12 @@ def changes_after_send(ledger: DataFrame, snapshots: DataFrame, rules: QuizRules
             F.max("fetched_at").alias("final_at"),
         )
         .where("sent_at < final_at")
-        .selectExpr("url", "explode(array(sent_at, final_at)) AS fetched_at")
+        .selectExpr("url", "stack(2, sent_at, false, final_at, true) AS (fetched_at, is_final)")
     )
     return (
-        read_quizzes(pages_at(snapshots, compared), rules)
-        .groupBy("url")
-        .agg(F.min_by("pairs", "fetched_at").alias("sent"), F.max_by("pairs", "fetched_at").alias("final"))
-        .selectExpr("url", "size(sent) AS n_sent", "posexplode(concat(sent, final)) AS (pos, pair)")
-        .groupBy("url", "pair.title", "pair.answer")
-        .agg(F.expr("bool_or(pos < n_sent) AS in_sent"), F.expr("bool_or(pos >= n_sent) AS in_final"))
+        read_counted_pairs(pages_at(snapshots, compared), rules)
+        .groupBy(*ANSWER_KEY)
+        .agg(F.expr("bool_or(NOT is_final) AS in_sent"), F.expr("bool_or(is_final) AS in_final"))
         .where("in_sent != in_final")
         .selectExpr(*ANSWER_KEY, "IF(in_final, 'added', 'removed') AS change")
     )
@@ -141,12 +141,24 @@ def seen_span(sightings: DataFrame, key: list[str]) -> DataFrame:
 def answers_seen(snapshots: DataFrame, key: list[str], rules: QuizRules = QUIZ_RULES) -> DataFrame:
     """When the pairs of all fetches were first and last seen, per key. Polls of the same html are parsed once.
 
-    The key is made of columns of the fetches, and of the pairs' `ordinal`, `title` and `answer`.
+    The key is made of columns of the fetches, and of the pairs' `title` and `answer`.
     """
-    page = [name for name in key if name in snapshots.columns]
+    return seen_span(_sightings(snapshots, [name for name in key if name in snapshots.columns], rules), key)
+
+
+def _sightings(snapshots: DataFrame, page: list[str], rules: QuizRules) -> DataFrame:
+    """The counted pairs of each of a page's distinct versions, with when that version was first and last seen."""
     fetches = successful(snapshots).selectExpr("*", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at")
-    quizzes = read_quizzes(seen_span(fetches, [*page, "html"]), rules)
-    return seen_span(pair_rows(quizzes, *page, "first_seen_at", "last_seen_at"), key)
+    return read_counted_pairs(seen_span(fetches, [*page, "html"]), rules)
+
+
+def _additions(sightings: DataFrame) -> DataFrame:
+    """How many answers, `n_added`, each url gained at a `first_seen_at`. A url has one row per number of pairs."""
+    versions = sightings.groupBy("url", "first_seen_at").agg(F.sum("n_copies").alias("n_pairs"))
+    sizes = versions.groupBy("url", "n_pairs").agg(F.min("first_seen_at").alias("first_seen_at"))
+    falling = Window.partitionBy("url").orderBy(F.desc("n_pairs"))
+    n_added = F.col("n_pairs") - F.lead("n_pairs", 1, 0).over(falling)
+    return sizes.select("url", F.min("first_seen_at").over(falling).alias("first_seen_at"), n_added.alias("n_added"))
 
 
 def answer_delays(snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFrame:
@@ -155,23 +167,24 @@ def answer_delays(snapshots: DataFrame, rules: QuizRules = QUIZ_RULES) -> DataFr
     An article's n-th answer arrives with its first version of n pairs, so an edited title or answer adds
     nothing. A correction is an answer that appears under a title after another has gone from it for good.
     """
-    seen = materialized(answers_seen(snapshots, [*ANSWER_KEY, "ordinal"], rules))
+    seen = materialized(_sightings(snapshots, ["url"], rules))
     published = successful(snapshots).groupBy("url").agg(F.min("fetched_at").alias("published_at"))
     hours = "nullif(unix_micros(first_seen_at) - unix_micros(published_at), 0) / 3.6e9"
-    additions = lookup(seen_span(seen, ["url", "ordinal"]), published, "url")
+    additions = lookup(_additions(seen), published, "url")
     answers = seen_span(seen, ANSWER_KEY)
     withdrawals = answers.groupBy("url", "title").agg(F.min("last_seen_at").alias("withdrawn_at"))
     corrections = lookup(answers, withdrawals, ["url", "title"]).where("first_seen_at > withdrawn_at")
+    n_late = "sum(IF(hours IS NULL, 0, n_added))"
     totals = (
-        "count_if(added) AS n_answers",
-        "count(hours) AS n_late",
-        "avg(hours) AS mean_hours_late",
+        "sum(n_added) AS n_answers",
+        f"{n_late} AS n_late",
+        f"try_divide(sum(hours * n_added), {n_late}) AS mean_hours_late",
         "max(hours) AS max_hours_late",
-        "count_if(NOT added) AS n_corrected",
+        "count_if(n_added = 0) AS n_corrected",
     )
     return (
-        additions.selectExpr("url", "true AS added", f"{hours} AS hours")
-        .union(corrections.selectExpr("url", "false", "NULL"))
+        additions.selectExpr("url", "n_added", f"{hours} AS hours")
+        .union(corrections.selectExpr("url", "0", "NULL"))
         .groupBy(F.expr(f"{site_of('url')} AS site"))
         .agg(*map(F.expr, totals))
     )
@@ -218,5 +231,5 @@ def extraction_yield(requests: DataFrame, snapshots: DataFrame, rules: QuizRules
         "sum(n_lost_answers) AS n_lost_answers",
     )
     links = materialized(first_links(requests, snapshots, rules).select("url").distinct())
-    articles = linked_articles(links, snapshots, rules).join(months, "url")
+    articles = count_pairs(linked_pages(links, snapshots), rules).join(months, "url")
     return articles.groupBy(F.expr(f"{site_of('url')} AS site"), "month_start").agg(*map(F.expr, counts))

@@ -87,7 +87,7 @@ def frequent_quiz_titles(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.005, rules: QuizRules = QUIZ_RULES
 ) -> DataFrame:
     """The titles that dominate the pairs: big campaigns, and boilerplate that belongs among the stop words."""
-    return frequent_titles(pair_titles_answers(spark, data_dir, rules=rules), min_share)
+    return frequent_titles(articles.read_counted_pairs(_markup(spark, data_dir), rules), min_share)
 
 
 def page_versions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The quiz job, a view of each of its steps, and reports on how it does."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +34,16 @@ def quiz_digest(
     With `run_date`, only that day's requests count. The messages replace those of the same `run_id` in
     `quiz_outbox`. Offering isn't delivering, so the ledger is only read. Pages come from the stored `pages`
     of `out_dir`. Without one no later run could use that table, so the fetch log is searched directly.
+
+    An article beyond `rules.max_list_length` keeps its row, with a null `content`, and is not put in the outbox.
     """
     folder = output_folder(spark, out_dir)
     requests = _of_day(_requests(spark, data_dir) if requests is None else requests, run_date)
     snapshots, sent = _pages(spark, data_dir, out_dir), sent_articles(spark, data_dir, folder)
     messages = quiz.unsent_messages(links.first_links(requests, snapshots, rules), snapshots, sent, rules)
     digests = materialized(messages.select("url", "request_id", "date_label", "title", "n_pairs", "content"))
-    output_table(spark, folder, "quiz_outbox").replace(quiz_messages(digests, run_id), [str(run_id)])
+    offers = quiz_messages(digests.where("content IS NOT NULL"), run_id)
+    output_table(spark, folder, "quiz_outbox").replace(offers, [str(run_id)])
     return digests.selectExpr("*", message_id("quiz", "url"))
 
 
@@ -56,7 +60,7 @@ def quiz_daily_run(
 
     Pages are taken from the stored `pages` as they stood when that local day ended, so a day can be run again
     at any time, and opens only the files of its own urls. Its messages replace those of the same `run_id` in
-    `quiz_outbox`.
+    `quiz_outbox`. An article beyond `rules.max_list_length` ends its own request as `too_long`, and stays unsent.
     """
     folder = output_folder(spark, out_dir)
     ledger = ledger_upsert(spark, data_dir, out_dir=folder)
@@ -126,7 +130,7 @@ def request_articles(
 
     With `run_date`, only that day's requests count. With `out_dir`, only their files of its stored `pages` are opened.
     """
-    articles = _articles(spark, data_dir, run_date, rules, out_dir)
+    articles = _articles(spark, data_dir, run_date, replace(rules, bold_selectors=()), out_dir)
     return articles.select("request_id", "url", "date_label", "fetched_at", "title", "body_text")
 
 
@@ -141,6 +145,7 @@ def answer_digest(
     """The answer message of every request that reaches an article, sent or not.
 
     Nothing is offered, so this previews a run. `run_date` and `out_dir` choose the input as in `request_articles`.
+    `content` is null for an article beyond `rules.max_list_length`.
     """
     articles = _articles(spark, data_dir, run_date, rules, out_dir)
     return articles.select("request_id", "url", "date_label", "n_pairs", "content")
@@ -160,7 +165,7 @@ def request_outcomes(spark: SparkSession, data_dir: str, *, rules: QuizRules = Q
     """Per site, how many requests end at each step: no page, no link, already sent, or a message."""
     snapshots, ledger = _snapshots(spark, data_dir), read_ledger(spark, data_dir)
     outcomes = quiz.with_outcomes(_requests(spark, data_dir), snapshots, ledger, rules)
-    detailed = F.expr("IF(outcome = 'offered', IF(n_pairs = 0, 'no_pairs', 'answers'), outcome) AS outcome")
+    detailed = F.expr("CASE WHEN n_pairs = 0 THEN 'no_pairs' WHEN n_pairs > 0 THEN 'answers' ELSE outcome END AS outcome")
     return outcomes.groupBy("base_url", detailed).agg(F.count("*").alias("n_requests"))
 
 

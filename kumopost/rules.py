@@ -54,6 +54,9 @@ class QuizRules:
     # Bold text holding any of these is boilerplate: the word "answer", the brand, a bullet, the publisher.
     stop_words: tuple[str, ...] = ("정답", "별콩", "■", "zq뉴스")
     min_title_length: int = 3
+    # Unclosed bold tags repeat each other's pairs, so a small page can have more than any one value can list.
+    # Beyond this many characters they are counted, but the article gets no message. Sound markup has no limit.
+    max_list_length: int = 1 << 26
 
 
 SCREEN_RULES = ScreenRules()

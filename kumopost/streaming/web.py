@@ -47,6 +47,7 @@ def stream_new_articles(
     Accepted deliveries are first recorded in the stored `ledger`. Each request is a run of its own,
     and its offer goes to `quiz_stream_outbox`, where a replayed batch replaces its own rows. A batch opens
     only its own urls' files in the stored `pages`. A single batch that keeps no output searches the log instead.
+    An article beyond `rules.max_list_length` has no message to offer; `answer_digest` shows which those are.
     """
     folder = output_folder(spark, out_dir)
     outbox = output_table(spark, folder, "quiz_stream_outbox")
@@ -59,7 +60,7 @@ def stream_new_articles(
     def process(batch: DataFrame, batch_id: int) -> None:
         links = lookup(first_links(batch, snapshots, rules), closed, "url", "left")
         due = links.where("closed_at IS NULL OR closed_at > requested_at")
-        messages = quiz_messages(follow_links(due, snapshots, rules), "request_id")
+        messages = quiz_messages(follow_links(due, snapshots, rules).where("NOT too_long"), "request_id")
         outbox.replace(messages.selectExpr(f"{batch_id}L AS batch_id", "*"), [str(batch_id)])
 
     catch_up(stream_table(spark, data_dir, "requests", files_per_batch), process, folder, "new_articles")

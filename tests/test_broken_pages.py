@@ -16,11 +16,13 @@ from kumopost.functions.page_parts import (
     answer_parts,
     article_parts,
     block_parts,
+    copy_parts,
     in_loads,
     link_hrefs,
     pairing_parts,
 )
 from kumopost.operators.articles import read_quizzes
+from kumopost.operators.digests import QUIZ_NO_PAIRS, with_answer_list
 from kumopost.plans import pages, pages_sql, quiz
 from kumopost.rules import QUIZ_RULES
 from kumopost.sources.outputs import output_table
@@ -59,6 +61,14 @@ def site_tables(folder, article, search=LINK):
     return write_tables(folder, requests=[(1, SITE, SEARCH, None, DAY, at(DAY, 1))], snapshots=snapshots)
 
 
+def page_of(blocks):
+    return Page("".join(f"<strong>{'<br>'.join(map(escape, lines))}</strong>" for lines in blocks))
+
+
+def listed(pairs):
+    return "".join(f"**{ordinal}. {title}**\n└ {answer}\n\n" for ordinal, (title, answer) in enumerate(pairs, 1))
+
+
 def peak_memory(work, *arguments):
     tracemalloc.start()
     try:
@@ -169,10 +179,21 @@ LINE_PIECES = ("<br>CCC<br>", "<br>정답 - z<br>", "<br id=1>", "&nbsp;", "&amp
 @given(st.lists(st.sampled_from(BOLD_PIECES + LINE_PIECES), max_size=30).map("".join))
 @settings(max_examples=1000, deadline=None)
 def test_the_blocks_that_pairing_leaves_out_change_no_pair(html):
-    *_, n_left_out, blocks = article_parts(html, QUIZ_RULES, for_pairing=True)
-    kept = Page("".join(f"<strong>{'<br>'.join(map(escape, lines))}</strong>" for lines, _ in blocks))
-    whole = Page(html)
-    assert (kept.pairs, kept.n_lost + n_left_out) == (whole.pairs, whole.n_lost)
+    *_, nested, blocks = article_parts(html, QUIZ_RULES, for_pairing=True)
+    kept, whole = page_of(lines for lines, _ in blocks), Page(html)
+    n_pairs, n_lost, runs = nested or (len(kept.pairs), kept.n_lost, [(0, len(kept.pairs), 0)])
+    numbered = [(n_earlier + i, kept.pairs[first + i]) for first, length, n_earlier in runs for i in range(length)]
+    assert (numbered, n_pairs, n_lost) == (list(enumerate(whole.pairs)), len(whole.pairs), whole.n_lost)
+    copies = (pair for n_copies, blocks in copy_parts(html, QUIZ_RULES) for pair in page_of(blocks).pairs * n_copies)
+    assert sorted(copies) == sorted(whole.pairs)
+
+
+def test_the_messages_for_randomly_nested_bold_tags_list_every_pair(spark):
+    random = Random(1)
+    markups = {"<strong>" + "".join(random.choices(BOLD_PIECES + LINE_PIECES, k=60)) for _ in range(500)}
+    pages_read = read_quizzes(spark.createDataFrame([(html, html) for html in markups], "url string, html string"))
+    expected = [(html, len(pairs := Page(html).pairs), listed(pairs) or QUIZ_NO_PAIRS) for html in markups]
+    assert_same_rows(with_answer_list(pages_read)["url", "n_pairs", "answers"], expected)
 
 
 @pytest.mark.parametrize(
