@@ -158,7 +158,8 @@ def _run_round(move: Move, batches: Batches) -> Batches:
         scans += np.bincount(after["cluster"][scanned], minlength=n_clusters)
         np.maximum.at(radii, after["cluster"], after["upper"].astype(np.int64) + 1)
         yield pa.RecordBatch.from_pylist([{"block": block["block"], "bounds": after.tobytes()}], _ROUND_SCHEMA)
-    seen = [{"cluster": cluster, "totals": totals[cluster]} for cluster in np.flatnonzero(radii)]
+    # A cluster that all of this task's vectors have left has no radius here, but its sums still change.
+    seen = [{"cluster": cluster, "totals": totals[cluster]} for cluster in np.flatnonzero(totals.any(axis=1))]
     yield pa.RecordBatch.from_pylist(seen, _ROUND_SCHEMA)
 
 

@@ -53,6 +53,15 @@ def test_clusters_equal_lloyds_although_most_vectors_are_not_scanned(spark):
     assert first == 1500 and later[-1] < 300 and sum(later) < first * len(later) / 3
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_a_cluster_may_lose_all_its_vectors_in_one_task(spark, seed):
+    """Sorted input gives each task its own stretch of the line, which the clusters enter and leave."""
+    rows = list(enumerate(np.sort(np.random.default_rng(seed).exponential(9, (200, 1)), axis=0).tolist()))
+    kmeans = KMeans(dimensions=1, n_rounds=6)
+    found = cluster_embeddings(spark.createDataFrame(rows, VECTORS).repartitionByRange(8, "vec_id"), kmeans)
+    assert (sorted(map(tuple, found.members.collect()), key=repr), found.centroids.tolist()) == lloyd(rows, kmeans)
+
+
 def test_ties_odd_vectors_and_repeated_rows(spark):
     lattice = list(enumerate(np.random.default_rng(1).integers(-3, 4, (300, 2)).astype(float).tolist()))
     odd = [None, [], [1.0], [1.0] * 5000, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf], [0.0, -0.0]]
