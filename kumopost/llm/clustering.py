@@ -75,8 +75,8 @@ def cluster_embeddings(
 
     Repeated rows count each time and each give a row. A null id is clustered too, but is the last choice for a first
     centroid; among equal ids the smaller vector comes first. Fewer vectors than clusters give as many centroids, and
-    none give none. Other columns are ignored. Components so large that a distance might not fit in 64 bits are
-    refused: by default, those beyond 185,000.
+    none give none. Other columns are ignored. A vector so long that a distance might not fit in 64 bits is
+    refused: by default, one whose norm is beyond 1.48 million.
     """
     spark, vector = embeddings.sparkSession, F.col("vector")
     rows = embeddings.select(F.col(id_col).cast("bigint").alias("vec_id"), F.col(vector_col).alias("vector"))
@@ -108,10 +108,11 @@ def cluster_embeddings(
 
 def _quantized(vectors: np.ndarray, scale: int) -> np.ndarray:
     """The integer form of some vectors, in the narrowest type that holds it."""
-    values, limit = np.floor(scale * vectors), isqrt((2**63 - 1) // vectors.shape[1]) // 2
+    # Two vectors are at most twice the limit apart, and flooring a mean moves it by less than 1 per component.
+    values, limit = np.floor(scale * vectors), isqrt(2**63 - 1) // 2 - vectors.shape[1]
     largest = np.abs(values).max(initial=0)
-    if largest > limit:
-        raise OverflowError(f"components must stay within {limit // scale} for distances to fit in 64 bits")
+    if largest > limit or np.einsum("ij,ij->i", values, values).max(initial=0) > limit**2:
+        raise OverflowError(f"a vector's norm must stay within {limit // scale} for distances to fit in 64 bits")
     return values.astype(np.min_scalar_type(-int(largest) - 1))
 
 

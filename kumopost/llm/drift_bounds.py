@@ -51,13 +51,21 @@ def greatest_approach(centers: np.ndarray, radii: np.ndarray, old: np.ndarray, n
 
 
 def plan_move(old: np.ndarray, new: np.ndarray, radii: np.ndarray) -> Move:
-    """The move between two sets of centroids, where each cluster lies within its radius of its old one."""
+    """The move between two sets of centroids, where each cluster lies within its radius of its old one.
+
+    No centroid comes nearer than it moves. So the longest moves are tried first, and a cluster is settled once
+    the others are shorter than the approach that it has seen. That usually spares nearly all pairs of centroids.
+    """
     before, after, approach = old.astype(np.float64), new.astype(np.float64), np.zeros(len(old))
-    for mover in range(len(old)):
-        gains = greatest_approach(before, radii, before[mover], after[mover])
-        gains[mover] = 0
-        approach = np.maximum(approach, gains)
-    return Move(new, np.linalg.norm(after - before, axis=1), approach)
+    drift, unsettled = np.linalg.norm(after - before, axis=1), np.arange(len(old))
+    for mover in np.argsort(-drift):
+        unsettled = unsettled[approach[unsettled] < drift[mover] * (1 + _MARGIN)]
+        if not len(unsettled):
+            break
+        others = unsettled[unsettled != mover]
+        gains = greatest_approach(before[others], radii[others], before[mover], after[mover])
+        approach[others] = np.maximum(approach[others], gains)
+    return Move(new, drift, approach)
 
 
 def unknown_bounds(n_vectors: int) -> np.ndarray:

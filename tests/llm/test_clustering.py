@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from kumopost.llm import drift_bounds
 from kumopost.llm.clustering import KMeans, cluster_embeddings
 from kumopost.llm.drift_bounds import greatest_approach, plan_move, reassign, unknown_bounds
 from kumopost.llm.embeddings import unit_rows
@@ -81,6 +82,23 @@ def test_distances_stay_exact_beyond_doubles_and_larger_components_are_refused(s
         check(spark, rows, KMeans(dimensions=2))
 
 
+def test_outliers_with_one_huge_component_are_clustered_exactly(spark):
+    outliers = [[sign * 1_480_000.0] + [0.5] * 63 for sign in (1, -1)]
+    check(spark, list(enumerate(outliers + blobs(4, 8, 64).tolist())), KMeans(n_rounds=2))
+    check(spark, list(enumerate(outliers)), KMeans(n_clusters=1, n_rounds=0))
+
+
+def test_a_move_of_many_centroids_is_planned_from_a_few_of_them(monkeypatch):
+    rng, n, tried = np.random.default_rng(5), 400, []
+    old, radii = rng.integers(-300, 300, (n, 16)), rng.uniform(0, 900, n)
+    new = old + (rng.normal(size=old.shape) * rng.exponential(5, (n, 1))).astype(int)
+    gains = np.array([greatest_approach(old, radii, old[mover], new[mover]) for mover in range(n)])
+    np.fill_diagonal(gains, 0)
+    monkeypatch.setattr(drift_bounds, "greatest_approach", lambda *move: tried.extend(move[1]) or greatest_approach(*move))
+    assert plan_move(old, new, radii).approach == pytest.approx(gains.max(axis=0), rel=1e-12)
+    assert len(tried) < n * n / 10
+
+
 @pytest.mark.parametrize("dimensions", [1, 2, 3, 16])
 def test_no_point_of_a_sphere_gains_more_than_its_bound(dimensions):
     rng = np.random.default_rng(dimensions)
