@@ -31,6 +31,8 @@ _AT_GAPS = folding_at(f" \t{PIECE_ENDS}")
 # Text without triggers, such as one word repeated, is cut after this many times a chunk's usual length.
 _LONGEST_CHUNK = 16
 
+Parse = tuple[np.ndarray, pa.Array, np.ndarray]
+
 
 def chunk_dictionary(texts: DataFrame, max_words: int, chunk_words: int) -> DataFrame:
     """For binary `lang` and `text`, each language's distinct lower-cased chunks of about `chunk_words` words.
@@ -55,12 +57,37 @@ def phrase_counts(dictionary: DataFrame, max_words: int, min_count: int) -> Data
 def _parse(trigger_words: int, chunk_words: int, batches: Batches) -> Batches:
     for batch in batches:
         for load in text_loads(batch["text"]):
-            rows, chunks, n_own = cut_chunks(batch["text"][load], trigger_words, chunk_words)
-            yield pa.record_batch({"lang": batch["lang"][load].take(rows), "chunk": chunks, "n_own": n_own})
+            for rows, chunks, n_own in cut_in_stretches(batch["text"][load], trigger_words, chunk_words):
+                yield pa.record_batch({"lang": batch["lang"][load].take(rows), "chunk": chunks, "n_own": n_own})
 
 
-def cut_chunks(texts: pa.Array, trigger_words: int, chunk_words: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+def cut_chunks(texts: pa.Array, trigger_words: int, chunk_words: int) -> Parse:
     """The parse of some texts: each chunk's text number, its bytes, and its number of own words."""
+    return _copied(texts, *_chunk_spans(texts, trigger_words, chunk_words))
+
+
+def cut_in_stretches(
+    texts: pa.Array, trigger_words: int, chunk_words: int, stretch_bytes: int = LOAD_BYTES
+) -> Iterator[Parse]:
+    """The same parse in parts. A lone long text is read a stretch at a time, so the working arrays stay small.
+
+    A stretch may end inside a word. Only the chunks that close before that word are final, and the next stretch
+    begins with the first that doesn't. A stretch in which none closes is doubled.
+    """
+    size = stretch_bytes
+    while len(texts) == 1 and len(rest := flat_bytes(texts)[0]) > size:
+        stretch = byte_strings(rest, np.array([0, size]))
+        _, low, _, n_own = spans = _chunk_spans(stretch, trigger_words, chunk_words)
+        if n_final := np.count_nonzero(n_own.sum() - n_own.cumsum() > trigger_words):
+            yield _copied(stretch, *(values[:n_final] for values in spans))
+            texts, size = byte_strings(rest, np.array([low[n_final], len(rest)])), stretch_bytes
+        else:
+            size *= 2
+    yield cut_chunks(texts, trigger_words, chunk_words)
+
+
+def _chunk_spans(texts: pa.Array, trigger_words: int, chunk_words: int) -> tuple[np.ndarray, ...]:
+    """Each chunk's text number, its first and end byte in that text, and its number of own words."""
     words = split_words(texts, _AT_GAPS)
     rows, places = owners(words.offsets), np.arange(len(words.numbers))
     hashes, windows = words.hashes(), np.zeros(len(places), np.uint64)
@@ -73,6 +100,10 @@ def cut_chunks(texts: pa.Array, trigger_words: int, chunk_words: int) -> tuple[n
     rows, n_own = rows[starts], np.diff(starts, append=len(places))
     first = starts - words.offsets[rows]
     low, high = words.byte_spans(rows, first, np.minimum(first + n_own + trigger_words, np.diff(words.offsets)[rows]))
+    return rows, low, high, n_own
+
+
+def _copied(texts: pa.Array, rows: np.ndarray, low: np.ndarray, high: np.ndarray, n_own: np.ndarray) -> Parse:
     data, offsets = flat_bytes(texts)
     lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
     chunks = byte_strings(lowered[ranges(offsets[rows] + low, high - low)], offsets_of(high - low))

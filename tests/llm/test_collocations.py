@@ -2,14 +2,17 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from kumopost.llm import tallies
 from kumopost.llm.collocations import PhraseRules, exact_score, mine_collocations
-from kumopost.llm.prefix_free import chunk_dictionary, cut_chunks
+from kumopost.llm.prefix_free import chunk_dictionary, cut_chunks, cut_in_stretches
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
 
 TEXTS = "lang string, text string"
@@ -96,6 +99,31 @@ def test_chunks_overlap_by_a_trigger_and_own_every_word_once():
     assert len(chunks) > 200 and max(n_own) <= 128
 
 
+@given(
+    st.lists(st.sampled_from(["a ", "B ", "한 ", "la " * 40, "x" * 90, " " * 70, ". ", "\n"]), max_size=120).map("".join),
+    st.integers(1, 4),
+    st.integers(1, 5),
+    st.integers(1, 200),
+)
+@settings(deadline=None)
+def test_the_parse_is_the_same_in_stretches_of_any_size(text, trigger_words, chunk_words, stretch_bytes):
+    texts = pa.array([text.encode()])
+    _, chunks, n_own = cut_chunks(texts, trigger_words, chunk_words)
+    parts = cut_in_stretches(texts, trigger_words, chunk_words, stretch_bytes)
+    assert [entry for _, *part in parts for entry in zip(*part)] == list(zip(chunks, n_own))
+
+
+def test_a_long_text_is_parsed_in_less_memory_than_it_takes_itself():
+    texts = pa.array([f"{prose(random.Random(3), 5000)} ".encode() * 100])
+    tracemalloc.start()
+    try:
+        n_words = sum(n_own.sum() for *_, n_own in cut_in_stretches(texts, 2, 48, 1 << 15))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_words == 500_000 and peak < texts.nbytes
+
+
 def test_a_passage_enters_the_dictionary_once_wherever_it_stands(spark):
     rng = random.Random(2)
     passage = prose(rng, 3000)
