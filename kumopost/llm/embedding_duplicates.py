@@ -65,6 +65,19 @@ class CosineSearch:
             raise ValueError("the sizes of cells, sample and blocks must be positive")
 
 
+@dataclass(frozen=True)
+class Recall:
+    """How many links of some query vectors were found, and how many they have."""
+
+    n_found: int
+    n_true: int
+
+    @property
+    def share(self) -> float:
+        """The share that was found; 1 if there was none to find."""
+        return self.n_found / self.n_true if self.n_true else 1.0
+
+
 def embedding_duplicate_groups(
     embeddings: DataFrame,
     search: CosineSearch = CosineSearch(),
@@ -83,13 +96,7 @@ def embedding_duplicate_groups(
     linked with each other, and rows that share an id share a component. A row with a null id takes no part: it
     is kept, with a null `component_id`. Other columns are ignored, and no rows give no rows.
     """
-    rows = embeddings.select(
-        F.col(id_col).cast("bigint").alias("node"),
-        (F.col(label_col) if label_col else F.lit(0)).alias("label"),
-        F.col(vector_col).alias("vector"),
-    )
-    usable = F.col("node").isNotNull() & F.col("label").isNotNull() & (magnitude(F.col("vector")) > 0)
-    rows = rows.withColumn("vector", F.when(usable, F.col("vector"))).withColumn("dimensions", F.array_size("vector"))
+    rows = _rows(embeddings, id_col, vector_col, label_col)
     with scratch_tables(embeddings.sparkSession) as stored:
         sizes = stored(rows.where("dimensions > 0").groupBy(*_GROUP).agg(F.count("*").alias("n_rows")))
         indexes = _fit_indexes(rows, sizes, search)
@@ -103,6 +110,43 @@ def embedding_duplicate_groups(
         return materialized(grouped.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
+def measure_recall(
+    embeddings: DataFrame,
+    groups: DataFrame,
+    search: CosineSearch = CosineSearch(),
+    *,
+    every: int = 50,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    label_col: str | None = "label",
+) -> Recall:
+    """Hold the `groups` that were found for some embeddings against a search without the index.
+
+    The traversal is tuned on trial pairs, so this shows how it did on the real ones. The rows whose id is divisible
+    by `every` are the queries. All rows of their label pass by each block of them, so raise `every` with the size of
+    the table. Odd rows count as in `embedding_duplicate_groups`.
+    """
+    if every < 1:
+        raise ValueError("the step between the queries' ids must be positive")
+    rows, is_query = _rows(embeddings, id_col, vector_col, label_col).where("dimensions > 0"), f"node % {every} = 0"
+    one_cell = "node AS row", "0L AS tile", "array(0L) AS cells", f"{is_query} AS resident", "false AS central"
+    total = F.expr("nvl(sum(n_links), 0)")
+    with scratch_tables(embeddings.sparkSession) as stored:
+        n_true = _compared(rows.selectExpr("*", *one_cell), search, stored).where(is_query).agg(total).first()[0]
+    return Recall(groups.where(f"vec_id % {every} = 0").agg(total).first()[0], n_true)
+
+
+def _rows(embeddings: DataFrame, id_col: str, vector_col: str, label_col: str | None) -> DataFrame:
+    """`node`, `label`, `vector` and `dimensions`. The last two are null in a row that can't be linked."""
+    rows = embeddings.select(
+        F.col(id_col).cast("bigint").alias("node"),
+        (F.col(label_col) if label_col else F.lit(0)).alias("label"),
+        F.col(vector_col).alias("vector"),
+    )
+    usable = F.col("node").isNotNull() & F.col("label").isNotNull() & (magnitude(F.col("vector")) > 0)
+    return rows.withColumn("vector", F.when(usable, F.col("vector"))).withColumn("dimensions", F.array_size("vector"))
+
+
 def _fit_indexes(rows: DataFrame, sizes: DataFrame, search: CosineSearch) -> dict[int, MultiIndex]:
     """An index for each length of vector in a sample, which is chosen by hash and so is the same on every run."""
     n_rows, n_values, largest = sizes.selectExpr("sum(n_rows)", "sum(n_rows * dimensions)", "max(n_rows)").first()

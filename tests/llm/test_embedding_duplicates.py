@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from kumopost.llm import embedding_duplicates
-from kumopost.llm.embedding_duplicates import CosineSearch, embedding_duplicate_groups
+from kumopost.llm.embedding_duplicates import CosineSearch, Recall, embedding_duplicate_groups, measure_recall
 from kumopost.llm.embeddings import unit_rows
 from kumopost.llm.multi_index import fit_multi_index
 from tests.llm.support import by_id, with_clashes
@@ -106,6 +106,19 @@ def test_no_rows_and_no_labels(spark):
     assert grouped(spark, rows, label_col=None) == [(1, 1, 1, True), (2, 1, 1, False)]
 
 
+def test_the_measured_recall_shows_what_a_short_traversal_misses(spark):
+    vectors, labels = np.random.default_rng(6).normal(size=(1500, 6)), np.arange(1500) % 2
+    odd = [(None, vectors[0].tolist(), 0), (2000, None, 0), (2005, vectors[0].tolist(), None), (2010, [1.0], 0)]
+    embeddings = spark.createDataFrame([*zip(range(1500), vectors.tolist(), labels.tolist()), *odd], VECTORS)
+    embeddings = with_clashes(embeddings.coalesce(3), "node", "row", "cells", "n_links")
+    search = CosineSearch(target_recall=0.6, block_rows=40)
+    groups = embedding_duplicate_groups(embeddings, search)
+    n_found = sum(row.n_links for row in groups.dropna().collect() if row.vec_id % 5 == 0)
+    recall = measure_recall(embeddings, groups, search, every=5)
+    assert recall == Recall(n_found, all_pairs(vectors, labels)[0][::5].sum()) and 0.5 < recall.share < 0.9
+    assert measure_recall(embeddings.limit(0), groups.limit(0)).share == 1
+
+
 def test_the_traversal_gives_the_nearest_cells_in_order_and_few_of_them():
     vectors = unit_rows(np.random.default_rng(4).normal(size=(2000, 33)))
     index = fit_multi_index(vectors, 40, 0.93, 0.99)
