@@ -13,7 +13,7 @@ from kumopost.functions.nested_blocks import NestedBlocks
 from kumopost.rules import QuizRules
 
 _LONGEST_DATE_LABEL = len("12월 31일")
-# A load of parts ends once it has this many characters, where every value counts for a few more than it has.
+# A load of parts ends once it has this many characters or bytes, where every value counts for a few more than it has.
 _LOAD_SIZE, _VALUE_SIZE = 1 << 20, 8
 
 ANCHOR_FIELDS = "pos int, text string, href string"
@@ -123,7 +123,7 @@ def in_loads(parts: Iterable[tuple]) -> Iterator[list[tuple]]:
 def _size(value: object) -> int:
     if isinstance(value, (tuple, list)):
         return sum(map(_size, value))
-    return _VALUE_SIZE + len(value) if isinstance(value, str) else _VALUE_SIZE
+    return _VALUE_SIZE + len(value) if isinstance(value, (str, bytes)) else _VALUE_SIZE
 
 
 def _body(page: Page, rules: QuizRules) -> tuple[int, bool]:

@@ -104,18 +104,10 @@ def with_parsed(pages: DataFrame, column: str, parse: Callable[[str], object]) -
     """Replace `html` with what `parse` makes of it, as a column of the given name and type.
 
     Parsing is the only step of extraction that runs in Python. Spark pushes neither filters nor
-    column pruning through it, so callers cut rows and columns first.
+    column pruning through it, so callers cut rows and columns first. As Python objects, a result can take
+    many times the size of its page, so results leave in the bounded batches of `parsed_rows`.
     """
-    (field,) = StructType.fromDDL(column)
-    arrow_type = to_arrow_type(field.dataType)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = (parse(html.as_py()) for html in batch["html"])
-            yield batch.drop_columns("html").append_column(field.name, pa.array(found, arrow_type, size=len(batch)))
-
-    schema = StructType([*pages.drop("html").schema, field])
-    return pages.withColumn("html", F.expr(_READABLE_HTML)).mapInArrow(read, schema)
+    return parsed_rows(pages, column, lambda html: [(parse(html),)])
 
 
 def parsed_rows(pages: DataFrame, fields: str, parse: Callable[..., Iterable[tuple]], *arguments: str) -> DataFrame:
