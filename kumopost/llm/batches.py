@@ -8,13 +8,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from kumopost.llm.arrays import loads, run_starts
 from kumopost.operators.joins import lookup
+from kumopost.session import limit_batches
 from kumopost.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,7 +23,6 @@ ship_with_tasks(__name__)
 # A task's working arrays take some tens of times this, or of its longest text if that is longer.
 LOAD_BYTES = 1 << 20
 _ROW_BYTES = 256
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -38,15 +38,6 @@ def text_loads(texts: pa.Array, load_bytes: int = LOAD_BYTES) -> Iterator[slice]
     return loads(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES, load_bytes)
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark send Python a few loads at a time, unless the session sets a size of its own.
-
-    By default a batch of texts can take 64 MB, several times over on either side.
-    """
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, 4 * LOAD_BYTES)
-
-
 def _release_memory() -> None:
     """Give back what a reused worker's allocators kept from earlier tasks, lest their peaks add up."""
     pa.default_memory_pool().release_unused()

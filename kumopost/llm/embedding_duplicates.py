@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.llm.arrays import lists, loads, offsets_by_owner, owners, run_starts
-from kumopost.llm.batches import Batches, key_runs, limit_batches, map_batches
+from kumopost.llm.batches import Batches, key_runs, map_batches
 from kumopost.llm.embeddings import magnitude, matrix, unit_rows
 from kumopost.llm.multi_index import DISTANCES_PER_LOAD, MultiIndex, fit_multi_index, single_cell
 from kumopost.llm.near_duplicates import union_find
 from kumopost.operators.graph import component_roots
 from kumopost.operators.joins import lookup
+from kumopost.session import limit_batches
 from kumopost.shipping import ship_with_tasks
 from kumopost.sources.workspace import materialized, scratch_tables
 

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.llm.arrays import mixed
-from kumopost.llm.batches import limit_batches, utf8, with_fields
+from kumopost.llm.batches import utf8, with_fields
+from kumopost.session import limit_batches
 from kumopost.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -19,6 +19,7 @@ from kumopost.functions.web import SUCCEEDED, site_of
 from kumopost.operators.joins import thinned
 from kumopost.operators.rows import latest_per_key
 from kumopost.operators.timeline import spells, with_latest_event_time
+from kumopost.session import limit_batches
 from kumopost.shipping import ship_with_tasks
 from kumopost.sources.workspace import materialized
 
@@ -113,8 +114,8 @@ def with_parsed(pages: DataFrame, column: str, parse: Callable[[str], object]) -
 def parsed_rows(pages: DataFrame, fields: str, parse: Callable[..., Iterable[tuple]], *arguments: str) -> DataFrame:
     """One row per part that `parse` yields for `html` and any further columns. The given fields replace those.
 
-    Rows leave Python in batches of a bounded size. So a task holds only a page and a batch, even where nested
-    elements make the parts of that page add up to gigabytes.
+    Pages enter Python and rows leave it in batches of a bounded size. So a task holds only a page and a few batches,
+    however many pages it reads, and even where nested elements make the parts of one page add up to gigabytes.
     """
     inputs, parts = ["html", *arguments], StructType.fromDDL(fields)
     arrow_type, schema = to_arrow_type(parts), StructType([*pages.drop(*inputs).schema, *parts])
@@ -127,6 +128,7 @@ def parsed_rows(pages: DataFrame, fields: str, parse: Callable[..., Iterable[tup
                 kept = [column.take(pa.array(rows)) for column in batch.drop_columns(inputs).columns]
                 yield pa.record_batch([*kept, *pa.array(found, arrow_type).flatten()], schema.names)
 
+    limit_batches(pages.sparkSession)
     return pages.withColumn("html", F.expr(_READABLE_HTML)).mapInArrow(read, schema)
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from kumopost.functions.markup import outline
 from kumopost.functions.page_parts import in_loads
+from kumopost.operators.pages import with_outline
 from kumopost.plans import learning
 from kumopost.session import temporary_setting
 from tests.support.tables import assert_same_rows, at, write_tables
@@ -17,6 +18,7 @@ from tests.test_broken_pages import peak_memory
 SITE, FETCHED_AT = "https://many.example", at(date(2025, 1, 5))
 HEADLINE, QUIZ_TITLE, PROSE = "별콩 행운퀴즈 정답", "가나다 이벤트", "가나 다라 마바한다."
 N_PAGES, MAX_TASK_BYTES = 1000, 24 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def article(number):
@@ -24,12 +26,24 @@ def article(number):
     return f"<title>{HEADLINE} | 신문</title><body><h1>{HEADLINE}</h1>{story}</body>"
 
 
-@pytest.fixture(scope="module")
-def site_dir(tmp_path_factory):
-    snapshots = [(f"{SITE}/{number}", article(number), 200, FETCHED_AT) for number in range(N_PAGES)]
+def write_site(folder, head=""):
+    snapshots = [(f"{SITE}/{number}", head + article(number), 200, FETCHED_AT) for number in range(N_PAGES)]
     examples = [(QUIZ_TITLE, "title"), ("정답 - 1", "answer"), (PROSE, "noise")] * 20
     labels = [(number, *example, FETCHED_AT) for number, example in enumerate(examples)]
-    return write_tables(tmp_path_factory.mktemp("many"), snapshots=snapshots, segment_labels=labels)
+    return write_tables(folder, snapshots=snapshots, segment_labels=labels)
+
+
+@pytest.fixture(scope="module")
+def site_dir(tmp_path_factory):
+    return write_site(tmp_path_factory.mktemp("many"))
+
+
+@pytest.fixture
+def no_batch_limit(spark):
+    """Take away the limit that an earlier job may have left in the session."""
+    spark.conf.unset(BATCH_LIMIT)
+    yield
+    spark.conf.unset(BATCH_LIMIT)
 
 
 @pytest.fixture
@@ -78,3 +92,19 @@ def test_answers_are_read_from_many_pages_in_bounded_memory(spark, site_dir, tas
         [(f"{SITE}/{number}", HEADLINE, 1, QUIZ_TITLE, str(number)) for number in range(N_PAGES)],
     )
     assert max(task_peaks()) < MAX_TASK_BYTES
+
+
+def test_answers_are_read_from_long_pages_in_bounded_memory(spark, tmp_path_factory, task_peaks, no_batch_limit):
+    # A script adds nothing to what is parsed from a page, so only the html itself takes memory.
+    long_dir = write_site(tmp_path_factory.mktemp("long"), head=f"<script>{'n++;' * 12_000}</script>")
+    assert_same_rows(
+        learning.learned_selector_answers(spark, long_dir),
+        [(f"{SITE}/{number}", HEADLINE, 1, QUIZ_TITLE, str(number)) for number in range(N_PAGES)],
+    )
+    assert max(task_peaks()) < MAX_TASK_BYTES
+
+
+def test_parsing_keeps_a_batch_limit_that_the_session_sets(spark, no_batch_limit):
+    spark.conf.set(BATCH_LIMIT, "1000b")
+    assert with_outline(spark.sql("SELECT '<p>one</p>' AS html")).first().text == b"one"
+    assert spark.conf.get(BATCH_LIMIT) == "1000b"
