sender_state_sync: spend less on each site's local file

Symptom: Giving each site its JSON file was the job's costliest step, and the cost followed the number of files, not their size.
Evidence: Writing 1,999 files took 12 s (4 s JVM CPU). Each got a checksum file that was then thrown away, and each rename took several calls from Python into the JVM.
Fix: In a local or mounted folder, write the drafts without checksum files and let the operating system rename them. HDFS and object stores work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1166 -> 962 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 65 -> 41 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 3595 -> 2550 s, shuffle 3.38 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.77 GB, longest task 248 -> 171 s, peak JVM execution memory of a task 327 -> 327 MB; with hot keys, at 1 GB of input CPU 1189 -> 862 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 60 -> 42 s, peak JVM execution memory of a task 144 -> 144 MB.

@@ -1,15 +1,21 @@
 """Small files and renames on whichever file system Spark itself reads and writes."""
 
+import shutil
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+# Options for a write that `move_in` takes over. A local checksum file costs as much to create as the file itself.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 _PARALLEL_RENAMES = 16
-# The schemes on which a plain rename takes the place of an existing file.
+# The schemes on which the operating system's own rename takes the place of an existing file.
 _RENAME_REPLACES = ("file",)
+_PARTITION_FILES = "*=*/part-*"
 
 
 class Files:
@@ -69,17 +75,21 @@ class Files:
 
         A file takes the place of its earlier version in one step, so a reader never finds half of one or none.
         """
-        target = self._real_path()
+        drafts, target = Files(self._spark, partitioned)._real_path(), self._real_path()
         system, scheme = target.getFileSystem(self._conf), target.toUri().getScheme()
-        # Without its checksum file, a local file can be rewritten by any other program.
-        system = system.getRawFileSystem() if scheme == "file" and "getRawFileSystem" in dir(system) else system
+        if scheme in _RENAME_REPLACES:
+            # This needs no call into the JVM per file. No checksum file comes along, so any program can rewrite it.
+            folder = Path(target.toUri().getPath())
+            for file in Path(drafts.toUri().getPath()).glob(_PARTITION_FILES):
+                shutil.move(file, folder / file.parent.name.partition("=")[2])
+            return
         overwrite = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
         overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
 
         def move(status) -> None:
             source = status.getPath()
             final = self._hadoop_path(target, source.getParent().getName().partition("=")[2])
-            if (scheme in _RENAME_REPLACES or not system.exists(final)) and system.rename(source, final):
+            if not system.exists(final) and system.rename(source, final):
                 return
             if self._conf.get(f"fs.AbstractFileSystem.{scheme}.impl"):
                 self._hadoop.FileContext.getFileContext(target.toUri(), self._conf).rename(source, final, overwrite)
@@ -87,7 +97,7 @@ class Files:
                 # An object store has no such rename, but shows an upload only once it is complete.
                 self._hadoop.FileUtil.copy(system, source, system, final, False, True, self._conf)
 
-        written = self._hadoop_path(Files(self._spark, partitioned)._real_path(), "*=*/part-*")
+        written = self._hadoop_path(drafts, _PARTITION_FILES)
         with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
             list(pool.map(move, system.globStatus(written)))
 

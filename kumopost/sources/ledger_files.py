@@ -7,7 +7,7 @@ from kumopost.functions.dates import format_instant, parse_instant
 from kumopost.functions.text import filled, json_string, literal
 from kumopost.functions.web import site_of
 from kumopost.operators.rows import exploded, joined_in_order, latest_per_key
-from kumopost.sources.files import Files
+from kumopost.sources.files import NO_CHECKSUM_FILES, Files
 
 DOCUMENTS = "ledger_documents"
 
@@ -103,5 +103,6 @@ def write_documents(documents: DataFrame, out_dir: str) -> None:
     # The text writer ends every row with a separator. Letting that be the closing brace adds nothing to the file.
     files = documents.selectExpr(f"{_document_name('site')} AS name", "left(body, length(body) - 1) AS value")
     with Files(documents.sparkSession, out_dir).own_folder() as drafts:
-        files.write.partitionBy("name").text(f"{drafts}/{DOCUMENTS}", compression="none", lineSep="}")
+        writer = files.write.options(**NO_CHECKSUM_FILES).partitionBy("name")
+        writer.text(f"{drafts}/{DOCUMENTS}", compression="none", lineSep="}")
         Files(documents.sparkSession, f"{out_dir}/{DOCUMENTS}").move_in(f"{drafts}/{DOCUMENTS}")

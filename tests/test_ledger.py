@@ -2,13 +2,16 @@
 
 import json
 from datetime import date, datetime, timezone
+from pathlib import Path
 from random import Random
 
 import pytest
+from py4j.java_gateway import JavaMember
 from py4j.protocol import Py4JJavaError
 
 from kumopost.plans import ledger
-from kumopost.sources.ledger_files import ledger_entries
+from kumopost.sources.files import Files
+from kumopost.sources.ledger_files import ledger_entries, write_documents
 from kumopost.sources.outputs import output_table
 from tests.support.mounts import behind_a_mount_table
 from tests.support.plain_jobs import file_entries
@@ -85,6 +88,46 @@ def test_documents_are_written_and_replaced_behind_a_mount_table(spark, tmp_path
     assert list(json.loads(file.read_text())) == ["s://a/1", "s://a/2"]
 
 
+def empty_documents(spark, n_sites):
+    return spark.range(n_sites).selectExpr("string(id) AS site", "'{}' AS body")
+
+
+def test_a_local_document_is_written_without_a_checksum_file(spark, tmp_path, monkeypatch):
+    drafted = []
+    monkeypatch.setattr(Files, "move_in", lambda _, drafts: drafted.extend(Path(drafts).glob("name=*/*")))
+    write_documents(empty_documents(spark, 3), tmp_path)
+    assert [file.suffix for file in drafted] == [".txt"] * 3
+    spark.range(1).write.parquet(f"{tmp_path}/other")
+    assert list(tmp_path.glob("other/.part-*.crc"))
+
+
+def test_more_local_documents_need_no_more_calls_into_the_jvm(spark, tmp_path, monkeypatch):
+    calls, call = [], JavaMember.__call__
+    monkeypatch.setattr(JavaMember, "__call__", lambda method, *args: calls.append(method.name) or call(method, *args))
+
+    def n_calls(n_sites):
+        calls.clear()
+        write_documents(empty_documents(spark, n_sites), tmp_path)
+        return len(calls)
+
+    assert n_calls(2) >= n_calls(40)
+    assert [file.read_text() for file in (tmp_path / "ledger_documents").iterdir()] == ["{}"] * 40
+
+
+def test_a_sync_of_null_repeated_and_empty_values_reaches_a_folder_of_any_name(spark, tmp_path):
+    files = [(1, "s://a", at(DAY), '{"s://a/1": null, "": {"date": "x"}}'), (2, "s://b", at(DAY), None)] * 2
+    data_dir = write_tables(tmp_path / "in", ledger=[("s://b=%/1", None, at(DAY))], ledger_files=files)
+    out_dir = tmp_path / "out %20=#"
+    for _ in range(2):
+        entries = ledger.sender_state_sync(spark, data_dir, out_dir=out_dir)
+        assert_same_rows(
+            entries.select("url", "date_label", "change"),
+            [("s://a/1", None, "same"), ("", "x", "added"), ("s://b=%/1", None, "added")],
+        )
+        documents = {file: list(json.loads(file.read_text())) for file in (out_dir / "ledger_documents").iterdir()}
+        assert documents == {out_dir / entry.path: [entry.url] for entry in entries.collect()}
+
+
 @pytest.mark.parametrize("job", [ledger.ledger_upsert, ledger.ledger_consolidate])
 def test_merging_the_same_input_again_changes_no_entry(spark, odd_dir, tmp_path, job):
     first, second = (job(spark, odd_dir, out_dir=tmp_path)["url", "date_label", "processed_at"] for _ in range(2))
