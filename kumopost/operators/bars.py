@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kumopost.functions.dates import LOCAL_UTC_OFFSET_HOURS, date_literals, day_of
 from kumopost.operators.joins import lookup
 from kumopost.operators.rows import latest_per_key, numbered_days
+from kumopost.sources.workspace import materialized
 
 BAR_KEY = ("code", "trade_date")
 PRICES = ("high", "low", "close")
@@ -24,6 +25,8 @@ _MERGE_ACTION = f"""CASE WHEN old IS NULL THEN 'inserted'
 _SPLIT_TOLERANCE = 0.05
 # So many days must show a split's factor, and this share of all days up to the last that does.
 _SPLIT_DAYS, _SPLIT_SHARE = 3, 0.8
+# However many codes there are, they share this many spans of days: a few megabytes as a broadcast.
+_SPAN_BUCKETS = 1 << 16
 
 
 def finite_prices(bars: DataFrame) -> DataFrame:
@@ -120,16 +123,35 @@ def restatements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def _by_overlap(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored bars within the span of days that come in for their code, and the rest, which have no incoming bar.
+
+    Codes in one hash bucket share a span, which can only widen it. Spark applies `exists` as a feed is read,
+    whereas a semi-join would stay behind the shuffle of `current_bars`.
+    """
+
+    def bucket(code: Column) -> Column:
+        return F.pmod(F.xxhash64(code), _SPAN_BUCKETS)
+
+    code, day = map(F.col, BAR_KEY)
+    spans = incoming.groupBy(bucket(code).alias("bucket")).agg(F.min(day).alias("since"), F.max(day).alias("until"))
+    within = (F.col("bucket") == bucket(code.outer())) & day.outer().between(F.col("since"), F.col("until"))
+    overlaps = F.broadcast(materialized(spans)).where(within).exists()
+    return stored.where(overlaps), stored.where(~overlaps)
+
+
 def split_adjusted(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """`merge_bars`, with the history of each split code restated in its new shares. Reads both inputs twice.
+    """`merge_bars`, with the history of each split code restated in its new shares. Reads both inputs three times.
 
     Such a code takes every incoming bar. Its other days through the split are `rescaled`: prices are
     divided by the factor and volumes multiplied by it.
     """
-    splits = restatements(stored, incoming).where("kind = 'split'").select("code", "factor", "split_through")
+    overlap, rest = _by_overlap(stored, incoming)
+    splits = restatements(overlap, incoming).where("kind = 'split'").select("code", "factor", "split_through")
+    pairs = _paired(overlap, incoming).unionByName(_paired(rest, incoming.limit(0)))
     taken = f"IF(factor IS NULL AND {_MERGE_ACTION} = 'kept', old, nvl(new, old))"
     return (
-        lookup(_paired(stored, incoming), splits, "code", "left")
+        lookup(pairs, splits, "code", "left")
         .selectExpr("*", f"{taken} AS bar", "(new IS NULL AND trade_date <= split_through) IS TRUE AS rescaled")
         .selectExpr(
             *BAR_KEY,

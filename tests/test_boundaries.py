@@ -3,7 +3,9 @@
 from datetime import date, timedelta
 from math import nan
 
+from kumopost.operators.bars import current_bars, split_adjusted
 from kumopost.plans import backtest, feed, indicators, ledger, screen
+from kumopost.sources.tables import SCHEMAS
 from tests.support.series import AS_OF, WEEKDAYS, series
 from tests.support.tables import assert_same_rows, at, write_tables
 
@@ -162,6 +164,24 @@ def test_a_split_is_found_in_mid_window_and_despite_an_outlier(spark, tmp_path):
         assert_same_rows(adjusted, [("mid", day(-400), 202.0, 198.0, 200.0, 35.0, True), *untouched])
 
 
+def test_adjusting_keeps_null_keys_repeats_and_days_that_only_one_side_has(spark):
+    undated = ("A", None, None, None, 7.0, None, at(DAY))
+    fed = [*(bar("A", day(n), 200.0) for n in (-9, 0, 1, 2, 3, 9)), bar("B", DAY), bar(None, DAY), undated]
+    loaded = [*(bar("A", day(n)) for n in (0, 2, 3, 3, 4)), bar("C", DAY, None), bar(None, DAY, 5.0), undated]
+    stored = current_bars(spark.createDataFrame(fed * 2, SCHEMAS["bars"]))
+
+    def adjusted(incoming):
+        rows = split_adjusted(stored, spark.createDataFrame(incoming, SCHEMAS["bars"]))
+        return rows.select("code", "trade_date", "close", "rescaled")
+
+    def unchanged(bars):
+        return [(code, trade_date, close, False) for code, trade_date, _, _, close, _, _ in bars]
+
+    rescaled = [("A", day(n), 100.0, True) for n in (-9, 1)]
+    assert_same_rows(adjusted(loaded), [*rescaled, *unchanged(fed[5:]), *unchanged(loaded)])
+    assert_same_rows(adjusted([]), unchanged(fed))
+
+
 def delivery_tables(tmp_path, offers, **tables):
     """Each offer is its job, its key and the statuses of its attempts, which come an hour apart."""
     log = [(run, "m", job, key, None, at(DAY, run)) for run, (job, key, _) in enumerate(offers)]

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from kumopost.operators.bars import current_bars, split_adjusted
 from kumopost.operators.graph import hops_from
 from kumopost.operators.joins import lookup, thinned
 from kumopost.operators.pages import faulty_pages, served_urls
@@ -53,6 +54,49 @@ def test_downloads_are_shuffled_and_checked_once(spark, sample_dir):
     assert (plan.count("Exchange"), plan.count("regexp_extract_all")) == (1, 1)
 
 
+def rows_shuffled(node):
+    """How many rows the shuffles of a plan wrote as it ran."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return rows_shuffled(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(node.children().apply(number)) for number in range(node.children().size()))
+
+
+@pytest.fixture
+def all_rows_shuffled(spark, monkeypatch):
+    """Collects a result, and counts the rows shuffled for it and for the checkpoints that led up to it."""
+    steps, checkpoint = [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+
+    def count(result):
+        result.collect()
+        return sum(rows_shuffled(step._jdf.queryExecution().executedPlan()) for step in (*steps, result))
+
+    return count
+
+
+def flat_bars(spark, n_codes, n_days, close=100, volume="1"):
+    """A bar for each code, numbered from 0, on each day from the start of 2024."""
+    days = spark.range(n_codes * n_days).selectExpr(
+        f"string(id % {n_codes}) AS code", f"DATE '2024-01-01' + int(id DIV {n_codes}) AS trade_date"
+    )
+    prices = (f"double({close}) AS {name}" for name in ("high", "low", "close"))
+    return days.selectExpr("*", *prices, f"bigint({volume}) AS volume", "timestamp(trade_date) AS fetched_at")
+
+
+def year_with_splits(spark):
+    """7,320 stored bars, adjusted by downloads of the last week at half the price. One download covers the year."""
+    incoming = flat_bars(spark, 20, 366, close=50).where("trade_date >= DATE '2024-12-25' OR code = '0'")
+    return split_adjusted(current_bars(flat_bars(spark, 20, 366)), incoming)
+
+
+def test_only_the_downloaded_days_are_shuffled_in_search_of_splits(spark, settings, all_rows_shuffled):
+    settings(autoBroadcastJoinThreshold=-1)
+    assert all_rows_shuffled(year_with_splits(spark)) < 2.5 * 7320
+
+
 @pytest.mark.parametrize("job", [pages.extract_anchors, pages.extract_answers, pages.pair_titles_answers])
 def test_pages_are_shuffled_and_parsed_once(spark, sample_dir, job):
     plan = plan_of(job(spark, sample_dir))
