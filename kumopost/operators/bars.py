@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.functions.dates import LOCAL_UTC_OFFSET_HOURS, date_literals, day_of
-from kumopost.operators.joins import lookup
+from kumopost.operators.joins import broadcast_if_few, lookup
 from kumopost.operators.rows import latest_per_key, numbered_days
 from kumopost.sources.workspace import materialized
 
@@ -144,14 +144,16 @@ def split_adjusted(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """`merge_bars`, with the history of each split code restated in its new shares. Reads both inputs three times.
 
     Such a code takes every incoming bar. Its other days through the split are `rescaled`: prices are
-    divided by the factor and volumes multiplied by it.
+    divided by the factor and volumes multiplied by it. The splits are counted first, as Spark would shuffle
+    every bar before it found out that they are few.
     """
     overlap, rest = _by_overlap(stored, incoming)
-    splits = restatements(overlap, incoming).where("kind = 'split'").select("code", "factor", "split_through")
+    restated = restatements(overlap, incoming)
+    splits = materialized(restated.where("kind = 'split'").select("code", "factor", "split_through"))
     pairs = _paired(overlap, incoming).unionByName(_paired(rest, incoming.limit(0)))
     taken = f"IF(factor IS NULL AND {_MERGE_ACTION} = 'kept', old, nvl(new, old))"
     return (
-        lookup(pairs, splits, "code", "left")
+        lookup(pairs, broadcast_if_few(splits, splits.count()), "code", "left")
         .selectExpr("*", f"{taken} AS bar", "(new IS NULL AND trade_date <= split_through) IS TRUE AS rescaled")
         .selectExpr(
             *BAR_KEY,

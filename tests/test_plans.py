@@ -13,6 +13,7 @@ from kumopost.operators.pages import faulty_pages, served_urls
 from kumopost.operators.timeline import with_time_slices
 from kumopost.plans import backtest, feed, indicators, pages, quiz, screen
 from kumopost.sources.tables import read_table
+from tests.support.tables import assert_same_rows
 
 
 def plan_of(rows):
@@ -97,6 +98,19 @@ def test_only_the_downloaded_days_are_shuffled_in_search_of_splits(spark, settin
     assert all_rows_shuffled(year_with_splits(spark)) < 2.5 * 7320
 
 
+def test_the_history_is_not_shuffled_again_to_meet_a_few_splits(spark, all_rows_shuffled):
+    assert all_rows_shuffled(year_with_splits(spark)) < 1.5 * 7320
+
+
+def test_many_splits_are_not_broadcast_and_give_the_same_bars(spark, settings, monkeypatch):
+    settings(autoBroadcastJoinThreshold=-1)
+    few = year_with_splits(spark)
+    monkeypatch.setattr("kumopost.operators.joins._MAX_BROADCAST_ROWS", 19)
+    many = year_with_splits(spark)
+    assert "BroadcastHashJoin [key_hash" in plan_of(few) and "SortMergeJoin [key_hash" in plan_of(many)
+    assert_same_rows(many, few)
+
+
 @pytest.mark.parametrize("job", [pages.extract_anchors, pages.extract_answers, pages.pair_titles_answers])
 def test_pages_are_shuffled_and_parsed_once(spark, sample_dir, job):
     plan = plan_of(job(spark, sample_dir))
