screen_point_in_time: order and join bar versions in one shuffle

Symptom: The job shuffled 409 MB for 0.06 GB of input.
Evidence: The 1.9 million bar versions were shuffled to find when each was superseded (65 MB), then copied into two periods each and shuffled again to meet the runs (122 MB).
Fix: Place the versions in their periods first, so that one shuffle by code and period serves both steps. A period is now four lookbacks long, so only the bars just before a border are copied.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1287 -> 1136 s, shuffle 4.31 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.92 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 675 -> 306 MB; at 6 GB of input CPU 4910 -> 3471 s, shuffle 26.56 -> 11.89 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 5.54 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 772 -> 414 MB; with hot keys, at 1 GB of input CPU 1237 -> 1081 s, shuffle 4.31 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.92 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 675 -> 306 MB.

@@ -25,6 +25,8 @@ from kumopost.rules import SCREEN_RULES, ScreenRules
 from kumopost.sources.workspace import materialized
 
 _FUNNEL_COUNTS = ("n_history", "n_quiet", "n_spiked", "n_cross", "n_bearish", "n_matched")
+# Longer periods share fewer bars with the next one, but each run has more bars to pass over.
+_LOOKBACKS_PER_PERIOD = 4
 
 
 @dataclass(frozen=True)
@@ -173,7 +175,7 @@ def replay_runs(
         .selectExpr("screen_run_id", "code", "as_of", "run_ts", "matched", "close", "settled_at <= run_ts AS settled")
         .where("matched OR NOT settled")
     )
-    seen = _bars_seen(now.where("NOT settled"), versions_seen_by(feed, runs), rules)
+    seen = _bars_seen(now.where("NOT settled"), feed, runs, min(days, default=date.min), rules)
     then = passing(measure_lookback(seen, rules, ["code", "period", "screen_run_id"]), rules)
     return (
         now.join(then.selectExpr("screen_run_id", "code", "close AS close_seen"), ["screen_run_id", "code"], "left")
@@ -191,20 +193,23 @@ def replay_runs(
     )
 
 
-def _bars_seen(run_codes: DataFrame, versions: DataFrame, rules: ScreenRules) -> DataFrame:
+def _bars_seen(run_codes: DataFrame, feed: DataFrame, runs: DataFrame, start: date, rules: ScreenRules) -> DataFrame:
     """The lookback bars that each run saw of each code.
 
-    Time is cut into periods as long as a lookback, so a version meets only the runs of two periods.
+    Time is cut into periods of a few lookbacks, so a version meets only the runs of one period or two.
+    The days just before `start` count to the first.
     """
 
     def period(day: str) -> str:
-        return f"floor(unix_date({day}) / {rules.lookback_days + 1})"
+        return f"datediff({day}, {date_literals([start])}) DIV {_LOOKBACKS_PER_PERIOD * (rules.lookback_days + 1)}"
 
-    runs = run_codes.selectExpr("screen_run_id", "code", "as_of", "run_ts", f"{period('as_of')} AS period")
+    series = ["code", "period"]
+    wanted = run_codes.selectExpr("screen_run_id", "code", "as_of", "run_ts", f"{period('as_of')} AS period")
     periods = f"sequence({period('trade_date')}, {period(f'trade_date + {rules.lookback_days}')})"
+    placed = feed.selectExpr("*", f"explode({periods}) AS period")
     return (
-        versions.selectExpr("*", f"explode({periods}) AS period")
-        .join(runs, ["code", "period"])
+        versions_seen_by(placed, runs, series)
+        .join(wanted, series)
         .where(f"trade_date BETWEEN as_of - {rules.lookback_days} AND as_of")
         .where("fetched_at <= run_ts AND (superseded_at IS NULL OR superseded_at > run_ts)")
     )

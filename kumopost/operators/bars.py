@@ -4,12 +4,15 @@ A symbol that is polled all day can hold much of the feed. `current_bars` reduce
 shuffle; after that a symbol has at most one row per calendar day, so windows by symbol are bounded.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kumopost.functions.dates import LOCAL_UTC_OFFSET_HOURS, date_literals, day_of
 from kumopost.operators.joins import broadcast_if_few, lookup
 from kumopost.operators.rows import latest_per_key, numbered_days
+from kumopost.session import shuffle_tasks
 from kumopost.sources.workspace import materialized
 
 BAR_KEY = ("code", "trade_date")
@@ -50,11 +53,12 @@ def newer_bars(stored: DataFrame, offered: DataFrame) -> DataFrame:
     return offered.join(held, list(BAR_KEY), "left").where("held_at IS NULL OR fetched_at > held_at").drop("held_at")
 
 
-def versions_seen_by(feed: DataFrame, runs: DataFrame) -> DataFrame:
+def versions_seen_by(feed: DataFrame, runs: DataFrame, series: Sequence[str] = ("code",)) -> DataFrame:
     """Bar versions, each valid from `fetched_at` until `superseded_at`, as far as runs can tell them apart.
 
     Of the polls of one bar between two runs on one day only the last can ever be seen, so the others
-    are reduced away before the shuffle.
+    are reduced away before the shuffle. The result is partitioned by `series`, ready for a join on it. The
+    partitions are not merged by size, as such a join multiplies their rows.
     """
     run_days = runs.selectExpr(f"{day_of('run_ts')} AS fetch_day", "run_ts")
     run_times = run_days.groupBy("fetch_day").agg(F.collect_set("run_ts").alias("run_times"))
@@ -63,9 +67,10 @@ def versions_seen_by(feed: DataFrame, runs: DataFrame) -> DataFrame:
         .withColumn("next_run", F.expr("array_min(filter(run_times, run_ts -> run_ts >= fetched_at))"))
         .drop("run_times")
     )
-    versions = finite_prices(latest_per_key(slots, [*BAR_KEY, "fetch_day", "next_run"], ["fetched_at"]))
-    return versions.selectExpr(
-        *feed.columns, "lead(fetched_at) OVER (PARTITION BY code, trade_date ORDER BY fetched_at) AS superseded_at"
+    bar = [*series, "trade_date"]
+    versions = finite_prices(latest_per_key(slots, [*bar, "fetch_day", "next_run"], ["fetched_at"]))
+    return versions.repartition(shuffle_tasks(feed.sparkSession), *series).selectExpr(
+        *feed.columns, f"lead(fetched_at) OVER (PARTITION BY {', '.join(bar)} ORDER BY fetched_at) AS superseded_at"
     )
 
 

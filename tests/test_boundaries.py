@@ -3,6 +3,8 @@
 from datetime import date, timedelta
 from math import nan
 
+import pytest
+
 from kumopost.operators.bars import current_bars, split_adjusted
 from kumopost.plans import backtest, feed, indicators, ledger, screen
 from kumopost.sources.tables import SCHEMAS
@@ -44,6 +46,29 @@ def test_a_run_sees_a_correction_from_its_very_instant_on(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("first_offset", [-200, -487, -488, -540, -2000])
+def test_a_replay_is_the_same_after_any_earlier_run_and_despite_nulls_and_repeats(spark, tmp_path, first_offset):
+    # The only spike of B is corrected away after run 1, and that of C only appears then.
+    corrections = [
+        (code, WEEKDAYS[10], 1810.0, 1790.0, 1800.0, volume, at(AS_OF, 10)) for code, volume in (("B", 1), ("C", 10**6))
+    ]
+    odd = [("A", None, 1.0, 1.0, 1.0, 10**9, at(DAY)), ("A", AS_OF, 1.0, 1.0, 1.0, 10**9, None), *series(None)]
+    bars = [*series("A"), *series("B"), *series("C", spike=None), bar("A", AS_OF, 960.0, hour=10), *corrections, *odd]
+    runs = [*runs_on(first_offset), (1, AS_OF, at(AS_OF, 9)), *[(2, AS_OF, at(AS_OF, 10))] * 2, (3, AS_OF, None)]
+    data_dir = write_tables(tmp_path, bars=bars * 2, listings=listed(*"AABC", None), screen_runs=runs)
+    assert_same_rows(
+        backtest.screen_point_in_time(spark, data_dir),
+        [
+            (1, "A", True, True, 950.0, 960.0),
+            (1, "B", True, False, 950.0, None),
+            (1, "C", False, True, None, 950.0),
+            *[(2, "A", True, True, 960.0, 960.0), (2, "C", True, True, 950.0, 950.0)] * 2,
+            (3, "A", False, True, None, 960.0),
+            (3, "C", False, True, None, 950.0),
+        ],
+    )
+
+
 def test_the_funnel_loses_one_code_at_each_test(spark, tmp_path):
     faults = [{"first": 1}, {"usual_volume": 10**6}, {"spike": 999_999}, {"step_at": 71}, {"missing_high": 30}]
     faults += [{"last_close": 1125.0}, {}]

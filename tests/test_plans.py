@@ -6,14 +6,15 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from kumopost.operators.backtest import replay_runs
 from kumopost.operators.bars import current_bars, split_adjusted
 from kumopost.operators.graph import hops_from
 from kumopost.operators.joins import lookup, thinned
 from kumopost.operators.pages import faulty_pages, served_urls
 from kumopost.operators.timeline import with_time_slices
 from kumopost.plans import backtest, feed, indicators, pages, quiz, screen
-from kumopost.sources.tables import read_table
-from tests.support.tables import assert_same_rows
+from kumopost.sources.tables import SCHEMAS, read_table
+from tests.support.tables import assert_same_rows, at
 
 
 def plan_of(rows):
@@ -111,6 +112,18 @@ def test_many_splits_are_not_broadcast_and_give_the_same_bars(spark, settings, m
     assert_same_rows(many, few)
 
 
+def early_run_replayed(spark, volume):
+    """The replay, on 2,400 bars of 20 listed codes, of a run that came before the last day's bars."""
+    as_of = date(2024, 4, 29)
+    runs = spark.createDataFrame([(1, as_of, at(as_of, -1))], SCHEMAS["screen_runs"])
+    listings = spark.range(20).selectExpr("string(id) AS code")
+    return replay_runs(flat_bars(spark, 20, 120, volume=volume), listings, runs.limit(1), [as_of])
+
+
+def test_a_replay_shuffles_a_bar_twice_for_each_view(spark, all_rows_shuffled):
+    assert all_rows_shuffled(early_run_replayed(spark, volume="1e6")) < 4.5 * 2400
+
+
 @pytest.mark.parametrize("job", [pages.extract_anchors, pages.extract_answers, pages.pair_titles_answers])
 def test_pages_are_shuffled_and_parsed_once(spark, sample_dir, job):
     plan = plan_of(job(spark, sample_dir))
