screen_point_in_time: drop codes that can't match as the feed is read

Symptom: The job still shuffled 286 MB for 0.06 GB of input.
Evidence: Each view shuffled all 1.9 million bars twice, although over a third belong to codes that are unlisted, never reach the volume threshold or need no second screening.
Fix: Thin the feed by a Bloom filter of the codes that each view needs. The filter is sized to the session's broadcast threshold, so it stays small for any input; with broadcasts off it is left out.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1287 -> 1136 s, shuffle 4.31 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.92 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 675 -> 306 MB; at 6 GB of input CPU 4910 -> 3471 s, shuffle 26.56 -> 11.89 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 5.54 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 772 -> 414 MB; with hot keys, at 1 GB of input CPU 1237 -> 1081 s, shuffle 4.31 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.92 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 675 -> 306 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kumopost.functions.dates import date_literals
 from kumopost.operators.bars import current_bars, versions_seen_by
 from kumopost.operators.indicators import BY_DATE, SO_FAR
-from kumopost.operators.joins import lookup
+from kumopost.operators.joins import lookup, thinned_within_limit
 from kumopost.operators.measures import (
     aggregate_lookback,
     bar_measures,
@@ -22,6 +22,7 @@ from kumopost.operators.measures import (
 from kumopost.operators.rows import exact_median, numbered_days
 from kumopost.operators.screen import only_listed, passing, screen_tests, tests_of, with_verdicts
 from kumopost.rules import SCREEN_RULES, ScreenRules
+from kumopost.session import shuffle_tasks
 from kumopost.sources.workspace import materialized
 
 _FUNNEL_COUNTS = ("n_history", "n_quiet", "n_spiked", "n_cross", "n_bearish", "n_matched")
@@ -160,9 +161,13 @@ def replay_runs(
     """Each run's matches on the feed as it stood at `run_ts` (then) and as it stands (now).
 
     The two views differ only where a bar was fetched after the run. Just those pairs of run and code
-    are screened a second time, and only if some version of their bars could pass at all.
+    are screened a second time, and only if some version of their bars could pass at all. Each view drops
+    the bars of codes that it has no use for as it reads them.
     """
-    bars = current_bars(feed, F.max("volume").alias("top_volume")).selectExpr(
+    heavy = only_listed(feed.where(f"volume >= {rules.volume_threshold}").select("code").distinct(), listings)
+    current = current_bars(thinned_within_limit(feed, heavy, ["code"]), F.max("volume").alias("top_volume"))
+    # Measuring makes the rows far wider, so their partitions must not be merged by size.
+    bars = current.repartition(shuffle_tasks(feed.sparkSession), "code").selectExpr(
         "*",
         f"max(fetched_at) {SO_FAR} AS settled_at",
         f"max(IF(top_volume >= {rules.volume_threshold}, trade_date, NULL)) {SO_FAR} AS last_heavy_day",
@@ -208,7 +213,7 @@ def _bars_seen(run_codes: DataFrame, feed: DataFrame, runs: DataFrame, start: da
     periods = f"sequence({period('trade_date')}, {period(f'trade_date + {rules.lookback_days}')})"
     placed = feed.selectExpr("*", f"explode({periods}) AS period")
     return (
-        versions_seen_by(placed, runs, series)
+        versions_seen_by(thinned_within_limit(placed, wanted, series), runs, series)
         .join(wanted, series)
         .where(f"trade_date BETWEEN as_of - {rules.lookback_days} AND as_of")
         .where("fetched_at <= run_ts AND (superseded_at IS NULL OR superseded_at > run_ts)")

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kumopost.session import broadcast_limit
+
 # About 50 MB as a hash table of two numbers per row.
 _MAX_BROADCAST_ROWS = 1_000_000
 # A Bloom filter of this many 64-bit words lets 1% of other rows through at 10 million keys, and 30% at 50 million.
 _FILTER_WORDS = 1 << 21
 _BITS_PER_KEY = 3
+# A word is broadcast as a row of two numbers.
+_BYTES_PER_WORD = 24
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,20 +43,26 @@ def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(table) if n_rows <= _MAX_BROADCAST_ROWS else table
 
 
-def thinned(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+def thinned(rows: DataFrame, wanted: DataFrame, on: Sequence[str], n_words: int = _FILTER_WORDS) -> DataFrame:
     """The rows whose key is among the wanted, and a few others, without a shuffle of the rows.
 
     This goes before an exact join, so that wide rows which would find no partner are never moved. The keys
-    are folded into a Bloom filter, of which only the words in use are broadcast: at most `_FILTER_WORDS`.
+    are folded into a Bloom filter, of which only the words in use are broadcast: at most `n_words`.
     """
     _require_same_types(rows, wanted, on)
     hashed = f"xxhash64({', '.join(on)})"
-    word = f"shiftrightunsigned({hashed}, 32) % {_FILTER_WORDS}"
+    word = f"shiftrightunsigned({hashed}, 32) % {n_words}"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
     words = wanted.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
     return rows.join(F.broadcast(words), F.expr(f"filter_word = {word} AND (({bits}) & ~filter_bits) = 0"), "left_semi")
 
 
+def thinned_within_limit(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`thinned` by a filter that fits the session's limit for broadcasts. If that allows none, all rows stay."""
+    n_words = min(broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD, _FILTER_WORDS)
+    return thinned(rows, wanted, on, n_words) if n_words > 0 else rows
+
+
 def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides, or their hashes differ")

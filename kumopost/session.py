@@ -30,6 +30,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session counts a table as small enough to broadcast. Negative if none is."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Have Spark send Python a few megabytes at a time, unless the session sets a size of its own.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from kumopost.operators.backtest import replay_runs
 from kumopost.operators.bars import current_bars, split_adjusted
 from kumopost.operators.graph import hops_from
-from kumopost.operators.joins import lookup, thinned
+from kumopost.operators.joins import lookup, thinned, thinned_within_limit
 from kumopost.operators.pages import faulty_pages, served_urls
 from kumopost.operators.timeline import with_time_slices
 from kumopost.plans import backtest, feed, indicators, pages, quiz, screen
@@ -124,6 +124,16 @@ def test_a_replay_shuffles_a_bar_twice_for_each_view(spark, all_rows_shuffled):
     assert all_rows_shuffled(early_run_replayed(spark, volume="1e6")) < 4.5 * 2400
 
 
+def test_a_replay_does_not_shuffle_codes_that_never_trade_heavily(spark, all_rows_shuffled):
+    assert all_rows_shuffled(early_run_replayed(spark, volume="IF(code = '0', 1e6, 1)")) < 5 * 120
+
+
+def test_a_replay_is_the_same_with_broadcasts_off(spark, odd_dir, settings):
+    filtered = backtest.screen_point_in_time(spark, odd_dir).toArrow()
+    settings(autoBroadcastJoinThreshold=-1)
+    assert_same_rows(backtest.screen_point_in_time(spark, odd_dir), filtered)
+
+
 @pytest.mark.parametrize("job", [pages.extract_anchors, pages.extract_answers, pages.pair_titles_answers])
 def test_pages_are_shuffled_and_parsed_once(spark, sample_dir, job):
     plan = plan_of(job(spark, sample_dir))
@@ -194,6 +204,14 @@ def test_thinning_keeps_every_wanted_row_and_few_others(spark):
     assert n_wanted == 20_000 <= n_all < 20_100
 
 
+def test_a_filter_stays_within_the_broadcast_limit_and_loses_no_row(spark, settings, all_rows_shuffled):
+    settings(autoBroadcastJoinThreshold=2400)
+    rows = spark.range(0, 10_000, 1, 2).selectExpr("string(id) AS k")
+    kept = thinned_within_limit(rows, rows, ["k"])
+    # Each of the two tasks fills all 100 words.
+    assert all_rows_shuffled(kept) == 2 * 100 and kept.count() == 10_000
+
+
 @pytest.mark.parametrize(
     "job", [backtest.screen_funnel, backtest.screen_parameter_sweep, backtest.screen_point_in_time]
 )
